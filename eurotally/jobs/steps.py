@@ -1,0 +1,30 @@
+"""Running the steps of a job."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+Result = TypeVar("Result")
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps at once, so that small writes don't leave the cluster idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]
+
+
+def id_batches(rows: DataFrame, id_column: str, count: int) -> Iterator[tuple[str, DataFrame]]:
+    """Cut ``rows`` into up to ``count`` ascending id ranges, each with a tag that names its contents."""
+    low, high, size = rows.selectExpr(f"min({id_column})", f"max({id_column})", "count(*)").first()
+    if size == 0:
+        return
+    width = (high - low) // count + 1
+    for first in range(low, high + 1, width):
+        last = min(first + width - 1, high)
+        yield f"ids_{first}_to_{last}_of_{size}", rows.where(rows[id_column].between(first, last))
