@@ -6,8 +6,8 @@ from collections.abc import Iterable
 
 
 def literal(text: str) -> str:
-    """``text`` as a string literal."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    """``text`` as a string literal, safe from the substitution of ``${settings}`` too."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
     return f"'{escaped}'"
 
 

@@ -38,7 +38,7 @@ def cluster_styles(mix: DataFrame, clusters: int = 5, seed: int = 0) -> DataFram
     grid = checkpoint(laid_out.select(array_to_vector("point").alias("features"), "statements"))
     if grid.isEmpty():
         return mix.selectExpr("*", "0 AS cluster_id")
-    model = KMeans(k=clusters, seed=seed, tol=_TOLERANCE, weightCol="statements").fit(grid)
+    model = KMeans(k=clusters, seed=seed, tol=_TOLERANCE, weightCol="statements", solver="row").fit(grid)
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), reverse=True)
     distances = (
         " + ".join(f"pow({share} - {value}D, 2)" for share, value in zip(SHARE_TOKENS, centre, strict=True))

@@ -46,9 +46,9 @@ def option_strategies(
 
     ``holder`` is the account, or the statement where that is unknown. ``deferred_eur`` is the
     part of the result that flowed before the ``tax_year``, which is null while the strategy is
-    open. Income goes to line 18 or 19 by the issuer's country, failing that by the symbol
-    pattern. Line 22 repeats net option losses and lines 20 and 23 the results of deliveries.
-    Bought options that all expired go to line 25 instead.
+    open. The option result goes to line 18 or 19 by the issuer's country, failing that by the
+    symbol pattern, and if a loss also to line 22; bought options that all expired go to line 25
+    instead. Deliveries go to lines 19, 20 and 23, like all stock results.
     """
     issuers = broadcast_if_small(instruments.selectExpr("symbol AS underlying", "issuer_country"))
     by_issuer = f"issuer_country = {literal(rules.domestic_country)}"
@@ -60,7 +60,7 @@ def option_strategies(
             f"coalesce({by_issuer}, {contains_any('underlying', rules.domestic_symbols)}) AS is_domestic",
             "if(is_closed AND NOT has_short AND all_expired, least(option_eur, 0), 0) AS line_25",
         )
-        .selectExpr("*", "if(is_closed, option_eur - line_25 + stock_profit + stock_loss, 0) AS income")
+        .selectExpr("*", "if(is_closed, option_eur - line_25, 0) AS option_income")
     )
     return judged.selectExpr(
         *_BOOK_KEY,
@@ -76,10 +76,10 @@ def option_strategies(
         "stock_legs",
         "option_eur",
         "if(is_closed, option_eur - last_year_eur, option_eur) AS deferred_eur",
-        "if(is_domestic, income, 0) AS line_18",
-        "if(is_domestic, 0, income) AS line_19",
+        "if(is_domestic, option_income, 0) AS line_18",
+        "if(is_domestic, 0, option_income) + if(is_closed, stock_profit + stock_loss, 0) AS line_19",
         "if(is_closed, stock_profit, 0) AS line_20",
-        "if(is_closed, least(option_eur - line_25, 0), 0) AS line_22",
+        "least(option_income, 0) AS line_22",
         "if(is_closed, stock_loss, 0) AS line_23",
         "line_25",
     )

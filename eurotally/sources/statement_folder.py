@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
-from eurotally.functions.cells import without_byte_order_mark
+from eurotally.functions.cells import BYTE_ORDER_MARK, without_byte_order_mark
 from eurotally.functions.text import literal
 from eurotally.operators.latest import latest_per_key
 from eurotally.operators.ordered import OrderedRows, total
@@ -62,7 +62,13 @@ class StatementFolder:
         pieces = (
             self._spark.read.text(self._path, lineSep="\n")
             .where(is_large)
-            .selectExpr(*_ids(), "value", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS place")
+            .selectExpr(
+                *_ids(),
+                "value",
+                "_metadata.file_size",
+                "_metadata.file_block_start AS split",
+                "monotonically_increasing_id() AS place",
+            )
         )
         return lines.unionByName(_number_across_splits(stage(wanted(pieces), "large-files")))
 
@@ -124,7 +130,17 @@ def _ids() -> list[str]:
 
 
 def _number_across_splits(pieces: DataFrame) -> DataFrame:
-    """Number the lines of files that were read split by split; the reader has dropped the byte-order mark."""
-    numbered = OrderedRows(pieces, ("file_id",), ("place",), slices=("split",)).running(line_no=total("1")).rows
-    text = "if(endswith(value, '\\r'), left(value, length(value) - 1), value) AS line_text"
-    return numbered.selectExpr("file_id", "statement_id", "line_no", text).where("line_text != ''")
+    """Number the lines of files that were read split by split, and drop each CR that an LF followed.
+
+    The reader hides the byte-order mark and whether the last line has an LF, but the file's size
+    tells: counting an LF for every line overshoots by one byte if it has none.
+    """
+    numbered = (
+        OrderedRows(pieces, ("file_id",), ("place",), slices=("split",))
+        .running(line_no=total("1"), bytes_read=total("octet_length(value) + 1"))
+        .backwards()
+        .running(lines_left=total("1"))
+    )
+    is_cut_off = f"lines_left = 1 AND file_size - (bytes_read - 1) IN (0, {len(BYTE_ORDER_MARK.encode())})"
+    text = f"if(endswith(value, '\\r') AND NOT ({is_cut_off}), left(value, length(value) - 1), value) AS line_text"
+    return numbered.rows.selectExpr("file_id", "statement_id", "line_no", text).where("line_text != ''")
