@@ -16,7 +16,7 @@ from eurotally.vocabulary import CASH_SECTIONS, PAYOUT_FIELDS, TRADES
 
 def reconcile_cash_totals(text: StatementText) -> DataFrame:
     """Each 'Total' line of a cash section against the records since the last total or header."""
-    records = text.fields(ledger_layout(CASH_SECTIONS)).selectExpr(
+    records = text.fields(ledger_layout(CASH_SECTIONS).only("currency", "amount")).selectExpr(
         *SECTION_KEY,
         "line_no",
         "amount",
@@ -34,7 +34,7 @@ def reconcile_trade_totals(text: StatementText) -> DataFrame:
     A total covers the legs since the last total, a subtotal those since the last of either kind.
     """
     records = (
-        text.fields(ledger_layout([TRADES]))
+        text.fields(ledger_layout([TRADES]).only("row_kind", "amount"))
         .selectExpr(*LINE_KEY, "row_kind", "amount", "explode(array('SubTotal', 'Total')) AS level")
         .where("row_kind IN ('Data', 'Total', level)")
         .selectExpr("*", "row_kind != 'Data' AS is_marker", "row_kind = level AS is_checked")

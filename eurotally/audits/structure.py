@@ -27,7 +27,7 @@ def column_profile(text: StatementText) -> DataFrame:
     """Each cell position that any line of a section fills, its name, and how many records fill it."""
     column_key = [*SECTION_KEY, "position"]
     cells = text.sectioned().selectExpr(*SECTION_KEY, f"posexplode({raw_cells('text')}) AS (position, raw)")
-    filled = summarize(cells.where("""raw NOT IN ('', '""')"""), column_key, "count(*) AS lines")
+    filled = summarize(cells.where("raw != ''"), column_key, "count(*) AS lines")
     names = text.headers().selectExpr(*SECTION_KEY, "posexplode(header) AS (position, field_name)")
     return filled.join(names, column_key, "left").selectExpr(
         *column_key, "field_name", "lines - int(field_name IS NOT NULL) AS filled"

@@ -13,8 +13,8 @@ from eurotally.functions.text import literal, matches
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# Possessive quantifiers keep matching linear and off the stack, however long the line.
-_QUOTED = r'"(?:[^"]++|"")*+"'
+# The text between a cell's quotes. Possessive quantifiers keep matching linear and off the stack.
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
 
 
 def without_byte_order_mark(text: str) -> str:
@@ -25,25 +25,22 @@ def without_byte_order_mark(text: str) -> str:
 def is_malformed(line: str, separator: str = ",") -> str:
     """Whether ``line`` uses a double quote other than to wrap a whole cell."""
     gap = re.escape(separator)
-    cell = f'(?:{_QUOTED}|[^"{gap}]*+)'
-    sound = matches(line, f"{cell}(?:{gap}{cell})*+")
+    sound = matches(line, f'[^"]*+(?:(?<![^{gap}])"{_QUOTED_TEXT}"(?![^{gap}])[^"]*+)*+')
     return f"""(contains({line}, '"') AND NOT {sound})"""
 
 
 def raw_cells(line: str, separator: str = ",") -> str:
-    """The cells of a well-formed line, still quoted."""
+    """The cells of a well-formed line, unwrapped but with inner quotes still doubled."""
     gap = re.escape(separator)
-    cell = literal(f"({_QUOTED}|[^{gap}]*+){gap}")
+    cell = literal(f'"?+((?<="){_QUOTED_TEXT}|[^{gap}]*+)"?+{gap}')
     return f"""if(contains({line}, '"'),
                   regexp_extract_all(concat({line}, {literal(separator)}), {cell}, 1),
                   split({line}, {literal(gap)}))"""
 
 
 def cell_value(raw: str) -> str:
-    """The text of a raw cell; null if it is empty, quoted or not."""
-    return f"""CASE WHEN {raw} IN ('', '""') THEN NULL
-                    WHEN startswith({raw}, '"') THEN replace(substr({raw}, 2, length({raw}) - 2), '""', '"')
-                    ELSE {raw} END"""
+    """The text of a raw cell; null if it is empty."""
+    return f"""if({raw} = '', NULL, replace({raw}, '""', '"'))"""
 
 
 def split_cells(line: str, separator: str = ",") -> str:
@@ -52,11 +49,9 @@ def split_cells(line: str, separator: str = ",") -> str:
 
 
 def first_cell(line: str) -> str:
-    """The value of the first cell of a well-formed line, without splitting the rest."""
-    quoted = f"regexp_extract({line}, {literal(_QUOTED)}, 0)"
-    return f"""CASE WHEN startswith({line}, '"') THEN {cell_value(quoted)}
-                    WHEN {line} = '' OR startswith({line}, ',') THEN NULL
-                    ELSE substring_index({line}, ',', 1) END"""
+    """The value of the first cell of a well-formed line, without splitting the rest; empty text if it has none."""
+    quoted = f"""regexp_extract({line}, {literal(f'"({_QUOTED_TEXT})')}, 1)"""
+    return f"""if(startswith({line}, '"'), replace({quoted}, '""', '"'), substring_index({line}, ',', 1))"""
 
 
 def without_trailing_nulls(cells: str) -> str:

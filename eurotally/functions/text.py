@@ -1,4 +1,4 @@
-"""Literals and tests on text."""
+"""Literals, tests on text, and other small building blocks."""
 
 from __future__ import annotations
 
@@ -31,3 +31,8 @@ def matches(value: str, pattern: str) -> str:
 def occurrences(value: str, character: str) -> str:
     """How often the ASCII ``character`` occurs in ``value``."""
     return f"(octet_length({value}) - octet_length(replace({value}, {literal(character)})))"
+
+
+def computed_once(value: str) -> str:
+    """A costly ``value`` as a generator of one row. Filters stop there, where they would copy a plain column's work."""
+    return f"explode(array({value}))"

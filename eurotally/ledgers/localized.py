@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from eurotally.functions.cells import is_malformed, join_cells, split_cells, without_byte_order_mark
 from eurotally.functions.formats import day_first_vote, decimal_comma_vote, plain_number, plain_sign, plain_timestamp
-from eurotally.functions.text import is_one_of, literal
+from eurotally.functions.text import computed_once, is_one_of, literal, matches
 from eurotally.ledgers.rates import DailyRates
 from eurotally.ledgers.sections import StatementText
 from eurotally.ledgers.statements import NUMBER_FIELDS, ParsedStatements, ledger_layout, parse_fields
@@ -24,6 +24,9 @@ from eurotally.vocabulary import LEDGER_SECTIONS
 
 SEPARATORS = (",", ";", "\t", "|")
 
+# Trade flags, such as O, C and Ep, joined by semicolons.
+_FLAGS = "[A-Z][a-z]?(?:;[A-Z][a-z]?)++"
+
 # German, French and Spanish names of sections, row kinds, fields and categories, by English name.
 GLOSSARY = {
     "Trades": ("Geschäfte", "Transaktionen", "Transactions", "Operaciones"),
@@ -63,47 +66,70 @@ def parse_localized(
 
     '1.234,5' and '25/03/2020' can be read in one way only. '1.234' and '04/03/2020' follow the
     majority of such clear values in their statement. Without any, numbers count as English, and
-    the date is rejected rather than guessed.
+    the date is rejected rather than guessed. Rejected lines keep their original text.
     """
-    english = replace(text, lines=stage(to_english_csv(text.lines, glossary), "english-lines"))
-    fields = english.fields(ledger_layout(), keep_malformed=True)
-    others = [column for column in fields.columns if column not in (*NUMBER_FIELDS, "booked_at", "text")]
-    signed = fields.selectExpr(*others, "booked_at", *(f"{plain_sign(name)} AS {name}" for name in NUMBER_FIELDS))
-    records = stage(salted(signed), "localized-records")
-    votes = group_value_per_salt(
-        records,
-        ["statement_id"],
-        "sum",
-        comma_votes=" + ".join(map(decimal_comma_vote, NUMBER_FIELDS)),
-        day_votes=day_first_vote("booked_at"),
+    english = replace(text, lines=_with_english(text, glossary), reading=f"coalesce(english, {text.reading})")
+    layout = ledger_layout()
+    records = english.attach_headers(
+        english.sectioned(layout.sections, keep_malformed=True), layout.sections, layout.places(), "size(header) AS width"
     )
-    plain = records.join(votes, ["statement_id", SALT]).selectExpr(
-        *others,
-        f"{plain_timestamp('booked_at', 'day_votes')} AS booked_at",
-        *(f"{plain_number(name, 'comma_votes')} AS {name}" for name in NUMBER_FIELDS),
-    )
-    return parse_fields(plain, rates)
+    fields = layout.extract(_with_whole_codes(records, layout.columns.index("code")))
+    return parse_fields(_in_plain_formats(fields), rates)
 
 
-def to_english_csv(lines: DataFrame, glossary: Mapping[str, Sequence[str]] = GLOSSARY) -> DataFrame:
-    """Rewrite lines with commas and translate every cell that is a name in the ``glossary``.
+def _with_english(text: StatementText, glossary: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add ``english``: the line with commas, and with every cell that the glossary knows translated.
 
     A line's separator is the first that it contains, as no section name contains any. English
-    data lines and malformed lines stay as they are.
+    data lines and malformed lines get null.
     """
     english = {foreign: name for name, translations in glossary.items() for foreign in translations}
     pairs = ", ".join(f"{literal(foreign)}, {literal(name)}" for foreign, name in english.items())
     translated = f"transform(cells, name -> if({is_one_of('name', english)}, map({pairs})[name], name))"
     is_english = is_one_of("substring_index(text, ',', 2)", (f"{section},Data" for section in LEDGER_SECTIONS))
+    first_separator = f"regexp_extract(text, {literal('[' + ''.join(SEPARATORS) + ']')}, 0)"
     splits = " ".join(
-        f"WHEN separator = {literal(separator)} AND NOT {is_malformed('text', separator)} "
-        f"THEN {split_cells('text', separator)}"
+        f"WHEN {literal(separator)} THEN if({is_malformed('text', separator)}, NULL, {split_cells('text', separator)})"
         for separator in SEPARATORS
     )
-    first_separator = f"regexp_extract(text, {literal('[' + ''.join(SEPARATORS) + ']')}, 0)"
     return (
-        lines.selectExpr(*LINE_KEY, "line_text", f"{without_byte_order_mark('line_text')} AS text")
+        text.lines.selectExpr(*LINE_KEY, "line_text", f"{text.reading} AS text")
         .selectExpr("*", f"if({is_english}, NULL, {first_separator}) AS separator")
-        .selectExpr("*", f"CASE {splits} END AS cells")
-        .selectExpr(*LINE_KEY, f"coalesce({join_cells(translated)}, line_text) AS line_text")
+        .selectExpr("*", f"CASE separator {splits} END AS cells")
+        .selectExpr(*LINE_KEY, "line_text", f"{computed_once(join_cells(translated))} AS english")
+    )
+
+
+def _with_whole_codes(records: DataFrame, code_column: int) -> DataFrame:
+    """Mend trade codes such as 'C;Ep' that a semicolon-separated file left unquoted.
+
+    Such a line is wider than its header, by one cell for each further flag.
+    """
+    code_at, surplus = f"places[{code_column}] + 1", "size(cells) - width"
+    code = f"array_join(slice(cells, {code_at}, {surplus} + 1), ';', '')"
+    mended = f"concat(slice(cells, 1, {code_at} - 1), array({code}), slice(cells, {code_at} + {surplus} + 1, width))"
+    is_torn = f"{surplus} > 0 AND {code_at} > 0 AND {matches(code, _FLAGS)}"
+    has_semicolons = matches("line_text", "(?s)[^,;]*+;.*")
+    return records.selectExpr("*", f"if({has_semicolons}, {split_cells('text')}, NULL) AS cells").selectExpr(
+        "* EXCEPT (text, cells, width)", f"CASE WHEN cells IS NOT NULL AND {is_torn} THEN {join_cells(mended)} ELSE text END AS text"
+    )
+
+
+def _in_plain_formats(fields: DataFrame) -> DataFrame:
+    """Rewrite numbers and dates, letting each statement's clear values settle its doubtful ones."""
+    others = [column for column in fields.columns if column not in (*NUMBER_FIELDS, "booked_at")]
+    signed = f"transform(array({', '.join(NUMBER_FIELDS)}), number -> {plain_sign('number')}) AS numbers"
+    records = stage(salted(fields.selectExpr(*others, "booked_at", signed)), "localized-records")
+    votes = group_value_per_salt(
+        records,
+        ["statement_id"],
+        "sum",
+        comma_votes=f"aggregate(numbers, 0, (votes, number) -> votes + {decimal_comma_vote('number')})",
+        day_votes=day_first_vote("booked_at"),
+    )
+    plain = records.join(votes, ["statement_id", SALT]).selectExpr(
+        *others,
+        f"{plain_timestamp('booked_at', 'day_votes')} AS booked_at",
+        f"{computed_once(f'transform(numbers, number -> {plain_number("number", "comma_votes")})')} AS plain_numbers",
     )
+    return plain.selectExpr(*others, "booked_at", *(f"plain_numbers[{place}] AS {name}" for place, name in enumerate(NUMBER_FIELDS)))

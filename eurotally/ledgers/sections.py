@@ -25,6 +25,12 @@ from eurotally.operators.grouping import SALT, group_value_per_salt, salted, sum
 
 SECTION_KEY = ("statement_id", "section")
 
+# The cells of `text` at `places`. This generator yields one row; it is there because filters stop
+# at it. Pushed below a projection, they would split the line anew for every mention of a field.
+_FIELD_VALUES = f"""explode(transform(
+    array({raw_cells("text")}), cells -> transform(places, place -> {cell_value("get(cells, place)")})
+)) AS field_values"""
+
 
 def with_cells(lines: DataFrame) -> DataFrame:
     """Replace ``line_text`` by ``section``, ``cells`` and ``malformed``; a malformed line has neither."""
@@ -42,31 +48,33 @@ class StatementText:
 
     Attributes:
         has_repeats: Whether a line may be there more than once. It then counts once.
+        reading: The expression that gives the comma-separated ``text`` of a line.
     """
 
     lines: DataFrame
     has_repeats: bool = True
+    reading: str = without_byte_order_mark("line_text")
 
     def statements(self) -> DataFrame:
         """The id of every statement with a line."""
         return self.lines.select("statement_id").distinct()
 
     def sectioned(self, sections: Sequence[str] | None = None, keep_malformed: bool = False) -> DataFrame:
-        """Each line of ``sections``, or of any, once, with ``section`` and its ``text`` less byte-order mark.
+        """Each line of ``sections``, or of any, once, with its ``text`` and ``section``.
 
-        A malformed line belongs to no section. If kept, it has ``malformed`` true.
+        A malformed line belongs to no section. If kept, its ``section`` is null.
         """
-        lines = self.lines.selectExpr("statement_id", "line_no", "line_text")
-        return _sectioned(lines.distinct() if self.has_repeats else lines, sections, keep_malformed)
+        lines = self.lines.drop("sent_at")
+        return self._in_sections(lines.distinct() if self.has_repeats else lines, sections, keep_malformed)
 
     def headers(self, sections: Sequence[str] | None = None) -> DataFrame:
         """``header_line_no`` and the cells, ``header``, of each section."""
-        first = summarize(_sectioned(self.lines, sections), SECTION_KEY, "min(struct(line_no, text)) AS first_line")
-        return _as_headers(first)
+        lines = self._in_sections(self.lines, sections)
+        return _as_headers(summarize(lines, SECTION_KEY, "min(struct(line_no, text)) AS first_line"))
 
     def attach_headers(self, lines: DataFrame, sections: Sequence[str] | None, *columns: str) -> DataFrame:
         """Drop the headers from ``sectioned`` lines, and add ``columns`` computed from ``header`` to the rest."""
-        candidates = salted(_sectioned(self.lines, sections))
+        candidates = salted(self._in_sections(self.lines, sections))
         first = group_value_per_salt(candidates, SECTION_KEY, "min", first_line="struct(line_no, text)")
         headers = _as_headers(first).selectExpr(*SECTION_KEY, SALT, "header_line_no", *columns)
         joined = salted(lines).join(headers, [*SECTION_KEY, SALT], "left")
@@ -81,18 +89,20 @@ class StatementText:
             f"filter(header, (name, place) -> {is_field}) AS field_names",
             f"array_compact(transform(header, (name, place) -> if({is_field}, place, NULL))) AS places",
         )
-        return _split_once(bound).selectExpr(
-            "statement_id",
-            "line_no",
-            "section",
-            "field_names",
-            f"transform(places, place -> {cell_value('get(raw_cells, place)')}) AS field_values",
-        )
+        return bound.selectExpr("statement_id", "line_no", "section", "field_names", _FIELD_VALUES)
 
     def fields(self, layout: FieldLayout, keep_malformed: bool = False) -> DataFrame:
         """The records of the layout's sections, with one text column per field."""
         lines = self.sectioned(layout.sections, keep_malformed)
-        return layout.extract(self.attach_headers(lines, layout.sections, *layout.places()))
+        return layout.extract(self.attach_headers(lines, layout.sections, layout.places()))
+
+    def _in_sections(self, lines: DataFrame, sections: Sequence[str] | None, keep_malformed: bool = False) -> DataFrame:
+        name, malformed = first_cell("text"), is_malformed("text")
+        wanted = f"{name} != ''" if sections is None else is_one_of(name, sections)
+        read = lines.selectExpr("statement_id", "line_no", "line_text", f"{self.reading} AS text")
+        if keep_malformed:
+            return read.where(f"{wanted} OR {malformed}").selectExpr("*", f"if({malformed}, NULL, {name}) AS section")
+        return read.where(f"{wanted} AND NOT {malformed}").selectExpr("*", f"{name} AS section")
 
 
 @dataclass(frozen=True)
@@ -103,52 +113,34 @@ class FieldLayout:
 
     @property
     def sections(self) -> list[str]:
+        """The sections that are read."""
         return list(self.fields)
 
     @property
     def columns(self) -> list[str]:
+        """The columns of all sections together."""
         return list(dict.fromkeys(column for names in self.fields.values() for column in names))
 
-    def places(self) -> list[str]:
-        """Expressions that find each column's field in ``header``, so that records need no search."""
-        return [f"int(array_position(header, {self._name(column)})) - 1 AS {column}_place" for column in self.columns]
+    def only(self, *columns: str) -> FieldLayout:
+        """The same layout for fewer columns."""
+        return FieldLayout({section: {column: names[column] for column in columns} for section, names in self.fields.items()})
+
+    def places(self) -> str:
+        """An expression that finds each column's field in ``header``, so that records need no search."""
+        cases = (f"WHEN {literal(section)} THEN {self._names(section)}" for section in self.fields)
+        return f"transform(CASE section {' '.join(cases)} END, name -> int(array_position(header, name)) - 1) AS places"
 
     def extract(self, records: DataFrame) -> DataFrame:
-        """Add the columns to records that carry ``text`` and the ``places`` of their header."""
-        kept = [column for column in records.columns if not column.endswith("_place")]
-        raw = _split_once(records).selectExpr(
-            *kept, *(f"get(raw_cells, {column}_place) AS {column}" for column in self.columns)
-        )
-        return raw.selectExpr(*kept, *(f"{cell_value(column)} AS {column}" for column in self.columns))
+        """Replace the ``text`` of records, and the ``places`` of their header, by the columns."""
+        named = (f"get(field_values, {place}) AS {column}" for place, column in enumerate(self.columns))
+        return records.selectExpr("*", _FIELD_VALUES).selectExpr("* EXCEPT (text, places, field_values)", *named)
 
-    def _name(self, column: str) -> str:
-        cases = (
-            f"WHEN {literal(section)} THEN {literal(names[column])}"
-            for section, names in self.fields.items()
-            if column in names
-        )
-        return f"CASE section {' '.join(cases)} END"
-
-
-def _sectioned(lines: DataFrame, sections: Sequence[str] | None, keep_malformed: bool = False) -> DataFrame:
-    wanted = "section IS NOT NULL" if sections is None else is_one_of("section", sections)
-    read = lines.selectExpr(
-        "statement_id", "line_no", "line_text", f"{without_byte_order_mark('line_text')} AS text"
-    ).selectExpr("*", f"{first_cell('text')} AS section", f"{is_malformed('text')} AS malformed")
-    if not keep_malformed:
-        return read.where(f"{wanted} AND NOT malformed")
-    return read.where(f"{wanted} OR malformed").selectExpr(
-        "statement_id", "line_no", "line_text", "text", "if(malformed, NULL, section) AS section", "malformed"
-    )
+    def _names(self, section: str) -> str:
+        names = self.fields[section]
+        return f"array({', '.join(literal(names[column]) if column in names else 'NULL' for column in self.columns)})"
 
 
 def _as_headers(first_lines: DataFrame) -> DataFrame:
     return first_lines.selectExpr(
         "* EXCEPT (first_line)", "first_line.line_no AS header_line_no", f"{split_cells('first_line.text')} AS header"
     )
-
-
-def _split_once(lines: DataFrame) -> DataFrame:
-    # Filters stop at a generator. Pushed below a projection, they would split the line anew for
-    # every mention of a field.
-    return lines.selectExpr("*", f"explode(array({raw_cells('text')})) AS raw_cells")

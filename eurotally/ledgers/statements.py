@@ -110,7 +110,7 @@ def parse_fields(records: DataFrame, rates: DailyRates) -> ParsedStatements:
         *(f"{read_number(column)} AS {column}" for column in NUMBER_FIELDS),
         f"{read_timestamp('booked_at')} AS booked_at",
         f"{_count_present(NUMBER_FIELDS)} AS numbers_given",
-        f"""CASE WHEN malformed THEN 'malformed'
+        f"""CASE WHEN section IS NULL THEN 'malformed'
                  WHEN NOT ({_IS_BOOKING}) THEN 'skipped'
                  WHEN currency IS NULL OR booked_at IS NULL OR ({_IS_TRADE} AND asset_category IS NULL)
                      THEN 'missing' END AS early_verdict""",

@@ -34,6 +34,10 @@ class Fold:
     value: str
     excludes_row: bool = False
 
+    def aggregate(self) -> str:
+        """The fold as an aggregate expression."""
+        return f"{self.function}({self.value})"
+
     def before(self) -> Fold:
         """The same over the earlier rows only."""
         return replace(self, excludes_row=True)
@@ -69,10 +73,13 @@ class OrderedRows:
 
     def running(self, **folds: Fold) -> OrderedRows:
         """Add a column per fold, taken from the start of the row's group."""
-        within_slice = self.rows.selectExpr("*", *(f"{self._window(fold)} AS {name}" for name, fold in folds.items()))
+        windows = [f"{self._window(fold)} AS {name}" for name, fold in folds.items()]
         if not self.slices:
-            return replace(self, rows=within_slice)
-        carried = within_slice.join(self._earlier_slices(folds), [*self.keys, *self.slices], "left")
+            return self.adding(*windows)
+        # The join implies this filter for its right side alone. With it on both, they share their shuffles.
+        slice_key = [*self.keys, *self.slices]
+        rows = self.rows.where(" AND ".join(f"{column} IS NOT NULL" for column in slice_key))
+        carried = rows.selectExpr("*", *windows).join(self._earlier_slices(rows, folds), slice_key, "left")
         combined = (
             f"{_COMBINE[fold.function].format(f'{name}_earlier', name)} AS {name}" for name, fold in folds.items()
         )
@@ -93,16 +100,14 @@ class OrderedRows:
     def _window(self, fold: Fold) -> str:
         order = ", ".join(f"{column} {'DESC' if self.descending else 'ASC'}" for column in self.order)
         end = "1 PRECEDING" if fold.excludes_row else "CURRENT ROW"
-        return f"""{fold.function}({fold.value}) OVER (
+        return f"""{fold.aggregate()} OVER (
             PARTITION BY {", ".join([*self.keys, *self.slices])} ORDER BY {order}
             ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"""
 
-    def _earlier_slices(self, folds: dict[str, Fold]) -> DataFrame:
+    def _earlier_slices(self, rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         """The folds over all earlier slices. A group of one slice, as most are, gives no row."""
         slice_key = [*self.keys, *self.slices]
-        summaries = summarize(
-            self.rows, slice_key, *(f"{fold.function}({fold.value}) AS {name}" for name, fold in folds.items())
-        )
+        summaries = summarize(rows, slice_key, *(f"{fold.aggregate()} AS {name}" for name, fold in folds.items()))
         earlier = {f"{name}_earlier": Fold(fold.function, name).before() for name, fold in folds.items()}
         by_slice = replace(self, rows=summaries, order=self.slices[-1:], slices=self.slices[:-1])
         carries_something = " OR ".join(f"{name} IS NOT NULL" for name in earlier)

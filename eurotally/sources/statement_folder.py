@@ -49,16 +49,14 @@ class StatementFolder:
         return self._files.selectExpr(*_ids(), "CAST(modificationTime AS timestamp_ntz) AS uploaded_at")
 
     def lines(self, uploads: DataFrame | None = None) -> DataFrame:
-        """The non-empty lines of all files, or of the given ``uploads``, as ``file_lines`` returns them."""
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if uploads is None else rows.join(uploads.select("file_id"), "file_id", "left_semi")
-
-        small = self._files.where(f"length <= {self._whole_file_bytes}")
-        lines = file_lines(wanted(small.selectExpr(*_ids(), "CAST(content AS string) AS file_text")))
+        """The non-empty lines of all files, or of the given ``uploads``, with their ids and ``line_no``."""
         is_large = f"_metadata.file_size > {self._whole_file_bytes}"
+        texts = self._files.where(f"NOT {is_large}").selectExpr(*_ids(), "CAST(content AS string) AS file_text")
+        if uploads is not None:
+            # The scan packs files by size, the longest together; the join's shuffle evens that out.
+            texts = texts.repartition("file_id").join(uploads, "file_id", "left_semi")
         if self._files.where(is_large).isEmpty():
-            return lines
+            return file_lines(texts)
         pieces = (
             self._spark.read.text(self._path, lineSep="\n")
             .where(is_large)
@@ -70,7 +68,8 @@ class StatementFolder:
                 "monotonically_increasing_id() AS place",
             )
         )
-        return lines.unionByName(_number_across_splits(stage(wanted(pieces), "large-files")))
+        wanted = pieces if uploads is None else pieces.join(uploads, "file_id", "left_semi")
+        return file_lines(texts).unionByName(_number_across_splits(stage(wanted, "large-files")))
 
 
 def latest_uploads(uploads: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def test_every_short_line_splits_as_a_character_scan_does(spark):
     results = evaluate(spark, f"if({cells.is_malformed('x')}, NULL, {split})", lines)
     for line in lines:
         expected = scan_cells(line)
-        assert results[line] == (expected and (expected, expected[0])), line
+        assert results[line] == (expected and (expected, expected[0] or "")), line
 
 
 def test_long_and_wide_lines_are_split_whole(spark):

@@ -77,7 +77,7 @@ def test_what_plain_parsing_books_is_booked_unchanged(spark, awkward_dir):
 def test_the_import_recovers_german_and_semicolon_statements(spark, sample_dir):
     imported = tuples(localized_statement_import(spark, sample_dir), "statement_id", "line_no")
     assert len(imported) == len(set(imported))
-    for source, start in (("line_cells", "Geschäfte,Data,Order,Stocks,EUR"), ("statement_store_upsert", "Trades;Data;Order;Stocks;EUR")):
+    for source, start in (("line_cells", "Geschäfte,Data"), ("statement_store_upsert", "Trades;Data")):
         lines = expected_rows(source, sample_dir).drop_null().to_pylist()
         foreign = {(line["statement_id"], line["line_no"]) for line in lines if line["line_text"].startswith(start)}
         assert len(foreign & set(imported)) > 0.9 * len(foreign) > 0
