@@ -37,6 +37,26 @@ def rate_coverage(leg_feed: DataFrame, cash_feed: DataFrame, rates: DailyRates)
     )
 
 
+def fill_accuracy(quotes: DataFrame) -> DataFrame:
+    """How well a missing rate can be filled, found by leaving each quote out in turn.
+
+    Per currency and year, the relative errors of the linear fill, and of carrying the last quote forward.
+    """
+    by_date = "OVER (PARTITION BY currency ORDER BY rate_date)"
+    quote = "struct(rate_date, rate)"
+    flanked = quotes.selectExpr("*", f"lag({quote}) {by_date} AS earlier", f"lead({quote}) {by_date} AS later")
+    progress = "datediff(rate_date, earlier.rate_date) / datediff(later.rate_date, earlier.rate_date)"
+    error = f"abs((earlier.rate + (later.rate - earlier.rate) * {progress}) / rate - 1)"
+    return summarize(
+        flanked.where("earlier IS NOT NULL AND later IS NOT NULL"),
+        ["currency", "year(rate_date) AS year"],
+        "count(*) AS quotes",
+        f"avg({error}) AS mean_error",
+        f"max({error}) AS worst_error",
+        "avg(abs(earlier.rate / rate - 1)) AS last_quote_mean_error",
+    )
+
+
 def method_sensitivity(legs: DataFrame, entries: DataFrame, rates: DailyRates) -> DataFrame:
     """Each section's income at daily rates, at the last quotes, and at the monthly means of the quotes."""
     shared = ["statement_id", "currency", "rate"]

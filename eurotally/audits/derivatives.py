@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from eurotally.functions.money import exact_cash_flow, net, wide, within_a_cent
-from eurotally.functions.securities import underlying_of
+from eurotally.functions.securities import has_flag, underlying_of
 from eurotally.functions.text import contains_any
 from eurotally.ledgers.trades import unique_legs
 from eurotally.operators.grouping import summarize
@@ -33,6 +33,26 @@ def reconcile_methods(derivatives: DataFrame) -> DataFrame:
     return sums.selectExpr("*", f"{within_a_cent('realized_pl', 'cash_flow')} AS agrees")
 
 
+def misstated_multipliers(derivatives: DataFrame) -> DataFrame:
+    """The contracts whose size differs from their class's multiplier, and what that does to their round trips.
+
+    The size shows in the opening legs, whose basis is price times quantity times size, less the fee.
+    """
+    is_telling = f"{has_flag('code', 'O')} AND NOT {has_flag('code', 'C')} AND basis + cash_flow_eur IS NOT NULL"
+    value = "double(price) * double(quantity)"
+    size = f"try_divide({net('abs(double(basis + fee))', is_telling)}, {net(f'abs({value})', is_telling)})"
+    contracts = summarize(
+        derivatives.where("symbol IS NOT NULL"),
+        [*CLASS_KEY, "symbol", "multiplier AS assumed"],
+        f"rint(round({size}, 6)) AS implied",
+        "count(*) AS legs",
+        f"{net(f'-{value} / rate', 'fee IS NOT NULL')} AS eur_per_unit",
+    )
+    return contracts.where("implied != assumed AND implied > 0").selectExpr(
+        "* EXCEPT (eur_per_unit)", "eur_per_unit * (implied - assumed) AS correction_eur"
+    )
+
+
 def open_positions(feed: DataFrame) -> DataFrame:
     """The futures, options and CFDs whose quantities don't net to zero within their statement."""
     is_derivative = contains_any("asset_category", (derivative.token for derivative in DERIVATIVE_CLASSES))

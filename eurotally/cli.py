@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import argparse
+import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -18,6 +20,8 @@ from eurotally.sources.tables import Table
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in ``spark`` or in a new session."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("eurotally").setLevel(logging.INFO)
     if options.command == "list":
         for name, query in named_queries().items():
             print(f"{name}: {query.__doc__.splitlines()[0]}")
@@ -36,7 +40,10 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = named_queries()[options.name](spark, options.data)
+    query = named_queries()[options.name]
+    if options.keep_in and "keep_in" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{options.name} writes no tables to keep; use --output to store its result.")
+    result = query(spark, options.data, options.keep_in) if options.keep_in else query(spark, options.data)
     if options.output:
         Table(spark, options.output).replace_all(result)
     else:
@@ -69,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=list(named_queries()), metavar="name")
     query.add_argument("--data", required=True, help="folder of input tables")
     query.add_argument("--output", help="table to store the result in; without it, the first rows are shown")
+    query.add_argument("--keep-in", help="folder for the tables that the query writes on the way")
     query.set_defaults(run=_query)
 
     show = commands.add_parser("show", help="show the first rows of an output table")

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame
 from eurotally.ledgers.cash import CashLedger
 from eurotally.ledgers.corrections import apply_corrections, corrected_versions
 from eurotally.ledgers.rates import DailyRates
-from eurotally.ledgers.trades import TradeLedger, unique_legs
-from eurotally.operators.lookup import broadcast_if_small
+from eurotally.ledgers.trades import TradeLedger
+from eurotally.operators.lookup import KeySet
 from eurotally.reports.round_trips import DERIVATIVE_COLUMNS
 from eurotally.reports.tax_form import LINE_NAMES, form_terms, with_form_lines
-from eurotally.schemas import LEG_COLUMNS
-from eurotally.sources.scratch import checkpoint, stage
+from eurotally.sources.scratch import stage
 from eurotally.sources.tables import Table
 from eurotally.vocabulary import DEFAULT_RULES, TaxRules
 
@@ -41,17 +40,16 @@ class FeedForms:
 
         Assets, labels and round trips are worked out anew, as one cancelled leg can change them all.
         """
-        corrected = checkpoint(corrected_versions(corrections).select("statement_id").distinct())
-        wanted = broadcast_if_small(corrected)
-        legs = unique_legs(self._legs.join(wanted, "statement_id", "left_semi"), *LEG_COLUMNS)
-        trades = TradeLedger.from_unique(stage(apply_corrections(legs, corrections), "corrected-legs"), self._rates)
+        corrected = corrected_versions(corrections).select("statement_id")
+        wanted = KeySet(corrected, ["statement_id"])
+        legs = stage(apply_corrections(wanted.pick(self._legs), corrections), "corrected-legs")
         before = self.table.read()
-        self.table.replace(self._forms(trades, self._entries.join(wanted, "statement_id", "left_semi"), corrected))
-        after = self.table.read().join(wanted, "statement_id", "left_semi")
+        self.table.replace(self._forms(TradeLedger.from_unique(legs, self._rates), wanted.pick(self._entries), corrected))
         lines = ", ".join(f"'{name}', coalesce(old.{line}, 0), new.{line}" for line, name in LINE_NAMES.items())
         return (
-            after.alias("new")
-            .join(before.alias("old"), "statement_id", "left")
+            wanted.pick(self.table.read())
+            .alias("new")
+            .join(wanted.pick(before).alias("old"), "statement_id", "left")
             .selectExpr("statement_id", f"stack({len(LINE_NAMES)}, {lines}) AS (name, old_value, new_value)")
         )
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from eurotally.ledgers.trades import unique_legs
 from eurotally.operators.latest import latest_per_key
+from eurotally.operators.lookup import KeySet
 from eurotally.operators.ordered import has_large_group, in_order, lowest, total
 from eurotally.schemas import LEG_COLUMNS, LINE_KEY
 
@@ -40,17 +41,17 @@ def original_versions(legs: DataFrame, columns: Sequence[str] = LEG_COLUMNS) ->
     )
 
 
-def apply_corrections(legs: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The legs, given once each, after the latest valid correction of each has taken effect."""
-    winners = latest_per_key(corrected_versions(corrections), LINE_KEY, VERSION_RANK)
-    untouched = original_versions(legs).join(winners, list(LINE_KEY), "left_anti")
-    return untouched.unionByName(winners.where(IS_LIVE)).selectExpr(*LINE_KEY, *LEG_COLUMNS, "correction_id")
+def apply_corrections(feed: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Each leg once, as its latest valid correction leaves it. One aggregate settles repeats and versions alike."""
+    versions = original_versions(feed).unionByName(corrected_versions(corrections))
+    current = latest_per_key(versions, LINE_KEY, VERSION_RANK).where(IS_LIVE)
+    return current.selectExpr(*LINE_KEY, *LEG_COLUMNS, "correction_id")
 
 
 def version_history(legs: DataFrame, corrections: DataFrame) -> DataFrame:
     """Every version of each corrected leg and the period in which it held; the original is version 0."""
     changes = corrected_versions(corrections, _TRACKED_COLUMNS)
-    originals = unique_legs(legs.join(changes, list(LINE_KEY), "left_semi"), *_TRACKED_COLUMNS)
+    originals = unique_legs(KeySet(changes, LINE_KEY).pick(legs), *_TRACKED_COLUMNS)
     versions = original_versions(originals, _TRACKED_COLUMNS).unionByName(changes.distinct())
     history = (
         in_order(versions, LINE_KEY, VERSION_RANK, split=has_large_group(changes, LINE_KEY))

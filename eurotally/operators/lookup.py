@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,7 @@ _MAX_BROADCAST_BYTES = 64 * 2**20
 
 def measured_bytes(table: DataFrame) -> int:
     """The memory that the rows of a flat table take."""
-    widths = [f"coalesce(octet_length({name}), 0) + 8" if kind == "string" else "16" for name, kind in table.dtypes]
-    return table.selectExpr(f"coalesce(sum({ROW_OVERHEAD_BYTES}L + {' + '.join(widths)}), 0)").first()[0]
+    return table.selectExpr(_total_bytes(table)).first()[0]
 
 
 def broadcast_if_small(table: DataFrame, size: float | None = None) -> DataFrame:
@@ -26,3 +27,27 @@ def broadcast_if_small(table: DataFrame, size: float | None = None) -> DataFrame
     limit = int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(_MAX_BROADCAST_BYTES)))
     fits = (measured_bytes(table) if size is None else size) <= limit
     return F.broadcast(table) if fits else table.hint("rebalance").hint("merge")
+
+
+class KeySet:
+    """The keys that occur in some rows, such as a batch of changes, for picking from far larger tables."""
+
+    def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
+        keys = rows.selectExpr(*key).distinct()
+        size, low, high = keys.selectExpr(_total_bytes(keys), f"min({key[0]})", f"max({key[0]})").first()
+        self._key = list(key)
+        self._keys = broadcast_if_small(keys, size)
+        self._in_range = F.col(key[0]).between(low, high)
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` with one of the keys. Few keys need no shuffle, and their range lets the scan skip files."""
+        return rows.where(self._in_range).join(self._keys, self._key, "left_semi").selectExpr(*rows.columns)
+
+    def omit(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` with none of the keys."""
+        return rows.join(self._keys, self._key, "left_anti").selectExpr(*rows.columns)
+
+
+def _total_bytes(table: DataFrame) -> str:
+    widths = (f"coalesce(octet_length({name}), 0) + 8" if kind == "string" else "16" for name, kind in table.dtypes)
+    return f"coalesce(sum({ROW_OVERHEAD_BYTES}L + {' + '.join(widths)}), 0)"

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from eurotally.operators.ordered import OrderedRows, highest, in_order, total
+from eurotally.operators.ordered import Fold, OrderedRows, highest, in_order, total
 
 
 def match_first_in_first_out(flows: OrderedRows, units: str, details: Sequence[str]) -> DataFrame:
@@ -20,15 +20,39 @@ def match_first_in_first_out(flows: OrderedRows, units: str, details: Sequence[s
     overlapping pair meets exactly once, at the later start. So there are fewer pairs than flows
     and none is ever tried in vain.
     """
-    totals = flows.running(units_in=total(f"greatest({units}, 0)"), units_out=total(f"greatest(-{units}, 0)"))
+    totals = flows.running(units_in=_inflow(units), units_out=_inflow(f"-{units}"))
     stop = f"if({units} > 0, units_in, units_out)"
     stretches = totals.rows.selectExpr(
-        *flows.keys, f"{stop} - abs({units}) AS start", f"{stop} AS stop", f"{units} > 0 AS is_inflow", *details
+        *flows.keys,
+        f"{stop} - abs({units}) AS start",
+        f"{stop} AS stop",
+        f"{units} > 0 AS is_inflow",
+        f"struct({', '.join(details)}) AS details",
     )
-    flow = f"struct(start, stop, {', '.join(details)})"
+    flow = "struct(start, stop, details)"
     current = in_order(stretches, flows.keys, ["start", "is_inflow"], split=bool(flows.slices)).running(
-        inflow=highest(f"if(is_inflow, {flow}, NULL)"), outflow=highest(f"if(is_inflow, NULL, {flow})")
+        last_in=highest(f"if(is_inflow, {flow}, NULL)"), last_out=highest(f"if(is_inflow, NULL, {flow})")
     )
-    return current.rows.where("inflow.stop > start AND outflow.stop > start").selectExpr(
-        *flows.keys, "least(inflow.stop, outflow.stop) - start AS matched", "inflow", "outflow"
+    return current.rows.where("last_in.stop > start AND last_out.stop > start").selectExpr(
+        *flows.keys,
+        "least(last_in.stop, last_out.stop) - start AS matched",
+        "last_in.details AS inflow",
+        "last_out.details AS outflow",
     )
+
+
+def with_unmatched_units(flows: OrderedRows, units: str) -> DataFrame:
+    """Add the part of each flow's ``units`` that stays ``unmatched``, with its sign.
+
+    That is the balance after the flow, less all that later flows the other way, within its own size.
+    """
+    later = flows.running(balance=total(units)).backwards().running(later_in=_inflow(units), later_out=_inflow(f"-{units}"))
+    return later.rows.selectExpr(
+        *flows.rows.columns,
+        f"""if({units} > 0, greatest(least(balance - later_out, {units}), 0),
+               least(greatest(balance + later_in, {units}), 0)) AS unmatched""",
+    )
+
+
+def _inflow(units: str) -> Fold:
+    return total(f"greatest({units}, 0)")

@@ -1,6 +1,7 @@
 """Named queries over a folder of input tables, by topic.
 
-Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Tables that a query writes
-on the way go to a scratch folder; call the jobs directly to keep them. Where SQL can state a
-query's result, a ``.sql`` file of the same name lies beside it; see ``definitions``.
+Each is a function of ``(spark, data_dir)`` that returns a DataFrame. A query that writes tables
+on the way puts them in a scratch folder, or in ``keep_in`` if given; run again with the same
+folder, it updates or resumes them. Where SQL can state a query's result, a ``.sql`` file of the
+same name lies beside it; see ``definitions``.
 """

@@ -1,22 +1,13 @@
-"""Statistics and models over all statements. Each model writes a ``quality`` or profile table too."""
+"""Statistics and models over all statements."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
+from eurotally.jobs import training
 from eurotally.models.anomalies import SIGNAL_COLUMNS, review_queue, statement_signals
-from eurotally.models.categories import CategoryModel, category_examples, category_model_quality
-from eurotally.models.fees import FeeModel, fee_examples, fee_model_quality
-from eurotally.models.styles import cluster_profiles, cluster_styles, trading_mix
-from eurotally.models.withholding import WithholdingModel, withholding_examples, withholding_model_quality
 from eurotally.plans.inputs import Inputs
 from eurotally.reports import activity
-from eurotally.sources.scratch import checkpoint, stage
-from eurotally.sources.tables import Table
-
-_log = logging.getLogger(__name__)
 
 
 def pl_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,39 +25,28 @@ def heavy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.heavy_symbols(Inputs(spark, data_dir).table("trade_legs"))
 
 
-def fee_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def fee_model(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Each leg's fee beside the one that its learned tariff gives, to fill gaps and spot overcharges."""
-    inputs = Inputs(spark, data_dir)
-    examples = stage(fee_examples(inputs.trades("quantity", "price", "fee").legs()), "fee-examples")
-    scored = FeeModel.fit(examples.where("NOT held_out")).predict(examples)
-    _report(inputs, "quality", fee_model_quality(scored))
-    return scored
+    inputs = Inputs(spark, data_dir, keep_in)
+    return training.score_fees(inputs.trades("quantity", "price", "fee").legs(), inputs.output_dir)
 
 
-def withholding_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def withholding_model(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """The share withheld from each security's dividends beside the usual one, to find missing or excessive tax."""
-    inputs = Inputs(spark, data_dir)
-    examples = checkpoint(withholding_examples(inputs.cash()))
-    scored = WithholdingModel.fit(examples.where("NOT held_out")).predict(examples)
-    _report(inputs, "quality", withholding_model_quality(scored))
-    return scored
+    inputs = Inputs(spark, data_dir, keep_in)
+    return training.score_withholding(inputs.cash(), inputs.output_dir)
 
 
-def asset_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def asset_category_model(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Each leg's category beside a predicted one, so that legs without need not drop out of the reports."""
-    inputs = Inputs(spark, data_dir)
-    examples = stage(category_examples(inputs.table("trade_legs")), "category-examples")
-    scored = CategoryModel.fit(examples.where("NOT held_out")).predict(examples)
-    _report(inputs, "quality", category_model_quality(scored))
-    return scored
+    inputs = Inputs(spark, data_dir, keep_in)
+    return training.score_categories(inputs.table("trade_legs"), inputs.output_dir)
 
 
-def trading_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def trading_style_clusters(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Statements in five groups by their mix of asset classes, to route each to the right specialist."""
-    inputs = Inputs(spark, data_dir)
-    clustered = cluster_styles(checkpoint(trading_mix(inputs.table("trade_legs"))))
-    _report(inputs, "cluster_profiles", cluster_profiles(clustered))
-    return clustered
+    inputs = Inputs(spark, data_dir, keep_in)
+    return training.assign_styles(inputs.table("trade_legs"), inputs.output_dir)
 
 
 def statement_anomaly_review(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +55,3 @@ def statement_anomaly_review(spark: SparkSession, data_dir: str) -> DataFrame:
     legs = inputs.trades(*SIGNAL_COLUMNS).legs()
     signals = statement_signals(legs, inputs.cash_amounts(), inputs.table("trade_corrections"))
     return review_queue(signals, inputs.table("statements"), inputs.table("accounts"))
-
-
-def _report(inputs: Inputs, name: str, rows: DataFrame) -> None:
-    table = Table(inputs.spark, f"{inputs.output_dir}/{name}").replace_all(rows)
-    _log.info("Wrote %s", table.path)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eurotally.audits import bookings, derivatives, printed_totals, structure
 from eurotally.plans.inputs import Inputs
-from eurotally.reports.round_trips import DERIVATIVE_COLUMNS
+from eurotally.reports.accounts import filing_gaps
+from eurotally.reports.round_trips import DERIVATIVE_COLUMNS, derivative_legs
 
 
 def statement_width(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +40,12 @@ def pl_method_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return derivatives.reconcile_methods(Inputs(spark, data_dir).derivatives())
 
 
+def contract_multiplier_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contracts whose real size differs from the multiplier that round trips assume, and the EUR error."""
+    legs = Inputs(spark, data_dir).trades(*DERIVATIVE_COLUMNS, "basis").legs()
+    return derivatives.misstated_multipliers(derivative_legs(legs))
+
+
 def open_derivative_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The futures, options and CFDs that are still open at the end of their statement."""
     return derivatives.open_positions(Inputs(spark, data_dir).table("trade_legs"))
@@ -70,6 +77,11 @@ def double_booked_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookings.double_booked_legs(Inputs(spark, data_dir).table("trade_legs"))
 
 
+def account_filing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The years for which an account has no statement, or more than one."""
+    return filing_gaps(Inputs(spark, data_dir).table("statements"))
+
+
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable draw of legs to check by hand, with chances in proportion to their result."""
     return bookings.audit_sample(Inputs(spark, data_dir).trades().legs())

@@ -8,23 +8,23 @@ from eurotally.jobs.loads import quarantine
 from eurotally.ledgers.cash import CashLedger
 from eurotally.ledgers.trades import TradeLedger
 from eurotally.plans.inputs import Inputs
-from eurotally.reports import dividends, income, profit_loss, round_trips, tax_form
+from eurotally.reports import dividends, income, profit_loss, round_trips, tax_due, tax_form
 from eurotally.schemas import LEG_COLUMNS, LINE_KEY
 from eurotally.vocabulary import OPTIONS
 
 
-def trade_legs_in_eur(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_legs_in_eur(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Each usable leg with its asset and its result in EUR; unusable legs go to quarantine."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, keep_in)
     unusable = TradeLedger.from_unique(inputs.table("trade_legs"), inputs.rates).unusable()
     quarantine(unusable, inputs.output_dir, "unusable_legs")
     legs = inputs.trades(*LEG_COLUMNS).with_assets()
     return legs.selectExpr(*LINE_KEY, *LEG_COLUMNS, "asset", "rate", "pl_eur", "profit_eur", "loss_eur")
 
 
-def cash_entries_in_eur(spark: SparkSession, data_dir: str) -> DataFrame:
+def cash_entries_in_eur(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Each usable cash entry in EUR with the security it names; unusable entries go to quarantine."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, keep_in)
     unusable = CashLedger.from_unique(inputs.table("cash_entries"), inputs.rates).unusable()
     quarantine(unusable, inputs.output_dir, "unusable_entries")
     return inputs.cash().described()
@@ -80,6 +80,24 @@ def withholding_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     return dividends.withholding_credit(Inputs(spark, data_dir).cash())
 
 
+def withholding_reclaims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The withholding tax beyond the creditable share, by the country from which it can be reclaimed."""
+    return dividends.withholding_reclaims(Inputs(spark, data_dir).cash())
+
+
+def stock_loss_carryforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's net stock losses carried from year to year and set against later gains."""
+    inputs = Inputs(spark, data_dir)
+    return tax_due.stock_loss_carryforward(inputs.trades().legs(), inputs.table("statements"))
+
+
+def flat_tax_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tax due per private account and year, after losses, allowance and withholding credit."""
+    inputs = Inputs(spark, data_dir)
+    legs = inputs.trades().legs()
+    return tax_due.estimate_tax(legs, inputs.cash(), inputs.table("statements"), inputs.table("accounts"))
+
+
 def worthless_option_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The losses from bought options that expired worthless, for line 25 of the form."""
     return tax_form.worthless_option_losses(Inputs(spark, data_dir).trades("quantity", "code").legs())

@@ -26,6 +26,7 @@ class Inputs:
 
     spark: SparkSession
     data_dir: str
+    keep_in: str | None = None
 
     def table(self, name: str) -> DataFrame:
         """An input table."""
@@ -42,8 +43,8 @@ class Inputs:
 
     @cached_property
     def output_dir(self) -> str:
-        """A new folder for the tables that the query writes."""
-        return scratch_folder(self.spark, "output")
+        """The folder for the tables that the query writes: ``keep_in``, else a scratch folder."""
+        return self.keep_in or scratch_folder(self.spark, "output")
 
     @cached_property
     def upload_dir(self) -> str:

@@ -17,15 +17,15 @@ def fx_daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_calendar(usable_quotes(Inputs(spark, data_dir).table("fx_rates"))).drop("last_quote")
 
 
-def fx_bulletin_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def fx_bulletin_load(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """The stored valid quotes of the rate bulletins; bad cells go to quarantine."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, keep_in)
     return load_bulletins(inputs.table("fx_bulletins"), inputs.output_dir)
 
 
-def fx_rate_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def fx_rate_upsert(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """The stored rate table after the bulletins have been merged in, with what happened to each row."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, keep_in)
     rates = inputs.table("fx_rates")
     return RateStore(spark, inputs.output_dir).load(rates).merge(inputs.table("fx_bulletins")).changes_since(rates)
 
@@ -36,6 +36,11 @@ def fx_rate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.rate_coverage(inputs.table("trade_legs"), inputs.table("cash_entries"), inputs.rates)
 
 
+def fx_fill_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far a filled rate is likely to be off, per currency and year."""
+    return conversion.fill_accuracy(usable_quotes(Inputs(spark, data_dir).table("fx_rates")))
+
+
 def rate_method_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each statement's EUR income at daily rates, last quotes and monthly means."""
     inputs = Inputs(spark, data_dir)

@@ -10,35 +10,35 @@ from eurotally.jobs.tax_run import write_tax_forms
 from eurotally.plans.inputs import Inputs
 from eurotally.reports.accounts import account_roots, consolidate_forms
 from eurotally.reports.bundle import StatementReports
-from eurotally.reports.tax_form import HAS_FORM, TERMS
-from eurotally.vocabulary import CASH_SECTIONS, INTEREST, PAYOUT_SECTIONS, TRADES, TaxRules
+from eurotally.reports.tax_form import HAS_FORM, TERMS, omissions
+from eurotally.vocabulary import CASH_SECTIONS, DIVIDENDS, INTEREST, PAYOUT_SECTIONS, TRADES, TaxRules
 
 
-def section_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def section_records(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Every record with the field names of its section's header, stored by section."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, keep_in)
     return RecordStore(spark, inputs.output_dir).write(inputs.text).read()
 
 
-def trade_ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_ledger_load(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """The stored, typed trade ledger with results in EUR; rejected lines go to quarantine."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, keep_in)
     parsed = inputs.parsed([TRADES])
     ledger, _ = load_ledgers(parsed, inputs.text.statements(), inputs.output_dir, TRADE_LEDGER, REJECTED_LINES)
     return ledger.read()
 
 
-def cash_ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def cash_ledger_load(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """The stored, typed ledger of dividends, withholding and interest; rejected lines go to quarantine."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, keep_in)
     parsed = inputs.parsed(CASH_SECTIONS)
     ledger, _ = load_ledgers(parsed, inputs.text.statements(), inputs.output_dir, CASH_LEDGER, REJECTED_LINES)
     return ledger.read()
 
 
-def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_lines(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """The quarantine table: every line that cannot be used, and why."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, keep_in)
     (quarantine,) = load_ledgers(inputs.parsed(), inputs.text.statements(), inputs.output_dir, REJECTED_LINES)
     return quarantine.read()
 
@@ -79,15 +79,27 @@ def tax_form_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessment.where(HAS_FORM).selectExpr("statement_id", *TERMS)
 
 
-def tax_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five stored lines of each sound statement's tax form, without CFD trades."""
+def statement_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each statement gets a form, with its row counts and, if so, its five lines side by side."""
     inputs = Inputs(spark, data_dir)
+    return StatementReports(inputs.parsed()).assessment(inputs.text.statements()).drop(*TERMS)
+
+
+def tax_form_omissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results that the form's five lines leave out, such as futures profit, to be declared by hand."""
+    parsed = Inputs(spark, data_dir).parsed([TRADES, DIVIDENDS]).staged()
+    return omissions(parsed.trades, parsed.cash)
+
+
+def tax_form(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
+    """The five stored lines of each sound statement's tax form, without CFD trades."""
+    inputs = Inputs(spark, data_dir, keep_in)
     return write_tax_forms(inputs.text, inputs.table("fx_rates"), inputs.output_dir)
 
 
-def tax_form_with_cfd(spark: SparkSession, data_dir: str) -> DataFrame:
+def tax_form_with_cfd(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """The five stored lines of each sound statement's tax form, with CFD profit, loss and dividends."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, keep_in)
     return write_tax_forms(inputs.text, inputs.table("fx_rates"), inputs.output_dir, TaxRules(include_cfd=True))
 
 

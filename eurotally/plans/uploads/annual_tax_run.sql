@@ -1,16 +1,7 @@
 -- Status, row counts and form of each statement's latest upload.
 -- Read statement_store_upsert as statement_lines.
-WITH counted AS (
-    SELECT *, (SELECT count(*) FROM trade_ledger_load l WHERE l.statement_id = u.statement_id) AS trade_rows,
-           (SELECT count(*) FROM cash_ledger_load l WHERE l.statement_id = u.statement_id) AS cash_rows,
-           (SELECT count(*) FROM rejected_lines l WHERE l.statement_id = u.statement_id) AS rejected_rows
-    FROM latest_uploads u
-), forms AS (
-    SELECT statement_id, list(value ORDER BY name) AS lines FROM tax_form GROUP BY statement_id
-)
-SELECT statement_id, file_id,
-       CASE WHEN rejected_rows > 0 THEN 'rejected' WHEN trade_rows + cash_rows = 0 THEN 'empty' ELSE 'ok' END AS status,
-       trade_rows, cash_rows, rejected_rows,
-       lines[1] AS line_18, lines[2] AS line_19, lines[3] AS line_20, lines[4] AS line_22, lines[5] AS line_23
-FROM counted
-LEFT JOIN forms USING (statement_id)
+SELECT statement_id, file_id, coalesce(status, 'empty') AS status, coalesce(trade_rows, 0) AS trade_rows,
+       coalesce(cash_rows, 0) AS cash_rows, coalesce(rejected_rows, 0) AS rejected_rows,
+       line_18, line_19, line_20, line_22, line_23
+FROM latest_uploads
+LEFT JOIN statement_assessment USING (statement_id)

@@ -1,4 +1,4 @@
-"""Derivative trips from flat to flat, which partial closes and interleaved symbols don't disturb."""
+"""Derivative positions by symbol and time, which partial closes, interleaving and year ends don't disturb."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from eurotally.functions.money import net, wide
 from eurotally.operators.grouping import summarize
-from eurotally.operators.ordered import in_order, total
+from eurotally.operators.ordered import OrderedRows, in_order, total
+from eurotally.positions.stocks import with_account
 from eurotally.reports.round_trips import CLASS_KEY
+from eurotally.schemas import LINE_KEY
 from eurotally.sources.scratch import stage
 
 
@@ -34,3 +36,13 @@ def flat_to_flat_trips(derivatives: DataFrame) -> DataFrame:
         f"{wide('max(abs(held))')} AS peak_quantity",
         f"{net('cash_flow_eur')} AS pnl_eur",
     )
+
+
+def contracts_in_time_order(derivatives: DataFrame, statements: DataFrame) -> OrderedRows:
+    """The derivative legs with a known cash flow per account, class, symbol and currency, ready for lot matching."""
+    contract = ["asset_class", "symbol", "currency"]
+    moves = derivatives.where("symbol IS NOT NULL AND quantity != 0 AND cash_flow_eur IS NOT NULL").selectExpr(
+        *LINE_KEY, *contract, "trade_ts", "quantity", "cash_flow_eur AS flow_eur"
+    )
+    held = stage(with_account(moves, statements), "derivative-moves")
+    return in_order(held, ["account_id", *contract], ["trade_ts", *LINE_KEY])

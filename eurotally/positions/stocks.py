@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from eurotally.functions.money import cash_flow, net, wide
+from eurotally.ledgers.trades import IS_STOCK
 from eurotally.operators.grouping import summarize
-from eurotally.operators.matching import match_first_in_first_out
 from eurotally.operators.ordered import OrderedRows, in_order, lowest, total
-from eurotally.schemas import LINE_KEY, MONEY
+from eurotally.schemas import LINE_KEY
 from eurotally.sources.scratch import stage
 
 # The columns of a leg that stock positions need, beyond those that every ledger has.
 STOCK_COLUMNS = ("symbol", "quantity", "price", "fee")
-IS_STOCK = "contains(asset_category, 'Stock')"
 
 _HOLDING_KEY = ("account_id", "symbol", "currency")
 
@@ -26,12 +25,16 @@ def stock_trades(legs: DataFrame) -> DataFrame:
         "currency",
         "trade_ts",
         "quantity",
+        "rate",
         f"{cash_flow('price', 'quantity', 'coalesce(fee, 0)')} / rate AS flow_eur",
     )
 
 
 def with_account(rows: DataFrame, statements: DataFrame) -> DataFrame:
-    """The rows of statements whose account is known, with ``account_id``."""
+    """The rows of statements whose account is known, with ``account_id``.
+
+    Statements grow with the data, so there is no hint; adaptive execution splits a pooled one.
+    """
     return rows.join(statements.where("account_id IS NOT NULL").select("statement_id", "account_id"), "statement_id")
 
 
@@ -41,27 +44,6 @@ def holdings_in_time_order(legs: DataFrame, statements: DataFrame) -> OrderedRow
     return in_order(trades, _HOLDING_KEY, ["trade_ts", *LINE_KEY])
 
 
-def fifo_gains(holdings: OrderedRows) -> DataFrame:
-    """One row per purchase and sale that share units, first in, first out, each side at its own rate.
-
-    ``days_held`` is negative for a short sale.
-    """
-    flows = holdings.adding("flow_eur / abs(quantity) AS unit_eur", "date(trade_ts) AS day")
-    pairs = match_first_in_first_out(flows, "quantity", [*LINE_KEY, "day", "unit_eur"])
-    return pairs.selectExpr(
-        "inflow.statement_id AS buy_statement_id",
-        "inflow.line_no AS buy_line_no",
-        "outflow.statement_id AS sell_statement_id",
-        "outflow.line_no AS sell_line_no",
-        *_HOLDING_KEY,
-        f"CAST(matched AS {MONEY}) AS quantity",
-        "0 - matched * inflow.unit_eur AS cost_eur",
-        "matched * outflow.unit_eur AS proceeds_eur",
-        "matched * (outflow.unit_eur + inflow.unit_eur) AS gain_eur",
-        "datediff(outflow.day, inflow.day) AS days_held",
-    )
-
-
 def average_cost(holdings: OrderedRows) -> DataFrame:
     """Each holding's remaining cost and realized gain at moving average cost.
 
@@ -112,30 +94,3 @@ def dividend_holdings(dividends: DataFrame, legs: DataFrame, statements: DataFra
     return payments.join(held, day_key).selectExpr(
         *LINE_KEY, *day_key, "shares", "try_divide(double(amount), double(shares)) AS amount_per_share"
     )
-
-
-def loss_carryforward(legs: DataFrame, statements: DataFrame) -> DataFrame:
-    """Per account and tax year, net stock results with earlier losses set against later gains.
-
-    Nothing is carried out of a year in which the account's running result reaches a new high, so
-    each year's balance is the sum since the last such year.
-    """
-    by_statement = summarize(legs.where(IS_STOCK), ["statement_id"], "sum(pl_eur) AS net_eur")
-    filed = statements.where("account_id IS NOT NULL AND tax_year IS NOT NULL")
-    years = summarize(by_statement.join(filed, "statement_id"), ["account_id", "tax_year"], "sum(net_eur) AS net_eur")
-    so_far = "OVER (PARTITION BY account_id ORDER BY tax_year)"
-    earlier = "ORDER BY tax_year ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return (
-        years.selectExpr("*", f"sum(net_eur) {so_far} AS running")
-        .selectExpr("*", f"running >= greatest(max(running) {so_far}, 0) AS is_settled")
-        .selectExpr("*", f"count_if(is_settled) OVER (PARTITION BY account_id {earlier}) AS period")
-        .selectExpr("*", f"least(sum(net_eur) OVER (PARTITION BY account_id, period {earlier}), 0) AS carried_in_eur")
-        .selectExpr(
-            "account_id",
-            "tax_year",
-            "net_eur",
-            "carried_in_eur",
-            "greatest(carried_in_eur + net_eur, 0) AS taxable_eur",
-            "least(carried_in_eur + net_eur, 0) AS carried_out_eur",
-        )
-    )

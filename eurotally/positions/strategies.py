@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from eurotally.functions.money import cash_flow, net
 from eurotally.functions.securities import has_flag, underlying_of
 from eurotally.functions.text import contains_any, literal
+from eurotally.ledgers.trades import IS_STOCK
 from eurotally.operators.grouping import summarize
 from eurotally.operators.lookup import broadcast_if_small
 from eurotally.operators.ordered import highest, in_order, total
-from eurotally.positions.stocks import IS_STOCK
 from eurotally.schemas import LINE_KEY
 from eurotally.sources.scratch import stage
 from eurotally.vocabulary import DEFAULT_RULES, TaxRules

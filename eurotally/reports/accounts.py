@@ -1,4 +1,4 @@
-"""Tax forms added up over families of accounts."""
+"""Accounts: their families, the forms added up over them, and holes in their history."""
 
 from __future__ import annotations
 
@@ -26,3 +26,19 @@ def consolidate_forms(forms: DataFrame, statements: DataFrame, roots: DataFrame)
         "count(*) AS statement_count",
         "count(DISTINCT account_id) AS account_count",
     )
+
+
+def filing_gaps(statements: DataFrame) -> DataFrame:
+    """The years in which an account has several statements, and the stretches between years in which it has none.
+
+    Lots and loss carryforwards cannot be trusted across a gap, and a repeat may count income twice.
+    """
+    filed = statements.where("account_id IS NOT NULL AND tax_year IS NOT NULL")
+    years = summarize(filed, ["account_id", "tax_year"], "count(*) AS filed").selectExpr(
+        "*", "lead(tax_year) OVER (PARTITION BY account_id ORDER BY tax_year) AS next_year"
+    )
+    return years.selectExpr(
+        "account_id",
+        """stack(2, 'repeated', bigint(tax_year), bigint(tax_year), filed, 'missing', tax_year + 1L, next_year - 1L, 0L)
+           AS (finding, first_year, last_year, statement_count)""",
+    ).where("statement_count != 1 AND first_year <= last_year")

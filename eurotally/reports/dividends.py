@@ -85,3 +85,23 @@ def withholding_credit(cash: CashLedger, rules: TaxRules = DEFAULT_RULES) -> Dat
         "sum(withheld_eur) AS withheld_eur",
     )
     return payments.selectExpr("*", f"greatest(least(withheld_eur, gross_eur * {CREDITABLE_SHARE}), 0) AS creditable_eur")
+
+
+def withholding_reclaims(cash: CashLedger, rules: TaxRules = DEFAULT_RULES) -> DataFrame:
+    """Per statement and foreign country, the tax withheld beyond the creditable share, to be reclaimed there.
+
+    Each symbol is judged on all its payments; an excess of less than one EUR is taken for rounding.
+    """
+    entries = cash.described()
+    symbols = summarize(
+        entries.where("symbol IS NOT NULL").where(entries.country != rules.domestic_country),
+        ["statement_id", "country", "symbol"],
+        f"{net('amount_eur', IS_DIVIDEND)} AS gross_eur",
+        f"{net('-amount_eur', IS_WITHHOLDING)} AS withheld_eur",
+    ).selectExpr("*", f"withheld_eur - greatest(gross_eur, 0) * {CREDITABLE_SHARE} AS reclaimable_eur")
+    return summarize(
+        symbols.where("round(reclaimable_eur, 6) >= 1"),
+        ["statement_id", "country"],
+        "count(*) AS symbols",
+        *(f"sum({amount}) AS {amount}" for amount in ("gross_eur", "withheld_eur", "reclaimable_eur")),
+    )

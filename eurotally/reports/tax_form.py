@@ -47,6 +47,8 @@ LINE_NAMES = {
 
 HAS_FORM = "status = 'ok'"
 
+_CLASS_FLAGS = [f"asset <=> {class_label(token)} AS is_{token.lower()}" for token in ("Stock", "Futures", "CFD")]
+
 
 def form_terms(
     trades: TradeLedger, cash: CashLedger, rules: TaxRules = DEFAULT_RULES, others: DataFrame | None = None
@@ -116,6 +118,32 @@ def left_off(assessment: DataFrame) -> DataFrame:
     return assessment.where(f"NOT {HAS_FORM}").selectExpr("statement_id", "status", *ROW_COUNTS)
 
 
+def omissions(trades: TradeLedger, cash: CashLedger, rules: TaxRules = DEFAULT_RULES) -> DataFrame:
+    """Per statement and kind of ``omission``, the results that reach no line of the form without CFDs."""
+    is_option = contains_any("asset_category", [rules.options.token])
+    sides = (
+        trades.by_category("sum(profit_eur) AS profit", "sum(loss_eur) AS loss")
+        .selectExpr("*", *_CLASS_FLAGS, f"bool_or({is_option}) OVER (PARTITION BY statement_id) AS has_options")
+        .selectExpr("*", "explode(array(profit, loss)) AS amount_eur")
+    )
+    trading = sides.where(f"NOT {is_option} AND NOT is_stock").selectExpr(
+        "statement_id",
+        """CASE WHEN is_futures AND amount_eur > 0 THEN 'futures_profit'
+                WHEN is_futures THEN if(has_options, NULL, 'futures_loss_without_options')
+                WHEN contains(asset, 'Stock') OR contains(asset, 'Futures') THEN 'further_labels'
+                WHEN contains(asset, 'CFD') THEN 'cfds'
+                ELSE 'other_assets' END AS omission""",
+        "amount_eur",
+    )
+    dividends = (
+        cash.described()
+        .where(f"{IS_DIVIDEND} AND country = {literal(rules.domestic_country)}")
+        .selectExpr("statement_id", "'domestic_dividends' AS omission", "amount_eur")
+    )
+    omitted = trading.unionByName(dividends).where("omission IS NOT NULL AND amount_eur != 0")
+    return summarize(omitted, ["statement_id", "omission"], "sum(amount_eur) AS amount_eur")
+
+
 def worthless_option_losses(legs: DataFrame, rules: TaxRules = DEFAULT_RULES) -> DataFrame:
     """Per statement, the losses from bought options that expired worthless, as line 25 asks for."""
     is_option = contains_any("asset_category", [rules.options.token])
@@ -130,15 +158,8 @@ def worthless_option_losses(legs: DataFrame, rules: TaxRules = DEFAULT_RULES) ->
 
 def _asset_terms(trades: TradeLedger) -> DataFrame:
     """Of several assets of one class, only the label counts."""
-    labelled = trades.by_category(
-        "count(*) AS trade_rows", "sum(profit_eur) AS profit", "sum(loss_eur) AS loss"
-    ).selectExpr(
-        "*",
-        f"asset = {class_label('Stock')} AS is_stock",
-        f"asset = {class_label('Futures')} AS is_futures",
-        f"asset = {class_label('CFD')} AS is_cfd",
-    )
-    return labelled.selectExpr(
+    sums = trades.by_category("count(*) AS trade_rows", "sum(profit_eur) AS profit", "sum(loss_eur) AS loss")
+    return sums.selectExpr("*", *_CLASS_FLAGS).selectExpr(
         "statement_id",
         "trade_rows",
         "if(is_stock, profit, 0) AS stock_profit",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from eurotally.operators.latest import latest_per_key, outranking
+from eurotally.operators.lookup import KeySet
 from eurotally.sources.files import Folder
 
 _VERSION_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>full|delta)(?:-(?P<tag>[\w.-]+))?")
@@ -67,17 +68,20 @@ class Table:
         """Whether a write with this tag has completed. Such a write is never repeated."""
         return tag is not None and any(version.tag == tag for version in self._complete_versions())
 
-    def read(self) -> DataFrame:
-        """The current rows, or none before the first write. Later writes don't change the returned frame."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or none before the first write. Later writes don't change the returned frame.
+
+        With ``keys``, only the rows that agree with one of them on the key columns that it has.
+        """
         if self._schema is not None and not self.exists():
             nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._schema)
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+        wanted = None if keys is None else KeySet(keys, [column for column in self.key if column in keys.columns])
         base, *deltas = self._current_versions()
-        rows = self._load([base], self._schema)
-        self._schema = rows.schema
+        rows = self._load([base], self._schema, wanted)
         if not deltas:
             return rows
-        changes = self._load(deltas, StructType([*self._schema, *_DELTA_FIELDS]))
+        changes = self._load(deltas, StructType([*rows.schema, *_DELTA_FIELDS]), wanted)
         written = rows.selectExpr("*", f"{base.number} AS _version").unionByName(
             changes.where("NOT _removed").drop("_removed")
         )
@@ -110,7 +114,7 @@ class Table:
     def newer(self, rows: DataFrame, rank: Sequence[str]) -> DataFrame:
         """Per key, the one of ``rows`` that is greatest by ``rank``, if it beats the stored row."""
         winners = latest_per_key(rows, self.key, rank)
-        return outranking(winners, self.read(), self.key, rank) if self.exists() else winners
+        return outranking(winners, self.read(rows), self.key, rank) if self.exists() else winners
 
     def merge(self, rows: DataFrame, rank: Sequence[str], tag: str | None = None) -> Table:
         """Keep the row that is greatest by ``rank`` per key. Order and repeats of merges don't matter."""
@@ -140,9 +144,10 @@ class Table:
         options = {**self._options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         rows.write.save(f"{self.path}/{name}", self._format, partitionBy=list(partition_by) or None, **options)
 
-    def _load(self, versions: Sequence[_Version], schema: StructType | None) -> DataFrame:
+    def _load(self, versions: Sequence[_Version], schema: StructType | None, wanted: KeySet | None) -> DataFrame:
         paths = [f"{self.path}/{version.name}" for version in versions]
-        return self.spark.read.load(paths, self._format, schema, **self._options)
+        rows = self.spark.read.load(paths, self._format, schema, **self._options)
+        return rows if wanted is None else wanted.pick(rows)
 
     def _versions(self) -> list[_Version]:
         found = filter(None, map(_VERSION_NAME.fullmatch, self._folder.names()))

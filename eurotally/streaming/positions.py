@@ -28,15 +28,8 @@ def live_positions(feed: DataFrame, corrections: DataFrame, output_dir: str) ->
     positions = Table(spark, f"{output_dir}/positions", _POSITION_KEY, _POSITION_SCHEMA)
 
     def store(arrived: DataFrame, tag: str) -> None:
-        with cached(legs.newer(arrived, VERSION_RANK)) as newer:
-            replaced = legs.read().join(newer, list(LINE_KEY), "left_semi")
-            moves = summarize(
-                _moves(newer, 1).unionByName(_moves(replaced, -1)),
-                _POSITION_KEY,
-                "sum(quantity) AS more_quantity",
-                "sum(legs) AS more_legs",
-            )
-            moved = moves.join(positions.read(), _POSITION_KEY, "left").selectExpr(
+        with cached(legs.newer(arrived, VERSION_RANK)) as newer, cached(_moves(legs.read(newer), newer)) as moves:
+            moved = moves.join(positions.read(moves), _POSITION_KEY, "left").selectExpr(
                 *_POSITION_KEY,
                 "coalesce(open_quantity, 0) + more_quantity AS open_quantity",
                 "coalesce(legs, 0) + more_legs AS legs",
@@ -48,6 +41,12 @@ def live_positions(feed: DataFrame, corrections: DataFrame, output_dir: str) ->
     return LiveResult(versions, store, lambda: positions.read().where("open_quantity != 0"), output_dir)
 
 
-def _moves(versions: DataFrame, sign: int) -> DataFrame:
-    live = versions.where(IS_LIVE).dropna(subset=list(_LEG_COLUMNS))
-    return live.selectExpr(*_POSITION_KEY, f"{sign} * quantity AS quantity", f"{sign} AS legs")
+def _moves(old: DataFrame, new: DataFrame) -> DataFrame:
+    """How positions change when ``new`` versions of legs take the place of ``old`` ones."""
+    signed = old.selectExpr("*", "-1 AS sign").unionByName(new.selectExpr("*", "1 AS sign"))
+    return summarize(
+        signed.where(IS_LIVE).dropna(subset=list(_LEG_COLUMNS)),
+        _POSITION_KEY,
+        "sum(sign * quantity) AS more_quantity",
+        "sum(sign) AS more_legs",
+    )

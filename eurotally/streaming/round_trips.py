@@ -42,7 +42,7 @@ def live_round_trips(feed: DataFrame, rates: DailyRates, output_dir: str) -> Liv
         legs = changed_blocks.selectExpr(*CLASS_KEY, "inline(legs)")
         with cached(ROUND_TRIPS.within_blocks(legs).selectExpr("*", _BLOCK)) as pieces:
             new_edges = pieces.where("NOT whole")
-            all_edges = edges.replace(new_edges, tag=tag).read().join(new_edges, list(CLASS_KEY), "left_semi")
+            all_edges = edges.replace(new_edges, tag=tag).read(new_edges.select(*CLASS_KEY))
             inner = _closed(pieces.where("whole"), f"shiftright(last_line_no, {BLOCK_BITS})")
             trips.replace(inner.unionByName(_closed(ROUND_TRIPS.stitch(all_edges), f"{_ACROSS_BLOCKS}L")), tag=tag)
 

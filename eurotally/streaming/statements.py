@@ -8,6 +8,7 @@ from eurotally.jobs.loads import REJECTED_LINES
 from eurotally.ledgers.rates import DailyRates
 from eurotally.ledgers.sections import SECTION_KEY, StatementText
 from eurotally.ledgers.statements import ParsedStatements, parse_statements
+from eurotally.operators.grouping import stack_rows
 from eurotally.reports.tax_form import HAS_FORM, LINE_NAMES, assess, form_rows
 from eurotally.schemas import LINE_KEY, MONEY
 from eurotally.sources.statement_folder import UPLOAD_RANK, file_lines
@@ -56,16 +57,15 @@ def live_cash_ledger(lines: DataFrame, rates: DailyRates, output_dir: str) -> Li
     a lower one arrives are the section's stored lines bound again.
     """
     spark = lines.sparkSession
-    seen = Table(spark, f"{output_dir}/cash_lines", LINE_KEY, _LINE_SCHEMA)
+    seen = Table(spark, f"{output_dir}/cash_lines", [*SECTION_KEY, "line_no"], _LINE_SCHEMA)
     headers = Table(spark, f"{output_dir}/headers", SECTION_KEY, _LINE_SCHEMA)
     ledger = Table(spark, f"{output_dir}/cash_ledger", LINE_KEY, _CASH_SCHEMA)
     cash_lines = StatementText(lines, has_repeats=False).sectioned(CASH_SECTIONS).select(*LINE_KEY, "section", "line_text")
 
     def store(batch: DataFrame, tag: str) -> None:
         with cached(batch.distinct()) as arrived, cached(headers.newer(arrived, ["~line_no"])) as new_headers:
-            misread = seen.read().join(new_headers, list(SECTION_KEY), "left_semi")
-            known_headers = headers.read().join(arrived, list(SECTION_KEY), "left_semi")
-            text = StatementText(arrived.unionByName(misread).unionByName(known_headers))
+            misread = seen.read(new_headers.select(*SECTION_KEY))
+            text = StatementText(stack_rows(arrived, misread, headers.read(arrived)))
             ledger.replace(parse_statements(text, rates, CASH_SECTIONS).cash.entries(), keys=misread, tag=tag)
             seen.replace(arrived, tag=tag)
             # Headers go last: after a stop in between, the same sections are still due.
