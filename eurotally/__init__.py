@@ -7,6 +7,7 @@ from eurotally.ledgers.rates import DailyRates
 from eurotally.ledgers.trades import TradeLedger
 from eurotally.reports.bundle import StatementReports
 from eurotally.session import build_session
+from eurotally.sources.rate_files import read_rates
 from eurotally.sources.statement_folder import StatementFolder
 from eurotally.sources.tables import Table
 from eurotally.vocabulary import TaxRules
@@ -21,5 +22,6 @@ __all__ = [
     "TradeLedger",
     "build_session",
     "export_reports",
+    "read_rates",
     "run_tax_year",
 ]

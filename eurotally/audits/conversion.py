@@ -60,7 +60,9 @@ def fill_accuracy(quotes: DataFrame) -> DataFrame:
 def method_sensitivity(legs: DataFrame, entries: DataFrame, rates: DailyRates) -> DataFrame:
     """Each section's income at daily rates, at the last quotes, and at the monthly means of the quotes."""
     shared = ["statement_id", "currency", "rate"]
-    rows = legs.selectExpr(*shared, f"'{TRADES}' AS section", "date(trade_ts) AS day", "realized_pl AS amount").unionByName(
+    rows = legs.selectExpr(
+        *shared, f"'{TRADES}' AS section", "date(trade_ts) AS day", "realized_pl AS amount"
+    ).unionByName(
         entries.selectExpr(*shared, "section", "cash_date AS day", "amount")
     )
     means = summarize(rates.quotes, ["currency", "trunc(rate_date, 'month') AS month"], "avg(rate) AS monthly_mean")

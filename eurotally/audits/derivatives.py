@@ -74,7 +74,9 @@ def unsupported_option_positions(feed: DataFrame) -> DataFrame:
     """
     book = ["statement_id", "underlying"]
     underlying = f"{underlying_of('symbol')} AS underlying"
-    options = feed.where(contains_any("asset_category", [OPTIONS.token])).dropna(subset=["symbol", "quantity", "trade_ts"])
+    options = feed.where(contains_any("asset_category", [OPTIONS.token])).dropna(
+        subset=["symbol", "quantity", "trade_ts"]
+    )
     split = has_large_group(options, ["statement_id", underlying])
     legs = unique_legs(options, "symbol", "trade_ts", "quantity")
     held = in_order(legs, ["statement_id", "symbol"], ["trade_ts", "line_no"], split).running(held=total("quantity"))

@@ -39,7 +39,9 @@ def reconcile_trade_totals(text: StatementText) -> DataFrame:
         .where("row_kind IN ('Data', 'Total', level)")
         .selectExpr("*", "row_kind != 'Data' AS is_marker", "row_kind = level AS is_checked")
     )
-    return _reconcile(records, "level").selectExpr(*LINE_KEY, "level", "covered AS legs", "printed", "computed", "agrees")
+    return _reconcile(records, "level").selectExpr(
+        *LINE_KEY, "level", "covered AS legs", "printed", "computed", "agrees"
+    )
 
 
 def _reconcile(records: DataFrame, group: str) -> DataFrame:

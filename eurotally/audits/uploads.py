@@ -66,7 +66,9 @@ def upload_differences(files: DataFrame) -> DataFrame:
         .rows.where("previous IS NOT NULL")
         .selectExpr("file_id", "statement_id", "previous.file_id AS previous_file_id")
     )
-    roles = pairs.selectExpr("file_id AS compared", "stack(2, file_id, true, previous_file_id, false) AS (file_id, is_new)")
+    roles = pairs.selectExpr(
+        "file_id AS compared", "stack(2, file_id, true, previous_file_id, false) AS (file_id, is_new)"
+    )
     lines = file_lines(files.select("file_id", "file_text").join(roles, "file_id"))
     counts = summarize(lines, ["compared", "line_text"], "count_if(is_new) AS new", "count_if(NOT is_new) AS old")
     changes = summarize(
@@ -92,5 +94,7 @@ def _telling_lines(lines: DataFrame) -> DataFrame:
         .selectExpr("* EXCEPT (section)", f"if(NOT malformed AND {known}, section, NULL) AS section")
         .selectExpr("*", f"explode(if(section = '{_TITLE_SECTION}', {places}, array(0))) AS period_place")
     )
-    firsts = summarize(placed, ["file_id", "section", "malformed", "period_place"], "min_by(line_text, line_no) AS text")
+    firsts = summarize(
+        placed, ["file_id", "section", "malformed", "period_place"], "min_by(line_text, line_no) AS text"
+    )
     return firsts.selectExpr("*", f"if(section IS NULL, NULL, {split_cells('text')}) AS cells")

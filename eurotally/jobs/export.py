@@ -6,7 +6,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eurotally.jobs.steps import side_by_side
 from eurotally.ledgers.rates import DailyRates
 from eurotally.ledgers.sections import StatementText
 from eurotally.ledgers.statements import parse_statements
@@ -14,7 +13,8 @@ from eurotally.operators.grouping import in_report_order, stack_rows
 from eurotally.reports.income import PAYOUT_KEYS, payouts_by_country
 from eurotally.reports.profit_loss import pl_by_asset, pl_by_currency_asset
 from eurotally.schemas import MONEY_SUM
-from eurotally.sources.statement_folder import StatementFolder, latest_uploads
+from eurotally.session import side_by_side
+from eurotally.sources.statement_folder import StatementFolder
 from eurotally.sources.tables import Table
 from eurotally.vocabulary import PAYOUT_SECTIONS, TRADES
 
@@ -45,8 +45,7 @@ def export_reports(spark: SparkSession, input_dir: str, quotes: DataFrame, outpu
     Each report gets a folder in ``output_dir`` and replaces an earlier export. There are no total
     rows, and rejected lines are left out while their statements stay in.
     """
-    folder = StatementFolder(spark, input_dir)
-    text = StatementText(folder.lines(latest_uploads(folder.uploads())), has_repeats=False)
+    text = StatementText(StatementFolder(spark, input_dir).latest_lines(), has_repeats=False)
     parsed = parse_statements(text, DailyRates.from_quotes(quotes), [TRADES, *PAYOUT_SECTIONS]).staged()
     detail = pl_by_currency_asset(parsed.trades)
     payouts = payouts_by_country(parsed.cash)
@@ -69,7 +68,9 @@ def read_exported_reports(spark: SparkSession, output_dir: str) -> DataFrame:
     """The four exported reports as one table. A key that a report doesn't have reads 'All'."""
 
     def read(name: str) -> DataFrame:
-        rows = _table(spark, output_dir, name).read().withColumnsRenamed({"realized_pl": "amount", "pl_eur": "amount_eur"})
+        rows = _table(spark, output_dir, name).read().withColumnsRenamed(
+            {"realized_pl": "amount", "pl_eur": "amount_eur"}
+        )
         # CSV reads empty text as null, and no key is ever null.
         keys = (f"coalesce({key}, '') AS {key}" if key in rows.columns else f"'All' AS {key}" for key in PAYOUT_KEYS)
         measures = (column for column in rows.columns if column not in ("statement_id", *PAYOUT_KEYS))

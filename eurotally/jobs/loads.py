@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eurotally.functions.text import is_one_of, literal
-from eurotally.jobs.steps import side_by_side
 from eurotally.ledgers.rates import QUOTE_KEY, read_bulletins
 from eurotally.ledgers.sections import StatementText
 from eurotally.ledgers.statements import ParsedStatements
 from eurotally.operators.ordered import in_line_order, total
 from eurotally.schemas import LEG, MONEY
+from eurotally.session import side_by_side
 from eurotally.sources.tables import Table
 from eurotally.vocabulary import LEDGER_SECTIONS
 
@@ -55,9 +55,14 @@ REJECTED_LINES = LedgerTable(
     "statement_id bigint, line_no bigint, section string, reason string, line_text string",
     lambda parsed: parsed.rejected,
 )
+# A load of one ledger judges only that ledger's sections, so it has a quarantine of its own.
+REJECTED_TRADE_LINES = replace(REJECTED_LINES, name="rejected_trade_lines")
+REJECTED_CASH_LINES = replace(REJECTED_LINES, name="rejected_cash_lines")
 
 
-def load_ledgers(parsed: ParsedStatements, statements: DataFrame, output_dir: str, *ledgers: LedgerTable) -> list[Table]:
+def load_ledgers(
+    parsed: ParsedStatements, statements: DataFrame, output_dir: str, *ledgers: LedgerTable
+) -> list[Table]:
     """Store ``ledgers`` of the parsed ``statements``, in place of whatever those statements had there."""
     spark = statements.sparkSession
     source = parsed.staged() if len(ledgers) > 1 else parsed

@@ -6,14 +6,22 @@ batches nor on how often one is applied.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
-from eurotally.jobs.steps import id_batches, side_by_side
-from eurotally.ledgers.corrections import IS_LIVE, VERSION_RANK, corrected_versions, invalid_corrections, original_versions
+from eurotally.ledgers.corrections import (
+    IS_LIVE,
+    VERSION_RANK,
+    corrected_versions,
+    invalid_corrections,
+    original_versions,
+)
 from eurotally.ledgers.rates import QUOTE_KEY, QUOTE_RANK, as_unpublished_quotes, read_bulletins
 from eurotally.ledgers.trades import unique_legs
 from eurotally.operators.latest import outranking
 from eurotally.schemas import LEG_COLUMNS, LINE_KEY
+from eurotally.session import side_by_side
 from eurotally.sources.scratch import checkpoint
 from eurotally.sources.statement_folder import UPLOAD_RANK, file_lines, latest_uploads
 from eurotally.sources.tables import Table
@@ -72,7 +80,7 @@ class StatementStore:
 
     def apply_in_batches(self, files: DataFrame, batches: int = 3) -> StatementStore:
         """Work off a backlog of uploads in order of registration; a rerun skips the finished batches."""
-        for tag, batch in id_batches(files, "file_id", batches):
+        for tag, batch in _id_batches(files, "file_id", batches):
             self.apply(batch, tag)
         return self
 
@@ -110,10 +118,12 @@ class CorrectedLedger:
         """
 
         def apply_valid() -> None:
-            for tag, batch in id_batches(corrections, "correction_id", batches):
+            for tag, batch in _id_batches(corrections, "correction_id", batches):
                 self._versions.merge(corrected_versions(batch), VERSION_RANK, tag)
 
-        side_by_side(corrections.sparkSession, apply_valid, lambda: self._quarantine.replace(invalid_corrections(corrections)))
+        side_by_side(
+            corrections.sparkSession, apply_valid, lambda: self._quarantine.replace(invalid_corrections(corrections))
+        )
         return self
 
     def legs(self) -> DataFrame:
@@ -123,3 +133,14 @@ class CorrectedLedger:
     def quarantined(self) -> DataFrame:
         """The corrections of unknown type."""
         return self._quarantine.read()
+
+
+def _id_batches(rows: DataFrame, id_column: str, count: int) -> Iterator[tuple[str, DataFrame]]:
+    """Cut ``rows`` into up to ``count`` ascending id ranges, each with a tag that names its contents."""
+    low, high, size = rows.selectExpr(f"min({id_column})", f"max({id_column})", "count(*)").first()
+    if size == 0:
+        return
+    width = (high - low) // count + 1
+    for first in range(low, high + 1, width):
+        last = min(first + width - 1, high)
+        yield f"ids_{first}_to_{last}_of_{size}", rows.where(rows[id_column].between(first, last))

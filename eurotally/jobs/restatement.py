@@ -11,7 +11,7 @@ from eurotally.ledgers.trades import TradeLedger
 from eurotally.operators.lookup import KeySet
 from eurotally.reports.round_trips import DERIVATIVE_COLUMNS
 from eurotally.reports.tax_form import LINE_NAMES, form_terms, with_form_lines
-from eurotally.sources.scratch import stage
+from eurotally.sources.scratch import checkpoint, stage
 from eurotally.sources.tables import Table
 from eurotally.vocabulary import DEFAULT_RULES, TaxRules
 
@@ -35,21 +35,25 @@ class FeedForms:
         self.table.replace_all(self._forms(trades, self._entries, statements))
         return self
 
-    def restate(self, corrections: DataFrame) -> DataFrame:
-        """Recompute and replace the forms of corrected statements only; return each line before and after.
+    def recompute(self, corrections: DataFrame) -> DataFrame:
+        """The forms of the statements that have valid ``corrections``, after all of them.
 
         Assets, labels and round trips are worked out anew, as one cancelled leg can change them all.
         """
         corrected = corrected_versions(corrections).select("statement_id")
         wanted = KeySet(corrected, ["statement_id"])
         legs = stage(apply_corrections(wanted.pick(self._legs), corrections), "corrected-legs")
-        before = self.table.read()
-        self.table.replace(self._forms(TradeLedger.from_unique(legs, self._rates), wanted.pick(self._entries), corrected))
+        trades = TradeLedger.from_unique(legs, self._rates)
+        return checkpoint(self._forms(trades, wanted.pick(self._entries), corrected))
+
+    def restate(self, forms: DataFrame) -> DataFrame:
+        """Store recomputed ``forms`` in place of their statements' old ones; return each line before and after."""
+        before = self.table.read(forms)
+        self.table.replace(forms)
         lines = ", ".join(f"'{name}', coalesce(old.{line}, 0), new.{line}" for line, name in LINE_NAMES.items())
         return (
-            wanted.pick(self.table.read())
-            .alias("new")
-            .join(wanted.pick(before).alias("old"), "statement_id", "left")
+            forms.alias("new")
+            .join(before.alias("old"), "statement_id", "left")
             .selectExpr("statement_id", f"stack({len(LINE_NAMES)}, {lines}) AS (name, old_value, new_value)")
         )
 

@@ -8,13 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from eurotally.jobs.loads import CASH_LEDGER, REJECTED_LINES, TRADE_LEDGER
-from eurotally.jobs.steps import side_by_side
 from eurotally.ledgers.rates import DailyRates
 from eurotally.ledgers.sections import StatementText
 from eurotally.ledgers.statements import ParsedStatements, parse_statements
 from eurotally.reports.bundle import StatementReports
 from eurotally.reports.round_trips import with_class_totals
 from eurotally.reports.tax_form import HAS_FORM, LINE_NAMES, ROW_COUNTS, assess, form_rows, left_off
+from eurotally.session import side_by_side
 from eurotally.sources.statement_folder import StatementFolder, latest_uploads
 from eurotally.sources.tables import Table
 from eurotally.vocabulary import DEFAULT_RULES, TaxRules
@@ -61,10 +61,14 @@ def run_tax_year(
         lambda: output.write("round_trip_totals", reports.round_trip_totals),
         lambda: output.write("fx_effect", reports.fx_effect),
     )
-    return assessment.join(uploads, "statement_id").selectExpr("statement_id", "file_id", "status", *ROW_COUNTS, *LINE_NAMES)
+    return assessment.join(uploads, "statement_id").selectExpr(
+        "statement_id", "file_id", "status", *ROW_COUNTS, *LINE_NAMES
+    )
 
 
-def write_tax_forms(text: StatementText, quotes: DataFrame, output_dir: str, rules: TaxRules = DEFAULT_RULES) -> DataFrame:
+def write_tax_forms(
+    text: StatementText, quotes: DataFrame, output_dir: str, rules: TaxRules = DEFAULT_RULES
+) -> DataFrame:
     """Store the tax forms of statement text, its rejected lines and the statements left off; return the forms."""
     output = _Output(quotes.sparkSession, output_dir)
     parsed = parse_statements(text, DailyRates.from_quotes(quotes)).staged()

@@ -11,7 +11,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from eurotally.functions.cells import is_malformed, join_cells, split_cells, without_byte_order_mark
+from eurotally.functions.cells import is_malformed, join_cells, split_cells
 from eurotally.functions.formats import day_first_vote, decimal_comma_vote, plain_number, plain_sign, plain_timestamp
 from eurotally.functions.text import computed_once, is_one_of, literal, matches
 from eurotally.ledgers.rates import DailyRates
@@ -68,12 +68,11 @@ def parse_localized(
     majority of such clear values in their statement. Without any, numbers count as English, and
     the date is rejected rather than guessed. Rejected lines keep their original text.
     """
-    english = replace(text, lines=_with_english(text, glossary), reading=f"coalesce(english, {text.reading})")
+    english = replace(text, lines=_with_english(text, glossary), rewritten="english")
     layout = ledger_layout()
-    records = english.attach_headers(
-        english.sectioned(layout.sections, keep_malformed=True), layout.sections, layout.places(), "size(header) AS width"
-    )
-    fields = layout.extract(_with_whole_codes(records, layout.columns.index("code")))
+    lines = english.sectioned(layout.sections, keep_malformed=True)
+    records = english.attach_headers(lines, layout.sections, layout.places(), "size(header) AS width")
+    fields = layout.extract(_with_whole_codes(records.drop("english"), layout.columns.index("code")))
     return parse_fields(_in_plain_formats(fields), rates)
 
 
@@ -111,7 +110,8 @@ def _with_whole_codes(records: DataFrame, code_column: int) -> DataFrame:
     is_torn = f"{surplus} > 0 AND {code_at} > 0 AND {matches(code, _FLAGS)}"
     has_semicolons = matches("line_text", "(?s)[^,;]*+;.*")
     return records.selectExpr("*", f"if({has_semicolons}, {split_cells('text')}, NULL) AS cells").selectExpr(
-        "* EXCEPT (text, cells, width)", f"CASE WHEN cells IS NOT NULL AND {is_torn} THEN {join_cells(mended)} ELSE text END AS text"
+        "* EXCEPT (text, cells, width)",
+        f"CASE WHEN cells IS NOT NULL AND {is_torn} THEN {join_cells(mended)} ELSE text END AS text",
     )
 
 
@@ -132,4 +132,6 @@ def _in_plain_formats(fields: DataFrame) -> DataFrame:
         f"{plain_timestamp('booked_at', 'day_votes')} AS booked_at",
         f"{computed_once(f'transform(numbers, number -> {plain_number("number", "comma_votes")})')} AS plain_numbers",
     )
-    return plain.selectExpr(*others, "booked_at", *(f"plain_numbers[{place}] AS {name}" for place, name in enumerate(NUMBER_FIELDS)))
+    return plain.selectExpr(
+        *others, "booked_at", *(f"plain_numbers[{place}] AS {name}" for place, name in enumerate(NUMBER_FIELDS))
+    )

@@ -22,6 +22,7 @@ from eurotally.functions.cells import (
 )
 from eurotally.functions.text import is_one_of, literal
 from eurotally.operators.grouping import SALT, group_value_per_salt, salted, summarize
+from eurotally.schemas import LINE_KEY
 
 SECTION_KEY = ("statement_id", "section")
 
@@ -48,12 +49,18 @@ class StatementText:
 
     Attributes:
         has_repeats: Whether a line may be there more than once. It then counts once.
-        reading: The expression that gives the comma-separated ``text`` of a line.
+        rewritten: A column whose text, where it has one, is read in place of ``line_text``.
     """
 
     lines: DataFrame
     has_repeats: bool = True
-    reading: str = without_byte_order_mark("line_text")
+    rewritten: str | None = None
+
+    @property
+    def reading(self) -> str:
+        """The expression for the ``text`` that is split into cells: the line less its byte-order mark."""
+        original = without_byte_order_mark("line_text")
+        return f"coalesce({self.rewritten}, {original})" if self.rewritten else original
 
     def statements(self) -> DataFrame:
         """The id of every statement with a line."""
@@ -64,21 +71,23 @@ class StatementText:
 
         A malformed line belongs to no section. If kept, its ``section`` is null.
         """
-        lines = self.lines.drop("sent_at")
-        return self._in_sections(lines.distinct() if self.has_repeats else lines, sections, keep_malformed)
+        return self._in_sections(sections, keep_malformed, distinct=self.has_repeats)
 
     def headers(self, sections: Sequence[str] | None = None) -> DataFrame:
         """``header_line_no`` and the cells, ``header``, of each section."""
-        lines = self._in_sections(self.lines, sections)
+        lines = self._in_sections(sections)
         return _as_headers(summarize(lines, SECTION_KEY, "min(struct(line_no, text)) AS first_line"))
 
     def attach_headers(self, lines: DataFrame, sections: Sequence[str] | None, *columns: str) -> DataFrame:
         """Drop the headers from ``sectioned`` lines, and add ``columns`` computed from ``header`` to the rest."""
-        candidates = salted(self._in_sections(self.lines, sections))
+        candidates = salted(self._in_sections(sections))
         first = group_value_per_salt(candidates, SECTION_KEY, "min", first_line="struct(line_no, text)")
         headers = _as_headers(first).selectExpr(*SECTION_KEY, SALT, "header_line_no", *columns)
-        joined = salted(lines).join(headers, [*SECTION_KEY, SALT], "left")
-        return joined.where("NOT line_no <=> header_line_no").drop(SALT)
+        # Reading the text again after the join is cheaper than shuffling each line twice over.
+        joined = salted(lines.drop("text")).join(headers, [*SECTION_KEY, SALT], "left")
+        return joined.where("NOT line_no <=> header_line_no").selectExpr(
+            f"* EXCEPT ({SALT})", f"{self.reading} AS text"
+        )
 
     def records(self) -> DataFrame:
         """Every record with its header's ``field_names``, each name once, and its own ``field_values``."""
@@ -89,17 +98,20 @@ class StatementText:
             f"filter(header, (name, place) -> {is_field}) AS field_names",
             f"array_compact(transform(header, (name, place) -> if({is_field}, place, NULL))) AS places",
         )
-        return bound.selectExpr("statement_id", "line_no", "section", "field_names", _FIELD_VALUES)
+        return bound.selectExpr(*LINE_KEY, "section", "field_names", _FIELD_VALUES)
 
     def fields(self, layout: FieldLayout, keep_malformed: bool = False) -> DataFrame:
         """The records of the layout's sections, with one text column per field."""
         lines = self.sectioned(layout.sections, keep_malformed)
         return layout.extract(self.attach_headers(lines, layout.sections, layout.places()))
 
-    def _in_sections(self, lines: DataFrame, sections: Sequence[str] | None, keep_malformed: bool = False) -> DataFrame:
+    def _in_sections(
+        self, sections: Sequence[str] | None, keep_malformed: bool = False, distinct: bool = False
+    ) -> DataFrame:
+        lines = self.lines.selectExpr(*LINE_KEY, "line_text", *([self.rewritten] if self.rewritten else []))
+        read = (lines.distinct() if distinct else lines).selectExpr("*", f"{self.reading} AS text")
         name, malformed = first_cell("text"), is_malformed("text")
         wanted = f"{name} != ''" if sections is None else is_one_of(name, sections)
-        read = lines.selectExpr("statement_id", "line_no", "line_text", f"{self.reading} AS text")
         if keep_malformed:
             return read.where(f"{wanted} OR {malformed}").selectExpr("*", f"if({malformed}, NULL, {name}) AS section")
         return read.where(f"{wanted} AND NOT {malformed}").selectExpr("*", f"{name} AS section")
@@ -123,7 +135,9 @@ class FieldLayout:
 
     def only(self, *columns: str) -> FieldLayout:
         """The same layout for fewer columns."""
-        return FieldLayout({section: {column: names[column] for column in columns} for section, names in self.fields.items()})
+        return FieldLayout(
+            {section: {column: names[column] for column in columns} for section, names in self.fields.items()}
+        )
 
     def places(self) -> str:
         """An expression that finds each column's field in ``header``, so that records need no search."""

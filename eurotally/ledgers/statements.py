@@ -15,7 +15,7 @@ from eurotally.ledgers.sections import FieldLayout, StatementText
 from eurotally.ledgers.trades import TradeLedger
 from eurotally.schemas import LINE_KEY
 from eurotally.sources.scratch import stage
-from eurotally.vocabulary import LEDGER_SECTIONS, PAYOUT_FIELDS, SECTION_FIELDS, TRADE_FIELDS, TRADES
+from eurotally.vocabulary import LEDGER_SECTIONS, PAYOUT_FIELDS, SECTION_FIELDS, TRADES, TRADE_FIELDS
 
 NUMBER_FIELDS = ("quantity", "price", "fee", "basis", "amount")
 _TEXT_FIELDS = ("asset_category", "currency", "symbol", "code", "description")

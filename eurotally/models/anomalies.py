@@ -37,7 +37,9 @@ def statement_signals(legs: DataFrame, entries: DataFrame, corrections: DataFram
         f"if({IS_DIVIDEND}, amount_eur, 0) AS dividends_eur",
         f"if({IS_WITHHOLDING}, -amount_eur, 0) AS withheld_eur",
     )
-    changes = corrections.select("statement_id", "correction_id").distinct().selectExpr("statement_id", "1 AS corrections")
+    changes = corrections.select("statement_id", "correction_id").distinct().selectExpr(
+        "statement_id", "1 AS corrections"
+    )
     rows = stack_rows(trading, cash, changes)
     sums = summarize(rows, ["statement_id"], *(f"{net(name)} AS {name}" for name in rows.columns[1:]))
     return sums.selectExpr("statement_id", "legs", *(f"{signal} AS {name}" for name, signal in SIGNALS.items()))

@@ -26,7 +26,7 @@ def by_level(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class BackoffModel:
-    """Estimates by ``group_id`` for the groups that ``features`` form, coarse to fine."""
+    """Estimates by ``depth`` and ``group_id`` for the groups that ``features`` form, coarse to fine."""
 
     features: Sequence[str]
     estimates: DataFrame
@@ -34,17 +34,17 @@ class BackoffModel:
     @classmethod
     def from_groups(cls, features: Sequence[str], groups: DataFrame, min_support: int) -> BackoffModel:
         """Keep the ``by_level`` groups whose ``support`` suffices; their other columns are the estimate."""
-        kept = groups.where(f"depth = 0 OR support >= {min_support}").drop("depth", "support")
+        kept = groups.where(f"depth = 0 OR support >= {min_support}").drop("support")
         return cls(features, broadcast_if_small(checkpoint(kept)))
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the struct ``estimate`` of each row's finest known group; null if nothing was learned."""
-        packed = self.estimates.selectExpr("group_id", "struct(* EXCEPT (group_id)) AS finer")
+        packed = self.estimates.selectExpr("depth", "group_id", "struct(* EXCEPT (depth, group_id)) AS finer")
         columns = rows.columns
         for depth in range(len(self.features) + 1):
             rows = (
                 rows.selectExpr("*", f"{_group_id(self.features[:depth])} AS group_id")
-                .join(packed, "group_id", "left")
+                .join(packed.where(f"depth = {depth}"), "group_id", "left")
                 .selectExpr(*columns, f"{'coalesce(finer, estimate)' if depth else 'finer'} AS estimate")
             )
         return rows
@@ -64,5 +64,5 @@ def held_out_error(scored: DataFrame, actual: str, predicted: str, baseline: str
 
 
 def _group_id(features: Sequence[str]) -> str:
-    # The hash skips nulls, so each feature is preceded by its position.
-    return f"xxhash64({', '.join(['0', *(f'{place}, {feature}' for place, feature in enumerate(features, 1))])})"
+    # The hash skips nulls, so each feature is preceded by whether it is one.
+    return f"xxhash64({', '.join(['0', *(f'({feature}) IS NULL, {feature}' for feature in features)])})"

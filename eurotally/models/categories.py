@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from eurotally.functions.securities import underlying_of
 from eurotally.models.backoff import IS_HELD_OUT, BackoffModel, by_level
 from eurotally.operators.grouping import summarize
 from eurotally.schemas import LINE_KEY
@@ -14,6 +15,7 @@ from eurotally.schemas import LINE_KEY
 _FEATURES = {
     "symbol_shape": "regexp_replace(regexp_replace(symbol, '[A-Z]+', 'A'), '[0-9][0-9.]*', '9')",
     "has_result": "realized_pl IS NOT NULL",
+    "root_length": f"length({underlying_of('symbol')})",
     "contract_size": "int(rint(log10(abs(try_divide(double(basis), double(quantity) * double(price))))))",
     "fee_per_unit": "int(rint(log10(abs(try_divide(double(fee), double(quantity))))))",
 }

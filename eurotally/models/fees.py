@@ -13,6 +13,7 @@ from eurotally.schemas import LINE_KEY
 # Expiries and assignments, which have no price, follow a tariff of their own.
 _TARIFF = ("is_unpriced", "product", "currency")
 _MIN_LEGS = 20
+_LARGE_TRADE_EUR = 10_000
 # Keeps the fit stable where units and value move together.
 _RIDGE = 1e-3
 
@@ -53,10 +54,12 @@ class FeeModel:
     def fit(cls, examples: DataFrame) -> FeeModel:
         """Fit all tariffs by least squares in one pass.
 
-        Fees scatter in proportion to their size, so large ones weigh less; that also keeps
-        overcharges from bending the tariff.
+        The fees of large trades scatter more, so those weigh less. The weight must not depend on the
+        fee itself, or a rebate on a large trade would bend the whole tariff.
         """
-        known = examples.where("fee_eur IS NOT NULL").selectExpr("*", "pow(1 + abs(fee_eur), -2) AS weight")
+        known = examples.where("fee_eur IS NOT NULL").selectExpr(
+            "*", f"1 / (1 + value_eur / {_LARGE_TRADE_EUR}) AS weight"
+        )
         sums = summarize(
             known,
             _TARIFF,

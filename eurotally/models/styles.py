@@ -2,50 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from eurotally.ledgers.trades import unique_legs
 from eurotally.operators.grouping import summarize
+from eurotally.session import side_by_side
 from eurotally.sources.scratch import checkpoint
 
 # A leg counts towards each share whose token its category contains.
 SHARE_TOKENS = {"stock_share": "Stock", "option_share": "Options", "futures_share": "Futures", "cfd_share": "CFD"}
 
 _GRID_STEPS = 20
-_GRID_PARTITIONS = 4
+_GRID_PARTITIONS = 2
+_EXTRA_POINTS = 5000
 # Centres that move by less than a fifth of a grid step have settled.
 _TOLERANCE = 0.01
 
 
 def trading_mix(feed: DataFrame) -> DataFrame:
     """The shares of each statement's categorised legs."""
-    shares = (f"count_if(contains(asset_category, '{token}')) / count(*) AS {name}" for name, token in SHARE_TOKENS.items())
+    shares = (
+        f"count_if(contains(asset_category, '{token}')) / count(*) AS {name}" for name, token in SHARE_TOKENS.items()
+    )
     return summarize(unique_legs(feed, "asset_category").dropna(), ["statement_id"], *shares)
 
 
-def cluster_styles(mix: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
-    """Add a k-means ``cluster_id`` to a ``trading_mix``.
-
-    Statements are counted on a grid first, so the iterations see at most 21^4 weighted points
-    however many statements there are. The points are laid out in a fixed way, which makes the
-    clusters independent of the input's order and partitioning.
-    """
-    point = f"array({', '.join(f'rint({share} * {_GRID_STEPS}) / {_GRID_STEPS}' for share in SHARE_TOKENS)})"
-    counts = summarize(mix, [f"{point} AS point"], "double(count(*)) AS statements")
-    laid_out = counts.repartition(_GRID_PARTITIONS, "point").sortWithinPartitions("point")
-    grid = checkpoint(laid_out.select(array_to_vector("point").alias("features"), "statements"))
-    if grid.isEmpty():
+def cluster_styles(mix: DataFrame, clusters: int = 5, seeds: Sequence[int] = (0, 1, 2)) -> DataFrame:
+    """Add a ``cluster_id`` to a ``trading_mix``: the nearest centre of the best of one k-means run per seed."""
+    statements = mix.count()
+    if statements == 0:
         return mix.selectExpr("*", "0 AS cluster_id")
-    model = KMeans(k=clusters, seed=seed, tol=_TOLERANCE, weightCol="statements", solver="row").fit(grid)
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), reverse=True)
-    distances = (
-        " + ".join(f"pow({share} - {value}D, 2)" for share, value in zip(SHARE_TOKENS, centre, strict=True))
-        for centre in centres
-    )
-    candidates = ", ".join(f"struct({distance} AS distance, {number} AS id)" for number, distance in enumerate(distances))
-    return mix.selectExpr("*", f"array_min(array({candidates})).id AS cluster_id")
+    grid = checkpoint(_weighted_grid(mix, statements))
+    runs = (KMeans(k=clusters, seed=seed, tol=_TOLERANCE, weightCol="weight", solver="row") for seed in seeds)
+    models = side_by_side(mix.sparkSession, *(partial(run.fit, grid) for run in runs))
+    best = min(models, key=lambda model: round(model.summary.trainingCost / statements, 9))
+    centres = sorted((centre.round(9).tolist() for centre in best.clusterCenters()), reverse=True)
+    candidates = (f"struct({_distance(centre)} AS distance, {number} AS id)" for number, centre in enumerate(centres))
+    return mix.selectExpr("*", f"array_min(array({', '.join(candidates)})).id AS cluster_id")
 
 
 def cluster_profiles(clustered: DataFrame) -> DataFrame:
@@ -53,3 +51,24 @@ def cluster_profiles(clustered: DataFrame) -> DataFrame:
     return summarize(
         clustered, ["cluster_id"], "count(*) AS statements", *(f"avg({share}) AS {share}" for share in SHARE_TOKENS)
     )
+
+
+def _weighted_grid(mix: DataFrame, statements: int) -> DataFrame:
+    """Count statements on a grid, so that the iterations see at most 21^4 cells however many there are.
+
+    Spark ignores weights when it picks the first centres, so a crowded cell is repeated, sharing
+    its weight. The fixed layout makes the clusters independent of the input's order and partitioning.
+    """
+    point = f"array({', '.join(f'rint({share} * {_GRID_STEPS}) / {_GRID_STEPS}' for share in SHARE_TOKENS)})"
+    return (
+        summarize(mix, [f"{point} AS point"], "count(*) AS members")
+        .repartition(_GRID_PARTITIONS, "point")
+        .sortWithinPartitions("point")
+        .selectExpr("*", f"int(ceil(members / {statements} * {_EXTRA_POINTS})) AS copies")
+        .selectExpr("point", "explode(array_repeat(members / copies, copies)) AS weight")
+        .select(array_to_vector("point").alias("features"), "weight")
+    )
+
+
+def _distance(centre: Sequence[float]) -> str:
+    return " + ".join(f"pow({share} - {value}D, 2)" for share, value in zip(SHARE_TOKENS, centre, strict=True))

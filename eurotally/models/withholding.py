@@ -48,7 +48,9 @@ class WithholdingModel:
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add the ``expected_share``, between 0 and 1."""
-        return self.shares.attach(examples).selectExpr(*examples.columns, "coalesce(estimate.share, 0) AS expected_share")
+        return self.shares.attach(examples).selectExpr(
+            *examples.columns, "coalesce(estimate.share, 0) AS expected_share"
+        )
 
 
 def withholding_model_quality(scored: DataFrame) -> DataFrame:

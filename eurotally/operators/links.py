@@ -29,7 +29,9 @@ def _double(paths: DataFrame) -> DataFrame:
     whole cycle and it is the cycle's smallest. Resolved paths stay out of the join, which keeps
     a popular root from becoming a hot key.
     """
-    onward = paths.selectExpr("node AS target", "target AS next_target", "smallest AS next_smallest", "root AS next_root")
+    onward = paths.selectExpr(
+        "node AS target", "target AS next_target", "smallest AS next_smallest", "root AS next_root"
+    )
     longer = (
         paths.where("root IS NULL")
         .join(onward, "target", "left")

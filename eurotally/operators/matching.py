@@ -46,7 +46,9 @@ def with_unmatched_units(flows: OrderedRows, units: str) -> DataFrame:
 
     That is the balance after the flow, less all that later flows the other way, within its own size.
     """
-    later = flows.running(balance=total(units)).backwards().running(later_in=_inflow(units), later_out=_inflow(f"-{units}"))
+    later = flows.running(balance=total(units)).backwards().running(
+        later_in=_inflow(units), later_out=_inflow(f"-{units}")
+    )
     return later.rows.selectExpr(
         *flows.rows.columns,
         f"""if({units} > 0, greatest(least(balance - later_out, {units}), 0),

@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from eurotally.operators.grouping import summarize
+from eurotally.session import shuffle_partitions
 from eurotally.sources.scratch import stage
 
 # Lines form blocks of 2^12 and blocks form spans of 2^36 lines, so that neither many nor widely
@@ -131,8 +132,7 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], split:
     """
     if not (has_large_group(rows, keys) if split is None else split):
         return OrderedRows(rows, tuple(keys), tuple(order))
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = rows.repartitionByRange(ranges, *keys, *order).drop("_slice")
+    sliced = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
     staged = stage(sliced.selectExpr("*", "spark_partition_id() AS _slice"), "slices")
     return OrderedRows(staged, tuple(keys), tuple(order), slices=("_slice",))
 

@@ -9,6 +9,7 @@ from eurotally.jobs.restatement import FeedForms
 from eurotally.ledgers.corrections import version_history
 from eurotally.plans.inputs import Inputs
 from eurotally.schemas import LINE_KEY
+from eurotally.session import side_by_side
 from eurotally.sources.tables import Table
 
 
@@ -30,4 +31,5 @@ def tax_form_restatement(spark: SparkSession, data_dir: str, keep_in: str | None
     """Each form line of the corrected statements, before and after their corrections."""
     inputs = Inputs(spark, data_dir, keep_in)
     forms = FeedForms(inputs.table("trade_legs"), inputs.table("cash_entries"), inputs.rates, inputs.output_dir)
-    return forms.store_all().restate(inputs.table("trade_corrections"))
+    _, corrected = side_by_side(spark, forms.store_all, lambda: forms.recompute(inputs.table("trade_corrections")))
+    return forms.restate(corrected)

@@ -4,13 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eurotally.jobs.loads import CASH_LEDGER, REJECTED_LINES, TRADE_LEDGER, RecordStore, load_ledgers
-from eurotally.jobs.steps import side_by_side
+from eurotally.jobs.loads import (
+    CASH_LEDGER,
+    REJECTED_CASH_LINES,
+    REJECTED_LINES,
+    REJECTED_TRADE_LINES,
+    TRADE_LEDGER,
+    RecordStore,
+    load_ledgers,
+)
 from eurotally.jobs.tax_run import write_tax_forms
 from eurotally.plans.inputs import Inputs
 from eurotally.reports.accounts import account_roots, consolidate_forms
 from eurotally.reports.bundle import StatementReports
 from eurotally.reports.tax_form import HAS_FORM, TERMS, omissions
+from eurotally.session import side_by_side
 from eurotally.vocabulary import CASH_SECTIONS, DIVIDENDS, INTEREST, PAYOUT_SECTIONS, TRADES, TaxRules
 
 
@@ -24,7 +32,7 @@ def trade_ledger_load(spark: SparkSession, data_dir: str, keep_in: str | None =
     """The stored, typed trade ledger with results in EUR; rejected lines go to quarantine."""
     inputs = Inputs(spark, data_dir, keep_in)
     parsed = inputs.parsed([TRADES])
-    ledger, _ = load_ledgers(parsed, inputs.text.statements(), inputs.output_dir, TRADE_LEDGER, REJECTED_LINES)
+    ledger, _ = load_ledgers(parsed, inputs.text.statements(), inputs.output_dir, TRADE_LEDGER, REJECTED_TRADE_LINES)
     return ledger.read()
 
 
@@ -32,7 +40,7 @@ def cash_ledger_load(spark: SparkSession, data_dir: str, keep_in: str | None = N
     """The stored, typed ledger of dividends, withholding and interest; rejected lines go to quarantine."""
     inputs = Inputs(spark, data_dir, keep_in)
     parsed = inputs.parsed(CASH_SECTIONS)
-    ledger, _ = load_ledgers(parsed, inputs.text.statements(), inputs.output_dir, CASH_LEDGER, REJECTED_LINES)
+    ledger, _ = load_ledgers(parsed, inputs.text.statements(), inputs.output_dir, CASH_LEDGER, REJECTED_CASH_LINES)
     return ledger.read()
 
 

@@ -1,6 +1,7 @@
 -- The top account of each account: the end of its chain of parents, or the smallest account on its cycle.
 WITH RECURSIVE links AS (
-    SELECT account_id, if(parent_account_id IN (SELECT account_id FROM accounts), parent_account_id, account_id) AS above
+    SELECT account_id,
+           if(parent_account_id IN (SELECT account_id FROM accounts), parent_account_id, account_id) AS above
     FROM accounts
 ), reach AS (
     SELECT * FROM links

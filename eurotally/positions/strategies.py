@@ -155,7 +155,9 @@ def _strategies(legs: DataFrame, rules: TaxRules) -> DataFrame:
         "all_expired": ("min", "is_stock OR quantity > 0 OR is_expired"),
         "stock_profit": ("sum", "if(is_stock, greatest(pl_eur, 0), 0)"),
         "stock_loss": ("sum", "if(is_stock, least(pl_eur, 0), 0)"),
-    } | {f"{end}_{name}": (end, f"if(is_stock, NULL, {term})") for name, term in terms.items() for end in ("min", "max")}
+    } | {
+        f"{end}_{name}": (end, f"if(is_stock, NULL, {term})") for name, term in terms.items() for end in ("min", "max")
+    }
     key = [*_BOOK_KEY, "strategy_no"]
     years = summarize(
         legs,

@@ -52,7 +52,9 @@ def by_current_symbol(cash: CashLedger, instruments: DataFrame) -> DataFrame:
         "count(*) AS entries",
         "sum(amount_eur) AS amount_eur",
     )
-    renames = instruments.where("successor_symbol IS NOT NULL").selectExpr("symbol AS node", "successor_symbol AS target")
+    renames = instruments.where("successor_symbol IS NOT NULL").selectExpr(
+        "symbol AS node", "successor_symbol AS target"
+    )
     return summarize(
         yearly.join(resolve_roots(renames), "node", "left"),
         ["coalesce(root, node) AS current_symbol", "year"],
@@ -84,7 +86,9 @@ def withholding_credit(cash: CashLedger, rules: TaxRules = DEFAULT_RULES) -> Dat
         "sum(gross_eur) AS gross_eur",
         "sum(withheld_eur) AS withheld_eur",
     )
-    return payments.selectExpr("*", f"greatest(least(withheld_eur, gross_eur * {CREDITABLE_SHARE}), 0) AS creditable_eur")
+    return payments.selectExpr(
+        "*", f"greatest(least(withheld_eur, gross_eur * {CREDITABLE_SHARE}), 0) AS creditable_eur"
+    )
 
 
 def withholding_reclaims(cash: CashLedger, rules: TaxRules = DEFAULT_RULES) -> DataFrame:

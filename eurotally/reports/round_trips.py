@@ -79,7 +79,9 @@ def round_trip_totals(trips: DataFrame) -> DataFrame:
 
 def leg_ledger(derivatives: DataFrame) -> DataFrame:
     """``derivative_legs`` with the running result, the ``closes`` so far and the ``segment_id``, from 0."""
-    running = in_line_order(derivatives, CLASS_KEY).running(so_far=total("cash_flow_eur"), closes=total("int(is_close)"))
+    running = in_line_order(derivatives, CLASS_KEY).running(
+        so_far=total("cash_flow_eur"), closes=total("int(is_close)")
+    )
     return running.rows.selectExpr(
         *derivatives.columns,
         "if(cash_flow_eur IS NULL, NULL, so_far) AS running_eur",

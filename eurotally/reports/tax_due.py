@@ -35,7 +35,9 @@ def estimate_tax(legs: DataFrame, cash: CashLedger, statements: DataFrame, accou
     tax is credited up to the tax itself.
     """
     income = stack_rows(
-        legs.selectExpr("statement_id", f"if({IS_STOCK}, pl_eur, 0) AS stock_eur", f"if({IS_STOCK}, 0, pl_eur) AS other_eur"),
+        legs.selectExpr(
+            "statement_id", f"if({IS_STOCK}, pl_eur, 0) AS stock_eur", f"if({IS_STOCK}, 0, pl_eur) AS other_eur"
+        ),
         cash.entries()
         .where(f"{IS_DIVIDEND} OR ({IS_INTEREST} AND amount > 0)")
         .selectExpr("statement_id", "amount_eur AS other_eur"),
@@ -87,5 +89,7 @@ def _with_losses_carried_in(years: DataFrame, result: str, name: str) -> DataFra
         years.selectExpr("*", f"sum({result}) {so_far} AS running")
         .selectExpr("*", f"running >= greatest(max(running) {so_far}, 0) AS is_settled")
         .selectExpr("*", f"count_if(is_settled) OVER (PARTITION BY account_id {earlier}) AS period")
-        .selectExpr(*years.columns, f"least(sum({result}) OVER (PARTITION BY account_id, period {earlier}), 0) AS {name}")
+        .selectExpr(
+            *years.columns, f"least(sum({result}) OVER (PARTITION BY account_id, period {earlier}), 0) AS {name}"
+        )
     )

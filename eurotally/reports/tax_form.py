@@ -109,7 +109,11 @@ def assess(parsed: ParsedStatements, rules: TaxRules = DEFAULT_RULES, statements
                 ELSE 'ok' END AS status""",
     )
     return forms.selectExpr(
-        "statement_id", "status", *ROW_COUNTS, *TERMS, *(f"if({HAS_FORM}, {line}, NULL) AS {line}" for line in LINE_NAMES)
+        "statement_id",
+        "status",
+        *ROW_COUNTS,
+        *TERMS,
+        *(f"if({HAS_FORM}, {line}, NULL) AS {line}" for line in LINE_NAMES),
     )
 
 

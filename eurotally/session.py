@@ -1,11 +1,16 @@
-"""A Spark session with the settings that the jobs run best with."""
+"""A Spark session with the settings that the jobs run best with, and running steps side by side in it."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -29,3 +34,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. ``settings`` override the recommended ones; results depend on none."""
     builder = SparkSession.builder.appName("eurotally").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The configured number of shuffle partitions, for a shuffle that adaptive execution must not merge."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps at once, so that small writes don't leave the cluster idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -27,9 +29,17 @@ class Folder:
         """Whether the relative path ``name`` exists."""
         return self._file_system.exists(self._path.suffix(f"/{name}"))
 
-    def create_until_exit(self) -> None:
-        """Create the folder, which must be new, and remove it when the application ends."""
-        if self._file_system.exists(self._path):
-            raise FileExistsError(self.uri())
+
+class ScratchFolder(Folder):
+    """A new folder with a unique name under ``parent``. It is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove the folder, which this object made, ahead of time."""
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)

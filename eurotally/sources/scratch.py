@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eurotally.sources.files import Folder
+from eurotally.sources.files import ScratchFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,20 +28,30 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under the shared one that lasts as long as the application."""
-    path = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    Folder(spark, path).create_until_exit()
-    return path
+    return ScratchFolder(spark, shared_folder(spark), purpose).path
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into Parquet, for several readers that each need a part of them."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def briefly_staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``stage`` for the length of a block, so that a stream leaves nothing behind batch after batch."""
+    folder = ScratchFolder(rows.sparkSession, shared_folder(rows.sparkSession), "batch")
+    try:
+        yield _write_and_read(rows, folder.path)
+    finally:
+        folder.discard()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, for readers that need all of them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

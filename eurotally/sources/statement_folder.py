@@ -20,6 +20,7 @@ from eurotally.functions.cells import BYTE_ORDER_MARK, without_byte_order_mark
 from eurotally.functions.text import literal
 from eurotally.operators.latest import latest_per_key
 from eurotally.operators.ordered import OrderedRows, total
+from eurotally.session import shuffle_partitions
 from eurotally.sources.files import Folder
 from eurotally.sources.scratch import stage
 
@@ -48,13 +49,17 @@ class StatementFolder:
             return self._spark.read.schema(schema).parquet(f"{self._path}/{_REGISTER}")
         return self._files.selectExpr(*_ids(), "CAST(modificationTime AS timestamp_ntz) AS uploaded_at")
 
+    def latest_lines(self) -> DataFrame:
+        """The ``lines`` of each statement's latest upload."""
+        return self.lines(latest_uploads(self.uploads()))
+
     def lines(self, uploads: DataFrame | None = None) -> DataFrame:
         """The non-empty lines of all files, or of the given ``uploads``, with their ids and ``line_no``."""
         is_large = f"_metadata.file_size > {self._whole_file_bytes}"
         texts = self._files.where(f"NOT {is_large}").selectExpr(*_ids(), "CAST(content AS string) AS file_text")
         if uploads is not None:
             # The scan packs files by size, the longest together; the join's shuffle evens that out.
-            texts = texts.repartition("file_id").join(uploads, "file_id", "left_semi")
+            texts = texts.repartition(shuffle_partitions(self._spark), "file_id").join(uploads, "file_id", "left_semi")
         if self._files.where(is_large).isEmpty():
             return file_lines(texts)
         pieces = (

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from eurotally.ledgers.corrections import IS_LIVE, VERSION_RANK, corrected_versions, original_versions
 from eurotally.operators.grouping import summarize
 from eurotally.schemas import LINE_KEY, MONEY_SUM
+from eurotally.sources.scratch import briefly_staged
 from eurotally.sources.tables import Table
-from eurotally.streaming.live import LiveResult, cached
+from eurotally.streaming.live import LiveResult
 
 _LEG_COLUMNS = ("asset_category", "symbol", "quantity")
 _POSITION_KEY = ["statement_id", "asset_category", "symbol"]
@@ -28,7 +29,10 @@ def live_positions(feed: DataFrame, corrections: DataFrame, output_dir: str) ->
     positions = Table(spark, f"{output_dir}/positions", _POSITION_KEY, _POSITION_SCHEMA)
 
     def store(arrived: DataFrame, tag: str) -> None:
-        with cached(legs.newer(arrived, VERSION_RANK)) as newer, cached(_moves(legs.read(newer), newer)) as moves:
+        with (
+            briefly_staged(legs.newer(arrived, VERSION_RANK)) as newer,
+            briefly_staged(_moves(legs.read(newer), newer)) as moves,
+        ):
             moved = moves.join(positions.read(moves), _POSITION_KEY, "left").selectExpr(
                 *_POSITION_KEY,
                 "coalesce(open_quantity, 0) + more_quantity AS open_quantity",

@@ -9,8 +9,9 @@ from eurotally.ledgers.trades import TradeLedger
 from eurotally.operators.grouping import summarize
 from eurotally.operators.ordered import BLOCK_BITS
 from eurotally.reports.round_trips import CLASS_KEY, ROUND_TRIPS, as_round_trips, derivative_legs
+from eurotally.sources.scratch import briefly_staged
 from eurotally.sources.tables import Table
-from eurotally.streaming.live import LiveResult, cached
+from eurotally.streaming.live import LiveResult
 
 _BLOCK = f"shiftright(line_no, {BLOCK_BITS}) AS block"
 _BLOCK_KEY = (*CLASS_KEY, "block")
@@ -40,7 +41,7 @@ def live_round_trips(feed: DataFrame, rates: DailyRates, output_dir: str) -> Liv
 
     def store(changed_blocks: DataFrame, tag: str) -> None:
         legs = changed_blocks.selectExpr(*CLASS_KEY, "inline(legs)")
-        with cached(ROUND_TRIPS.within_blocks(legs).selectExpr("*", _BLOCK)) as pieces:
+        with briefly_staged(ROUND_TRIPS.within_blocks(legs).selectExpr("*", _BLOCK)) as pieces:
             new_edges = pieces.where("NOT whole")
             all_edges = edges.replace(new_edges, tag=tag).read(new_edges.select(*CLASS_KEY))
             inner = _closed(pieces.where("whole"), f"shiftright(last_line_no, {BLOCK_BITS})")

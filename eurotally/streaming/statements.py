@@ -11,14 +11,19 @@ from eurotally.ledgers.statements import ParsedStatements, parse_statements
 from eurotally.operators.grouping import stack_rows
 from eurotally.reports.tax_form import HAS_FORM, LINE_NAMES, assess, form_rows
 from eurotally.schemas import LINE_KEY, MONEY
+from eurotally.sources.scratch import briefly_staged
 from eurotally.sources.statement_folder import UPLOAD_RANK, file_lines
 from eurotally.sources.tables import Table
-from eurotally.streaming.live import LiveResult, cached
+from eurotally.streaming.live import LiveResult
 from eurotally.vocabulary import CASH_SECTIONS, DEFAULT_RULES, TaxRules
 
+# The complement reverses the order and, unlike the negative, cannot overflow.
+_LOWEST_LINE_WINS = ["~line_no"]
+
 _LINE_SCHEMA = "statement_id bigint, line_no bigint, section string, line_text string"
 _CASH_SCHEMA = (
-    f"statement_id bigint, line_no bigint, section string, currency string, cash_date date, amount {MONEY}, amount_eur double"
+    "statement_id bigint, line_no bigint, section string, currency string, cash_date date, "
+    f"amount {MONEY}, amount_eur double"
 )
 _FORM_SCHEMA = "statement_id bigint, file_id bigint, uploaded_at timestamp_ntz, status string, " + ", ".join(
     f"{line} double" for line in LINE_NAMES
@@ -36,9 +41,9 @@ def live_tax_forms(files: DataFrame, rates: DailyRates, output_dir: str, rules:
     rejected = REJECTED_LINES.open(spark, output_dir)
 
     def store(arrived: DataFrame, tag: str) -> None:
-        with cached(forms.newer(arrived.selectExpr("statement_id", *UPLOAD_RANK), UPLOAD_RANK)) as uploads:
+        with briefly_staged(forms.newer(arrived.selectExpr("statement_id", *UPLOAD_RANK), UPLOAD_RANK)) as uploads:
             text = StatementText(file_lines(arrived.join(uploads, "file_id", "left_semi")), has_repeats=False)
-            with cached(parse_statements(text, rates).relevant_entries()) as entries:
+            with briefly_staged(parse_statements(text, rates).relevant_entries()) as entries:
                 parsed = ParsedStatements(entries, is_staged=True)
                 rejected.replace(parsed.rejected, keys=uploads, tag=tag)
                 # Forms go last: after a stop in between, the same uploads are still newer.
@@ -60,10 +65,15 @@ def live_cash_ledger(lines: DataFrame, rates: DailyRates, output_dir: str) -> Li
     seen = Table(spark, f"{output_dir}/cash_lines", [*SECTION_KEY, "line_no"], _LINE_SCHEMA)
     headers = Table(spark, f"{output_dir}/headers", SECTION_KEY, _LINE_SCHEMA)
     ledger = Table(spark, f"{output_dir}/cash_ledger", LINE_KEY, _CASH_SCHEMA)
-    cash_lines = StatementText(lines, has_repeats=False).sectioned(CASH_SECTIONS).select(*LINE_KEY, "section", "line_text")
+    cash_lines = StatementText(lines, has_repeats=False).sectioned(CASH_SECTIONS).select(
+        *LINE_KEY, "section", "line_text"
+    )
 
     def store(batch: DataFrame, tag: str) -> None:
-        with cached(batch.distinct()) as arrived, cached(headers.newer(arrived, ["~line_no"])) as new_headers:
+        with (
+            briefly_staged(batch.distinct()) as arrived,
+            briefly_staged(headers.newer(arrived, _LOWEST_LINE_WINS)) as new_headers,
+        ):
             misread = seen.read(new_headers.select(*SECTION_KEY))
             text = StatementText(stack_rows(arrived, misread, headers.read(arrived)))
             ledger.replace(parse_statements(text, rates, CASH_SECTIONS).cash.entries(), keys=misread, tag=tag)

@@ -62,9 +62,16 @@ def live_withholding_matches(feed: DataFrame, output_dir: str, reach_days: int =
     to appear, as it would in an outer join of two streams.
     """
     key = ["statement_id", "currency", "symbol", "cash_date"]
-    booked = feed.where(f"{IS_DIVIDEND} OR {IS_WITHHOLDING}").dropna(subset=["currency", "cash_date", "description", "amount"])
+    booked = feed.where(f"{IS_DIVIDEND} OR {IS_WITHHOLDING}").dropna(
+        subset=["currency", "cash_date", "description", "amount"]
+    )
     entries = _once(
-        booked, "currency", f"{described_symbol('description')} AS symbol", "cash_date", "amount", f"{IS_DIVIDEND} AS is_dividend"
+        booked,
+        "currency",
+        f"{described_symbol('description')} AS symbol",
+        "cash_date",
+        "amount",
+        f"{IS_DIVIDEND} AS is_dividend",
     )
     days = summarize(
         entries.selectExpr("*", f"explode(sequence(0, if(is_dividend, 0, {reach_days}))) AS delay"),

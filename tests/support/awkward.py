@@ -43,10 +43,28 @@ ODD_NUMBERS = [
 ]
 ODD_TIMES = [
     *("2020-01-05", "2020-01-05 23:59:59", "1500-01-01", "9999-12-31", "2030-01-01", ""),
-    *("2019-02-29", "2020-1-5", "05.01.2020", "2020-01-05, 24:00:00", "2020-01-05T10:00:00", "0000-01-01", "2020-01-05 "),
+    *(
+        "2019-02-29",
+        "2020-1-5",
+        "05.01.2020",
+        "2020-01-05, 24:00:00",
+        "2020-01-05T10:00:00",
+        "0000-01-01",
+        "2020-01-05 ",
+    ),
 ]
 ODD_LINES = [
-    *(None, "", ",,,", '""', BYTE_ORDER_MARK, "Trades", ",Data,x", " Trades,Data", "Notes,Data," + 'long ""q"" ' * 3000),
+    *(
+        None,
+        "",
+        ",,,",
+        '""',
+        BYTE_ORDER_MARK,
+        "Trades",
+        ",Data,x",
+        " Trades,Data",
+        "Notes,Data," + 'long ""q"" ' * 3000,
+    ),
     *('Trades,Data,"cut', 'Notes,a"b', '"Dividends"x,1', 'Notes,"a" ,b', 'Notes,Data,"' + 'long ""q"", ' * 3000 + '"'),
     *("Notes" + ",x" * 260, 'Notes,"",""""," ",', "Notes,a\rb", "Geschäfte,Header,Währung", "a/b=c,Header,a/b=c,x,x"),
 ]
@@ -175,7 +193,9 @@ class AwkwardData:
     def statement_text(self, statement_id: int) -> list[str | None]:
         dirt = 0.15 if statement_id % 3 == 0 else 0.0
         size = self.size(statement_id)
-        periods = [["Period", self.pick((["January 1, 2020 - December 31, 2020"], ["2021", "20", "٢٠٢٠", None]), 0.4)]] * 2
+        periods = [
+            ["Period", self.pick((["January 1, 2020 - December 31, 2020"], ["2021", "20", "٢٠٢٠", None]), 0.4)]
+        ] * 2
         lines = self.section("Statement", ["Field Name", "Field Value"], [["Alias", "Period"], *periods], dirt)
         legs = (self.leg(dirt) for _ in range(size))
         trades = [[self.printed(leg[column], dirt) for column in LEG_COLUMNS] for leg in legs]
@@ -198,7 +218,9 @@ class AwkwardData:
         for statement_id in STATEMENTS:
             lines = self.statement_text(statement_id)
             for line_no, line in zip(self.line_numbers(len(lines)), lines, strict=True):
-                rows.append({"statement_id": statement_id, "line_no": line_no, "line_text": line, "sent_at": self.moment()})
+                rows.append(
+                    {"statement_id": statement_id, "line_no": line_no, "line_text": line, "sent_at": self.moment()}
+                )
         return rows
 
     def statement_files(self) -> list[dict]:
@@ -207,7 +229,16 @@ class AwkwardData:
             statement_id = self.pick((STATEMENTS, [4]), 0.3)
             ending = self.random.choice(["\n", "\r\n"])
             text = ending.join(line or "" for line in self.statement_text(statement_id))
-            odd = [None, "", BYTE_ORDER_MARK, "\r\n\n", "<p>hello</p>", text + "\r", text[:300], 2 * BYTE_ORDER_MARK + text]
+            odd = [
+                None,
+                "",
+                BYTE_ORDER_MARK,
+                "\r\n\n",
+                "<p>hello</p>",
+                text + "\r",
+                text[:300],
+                2 * BYTE_ORDER_MARK + text,
+            ]
             files.append(
                 {
                     "file_id": file_id * 3 - 10,
@@ -252,7 +283,10 @@ class AwkwardData:
         ]
 
     def fx_bulletins(self) -> list[dict]:
-        cells = (["1.25", " 0.9 ", "2"], [None, "", " ", "N/A", " N/A", "n/a", "0", "-1", "1,25", "1.", "\t1", "9" * 400])
+        cells = (
+            ["1.25", " 0.9 ", "2"],
+            [None, "", " ", "N/A", " N/A", "n/a", "0", "-1", "1,25", "1.", "\t1", "9" * 400],
+        )
         return [
             {
                 "bulletin_id": bulletin_id,
@@ -266,7 +300,13 @@ class AwkwardData:
     def instruments(self) -> list[dict]:
         successors = {f"OLD{step}": f"OLD{step + 1}" for step in range(20)} | {"RING1": "RING3", "RING3": "RING2"}
         return [
-            {"symbol": "AAA", "security_id": "US01", "issuer_country": "US", "kind": "share", "successor_symbol": "AAA"},
+            {
+                "symbol": "AAA",
+                "security_id": "US01",
+                "issuer_country": "US",
+                "kind": "share",
+                "successor_symbol": "AAA",
+            },
             {"symbol": "AA", "security_id": "US01", "kind": "fund"},
             {"symbol": "BBB", "issuer_country": "DE", "kind": "reit", "successor_symbol": "OLD7"},
             {"symbol": "SAP", "security_id": "BMG4", "issuer_country": "DE"},

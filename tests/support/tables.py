@@ -15,7 +15,9 @@ from eurotally.schemas import INPUT_SCHEMAS, MONEY
 
 _SCHEMAS = {
     **INPUT_SCHEMAS,
-    "fx_bulletins": "bulletin_id bigint, published_at timestamp_ntz, rate_date date, usd string, gbp string, isk string",
+    "fx_bulletins": (
+        "bulletin_id bigint, published_at timestamp_ntz, rate_date date, usd string, gbp string, isk string"
+    ),
 }
 _ARROW_TYPES = {
     "bigint": pa.int64(),

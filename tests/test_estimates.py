@@ -35,9 +35,13 @@ def grouped(rows, key):
 
 
 def test_quantiles_are_within_half_a_percent_in_rank(spark, data_dir, legs):
-    groups = grouped((leg for leg in legs if leg["realized_pl"]), lambda leg: (leg["trade_ts"].year, leg["asset_category"]))
+    groups = grouped(
+        (leg for leg in legs if leg["realized_pl"]), lambda leg: (leg["trade_ts"].year, leg["asset_category"])
+    )
     rows = analytics.pl_quantiles(spark, data_dir).collect()
-    assert {(row.year, row.asset_category): row.legs for row in rows} == {key: len(group) for key, group in groups.items()}
+    assert {(row.year, row.asset_category): row.legs for row in rows} == {
+        key: len(group) for key, group in groups.items()
+    }
     for row in rows:
         values = sorted(leg["pl_eur"] for leg in groups[row.year, row.asset_category])
         for name, share in QUANTILES.items():
@@ -78,7 +82,10 @@ def test_the_audit_sample_changes_with_its_seed_alone(spark, sample_dir):
 
 def test_return_rates_discount_their_flows_to_zero(spark, sample_dir):
     stock = [
-        leg | {"day": leg["trade_ts"].toordinal(), "flow": float((leg["fee"] or 0) - leg["price"] * leg["quantity"]) / leg["rate"]}
+        leg | {
+            "day": leg["trade_ts"].toordinal(),
+            "flow": float((leg["fee"] or 0) - leg["price"] * leg["quantity"]) / leg["rate"],
+        }
         for leg in expected_rows("trade_legs_in_eur", sample_dir).to_pylist()
         if "Stock" in leg["asset_category"] and leg["symbol"] and leg["price"] is not None and leg["quantity"]
     ]
@@ -112,7 +119,12 @@ def test_extreme_returns_neither_overflow_nor_are_capped(spark, tmp_path):
     }
     rows = [
         {"statement_id": number, "line_no": line_no, "asset_category": "Stocks", "currency": "EUR", "symbol": symbol}
-        | {"trade_ts": datetime.fromisoformat(day), "quantity": Decimal(units), "price": Decimal(price), "realized_pl": 0}
+        | {
+            "trade_ts": datetime.fromisoformat(day),
+            "quantity": Decimal(units),
+            "price": Decimal(price),
+            "realized_pl": 0,
+        }
         for number, (symbol, history) in enumerate(trades.items())
         for line_no, (day, units, price) in enumerate(history)
     ]

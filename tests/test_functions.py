@@ -58,7 +58,9 @@ def test_long_and_wide_lines_are_split_whole(spark):
 @FEW_LARGE_EXAMPLES
 @given(st.lists(st.lists(st.none() | st.text('a ,;"\r\n\\ß\U0001f600', min_size=1), min_size=1), min_size=30))
 def test_joining_cells_and_splitting_them_is_a_round_trip(spark, rows):
-    lines = frame(spark, "row array<string>", [(row,) for row in rows]).selectExpr("row", f"{cells.join_cells('row')} AS x")
+    lines = frame(spark, "row array<string>", [(row,) for row in rows]).selectExpr(
+        "row", f"{cells.join_cells('row')} AS x"
+    )
     assert all(row == again for row, again in lines.selectExpr("row", cells.split_cells("x")).collect())
 
 
@@ -68,7 +70,14 @@ def test_literals_keep_every_character(spark):
 
 
 def test_numbers(spark):
-    readable = {"0": "0", "+7": "7", "-1,234.5": "-1234.5", "007": "7", "0.0000005": "0.000001", "-0.0000005": "-0.000001"}
+    readable = {
+        "0": "0",
+        "+7": "7",
+        "-1,234.5": "-1234.5",
+        "007": "7",
+        "0.0000005": "0.000001",
+        "-0.0000005": "-0.000001",
+    }
     readable |= {"9,999,999,999,999.9999999": "10000000000000", "0." + "4" * 80: "0.444444"}
     unreadable = ["", "1.", ".5", "1e3", "NaN", " 1", "1\n", "12,34", "1,2345", "1234,567", "--1", "٣", "1" * 14, None]
     expected = {number: Decimal(value) for number, value in readable.items()} | dict.fromkeys(unreadable)
@@ -87,7 +96,13 @@ def test_timestamps(spark):
 
 
 def test_cents_round_the_scaled_double_half_to_even(spark):
-    expected = {0.125: Decimal("0.12"), 0.375: Decimal("0.38"), 1.015: Decimal("1.01"), -0.125: Decimal("-0.12"), None: None}
+    expected = {
+        0.125: Decimal("0.12"),
+        0.375: Decimal("0.38"),
+        1.015: Decimal("1.01"),
+        -0.125: Decimal("-0.12"),
+        None: None,
+    }
     assert evaluate(spark, money.to_cents("x"), expected, "double") == expected
 
 
@@ -100,7 +115,9 @@ def exact_flows(spark, legs):
 
 
 @FEW_LARGE_EXAMPLES
-@given(st.lists(st.tuples(*[st.decimals(-(10**14) + 1, 10**14 - 1, places=6)] * 3, st.sampled_from([1, 100])), min_size=30))
+@given(
+    st.lists(st.tuples(*[st.decimals(-(10**14) + 1, 10**14 - 1, places=6)] * 3, st.sampled_from([1, 100])), min_size=30)
+)
 def test_exact_cash_flow_of_any_size(spark, legs):
     assert all(result == expected for result, expected in exact_flows(spark, legs))
 
@@ -134,7 +151,14 @@ def test_descriptions(spark):
 
 def test_local_numbers(spark):
     clear = {"1.234,5": "1234.5", "1,234.5": "1234.5", "0,123": "0.123", "1'234.5": "1234.5", "1 234,56": "1234.56"}
-    clear |= {"(7.5)": "-7.5", "7,5-": "-7.5", "\N{MINUS SIGN}7": "-7", "1;000.5": "1000.5", "9 pcs": "9 pcs", "--": "--"}
+    clear |= {
+        "(7.5)": "-7.5",
+        "7,5-": "-7.5",
+        "\N{MINUS SIGN}7": "-7",
+        "1;000.5": "1000.5",
+        "9 pcs": "9 pcs",
+        "--": "--",
+    }
     number = formats.plain_sign("x")
     english, continental = clear | {"1,234": "1234", "1.234": "1.234"}, clear | {"1,234": "1.234", "1.234": "1234"}
     assert evaluate(spark, formats.plain_number(number, "0"), english) == english

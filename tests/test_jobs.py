@@ -59,14 +59,23 @@ def test_a_stopped_tax_run_resumes_and_writes_every_table_once(spark, tmp_path):
     assert tuples(tables["left_off"], "statement_id", "status") == [(2, "rejected"), (3, "empty")]
     assert tuples(tables["rejected_lines"], "statement_id", "reason") == [(2, "malformed")]
     assert (tables["trade_ledger"].count(), tables["cash_ledger"].count()) == (38, 16)
-    total_rows = {"profit_and_loss": 4, "dividends": 2, "withholding": 2, "interest": 2, "round_trips": 6, "fx_effect": 2}
+    total_rows = {
+        "profit_and_loss": 4,
+        "dividends": 2,
+        "withholding": 2,
+        "interest": 2,
+        "round_trips": 6,
+        "fx_effect": 2,
+    }
     assert {name: tables[name].where("is_total").count() for name in total_rows} == total_rows
 
 
 def test_the_command_line_runs_the_year_with_cfds(spark, tmp_path, capsys):
     (tmp_path / "rates.csv").write_text("Date,USD\n2020-01-02,1.25\n2020-01-03,1\n2020-01-06,1.75\n2020-01-07,2\n")
     source, output = statement_folder(tmp_path / "in", {1: STATEMENT}), tmp_path / "out"
-    main(["tax-run", f"--input={source}", f"--rates={tmp_path}/rates.csv", f"--output={output}", "--include-cfd"], spark)
+    main(
+        ["tax-run", f"--input={source}", f"--rates={tmp_path}/rates.csv", f"--output={output}", "--include-cfd"], spark
+    )
     main(["show", f"{output}/tax_form"], spark)
     printed = capsys.readouterr().out
     assert all(f"{name}|{value:.1f}" in printed for name, value in FORM_WITH_CFD.items())
@@ -82,7 +91,10 @@ def test_the_command_line_lists_and_stores_queries(spark, awkward_dir, tmp_path,
 def test_the_form_job_lists_what_it_leaves_off(spark, tmp_path):
     text = StatementText(as_lines(spark, {1: STATEMENT, 2: DAMAGED, 3: "Notes,Header"}))
     assert tuples(write_tax_forms(text, quotes(spark), str(tmp_path))) == [(1, *line) for line in FORM.items()]
-    assert tuples(Table(spark, f"{tmp_path}/left_off").read(), "statement_id", "status") == [(2, "rejected"), (3, "empty")]
+    assert tuples(Table(spark, f"{tmp_path}/left_off").read(), "statement_id", "status") == [
+        (2, "rejected"),
+        (3, "empty"),
+    ]
     assert tuples(REJECTED_LINES.open(spark, str(tmp_path)).read(), "line_text") == [('Notes,Data,"cut off',)]
 
 
@@ -139,7 +151,10 @@ def test_feed_rows_with_an_amount_are_either_used_or_quarantined(awkward):
     trades, cash = awkward.trades(), awkward.cash()
     assert trades.legs().count() + trades.unusable().count() == trades.records.where("realized_pl IS NOT NULL").count()
     assert cash.entries().count() + cash.unusable().count() == cash.records.count()
-    assert set(tuples(trades.unusable(), "reason")) == set(tuples(cash.unusable(), "reason")) == {("missing",), ("rate",)}
+    assert set(tuples(trades.unusable(), "reason")) == set(tuples(cash.unusable(), "reason")) == {
+        ("missing",),
+        ("rate",),
+    }
 
 
 def test_rates_do_not_depend_on_the_order_of_bulletins(spark, awkward, tmp_path):
@@ -150,7 +165,9 @@ def test_rates_do_not_depend_on_the_order_of_bulletins(spark, awkward, tmp_path)
     assert store.rates().count() == rates.count()
     for batch in ("bulletin_id >= 20", "bulletin_id < 20", "bulletin_id < 30"):
         store.merge(bulletins.where(batch))
-    assert_same_rows(store.load(rates).changes_since(rates).toArrow(), expected_rows("fx_rate_upsert", awkward.data_dir))
+    assert_same_rows(
+        store.load(rates).changes_since(rates).toArrow(), expected_rows("fx_rate_upsert", awkward.data_dir)
+    )
 
 
 def test_the_statement_store_survives_stops_replays_and_older_uploads(spark, awkward, tmp_path):
@@ -177,6 +194,6 @@ def test_corrections_survive_stops_replays_and_any_order(spark, awkward, tmp_pat
 def test_a_restatement_rewrites_the_corrected_statements_only(spark, awkward, tmp_path):
     forms = FeedForms(awkward.table("trade_legs"), awkward.table("cash_entries"), awkward.rates, str(tmp_path))
     stored = forms.store_all().table.read().count()
-    forms.restate(awkward.table("trade_corrections").where("statement_id = 1"))
+    forms.restate(forms.recompute(awkward.table("trade_corrections").where("statement_id = 1")))
     assert tuples(spark.read.parquet(f"{forms.table.path}/000002-delta"), "statement_id") == [(1,)]
     assert forms.table.read().count() == stored > 1

@@ -55,13 +55,17 @@ def parsed(spark):
 
 
 def test_every_dialect_gives_the_english_ledgers(spark, parsed):
-    plain = StatementReports.from_lines(as_lines(spark, dict.fromkeys(DIALECTS, ENGLISH)), quotes(spark)).parsed.staged()
+    plain = StatementReports.from_lines(
+        as_lines(spark, dict.fromkeys(DIALECTS, ENGLISH)), quotes(spark)
+    ).parsed.staged()
     assert tuples(parsed.trades.legs()) == tuples(plain.trades.legs())
     assert tuples(parsed.cash.described()) == tuples(plain.cash.described())
 
 
 def test_every_dialect_gives_the_same_form(parsed):
-    assert tuples(StatementReports(parsed).tax_form()) == [(number, *line) for number in DIALECTS for line in FORM.items()]
+    assert tuples(StatementReports(parsed).tax_form()) == [
+        (number, *line) for number in DIALECTS for line in FORM.items()
+    ]
 
 
 def test_dates_that_could_be_read_either_way_are_rejected(parsed):
@@ -71,7 +75,9 @@ def test_dates_that_could_be_read_either_way_are_rejected(parsed):
 def test_what_plain_parsing_books_is_booked_unchanged(spark, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
     plain = inputs.parsed().entries.where("verdict = 'booked'")
-    assert set(tuples(plain)) < set(tuples(parse_localized(inputs.text, inputs.rates).entries.where("verdict = 'booked'")))
+    assert set(tuples(plain)) < set(
+        tuples(parse_localized(inputs.text, inputs.rates).entries.where("verdict = 'booked'"))
+    )
 
 
 def test_the_import_recovers_german_and_semicolon_statements(spark, sample_dir):

@@ -41,9 +41,11 @@ def test_fees(spark, sample_dir, tampered_dir):
     held_out = rows[rows.held_out]
     error = (held_out.fee_eur - held_out.predicted_fee_eur).abs().mean()
     baseline = (held_out.fee_eur - rows[~rows.held_out].fee_eur.median()).abs().mean()
-    assert error < 0.3 * baseline
+    assert error < 0.15 * baseline
     assert fee_model_quality(scored).first() == pytest.approx((len(held_out), error, baseline), rel=0.01)
-    assert_same_rows(analytics.fee_model(spark, tampered_dir).drop("fee_eur").toArrow(), scored.drop("fee_eur").toArrow())
+    assert_same_rows(
+        analytics.fee_model(spark, tampered_dir).drop("fee_eur").toArrow(), scored.drop("fee_eur").toArrow()
+    )
 
 
 def test_withholding(spark, sample_dir, tampered_dir):
@@ -74,7 +76,9 @@ def test_categories(spark, sample_dir, tmp_path):
 
 def test_every_odd_row_gets_a_prediction(spark, awkward_dir):
     fees = analytics.fee_model(spark, awkward_dir).collect()
-    assert len(fees) == expected_rows("trade_legs_in_eur", awkward_dir).select(["quantity", "price"]).drop_null().num_rows
+    assert len(fees) == expected_rows("trade_legs_in_eur", awkward_dir).select(
+        ["quantity", "price"]
+    ).drop_null().num_rows
     assert all(math.isfinite(row.predicted_fee_eur) for row in fees)
     shares = [row.expected_share for row in analytics.withholding_model(spark, awkward_dir).collect()]
     assert 0 <= min(shares) <= max(shares) <= 1
@@ -85,7 +89,14 @@ def test_every_odd_row_gets_a_prediction(spark, awkward_dir):
 
 def test_models_without_training_rows(spark, tmp_path):
     key = {"statement_id": 5, "line_no": 1, "currency": "EUR"}
-    leg = {"asset_category": "Stocks", "trade_ts": datetime(2020, 1, 1), "quantity": 1, "price": 1, "fee": -1, "realized_pl": 0}
+    leg = {
+        "asset_category": "Stocks",
+        "trade_ts": datetime(2020, 1, 1),
+        "quantity": 1,
+        "price": 1,
+        "fee": -1,
+        "realized_pl": 0,
+    }
     entry = {"section": "Dividends", "cash_date": date(2020, 1, 1), "description": "AAA(US1)", "amount": 1}
     data_dir = write_tables(tmp_path, trade_legs=[key | leg], cash_entries=[key | entry])
     assert analytics.fee_model(spark, data_dir).first().predicted_fee_eur == 0
@@ -98,9 +109,11 @@ def test_clusters_are_tight_and_repeatable(spark, sample_dir):
     rows, shares = clustered.toPandas(), list(SHARE_TOKENS)
     within = ((rows[shares] - rows.groupby("cluster_id")[shares].transform("mean")) ** 2).to_numpy().sum()
     overall = ((rows[shares] - rows[shares].mean()) ** 2).to_numpy().sum()
-    assert within < 0.3 * overall
+    assert within < 0.15 * overall
     assert set(rows.cluster_id) == set(range(5))
-    assert dict(tuples(cluster_profiles(clustered), "cluster_id", "statements")) == rows.cluster_id.value_counts().to_dict()
+    assert dict(
+        tuples(cluster_profiles(clustered), "cluster_id", "statements")
+    ) == rows.cluster_id.value_counts().to_dict()
     assert tuples(cluster_styles(clustered.drop("cluster_id").repartition(7))) == tuples(clustered)
 
 
@@ -123,7 +136,9 @@ def test_planted_anomalies_lead_the_queue(strained_spark, tmp_path):
         ]
         payment = key | {"cash_date": date(2020, 1, 1)}
         entries.append(payment | {"line_no": 8, "section": "Dividends", "amount": 100})
-        entries.append(payment | {"line_no": 9, "section": "Withholding Tax", "amount": -95 if number == 15 else -15 * wobble})
+        entries.append(
+            payment | {"line_no": 9, "section": "Withholding Tax", "amount": -95 if number == 15 else -15 * wobble}
+        )
     data_dir = write_tables(
         tmp_path,
         trade_legs=legs,

@@ -23,10 +23,17 @@ def groups():
     """Lines by key, in order. They cross blocks and spans, and reach both ends of the 64-bit range."""
     draw = random.Random(7)
     spread = {draw.choice([0, 2**12, 2**36, -(2**40)]) * draw.randint(0, 3) + draw.randint(-9, 9) for _ in range(400)}
-    numbers = {0: [-(2**63), *sorted(spread), 2**63 - 1], 1: [5], 2: list(range(0, 2**40, 2**35)), 3: list(range(4090, 4100))}
+    numbers = {
+        0: [-(2**63), *sorted(spread), 2**63 - 1],
+        1: [5],
+        2: list(range(0, 2**40, 2**35)),
+        3: list(range(4090, 4100)),
+    }
     chance_to_close = {0: 0.2, 1: 1.0, 2: 0.0, 3: 1.0}
     return {
-        key: [(key, line_no, draw.choice([None, -3, -1, 2, 4]), draw.random() < chance_to_close[key]) for line_no in lines]
+        key: [
+            (key, line_no, draw.choice([None, -3, -1, 2, 4]), draw.random() < chance_to_close[key]) for line_no in lines
+        ]
         for key, lines in numbers.items()
     }
 
@@ -122,7 +129,9 @@ def test_a_huge_group_is_spread_over_salts_that_all_know_its_value(spark):
 
 
 def test_a_total_row_is_told_apart_from_a_key_with_its_label(spark):
-    rows = frame(spark, "scope int, name string, amount bigint", [(1, "Sum", 2), (1, "a", 3), (1, "a", 4), (2, "a", None)])
+    rows = frame(
+        spark, "scope int, name string, amount bigint", [(1, "Sum", 2), (1, "a", 3), (1, "a", 4), (2, "a", None)]
+    )
     assert tuples(with_total_row(rows, ["scope"], ["name"], ["amount"])) == [
         (1, False, "Sum", 2),
         (1, False, "a", 7),
@@ -135,6 +144,8 @@ def test_a_total_row_is_told_apart_from_a_key_with_its_label(spark):
 def test_only_higher_versions_outrank_stored_ones(spark):
     schema = "key int, version int, value string"
     stored = frame(spark, schema, [(1, None, "old"), (2, 5, "old"), (3, 5, "old")])
-    arrived = frame(spark, schema, [(1, None, "x"), (1, 1, "a"), (1, 2, None), (2, 5, "b"), (3, 4, "c"), (4, None, "d")])
+    arrived = frame(
+        spark, schema, [(1, None, "x"), (1, 1, "a"), (1, 2, None), (2, 5, "b"), (3, 4, "c"), (4, None, "d")]
+    )
     winners = latest_per_key(arrived, ["key"], ["version"])
     assert tuples(outranking(winners, stored, ["key"], ["version"])) == [(1, 2, None), (4, None, "d")]

@@ -54,7 +54,9 @@ def test_the_top_places_are_cut_before_the_shuffle(plan):
 
 
 def test_scans_read_only_the_needed_rows_and_columns(plan):
-    pushed, columns = re.search(r"trade_legs.parquet\]\nPushedFilters: (.*)\nReadSchema: (.*)", plan("worthless_option_losses")).groups()
+    pushed, columns = re.search(
+        r"trade_legs.parquet\]\nPushedFilters: (.*)\nReadSchema: (.*)", plan("worthless_option_losses")
+    ).groups()
     assert "StringContains(asset_category,Options)" in pushed
     assert not re.search("symbol|price|fee|basis|sent_at", columns)
 

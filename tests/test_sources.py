@@ -23,7 +23,9 @@ ROWS = "statement_id bigint, value string"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path), schema=ROWS).replace_all(frame(spark, ROWS, [(1, "a"), (1, "b"), (2, "c"), (3, "d")]))
+    return Table(spark, str(tmp_path), schema=ROWS).replace_all(
+        frame(spark, ROWS, [(1, "a"), (1, "b"), (2, "c"), (3, "d")])
+    )
 
 
 def test_replacing_keys_leaves_the_others_alone(spark, table):
@@ -35,7 +37,9 @@ def test_replacing_keys_leaves_the_others_alone(spark, table):
 
 
 def test_a_failed_write_leaves_the_earlier_rows(spark, table):
-    failing = spark.range(0, 100, 1, 4).selectExpr("id AS statement_id", "if(id = 99, raise_error('stop'), 'x') AS value")
+    failing = spark.range(0, 100, 1, 4).selectExpr(
+        "id AS statement_id", "if(id = 99, raise_error('stop'), 'x') AS value"
+    )
     with pytest.raises(SparkRuntimeException):
         table.replace(failing, tag="attempt")
     assert table.read().count() == 4
@@ -43,7 +47,9 @@ def test_a_failed_write_leaves_the_earlier_rows(spark, table):
 
 
 def test_files_without_a_success_marker_are_ignored(spark, table):
-    unfinished = frame(spark, ROWS, [(9, "half")]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unfinished = frame(spark, ROWS, [(9, "half")]).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    )
     unfinished.parquet(f"{table.path}/000002-full")
     assert table.read().count() == 4
     assert table.replace(frame(spark, ROWS, [(5, "e")])).read().count() == 5
@@ -78,7 +84,8 @@ def test_uploads_are_laid_out_byte_for_byte(spark, awkward_dir, tmp_path):
     files = read_table(spark, awkward_dir, "statement_files")
     folder = Path(write_statement_folder(files, str(tmp_path / "my uploads ü")))
     assert {path.name: path.read_bytes() for path in folder.glob("*.csv")} == {
-        f"statement-{row.statement_id}-upload-{row.file_id}.csv": (row.file_text or "").encode() for row in files.collect()
+        f"statement-{row.statement_id}-upload-{row.file_id}.csv": (row.file_text or "").encode()
+        for row in files.collect()
     }
     assert StatementFolder(spark, str(folder)).uploads().count() == files.count()
 
@@ -105,7 +112,9 @@ def test_files_of_any_name_are_statements_of_their_own(spark, tmp_path):
 
 def test_rates_are_read_from_long_and_wide_files(spark, tmp_path):
     (tmp_path / "wide.csv").write_text("Date, USD,JPY,\n2020-01-03,1.5,N/A,\n2020-01-02,1.25,120,\n")
-    (tmp_path / "long.csv").write_text("currency,rate_date,rate\nUSD,2020-01-03,1.5\nUSD,2020-01-02,1.25\nJPY,2020-01-02,120\n")
+    (tmp_path / "long.csv").write_text(
+        "currency,rate_date,rate\nUSD,2020-01-03,1.5\nUSD,2020-01-02,1.25\nJPY,2020-01-02,120\n"
+    )
     expected = [("JPY", date(2020, 1, 2), 120), ("USD", date(2020, 1, 2), 1.25), ("USD", date(2020, 1, 3), 1.5)]
     assert tuples(read_rates(spark, str(tmp_path / "wide.csv"))) == expected
     assert tuples(read_rates(spark, str(tmp_path / "long.csv"))) == expected

@@ -141,7 +141,11 @@ def test_dividends_and_withholding(payouts):
 
 def test_interest(reports):
     interest = by_variant(reports.interest())
-    assert interest["plain"] == [(False, "EUR", 0, -3, 0, -3), (False, "USD", 15, -7, 10, -4), (True, "Sum", 15, -10, 10, -7)]
+    assert interest["plain"] == [
+        (False, "EUR", 0, -3, 0, -3),
+        (False, "USD", 15, -7, 10, -4),
+        (True, "Sum", 15, -10, 10, -7),
+    ]
     assert interest["no interest"] == []
 
 
