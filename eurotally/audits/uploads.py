@@ -8,7 +8,7 @@ from eurotally.functions.cells import first_cell, is_malformed, split_cells
 from eurotally.functions.text import is_one_of, literal, matches
 from eurotally.operators.grouping import summarize
 from eurotally.operators.ordered import highest, in_order
-from eurotally.sources.statement_folder import UPLOAD_RANK, file_lines
+from eurotally.sources.statement_folder import UPLOAD_KEY, UPLOAD_RANK, file_lines
 from eurotally.vocabulary import LAST_SUPPORTED_YEAR, LEDGER_SECTIONS, SECTION_FIELDS
 
 # The section that describes the statement itself, in records of a field name and a field value.
@@ -28,7 +28,7 @@ def check_uploads(uploads: DataFrame, lines: DataFrame, last_year: int = LAST_SU
     missing = f"transform(array_except(CASE section {needed} END, cells), field -> concat(section, ':', field))"
     files = summarize(
         _telling_lines(lines),
-        ["file_id"],
+        UPLOAD_KEY,
         "bool_or(malformed) AS malformed",
         f"count_if({is_one_of('section', LEDGER_SECTIONS)}) AS ledger_sections",
         f"sort_array(flatten(collect_list({missing}))) AS missing_fields",
@@ -39,7 +39,7 @@ def check_uploads(uploads: DataFrame, lines: DataFrame, last_year: int = LAST_SU
         f"int(array_position(title_header, '{field}')) - 1" for field in ("Field Name", "Field Value")
     )
     dated = files.selectExpr("*", f"right(get(try_element_at(period_records, {name_place}), {value_place}), 4) AS year")
-    checked = uploads.join(dated, "file_id", "left").selectExpr(
+    checked = uploads.join(dated, UPLOAD_KEY, "left").selectExpr(
         "*", f"CASE WHEN {matches('year', '[0-9]{4}')} THEN int(year) END AS period_year"
     )
     return checked.selectExpr(
@@ -95,6 +95,6 @@ def _telling_lines(lines: DataFrame) -> DataFrame:
         .selectExpr("*", f"explode(if(section = '{_TITLE_SECTION}', {places}, array(0))) AS period_place")
     )
     firsts = summarize(
-        placed, ["file_id", "section", "malformed", "period_place"], "min_by(line_text, line_no) AS text"
+        placed, [*UPLOAD_KEY, "section", "malformed", "period_place"], "min_by(line_text, line_no) AS text"
     )
     return firsts.selectExpr("*", f"if(section IS NULL, NULL, {split_cells('text')}) AS cells")

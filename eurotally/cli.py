@@ -51,7 +51,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:
-    Table(spark, options.table, options.key).read().show(truncate=False)
+    Table(spark, options.table).read().show(truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -79,8 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--keep-in", help="folder for the tables that the query writes on the way")
     query.set_defaults(run=_query)
 
-    show = commands.add_parser("show", help="show the first rows of an output table")
+    show = commands.add_parser("show", help="show the first rows of a Parquet output table")
     show.add_argument("table", help="folder of the table")
-    show.add_argument("--key", nargs="+", default=["statement_id"], help="columns by which its rows are replaced")
     show.set_defaults(run=_show)
     return parser

@@ -31,12 +31,12 @@ def run_tax_year(
     """Turn each statement's latest file in ``input_dir`` into ledgers, reports and a tax form.
 
     Every output is a table in ``output_dir`` and replaces that of an earlier run. A run that was
-    stopped resumes if started with the same ``run_id``: the tables it had finished, the parsed
-    statements among them, are not computed again.
+    stopped resumes if started with the same ``run_id`` and switch: the tables it had finished, the
+    parsed statements among them, are not computed again. New input needs a new ``run_id``, or none.
 
     Returns one row per statement with its upload, status, row counts and five form lines.
     """
-    output = _Output(spark, output_dir, run_id)
+    output = _Output(spark, output_dir, f"{run_id}-with-cfd" if run_id and include_cfd else run_id)
     folder = StatementFolder(spark, input_dir)
     uploads = output.write("latest_uploads", lambda: latest_uploads(folder.uploads()))
 
@@ -91,7 +91,7 @@ class _Output:
 
     def write(self, name: str, rows: Callable[[], DataFrame], schema: str | None = None) -> DataFrame:
         table = Table(self.spark, f"{self._folder}/{name}", schema=schema)
-        if not table.has(self._run_id):
+        if not table.is_at(self._run_id):
             table.replace_all(rows(), self._run_id)
         self.written[name] = table.read()
         return self.written[name]

@@ -20,15 +20,20 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names in the folder; none if it doesn't exist."""
-        if not self._file_system.exists(self._path):
-            return []
-        entries = self._file_system.listStatus(self._path)
-        return [entries[index].getPath().getName() for index in range(len(entries))]
+        return [entry.getPath().getName() for entry in self._entries()]
+
+    def empty_files(self) -> list[tuple[str, int]]:
+        """The name and modification time, in milliseconds, of each file of zero bytes. Spark's readers skip these."""
+        empty = (entry for entry in self._entries() if entry.getLen() == 0 and entry.isFile())
+        return [(entry.getPath().getName(), entry.getModificationTime()) for entry in empty]
 
     def has(self, name: str) -> bool:
         """Whether the relative path ``name`` exists."""
         return self._file_system.exists(self._path.suffix(f"/{name}"))
 
+    def _entries(self) -> list:
+        return list(self._file_system.listStatus(self._path)) if self._file_system.exists(self._path) else []
+
 
 class ScratchFolder(Folder):
     """A new folder with a unique name under ``parent``. It is removed when the application ends."""

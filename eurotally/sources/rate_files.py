@@ -4,16 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eurotally.operators.grouping import summarize
+
 
 def read_rates(spark: SparkSession, path: str) -> DataFrame:
     """Read ``currency``, ``rate_date`` and ``rate``, in units per EUR, from Parquet or a ``.csv`` file.
 
     The file has either those columns or, as central banks publish their history, a date followed
-    by one column per currency. A cell that is no number, such as 'N/A', is no quote.
+    by one column per currency. A cell that is no number, such as 'N/A', is no quote. Two different
+    rates for one currency and day are an error.
     """
     rows = spark.read.csv(path, header=True) if path.lower().endswith(".csv") else spark.read.parquet(path)
     if "currency" not in rows.columns:
         currencies = [name.strip().upper() for name in rows.columns[1:]]
         rows = rows.toDF("rate_date", *currencies).unpivot("rate_date", None, "currency", "rate")
     typed = rows.selectExpr("currency", "CAST(rate_date AS date) AS rate_date", "try_cast(rate AS double) AS rate")
-    return typed.dropna().distinct()
+    conflict = "raise_error(concat('Conflicting rates for ', currency, ' on ', rate_date))"
+    return summarize(
+        typed.dropna(), ["currency", "rate_date"], f"if(min(rate) = max(rate), min(rate), {conflict}) AS rate"
+    )

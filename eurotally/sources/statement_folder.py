@@ -2,8 +2,7 @@
 
 A file named ``statement-<statement_id>-upload-<file_id>.csv`` carries its ids. Any other file is
 a statement of its own, and both ids are a hash of its name. An optional Parquet table
-``_uploads/register`` says when each file was uploaded; without it, modification times do, and
-files of zero bytes go unseen.
+``_uploads/register`` says when each file was uploaded; without it, modification times do.
 """
 
 from __future__ import annotations
@@ -26,11 +25,14 @@ from eurotally.sources.scratch import stage
 
 WHOLE_FILE_BYTES = 16 * 2**20
 
+UPLOAD_KEY = ["statement_id", "file_id"]
 # Of several uploads of one statement, the greatest by these columns holds.
 UPLOAD_RANK = ("uploaded_at", "file_id")
 
 _REGISTER = "_uploads/register"
 _FILE_NAME = r"\Astatement-(-?[0-9]+)-upload-(-?[0-9]+)\.csv\z"
+# A scan gives file names percent-encoded.
+_SCANNED_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
 
 class StatementFolder:
@@ -43,11 +45,16 @@ class StatementFolder:
         self._files = spark.read.format("binaryFile").load(path)
 
     def uploads(self) -> DataFrame:
-        """``file_id``, ``statement_id`` and ``uploaded_at`` of every upload."""
-        if Folder(self._spark, self._path).has(_REGISTER):
-            schema = "file_id bigint, statement_id bigint, uploaded_at timestamp_ntz"
+        """``file_id``, ``statement_id``, ``file_name`` and ``uploaded_at`` of every upload, empty ones included."""
+        folder = Folder(self._spark, self._path)
+        if folder.has(_REGISTER):
+            schema = "file_id bigint, statement_id bigint, file_name string, uploaded_at timestamp_ntz"
             return self._spark.read.schema(schema).parquet(f"{self._path}/{_REGISTER}")
-        return self._files.selectExpr(*_ids(), "CAST(modificationTime AS timestamp_ntz) AS uploaded_at")
+        files = self._files.selectExpr(f"{_SCANNED_NAME} AS file_name", "unix_millis(modificationTime) AS modified")
+        if empty := [file for file in folder.empty_files() if not file[0].startswith(("_", "."))]:
+            files = files.unionByName(self._spark.createDataFrame(empty, files.columns))
+        uploaded_at = "timestampadd(MILLISECOND, modified, timestamp_ntz'1970-01-01') AS uploaded_at"
+        return files.selectExpr(*_ids("file_name"), "file_name", uploaded_at)
 
     def latest_lines(self) -> DataFrame:
         """The ``lines`` of each statement's latest upload."""
@@ -59,7 +66,9 @@ class StatementFolder:
         texts = self._files.where(f"NOT {is_large}").selectExpr(*_ids(), "CAST(content AS string) AS file_text")
         if uploads is not None:
             # The scan packs files by size, the longest together; the join's shuffle evens that out.
-            texts = texts.repartition(shuffle_partitions(self._spark), "file_id").join(uploads, "file_id", "left_semi")
+            texts = texts.repartition(shuffle_partitions(self._spark), *UPLOAD_KEY).join(
+                uploads, UPLOAD_KEY, "left_semi"
+            )
         if self._files.where(is_large).isEmpty():
             return file_lines(texts)
         pieces = (
@@ -73,13 +82,13 @@ class StatementFolder:
                 "monotonically_increasing_id() AS place",
             )
         )
-        wanted = pieces if uploads is None else pieces.join(uploads, "file_id", "left_semi")
+        wanted = pieces if uploads is None else pieces.join(uploads, UPLOAD_KEY, "left_semi")
         return file_lines(texts).unionByName(_number_across_splits(stage(wanted, "large-files")))
 
 
 def latest_uploads(uploads: DataFrame) -> DataFrame:
-    """``file_id`` and ``uploaded_at`` of each statement's latest upload, even if that one is broken."""
-    return latest_per_key(uploads.selectExpr("statement_id", *UPLOAD_RANK), ["statement_id"], UPLOAD_RANK)
+    """Each statement's latest upload, even if that one is broken, without its text."""
+    return latest_per_key(uploads.drop("file_text"), ["statement_id"], UPLOAD_RANK)
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -117,6 +126,7 @@ def write_statement_folder(files: DataFrame, path: str) -> str:
     named = files.selectExpr(
         "file_id",
         "statement_id",
+        "file_name",
         "uploaded_at",
         "concat('statement-', statement_id, '-upload-', file_id, '.csv') AS name",
         "coalesce(file_text, '') AS text",
@@ -125,10 +135,10 @@ def write_statement_folder(files: DataFrame, path: str) -> str:
     return path
 
 
-def _ids() -> list[str]:
+def _ids(file_name: str = _SCANNED_NAME) -> list[str]:
     return [
-        f"""coalesce(try_cast(regexp_extract(_metadata.file_name, {literal(_FILE_NAME)}, {group}) AS bigint),
-                     xxhash64(_metadata.file_name)) AS {column}"""
+        f"""coalesce(try_cast(regexp_extract({file_name}, {literal(_FILE_NAME)}, {group}) AS bigint),
+                     xxhash64({file_name})) AS {column}"""
         for column, group in (("file_id", 2), ("statement_id", 1))
     ]
 
@@ -140,7 +150,7 @@ def _number_across_splits(pieces: DataFrame) -> DataFrame:
     tells: counting an LF for every line overshoots by one byte if it has none.
     """
     numbered = (
-        OrderedRows(pieces, ("file_id",), ("place",), slices=("split",))
+        OrderedRows(pieces, tuple(UPLOAD_KEY), ("place",), slices=("split",))
         .running(line_no=total("1"), bytes_read=total("octet_length(value) + 1"))
         .backwards()
         .running(lines_left=total("1"))

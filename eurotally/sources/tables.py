@@ -1,8 +1,9 @@
 """Output tables that a failed or repeated job cannot damage.
 
-A table is a folder with one subfolder per write: ``000001-full``, ``000002-delta``, and so on. A
-write counts once Spark has put its ``_SUCCESS`` marker there, so readers see all of it or none.
-Nothing is overwritten or removed. A table has one writer at a time.
+A table is a folder with one subfolder per write: ``000001-full``, ``000002-delta.statement_id``,
+and so on, where a delta names the key by which it replaces rows. A write counts once Spark has put
+its ``_SUCCESS`` marker there, so readers see all of it or none. Nothing is overwritten or removed.
+A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -19,16 +20,16 @@ from eurotally.operators.latest import latest_per_key, outranking
 from eurotally.operators.lookup import KeySet
 from eurotally.sources.files import Folder
 
-_VERSION_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>full|delta)(?:-(?P<tag>[\w.-]+))?")
+_VERSION_NAME = re.compile(r"(?P<number>\d+)-(?:full|delta\.(?P<key>[\w.]+))(?:-(?P<tag>[\w.-]+))?")
 _DELTA_FIELDS = [StructField("_version", IntegerType()), StructField("_removed", BooleanType())]
 _MAX_DELTAS = 64
 
 
 class _Version(NamedTuple):
     number: int
-    is_full: bool
-    tag: str | None
     name: str
+    delta_key: str | None
+    tag: str | None
 
 
 class Table:
@@ -38,6 +39,7 @@ class Table:
         key: The unit of replacement. A key may have one row or many, such as a whole statement.
         schema: DDL that every write is cast to. Without it, the table has the schema written.
         partition_by: Columns whose values get folders of their own, so that one can be read alone.
+        file_format: With ``options``, how the files are written and read.
     """
 
     def __init__(
@@ -46,6 +48,7 @@ class Table:
         path: str,
         key: Sequence[str] = ("statement_id",),
         schema: str | None = None,
+        *,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
@@ -65,9 +68,13 @@ class Table:
         return bool(self._complete_versions())
 
     def has(self, tag: str | None) -> bool:
-        """Whether a write with this tag has completed. Such a write is never repeated."""
+        """Whether a write with this tag has completed."""
         return tag is not None and any(version.tag == tag for version in self._complete_versions())
 
+    def is_at(self, tag: str | None) -> bool:
+        """Whether the newest complete write has this tag."""
+        return tag is not None and any(version.tag == tag for version in self._complete_versions()[-1:])
+
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or none before the first write. Later writes don't change the returned frame.
 
@@ -82,34 +89,32 @@ class Table:
         if not deltas:
             return rows
         changes = self._load(deltas, StructType([*rows.schema, *_DELTA_FIELDS]), wanted)
-        written = rows.selectExpr("*", f"{base.number} AS _version").unionByName(
-            changes.where("NOT _removed").drop("_removed")
-        )
-        rewritten = changes.select(*self.key, "_version").distinct()
-        outdated = [f"old.{column} = new.{column}" for column in self.key] + ["old._version < new._version"]
-        current = written.alias("old").join(rewritten.alias("new"), F.expr(" AND ".join(outdated)), "left_anti")
-        return current.drop("_version")
+        return _apply_changes(rows, changes, deltas[0].delta_key.split("."))
 
     def replace_all(self, rows: DataFrame, tag: str | None = None) -> Table:
         """Make ``rows`` the whole table."""
-        if not self.has(tag):
-            self._write(self._conform(rows), "full", tag, self._partition_by)
+        self._write(self._conform(rows), "full", tag, self._partition_by)
         return self
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None, tag: str | None = None) -> Table:
         """Put ``rows`` in the place of the stored rows with the same keys; write nothing else.
 
-        Keys listed in ``keys`` lose their stored rows even where ``rows`` has none for them.
+        Keys listed in ``keys`` lose their stored rows even where ``rows`` has none for them. If a
+        write with this ``tag`` has completed before, nothing happens.
         """
         if not self.exists():
             return self.replace_all(rows, tag)
-        if not self.has(tag):
-            changes = self._conform(rows).selectExpr("*", "false AS _removed")
-            if keys is not None:
-                removals = keys.selectExpr(*self.key, "true AS _removed")
-                changes = changes.unionByName(removals, allowMissingColumns=True)
-            self._write(changes.selectExpr("*", f"{self._next_number()} AS _version"), "delta", tag)
-        return self.compact() if len(self._current_versions()) > _MAX_DELTAS else self
+        if self.has(tag):
+            return self
+        _, *deltas = self._current_versions()
+        delta_key = ".".join(self.key)
+        if len(deltas) >= _MAX_DELTAS or any(delta.delta_key != delta_key for delta in deltas):
+            self.compact()
+        changes = self._conform(rows).selectExpr("*", "false AS _removed")
+        if keys is not None:
+            changes = changes.unionByName(keys.selectExpr(*self.key, "true AS _removed"), allowMissingColumns=True)
+        self._write(changes.selectExpr("*", f"{self._next_number()} AS _version"), f"delta.{delta_key}", tag)
+        return self
 
     def newer(self, rows: DataFrame, rank: Sequence[str]) -> DataFrame:
         """Per key, the one of ``rows`` that is greatest by ``rank``, if it beats the stored row."""
@@ -121,7 +126,7 @@ class Table:
         return self if self.has(tag) else self.replace(self.newer(rows, rank), tag=tag)
 
     def compact(self) -> Table:
-        """Fold all deltas into one full write, so that reading needs no join."""
+        """Fold all deltas into one full write, so that reading needs no join. Happens by itself after 64."""
         return self.replace_all(self.read())
 
     def superseded(self) -> list[str]:
@@ -138,9 +143,9 @@ class Table:
         )
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None, partition_by: Sequence[str] = ()) -> None:
-        name = "-".join([f"{self._next_number():06d}", kind, *([] if tag is None else [tag])])
+        name = f"{self._next_number():06d}-{kind}" + ("" if tag is None else f"-{tag}")
         if not _VERSION_NAME.fullmatch(name):
-            raise ValueError(f"A tag holds only letters, digits, '_', '.' and '-', not {tag!r}.")
+            raise ValueError(f"A tag or run id holds only letters, digits, '_', '.' and '-', not {tag!r}.")
         options = {**self._options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         rows.write.save(f"{self.path}/{name}", self._format, partitionBy=list(partition_by) or None, **options)
 
@@ -151,8 +156,7 @@ class Table:
 
     def _versions(self) -> list[_Version]:
         found = filter(None, map(_VERSION_NAME.fullmatch, self._folder.names()))
-        versions = (_Version(int(name["number"]), name["kind"] == "full", name["tag"], name[0]) for name in found)
-        return sorted(versions, key=lambda version: version.number)
+        return sorted(_Version(int(name["number"]), name[0], name["key"], name["tag"]) for name in found)
 
     def _next_number(self) -> int:
         return max((version.number for version in self._versions()), default=0) + 1
@@ -167,8 +171,17 @@ class Table:
         return complete
 
     def _current_versions(self) -> list[_Version]:
+        """The newest full write and the deltas after it."""
         versions = self._complete_versions()
-        full = [index for index, version in enumerate(versions) if version.is_full]
+        full = [index for index, version in enumerate(versions) if version.delta_key is None]
         if not full:
             raise FileNotFoundError(f"No table has been written to {self.path}.")
         return versions[full[-1] :]
+
+
+def _apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows ever written, less those whose key a later delta mentions."""
+    written = rows.selectExpr("*", "0 AS _version").unionByName(changes.where("NOT _removed").drop("_removed"))
+    mentions = changes.select(*key, "_version").distinct()
+    outdated = " AND ".join([*(f"old.{column} = new.{column}" for column in key), "old._version < new._version"])
+    return written.alias("old").join(mentions.alias("new"), F.expr(outdated), "left_anti").drop("_version")

@@ -70,12 +70,12 @@ def test_a_stopped_tax_run_resumes_and_writes_every_table_once(spark, tmp_path):
     assert {name: tables[name].where("is_total").count() for name in total_rows} == total_rows
 
 
-def test_the_command_line_runs_the_year_with_cfds(spark, tmp_path, capsys):
+def test_the_command_line_does_not_resume_a_run_whose_switch_has_changed(spark, tmp_path, capsys):
     (tmp_path / "rates.csv").write_text("Date,USD\n2020-01-02,1.25\n2020-01-03,1\n2020-01-06,1.75\n2020-01-07,2\n")
     source, output = statement_folder(tmp_path / "in", {1: STATEMENT}), tmp_path / "out"
-    main(
-        ["tax-run", f"--input={source}", f"--rates={tmp_path}/rates.csv", f"--output={output}", "--include-cfd"], spark
-    )
+    command = ["tax-run", f"--input={source}", f"--rates={tmp_path}/rates.csv", f"--output={output}", "--run-id=2020"]
+    main(command, spark)
+    main([*command, "--include-cfd"], spark)
     main(["show", f"{output}/tax_form"], spark)
     printed = capsys.readouterr().out
     assert all(f"{name}|{value:.1f}" in printed for name, value in FORM_WITH_CFD.items())
@@ -195,5 +195,5 @@ def test_a_restatement_rewrites_the_corrected_statements_only(spark, awkward, tm
     forms = FeedForms(awkward.table("trade_legs"), awkward.table("cash_entries"), awkward.rates, str(tmp_path))
     stored = forms.store_all().table.read().count()
     forms.restate(forms.recompute(awkward.table("trade_corrections").where("statement_id = 1")))
-    assert tuples(spark.read.parquet(f"{forms.table.path}/000002-delta"), "statement_id") == [(1,)]
+    assert tuples(spark.read.parquet(f"{forms.table.path}/000002-delta.statement_id"), "statement_id") == [(1,)]
     assert forms.table.read().count() == stored > 1

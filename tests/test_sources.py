@@ -36,6 +36,18 @@ def test_replacing_keys_leaves_the_others_alone(spark, table):
     assert before.count() == 4
 
 
+def test_a_reader_need_not_know_the_key_and_a_writer_may_change_it(spark, table):
+    Table(spark, table.path, ["statement_id", "value"]).replace(frame(spark, ROWS, [(1, "x")]))
+    assert tuples(table.read()) == [(1, "a"), (1, "b"), (1, "x"), (2, "c"), (3, "d")]
+    assert tuples(table.replace(frame(spark, ROWS, [(2, "y")])).read()) == [
+        (1, "a"),
+        (1, "b"),
+        (1, "x"),
+        (2, "y"),
+        (3, "d"),
+    ]
+
+
 def test_a_failed_write_leaves_the_earlier_rows(spark, table):
     failing = spark.range(0, 100, 1, 4).selectExpr(
         "id AS statement_id", "if(id = 99, raise_error('stop'), 'x') AS value"
@@ -70,7 +82,7 @@ def test_a_tag_cannot_leave_the_folder(spark, table):
 def test_compaction_keeps_the_rows_and_removes_nothing(spark, table):
     rows = tuples(table.replace(frame(spark, ROWS, [(2, "x")])).read())
     assert tuples(table.compact().read()) == rows
-    assert [Path(path).name for path in table.superseded()] == ["000001-full", "000002-delta"]
+    assert [Path(path).name for path in table.superseded()] == ["000001-full", "000002-delta.statement_id"]
     assert all(os.path.isdir(path) for path in table.superseded())
 
 
@@ -100,16 +112,32 @@ def test_a_large_file_is_read_in_splits_with_the_same_line_numbers(spark, awkwar
 
 
 def test_files_of_any_name_are_statements_of_their_own(spark, tmp_path):
-    for age, name in enumerate(["mine 2020.csv", "hers.csv", "statement-7-upload-1.csv", "statement-7-upload-2.csv"]):
+    for age, name in enumerate(["mine 2020 + 5%.csv", "theirs.csv", "statement-7-upload-1.csv", "statement-7-upload-2.csv"]):
         (tmp_path / name).write_text(STATEMENT)
         os.utime(tmp_path / name, (0, 1_000_000 - age))
     folder = StatementFolder(spark, str(tmp_path))
     latest = latest_uploads(folder.uploads())
-    assert latest.count() == 3
+    assert tuples(latest, "file_name") == [("mine 2020 + 5%.csv",), ("statement-7-upload-1.csv",), ("theirs.csv",)]
     assert tuples(latest.where("statement_id = 7"), "file_id") == [(1,)]
     assert folder.lines(latest).count() == 3 * len(STATEMENT.splitlines())
 
 
+def test_uploads_may_be_numbered_per_statement_and_an_empty_file_counts(spark, tmp_path):
+    uploads = {(1, 1): STATEMENT, (2, 1): STATEMENT, (2, 2): "only line", (3, 1): STATEMENT, (3, 2): ""}
+    for (statement_id, number), text in uploads.items():
+        (tmp_path / f"statement-{statement_id}-upload-{number}.csv").write_text(text)
+    (tmp_path / "_SUCCESS").touch()
+    folder = StatementFolder(spark, str(tmp_path))
+    assert tuples(latest_uploads(folder.uploads()), "statement_id", "file_id") == [(1, 1), (2, 2), (3, 2)]
+    assert tuples(folder.latest_lines().groupBy("statement_id").count()) == [(1, len(STATEMENT.splitlines())), (2, 1)]
+
+
+def test_conflicting_rates_are_refused(spark, tmp_path):
+    (tmp_path / "rates.csv").write_text("Date,USD\n2020-01-02,1.5\n2020-01-02,1.6\n")
+    with pytest.raises(SparkRuntimeException, match="USD on 2020-01-02"):
+        read_rates(spark, str(tmp_path / "rates.csv")).collect()
+
+
 def test_rates_are_read_from_long_and_wide_files(spark, tmp_path):
     (tmp_path / "wide.csv").write_text("Date, USD,JPY,\n2020-01-03,1.5,N/A,\n2020-01-02,1.25,120,\n")
     (tmp_path / "long.csv").write_text(
