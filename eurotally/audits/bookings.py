@@ -9,7 +9,7 @@ from eurotally.functions.text import is_one_of
 from eurotally.ledgers.cash import AMOUNT_COLUMNS, IS_DIVIDEND
 from eurotally.ledgers.trades import unique_legs
 from eurotally.operators.grouping import summarize
-from eurotally.operators.ordered import has_large_group, highest, in_order, total
+from eurotally.operators.ordered import LargeGroups, highest, total
 from eurotally.schemas import LEG_COLUMNS, LINE_KEY
 from eurotally.vocabulary import PAYOUT_SECTIONS
 
@@ -47,11 +47,12 @@ def match_reversals(feed: DataFrame) -> DataFrame:
         .dropna()
     )
     matched = (
-        in_order(entries.distinct(), alike, ["cash_date", "line_no"], split=has_large_group(entries, alike))
+        LargeGroups(entries, alike)
+        .in_order(entries.distinct(), alike, ["cash_date", "line_no"])
         .adding(f"(amount > 0) = ({IS_DIVIDEND}) AS is_original")
         .running(depth=total("if(is_original, 1, -1)"))
         .adding("if(is_original, depth, depth + 1) AS level")
-        .split_by("level")
+        .grouped_by(*alike, "level")
         .running(original=highest("if(is_original, struct(cash_date, line_no), NULL)"))
     )
     return matched.rows.where("NOT is_original").selectExpr(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from eurotally.functions.money import net
 from eurotally.ledgers.rates import DailyRates
 from eurotally.ledgers.trades import unique_legs
-from eurotally.operators.grouping import summarize
+from eurotally.operators.grouping import stack_rows, summarize
 from eurotally.operators.lookup import broadcast_if_small
 from eurotally.schemas import LINE_KEY
 from eurotally.vocabulary import BASE_CURRENCY, TRADES
@@ -60,10 +60,9 @@ def fill_accuracy(quotes: DataFrame) -> DataFrame:
 def method_sensitivity(legs: DataFrame, entries: DataFrame, rates: DailyRates) -> DataFrame:
     """Each section's income at daily rates, at the last quotes, and at the monthly means of the quotes."""
     shared = ["statement_id", "currency", "rate"]
-    rows = legs.selectExpr(
-        *shared, f"'{TRADES}' AS section", "date(trade_ts) AS day", "realized_pl AS amount"
-    ).unionByName(
-        entries.selectExpr(*shared, "section", "cash_date AS day", "amount")
+    rows = stack_rows(
+        legs.selectExpr(*shared, f"'{TRADES}' AS section", "date(trade_ts) AS day", "realized_pl AS amount"),
+        entries.selectExpr(*shared, "section", "cash_date AS day", "amount"),
     )
     means = summarize(rates.quotes, ["currency", "trunc(rate_date, 'month') AS month"], "avg(rate) AS monthly_mean")
     priced = (

@@ -10,8 +10,9 @@ from eurotally.functions.text import contains_any
 from eurotally.ledgers.trades import unique_legs
 from eurotally.operators.grouping import summarize
 from eurotally.operators.lookup import broadcast_if_small
-from eurotally.operators.ordered import has_large_group, highest, in_line_order, in_order, total
+from eurotally.operators.ordered import LargeGroups, highest, in_line_order, total
 from eurotally.reports.round_trips import CLASS_KEY, SEGMENT_KEY, derivative_legs, round_trips
+from eurotally.schemas import LINE_KEY
 from eurotally.vocabulary import DEFAULT_RULES, DERIVATIVE_CLASSES, OPTIONS, TaxRules
 
 
@@ -73,17 +74,16 @@ def unsupported_option_positions(feed: DataFrame) -> DataFrame:
     its start, less itself.
     """
     book = ["statement_id", "underlying"]
-    underlying = f"{underlying_of('symbol')} AS underlying"
-    options = feed.where(contains_any("asset_category", [OPTIONS.token])).dropna(
-        subset=["symbol", "quantity", "trade_ts"]
+    options = (
+        feed.where(contains_any("asset_category", [OPTIONS.token]))
+        .selectExpr(*LINE_KEY, "symbol", "trade_ts", "quantity", f"{underlying_of('symbol')} AS underlying")
+        .dropna()
     )
-    split = has_large_group(options, ["statement_id", underlying])
-    legs = unique_legs(options, "symbol", "trade_ts", "quantity")
-    held = in_order(legs, ["statement_id", "symbol"], ["trade_ts", "line_no"], split).running(held=total("quantity"))
+    large_books = LargeGroups(options, book)
+    legs = large_books.in_order(options.distinct(), [*book, "symbol"], ["trade_ts", "line_no"])
     positions = summarize(
-        held.rows,
-        ["statement_id", "symbol"],
-        underlying,
+        legs.running(held=total("quantity")).rows,
+        ["statement_id", "symbol", "underlying"],
         "min(trade_ts) AS opened_ts",
         "if(sum(quantity) = 0, max(trade_ts), NULL) AS closed_ts",
         "max(held) > 0 AS was_long",
@@ -91,7 +91,7 @@ def unsupported_option_positions(feed: DataFrame) -> DataFrame:
     ends = positions.selectExpr("*", "stack(2, false, opened_ts, true, closed_ts) AS (is_end, moment)").selectExpr(
         "*", "moment IS NULL AS is_never"
     )
-    swept = in_order(ends, book, ["is_never", "moment", "is_end", "symbol"], split).running(
+    swept = large_books.in_order(ends, book, ["is_never", "moment", "is_end", "symbol"]).running(
         started=total("int(NOT is_end)"), ended=total("int(is_end)")
     )
     counted = summarize(swept.rows, positions.columns, "sum(if(is_end, started, -ended)) - 1 AS overlapping")

@@ -6,6 +6,8 @@ from eurotally.functions.text import literal
 
 # A 'C' at the start of a trade code that no letter, digit or underscore follows.
 _CLOSING_CODE = r"\AC(?![\p{L}\p{N}_])"
+# The months as option symbols abbreviate them.
+_MONTHS = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
 
 
 def is_closing(code: str) -> str:
@@ -32,6 +34,14 @@ def underlying_of(symbol: str) -> str:
     return f"substring_index({symbol}, ' ', 1)"
 
 
+def expiry_of(symbol: str) -> str:
+    """The expiry date in an option symbol such as 'ZUVOX 17JAN20 45 P'; null if it has none."""
+    day, month, year = (
+        f"regexp_extract({symbol}, ' ([0-9]{{2}})([A-Z]{{3}})([0-9]{{2}}) ', {group})" for group in (1, 2, 3)
+    )
+    return f"try_cast(concat('20', {year}, '-', find_in_set({month}, '{_MONTHS}'), '-', {day}) AS date)"
+
+
 def described_symbol(description: str) -> str:
     """The symbol of a description shaped 'SYMBOL(ID) text', without spaces."""
     return f"replace(substring_index({description}, '(', 1), ' ')"

@@ -68,9 +68,8 @@ def read_exported_reports(spark: SparkSession, output_dir: str) -> DataFrame:
     """The four exported reports as one table. A key that a report doesn't have reads 'All'."""
 
     def read(name: str) -> DataFrame:
-        rows = _table(spark, output_dir, name).read().withColumnsRenamed(
-            {"realized_pl": "amount", "pl_eur": "amount_eur"}
-        )
+        stored = _table(spark, output_dir, name).read()
+        rows = stored.withColumnsRenamed({"realized_pl": "amount", "pl_eur": "amount_eur"})
         # CSV reads empty text as null, and no key is ever null.
         keys = (f"coalesce({key}, '') AS {key}" if key in rows.columns else f"'All' AS {key}" for key in PAYOUT_KEYS)
         measures = (column for column in rows.columns if column not in ("statement_id", *PAYOUT_KEYS))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from eurotally.ledgers.trades import unique_legs
 from eurotally.operators.latest import latest_per_key
 from eurotally.operators.lookup import KeySet
-from eurotally.operators.ordered import has_large_group, in_order, lowest, total
+from eurotally.operators.ordered import LargeGroups, lowest, total
 from eurotally.schemas import LEG_COLUMNS, LINE_KEY
 
 # Of a leg's versions, the greatest by these columns holds. An original has nulls and ranks lowest.
@@ -54,7 +54,8 @@ def version_history(legs: DataFrame, corrections: DataFrame) -> DataFrame:
     originals = unique_legs(KeySet(changes, LINE_KEY).pick(legs), *_TRACKED_COLUMNS)
     versions = original_versions(originals, _TRACKED_COLUMNS).unionByName(changes.distinct())
     history = (
-        in_order(versions, LINE_KEY, VERSION_RANK, split=has_large_group(changes, LINE_KEY))
+        LargeGroups(changes, LINE_KEY)
+        .in_order(versions, LINE_KEY, VERSION_RANK)
         .running(version=total("int(correction_id IS NOT NULL)"))
         .backwards()
         .running(valid_to=lowest("issued_at").before())

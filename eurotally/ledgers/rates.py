@@ -126,6 +126,5 @@ def as_unpublished_quotes(rates: DataFrame) -> DataFrame:
 
 def revised_rates(rates: DataFrame, bulletins: DataFrame) -> DataFrame:
     """A rate table with the latest quote of the ``bulletins`` for each currency and day put in."""
-    return latest_per_key(
-        as_unpublished_quotes(rates).unionByName(read_bulletins(bulletins).quotes), QUOTE_KEY, QUOTE_RANK
-    )
+    quotes = as_unpublished_quotes(rates).unionByName(read_bulletins(bulletins).quotes)
+    return latest_per_key(quotes, QUOTE_KEY, QUOTE_RANK)

@@ -8,7 +8,7 @@ from eurotally.functions.money import net, row_total
 from eurotally.ledgers.cash import IS_DIVIDEND, IS_WITHHOLDING
 from eurotally.operators.grouping import stack_rows, summarize
 from eurotally.operators.lookup import broadcast_if_small
-from eurotally.operators.ordered import has_large_group, in_order, total
+from eurotally.operators.ordered import LargeGroups, total
 from eurotally.sources.scratch import checkpoint
 
 # The columns of a leg that the signals need, beyond those that every ledger has.
@@ -37,10 +37,8 @@ def statement_signals(legs: DataFrame, entries: DataFrame, corrections: DataFram
         f"if({IS_DIVIDEND}, amount_eur, 0) AS dividends_eur",
         f"if({IS_WITHHOLDING}, -amount_eur, 0) AS withheld_eur",
     )
-    changes = corrections.select("statement_id", "correction_id").distinct().selectExpr(
-        "statement_id", "1 AS corrections"
-    )
-    rows = stack_rows(trading, cash, changes)
+    changes = corrections.select("statement_id", "correction_id").distinct()
+    rows = stack_rows(trading, cash, changes.selectExpr("statement_id", "1 AS corrections"))
     sums = summarize(rows, ["statement_id"], *(f"{net(name)} AS {name}" for name in rows.columns[1:]))
     return sums.selectExpr("statement_id", "legs", *(f"{signal} AS {name}" for name, signal in SIGNALS.items()))
 
@@ -73,7 +71,7 @@ def review_queue(signals: DataFrame, statements: DataFrame, accounts: DataFrame)
         f"round(sqrt({row_total(f'pow(asinh({name}_deviation), 2)' for name in SIGNALS)}), 6) AS score",
         f"greatest({largest}).name AS main_signal",
     ).selectExpr("*", "-score AS urgency")
-    ranked = in_order(scored, ["queue"], ["urgency", "statement_id"], split=has_large_group(placed, ["queue"]))
+    ranked = LargeGroups(placed, ["queue"]).in_order(scored, ["queue"], ["urgency", "statement_id"])
     return ranked.running(review_rank=total("1")).rows.selectExpr(
         "statement_id",
         "account_id",

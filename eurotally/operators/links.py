@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from eurotally.sources.scratch import checkpoint
+from eurotally.sources.scratch import checkpoint, stage
+
+# A checkpoint keeps the planner's size estimate, which every self-join squares; a table resets it.
+_PASSES_PER_TABLE = 8
 
 
 def resolve_roots(links: DataFrame) -> DataFrame:
@@ -16,32 +19,28 @@ def resolve_roots(links: DataFrame) -> DataFrame:
     """
     # `smallest` is the least node from `node` up to, but without, `target`.
     paths = links.selectExpr("node", "target", "node AS smallest", "if(node = target, node, NULL) AS root")
-    while True:
-        paths = checkpoint(_double(paths))
-        if paths.where("root IS NULL").isEmpty():
-            return paths.select("node", "root")
+    passes = 0
+    while not paths.where("root IS NULL").isEmpty():
+        passes += 1
+        paths = checkpoint(_double(paths)) if passes % _PASSES_PER_TABLE else stage(_double(paths), "paths")
+    return paths.select("node", "root")
 
 
 def _double(paths: DataFrame) -> DataFrame:
     """Append to each unresolved path the one that starts at its target.
 
     Where both halves have the same smallest node, that node was passed twice, so they hold a
-    whole cycle and it is the cycle's smallest. Resolved paths stay out of the join, which keeps
-    a popular root from becoming a hot key.
+    whole cycle and it is the cycle's smallest. A resolved path joins only itself, which keeps a
+    popular root from becoming a hot key.
     """
-    onward = paths.selectExpr(
-        "node AS target", "target AS next_target", "smallest AS next_smallest", "root AS next_root"
-    )
-    longer = (
-        paths.where("root IS NULL")
-        .join(onward, "target", "left")
-        .selectExpr(
-            "node",
-            "coalesce(next_target, target) AS target",
-            "least(smallest, next_smallest) AS smallest",
-            """CASE WHEN next_target IS NULL THEN target
-                    WHEN next_root IS NOT NULL THEN next_root
-                    WHEN smallest = next_smallest THEN smallest END AS root""",
-        )
+    step = paths.selectExpr("*", "if(root IS NULL, target, node) AS via")
+    onward = paths.selectExpr("node AS via", "struct(target, smallest, root) AS onward")
+    return step.join(onward, "via", "left").selectExpr(
+        "node",
+        "coalesce(onward.target, target) AS target",
+        "least(smallest, onward.smallest) AS smallest",
+        """CASE WHEN root IS NOT NULL THEN root
+                WHEN onward IS NULL THEN target
+                WHEN onward.root IS NOT NULL THEN onward.root
+                WHEN smallest = onward.smallest THEN smallest END AS root""",
     )
-    return paths.where("root IS NOT NULL").unionByName(longer).hint("rebalance")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from eurotally.operators.ordered import Fold, OrderedRows, highest, in_order, total
+from eurotally.operators.ordered import Fold, OrderedRows, highest, total
 
 
 def match_first_in_first_out(flows: OrderedRows, units: str, details: Sequence[str]) -> DataFrame:
@@ -22,15 +22,15 @@ def match_first_in_first_out(flows: OrderedRows, units: str, details: Sequence[s
     """
     totals = flows.running(units_in=_inflow(units), units_out=_inflow(f"-{units}"))
     stop = f"if({units} > 0, units_in, units_out)"
-    stretches = totals.rows.selectExpr(
-        *flows.keys,
+    stretches = totals.reordered(
+        ["start", "is_inflow"],
         f"{stop} - abs({units}) AS start",
         f"{stop} AS stop",
         f"{units} > 0 AS is_inflow",
         f"struct({', '.join(details)}) AS details",
     )
     flow = "struct(start, stop, details)"
-    current = in_order(stretches, flows.keys, ["start", "is_inflow"], split=bool(flows.slices)).running(
+    current = stretches.running(
         last_in=highest(f"if(is_inflow, {flow}, NULL)"), last_out=highest(f"if(is_inflow, NULL, {flow})")
     )
     return current.rows.where("last_in.stop > start AND last_out.stop > start").selectExpr(
@@ -46,9 +46,8 @@ def with_unmatched_units(flows: OrderedRows, units: str) -> DataFrame:
 
     That is the balance after the flow, less all that later flows the other way, within its own size.
     """
-    later = flows.running(balance=total(units)).backwards().running(
-        later_in=_inflow(units), later_out=_inflow(f"-{units}")
-    )
+    balances = flows.running(balance=total(units))
+    later = balances.backwards().running(later_in=_inflow(units), later_out=_inflow(f"-{units}"))
     return later.rows.selectExpr(
         *flows.rows.columns,
         f"""if({units} > 0, greatest(least(balance - later_out, {units}), 0),

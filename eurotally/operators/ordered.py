@@ -7,14 +7,16 @@ out from one summary row per slice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from eurotally.operators.grouping import summarize
+from eurotally.operators.grouping import stack_rows, summarize
+from eurotally.operators.lookup import KeySet
 from eurotally.session import shuffle_partitions
-from eurotally.sources.scratch import stage
+from eurotally.sources.scratch import checkpoint, stage
 
 # Lines form blocks of 2^12 and blocks form spans of 2^36 lines, so that neither many nor widely
 # spaced line numbers can crowd one task.
@@ -23,6 +25,7 @@ SPAN_BITS = 36
 
 MAX_GROUP_ROWS_SETTING = "spark.eurotally.maxGroupRows"
 _MAX_GROUP_ROWS = 100_000
+_RANGES_PER_TASK = 4
 
 _COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
 
@@ -59,85 +62,117 @@ def highest(value: str) -> Fold:
     return Fold("max", value)
 
 
-@dataclass(frozen=True)
-class OrderedRows:
-    """Rows grouped by non-null ``keys`` and ordered, without ties, by ``order``.
-
-    ``slices`` name columns, coarse to fine, that never decrease along that order.
-    """
+class Part(NamedTuple):
+    """Some whole groups. ``slices`` name columns, coarse to fine, that never decrease along a group's order."""
 
     rows: DataFrame
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
     slices: tuple[str, ...] = ()
+
+
+@dataclass(frozen=True)
+class OrderedRows:
+    """Rows grouped by non-null ``keys`` and ordered, without ties, by ``order``."""
+
+    parts: Sequence[Part]
+    keys: Sequence[str]
+    order: Sequence[str]
     descending: bool = False
 
+    @property
+    def rows(self) -> DataFrame:
+        """All rows with the columns added so far."""
+        return stack_rows(*(rows.drop(*slices) for rows, slices in self.parts))
+
     def running(self, **folds: Fold) -> OrderedRows:
         """Add a column per fold, taken from the start of the row's group."""
-        windows = [f"{self._window(fold)} AS {name}" for name, fold in folds.items()]
-        if not self.slices:
-            return self.adding(*windows)
-        # The join implies this filter for its right side alone. With it on both, they share their shuffles.
-        slice_key = [*self.keys, *self.slices]
-        rows = self.rows.where(" AND ".join(f"{column} IS NOT NULL" for column in slice_key))
-        carried = rows.selectExpr("*", *windows).join(self._earlier_slices(rows, folds), slice_key, "left")
-        combined = (
-            f"{_COMBINE[fold.function].format(f'{name}_earlier', name)} AS {name}" for name, fold in folds.items()
-        )
-        return replace(self, rows=carried.selectExpr(*self.rows.columns, *combined))
+        return self._each_part(lambda part: self._scan(part, self.order, folds))
 
     def adding(self, *columns: str) -> OrderedRows:
         """Add plain columns, written as in ``selectExpr``."""
-        return replace(self, rows=self.rows.selectExpr("*", *columns))
+        return self._each_part(lambda part: part.rows.selectExpr("*", *columns))
 
-    def split_by(self, *keys: str) -> OrderedRows:
-        """Divide each group further, keeping the order."""
-        return replace(self, keys=(*self.keys, *keys))
+    def grouped_by(self, *keys: str) -> OrderedRows:
+        """The same order within other groups, which must lie within the original ones."""
+        return replace(self, keys=keys)
 
     def backwards(self) -> OrderedRows:
-        """The same rows from last to first."""
+        """The same rows in the opposite direction."""
         return replace(self, descending=not self.descending)
 
-    def _window(self, fold: Fold) -> str:
-        order = ", ".join(f"{column} {'DESC' if self.descending else 'ASC'}" for column in self.order)
-        end = "1 PRECEDING" if fold.excludes_row else "CURRENT ROW"
-        return f"""{fold.aggregate()} OVER (
-            PARTITION BY {", ".join([*self.keys, *self.slices])} ORDER BY {order}
-            ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"""
+    def reordered(self, order: Sequence[str], *columns: str) -> OrderedRows:
+        """The same groups with just ``columns`` beside their keys, in another order. Small groups need no shuffle."""
+
+        def rearrange(part: Part) -> Part:
+            rows = part.rows.selectExpr(*self.keys, *columns)
+            return _in_ranges(rows, self.keys, order) if part.slices else Part(rows)
+
+        return OrderedRows([rearrange(part) for part in self.parts], self.keys, order)
 
-    def _earlier_slices(self, rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
-        """The folds over all earlier slices. A group of one slice, as most are, gives no row."""
-        slice_key = [*self.keys, *self.slices]
+    def _each_part(self, change: Callable[[Part], DataFrame]) -> OrderedRows:
+        return replace(self, parts=[Part(change(part), part.slices) for part in self.parts])
+
+    def _scan(self, part: Part, order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+        slice_key = [*self.keys, *part.slices]
+        windows = [f"{self._window(fold, slice_key, order)} AS {name}" for name, fold in folds.items()]
+        if not part.slices:
+            return part.rows.selectExpr("*", *windows)
+
+        # The join implies this filter for its right side alone. With it on both, they share their shuffles.
+        rows = part.rows.where(" AND ".join(f"{column} IS NOT NULL" for column in slice_key))
         summaries = summarize(rows, slice_key, *(f"{fold.aggregate()} AS {name}" for name, fold in folds.items()))
         earlier = {f"{name}_earlier": Fold(fold.function, name).before() for name, fold in folds.items()}
-        by_slice = replace(self, rows=summaries, order=self.slices[-1:], slices=self.slices[:-1])
-        carries_something = " OR ".join(f"{name} IS NOT NULL" for name in earlier)
-        return by_slice.running(**earlier).rows.where(carries_something).selectExpr(*slice_key, *earlier)
+        carries = (
+            self._scan(Part(summaries, part.slices[:-1]), part.slices[-1:], earlier)
+            .where(" OR ".join(f"{name} IS NOT NULL" for name in earlier))
+            .selectExpr(*slice_key, *earlier)
+        )
+        combined = (
+            _COMBINE[fold.function].format(f"{name}_earlier", name) + f" AS {name}" for name, fold in folds.items()
+        )
+        return rows.selectExpr("*", *windows).join(carries, slice_key, "left").selectExpr(*rows.columns, *combined)
+
+    def _window(self, fold: Fold, partition: Sequence[str], order: Sequence[str]) -> str:
+        direction = "DESC" if self.descending else "ASC"
+        return f"""{fold.aggregate()} OVER (
+            PARTITION BY {", ".join(partition)} ORDER BY {", ".join(f"{column} {direction}" for column in order)}
+            ROWS BETWEEN UNBOUNDED PRECEDING AND {"1 PRECEDING" if fold.excludes_row else "CURRENT ROW"})"""
+
+
+class LargeGroups:
+    """The groups of ``rows`` with more rows than ``spark.eurotally.maxGroupRows`` allows in one task."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(_MAX_GROUP_ROWS)))
+        large = checkpoint(summarize(rows, keys, "count(*) AS group_rows").where(f"group_rows > {limit}"))
+        self._keys = None if large.isEmpty() else KeySet(large, keys)
+
+    def in_order(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
+        """Order the measured rows, or any made from them in groups that lie within the measured ones."""
+        small = rows if self._keys is None else self._keys.omit(rows)
+        large = [] if self._keys is None else [_in_ranges(self._keys.pick(rows), keys, order)]
+        return OrderedRows([Part(small.repartition(*keys)), *large], keys, order)
+
+
+def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
+    """Order groups by any columns. The groups are measured, and only the large ones are sliced."""
+    return LargeGroups(rows, keys).in_order(rows, keys, order)
 
 
 def in_line_order(rows: DataFrame, keys: Sequence[str]) -> OrderedRows:
-    """Order groups by ``line_no``, which is unique in each and so yields bounded slices by itself."""
+    """Order groups by ``line_no``, which is unique in each and so yields bounded slices without measuring."""
     sliced = rows.selectExpr(
         "*", f"shiftright(line_no, {SPAN_BITS}) AS _span", f"shiftright(line_no, {BLOCK_BITS}) AS _block"
     )
-    return OrderedRows(sliced, tuple(keys), ("line_no",), slices=("_span", "_block"))
+    return OrderedRows([Part(sliced, ("_span", "_block"))], keys, ["line_no"])
 
 
-def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], split: bool | None = None) -> OrderedRows:
-    """Order groups by any columns.
+def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Part:
+    """Sampled ranges give even slices however the values bunch.
 
-    If a group is too large for one task, the rows are range-partitioned, which gives even slices
-    however the values bunch. They are staged, as the sampled ranges would differ on a retry.
-    Pass ``split`` where ``has_large_group`` has been asked already.
+    Staging fixes the ranges for all later readers, and the set number of partitions keeps adaptive
+    execution from merging them again where the rows compress well.
     """
-    if not (has_large_group(rows, keys) if split is None else split):
-        return OrderedRows(rows, tuple(keys), tuple(order))
-    sliced = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
-    staged = stage(sliced.selectExpr("*", "spark_partition_id() AS _slice"), "slices")
-    return OrderedRows(staged, tuple(keys), tuple(order), slices=("_slice",))
-
-
-def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether any group has more rows than ``spark.eurotally.maxGroupRows`` allows in one task."""
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(_MAX_GROUP_ROWS)))
-    return not summarize(rows, keys, "count(*) AS group_rows").where(f"group_rows > {limit}").isEmpty()
+    tasks = shuffle_partitions(rows.sparkSession)
+    ranges = rows.repartitionByRange(tasks * _RANGES_PER_TASK, *keys, *order)
+    staged = stage(ranges.selectExpr("*", "spark_partition_id() AS _range"), "ranges")
+    return Part(staged.repartition(tasks, *keys, "_range"), ("_range",))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from eurotally.functions.money import cash_flow, net, wide
 from eurotally.ledgers.trades import IS_STOCK
-from eurotally.operators.grouping import summarize
+from eurotally.operators.grouping import stack_rows, summarize
 from eurotally.operators.ordered import OrderedRows, in_order, lowest, total
 from eurotally.schemas import LINE_KEY
 from eurotally.sources.scratch import stage
@@ -82,15 +82,18 @@ def dividend_holdings(dividends: DataFrame, legs: DataFrame, statements: DataFra
     ``legs`` must come once each. They are netted per day first, so the calendar bounds the window.
     """
     day_key = ["account_id", "symbol", "cash_date"]
-    payments = with_account(dividends.where("symbol IS NOT NULL"), statements)
-    traded = with_account(legs.where(f"{IS_STOCK} AND trade_ts IS NOT NULL"), statements)
-    events = traded.selectExpr("account_id", "symbol", "date(trade_ts) AS cash_date", "quantity").unionByName(
-        payments.selectExpr(*day_key, "true AS is_payday"), allowMissingColumns=True
-    )
-    days = summarize(events, day_key, "sum(quantity) AS bought", "bool_or(is_payday) AS is_payday")
+    payments = dividends.where("symbol IS NOT NULL")
+    events = stack_rows(
+        legs.where(IS_STOCK).selectExpr("statement_id", "symbol", "date(trade_ts) AS cash_date", "quantity AS bought"),
+        payments.selectExpr("statement_id", "symbol", "cash_date", "true AS is_payday"),
+    ).where("cash_date IS NOT NULL")
+    netted = ("sum(bought) AS bought", "bool_or(is_payday) AS is_payday")
+    by_statement = summarize(events, ["statement_id", "symbol", "cash_date"], *netted)
+    days = summarize(with_account(by_statement, statements), day_key, *netted)
     earlier = """sum(bought) OVER (PARTITION BY account_id, symbol ORDER BY cash_date
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     held = days.selectExpr("*", f"{wide(f'coalesce({earlier}, 0)')} AS shares").where("is_payday")
-    return payments.join(held, day_key).selectExpr(
+    paid = with_account(payments, statements).join(held, day_key)
+    return paid.selectExpr(
         *LINE_KEY, *day_key, "shares", "try_divide(double(amount), double(shares)) AS amount_per_share"
     )

@@ -1,25 +1,23 @@
 """Option strategies: spreads, rolls and assignments, followed across statements and years.
 
 The tax form's round trips assume single short options that close within the year. Here a
-strategy is all option legs of one holder, underlying and currency from the first open contract
-until a day ends with none open, so a close and a reopening on one day are a roll. Stock legs on
-the day of an assignment or exercise are its delivery. A strategy is taxed on its net result, in
-the year in which it ends.
+strategy is all option positions of one holder, underlying and currency whose days overlap, so a
+close and a reopening on one day are a roll. A position that is never closed lasts until its
+expiry. Stock legs on the day of an assignment or exercise are the strategy's delivery. A strategy
+is taxed on its net result, in the year in which its last position is closed.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
-from eurotally.functions.money import cash_flow, net
-from eurotally.functions.securities import has_flag, underlying_of
+from eurotally.functions.money import cash_flow
+from eurotally.functions.securities import expiry_of, has_flag, underlying_of
 from eurotally.functions.text import contains_any, literal
 from eurotally.ledgers.trades import IS_STOCK
 from eurotally.operators.grouping import summarize
 from eurotally.operators.lookup import broadcast_if_small
-from eurotally.operators.ordered import highest, in_order, total
+from eurotally.operators.ordered import highest, in_order, lowest, total
 from eurotally.schemas import LINE_KEY
 from eurotally.sources.scratch import stage
 from eurotally.vocabulary import DEFAULT_RULES, TaxRules
@@ -27,12 +25,45 @@ from eurotally.vocabulary import DEFAULT_RULES, TaxRules
 STRATEGY_LINES = ("line_18", "line_19", "line_20", "line_22", "line_23", "line_25")
 
 _BOOK_KEY = ("holder", "underlying", "currency")
-
-_KIND = """CASE WHEN most_open = 1 AND NOT one_contract THEN 'roll'
+_STRATEGY_KEY = (*_BOOK_KEY, "strategy_no")
+
+# What is kept of a strategy's legs.
+_FACTS = {
+    "account_id": highest("account_id"),
+    "opened_on": lowest("day"),
+    "last_day": highest("day"),
+    "option_legs": total("int(NOT is_stock)"),
+    "stock_legs": total("int(is_stock)"),
+    "option_eur": total("if(is_stock, 0, coalesce(flow_eur, 0))"),
+    "stock_profit": total("if(is_stock, greatest(pl_eur, 0), 0)"),
+    "stock_loss": total("if(is_stock, least(pl_eur, 0), 0)"),
+    "still_open": total("opens"),
+    "open_before": lowest("open_in_book - opens"),
+    "open_at_most": highest("open_in_book"),
+    "has_long": highest("NOT is_stock AND held > 0"),
+    "has_short": highest("NOT is_stock AND held < 0"),
+    "is_assigned": highest("is_assigned"),
+    "is_covered": lowest("is_stock OR held >= 0 OR shares >= -held * multiplier"),
+    "all_expired": lowest("is_stock OR quantity > 0 OR is_expired"),
+}
+# The terms of an option symbol. A strategy has one of each if the least equals the greatest.
+_TERMS = {
+    "contract": "symbol",
+    "expiry": "split_part(symbol, ' ', 2)",
+    "strike": "split_part(symbol, ' ', 3)",
+    "right": "split_part(symbol, ' ', 4)",
+}
+_TERM_RANGES = {
+    f"{bound}_{name}": fold(f"if(is_stock, NULL, {term})")
+    for name, term in _TERMS.items()
+    for bound, fold in (("least", lowest), ("greatest", highest))
+}
+
+_KIND = """CASE WHEN open_at_most - open_before = 1 AND NOT one_contract THEN 'roll'
                 WHEN one_contract AND has_long AND has_short THEN 'reversal'
-                WHEN one_contract AND has_short AND put_or_call = 'C' AND is_covered THEN 'covered_call'
+                WHEN one_contract AND has_short AND least_right = 'C' AND is_covered THEN 'covered_call'
                 WHEN one_contract THEN concat(if(has_long, 'long_', 'short_'),
-                                              decode(put_or_call, 'P', 'put', 'C', 'call', 'option'))
+                                              decode(least_right, 'P', 'put', 'C', 'call', 'option'))
                 WHEN has_long AND has_short AND one_right THEN if(one_expiry, 'vertical_spread', 'calendar_spread')
                 WHEN has_long != has_short AND one_expiry AND NOT one_right THEN if(one_strike, 'straddle', 'strangle')
                 WHEN has_long != has_short AND one_right THEN 'ladder'
@@ -45,15 +76,15 @@ def option_strategies(
     """One row per strategy with its ``kind``, result and share of the form's lines.
 
     ``holder`` is the account, or the statement where that is unknown. ``deferred_eur`` is the
-    part of the result that flowed before the ``tax_year``, which is null while the strategy is
-    open. The option result goes to line 18 or 19 by the issuer's country, failing that by the
+    part of the result that flowed before the ``tax_year``, which is null while a closing leg is
+    missing. The option result goes to line 18 or 19 by the issuer's country, failing that by the
     symbol pattern, and if a loss also to line 22; bought options that all expired go to line 25
     instead. Deliveries go to lines 19, 20 and 23, like all stock results.
     """
     issuers = broadcast_if_small(instruments.selectExpr("symbol AS underlying", "issuer_country"))
     by_issuer = f"issuer_country = {literal(rules.domestic_country)}"
     judged = (
-        _strategies(_strategy_legs(legs, statements, rules), rules)
+        _summarize_strategies(_number_strategies(_book_legs(legs, statements, rules)))
         .join(issuers, "underlying", "left")
         .selectExpr(
             "*",
@@ -63,8 +94,7 @@ def option_strategies(
         .selectExpr("*", "if(is_closed, option_eur - line_25, 0) AS option_income")
     )
     return judged.selectExpr(
-        *_BOOK_KEY,
-        "strategy_no",
+        *_STRATEGY_KEY,
         "account_id",
         f"{_KIND} AS kind",
         "is_assigned",
@@ -95,12 +125,13 @@ def strategy_form_lines(strategies: DataFrame) -> DataFrame:
     )
 
 
-def _strategy_legs(legs: DataFrame, statements: DataFrame, rules: TaxRules) -> DataFrame:
-    """The option and delivery legs, each with the ``strategy_no`` within its book."""
+def _book_legs(legs: DataFrame, statements: DataFrame, rules: TaxRules) -> DataFrame:
+    """The option and stock legs that move a position, each with its book."""
     is_option = contains_any("asset_category", [rules.options.token])
-    moves = (
+    return (
         legs.where(f"({is_option} OR {IS_STOCK}) AND symbol IS NOT NULL AND quantity != 0")
         .join(statements.select("statement_id", "account_id"), "statement_id", "left")
+        .selectExpr("*", f"{rules.options.multiplier} AS multiplier")
         .selectExpr(
             "coalesce(concat('account ', account_id), concat('statement ', statement_id)) AS holder",
             f"{underlying_of('symbol')} AS underlying",
@@ -108,72 +139,60 @@ def _strategy_legs(legs: DataFrame, statements: DataFrame, rules: TaxRules) -> D
             f"NOT {is_option} AS is_stock",
             f"{is_option} AND ({has_flag('code', 'A')} OR {has_flag('code', 'Ex')}) AS is_assigned",
             f"{has_flag('code', 'Ep')} AS is_expired",
-            f"{cash_flow('price', 'quantity', 'coalesce(fee, 0)', str(rules.options.multiplier))} / rate AS flow_eur",
+            f"{cash_flow('price', 'quantity', 'coalesce(fee, 0)', 'multiplier')} / rate AS flow_eur",
             *LINE_KEY,
             "account_id",
             "currency",
             "symbol",
             "trade_ts",
             "quantity",
+            "multiplier",
             "pl_eur",
         )
     )
+
+
+def _number_strategies(legs: DataFrame) -> DataFrame:
+    """The option and delivery legs, each with the ``strategy_no`` within its book."""
     # A day's stock legs sort after its option legs, so that a delivery follows its assignment.
-    book = in_order(stage(moves, "strategy-legs"), _BOOK_KEY, ["day", "is_stock", "trade_ts", *LINE_KEY])
-    by_contract = book.split_by("is_stock", "symbol").running(held=total("quantity"))
+    books = in_order(stage(legs, "strategy-legs"), _BOOK_KEY, ["day", "is_stock", "trade_ts", *LINE_KEY])
+    next_event = f"coalesce(next_day, {expiry_of('symbol')}, date'9999-12-31')"
+    positions = (
+        books.grouped_by(*_BOOK_KEY, "is_stock", "symbol")
+        .backwards()
+        .running(next_day=lowest("day").before())
+        .backwards()
+        .running(held=total("quantity"))
+        .adding(
+            "if(is_stock, 0, int(held != 0) - int(held != quantity)) AS opens",
+            f"if(is_stock, NULL, if(held = 0, day, greatest(day, {next_event}))) AS held_until",
+        )
+    )
     numbered = (
-        replace(book, rows=by_contract.rows)
-        .adding("if(is_stock, 0, int(held != 0) - int(held != quantity)) AS opens")
+        positions.grouped_by(*_BOOK_KEY)
         .running(
-            open_contracts=total("opens"),
+            busy_until=highest("held_until").before(),
+            open_in_book=total("opens"),
             shares=total("if(is_stock, quantity, 0)"),
-            last_option_day=highest("if(is_stock, NULL, day)").before(),
             last_assignment=highest("if(is_assigned, day, NULL)"),
         )
-        .running(strategy_no=total("int(opens = 1 AND open_contracts = 1 AND NOT last_option_day <=> day)"))
+        .running(strategy_no=total("int(NOT is_stock AND coalesce(day > busy_until, true))"))
     )
     return numbered.rows.where("NOT is_stock OR day = last_assignment")
 
 
-def _strategies(legs: DataFrame, rules: TaxRules) -> DataFrame:
-    """Reduce legs to one row per strategy, by way of its calendar years."""
-    terms = {"contract": "symbol"} | {
-        name: f"split_part(symbol, ' ', {place})" for place, name in enumerate(("expiry", "strike", "right"), start=2)
-    }
-    folds = {
-        "account_id": ("max", "account_id"),
-        "opened_on": ("min", "day"),
-        "last_day": ("max", "day"),
-        "is_assigned": ("max", "is_assigned"),
-        "option_legs": ("sum", "int(NOT is_stock)"),
-        "stock_legs": ("sum", "int(is_stock)"),
-        "still_open": ("sum", "opens"),
-        "most_open": ("max", "open_contracts"),
-        "has_long": ("max", "NOT is_stock AND held > 0"),
-        "has_short": ("max", "NOT is_stock AND held < 0"),
-        "is_covered": ("min", f"is_stock OR held >= 0 OR shares >= -held * {rules.options.multiplier}"),
-        "all_expired": ("min", "is_stock OR quantity > 0 OR is_expired"),
-        "stock_profit": ("sum", "if(is_stock, greatest(pl_eur, 0), 0)"),
-        "stock_loss": ("sum", "if(is_stock, least(pl_eur, 0), 0)"),
-    } | {
-        f"{end}_{name}": (end, f"if(is_stock, NULL, {term})") for name, term in terms.items() for end in ("min", "max")
-    }
-    key = [*_BOOK_KEY, "strategy_no"]
+def _summarize_strategies(legs: DataFrame) -> DataFrame:
+    """One row of facts per strategy, by way of its calendar years, of which the last one's result is kept too."""
+    folds = _FACTS | _TERM_RANGES
     years = summarize(
-        legs,
-        [*key, "year(day) AS year"],
-        f"{net('flow_eur', 'NOT is_stock')} AS year_eur",
-        *(f"{function}({value}) AS {name}" for name, (function, value) in folds.items()),
+        legs, [*_STRATEGY_KEY, "year(day) AS year"], *(f"{fold.aggregate()} AS {name}" for name, fold in folds.items())
     )
-    return summarize(
+    strategies = summarize(
         years,
-        key,
-        "sum(year_eur) AS option_eur",
-        "max_by(year_eur, year) AS last_year_eur",
-        *(f"{function}({name}) AS {name}" for name, (function, _) in folds.items()),
-    ).selectExpr(
-        "*",
-        "still_open = 0 AS is_closed",
-        "min_right AS put_or_call",
-        *(f"min_{name} = max_{name} AS one_{name}" for name in terms),
+        _STRATEGY_KEY,
+        "max_by(option_eur, year) AS last_year_eur",
+        *(f"{fold.function}({name}) AS {name}" for name, fold in folds.items()),
+    )
+    return strategies.selectExpr(
+        "*", "still_open = 0 AS is_closed", *(f"least_{name} = greatest_{name} AS one_{name}" for name in _TERMS)
     )

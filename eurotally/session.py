@@ -21,6 +21,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A run has more generated classes than the default cache holds, and recompiling them is slow.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No row is ever too late for the streams, so their state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eurotally.schemas import INPUT_SCHEMAS
 
-_MAX_BYTES_PER_TRIGGER = 8 * 2**30
+_BYTES_PER_BATCH = 8 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,8 +17,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a table as its files arrive, in batches of bounded size."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {
-        "maxBytesPerTrigger": _MAX_BYTES_PER_TRIGGER
-    }
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", _BYTES_PER_BATCH)
     # A file stream accepts a single file only through a pattern; the braces make one.
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).options(**limit).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return spark.readStream.schema(INPUT_SCHEMAS[name]).option(*limit).parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eurotally.functions.cells import BYTE_ORDER_MARK, without_byte_order_mark
 from eurotally.functions.text import literal
 from eurotally.operators.latest import latest_per_key
-from eurotally.operators.ordered import OrderedRows, total
+from eurotally.operators.ordered import OrderedRows, Part, total
 from eurotally.session import shuffle_partitions
 from eurotally.sources.files import Folder
 from eurotally.sources.scratch import stage
@@ -66,9 +66,8 @@ class StatementFolder:
         texts = self._files.where(f"NOT {is_large}").selectExpr(*_ids(), "CAST(content AS string) AS file_text")
         if uploads is not None:
             # The scan packs files by size, the longest together; the join's shuffle evens that out.
-            texts = texts.repartition(shuffle_partitions(self._spark), *UPLOAD_KEY).join(
-                uploads, UPLOAD_KEY, "left_semi"
-            )
+            spread = texts.repartition(shuffle_partitions(self._spark), *UPLOAD_KEY)
+            texts = spread.join(uploads, UPLOAD_KEY, "left_semi")
         if self._files.where(is_large).isEmpty():
             return file_lines(texts)
         pieces = (
@@ -150,7 +149,7 @@ def _number_across_splits(pieces: DataFrame) -> DataFrame:
     tells: counting an LF for every line overshoots by one byte if it has none.
     """
     numbered = (
-        OrderedRows(pieces, tuple(UPLOAD_KEY), ("place",), slices=("split",))
+        OrderedRows([Part(pieces, ("split",))], UPLOAD_KEY, ["place"])
         .running(line_no=total("1"), bytes_read=total("octet_length(value) + 1"))
         .backwards()
         .running(lines_left=total("1"))

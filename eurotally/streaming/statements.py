@@ -65,9 +65,7 @@ def live_cash_ledger(lines: DataFrame, rates: DailyRates, output_dir: str) -> Li
     seen = Table(spark, f"{output_dir}/cash_lines", [*SECTION_KEY, "line_no"], _LINE_SCHEMA)
     headers = Table(spark, f"{output_dir}/headers", SECTION_KEY, _LINE_SCHEMA)
     ledger = Table(spark, f"{output_dir}/cash_ledger", LINE_KEY, _CASH_SCHEMA)
-    cash_lines = StatementText(lines, has_repeats=False).sectioned(CASH_SECTIONS).select(
-        *LINE_KEY, "section", "line_text"
-    )
+    cash_lines = StatementText(lines, has_repeats=False).sectioned(CASH_SECTIONS).drop("text")
 
     def store(batch: DataFrame, tag: str) -> None:
         with (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -11,7 +12,7 @@ from eurotally.operators.grouping import SALT, group_value_per_salt, salted, wit
 from eurotally.operators.latest import latest_per_key, outranking
 from eurotally.operators.links import resolve_roots
 from eurotally.operators.matching import match_first_in_first_out
-from eurotally.operators.ordered import highest, in_line_order, in_order, lowest, total
+from eurotally.operators.ordered import MAX_GROUP_ROWS_SETTING, highest, in_line_order, in_order, lowest, total
 from eurotally.operators.runs import Runs
 from tests.support.tables import frame, tuples
 
@@ -47,17 +48,17 @@ def fold(function, lines):
     return function(values) if values else None
 
 
-@pytest.mark.parametrize(
-    "ordered",
-    [
-        lambda rows: in_line_order(rows, ["key"]),
-        lambda rows: in_order(rows, ["key"], ["line_no"], split=True),
-        lambda rows: in_order(rows, ["key"], ["line_no"]),
-    ],
-    ids=["line blocks", "ranges", "whole groups"],
-)
-def test_running_values_do_not_depend_on_slices(spark, groups, ordered):
-    forwards = ordered(as_frame(spark, groups)).running(sum=total("value"), low=lowest("value").before())
+@pytest.fixture
+def session(spark):
+    """Slices the two long groups and leaves the two short ones whole."""
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS_SETTING, "12")
+    return session
+
+
+@pytest.mark.parametrize("ordered", [in_line_order, partial(in_order, order=["line_no"])], ids=["blocks", "ranges"])
+def test_running_values_do_not_depend_on_slices(session, groups, ordered):
+    forwards = ordered(as_frame(session, groups), ["key"]).running(sum=total("value"), low=lowest("value").before())
     result = forwards.backwards().running(high=highest("value").before()).rows
     assert tuples(result, "key", "line_no", "sum", "low", "high") == [
         (key, line[1], fold(sum, lines[: place + 1]), fold(min, lines[:place]), fold(max, lines[place + 1 :]))
@@ -66,10 +67,11 @@ def test_running_values_do_not_depend_on_slices(spark, groups, ordered):
     ]
 
 
-def test_a_large_group_is_sliced_evenly_though_its_times_are_all_equal(strained_spark):
-    rows = strained_spark.range(8000).selectExpr("1 AS key", "0 AS moment", "id")
-    ordered = in_order(rows, ["key"], ["moment", "id"])
-    assert max(row["count"] for row in ordered.rows.groupBy(*ordered.slices).count().collect()) < 2000
+def test_only_large_groups_are_sliced_and_evenly_though_their_times_are_equal(session):
+    rows = session.range(8010).selectExpr("int(id < 10) AS key", "0 AS moment", "id")
+    small, large = in_order(rows, ["key"], ["moment", "id"]).parts
+    assert (small.rows.count(), small.slices) == (10, ())
+    assert max(row["count"] for row in large.rows.groupBy(*large.slices).count().collect()) < 2000
 
 
 def test_runs_are_stitched_across_blocks_and_spans(spark, groups):
@@ -91,13 +93,12 @@ def test_a_block_passes_on_at_most_two_pieces(spark):
     assert pieces.where("NOT whole").count() <= 2 * 10
 
 
-@pytest.mark.parametrize("split", [False, True])
-def test_units_match_first_in_first_out(spark, groups, split):
+def test_units_match_first_in_first_out(session, groups):
     expected = Counter()
     for key, lines in groups.items():
         units_in, units_out = ([line[1] for line in lines for _ in range(sign * (line[2] or 0))] for sign in (1, -1))
         expected.update((key, *pair) for pair in zip(units_in, units_out, strict=False))
-    flows = in_order(as_frame(spark, groups).dropna(), ["key"], ["line_no"], split)
+    flows = in_order(as_frame(session, groups).dropna(), ["key"], ["line_no"])
     pairs = match_first_in_first_out(flows, "value", ["line_no"])
     found = tuples(pairs, "key", "inflow.line_no", "outflow.line_no", "matched")
     assert found == sorted((*pair, units) for pair, units in expected.items())

@@ -112,7 +112,9 @@ def test_a_large_file_is_read_in_splits_with_the_same_line_numbers(spark, awkwar
 
 
 def test_files_of_any_name_are_statements_of_their_own(spark, tmp_path):
-    for age, name in enumerate(["mine 2020 + 5%.csv", "theirs.csv", "statement-7-upload-1.csv", "statement-7-upload-2.csv"]):
+    for age, name in enumerate(
+        ["mine 2020 + 5%.csv", "theirs.csv", "statement-7-upload-1.csv", "statement-7-upload-2.csv"]
+    ):
         (tmp_path / name).write_text(STATEMENT)
         os.utime(tmp_path / name, (0, 1_000_000 - age))
     folder = StatementFolder(spark, str(tmp_path))

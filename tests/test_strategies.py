@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from eurotally.plans.positions import option_strategy_taxation
+from eurotally.plans.positions import option_strategy_form_lines, option_strategy_taxation
 from eurotally.positions.strategies import STRATEGY_LINES
 from tests.support.comparison import assert_same_rows, expected_rows
 from tests.support.tables import write_tables
@@ -38,6 +38,11 @@ HISTORY = """
 2020-02-21 | HOPE FEB 99 C | -2 | 0 | C;Ep
 2020-01-02 | FREQ FEB 5 C | -1 | 1 | O
 2020-02-21 | FREQ FEB 5 C | 1 | 0 | C;Ep
+2020-01-02 | LOST 17JAN20 5 P | -1 | 1 | O
+2020-01-20 | LOST 21FEB20 5 P | -1 | 3 | O
+2020-01-21 | LOST 21FEB20 5 P | 1 | 2 | C
+2020-01-21 | LOST 20MAR20 5 P | -1 | 4 | O
+2020-01-22 | LOST 20MAR20 5 P | 1 | 3 | C
 """
 
 
@@ -58,13 +63,17 @@ def leg(line_no: int, line: str) -> dict:
 
 
 @pytest.fixture(scope="module")
-def strategies(spark, tmp_path_factory):
-    data_dir = write_tables(
+def data_dir(tmp_path_factory):
+    return write_tables(
         tmp_path_factory.mktemp("strategies"),
         trade_legs=[leg(*numbered) for numbered in enumerate(HISTORY.strip().splitlines())] * 2,
         statements=[{"statement_id": year, "account_id": 1} for year in (2019, 2020)],
         instruments=[{"symbol": "COVER", "issuer_country": "DE"}, {"symbol": "FREQ", "issuer_country": "US"}],
     )
+
+
+@pytest.fixture(scope="module")
+def strategies(spark, data_dir):
     return {(row.underlying, row.strategy_no): row for row in option_strategy_taxation(spark, data_dir).collect()}
 
 
@@ -83,6 +92,8 @@ def test_kinds(strategies):
         ("COVER", 1): "covered_call",
         ("HOPE", 1): "long_call",
         ("FREQ", 1): "short_call",
+        ("LOST", 1): "short_put",
+        ("LOST", 2): "roll",
     }
 
 
@@ -96,6 +107,17 @@ def test_an_open_strategy_is_not_taxed_yet(strategies):
     assert (put.tax_year, put.closed_on, put.deferred_eur, lines(put)) == (None, None, 100, {})
 
 
+def test_a_lost_closing_leg_does_not_hold_up_strategies_after_its_expiry(strategies):
+    assert strategies["LOST", 1].tax_year is None
+    assert lines(strategies["LOST", 2]) == {"line_19": 200}
+
+
+def test_a_holder_s_lines_are_the_sums_over_its_closed_strategies(spark, data_dir):
+    (form,) = option_strategy_form_lines(spark, data_dir).collect()
+    assert (form.holder, form.tax_year, form.strategies, form.deferred_eur) == ("account 1", 2020, 6, 200)
+    assert lines(form) == {"line_18": 50, "line_19": 650, "line_20": 200, "line_22": -150, "line_25": -50}
+
+
 def test_a_spread_counts_by_its_net_result(strategies):
     assert lines(strategies["VERT", 1]) == {"line_19": -150, "line_22": -150}
 
