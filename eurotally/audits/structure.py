@@ -26,8 +26,13 @@ def statement_width(lines: DataFrame) -> DataFrame:
 def column_profile(text: StatementText) -> DataFrame:
     """Each cell position that any line of a section fills, its name, and how many records fill it."""
     column_key = [*SECTION_KEY, "position"]
-    cells = text.sectioned().selectExpr(*SECTION_KEY, f"posexplode({raw_cells('text')}) AS (position, raw)")
-    filled = summarize(cells.where("raw != ''"), column_key, "count(*) AS lines")
+    # Most lines of a section fill the same cells, so they are counted by that pattern first.
+    pattern = f"transform({raw_cells('text')}, raw -> raw != '') AS pattern"
+    patterns = summarize(
+        text.sectioned().selectExpr(*SECTION_KEY, pattern), [*SECTION_KEY, "pattern"], "count(*) AS lines"
+    )
+    cells = patterns.selectExpr("*", "posexplode(pattern) AS (position, is_filled)")
+    filled = summarize(cells.where("is_filled"), column_key, "sum(lines) AS lines")
     names = text.headers().selectExpr(*SECTION_KEY, "posexplode(header) AS (position, field_name)")
     return filled.join(names, column_key, "left").selectExpr(
         *column_key, "field_name", "lines - int(field_name IS NOT NULL) AS filled"

@@ -11,6 +11,7 @@ _COMMA_NUMBER = rf"[+-]?(?:[0-9]++|[1-9][0-9]{{0,2}}(?:[.{_SPACING}][0-9]{{3}})+
 # A negative number as accountants write it: in brackets, with a trailing minus or a true minus sign.
 _NEGATIVE = "\\A(?:\\(([0-9][^()]*)\\)|([0-9].*)-|\N{MINUS SIGN}([0-9].*))\\z"
 
+_PLAIN_TIMESTAMP = r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?:,? [0-9:]{8})?"
 _TIME = r"(?:(?:[,;]? |T)([0-9]{2}:[0-9]{2}:[0-9]{2}))?"
 _YEAR_FIRST = r"([0-9]{4})[-/]([0-9]{1,2})[-/]([0-9]{1,2})" + _TIME
 _DOTTED = r"([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})" + _TIME
@@ -29,9 +30,10 @@ def decimal_comma_vote(text: str) -> str:
 
 def plain_number(text: str, comma_votes: str) -> str:
     """A number with a decimal point and no grouping. Positive ``comma_votes`` settle doubt for the comma."""
-    with_point = matches(text, _POINT_NUMBER)
-    return f"""CASE WHEN {comma_votes} <= 0 AND {with_point} THEN translate({text}, {literal("," + _SPACING)}, '')
-                    WHEN {matches(text, _COMMA_NUMBER)} THEN translate({text}, {literal(",." + _SPACING)}, '.')
+    with_point, with_comma = matches(text, _POINT_NUMBER), matches(text, _COMMA_NUMBER)
+    return f"""CASE WHEN {comma_votes} <= 0 AND {matches(text, "[-0-9.]*+")} THEN {text}
+                    WHEN {with_comma} AND ({comma_votes} > 0 OR NOT {with_point})
+                        THEN translate({text}, {literal(",." + _SPACING)}, '.')
                     WHEN {with_point} THEN translate({text}, {literal("," + _SPACING)}, '')
                     ELSE {text} END"""
 
@@ -45,7 +47,8 @@ def day_first_vote(text: str) -> str:
 def plain_timestamp(text: str, day_votes: str) -> str:
     """A date and any time as YYYY-MM-DD HH:MM:SS. The sign of ``day_votes`` settles slashed dates."""
     is_slashed = matches(text, _SLASHED)
-    return f"""CASE WHEN {matches(text, _YEAR_FIRST)} THEN {_iso(text, _YEAR_FIRST, year=1, month=2, day=3)}
+    return f"""CASE WHEN {matches(text, _PLAIN_TIMESTAMP)} THEN {text}
+                    WHEN {matches(text, _YEAR_FIRST)} THEN {_iso(text, _YEAR_FIRST, year=1, month=2, day=3)}
                     WHEN {matches(text, _DOTTED)} THEN {_iso(text, _DOTTED, year=3, month=2, day=1)}
                     WHEN {day_votes} > 0 AND {is_slashed} THEN {_iso(text, _SLASHED, year=3, month=2, day=1)}
                     WHEN {day_votes} < 0 AND {is_slashed} THEN {_iso(text, _SLASHED, year=3, month=1, day=2)}

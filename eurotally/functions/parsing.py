@@ -11,9 +11,19 @@ _NUMBER = r"[+-]?(?:[0-9]{1,13}|[0-9]{1,3}(?:,[0-9]{3}){1,3}|[0-9](?:,[0-9]{3}){
 _TIMESTAMP = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:,? (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
 
 
+def is_number(text: str) -> str:
+    """Whether ``text`` is a number as statements print them."""
+    return matches(text, _NUMBER)
+
+
+def number_value(text: str) -> str:
+    """Text that ``is_number`` as a decimal with six places, rounded half away from zero."""
+    return f"CAST(replace({text}, ',') AS {MONEY})"
+
+
 def read_number(text: str) -> str:
-    """``text`` as a decimal with six places, rounded half away from zero."""
-    return f"CASE WHEN {matches(text, _NUMBER)} THEN CAST(replace({text}, ',') AS {MONEY}) END"
+    """The ``number_value`` of any text."""
+    return f"CASE WHEN {is_number(text)} THEN {number_value(text)} END"
 
 
 def read_timestamp(text: str) -> str:

@@ -80,12 +80,13 @@ def _with_english(text: StatementText, glossary: Mapping[str, Sequence[str]]) ->
     """Add ``english``: the line with commas, and with every cell that the glossary knows translated.
 
     A line's separator is the first that it contains, as no section name contains any. English
-    data lines and malformed lines get null.
+    records and malformed lines get null.
     """
     english = {foreign: name for name, translations in glossary.items() for foreign in translations}
     pairs = ", ".join(f"{literal(foreign)}, {literal(name)}" for foreign, name in english.items())
     translated = f"transform(cells, name -> if({is_one_of('name', english)}, map({pairs})[name], name))"
-    is_english = is_one_of("substring_index(text, ',', 2)", (f"{section},Data" for section in LEDGER_SECTIONS))
+    english_starts = (f"{section},{kind}" for section in LEDGER_SECTIONS for kind in ("Data", "SubTotal", "Total"))
+    is_english = is_one_of("substring_index(text, ',', 2)", english_starts)
     first_separator = f"regexp_extract(text, {literal('[' + ''.join(SEPARATORS) + ']')}, 0)"
     splits = " ".join(
         f"WHEN {literal(separator)} THEN if({is_malformed('text', separator)}, NULL, {split_cells('text', separator)})"
@@ -127,11 +128,11 @@ def _in_plain_formats(fields: DataFrame) -> DataFrame:
         comma_votes=f"aggregate(numbers, 0, (votes, number) -> votes + {decimal_comma_vote('number')})",
         day_votes=day_first_vote("booked_at"),
     )
+    numbers = f"transform(numbers, number -> {plain_number('number', 'comma_votes')})"
     plain = records.join(votes, ["statement_id", SALT]).selectExpr(
         *others,
         f"{plain_timestamp('booked_at', 'day_votes')} AS booked_at",
-        f"{computed_once(f'transform(numbers, number -> {plain_number("number", "comma_votes")})')} AS plain_numbers",
-    )
-    return plain.selectExpr(
-        *others, "booked_at", *(f"plain_numbers[{place}] AS {name}" for place, name in enumerate(NUMBER_FIELDS))
+        f"{computed_once(numbers)} AS plain_numbers",
     )
+    named = (f"plain_numbers[{place}] AS {name}" for place, name in enumerate(NUMBER_FIELDS))
+    return plain.selectExpr(*others, "booked_at", *named)

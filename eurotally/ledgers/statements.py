@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from eurotally.functions.parsing import read_number, read_timestamp
+from eurotally.functions.parsing import is_number, number_value, read_timestamp
 from eurotally.functions.text import literal
 from eurotally.ledgers.cash import CashLedger
 from eurotally.ledgers.rates import DailyRates
@@ -102,31 +102,31 @@ def parse_statements(
 def parse_fields(records: DataFrame, rates: DailyRates) -> ParsedStatements:
     """Type and judge records whose fields have been read by a ``ledger_layout``."""
     absent = [f"string(NULL) AS {column}" for column in ledger_layout().columns if column not in records.columns]
-    typed = records.selectExpr("*", *absent).selectExpr(
-        *LINE_KEY,
-        "section",
-        "line_text",
-        *_TEXT_FIELDS,
-        *(f"{read_number(column)} AS {column}" for column in NUMBER_FIELDS),
-        f"{read_timestamp('booked_at')} AS booked_at",
-        f"{_count_present(NUMBER_FIELDS)} AS numbers_given",
-        f"""CASE WHEN section IS NULL THEN 'malformed'
-                 WHEN NOT ({_IS_BOOKING}) THEN 'skipped'
-                 WHEN currency IS NULL OR booked_at IS NULL OR ({_IS_TRADE} AND asset_category IS NULL)
-                     THEN 'missing' END AS early_verdict""",
+    flaw = f"""CASE WHEN section IS NULL THEN 'malformed'
+                    WHEN NOT ({_IS_BOOKING}) THEN 'skipped'
+                    WHEN currency IS NULL OR booked_at IS NULL THEN 'missing'
+                    WHEN {_IS_TRADE} AND asset_category IS NULL THEN 'missing'
+                    WHEN NOT ({" AND ".join(map(is_number, NUMBER_FIELDS))}) THEN 'number' END"""
+    typed = (
+        records.selectExpr("*", *absent)
+        .selectExpr("*", f"{flaw} AS flaw")
+        .selectExpr(
+            *LINE_KEY,
+            "section",
+            "line_text",
+            "flaw",
+            *_TEXT_FIELDS,
+            *(f"if(flaw IS NULL, {number_value(column)}, NULL) AS {column}" for column in NUMBER_FIELDS),
+            f"{read_timestamp('booked_at')} AS booked_at",
+        )
     )
     judged = rates.attach(typed, "booked_at").selectExpr(
-        "* EXCEPT (numbers_given, early_verdict)",
-        f"""CASE WHEN early_verdict IS NOT NULL THEN early_verdict
-                 WHEN {_count_present(NUMBER_FIELDS)} < numbers_given THEN 'number'
-                 WHEN booked_at IS NULL THEN 'date'
-                 WHEN rate IS NULL THEN 'rate'
-                 ELSE 'booked' END AS verdict""",
+        "* EXCEPT (flaw)",
+        """CASE WHEN flaw IS NOT NULL THEN flaw
+                WHEN booked_at IS NULL THEN 'date'
+                WHEN rate IS NULL THEN 'rate'
+                ELSE 'booked' END AS verdict""",
     )
     return ParsedStatements(
         judged.selectExpr("* EXCEPT (line_text)", "if(verdict IN ('booked', 'skipped'), NULL, line_text) AS line_text")
     )
-
-
-def _count_present(columns: Sequence[str]) -> str:
-    return f"({' + '.join(f'int({column} IS NOT NULL)' for column in columns)})"

@@ -90,4 +90,5 @@ def _once(rows: DataFrame, *columns: str) -> DataFrame:
 
 def _stored_by_key(totals: DataFrame, key: Sequence[str], output_dir: str, name: str) -> LiveResult:
     table = Table(totals.sparkSession, f"{output_dir}/{name}", key, totals.schema.simpleString())
-    return LiveResult(totals, lambda changed, tag: table.replace(changed, tag=tag), table.read, output_dir)
+    # A replayed batch writes the same totals again. Skipping it would leave Spark's state uncommitted.
+    return LiveResult(totals, lambda changed, _: table.replace(changed), table.read, output_dir)

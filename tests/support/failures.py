@@ -10,14 +10,16 @@ from pyspark.sql import DataFrameWriter
 
 
 @contextmanager
-def stopped_at(table_name: str) -> Iterator[None]:
-    """Expect the enclosed job to fail, as it is stopped when it starts to write ``table_name``."""
+def stopped_at(table_name: str, after_writing: bool = False) -> Iterator[None]:
+    """Expect the enclosed job to fail, as it is stopped just before or just after it writes ``table_name``."""
     save = DataFrameWriter.save
 
     def save_or_stop(writer: DataFrameWriter, path: str, *arguments, **options) -> None:
-        if f"/{table_name}/" in path:
+        stops = f"/{table_name}/" in path
+        if after_writing or not stops:
+            save(writer, path, *arguments, **options)
+        if stops:
             raise RuntimeError("stopped by the test")
-        save(writer, path, *arguments, **options)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(DataFrameWriter, "save", save_or_stop)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from eurotally import DailyRates
+from eurotally.jobs.loads import REJECTED_LINES
 from eurotally.plans.inputs import Inputs
 from eurotally.sources.catalog import stream_table
 from eurotally.streaming.positions import live_positions
@@ -15,6 +18,8 @@ from eurotally.streaming.statements import live_cash_ledger, live_tax_forms
 from eurotally.streaming.totals import live_cash_by_week, live_trade_pl, live_withholding_matches
 from tests.support.comparison import assert_same_rows, expected_rows
 from tests.support.failures import stopped_at
+from tests.support.tables import arrow_table, tuples
+from tests.support.worked_example import FORM, STATEMENT, quotes
 
 PARTS = 3
 
@@ -40,7 +45,7 @@ def deliver(source_dir: str, inbox: Path, tables: list[str], part: int, file_nam
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_late_and_repeated_rows_and_a_stop_inside_a_batch(spark, awkward_dir, tmp_path, name):
+def test_late_and_repeated_rows_and_stops_inside_a_batch(spark, awkward_dir, tmp_path, name):
     live, tables, takes_rates, written_last = STREAMS[name]
     inbox = tmp_path / "inbox"
     rates = [Inputs(spark, awkward_dir).rates] if takes_rates else []
@@ -54,6 +59,33 @@ def test_late_and_repeated_rows_and_a_stop_inside_a_batch(spark, awkward_dir, tm
     deliver(awkward_dir, inbox, tables, 1, "second")
     with stopped_at(written_last):
         catch_up()
+    with stopped_at(written_last, after_writing=True):
+        catch_up()
     deliver(awkward_dir, inbox, tables, 2, "third")
     deliver(awkward_dir, inbox, tables, 0, "first-again")
     assert_same_rows(catch_up().toArrow(), expected_rows(name, awkward_dir))
+
+
+def test_a_running_stream_replaces_and_withdraws_a_form_and_cleans_up_after_each_batch(spark, tmp_path):
+    inbox, output = tmp_path / "statement_files.parquet", str(tmp_path / "output")
+    inbox.mkdir()
+    live = live_tax_forms(
+        stream_table(spark, str(tmp_path), "statement_files"), DailyRates.from_quotes(quotes(spark)), output
+    )
+    query = live.start("1 second")
+
+    def upload(file_id: int, day: int, text: str) -> tuple[list, list]:
+        row = {"file_id": file_id, "statement_id": 1, "uploaded_at": datetime(2021, 1, day), "file_text": text}
+        pq.write_table(arrow_table("statement_files", [row]), tmp_path / "draft")
+        (tmp_path / "draft").rename(inbox / f"{file_id}.parquet")
+        query.processAllAvailable()
+        return tuples(live.read(), "name", "value"), tuples(REJECTED_LINES.open(spark, output).read(), "reason")
+
+    try:
+        assert upload(1, 2, STATEMENT) == (list(FORM.items()), [])
+        # Corrupted on purpose: the last line is cut inside its quotes.
+        assert upload(2, 3, STATEMENT + 'Notes,"cut') == ([], [("malformed",)])
+        assert upload(3, 1, STATEMENT) == ([], [("malformed",)])
+    finally:
+        query.stop()
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("batch-*"))
