@@ -55,7 +55,7 @@ REJECTED_LINES = LedgerTable(
     "statement_id bigint, line_no bigint, section string, reason string, line_text string",
     lambda parsed: parsed.rejected,
 )
-# A load of one ledger judges only that ledger's sections, so it has a quarantine of its own.
+# A load of one ledger validates only that ledger's sections, so it has a quarantine of its own.
 REJECTED_TRADE_LINES = replace(REJECTED_LINES, name="rejected_trade_lines")
 REJECTED_CASH_LINES = replace(REJECTED_LINES, name="rejected_cash_lines")
 

@@ -1,7 +1,7 @@
 """Statements in other languages, separators, number formats and date formats.
 
 Lines are rewritten as English, comma-separated text, and numbers and dates into the plain
-format. From there on they are read, judged and rejected like any other statement's.
+format. From there on they are read, validated and rejected like any other statement's.
 """
 
 from __future__ import annotations

@@ -23,6 +23,7 @@ from eurotally.functions.cells import (
 from eurotally.functions.text import is_one_of, literal
 from eurotally.operators.grouping import SALT, group_value_per_salt, salted, summarize
 from eurotally.schemas import LINE_KEY
+from eurotally.session import shuffle_partitions
 
 SECTION_KEY = ("statement_id", "section")
 
@@ -83,11 +84,13 @@ class StatementText:
         candidates = salted(self._in_sections(sections))
         first = group_value_per_salt(candidates, SECTION_KEY, "min", first_line="struct(line_no, text)")
         headers = _as_headers(first).selectExpr(*SECTION_KEY, SALT, "header_line_no", *columns)
-        # Reading the text again after the join is cheaper than shuffling each line twice over.
-        joined = salted(lines.drop("text")).join(headers, [*SECTION_KEY, SALT], "left")
-        return joined.where("NOT line_no <=> header_line_no").selectExpr(
-            f"* EXCEPT ({SALT})", f"{self.reading} AS text"
-        )
+        # Deriving `text` again after the join is cheaper than shuffling it beside `line_text`.
+        spread = salted(lines.drop("text"))
+        if not self.has_repeats:
+            # No shuffle has scattered these lines yet, so a long file's may all be in one task.
+            spread = spread.repartition(shuffle_partitions(lines.sparkSession), *SECTION_KEY, SALT)
+        records = spread.join(headers, [*SECTION_KEY, SALT], "left").where("NOT line_no <=> header_line_no")
+        return records.selectExpr(f"* EXCEPT ({SALT})", f"{self.reading} AS text")
 
     def records(self) -> DataFrame:
         """Every record with its header's ``field_names``, each name once, and its own ``field_values``."""

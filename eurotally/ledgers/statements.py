@@ -100,7 +100,7 @@ def parse_statements(
 
 
 def parse_fields(records: DataFrame, rates: DailyRates) -> ParsedStatements:
-    """Type and judge records whose fields have been read by a ``ledger_layout``."""
+    """Type and validate records whose fields have been read by a ``ledger_layout``."""
     absent = [f"string(NULL) AS {column}" for column in ledger_layout().columns if column not in records.columns]
     flaw = f"""CASE WHEN section IS NULL THEN 'malformed'
                     WHEN NOT ({_IS_BOOKING}) THEN 'skipped'
@@ -120,7 +120,7 @@ def parse_fields(records: DataFrame, rates: DailyRates) -> ParsedStatements:
             f"{read_timestamp('booked_at')} AS booked_at",
         )
     )
-    judged = rates.attach(typed, "booked_at").selectExpr(
+    rated = rates.attach(typed, "booked_at").selectExpr(
         "* EXCEPT (flaw)",
         """CASE WHEN flaw IS NOT NULL THEN flaw
                 WHEN booked_at IS NULL THEN 'date'
@@ -128,5 +128,5 @@ def parse_fields(records: DataFrame, rates: DailyRates) -> ParsedStatements:
                 ELSE 'booked' END AS verdict""",
     )
     return ParsedStatements(
-        judged.selectExpr("* EXCEPT (line_text)", "if(verdict IN ('booked', 'skipped'), NULL, line_text) AS line_text")
+        rated.selectExpr("* EXCEPT (line_text)", "if(verdict IN ('booked', 'skipped'), NULL, line_text) AS line_text")
     )

@@ -1,57 +1 @@
-"""Statistics and models over all statements."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from eurotally.jobs import training
-from eurotally.models.anomalies import SIGNAL_COLUMNS, review_queue, statement_signals
-from eurotally.plans.inputs import Inputs
-from eurotally.reports import activity
-
-
-def pl_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated spread of realized results per leg, by year and category."""
-    return activity.result_quantiles(Inputs(spark, data_dir).trades().legs())
-
-
-def active_statement_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many statements traded and how many symbols they used, per month and per year."""
-    return activity.active_counts(Inputs(spark, data_dir).table("trade_legs"))
-
-
-def heavy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbols that make up at least one percent of a year's legs."""
-    return activity.heavy_symbols(Inputs(spark, data_dir).table("trade_legs"))
-
-
-def fee_model(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """Each leg's fee beside the one that its learned tariff gives, to fill gaps and spot overcharges."""
-    inputs = Inputs(spark, data_dir, keep_in)
-    return training.score_fees(inputs.trades("quantity", "price", "fee").legs(), inputs.output_dir)
-
-
-def withholding_model(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """The share withheld from each security's dividends beside the usual one, to find missing or excessive tax."""
-    inputs = Inputs(spark, data_dir, keep_in)
-    return training.score_withholding(inputs.cash(), inputs.output_dir)
-
-
-def asset_category_model(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """Each leg's category beside a predicted one, so that legs without need not drop out of the reports."""
-    inputs = Inputs(spark, data_dir, keep_in)
-    return training.score_categories(inputs.table("trade_legs"), inputs.output_dir)
-
-
-def trading_style_clusters(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """Statements in five groups by their mix of asset classes, to route each to the right specialist."""
-    inputs = Inputs(spark, data_dir, keep_in)
-    return training.assign_styles(inputs.table("trade_legs"), inputs.output_dir)
-
-
-def statement_anomaly_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tax year's statements, ranked by how unusual their results, fees, tax and corrections are among peers."""
-    inputs = Inputs(spark, data_dir)
-    legs = inputs.trades(*SIGNAL_COLUMNS).legs()
-    signals = statement_signals(legs, inputs.cash_amounts(), inputs.table("trade_corrections"))
-    return review_queue(signals, inputs.table("statements"), inputs.table("accounts"))
+"""The 'analytics' queries and their SQL definitions."""

@@ -1,87 +1 @@
-"""Tests of the statements against themselves and against what the reports assume."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from eurotally.audits import bookings, derivatives, printed_totals, structure
-from eurotally.plans.inputs import Inputs
-from eurotally.reports.accounts import filing_gaps
-from eurotally.reports.round_trips import DERIVATIVE_COLUMNS, derivative_legs
-
-
-def statement_width(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many columns it takes to read each ragged statement."""
-    return structure.statement_width(Inputs(spark, data_dir).table("statement_lines"))
-
-
-def section_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The populated columns of each statement section."""
-    return structure.column_profile(Inputs(spark, data_dir).text)
-
-
-def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Later headers that differ from their section's first."""
-    return structure.header_drift(Inputs(spark, data_dir).text)
-
-
-def cash_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The printed currency totals of the cash sections against the lines above them."""
-    return printed_totals.reconcile_cash_totals(Inputs(spark, data_dir).text)
-
-
-def trade_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The printed subtotals and totals of realized P/L against the legs that they cover."""
-    return printed_totals.reconcile_trade_totals(Inputs(spark, data_dir).text)
-
-
-def pl_method_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The broker's realized derivative result against the result from cash flows."""
-    return derivatives.reconcile_methods(Inputs(spark, data_dir).derivatives())
-
-
-def contract_multiplier_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contracts whose real size differs from the multiplier that round trips assume, and the EUR error."""
-    legs = Inputs(spark, data_dir).trades(*DERIVATIVE_COLUMNS, "basis").legs()
-    return derivatives.misstated_multipliers(derivative_legs(legs))
-
-
-def open_derivative_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The futures, options and CFDs that are still open at the end of their statement."""
-    return derivatives.open_positions(Inputs(spark, data_dir).table("trade_legs"))
-
-
-def unsupported_option_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Option positions other than single short puts and calls: long or overlapping ones."""
-    return derivatives.unsupported_option_positions(Inputs(spark, data_dir).table("trade_legs"))
-
-
-def unsound_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Round trips with mixed symbols, leftover quantity, no closing leg, or time running backwards."""
-    return derivatives.unsound_round_trips(Inputs(spark, data_dir).derivatives())
-
-
-def domestic_option_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Domestic option income by symbol pattern against that by the underlying's issuer country."""
-    inputs = Inputs(spark, data_dir)
-    return derivatives.domestic_option_check(inputs.trades(*DERIVATIVE_COLUMNS).legs(), inputs.table("instruments"))
-
-
-def cash_reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reversed dividend or refunded tax with the booking that it cancels."""
-    return bookings.match_reversals(Inputs(spark, data_dir).table("cash_entries"))
-
-
-def double_booked_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Legs booked under several line numbers, and the result that they may overstate."""
-    return bookings.double_booked_legs(Inputs(spark, data_dir).table("trade_legs"))
-
-
-def account_filing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The years for which an account has no statement, or more than one."""
-    return filing_gaps(Inputs(spark, data_dir).table("statements"))
-
-
-def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable draw of legs to check by hand, with chances in proportion to their result."""
-    return bookings.audit_sample(Inputs(spark, data_dir).trades().legs())
+"""The 'audits' queries and their SQL definitions."""

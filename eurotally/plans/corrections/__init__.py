@@ -1,35 +1 @@
-"""The broker's corrections to the trade feed, and their effect on the tax form."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from eurotally.jobs.merges import CorrectedLedger
-from eurotally.jobs.restatement import FeedForms
-from eurotally.ledgers.corrections import version_history
-from eurotally.plans.inputs import Inputs
-from eurotally.schemas import LINE_KEY
-from eurotally.session import side_by_side
-from eurotally.sources.tables import Table
-
-
-def trade_correction_merge(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """The stored trade feed after all additions, amendments and cancellations, merged batch by batch."""
-    inputs = Inputs(spark, data_dir, keep_in)
-    ledger = CorrectedLedger(spark, inputs.output_dir).load(inputs.table("trade_legs"))
-    return ledger.merge(inputs.table("trade_corrections")).legs()
-
-
-def leg_version_history(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """The stored audit trail of every corrected leg, with the period in which each version held."""
-    inputs = Inputs(spark, data_dir, keep_in)
-    history = version_history(inputs.table("trade_legs"), inputs.table("trade_corrections"))
-    return Table(spark, f"{inputs.output_dir}/leg_history", LINE_KEY).replace_all(history).read()
-
-
-def tax_form_restatement(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """Each form line of the corrected statements, before and after their corrections."""
-    inputs = Inputs(spark, data_dir, keep_in)
-    forms = FeedForms(inputs.table("trade_legs"), inputs.table("cash_entries"), inputs.rates, inputs.output_dir)
-    _, corrected = side_by_side(spark, forms.store_all, lambda: forms.recompute(inputs.table("trade_corrections")))
-    return forms.restate(corrected)
+"""The 'corrections' queries and their SQL definitions."""

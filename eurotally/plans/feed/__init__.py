@@ -1,115 +1 @@
-"""Ledgers and reports of the typed feed of trade legs and cash entries."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from eurotally.jobs.loads import quarantine
-from eurotally.ledgers.cash import CashLedger
-from eurotally.ledgers.trades import TradeLedger
-from eurotally.plans.inputs import Inputs
-from eurotally.reports import dividends, income, profit_loss, round_trips, tax_due, tax_form
-from eurotally.schemas import LEG_COLUMNS, LINE_KEY
-from eurotally.vocabulary import OPTIONS
-
-
-def trade_legs_in_eur(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """Each usable leg with its asset and its result in EUR; unusable legs go to quarantine."""
-    inputs = Inputs(spark, data_dir, keep_in)
-    unusable = TradeLedger.from_unique(inputs.table("trade_legs"), inputs.rates).unusable()
-    quarantine(unusable, inputs.output_dir, "unusable_legs")
-    legs = inputs.trades(*LEG_COLUMNS).with_assets()
-    return legs.selectExpr(*LINE_KEY, *LEG_COLUMNS, "asset", "rate", "pl_eur", "profit_eur", "loss_eur")
-
-
-def cash_entries_in_eur(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """Each usable cash entry in EUR with the security it names; unusable entries go to quarantine."""
-    inputs = Inputs(spark, data_dir, keep_in)
-    unusable = CashLedger.from_unique(inputs.table("cash_entries"), inputs.rates).unusable()
-    quarantine(unusable, inputs.output_dir, "unusable_entries")
-    return inputs.cash().described()
-
-
-def derivative_leg_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each derivative leg with its EUR cash flow, running result, close count and round-trip number."""
-    return round_trips.leg_ledger(Inputs(spark, data_dir).derivatives()).selectExpr(
-        *round_trips.CLASS_KEY, "line_no", "symbol", "cash_flow_eur", "running_eur", "is_close", "closes", "segment_id"
-    )
-
-
-def first_option_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each statement's first three option round trips: domestic option income where symbols are unusable."""
-    return round_trips.leading_round_trips(Inputs(spark, data_dir).derivatives([OPTIONS])).drop("asset_class")
-
-
-def option_profit_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Realized option profit from trades in EUR and from trades in other currencies."""
-    return profit_loss.option_profit_by_currency(Inputs(spark, data_dir).trades())
-
-
-def asset_class_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which asset stands for each class in a statement, and the result under further assets."""
-    return profit_loss.asset_class_labels(Inputs(spark, data_dir).trades())
-
-
-def income_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each statement's currencies against its kinds of income, with a sum column and a sum row."""
-    inputs = Inputs(spark, data_dir)
-    return income.income_crosstab(inputs.trades().legs(), inputs.cash_amounts())
-
-
-def monthly_income(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each statement's income by month, with the running total for the year."""
-    inputs = Inputs(spark, data_dir)
-    return income.monthly_income(inputs.trades().legs(), inputs.cash_amounts(), inputs.table("statements"))
-
-
-def top_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five symbols that gained most and the five that lost most in each statement."""
-    return profit_loss.top_symbols(Inputs(spark, data_dir).trades("symbol").legs())
-
-
-def book_pl_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profit and loss over all statements per tax year, by currency, by asset, by both and overall."""
-    inputs = Inputs(spark, data_dir)
-    return profit_loss.book_totals(inputs.trades(), inputs.table("statements"))
-
-
-def withholding_credit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The creditable foreign withholding tax of each dividend payment."""
-    return dividends.withholding_credit(Inputs(spark, data_dir).cash())
-
-
-def withholding_reclaims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The withholding tax beyond the creditable share, by the country from which it can be reclaimed."""
-    return dividends.withholding_reclaims(Inputs(spark, data_dir).cash())
-
-
-def stock_loss_carryforward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's net stock losses carried from year to year and set against later gains."""
-    inputs = Inputs(spark, data_dir)
-    return tax_due.stock_loss_carryforward(inputs.trades().legs(), inputs.table("statements"))
-
-
-def flat_tax_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tax due per private account and year, after losses, allowance and withholding credit."""
-    inputs = Inputs(spark, data_dir)
-    legs = inputs.trades().legs()
-    return tax_due.estimate_tax(legs, inputs.cash(), inputs.table("statements"), inputs.table("accounts"))
-
-
-def worthless_option_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The losses from bought options that expired worthless, for line 25 of the form."""
-    return tax_form.worthless_option_losses(Inputs(spark, data_dir).trades("quantity", "code").legs())
-
-
-def dividends_by_instrument_kind(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each statement's dividends from shares, property trusts and funds."""
-    inputs = Inputs(spark, data_dir)
-    return dividends.by_instrument_kind(inputs.cash(), inputs.table("instruments"))
-
-
-def dividends_by_current_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dividends per year under each security's final symbol, after all renames and mergers."""
-    inputs = Inputs(spark, data_dir)
-    return dividends.by_current_symbol(inputs.cash(), inputs.table("instruments"))
+"""The 'feed' queries and their SQL definitions."""

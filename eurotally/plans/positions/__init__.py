@@ -1,88 +1 @@
-"""Positions followed through time, across the statements of an account where that matters."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from eurotally.ledgers.trades import unique_legs
-from eurotally.operators.ordered import OrderedRows
-from eurotally.plans.inputs import Inputs
-from eurotally.positions import currencies, lots, stocks
-from eurotally.positions.derivatives import contracts_in_time_order, flat_to_flat_trips
-from eurotally.positions.returns import position_returns
-from eurotally.positions.stocks import STOCK_COLUMNS
-from eurotally.positions.strategies import option_strategies, strategy_form_lines
-from eurotally.reports.dividends import stock_dividends
-from eurotally.reports.round_trips import DERIVATIVE_COLUMNS
-
-
-def fifo_stock_gains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stock sales matched to purchases first in, first out, each side converted at its own date."""
-    return lots.fifo_gains(_stock_holdings(spark, data_dir))
-
-
-def open_stock_lots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock lots still open after all sales, with the EUR cost that next year's gains start from."""
-    return lots.open_lots(_stock_holdings(spark, data_dir))
-
-
-def stock_currency_gains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each statement's realized stock gains, split into what prices and what exchange rates contributed."""
-    return lots.currency_effect(_stock_holdings(spark, data_dir))
-
-
-def average_cost_basis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stock holding's remaining cost and realized gain at moving average cost."""
-    return stocks.average_cost(_stock_holdings(spark, data_dir))
-
-
-def dividend_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stock dividend against the shares held, to find payments that no known trades explain."""
-    inputs = Inputs(spark, data_dir)
-    legs = unique_legs(inputs.table("trade_legs"), "asset_category", "symbol", "trade_ts", "quantity")
-    return stocks.dividend_holdings(stock_dividends(inputs.cash()), legs, inputs.table("statements"))
-
-
-def position_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The money-weighted yearly return of each stock position that was built up and then sold in full."""
-    return position_returns(Inputs(spark, data_dir).trades(*STOCK_COLUMNS).legs())
-
-
-def position_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derivative trading cut into trips from flat to flat per symbol."""
-    return flat_to_flat_trips(Inputs(spark, data_dir).derivatives())
-
-
-def carried_derivative_gains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The results of derivatives that were held over a year end, which round trips tear apart."""
-    inputs = Inputs(spark, data_dir)
-    return lots.carried_gains(contracts_in_time_order(inputs.derivatives(), inputs.table("statements")))
-
-
-def currency_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each statement's cash balance per currency from day to day, and its value in EUR."""
-    inputs = Inputs(spark, data_dir)
-    return currencies.balances(currencies.daily_flows(inputs.trades("basis").legs(), inputs.cash_amounts()))
-
-
-def currency_lot_gains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exchange gains realized on foreign cash, first in, first out."""
-    inputs = Inputs(spark, data_dir)
-    return currencies.lot_gains(currencies.daily_flows(inputs.trades("basis").legs(), inputs.cash_amounts()))
-
-
-def option_strategy_taxation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Option and stock legs grouped into strategies across years, each with its share of the form's lines."""
-    inputs = Inputs(spark, data_dir)
-    legs = inputs.trades(*DERIVATIVE_COLUMNS).legs()
-    return option_strategies(legs, inputs.table("statements"), inputs.table("instruments"))
-
-
-def option_strategy_form_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the option strategies that ended in a year add to each line of their holder's form."""
-    return strategy_form_lines(option_strategy_taxation(spark, data_dir))
-
-
-def _stock_holdings(spark: SparkSession, data_dir: str) -> OrderedRows:
-    inputs = Inputs(spark, data_dir)
-    return stocks.holdings_in_time_order(inputs.trades(*STOCK_COLUMNS).legs(), inputs.table("statements"))
+"""The 'positions' queries and their SQL definitions."""

@@ -1,54 +1 @@
-"""Exchange rates: filling, revising, and what either does to the results."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from eurotally.audits import conversion
-from eurotally.jobs.loads import load_bulletins
-from eurotally.jobs.merges import RateStore
-from eurotally.ledgers.rates import DailyRates, fill_calendar, revised_rates, usable_quotes
-from eurotally.plans.inputs import Inputs
-from eurotally.sources.scratch import checkpoint
-
-
-def fx_daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rate of every currency on every calendar day, on which all conversion to EUR rests."""
-    return fill_calendar(usable_quotes(Inputs(spark, data_dir).table("fx_rates"))).drop("last_quote")
-
-
-def fx_bulletin_load(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """The stored valid quotes of the rate bulletins; bad cells go to quarantine."""
-    inputs = Inputs(spark, data_dir, keep_in)
-    return load_bulletins(inputs.table("fx_bulletins"), inputs.output_dir)
-
-
-def fx_rate_upsert(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """The stored rate table after the bulletins have been merged in, with what happened to each row."""
-    inputs = Inputs(spark, data_dir, keep_in)
-    rates = inputs.table("fx_rates")
-    return RateStore(spark, inputs.output_dir).load(rates).merge(inputs.table("fx_bulletins")).changes_since(rates)
-
-
-def fx_rate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many feed rows convert at a quoted rate, at a filled rate, or not at all."""
-    inputs = Inputs(spark, data_dir)
-    return conversion.rate_coverage(inputs.table("trade_legs"), inputs.table("cash_entries"), inputs.rates)
-
-
-def fx_fill_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far a filled rate is likely to be off, per currency and year."""
-    return conversion.fill_accuracy(usable_quotes(Inputs(spark, data_dir).table("fx_rates")))
-
-
-def rate_method_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each statement's EUR income at daily rates, last quotes and monthly means."""
-    inputs = Inputs(spark, data_dir)
-    return conversion.method_sensitivity(inputs.trades().legs(), inputs.cash_amounts(), inputs.rates)
-
-
-def rate_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statements whose EUR trading result changes with the bulletins' new and revised rates."""
-    inputs = Inputs(spark, data_dir)
-    revised = checkpoint(revised_rates(inputs.table("fx_rates"), inputs.table("fx_bulletins")))
-    return conversion.revision_impact(inputs.table("trade_legs"), inputs.rates, DailyRates.from_quotes(revised))
+"""The 'rates' queries and their SQL definitions."""

@@ -7,7 +7,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eurotally.plans import analytics, audits, corrections, feed, positions, rates, statements, streams, uploads
+from eurotally.plans.analytics import queries as analytics
+from eurotally.plans.audits import queries as audits
+from eurotally.plans.corrections import queries as corrections
+from eurotally.plans.feed import queries as feed
+from eurotally.plans.positions import queries as positions
+from eurotally.plans.rates import queries as rates
+from eurotally.plans.statements import queries as statements
+from eurotally.plans.streams import queries as streams
+from eurotally.plans.uploads import queries as uploads
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -15,7 +23,7 @@ _TOPICS = (uploads, statements, rates, feed, audits, corrections, positions, str
 
 
 def named_queries() -> dict[str, Query]:
-    """Every public function of the topic packages, by name."""
+    """Every public function of the topic modules, by name."""
     return {
         name: member
         for topic in _TOPICS

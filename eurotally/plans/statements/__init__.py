@@ -1,120 +1 @@
-"""From statement text to ledgers, reports and the tax form."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from eurotally.jobs.loads import (
-    CASH_LEDGER,
-    REJECTED_CASH_LINES,
-    REJECTED_LINES,
-    REJECTED_TRADE_LINES,
-    TRADE_LEDGER,
-    RecordStore,
-    load_ledgers,
-)
-from eurotally.jobs.tax_run import write_tax_forms
-from eurotally.plans.inputs import Inputs
-from eurotally.reports.accounts import account_roots, consolidate_forms
-from eurotally.reports.bundle import StatementReports
-from eurotally.reports.tax_form import HAS_FORM, TERMS, omissions
-from eurotally.session import side_by_side
-from eurotally.vocabulary import CASH_SECTIONS, DIVIDENDS, INTEREST, PAYOUT_SECTIONS, TRADES, TaxRules
-
-
-def section_records(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """Every record with the field names of its section's header, stored by section."""
-    inputs = Inputs(spark, data_dir, keep_in)
-    return RecordStore(spark, inputs.output_dir).write(inputs.text).read()
-
-
-def trade_ledger_load(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """The stored, typed trade ledger with results in EUR; rejected lines go to quarantine."""
-    inputs = Inputs(spark, data_dir, keep_in)
-    parsed = inputs.parsed([TRADES])
-    ledger, _ = load_ledgers(parsed, inputs.text.statements(), inputs.output_dir, TRADE_LEDGER, REJECTED_TRADE_LINES)
-    return ledger.read()
-
-
-def cash_ledger_load(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """The stored, typed ledger of dividends, withholding and interest; rejected lines go to quarantine."""
-    inputs = Inputs(spark, data_dir, keep_in)
-    parsed = inputs.parsed(CASH_SECTIONS)
-    ledger, _ = load_ledgers(parsed, inputs.text.statements(), inputs.output_dir, CASH_LEDGER, REJECTED_CASH_LINES)
-    return ledger.read()
-
-
-def rejected_lines(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """The quarantine table: every line that cannot be used, and why."""
-    inputs = Inputs(spark, data_dir, keep_in)
-    (quarantine,) = load_ledgers(inputs.parsed(), inputs.text.statements(), inputs.output_dir, REJECTED_LINES)
-    return quarantine.read()
-
-
-def trade_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Realized profit and loss by currency and asset, and by asset alone, with totals."""
-    return StatementReports(Inputs(spark, data_dir).parsed([TRADES])).profit_and_loss()
-
-
-def dividend_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dividends and withholding tax by currency, asset and issuer country, with totals."""
-    return StatementReports(Inputs(spark, data_dir).parsed(PAYOUT_SECTIONS)).payouts()
-
-
-def interest_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Interest received and paid per currency, with totals."""
-    return StatementReports(Inputs(spark, data_dir).parsed([INTEREST])).interest()
-
-
-def round_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The EUR result of each futures, options and CFD round trip."""
-    return StatementReports(Inputs(spark, data_dir).parsed([TRADES])).round_trips()
-
-
-def round_trip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals of winning and of losing round trips per derivative class."""
-    return StatementReports(Inputs(spark, data_dir).parsed([TRADES])).round_trip_totals()
-
-
-def fx_effect_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The currency effect on cost basis per asset and currency, with totals."""
-    return StatementReports(Inputs(spark, data_dir).parsed([TRADES])).fx_effect()
-
-
-def tax_form_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The amounts that each statement's form is made of."""
-    assessment = StatementReports(Inputs(spark, data_dir).parsed()).assessment()
-    return assessment.where(HAS_FORM).selectExpr("statement_id", *TERMS)
-
-
-def statement_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each statement gets a form, with its row counts and, if so, its five lines side by side."""
-    inputs = Inputs(spark, data_dir)
-    return StatementReports(inputs.parsed()).assessment(inputs.text.statements()).drop(*TERMS)
-
-
-def tax_form_omissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The results that the form's five lines leave out, such as futures profit, to be declared by hand."""
-    parsed = Inputs(spark, data_dir).parsed([TRADES, DIVIDENDS]).staged()
-    return omissions(parsed.trades, parsed.cash)
-
-
-def tax_form(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """The five stored lines of each sound statement's tax form, without CFD trades."""
-    inputs = Inputs(spark, data_dir, keep_in)
-    return write_tax_forms(inputs.text, inputs.table("fx_rates"), inputs.output_dir)
-
-
-def tax_form_with_cfd(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """The five stored lines of each sound statement's tax form, with CFD profit, loss and dividends."""
-    inputs = Inputs(spark, data_dir, keep_in)
-    return write_tax_forms(inputs.text, inputs.table("fx_rates"), inputs.output_dir, TaxRules(include_cfd=True))
-
-
-def consolidated_tax_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forms of all accounts under one top account, added up per tax year."""
-    inputs = Inputs(spark, data_dir)
-    forms, roots = side_by_side(
-        spark, lambda: StatementReports(inputs.parsed()).tax_form(), lambda: account_roots(inputs.table("accounts"))
-    )
-    return consolidate_forms(forms, inputs.table("statements"), roots)
+"""The 'statements' queries and their SQL definitions."""

@@ -6,5 +6,5 @@ SELECT statement_id, line_no, section, field['Currency'] AS currency, booked_at:
             THEN coalesce(nullif(regexp_extract(compact, '^[^(]*\(([^)0-9]*)', 1), ''), 'CFD') END AS country,
        CASE WHEN section <> 'Interest'
             THEN if(section = '871(m) Withholding' OR symbol LIKE '%n', 'CFDs', 'Stocks') END AS asset
-FROM (SELECT *, replace(field['Description'], ' ', '') AS compact FROM judged_bookings)
+FROM (SELECT *, replace(field['Description'], ' ', '') AS compact FROM validated_bookings)
 WHERE NOT is_trade AND reason IS NULL

@@ -11,6 +11,6 @@ SELECT statement_id, line_no, row_number() OVER (PARTITION BY statement_id ORDER
        numbers[1] AS realized_pl, field['Code'] AS code,
        if(has_remarks, split_part(asset_category, '-', 1), asset_category) AS asset,
        rate, realized_pl / rate AS pl_eur
-FROM judged_bookings
+FROM validated_bookings
 JOIN hyphens USING (statement_id)
 WHERE is_trade AND reason IS NULL

@@ -1,53 +1 @@
-"""The streams, each run over all input that has arrived. They return what they have stored by then."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from eurotally.plans.inputs import Inputs
-from eurotally.streaming.positions import live_positions
-from eurotally.streaming.round_trips import live_round_trips
-from eurotally.streaming.statements import live_cash_ledger, live_tax_forms
-from eurotally.streaming.totals import live_cash_by_week, live_trade_pl, live_withholding_matches
-
-
-def stream_upload_tax_forms(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """Every statement's tax form, kept current while uploads and re-uploads arrive."""
-    inputs = Inputs(spark, data_dir, keep_in)
-    return live_tax_forms(inputs.stream("statement_files"), inputs.rates, inputs.output_dir).catch_up()
-
-
-def stream_cash_line_ingest(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """The typed cash ledger, built from lines that arrive late, twice, or before their header."""
-    inputs = Inputs(spark, data_dir, keep_in)
-    return live_cash_ledger(inputs.stream("statement_lines"), inputs.rates, inputs.output_dir).catch_up()
-
-
-def stream_trade_pl(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """Each statement's realized profit and loss, kept current while legs arrive."""
-    inputs = Inputs(spark, data_dir, keep_in)
-    return live_trade_pl(inputs.stream("trade_legs"), inputs.rates, inputs.output_dir).catch_up()
-
-
-def stream_cash_by_week(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """Dividends, withholding and interest by booking week, with the bookings that came late."""
-    inputs = Inputs(spark, data_dir, keep_in)
-    return live_cash_by_week(inputs.stream("cash_entries"), inputs.rates, inputs.output_dir).catch_up()
-
-
-def stream_round_trips(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """Derivative round trips as they close, revised when earlier legs arrive late."""
-    inputs = Inputs(spark, data_dir, keep_in)
-    return live_round_trips(inputs.stream("trade_legs"), inputs.rates, inputs.output_dir).catch_up()
-
-
-def stream_withholding_match(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """Dividend payments with the tax booked in the ten days that follow, or none."""
-    inputs = Inputs(spark, data_dir, keep_in)
-    return live_withholding_matches(inputs.stream("cash_entries"), inputs.output_dir).catch_up()
-
-
-def stream_corrected_positions(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """Each statement's open positions, kept current from legs and their corrections."""
-    inputs = Inputs(spark, data_dir, keep_in)
-    return live_positions(inputs.stream("trade_legs"), inputs.stream("trade_corrections"), inputs.output_dir).catch_up()
+"""The 'streams' queries and their SQL definitions."""

@@ -1,89 +1 @@
-"""Statements that arrive as uploaded files."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from eurotally.audits.uploads import check_uploads, upload_differences
-from eurotally.jobs.export import export_reports, read_exported_reports
-from eurotally.jobs.loads import CASH_LEDGER, REJECTED_LINES, TRADE_LEDGER, load_ledgers
-from eurotally.jobs.merges import StatementStore
-from eurotally.jobs.tax_run import run_tax_year
-from eurotally.ledgers.localized import parse_localized
-from eurotally.ledgers.sections import StatementText, with_cells
-from eurotally.operators.grouping import stack_rows
-from eurotally.operators.lookup import KeySet
-from eurotally.plans.inputs import Inputs
-from eurotally.schemas import LINE_KEY
-from eurotally.sources.scratch import checkpoint
-from eurotally.sources.statement_folder import StatementFolder, file_lines, latest_uploads
-from eurotally.sources.tables import Table
-from eurotally.vocabulary import TRADES
-
-
-def annual_tax_run(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """The main job, from a folder of files to every ledger, report and form; returns a row per statement."""
-    inputs = Inputs(spark, data_dir, keep_in)
-    return run_tax_year(spark, inputs.upload_dir, inputs.table("fx_rates"), inputs.output_dir)
-
-
-def report_export(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """Four reports exported as CSV from a folder of files, and read back."""
-    inputs = Inputs(spark, data_dir, keep_in)
-    export_reports(spark, inputs.upload_dir, inputs.table("fx_rates"), inputs.output_dir)
-    return read_exported_reports(spark, inputs.output_dir)
-
-
-def statement_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A folder of ragged CSV files as numbered lines of cells."""
-    lines = StatementFolder(spark, Inputs(spark, data_dir).upload_dir).lines()
-    return with_cells(lines.select("file_id", "line_no", "statement_id", "line_text"))
-
-
-def upload_acceptance(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """Whether each uploaded file meets the requirements; the refused ones are also written to a list."""
-    inputs = Inputs(spark, data_dir, keep_in)
-    folder = StatementFolder(spark, inputs.upload_dir)
-    checked = checkpoint(check_uploads(folder.uploads(), folder.lines()))
-    Table(spark, f"{inputs.output_dir}/refused_uploads", ["file_id"]).replace_all(checked.where("status != 'accepted'"))
-    return checked
-
-
-def statement_store_upsert(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """The stored lines of each statement after all uploads have been applied, batch by batch."""
-    inputs = Inputs(spark, data_dir, keep_in)
-    return StatementStore(spark, inputs.output_dir).apply_in_batches(inputs.table("statement_files")).lines()
-
-
-def upload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines each re-upload kept, added and removed."""
-    return upload_differences(Inputs(spark, data_dir).table("statement_files"))
-
-
-def localized_statement_import(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """The bookings of all statement text and latest uploads, whatever their language, separator and formats.
-
-    They are loaded into the usual two ledgers, which are returned one above the other. An upload
-    replaces any text lines of its statement.
-    """
-    inputs = Inputs(spark, data_dir, keep_in)
-    files = inputs.table("statement_files")
-    uploaded = file_lines(files.join(latest_uploads(files), "file_id", "left_semi"))
-    lines = stack_rows(uploaded, KeySet(files, ["statement_id"]).omit(inputs.table("statement_lines")))
-    statements = stack_rows(inputs.text.statements(), files.select("statement_id"))
-    parsed = parse_localized(StatementText(lines), inputs.rates)
-    trades, cash, _ = load_ledgers(parsed, statements, inputs.output_dir, TRADE_LEDGER, CASH_LEDGER, REJECTED_LINES)
-    shared = [*LINE_KEY, "currency", "symbol", "asset"]
-    return stack_rows(
-        cash.read().selectExpr(*shared, "section", "cash_date AS booked_on", "amount", "amount_eur"),
-        trades.read().selectExpr(
-            *shared,
-            f"'{TRADES}' AS section",
-            "date(trade_ts) AS booked_on",
-            "realized_pl AS amount",
-            "pl_eur AS amount_eur",
-            "quantity",
-            "price",
-            "fee",
-        ),
-    )
+"""The 'uploads' queries and their SQL definitions."""

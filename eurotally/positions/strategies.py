@@ -83,7 +83,7 @@ def option_strategies(
     """
     issuers = broadcast_if_small(instruments.selectExpr("symbol AS underlying", "issuer_country"))
     by_issuer = f"issuer_country = {literal(rules.domestic_country)}"
-    judged = (
+    taxed = (
         _summarize_strategies(_number_strategies(_book_legs(legs, statements, rules)))
         .join(issuers, "underlying", "left")
         .selectExpr(
@@ -93,7 +93,7 @@ def option_strategies(
         )
         .selectExpr("*", "if(is_closed, option_eur - line_25, 0) AS option_income")
     )
-    return judged.selectExpr(
+    return taxed.selectExpr(
         *_STRATEGY_KEY,
         "account_id",
         f"{_KIND} AS kind",

@@ -94,7 +94,7 @@ def withholding_credit(cash: CashLedger, rules: TaxRules = DEFAULT_RULES) -> Dat
 def withholding_reclaims(cash: CashLedger, rules: TaxRules = DEFAULT_RULES) -> DataFrame:
     """Per statement and foreign country, the tax withheld beyond the creditable share, to be reclaimed there.
 
-    Each symbol is judged on all its payments; an excess of less than one EUR is taken for rounding.
+    All payments of a symbol are netted first; an excess of less than one EUR is taken for rounding.
     """
     entries = cash.described()
     symbols = summarize(

@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eurotally.functions.cells import BYTE_ORDER_MARK, without_byte_order_mark
 from eurotally.functions.text import literal
+from eurotally.operators.grouping import summarize
 from eurotally.operators.latest import latest_per_key
-from eurotally.operators.ordered import OrderedRows, Part, total
+from eurotally.operators.lookup import broadcast_if_small
 from eurotally.session import shuffle_partitions
 from eurotally.sources.files import Folder
-from eurotally.sources.scratch import stage
+from eurotally.sources.scratch import checkpoint, stage
 
 WHOLE_FILE_BYTES = 16 * 2**20
 
@@ -148,12 +149,19 @@ def _number_across_splits(pieces: DataFrame) -> DataFrame:
     The reader hides the byte-order mark and whether the last line has an LF, but the file's size
     tells: counting an LF for every line overshoots by one byte if it has none.
     """
-    numbered = (
-        OrderedRows([Part(pieces, ("split",))], UPLOAD_KEY, ["place"])
-        .running(line_no=total("1"), bytes_read=total("octet_length(value) + 1"))
-        .backwards()
-        .running(lines_left=total("1"))
+    split_key = [*UPLOAD_KEY, "split"]
+    in_file = f"PARTITION BY {', '.join(UPLOAD_KEY)}"
+    splits = summarize(
+        pieces, split_key, "max(place) AS last_place", "count(*) AS lines", "sum(octet_length(value) + 1) AS bytes"
+    ).selectExpr(
+        *split_key,
+        f"sum(lines) OVER ({in_file} ORDER BY split) - last_place AS shift",
+        f"sum(lines) OVER ({in_file}) AS last_line_no",
+        f"sum(bytes) OVER ({in_file}) AS bytes_counted",
     )
-    is_cut_off = f"lines_left = 1 AND file_size - (bytes_read - 1) IN (0, {len(BYTE_ORDER_MARK.encode())})"
+    numbered = pieces.join(broadcast_if_small(checkpoint(splits)), split_key).selectExpr(
+        "*", "place + shift AS line_no"
+    )
+    is_cut_off = f"line_no = last_line_no AND file_size - (bytes_counted - 1) IN (0, {len(BYTE_ORDER_MARK.encode())})"
     text = f"if(endswith(value, '\\r') AND NOT ({is_cut_off}), left(value, length(value) - 1), value) AS line_text"
-    return numbered.rows.selectExpr("file_id", "statement_id", "line_no", text).where("line_text != ''")
+    return numbered.selectExpr(*UPLOAD_KEY, "line_no", text).where("line_text != ''")

@@ -10,8 +10,10 @@ from decimal import Decimal
 import pytest
 
 from eurotally.audits.bookings import audit_sample
-from eurotally.plans import analytics, audits, positions
+from eurotally.plans.analytics import queries as analytics
+from eurotally.plans.audits import queries as audits
 from eurotally.plans.inputs import Inputs
+from eurotally.plans.positions import queries as positions
 from eurotally.reports.activity import QUANTILES
 from tests.support.comparison import expected_rows
 from tests.support.tables import tuples, write_tables

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import decimal
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from itertools import product
 
@@ -134,6 +134,12 @@ def test_closing_codes(spark):
     assert evaluate(spark, securities.is_closing("x"), expected) == expected
 
 
+def test_option_expiries(spark):
+    expected = {"ABC 17JAN20 45 P": date(2020, 1, 17), "ABC 03DEC21 8.5 C": date(2021, 12, 3)}
+    expected |= dict.fromkeys(["ABC 30FEB20 45 P", "ABC 17XYZ20 45 P", "ABC", None])
+    assert evaluate(spark, securities.expiry_of("x"), expected) == expected
+
+
 def test_descriptions(spark):
     security_id = securities.described_security_id("x")
     expected = {

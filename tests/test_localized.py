@@ -12,7 +12,7 @@ from eurotally import DailyRates, StatementReports
 from eurotally.ledgers.localized import GLOSSARY, parse_localized
 from eurotally.ledgers.sections import StatementText
 from eurotally.plans.inputs import Inputs
-from eurotally.plans.uploads import localized_statement_import
+from eurotally.plans.uploads.queries import localized_statement_import
 from tests.support.comparison import expected_rows
 from tests.support.tables import tuples
 from tests.support.worked_example import FORM, STATEMENT, as_lines, quotes

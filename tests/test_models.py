@@ -13,7 +13,7 @@ from eurotally.models.categories import category_model_quality
 from eurotally.models.fees import fee_model_quality
 from eurotally.models.styles import SHARE_TOKENS, cluster_profiles, cluster_styles
 from eurotally.models.withholding import withholding_model_quality
-from eurotally.plans import analytics
+from eurotally.plans.analytics import queries as analytics
 from tests.support.comparison import assert_same_rows, expected_rows
 from tests.support.tables import frame, tuples, write_tables
 

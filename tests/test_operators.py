@@ -11,6 +11,7 @@ import pytest
 from eurotally.operators.grouping import SALT, group_value_per_salt, salted, with_total_row
 from eurotally.operators.latest import latest_per_key, outranking
 from eurotally.operators.links import resolve_roots
+from eurotally.operators.lookup import KeySet
 from eurotally.operators.matching import match_first_in_first_out
 from eurotally.operators.ordered import MAX_GROUP_ROWS_SETTING, highest, in_line_order, in_order, lowest, total
 from eurotally.operators.runs import Runs
@@ -150,3 +151,14 @@ def test_only_higher_versions_outrank_stored_ones(spark):
     )
     winners = latest_per_key(arrived, ["key"], ["version"])
     assert tuples(outranking(winners, stored, ["key"], ["version"])) == [(1, 2, None), (4, None, "d")]
+
+
+@pytest.mark.parametrize("session_name", ["spark", "strained_spark"])
+def test_a_key_set_parts_rows_exactly_whether_or_not_it_is_broadcast(request, session_name):
+    session = request.getfixturevalue(session_name)
+    schema = "name string, number int"
+    rows = frame(session, schema, [("a", 1), ("b", 1), ("b", 1), ("b", 2), ("c", 1), ("d", 2), (None, 1)])
+    keys = KeySet(frame(session, schema, [("b", 1), ("b", 1), ("d", 2)]), ["name", "number"])
+    assert tuples(keys.pick(rows)) == [("b", 1), ("b", 1), ("d", 2)]
+    assert tuples(keys.omit(rows)) == [("a", 1), ("b", 2), ("c", 1), (None, 1)]
+    assert KeySet(rows.limit(0), ["name"]).pick(rows).isEmpty()

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from eurotally.plans.positions import option_strategy_form_lines, option_strategy_taxation
+from eurotally.plans.positions.queries import option_strategy_form_lines, option_strategy_taxation
 from eurotally.positions.strategies import STRATEGY_LINES
 from tests.support.comparison import assert_same_rows, expected_rows
 from tests.support.tables import write_tables
