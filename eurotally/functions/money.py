@@ -37,7 +37,9 @@ def to_cents(amount: str) -> str:
 
     ``bround`` differs, as it rounds the decimal digits: it takes 1.015 to 1.02, this to 1.01.
     """
-    return f"(CAST(rint(CAST({amount} AS double) * 100) AS decimal(35,0)) * 0.01)"
+    cents = f"rint(double({amount}) * 100)"
+    # By way of an integer where it fits, as Spark casts a double to a decimal through its printed digits.
+    return f"(coalesce(try_cast({cents} AS bigint), CAST({cents} AS decimal(35,0))) * 0.01)"
 
 
 def within_a_cent(left: str, right: str) -> str:

@@ -22,26 +22,28 @@ def defined_names() -> set[str]:
 
 
 def definition(name: str, given: Collection[str] = ()) -> str:
-    """One statement for ``name``, with all it builds on, but for the ``given`` results, as table expressions."""
+    """One statement for ``name``. All it builds on, except the ``given`` results, comes first as table expressions."""
     select = _selects()[name]
-    steps: dict[str, str] = {}
-    for stand_in, replaced in _STAND_IN.findall(select):
-        steps[replaced] = definition(stand_in, given)
-
-    def add_sources(text: str) -> None:
-        for source in _SOURCE.findall(text):
-            if source in _selects() and source not in steps and source not in given:
-                if _STAND_IN.search(_selects()[source]):
-                    steps[source] = definition(source, [*given, *(old for _, old in _STAND_IN.findall(select))])
-                else:
-                    add_sources(_selects()[source])
-                    steps[source] = _selects()[source]
-
-    add_sources(select)
+    steps = {replaced: definition(stand_in, given) for stand_in, replaced in _STAND_IN.findall(select)}
+    _add_sources(select, steps, given=[*given, *steps])
     expressions = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items())
     return f"WITH {expressions}\nSELECT * FROM (\n{select})\n" if steps else select
 
 
+def _add_sources(select: str, steps: dict[str, str], given: Collection[str]) -> None:
+    """Append what ``select`` reads to ``steps``, each after its own sources."""
+    for source in _SOURCE.findall(select):
+        if source not in _selects() or source in given or source in steps:
+            continue
+        text = _selects()[source]
+        if _STAND_IN.search(text):
+            # Stand-ins hold for one file alone, so it keeps its steps to itself.
+            steps[source] = definition(source, given)
+        else:
+            _add_sources(text, steps, given)
+            steps[source] = text
+
+
 @cache
 def _selects() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/*.sql")}

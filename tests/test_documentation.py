@@ -1,0 +1,13 @@
+"""The catalogue of queries keeps up with the code."""
+
+from __future__ import annotations
+
+import re
+from pathlib import Path
+
+from eurotally.plans.registry import named_queries
+
+
+def test_every_query_is_described():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^### (\w+)$", catalogue, re.MULTILINE) == list(named_queries())
