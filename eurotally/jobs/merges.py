@@ -74,8 +74,8 @@ class StatementStore:
         if self._applied.has(tag):
             return
         newer = checkpoint(outranking(latest_uploads(files), self._applied.read(), ["statement_id"], UPLOAD_RANK))
-        self._lines.replace(file_lines(files.join(newer, "file_id", "left_semi")), keys=newer, tag=tag)
-        # Recorded last: after a stop in between, the same uploads are still newer.
+        self._lines.replace(file_lines(files.join(newer, "file_id", "left_semi")), keys=newer)
+        # Recorded last: after a stop in between, the same uploads are still newer and are written again.
         self._applied.replace(files, tag=tag)
 
     def apply_in_batches(self, files: DataFrame, batches: int = 3) -> StatementStore:
@@ -103,12 +103,12 @@ class CorrectedLedger:
         self._versions = Table(spark, f"{output_dir}/legs", LINE_KEY)
         self._quarantine = Table(spark, f"{output_dir}/invalid_corrections", ["correction_id"])
 
-    def load(self, feed: DataFrame, tag: str | None = None) -> CorrectedLedger:
+    def load(self, feed: DataFrame) -> CorrectedLedger:
         """Add the legs of ``feed`` that the ledger doesn't know yet."""
         originals = original_versions(unique_legs(feed, *LEG_COLUMNS))
         if self._versions.exists():
             originals = originals.join(self._versions.read(), list(LINE_KEY), "left_anti")
-        self._versions.replace(originals, tag=tag)
+        self._versions.replace(originals)
         return self
 
     def merge(self, corrections: DataFrame, batches: int = 3) -> CorrectedLedger:

@@ -73,7 +73,8 @@ def live_cash_ledger(lines: DataFrame, rates: DailyRates, output_dir: str) -> Li
             briefly_staged(headers.newer(arrived, _LOWEST_LINE_WINS)) as new_headers,
         ):
             misread = seen.read(new_headers.select(*SECTION_KEY))
-            text = StatementText(stack_rows(arrived, misread, headers.read(arrived)))
+            earlier = stack_rows(misread, headers.read(arrived)).distinct().join(arrived, list(LINE_KEY), "left_anti")
+            text = StatementText(stack_rows(arrived, earlier), has_repeats=False)
             ledger.replace(parse_statements(text, rates, CASH_SECTIONS).cash.entries(), keys=misread, tag=tag)
             seen.replace(arrived, tag=tag)
             # Headers go last: after a stop in between, the same sections are still due.

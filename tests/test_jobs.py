@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -19,7 +20,7 @@ from eurotally.ledgers.statements import parse_statements
 from eurotally.plans.inputs import Inputs
 from tests.support.comparison import assert_same_rows, expected_rows
 from tests.support.failures import stopped_at
-from tests.support.tables import tuples
+from tests.support.tables import arrow_table, tuples
 from tests.support.worked_example import FORM, FORM_WITH_CFD, STATEMENT, as_lines, quotes
 
 # Corrupted on purpose: the last line is cut inside its quotes.
@@ -180,6 +181,19 @@ def test_the_statement_store_survives_stops_replays_and_older_uploads(spark, awk
     assert tuples(store.applied_uploads(), "file_id") == tuples(files, "file_id")
 
 
+def test_a_stopped_batch_still_wins_over_an_older_upload_applied_meanwhile(spark, tmp_path):
+    def upload(day):
+        row = {"file_id": day, "statement_id": 1, "uploaded_at": datetime(2021, 1, day), "file_text": f"day {day}"}
+        return spark.createDataFrame(arrow_table("statement_files", [row]))
+
+    store = StatementStore(spark, str(tmp_path))
+    with stopped_at("applied_uploads"):
+        store.apply(upload(2), tag="later")
+    store.apply(upload(1), tag="earlier")
+    store.apply(upload(2), tag="later")
+    assert tuples(store.lines(), "line_text") == [("day 2",)]
+
+
 def test_corrections_survive_stops_replays_and_any_order(spark, awkward, tmp_path):
     legs, corrections = awkward.table("trade_legs"), awkward.table("trade_corrections")
     CorrectedLedger(spark, str(tmp_path)).merge(corrections.where("correction_id > 80"), batches=1).load(legs)
