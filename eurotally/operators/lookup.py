@@ -14,19 +14,23 @@ _MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def measured_bytes(table: DataFrame) -> int:
-    """The memory that the rows of a flat table take."""
+    """The memory that the rows of a table of scalars and arrays of numbers take."""
     return table.selectExpr(_total_bytes(table)).first()[0]
 
 
+def fits_broadcast(table: DataFrame, size: float | None = None) -> bool:
+    """Whether ``table`` fits ``spark.eurotally.maxBroadcastBytes``. It is measured unless ``size`` gives a bound."""
+    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(_MAX_BROADCAST_BYTES)))
+    return (measured_bytes(table) if size is None else size) <= limit
+
+
 def broadcast_if_small(table: DataFrame, size: float | None = None) -> DataFrame:
-    """Mark ``table`` for a broadcast join if it fits ``spark.eurotally.maxBroadcastBytes``.
+    """Mark ``table`` for a broadcast join if it fits; see ``fits_broadcast``.
 
-    It is measured unless ``size`` gives a bound. A larger table gets a shuffle of its own before
-    the join, which is the shape in which adaptive execution can split the other side's hot keys.
+    A larger table gets a shuffle of its own before the join, which is the shape in which adaptive
+    execution can split the other side's hot keys.
     """
-    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(_MAX_BROADCAST_BYTES)))
-    fits = (measured_bytes(table) if size is None else size) <= limit
-    return F.broadcast(table) if fits else table.hint("rebalance").hint("merge")
+    return F.broadcast(table) if fits_broadcast(table, size) else table.hint("rebalance").hint("merge")
 
 
 class KeySet:
@@ -49,5 +53,11 @@ class KeySet:
 
 
 def _total_bytes(table: DataFrame) -> str:
-    widths = (f"coalesce(octet_length({name}), 0) + 8" if kind == "string" else "16" for name, kind in table.dtypes)
+    widths = (_width(name, kind) for name, kind in table.dtypes)
     return f"coalesce(sum({ROW_OVERHEAD_BYTES}L + {' + '.join(widths)}), 0)"
+
+
+def _width(column: str, kind: str) -> str:
+    if kind in ("string", "binary"):
+        return f"coalesce(octet_length({column}), 0) + 8"
+    return f"8L * coalesce(array_size({column}), 0) + 16" if kind.startswith("array") else "16"

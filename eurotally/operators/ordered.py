@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from eurotally.operators.grouping import stack_rows, summarize
 from eurotally.operators.lookup import KeySet
@@ -138,11 +138,16 @@ class OrderedRows:
             ROWS BETWEEN UNBOUNDED PRECEDING AND {"1 PRECEDING" if fold.excludes_row else "CURRENT ROW"})"""
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    """The most rows of one group that one task should get."""
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(_MAX_GROUP_ROWS)))
+
+
 class LargeGroups:
     """The groups of ``rows`` with more rows than ``spark.eurotally.maxGroupRows`` allows in one task."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(_MAX_GROUP_ROWS)))
+        limit = max_group_rows(rows.sparkSession)
         large = checkpoint(summarize(rows, keys, "count(*) AS group_rows").where(f"group_rows > {limit}"))
         self._keys = None if large.isEmpty() else KeySet(large, keys)
 

@@ -18,6 +18,10 @@ class Folder:
         """The folder's full address, with its scheme."""
         return self._file_system.makeQualified(self._path).toUri().toASCIIString()
 
+    def create(self) -> None:
+        """Make the folder and its parents, if they don't exist."""
+        self._file_system.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The names in the folder; none if it doesn't exist."""
         return [entry.getPath().getName() for entry in self._entries()]
@@ -41,7 +45,7 @@ class ScratchFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
         self.path = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
         super().__init__(spark, self.path)
-        self._file_system.mkdirs(self._path)
+        self.create()
         self._file_system.deleteOnExit(self._path)
 
     def discard(self) -> None:
