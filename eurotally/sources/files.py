@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
-    """A folder on any file system that the session can reach."""
+    """A folder on any file system that the session can reach. Names are paths relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -18,25 +21,52 @@ class Folder:
         """The folder's full address, with its scheme."""
         return self._file_system.makeQualified(self._path).toUri().toASCIIString()
 
+    def arrow_uri(self) -> str:
+        """The address by which PyArrow's file systems know the folder."""
+        return re.sub(r"\As3[an]:", "s3:", self.uri()).rstrip("/")
+
     def create(self) -> None:
         """Make the folder and its parents, if they don't exist."""
         self._file_system.mkdirs(self._path)
 
     def names(self) -> list[str]:
-        """The names in the folder; none if it doesn't exist."""
-        return [entry.getPath().getName() for entry in self._entries()]
-
-    def empty_files(self) -> list[tuple[str, int]]:
-        """The name and modification time, in milliseconds, of each file of zero bytes. Spark's readers skip these."""
-        empty = (entry for entry in self._entries() if entry.getLen() == 0 and entry.isFile())
-        return [(entry.getPath().getName(), entry.getModificationTime()) for entry in empty]
+        """The names in the folder; none if it doesn't exist. Each costs a call, so this is for small folders."""
+        entries = self._file_system.listStatus(self._path) if self._file_system.exists(self._path) else []
+        return [entry.getPath().getName() for entry in entries]
 
     def has(self, name: str) -> bool:
-        """Whether the relative path ``name`` exists."""
-        return self._file_system.exists(self._path.suffix(f"/{name}"))
-
-    def _entries(self) -> list:
-        return list(self._file_system.listStatus(self._path)) if self._file_system.exists(self._path) else []
+        """Whether ``name`` exists."""
+        return self._file_system.exists(self._child(name))
+
+    def size(self, name: str) -> int:
+        """The bytes in and under ``name``."""
+        return self._file_system.getContentSummary(self._child(name)).getLength()
+
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._file_system.open(self._child(name))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write(self, name: str, content: bytes) -> None:
+        """Give a small file this content, all at once."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        with closing(self._file_system.create(self._child(draft))) as stream:
+            stream.write(content)
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Rename a file. One that already has the new name gets this one's content in a single step."""
+        source, target = self._child(name), self._child(new_name)
+        if not self._file_system.mkdirs(target.getParent()) or not self._file_system.rename(source, target):
+            hadoop = self._spark._jvm.org.apache.hadoop.fs
+            choice = getattr(hadoop, "Options$Rename")
+            options = self._spark.sparkContext._gateway.new_array(choice, 1)
+            options[0] = choice.OVERWRITE
+            context = hadoop.FileContext.getFileContext(self._file_system.getUri(), self._file_system.getConf())
+            context.rename(source, target, options)
+
+    def _child(self, name: str):
+        return self._path.suffix(f"/{name}")
 
 
 class ScratchFolder(Folder):
@@ -52,3 +82,14 @@ class ScratchFolder(Folder):
         """Remove the folder, which this object made, ahead of time."""
         self._file_system.delete(self._path, True)
         self._file_system.cancelDeleteOnExit(self._path)
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark has listed for ``scan``, with the empty ones, which the scan skips.
+
+    The list stays in the JVM. ``inputFiles`` would fetch it by one call per file.
+    """
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(strings.toDF(), spark).toDF("uri")

@@ -1,35 +1,34 @@
-"""Output tables that a failed or repeated job cannot damage.
+"""Output tables that a failed or repeated job cannot damage, and whose merges cost what they touch.
 
-A table is a folder with one subfolder per write: ``000001-full``, ``000002-delta.statement_id``,
-and so on, where a delta names the key by which it replaces rows. A write counts once Spark has put
-its ``_SUCCESS`` marker there, so readers see all of it or none. Nothing is overwritten or removed.
-A table has one writer at a time.
+A table is a folder with one subfolder of Parquet files per write: ``000001-full`` holds all rows,
+``000002-delta`` the rows of the keys that changed. Deltas are partitioned by ranges of the first
+key column. A merge reads only the partitions of its keys, and folds a partition's deltas together
+once it has too many. A write counts when its manifest is stored, so readers see all of it or none.
+Nothing is overwritten or removed. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+import json
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, IntegralType, StructField, StructType
 
 from eurotally.operators.latest import latest_per_key, outranking
 from eurotally.operators.lookup import KeySet
 from eurotally.sources.files import Folder
+from eurotally.sources.manifests import Delta, Manifest, ManifestLog
 
-_VERSION_NAME = re.compile(r"(?P<number>\d+)-(?:full|delta\.(?P<key>[\w.]+))(?:-(?P<tag>[\w.-]+))?")
-_DELTA_FIELDS = [StructField("_version", IntegerType()), StructField("_removed", BooleanType())]
-_MAX_DELTAS = 64
-
+IDS_PER_PARTITION_SETTING = "spark.eurotally.idsPerPartition"
 
-class _Version(NamedTuple):
-    number: int
-    name: str
-    delta_key: str | None
-    tag: str | None
+_IDS_PER_PARTITION = 2**20
+_MAX_PARTITIONS = 4096
+_MAX_DELTAS = 8
+_DELTA_FIELDS = [StructField("_version", IntegerType()), StructField("_removed", BooleanType())]
 
 
 class Table:
@@ -37,9 +36,10 @@ class Table:
 
     Args:
         key: The unit of replacement. A key may have one row or many, such as a whole statement.
+            If its first column is an integer, ``spark.eurotally.idsPerPartition`` consecutive
+            values share a partition, and the partitions repeat after 4,096. Otherwise there is one.
         schema: DDL that every write is cast to. Without it, the table has the schema written.
-        partition_by: Columns whose values get folders of their own, so that one can be read alone.
-        file_format: With ``options``, how the files are written and read.
+        partition_by: Columns whose values get folders of their own in a full write.
     """
 
     def __init__(
@@ -50,70 +50,73 @@ class Table:
         schema: str | None = None,
         *,
         partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
         self._schema = StructType.fromDDL(schema) if schema else None
         self._partition_by = list(partition_by)
-        self._format = file_format
-        self._options = dict(options or {})
         self._folder = Folder(spark, self.path)
-        self._known_complete: set[str] = set()
+        self._log = ManifestLog(self._folder)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._complete_versions())
+        return self._log.latest() is not None
 
     def has(self, tag: str | None) -> bool:
-        """Whether a write with this tag has completed."""
-        return tag is not None and any(version.tag == tag for version in self._complete_versions())
+        """Whether one of the last 64 writes had this tag."""
+        return tag is not None and self.exists() and tag in self._log.latest().tags
 
     def is_at(self, tag: str | None) -> bool:
-        """Whether the newest complete write has this tag."""
-        return tag is not None and any(version.tag == tag for version in self._complete_versions()[-1:])
+        """Whether the newest write had this tag."""
+        return self.has(tag) and self._log.latest().tags[-1] == tag
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or none before the first write. Later writes don't change the returned frame.
 
         With ``keys``, only the rows that agree with one of them on the key columns that it has.
         """
-        if self._schema is not None and not self.exists():
-            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._schema)
+        if self._schema is None and not self.exists():
+            raise FileNotFoundError(f"No table has been written to {self.path}.")
+        state = self._log.latest() or Manifest(self._schema.json())
+        schema = self._schema or _columns(state)
+        partitions = [state.deltas[number] for number in _partitions_of(keys, state)]
+        if state.base is None and not partitions:
+            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
         wanted = None if keys is None else KeySet(keys, [column for column in self.key if column in keys.columns])
-        base, *deltas = self._current_versions()
-        rows = self._load([base], self._schema, wanted)
-        if not deltas:
-            return rows
-        changes = self._load(deltas, StructType([*rows.schema, *_DELTA_FIELDS]), wanted)
-        return _apply_changes(rows, changes, deltas[0].delta_key.split("."))
+        if not partitions:
+            return self._load([state.base], schema, wanted)
+        rows = changes = self._load_deltas(chain(*partitions), schema, wanted)
+        if state.base:
+            base = self._load([state.base], schema, wanted)
+            rows = base.selectExpr("*", "0 AS _version", "false AS _removed").unionByName(changes)
+        if state.base or any(len(deltas) > 1 for deltas in partitions):
+            rows = _without_outdated(rows, changes, state.key)
+        return rows.where("NOT _removed").drop("_version", "_removed")
 
     def replace_all(self, rows: DataFrame, tag: str | None = None) -> Table:
         """Make ``rows`` the whole table."""
-        self._write(self._conform(rows), "full", tag, self._partition_by)
+        rows = _conform(rows, self._schema) if self._schema else rows
+        self._log.commit(Manifest(rows.schema.json(), self._write(rows, "full", self._partition_by)), tag)
         return self
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None, tag: str | None = None) -> Table:
         """Put ``rows`` in the place of the stored rows with the same keys; write nothing else.
 
-        Keys listed in ``keys`` lose their stored rows even where ``rows`` has none for them. If a
-        write with this ``tag`` has completed before, nothing happens.
+        Keys listed in ``keys`` lose their stored rows even where ``rows`` has none for them. If the
+        table ``has`` this ``tag``, nothing happens.
         """
-        if not self.exists():
-            return self.replace_all(rows, tag)
         if self.has(tag):
             return self
-        _, *deltas = self._current_versions()
-        delta_key = ".".join(self.key)
-        if len(deltas) >= _MAX_DELTAS or any(delta.delta_key != delta_key for delta in deltas):
-            self.compact()
-        changes = self._conform(rows).selectExpr("*", "false AS _removed")
-        if keys is not None:
+        state = self._keyed_state(rows)
+        changes = _conform(rows, _columns(state)).selectExpr("*", "false AS _removed")
+        if keys is not None and self.exists():
             changes = changes.unionByName(keys.selectExpr(*self.key, "true AS _removed"), allowMissingColumns=True)
-        self._write(changes.selectExpr("*", f"{self._next_number()} AS _version"), f"delta.{delta_key}", tag)
+        added = self._write_deltas(changes.selectExpr("*", f"{self._log.next_number()} AS _version"), "delta", state)
+        deltas = state.deltas | {number: [*state.deltas.get(number, []), delta] for number, delta in added.items()}
+        self._log.commit(self._folded(replace(state, deltas=deltas)), tag)
         return self
 
     def newer(self, rows: DataFrame, rank: Sequence[str]) -> DataFrame:
@@ -121,67 +124,94 @@ class Table:
         winners = latest_per_key(rows, self.key, rank)
         return outranking(winners, self.read(rows), self.key, rank) if self.exists() else winners
 
-    def merge(self, rows: DataFrame, rank: Sequence[str], tag: str | None = None) -> Table:
+    def merge(self, rows: DataFrame, rank: Sequence[str]) -> Table:
         """Keep the row that is greatest by ``rank`` per key. Order and repeats of merges don't matter."""
-        return self if self.has(tag) else self.replace(self.newer(rows, rank), tag=tag)
+        return self.replace(self.newer(rows, rank))
 
     def compact(self) -> Table:
-        """Fold all deltas into one full write, so that reading needs no join. Happens by itself after 64."""
+        """Write all current rows as one full folder, which any Parquet reader can use."""
         return self.replace_all(self.read())
 
     def superseded(self) -> list[str]:
-        """The folders that no new reader needs, for a retention job to expire."""
-        first_needed = self._current_versions()[0].number
-        return [f"{self.path}/{version.name}" for version in self._versions() if version.number < first_needed]
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        if self._schema is None:
-            self._schema = rows.schema
-            return rows
-        return rows.selectExpr(
-            *(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self._schema)
-        )
-
-    def _write(self, rows: DataFrame, kind: str, tag: str | None, partition_by: Sequence[str] = ()) -> None:
-        name = f"{self._next_number():06d}-{kind}" + ("" if tag is None else f"-{tag}")
-        if not _VERSION_NAME.fullmatch(name):
-            raise ValueError(f"A tag or run id holds only letters, digits, '_', '.' and '-', not {tag!r}.")
-        options = {**self._options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        rows.write.save(f"{self.path}/{name}", self._format, partitionBy=list(partition_by) or None, **options)
-
-    def _load(self, versions: Sequence[_Version], schema: StructType | None, wanted: KeySet | None) -> DataFrame:
-        paths = [f"{self.path}/{version.name}" for version in versions]
-        rows = self.spark.read.load(paths, self._format, schema, **self._options)
+        """The folders of finished or failed writes that no new reader needs, for a retention job to expire."""
+        state, unfinished = self._log.latest(), f"{self._log.next_number():06d}"
+        needed = {state.base, *(delta.folder.split("/")[0] for delta in chain(*state.deltas.values()))} if state else ()
+        names = (name for name in sorted(self._folder.names()) if name[0].isdigit() and not name.startswith(unfinished))
+        return [f"{self.path}/{name}" for name in names if name not in needed]
+
+    def _keyed_state(self, rows: DataFrame) -> Manifest:
+        """The table, ready for deltas by this object's key."""
+        state = self._log.latest() or Manifest((self._schema or rows.schema).json())
+        if state.deltas and state.key == self.key:
+            return state
+        if state.deltas:
+            state = self.compact()._log.latest()
+        width = int(self.spark.conf.get(IDS_PER_PARTITION_SETTING, str(_IDS_PER_PARTITION)))
+        by_range = f"coalesce(pmod({self.key[0]} DIV {width}, {_MAX_PARTITIONS}), 0)"
+        has_ranges = isinstance(_columns(state)[self.key[0]].dataType, IntegralType)
+        return replace(state, key=self.key, partition=by_range if has_ranges else "0")
+
+    def _folded(self, state: Manifest) -> Manifest:
+        """Fold the newest deltas of each partition that has too many into one."""
+        crowded = {number: _worth_folding(own) for number, own in state.deltas.items() if len(own) > _MAX_DELTAS}
+        if not crowded:
+            return state
+        changes = self._load_deltas(chain(*crowded.values()), _columns(state))
+        written = self._write_deltas(_without_outdated(changes, changes, state.key).hint("rebalance"), "fold", state)
+        shorter = {number: [*state.deltas[number][: -len(old)], written[number]] for number, old in crowded.items()}
+        return replace(state, deltas=state.deltas | shorter)
+
+    def _write_deltas(self, changes: DataFrame, kind: str, state: Manifest) -> dict[int, Delta]:
+        name = self._write(changes.selectExpr("*", f"{state.partition} AS _partition"), kind, ["_partition"])
+        folder = Folder(self.spark, f"{self.path}/{name}")
+        parts = (part for part in folder.names() if part.startswith("_partition="))
+        return {int(part.partition("=")[2]): Delta(f"{name}/{part}", folder.size(part)) for part in parts}
+
+    def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str]) -> str:
+        """Write into a folder that no earlier attempt has used, and return its name."""
+        first = f"{self._log.next_number():06d}-{kind}"
+        names = chain([first], (f"{first}-attempt{attempt}" for attempt in count(2)))
+        name = next(name for name in names if not self._folder.has(name))
+        rows.write.save(f"{self.path}/{name}", "parquet", partitionBy=list(partition_by) or None)
+        return name
+
+    def _load_deltas(self, deltas: Iterable[Delta], schema: StructType, wanted: KeySet | None = None) -> DataFrame:
+        return self._load([delta.folder for delta in deltas], StructType([*schema, *_DELTA_FIELDS]), wanted)
+
+    def _load(self, folders: Sequence[str], schema: StructType, wanted: KeySet | None) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
         return rows if wanted is None else wanted.pick(rows)
 
-    def _versions(self) -> list[_Version]:
-        found = filter(None, map(_VERSION_NAME.fullmatch, self._folder.names()))
-        return sorted(_Version(int(name["number"]), name[0], name["key"], name["tag"]) for name in found)
-
-    def _next_number(self) -> int:
-        return max((version.number for version in self._versions()), default=0) + 1
-
-    def _complete_versions(self) -> list[_Version]:
-        complete = [
-            version
-            for version in self._versions()
-            if version.name in self._known_complete or self._folder.has(f"{version.name}/_SUCCESS")
-        ]
-        self._known_complete.update(version.name for version in complete)
-        return complete
-
-    def _current_versions(self) -> list[_Version]:
-        """The newest full write and the deltas after it."""
-        versions = self._complete_versions()
-        full = [index for index, version in enumerate(versions) if version.delta_key is None]
-        if not full:
-            raise FileNotFoundError(f"No table has been written to {self.path}.")
-        return versions[full[-1] :]
+
+def _columns(state: Manifest) -> StructType:
+    return StructType.fromJson(json.loads(state.schema))
+
+
+def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema))
+
+
+def _partitions_of(keys: DataFrame | None, state: Manifest) -> list[int]:
+    """The partitions with deltas in which ``keys`` may lie."""
+    if keys is None or len(state.deltas) < 2 or state.key[0] not in keys.columns:
+        return list(state.deltas)
+    touched = keys.selectExpr(f"collect_set({state.partition})").first()[0]
+    return [number for number in touched if number in state.deltas]
+
+
+def _worth_folding(deltas: Sequence[Delta]) -> Sequence[Delta]:
+    """The two newest deltas, and older ones while each is at most twice as large as those taken so far.
+
+    So a few late rows never make a large delta be written again.
+    """
+    taken = 2
+    while taken < len(deltas) and deltas[-taken - 1].size <= 2 * sum(delta.size for delta in deltas[-taken:]):
+        taken += 1
+    return deltas[-taken:]
 
 
-def _apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All rows ever written, less those whose key a later delta mentions."""
-    written = rows.selectExpr("*", "0 AS _version").unionByName(changes.where("NOT _removed").drop("_removed"))
+def _without_outdated(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key no later one of the ``changes`` mentions."""
     mentions = changes.select(*key, "_version").distinct()
     outdated = " AND ".join([*(f"old.{column} = new.{column}" for column in key), "old._version < new._version"])
-    return written.alias("old").join(mentions.alias("new"), F.expr(outdated), "left_anti").drop("_version")
+    return rows.alias("old").join(mentions.alias("new"), F.expr(outdated), "left_anti")

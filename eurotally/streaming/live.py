@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from eurotally.session import STATE_STORE_SETTINGS
+
 
 @dataclass(frozen=True)
 class LiveResult:
@@ -25,7 +27,14 @@ class LiveResult:
     output_dir: str
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        """Run a batch every ``interval``, such as '5 minutes', or else until all present input is stored."""
+        """Run a batch every ``interval``, such as '5 minutes', or else until all present input is stored.
+
+        State is kept on disk, unless the session has chosen a state store of its own.
+        """
+        settings = self.changes.sparkSession.conf
+        for name, value in STATE_STORE_SETTINGS.items():
+            if settings.get(name, None) is None:
+                settings.set(name, value)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.changes.writeStream.outputMode("update")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from eurotally.ledgers.rates import DailyRates
 from eurotally.ledgers.trades import TradeLedger
-from eurotally.operators.grouping import summarize
 from eurotally.operators.ordered import BLOCK_BITS
 from eurotally.reports.round_trips import CLASS_KEY, ROUND_TRIPS, as_round_trips, derivative_legs
 from eurotally.sources.scratch import briefly_staged
@@ -26,28 +25,27 @@ _TRIP_SCHEMA = (
 def live_round_trips(feed: DataFrame, rates: DailyRates, output_dir: str) -> LiveResult:
     """One row per round trip that has its closing leg.
 
-    The state holds legs by block of 4,096 lines, so no entry grows with its statement. A new leg
+    The legs are stored by block of 4,096 lines, and the stream itself keeps no state. A new leg
     recuts its own block only. The pieces at the edges of the statement's blocks, two each at
     most, are then stitched again.
     """
     spark = feed.sparkSession
+    derivatives = derivative_legs(TradeLedger.from_unique(feed, rates).legs()).selectExpr(
+        *CLASS_KEY, _BLOCK, "line_no", "symbol", "cash_flow_eur", "is_close"
+    )
+    legs = Table(spark, f"{output_dir}/legs", [*_BLOCK_KEY, "line_no"])
     edges = Table(spark, f"{output_dir}/block_edges", _BLOCK_KEY)
     trips = Table(spark, f"{output_dir}/round_trips", _BLOCK_KEY, _TRIP_SCHEMA)
-    blocks = summarize(
-        derivative_legs(TradeLedger.from_unique(feed, rates).legs()),
-        [*CLASS_KEY, _BLOCK],
-        "collect_set(struct(line_no, symbol, cash_flow_eur, is_close)) AS legs",
-    )
 
-    def store(changed_blocks: DataFrame, tag: str) -> None:
-        legs = changed_blocks.selectExpr(*CLASS_KEY, "inline(legs)")
-        with briefly_staged(ROUND_TRIPS.within_blocks(legs).selectExpr("*", _BLOCK)) as pieces:
+    def store(arrived: DataFrame, tag: str) -> None:
+        changed_blocks = legs.replace(arrived.distinct(), tag=tag).read(arrived.select(*_BLOCK_KEY))
+        with briefly_staged(ROUND_TRIPS.within_blocks(changed_blocks).selectExpr("*", _BLOCK)) as pieces:
             new_edges = pieces.where("NOT whole")
             all_edges = edges.replace(new_edges, tag=tag).read(new_edges.select(*CLASS_KEY))
             inner = _closed(pieces.where("whole"), f"shiftright(last_line_no, {BLOCK_BITS})")
             trips.replace(inner.unionByName(_closed(ROUND_TRIPS.stitch(all_edges), f"{_ACROSS_BLOCKS}L")), tag=tag)
 
-    return LiveResult(blocks, store, lambda: trips.read().drop("block"), output_dir)
+    return LiveResult(derivatives, store, lambda: trips.read().drop("block"), output_dir)
 
 
 def _closed(runs: DataFrame, block: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from eurotally import build_session
 from eurotally.operators.lookup import MAX_BROADCAST_BYTES_SETTING
 from eurotally.operators.ordered import MAX_GROUP_ROWS_SETTING
+from eurotally.sources.tables import IDS_PER_PARTITION_SETTING
 from tests.support.awkward import AwkwardData
 
 
@@ -27,9 +28,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def strained_spark(spark):
-    """A session that treats small tables as it would huge ones: nothing is broadcast and groups are sliced."""
+    """A session that treats small tables as it would huge ones: nothing is broadcast, all is sliced."""
     session = spark.newSession()
     session.conf.set(MAX_GROUP_ROWS_SETTING, "3")
+    session.conf.set(IDS_PER_PARTITION_SETTING, "16")
     session.conf.set(MAX_BROADCAST_BYTES_SETTING, "-1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
@@ -39,6 +41,8 @@ def strained_spark(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

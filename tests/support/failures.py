@@ -8,19 +8,22 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from eurotally.sources.files import Folder
+
 
 @contextmanager
 def stopped_at(table_name: str, after_writing: bool = False) -> Iterator[None]:
     """Expect the enclosed job to fail, as it is stopped just before or just after it writes ``table_name``."""
-    save = DataFrameWriter.save
+    owner, method = (Folder, "write") if after_writing else (DataFrameWriter, "save")
+    original = getattr(owner, method)
 
-    def save_or_stop(writer: DataFrameWriter, path: str, *arguments, **options) -> None:
-        stops = f"/{table_name}/" in path
+    def write_or_stop(writer: Folder | DataFrameWriter, name: str, *arguments, **options) -> None:
+        stops = f"/{table_name}/" in (f"{writer.uri()}/" if after_writing else name)
         if after_writing or not stops:
-            save(writer, path, *arguments, **options)
+            original(writer, name, *arguments, **options)
         if stops:
             raise RuntimeError("stopped by the test")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(DataFrameWriter, "save", save_or_stop)
+        patch.setattr(owner, method, write_or_stop)
         yield

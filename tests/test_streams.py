@@ -12,6 +12,7 @@ from eurotally import DailyRates
 from eurotally.jobs.loads import REJECTED_LINES
 from eurotally.plans.inputs import Inputs
 from eurotally.sources.catalog import stream_table
+from eurotally.sources.tables import IDS_PER_PARTITION_SETTING
 from eurotally.streaming.positions import live_positions
 from eurotally.streaming.round_trips import live_round_trips
 from eurotally.streaming.statements import live_cash_ledger, live_tax_forms
@@ -46,6 +47,8 @@ def deliver(source_dir: str, inbox: Path, tables: list[str], part: int, file_nam
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_late_and_repeated_rows_and_stops_inside_a_batch(spark, awkward_dir, tmp_path, name):
+    spark = spark.newSession()
+    spark.conf.set(IDS_PER_PARTITION_SETTING, "16")
     live, tables, takes_rates, written_last = STREAMS[name]
     inbox = tmp_path / "inbox"
     rates = [Inputs(spark, awkward_dir).rates] if takes_rates else []
