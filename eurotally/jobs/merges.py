@@ -23,7 +23,7 @@ from eurotally.operators.latest import outranking
 from eurotally.schemas import LEG_COLUMNS, LINE_KEY
 from eurotally.session import side_by_side
 from eurotally.sources.scratch import checkpoint
-from eurotally.sources.statement_folder import UPLOAD_RANK, file_lines, latest_uploads
+from eurotally.sources.statement_folder import UPLOAD_KEY, UPLOAD_RANK, file_lines, latest_uploads
 from eurotally.sources.tables import Table
 
 
@@ -65,23 +65,22 @@ class StatementStore:
         self._applied = Table(
             spark,
             f"{output_dir}/applied_uploads",
-            ["file_id"],
+            UPLOAD_KEY,
             "file_id bigint, statement_id bigint, uploaded_at timestamp_ntz",
         )
 
-    def apply(self, files: DataFrame, tag: str | None = None) -> None:
+    def apply(self, files: DataFrame) -> None:
         """Let each upload that is later than all applied ones of its statement replace that statement's lines."""
-        if self._applied.has(tag):
-            return
-        newer = checkpoint(outranking(latest_uploads(files), self._applied.read(), ["statement_id"], UPLOAD_RANK))
-        self._lines.replace(file_lines(files.join(newer, "file_id", "left_semi")), keys=newer)
+        applied = self._applied.read(files.select("statement_id"))
+        newer = checkpoint(outranking(latest_uploads(files), applied, ["statement_id"], UPLOAD_RANK))
+        self._lines.replace(file_lines(files.join(newer, UPLOAD_KEY, "left_semi")), keys=newer)
         # Recorded last: after a stop in between, the same uploads are still newer and are written again.
-        self._applied.replace(files, tag=tag)
+        self._applied.replace(files)
 
     def apply_in_batches(self, files: DataFrame, batches: int = 3) -> StatementStore:
-        """Work off a backlog of uploads in order of registration; a rerun skips the finished batches."""
-        for tag, batch in _id_batches(files, "file_id", batches):
-            self.apply(batch, tag)
+        """Work off a backlog of uploads in order of registration. A rerun splits no applied upload again."""
+        for batch in _id_batches(files, "file_id", batches):
+            self.apply(batch)
         return self
 
     def lines(self) -> DataFrame:
@@ -107,19 +106,19 @@ class CorrectedLedger:
         """Add the legs of ``feed`` that the ledger doesn't know yet."""
         originals = original_versions(unique_legs(feed, *LEG_COLUMNS))
         if self._versions.exists():
-            originals = originals.join(self._versions.read(), list(LINE_KEY), "left_anti")
+            originals = originals.join(self._versions.read(feed), list(LINE_KEY), "left_anti")
         self._versions.replace(originals)
         return self
 
     def merge(self, corrections: DataFrame, batches: int = 3) -> CorrectedLedger:
         """Apply ``corrections`` in order of arrival and set those of unknown type aside.
 
-        A rerun skips the finished batches.
+        A correction that was applied before outranks nothing, so a rerun writes only what is missing.
         """
 
         def apply_valid() -> None:
-            for tag, batch in _id_batches(corrections, "correction_id", batches):
-                self._versions.merge(corrected_versions(batch), VERSION_RANK, tag)
+            for batch in _id_batches(corrections, "correction_id", batches):
+                self._versions.merge(corrected_versions(batch), VERSION_RANK)
 
         side_by_side(
             corrections.sparkSession, apply_valid, lambda: self._quarantine.replace(invalid_corrections(corrections))
@@ -135,12 +134,11 @@ class CorrectedLedger:
         return self._quarantine.read()
 
 
-def _id_batches(rows: DataFrame, id_column: str, count: int) -> Iterator[tuple[str, DataFrame]]:
-    """Cut ``rows`` into up to ``count`` ascending id ranges, each with a tag that names its contents."""
-    low, high, size = rows.selectExpr(f"min({id_column})", f"max({id_column})", "count(*)").first()
-    if size == 0:
+def _id_batches(rows: DataFrame, id_column: str, count: int) -> Iterator[DataFrame]:
+    """Cut ``rows`` into up to ``count`` ascending id ranges."""
+    low, high = rows.selectExpr(f"min({id_column})", f"max({id_column})").first()
+    if low is None:
         return
     width = (high - low) // count + 1
     for first in range(low, high + 1, width):
-        last = min(first + width - 1, high)
-        yield f"ids_{first}_to_{last}_of_{size}", rows.where(rows[id_column].between(first, last))
+        yield rows.where(rows[id_column].between(first, min(first + width - 1, high)))
