@@ -2,12 +2,12 @@
 
 A file named ``statement-<statement_id>-upload-<file_id>.csv`` carries its ids. Any other file is
 a statement of its own, and both ids are a hash of its name. An optional Parquet table
-``_uploads/register`` says when each file was uploaded; without it, modification times do.
+``_uploads/register`` says when files were uploaded; for all others, modification times do. A file
+with a further ending such as ``.gz`` is decompressed.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 
@@ -16,12 +16,12 @@ import pyarrow.fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
 from eurotally.functions.cells import BYTE_ORDER_MARK, without_byte_order_mark
-from eurotally.functions.text import literal
+from eurotally.functions.text import literal, matches
 from eurotally.operators.grouping import summarize
 from eurotally.operators.latest import latest_per_key
 from eurotally.operators.lookup import broadcast_if_small
 from eurotally.session import shuffle_partitions
-from eurotally.sources.files import Folder
+from eurotally.sources.files import Folder, listed_files
 from eurotally.sources.scratch import checkpoint, stage
 
 WHOLE_FILE_BYTES = 16 * 2**20
@@ -31,9 +31,14 @@ UPLOAD_KEY = ["statement_id", "file_id"]
 UPLOAD_RANK = ("uploaded_at", "file_id")
 
 _REGISTER = "_uploads/register"
-_FILE_NAME = r"\Astatement-(-?[0-9]+)-upload-(-?[0-9]+)\.csv\z"
-# A scan gives file names percent-encoded.
-_SCANNED_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+_REGISTER_SCHEMA = "file_id bigint, statement_id bigint, file_name string, uploaded_at timestamp_ntz"
+# The endings by which Spark's text reader picks a decompressor.
+_COMPRESSED = r"\.(?:gz|bz2|deflate|lz4|snappy|zst)"
+_FILE_NAME = rf"\Astatement-(-?[0-9]+)-upload-(-?[0-9]+)\.csv(?:{_COMPRESSED})?\z"
+# Spark gives file names percent-encoded.
+_DECODED = "url_decode(replace({}, '+', '%2B'))"
+_SCANNED_NAME = _DECODED.format("_metadata.file_name")
+_IS_COMPRESSED = matches("_metadata.file_name", f".*{_COMPRESSED}")
 
 
 class StatementFolder:
@@ -47,15 +52,17 @@ class StatementFolder:
 
     def uploads(self) -> DataFrame:
         """``file_id``, ``statement_id``, ``file_name`` and ``uploaded_at`` of every upload, empty ones included."""
+        scanned = self._files.selectExpr(
+            *_ids(), f"{_SCANNED_NAME} AS file_name", "unix_millis(modificationTime) AS modified"
+        )
+        names = listed_files(self._files).selectExpr(_DECODED.format("substring_index(uri, '/', -1)") + " AS file_name")
+        listed = names.selectExpr(*_ids("file_name"), "file_name")
         folder = Folder(self._spark, self._path)
-        if folder.has(_REGISTER):
-            schema = "file_id bigint, statement_id bigint, file_name string, uploaded_at timestamp_ntz"
-            return self._spark.read.schema(schema).parquet(f"{self._path}/{_REGISTER}")
-        files = self._files.selectExpr(f"{_SCANNED_NAME} AS file_name", "unix_millis(modificationTime) AS modified")
-        if empty := [file for file in folder.empty_files() if not file[0].startswith(("_", "."))]:
-            files = files.unionByName(self._spark.createDataFrame(empty, files.columns))
-        uploaded_at = "timestampadd(MILLISECOND, modified, timestamp_ntz'1970-01-01') AS uploaded_at"
-        return files.selectExpr(*_ids("file_name"), "file_name", uploaded_at)
+        if not folder.has(_REGISTER):
+            return _dated(listed, scanned, folder)
+        register = self._spark.read.schema(_REGISTER_SCHEMA).parquet(f"{self._path}/{_REGISTER}")
+        others = listed.join(register, UPLOAD_KEY, "left_anti")
+        return register if others.isEmpty() else register.unionByName(_dated(others, scanned, folder))
 
     def latest_lines(self) -> DataFrame:
         """The ``lines`` of each statement's latest upload."""
@@ -63,7 +70,8 @@ class StatementFolder:
 
     def lines(self, uploads: DataFrame | None = None) -> DataFrame:
         """The non-empty lines of all files, or of the given ``uploads``, with their ids and ``line_no``."""
-        is_large = f"_metadata.file_size > {self._whole_file_bytes}"
+        # A compressed file may be large at any size.
+        is_large = f"(_metadata.file_size > {self._whole_file_bytes} OR {_IS_COMPRESSED})"
         texts = self._files.where(f"NOT {is_large}").selectExpr(*_ids(), "CAST(content AS string) AS file_text")
         if uploads is not None:
             # The scan packs files by size, the longest together; the join's shuffle evens that out.
@@ -77,7 +85,7 @@ class StatementFolder:
             .selectExpr(
                 *_ids(),
                 "value",
-                "_metadata.file_size",
+                f"if({_IS_COMPRESSED}, NULL, _metadata.file_size) AS file_size",
                 "_metadata.file_block_start AS split",
                 "monotonically_increasing_id() AS place",
             )
@@ -111,7 +119,9 @@ def write_statement_folder(files: DataFrame, path: str) -> str:
     does no harm.
     """
     spark = files.sparkSession
-    uri = re.sub(r"\As3[an]:", "s3:", Folder(spark, path).uri())
+    folder = Folder(spark, path)
+    folder.create()
+    uri = folder.arrow_uri()
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = arrow_fs.FileSystem.from_uri(uri)
@@ -123,7 +133,7 @@ def write_statement_folder(files: DataFrame, path: str) -> str:
                 file_system.move(draft, f"{root}/{name}")
             yield batch.drop_columns(["name", "text"])
 
-    named = files.selectExpr(
+    named = files.repartition(shuffle_partitions(spark), "file_id").selectExpr(
         "file_id",
         "statement_id",
         "file_name",
@@ -135,6 +145,22 @@ def write_statement_folder(files: DataFrame, path: str) -> str:
     return path
 
 
+def _dated(listed: DataFrame, scanned: DataFrame, folder: Folder) -> DataFrame:
+    """The ``listed`` files with their modification times. Executors look up those of the empty files."""
+    uri = folder.arrow_uri()
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            file_system, root = arrow_fs.FileSystem.from_uri(uri)
+            found = file_system.get_file_info([f"{root}/{name}" for name in batch["file_name"].to_pylist()])
+            yield batch.append_column("modified", pa.array([file.mtime_ns // 10**6 for file in found], pa.int64()))
+
+    files = listed.join(scanned.select("file_name", "modified"), "file_name", "left")
+    empty = files.where("modified IS NULL").drop("modified").mapInArrow(look_up, files.schema)
+    uploaded_at = "timestampadd(MILLISECOND, modified, timestamp_ntz'1970-01-01') AS uploaded_at"
+    return files.where("modified IS NOT NULL").union(empty).selectExpr("file_id", "statement_id", "file_name", uploaded_at)
+
+
 def _ids(file_name: str = _SCANNED_NAME) -> list[str]:
     return [
         f"""coalesce(try_cast(regexp_extract({file_name}, {literal(_FILE_NAME)}, {group}) AS bigint),
@@ -147,7 +173,7 @@ def _number_across_splits(pieces: DataFrame) -> DataFrame:
     """Number the lines of files that were read split by split, and drop each CR that an LF followed.
 
     The reader hides the byte-order mark and whether the last line has an LF, but the file's size
-    tells: counting an LF for every line overshoots by one byte if it has none.
+    tells: counting an LF for every line overshoots by one byte if it has none. Without a size, it has one.
     """
     split_key = [*UPLOAD_KEY, "split"]
     in_file = f"PARTITION BY {', '.join(UPLOAD_KEY)}"
@@ -163,5 +189,6 @@ def _number_across_splits(pieces: DataFrame) -> DataFrame:
         "*", "place + shift AS line_no"
     )
     is_cut_off = f"line_no = last_line_no AND file_size - (bytes_counted - 1) IN (0, {len(BYTE_ORDER_MARK.encode())})"
-    text = f"if(endswith(value, '\\r') AND NOT ({is_cut_off}), left(value, length(value) - 1), value) AS line_text"
+    has_ending = f"endswith(value, '\\r') AND ({is_cut_off}) IS NOT TRUE"
+    text = f"if({has_ending}, left(value, length(value) - 1), value) AS line_text"
     return numbered.selectExpr(*UPLOAD_KEY, "line_no", text).where("line_text != ''")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
 import os
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -15,7 +16,7 @@ from eurotally.sources.catalog import read_table
 from eurotally.sources.rate_files import read_rates
 from eurotally.sources.scratch import scratch_folder, shared_folder
 from eurotally.sources.statement_folder import latest_uploads, write_statement_folder
-from tests.support.tables import frame, tuples
+from tests.support.tables import arrow_table, frame, tuples
 from tests.support.worked_example import STATEMENT
 
 ROWS = "statement_id bigint, value string"
@@ -58,11 +59,9 @@ def test_a_failed_write_leaves_the_earlier_rows(spark, table):
     assert not table.has("attempt")
 
 
-def test_files_without_a_success_marker_are_ignored(spark, table):
-    unfinished = frame(spark, ROWS, [(9, "half")]).write.option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
-    )
-    unfinished.parquet(f"{table.path}/000002-full")
+def test_a_write_without_its_manifest_is_ignored(spark, table):
+    for kind in ("full", "delta"):
+        frame(spark, ROWS, [(9, "half")]).write.parquet(f"{table.path}/000002-{kind}")
     assert table.read().count() == 4
     assert table.replace(frame(spark, ROWS, [(5, "e")])).read().count() == 5
 
@@ -74,15 +73,33 @@ def test_a_tagged_write_happens_once(spark, table):
     assert (3, "second") in tuples(table.read())
 
 
-def test_a_tag_cannot_leave_the_folder(spark, table):
-    with pytest.raises(ValueError, match="tag"):
-        table.replace_all(table.read(), tag="../elsewhere")
+def test_a_tag_is_no_part_of_a_path(spark, table):
+    assert table.replace_all(table.read(), tag="../elsewhere").is_at("../elsewhere")
+    assert sorted(os.listdir(table.path)) == ["000001-full", "000002-full", "_manifests"]
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_own_partitions(strained_spark, tmp_path):
+    rows = {key: f"{key} " * 500 for key in range(64)}
+    table = Table(strained_spark, str(tmp_path), schema=ROWS)
+    table.replace(frame(strained_spark, ROWS, rows.items()).repartition(8))
+    for batch in range(20):
+        gone, changed = batch % 5, {5 + batch % 7: str(batch)}
+        table.replace(frame(strained_spark, ROWS, changed.items()), keys=frame(strained_spark, ROWS, [(gone, None)]))
+        rows = {key: value for key, value in rows.items() if key != gone} | changed
+
+    assert tuples(Table(strained_spark, table.path).read()) == sorted(rows.items())
+    assert {path.parent.name for path in tmp_path.glob("*/_partition=[123]")} == {"000001-delta"}
+    for key, partition, most_folders in ((40, 2, 1), (6, 0, 8)):
+        found = table.read(frame(strained_spark, ROWS, [(key, None)]))
+        folders = {Path(file).parent for file in found.inputFiles()}
+        assert {folder.name for folder in folders} == {f"_partition={partition}"} and len(folders) <= most_folders
+        assert tuples(found) == [(key, rows[key])]
 
 
 def test_compaction_keeps_the_rows_and_removes_nothing(spark, table):
     rows = tuples(table.replace(frame(spark, ROWS, [(2, "x")])).read())
     assert tuples(table.compact().read()) == rows
-    assert [Path(path).name for path in table.superseded()] == ["000001-full", "000002-delta.statement_id"]
+    assert [Path(path).name for path in table.superseded()] == ["000001-full", "000002-delta"]
     assert all(os.path.isdir(path) for path in table.superseded())
 
 
@@ -134,6 +151,22 @@ def test_uploads_may_be_numbered_per_statement_and_an_empty_file_counts(spark, t
     assert tuples(folder.latest_lines().groupBy("statement_id").count()) == [(1, len(STATEMENT.splitlines())), (2, 1)]
 
 
+@pytest.mark.parametrize("whole_file_bytes", [10, 10**6])
+def test_a_compressed_file_has_the_lines_of_a_plain_one_at_any_size(spark, tmp_path, whole_file_bytes):
+    text = STATEMENT.replace("\n", "\r\n").encode()
+    (tmp_path / "statement-1-upload-1.csv.gz").write_bytes(gzip.compress(text))
+    lines = StatementFolder(spark, str(tmp_path), whole_file_bytes).latest_lines()
+    assert tuples(lines, "statement_id", "line_no", "line_text") == [(1, *line) for line in enumerate(STATEMENT.splitlines(), 1)]
+
+
+def test_files_that_the_register_does_not_list_count_too(spark, tmp_path):
+    rows = [{"file_id": n, "statement_id": n, "uploaded_at": datetime(2021, 1, 1), "file_text": "old"} for n in (1, 2)]
+    folder = write_statement_folder(spark.createDataFrame(arrow_table("statement_files", rows)), str(tmp_path))
+    (tmp_path / "statement-2-upload-5.csv").touch()
+    (tmp_path / "statement-3-upload-6.csv").write_text("new")
+    assert tuples(StatementFolder(spark, folder).latest_lines(), "statement_id", "line_text") == [(1, "old"), (3, "new")]
+
+
 def test_conflicting_rates_are_refused(spark, tmp_path):
     (tmp_path / "rates.csv").write_text("Date,USD\n2020-01-02,1.5\n2020-01-02,1.6\n")
     with pytest.raises(SparkRuntimeException, match="USD on 2020-01-02"):
