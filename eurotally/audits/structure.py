@@ -46,7 +46,8 @@ def header_drift(text: StatementText) -> DataFrame:
     different places.
     """
     later = (
-        text.attach_headers(text.sectioned().where("contains(line_text, 'Header')"), None, "header")
+        text.with_headers(None, "header")
+        .where("contains(line_text, 'Header')")
         .selectExpr("*", f"{split_cells('text')} AS cells")
         .where("get(cells, 1) = 'Header'")
     )

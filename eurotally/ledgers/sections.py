@@ -21,7 +21,7 @@ from eurotally.functions.cells import (
     without_trailing_nulls,
 )
 from eurotally.functions.text import is_one_of, literal
-from eurotally.operators.grouping import SALT, group_value_per_salt, salted, summarize
+from eurotally.operators.grouping import SALT, salted, summarize
 from eurotally.schemas import LINE_KEY
 from eurotally.session import shuffle_partitions
 
@@ -67,36 +67,49 @@ class StatementText:
         """The id of every statement with a line."""
         return self.lines.select("statement_id").distinct()
 
-    def sectioned(self, sections: Sequence[str] | None = None, keep_malformed: bool = False) -> DataFrame:
-        """Each line of ``sections``, or of any, once, with its ``text`` and ``section``.
-
-        A malformed line belongs to no section. If kept, its ``section`` is null.
-        """
-        return self._in_sections(sections, keep_malformed, distinct=self.has_repeats)
+    def sectioned(self, sections: Sequence[str] | None = None) -> DataFrame:
+        """Each well-formed line of ``sections``, or of any, once, with its ``text`` and ``section``."""
+        return self._in_sections(sections, distinct=self.has_repeats)
 
     def headers(self, sections: Sequence[str] | None = None) -> DataFrame:
         """``header_line_no`` and the cells, ``header``, of each section."""
         lines = self._in_sections(sections)
         return _as_headers(summarize(lines, SECTION_KEY, "min(struct(line_no, text)) AS first_line"))
 
-    def attach_headers(self, lines: DataFrame, sections: Sequence[str] | None, *columns: str) -> DataFrame:
-        """Drop the headers from ``sectioned`` lines, and add ``columns`` computed from ``header`` to the rest."""
-        candidates = salted(self._in_sections(sections))
-        first = group_value_per_salt(candidates, SECTION_KEY, "min", first_line="struct(line_no, text)")
-        headers = _as_headers(first).selectExpr(*SECTION_KEY, SALT, "header_line_no", *columns)
-        # Deriving `text` again after the join is cheaper than shuffling it beside `line_text`.
-        spread = salted(lines.drop("text"))
-        if not self.has_repeats:
-            # No shuffle has scattered these lines yet, so a long file's may all be in one task.
-            spread = spread.repartition(shuffle_partitions(lines.sparkSession), *SECTION_KEY, SALT)
-        records = spread.join(headers, [*SECTION_KEY, SALT], "left").where("NOT line_no <=> header_line_no")
-        return records.selectExpr(f"* EXCEPT ({SALT})", f"{self.reading} AS text")
+    def with_headers(self, sections: Sequence[str] | None, *columns: str, keep_malformed: bool = False) -> DataFrame:
+        """Each record of ``sections`` once, with ``text``, ``section`` and ``columns`` computed from its ``header``.
+
+        A malformed line belongs to no section. If kept, its ``section`` is null.
+
+        The text is read and shuffled once, by section and salt. One sort there both brings repeats
+        together and shows each salt's first line; only those lines travel on to settle the header.
+        """
+        part = [*SECTION_KEY, SALT]
+        lines = salted(self._in_sections(sections, keep_malformed))
+        # The join implies non-null keys for the headers alone. With them on both sides, the two share the shuffle.
+        keyed = lines.selectExpr("* EXCEPT (text, section)", "coalesce(section, '') AS section")
+        spread = keyed.where(f"statement_id IS NOT NULL AND {SALT} IS NOT NULL").repartition(
+            shuffle_partitions(lines.sparkSession), *part
+        )
+        before = f"lag(line_no) OVER (PARTITION BY {', '.join(part)} ORDER BY line_no) AS line_before"
+        ordered = spread.selectExpr("*", before)
+
+        line = f"if(section = '', NULL, struct(line_no, {self.reading} AS text))"
+        first = f"min({line}) OVER (PARTITION BY {', '.join(SECTION_KEY)})"
+        headers = _as_headers(ordered.where("line_before IS NULL").selectExpr(*part, f"{first} AS first_line"))
+        records = (
+            ordered.where("NOT line_no <=> line_before")
+            .join(headers.selectExpr(*part, "header_line_no", *columns), part, "left")
+            .where("NOT line_no <=> header_line_no")
+        )
+        return records.selectExpr(
+            f"* EXCEPT (section, line_before, {SALT})", "nullif(section, '') AS section", f"{self.reading} AS text"
+        )
 
     def records(self) -> DataFrame:
         """Every record with its header's ``field_names``, each name once, and its own ``field_values``."""
         is_field = "place > 0 AND array_position(slice(header, 2, size(header)), name) = place"
-        bound = self.attach_headers(
-            self.sectioned(),
+        bound = self.with_headers(
             None,
             f"filter(header, (name, place) -> {is_field}) AS field_names",
             f"array_compact(transform(header, (name, place) -> if({is_field}, place, NULL))) AS places",
@@ -105,8 +118,7 @@ class StatementText:
 
     def fields(self, layout: FieldLayout, keep_malformed: bool = False) -> DataFrame:
         """The records of the layout's sections, with one text column per field."""
-        lines = self.sectioned(layout.sections, keep_malformed)
-        return layout.extract(self.attach_headers(lines, layout.sections, layout.places()))
+        return layout.extract(self.with_headers(layout.sections, layout.places(), keep_malformed=keep_malformed))
 
     def _in_sections(
         self, sections: Sequence[str] | None, keep_malformed: bool = False, distinct: bool = False

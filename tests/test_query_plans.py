@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from eurotally import DailyRates
+from eurotally import DailyRates, StatementReports
+from eurotally.ledgers.statements import ledger_layout
 from eurotally.plans.inputs import Inputs
 from eurotally.plans.registry import named_queries
 from tests.support.worked_example import quotes
@@ -20,7 +21,7 @@ LINE_ORDERED = [
     "unsound_round_trips",
     "domestic_option_check",
 ]
-OTHERS = ["trade_report", "dividend_report", "fx_effect_report", "book_pl_totals", "dividend_holdings", "heavy_symbols"]
+OTHERS = ["category_remarks", "derivative_income_split", "book_pl_totals", "dividend_holdings", "heavy_symbols"]
 
 
 @pytest.fixture
@@ -42,11 +43,24 @@ def test_work_stays_in_the_jvm_and_is_spread(plan, name):
     assert not re.search("Python|Pandas|MapInArrow|CartesianProduct|NestedLoop|SinglePartition", plan(name))
 
 
+@pytest.mark.parametrize("report", ["profit_and_loss", "payouts", "fx_effect"])
+def test_reports_stay_in_the_jvm_and_are_spread(spark, sample_dir, plan_of, report):
+    rows = getattr(StatementReports(Inputs(spark, sample_dir).parsed()), report)()
+    assert not re.search("Python|Pandas|MapInArrow|CartesianProduct|NestedLoop|SinglePartition", plan_of(rows))
+
+
+def test_statement_text_is_read_and_shuffled_once_without_broadcasts(strained_spark, sample_dir):
+    records = Inputs(strained_spark, sample_dir).text.fields(ledger_layout(), keep_malformed=True)
+    records.collect()
+    final = records._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert (final.count("FileScan"), final.count("ReusedExchange"), final.count("SortAggregate")) == (1, 1, 0)
+
+
 @pytest.mark.parametrize("name", LINE_ORDERED)
 def test_no_window_runs_over_all_lines_of_a_statement(plan, name):
     partitions = re.findall(r"windowspecdefinition\(([^()]*), line_no#\d+L ASC", plan(name))
     assert partitions
-    assert all("_block#" in columns or "stretch#" in columns for columns in partitions)
+    assert all(re.search("_block#|stretch#|_salt#", columns) for columns in partitions)
 
 
 def test_the_top_places_are_cut_before_the_shuffle(plan):
