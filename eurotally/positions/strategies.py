@@ -2,9 +2,9 @@
 
 The tax form's round trips assume single short options that close within the year. Here a
 strategy is all option positions of one holder, underlying and currency whose days overlap, so a
-close and a reopening on one day are a roll. A position that is never closed lasts until its
-expiry. Stock legs on the day of an assignment or exercise are the strategy's delivery. A strategy
-is taxed on its net result, in the year in which its last position is closed.
+close and a reopening on one day are a roll. A position that is never closed lapses at its expiry,
+once the holder's data reaches that year. An assignment or exercise takes in the shares that it
+delivers. A strategy is taxed on its net result, in the year in which its last position ends.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from eurotally.functions.money import cash_flow
 from eurotally.functions.securities import expiry_of, has_flag, underlying_of
 from eurotally.functions.text import contains_any, literal
 from eurotally.ledgers.trades import IS_STOCK
-from eurotally.operators.grouping import summarize
+from eurotally.operators.grouping import stack_rows, summarize
 from eurotally.operators.lookup import broadcast_if_small
-from eurotally.operators.ordered import highest, in_order, lowest, total
-from eurotally.schemas import LINE_KEY
+from eurotally.operators.ordered import OrderedRows, highest, in_order, lowest, total
+from eurotally.schemas import LINE_KEY, MONEY
 from eurotally.sources.scratch import stage
 from eurotally.vocabulary import DEFAULT_RULES, TaxRules
 
@@ -26,17 +26,20 @@ STRATEGY_LINES = ("line_18", "line_19", "line_20", "line_22", "line_23", "line_2
 
 _BOOK_KEY = ("holder", "underlying", "currency")
 _STRATEGY_KEY = (*_BOOK_KEY, "strategy_no")
+_HOLDER = "coalesce(concat('account ', account_id), concat('statement ', statement_id)) AS holder"
 
 # What is kept of a strategy's legs.
 _FACTS = {
     "account_id": highest("account_id"),
     "opened_on": lowest("day"),
     "last_day": highest("day"),
-    "option_legs": total("int(NOT is_stock)"),
+    "option_legs": total("int(NOT is_stock AND NOT is_lapse)"),
+    "lapsed_positions": total("int(is_lapse)"),
     "stock_legs": total("int(is_stock)"),
+    "delivered_shares": total("delivered"),
     "option_eur": total("if(is_stock, 0, coalesce(flow_eur, 0))"),
-    "stock_profit": total("if(is_stock, greatest(pl_eur, 0), 0)"),
-    "stock_loss": total("if(is_stock, least(pl_eur, 0), 0)"),
+    "stock_profit": total("if(is_stock, greatest(delivered_eur, 0), 0)"),
+    "stock_loss": total("if(is_stock, least(delivered_eur, 0), 0)"),
     "still_open": total("opens"),
     "open_before": lowest("open_in_book - opens"),
     "open_at_most": highest("open_in_book"),
@@ -76,15 +79,18 @@ def option_strategies(
     """One row per strategy with its ``kind``, result and share of the form's lines.
 
     ``holder`` is the account, or the statement where that is unknown. ``deferred_eur`` is the
-    part of the result that flowed before the ``tax_year``, which is null while a closing leg is
-    missing. The option result goes to line 18 or 19 by the issuer's country, failing that by the
+    part of the result that flowed before the ``tax_year``, which is null while a position is live.
+    ``lapsed_positions`` had no closing leg and are taken to have expired worthless; check them.
+    The option result goes to line 18 or 19 by the issuer's country, failing that by the
     symbol pattern, and if a loss also to line 22; bought options that all expired go to line 25
     instead. Deliveries go to lines 19, 20 and 23, like all stock results.
     """
     issuers = broadcast_if_small(instruments.selectExpr("symbol AS underlying", "issuer_country"))
     by_issuer = f"issuer_country = {literal(rules.domestic_country)}"
+    booked = stage(_book_legs(legs, statements, rules), "strategy-legs")
+    lapses = stage(_lapses(booked, _last_years(legs, statements)), "lapses")
     taxed = (
-        _summarize_strategies(_number_strategies(_book_legs(legs, statements, rules)))
+        _summarize_strategies(_number_strategies(stack_rows(booked, lapses)))
         .join(issuers, "underlying", "left")
         .selectExpr(
             "*",
@@ -103,7 +109,9 @@ def option_strategies(
         "if(is_closed, last_day, NULL) AS closed_on",
         "if(is_closed, year(last_day), NULL) AS tax_year",
         "option_legs",
+        "lapsed_positions",
         "stock_legs",
+        "delivered_shares",
         "option_eur",
         "if(is_closed, option_eur - last_year_eur, option_eur) AS deferred_eur",
         "if(is_domestic, option_income, 0) AS line_18",
@@ -126,18 +134,26 @@ def strategy_form_lines(strategies: DataFrame) -> DataFrame:
 
 
 def _book_legs(legs: DataFrame, statements: DataFrame, rules: TaxRules) -> DataFrame:
-    """The option and stock legs that move a position, each with its book."""
+    """The option and stock legs that move a position, each with its book.
+
+    ``direction`` is 1 where shares come in and -1 where they go out, by the leg or by its assignment.
+    """
     is_option = contains_any("asset_category", [rules.options.token])
+    is_coded = f"({has_flag('code', 'A')} OR {has_flag('code', 'Ex')})"
+    by_right = f"decode({_TERMS['right']}, 'P', 1, 'C', -1, 0)"
     return (
         legs.where(f"({is_option} OR {IS_STOCK}) AND symbol IS NOT NULL AND quantity != 0")
         .join(statements.select("statement_id", "account_id"), "statement_id", "left")
         .selectExpr("*", f"{rules.options.multiplier} AS multiplier")
         .selectExpr(
-            "coalesce(concat('account ', account_id), concat('statement ', statement_id)) AS holder",
+            _HOLDER,
             f"{underlying_of('symbol')} AS underlying",
             "date(trade_ts) AS day",
             f"NOT {is_option} AS is_stock",
-            f"{is_option} AND ({has_flag('code', 'A')} OR {has_flag('code', 'Ex')}) AS is_assigned",
+            f"{is_option} AND {is_coded} AS is_assigned",
+            f"NOT {is_option} AND NOT {is_coded} AS is_plain_trade",
+            f"int(sign(quantity)) * if({is_option}, {by_right}, 1) AS direction",
+            "false AS is_lapse",
             f"{has_flag('code', 'Ep')} AS is_expired",
             f"{cash_flow('price', 'quantity', 'coalesce(fee, 0)', 'multiplier')} / rate AS flow_eur",
             *LINE_KEY,
@@ -152,10 +168,54 @@ def _book_legs(legs: DataFrame, statements: DataFrame, rules: TaxRules) -> DataF
     )
 
 
+def _last_years(legs: DataFrame, statements: DataFrame) -> DataFrame:
+    """Per holder, the ``last_year`` with a statement or a leg. A statement covers its year to the end."""
+    traded = summarize(legs, ["statement_id"], "max(year(trade_ts)) AS traded_in")
+    return summarize(
+        traded.join(statements, "statement_id", "full"), [_HOLDER], "max(greatest(traded_in, tax_year)) AS last_year"
+    )
+
+
+def _lapses(legs: DataFrame, last_years: DataFrame) -> DataFrame:
+    """For each option position that is still open after its expiry, a leg that closes it for nothing."""
+    positions = summarize(
+        legs.where("NOT is_stock"),
+        [*_BOOK_KEY, "symbol", "account_id", "multiplier"],
+        f"CAST(-sum(quantity) AS {MONEY}) AS quantity",
+        f"max(struct(day, {', '.join(LINE_KEY)})) AS last_leg",
+    ).where("quantity != 0")
+    expired = positions.selectExpr("*", f"{expiry_of('symbol')} AS expiry").join(last_years, "holder")
+    return expired.where("year(expiry) <= last_year").selectExpr(
+        "* EXCEPT (last_leg, expiry, last_year)",
+        "greatest(expiry, last_leg.day) AS day",
+        "timestamp_ntz'9999-12-31 23:59:59.999999' AS trade_ts",
+        *(f"last_leg.{column}" for column in LINE_KEY),
+        *(f"false AS {flag}" for flag in ("is_stock", "is_assigned", "is_plain_trade")),
+        *(f"true AS {flag}" for flag in ("is_lapse", "is_expired")),
+        "0 AS direction",
+    )
+
+
+def _with_deliveries(books: OrderedRows) -> OrderedRows:
+    """Add the shares ``delivered`` by each stock leg, and their part of its result.
+
+    A day's assignments call for contracts times multiplier shares in one direction. They take them
+    from that day's legs with an assignment code, and after those from a plain trade of just that size.
+    """
+    return (
+        books.grouped_by(*_BOOK_KEY, "day", "direction")
+        .running(due=total("if(is_assigned, abs(quantity) * multiplier, 0)"))
+        .adding("if(is_stock AND (NOT is_plain_trade OR abs(quantity) = due), abs(quantity), 0) AS offer")
+        .running(offered=total("offer"))
+        .adding("greatest(least(offer, due - offered + offer), 0) AS delivered")
+        .adding("pl_eur * double(delivered) / double(abs(quantity)) AS delivered_eur")
+    )
+
+
 def _number_strategies(legs: DataFrame) -> DataFrame:
     """The option and delivery legs, each with the ``strategy_no`` within its book."""
     # A day's stock legs sort after its option legs, so that a delivery follows its assignment.
-    books = in_order(stage(legs, "strategy-legs"), _BOOK_KEY, ["day", "is_stock", "trade_ts", *LINE_KEY])
+    books = _with_deliveries(in_order(legs, _BOOK_KEY, ["day", "is_stock", "is_plain_trade", "trade_ts", *LINE_KEY]))
     next_event = f"coalesce(next_day, {expiry_of('symbol')}, date'9999-12-31')"
     positions = (
         books.grouped_by(*_BOOK_KEY, "is_stock", "symbol")
@@ -174,11 +234,10 @@ def _number_strategies(legs: DataFrame) -> DataFrame:
             busy_until=highest("held_until").before(),
             open_in_book=total("opens"),
             shares=total("if(is_stock, quantity, 0)"),
-            last_assignment=highest("if(is_assigned, day, NULL)"),
         )
         .running(strategy_no=total("int(NOT is_stock AND coalesce(day > busy_until, true))"))
     )
-    return numbered.rows.where("NOT is_stock OR day = last_assignment")
+    return numbered.rows.where("NOT is_stock OR delivered > 0")
 
 
 def _summarize_strategies(legs: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -33,7 +33,16 @@ HISTORY = """
 2020-01-02 | COVER FEB 12 C | -1 | 0.5 | O
 2020-02-21 | COVER | -100 | 12 | A;C
 2020-02-21 | COVER FEB 12 C | 1 | 0 | A;C
+2020-02-21 | COVER | -5000 | 12 | C
+2020-02-21 | COVER | 100 | 12 | A;O
 2020-02-24 | COVER | 50 | 11 | O
+2020-01-02 | PART FEB 10 P | 1 | 1 | O
+2020-02-21 | PART FEB 10 P | -1 | 0 | C;Ex
+2020-02-21 | PART | -400 | 10 | C;Ex
+2019-11-04 | HALF 20MAR20 10 P | -1 | 5 | O
+2019-11-04 | HALF 20MAR20 8 P | 1 | 0.5 | O
+2019-12-02 | HALF 20MAR20 10 P | 1 | 1 | C
+2020-11-02 | LIVE 15JAN21 8 P | -1 | 1 | O
 2020-01-02 | HOPE FEB 99 C | 2 | 0.25 | O
 2020-02-21 | HOPE FEB 99 C | -2 | 0 | C;Ep
 2020-01-02 | FREQ FEB 5 C | -1 | 1 | O
@@ -57,7 +66,7 @@ def leg(line_no: int, line: str) -> dict:
         "trade_ts": datetime.fromisoformat(day),
         "quantity": Decimal(quantity),
         "price": Decimal(price),
-        "realized_pl": 200 if (symbol, code) == ("COVER", "A;C") else 0,
+        "realized_pl": 0 if " " in symbol else max(-2 * int(quantity), 0),
         "code": code,
     }
 
@@ -90,6 +99,9 @@ def test_kinds(strategies):
         ("BOTH", 1): "straddle",
         ("WIDE", 1): "strangle",
         ("COVER", 1): "covered_call",
+        ("PART", 1): "long_put",
+        ("HALF", 1): "vertical_spread",
+        ("LIVE", 1): "short_put",
         ("HOPE", 1): "long_call",
         ("FREQ", 1): "short_call",
         ("LOST", 1): "short_put",
@@ -108,14 +120,21 @@ def test_an_open_strategy_is_not_taxed_yet(strategies):
 
 
 def test_a_lost_closing_leg_does_not_hold_up_strategies_after_its_expiry(strategies):
-    assert strategies["LOST", 1].tax_year is None
+    assert lines(strategies["LOST", 1]) == {"line_19": 100}
     assert lines(strategies["LOST", 2]) == {"line_19": 200}
 
 
+def test_a_leg_left_to_expire_ends_its_spread_in_the_year_of_expiry_if_the_data_reaches_it(strategies):
+    spread = strategies["HALF", 1]
+    assert (spread.closed_on, spread.option_legs, spread.lapsed_positions) == (date(2020, 3, 20), 3, 1)
+    assert (spread.tax_year, spread.deferred_eur, lines(spread)) == (2020, 350, {"line_19": 350})
+    assert (strategies["LIVE", 1].tax_year, strategies["LIVE", 1].lapsed_positions) == (None, 0)
+
+
 def test_a_holder_s_lines_are_the_sums_over_its_closed_strategies(spark, data_dir):
     (form,) = option_strategy_form_lines(spark, data_dir).collect()
-    assert (form.holder, form.tax_year, form.strategies, form.deferred_eur) == ("account 1", 2020, 6, 200)
-    assert lines(form) == {"line_18": 50, "line_19": 650, "line_20": 200, "line_22": -150, "line_25": -50}
+    assert (form.holder, form.tax_year, form.strategies, form.deferred_eur) == ("account 1", 2020, 9, 550)
+    assert lines(form) == {"line_18": 50, "line_19": 1200, "line_20": 400, "line_22": -250, "line_25": -50}
 
 
 def test_a_spread_counts_by_its_net_result(strategies):
@@ -124,10 +143,15 @@ def test_a_spread_counts_by_its_net_result(strategies):
 
 def test_an_assignment_takes_in_that_day_s_delivery_only(strategies):
     call = strategies["COVER", 1]
-    assert (call.is_assigned, call.stock_legs) == (True, 1)
+    assert (call.is_assigned, call.stock_legs, call.delivered_shares) == (True, 1, 100)
     assert lines(call) == {"line_18": 50, "line_19": 200, "line_20": 200}
 
 
+def test_one_contract_takes_its_hundred_shares_of_a_larger_leg(strategies):
+    put = strategies["PART", 1]
+    assert (put.delivered_shares, lines(put)) == (100, {"line_19": 100, "line_20": 200, "line_22": -100})
+
+
 def test_worthless_bought_options_go_to_line_25(strategies):
     assert lines(strategies["HOPE", 1]) == {"line_25": -50}
 
