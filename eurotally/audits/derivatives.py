@@ -15,6 +15,9 @@ from eurotally.reports.round_trips import CLASS_KEY, SEGMENT_KEY, derivative_leg
 from eurotally.schemas import LINE_KEY
 from eurotally.vocabulary import DEFAULT_RULES, DERIVATIVE_CLASSES, OPTIONS, TaxRules
 
+# A basis is rounded to cents, so a size within this share of the multiplier agrees with it.
+_SIZE_TOLERANCE = 0.01
+
 
 def reconcile_methods(derivatives: DataFrame) -> DataFrame:
     """The broker's realized result against the sum of cash flows, per statement, class and currency.
@@ -38,6 +41,7 @@ def misstated_multipliers(derivatives: DataFrame) -> DataFrame:
     """The contracts whose size differs from their class's multiplier, and what that does to their round trips.
 
     The size shows in the opening legs, whose basis is price times quantity times size, less the fee.
+    It may be a fraction.
     """
     is_telling = f"{has_flag('code', 'O')} AND NOT {has_flag('code', 'C')} AND basis + cash_flow_eur IS NOT NULL"
     value = "double(price) * double(quantity)"
@@ -45,11 +49,11 @@ def misstated_multipliers(derivatives: DataFrame) -> DataFrame:
     contracts = summarize(
         derivatives.where("symbol IS NOT NULL"),
         [*CLASS_KEY, "symbol", "multiplier AS assumed"],
-        f"rint(round({size}, 6)) AS implied",
+        f"{size} AS implied",
         "count(*) AS legs",
         f"{net(f'-{value} / rate', 'fee IS NOT NULL')} AS eur_per_unit",
     )
-    return contracts.where("implied != assumed AND implied > 0").selectExpr(
+    return contracts.where(f"abs(implied - assumed) > assumed * {_SIZE_TOLERANCE}").selectExpr(
         "* EXCEPT (eur_per_unit)", "eur_per_unit * (implied - assumed) AS correction_eur"
     )
 

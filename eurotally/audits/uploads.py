@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from eurotally.functions.cells import first_cell, is_malformed, split_cells
+from eurotally.functions.cells import first_cell, is_malformed, split_cells, without_byte_order_mark
 from eurotally.functions.text import is_one_of, literal, matches
 from eurotally.operators.grouping import summarize
 from eurotally.operators.ordered import highest, in_order
@@ -90,7 +90,8 @@ def _telling_lines(lines: DataFrame) -> DataFrame:
     known = is_one_of("section", [_TITLE_SECTION, *LEDGER_SECTIONS])
     places = f"array_distinct(transform({split_cells('line_text')}, (cell, place) -> if(cell = 'Period', place, 0)))"
     placed = (
-        lines.selectExpr("*", f"{is_malformed('line_text')} AS malformed", f"{first_cell('line_text')} AS section")
+        lines.selectExpr("* EXCEPT (line_text)", f"{without_byte_order_mark('line_text')} AS line_text")
+        .selectExpr("*", f"{is_malformed('line_text')} AS malformed", f"{first_cell('line_text')} AS section")
         .selectExpr("* EXCEPT (section)", f"if(NOT malformed AND {known}, section, NULL) AS section")
         .selectExpr("*", f"explode(if(section = '{_TITLE_SECTION}', {places}, array(0))) AS period_place")
     )

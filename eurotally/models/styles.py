@@ -17,11 +17,10 @@ from eurotally.sources.scratch import checkpoint
 # A leg counts towards each share whose token its category contains.
 SHARE_TOKENS = {"stock_share": "Stock", "option_share": "Options", "futures_share": "Futures", "cfd_share": "CFD"}
 
-_GRID_STEPS = 20
-_GRID_PARTITIONS = 2
+_POINTS_PER_TASK = 100_000
 _EXTRA_POINTS = 5000
-# Centres that move by less than a fifth of a grid step have settled.
-_TOLERANCE = 0.01
+# Centres that move by less than this share of the statements' spread have settled.
+_TOLERANCE = 0.02
 
 
 def trading_mix(feed: DataFrame) -> DataFrame:
@@ -34,14 +33,16 @@ def trading_mix(feed: DataFrame) -> DataFrame:
 
 def cluster_styles(mix: DataFrame, clusters: int = 5, seeds: Sequence[int] = (0, 1, 2)) -> DataFrame:
     """Add a ``cluster_id`` to a ``trading_mix``: the nearest centre of the best of one k-means run per seed."""
-    statements = mix.count()
-    if statements == 0:
+    points = checkpoint(summarize(mix, list(SHARE_TOKENS), "count(*) AS members"))
+    n_points, statements = points.selectExpr("count(*)", "sum(members)").first()
+    if n_points < 2:
         return mix.selectExpr("*", "0 AS cluster_id")
-    grid = checkpoint(_weighted_grid(mix, statements))
-    runs = (KMeans(k=clusters, seed=seed, tol=_TOLERANCE, weightCol="weight", solver="row") for seed in seeds)
-    models = side_by_side(mix.sparkSession, *(partial(run.fit, grid) for run in runs))
-    best = min(models, key=lambda model: round(model.summary.trainingCost / statements, 9))
-    centres = sorted((centre.round(9).tolist() for centre in best.clusterCenters()), reverse=True)
+    variance = _rounded(mix.selectExpr(" + ".join(f"var_pop({share})" for share in SHARE_TOKENS)).first()[0])
+    weighted, tolerance = checkpoint(_weighted(points, n_points, statements)), _TOLERANCE * variance**0.5
+    runs = (KMeans(k=clusters, seed=seed, tol=tolerance, weightCol="weight", solver="row") for seed in seeds)
+    models = side_by_side(mix.sparkSession, *(partial(run.fit, weighted) for run in runs))
+    best = min(models, key=lambda model: _rounded(model.summary.trainingCost))
+    centres = sorted((centre.round(12).tolist() for centre in best.clusterCenters()), reverse=True)
     candidates = (f"struct({_distance(centre)} AS distance, {number} AS id)" for number, centre in enumerate(centres))
     return mix.selectExpr("*", f"array_min(array({', '.join(candidates)})).id AS cluster_id")
 
@@ -53,16 +54,15 @@ def cluster_profiles(clustered: DataFrame) -> DataFrame:
     )
 
 
-def _weighted_grid(mix: DataFrame, statements: int) -> DataFrame:
-    """Count statements on a grid, so that the iterations see at most 21^4 cells however many there are.
+def _weighted(points: DataFrame, n_points: int, statements: int) -> DataFrame:
+    """The distinct mixes, unrounded, each weighing as much as its statements.
 
-    Spark ignores weights when it picks the first centres, so a crowded cell is repeated, sharing
-    its weight. The fixed layout makes the clusters independent of the input's order and partitioning.
+    Spark ignores weights when it picks the first centres, so a common mix is repeated, sharing its
+    weight. The layout follows from the mixes alone, so the input's order and partitioning don't matter.
     """
-    point = f"array({', '.join(f'rint({share} * {_GRID_STEPS}) / {_GRID_STEPS}' for share in SHARE_TOKENS)})"
     return (
-        summarize(mix, [f"{point} AS point"], "count(*) AS members")
-        .repartition(_GRID_PARTITIONS, "point")
+        points.selectExpr(f"array({', '.join(SHARE_TOKENS)}) AS point", "members")
+        .repartition(n_points // _POINTS_PER_TASK + 1, "point")
         .sortWithinPartitions("point")
         .selectExpr("*", f"int(ceil(members / {statements} * {_EXTRA_POINTS})) AS copies")
         .selectExpr("point", "explode(array_repeat(members / copies, copies)) AS weight")
@@ -70,5 +70,10 @@ def _weighted_grid(mix: DataFrame, statements: int) -> DataFrame:
     )
 
 
+def _rounded(total: float) -> float:
+    """A sum without its last digits, which depend on the order of its terms."""
+    return float(f"{total:.9g}")
+
+
 def _distance(centre: Sequence[float]) -> str:
     return " + ".join(f"pow({share} - {value}D, 2)" for share, value in zip(SHARE_TOKENS, centre, strict=True))

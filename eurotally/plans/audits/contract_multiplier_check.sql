@@ -8,10 +8,8 @@ WITH legs AS (
     WHERE symbol IS NOT NULL
 )
 SELECT statement_id, asset_class, symbol, multiplier AS assumed,
-       round_even(round(
-           sum(abs(basis + fee)) FILTER (is_telling) / nullif(sum(abs(worth)) FILTER (is_telling), 0), 6
-       ), 0) AS implied,
+       sum(abs(basis + fee)) FILTER (is_telling) / nullif(sum(abs(worth)) FILTER (is_telling), 0) AS implied,
        count(*) AS legs, (assumed - implied) * sum(worth / rate) FILTER (fee IS NOT NULL) AS correction_eur
 FROM legs
 GROUP BY statement_id, asset_class, symbol, multiplier
-HAVING implied <> assumed AND implied > 0
+HAVING abs(implied - assumed) > assumed * 0.01

@@ -1,7 +1,16 @@
 -- Whether each uploaded file meets the requirements.
-WITH headers AS (
+WITH unmarked AS (
+    SELECT file_id, line_no, regexp_replace(line_text, '^\x{FEFF}', '') || ',' AS text FROM uploaded_lines
+), file_cells AS (
+    SELECT file_id, line_no, NOT regexp_full_match(text, '(("([^"]|"")*"|[^",]*),)*') AS malformed,
+           CASE WHEN NOT malformed THEN [
+               nullif(if(starts_with(cell, '"'), replace(cell[2:-2], '""', '"'), cell), '')
+               FOR cell IN regexp_extract_all(text, '("(?:[^"]|"")*"|[^",]*),', 1)
+           ] END AS cells, cells[1] AS section
+    FROM unmarked
+), headers AS (
     SELECT file_id, section, min(line_no) AS header_line_no, arg_min(cells, line_no) AS header
-    FROM statement_file_scan
+    FROM file_cells
     WHERE section IS NOT NULL
     GROUP BY ALL
 ), needs AS (
@@ -20,12 +29,12 @@ WITH headers AS (
 ), periods AS (
     SELECT file_id,
            regexp_extract(first(cells[list_position(header, 'Field Value')] ORDER BY line_no), '\d{4}$') AS digits
-    FROM statement_file_scan
+    FROM file_cells
     JOIN headers USING (file_id, section)
     WHERE section = 'Statement' AND line_no > header_line_no AND cells[list_position(header, 'Field Name')] = 'Period'
     GROUP BY file_id
 ), quoting AS (
-    SELECT file_id, bool_or(malformed) AS malformed FROM statement_file_scan GROUP BY file_id
+    SELECT file_id, bool_or(malformed) AS malformed FROM file_cells GROUP BY file_id
 )
 SELECT file_id, statement_id, try_cast(digits AS INTEGER) AS period_year, coalesce(lacking, []) AS missing_fields,
        CASE WHEN malformed IS NULL THEN 'empty'

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from eurotally.functions.money import net, wide
-from eurotally.operators.grouping import summarize
+from eurotally.functions.securities import has_flag
+from eurotally.functions.text import contains_any
+from eurotally.ledgers.rates import DailyRates
+from eurotally.ledgers.trades import unique_legs
+from eurotally.operators.grouping import stack_rows, summarize
 from eurotally.operators.ordered import OrderedRows, in_order, total
 from eurotally.positions.stocks import with_account
-from eurotally.reports.round_trips import CLASS_KEY
+from eurotally.reports.round_trips import CLASS_KEY, DERIVATIVE_COLUMNS, derivative_legs
 from eurotally.schemas import LINE_KEY
 from eurotally.sources.scratch import stage
+from eurotally.vocabulary import DERIVATIVE_CLASSES
 
 
 def flat_to_flat_trips(derivatives: DataFrame) -> DataFrame:
@@ -38,11 +45,30 @@ def flat_to_flat_trips(derivatives: DataFrame) -> DataFrame:
     )
 
 
-def contracts_in_time_order(derivatives: DataFrame, statements: DataFrame) -> OrderedRows:
-    """The derivative legs with a known cash flow per account, class, symbol and currency, ready for lot matching."""
-    contract = ["asset_class", "symbol", "currency"]
-    moves = derivatives.where("symbol IS NOT NULL AND quantity != 0 AND cash_flow_eur IS NOT NULL").selectExpr(
-        *LINE_KEY, *contract, "trade_ts", "quantity", "cash_flow_eur AS flow_eur"
+def contracts_in_time_order(feeds: Sequence[DataFrame], statements: DataFrame, rates: DailyRates) -> OrderedRows:
+    """The derivative legs of ``feeds`` per account, class and symbol, ready for lot matching.
+
+    One missing leg would shift every later match, so each with a symbol and a quantity keeps its
+    units. A null fee is 0, and a null category is that of the account's other legs of the symbol.
+    Without a time, a leg closes at the end of its statement's year or opens at the start. Without a
+    price or a rate, its ``flow_eur`` is null.
+    """
+    columns = ("asset_category", "currency", "trade_ts", *DERIVATIVE_COLUMNS)
+    legs = stack_rows(*(unique_legs(feed, *columns).selectExpr("*", f"{n} AS feed") for n, feed in enumerate(feeds)))
+    is_derivative = contains_any("asset_category", (derivative.token for derivative in DERIVATIVE_CLASSES))
+    moving = legs.where(f"symbol IS NOT NULL AND quantity != 0 AND {is_derivative} IS NOT FALSE")
+    moves = stage(with_account(rates.attach(moving, "trade_ts"), statements, "tax_year"), "derivative-moves")
+
+    categories = summarize(moves, ["account_id", "symbol"], "max(asset_category) AS asset_category")
+    filled = moves.where("asset_category IS NULL").drop("asset_category").join(categories, ["account_id", "symbol"])
+    year_start, year_end = (f"try_make_timestamp_ntz(tax_year, {day})" for day in ("1, 1, 0, 0, 0", "12, 31, 23, 59, 59"))
+    complete = stack_rows(moves.where("asset_category IS NOT NULL"), filled).selectExpr(
+        "* EXCEPT (fee, trade_ts)",
+        "coalesce(fee, 0) AS fee",
+        f"coalesce(trade_ts, if({has_flag('code', 'C')}, {year_end}, {year_start})) AS trade_ts",
+    )
+    contract, order = ["account_id", "asset_class", "symbol"], ["trade_ts", *LINE_KEY, "feed"]
+    flows = derivative_legs(complete.where("trade_ts IS NOT NULL")).selectExpr(
+        *contract, *order, "currency", "quantity", "cash_flow_eur AS flow_eur"
     )
-    held = stage(with_account(moves, statements), "derivative-moves")
-    return in_order(held, ["account_id", *contract], ["trade_ts", *LINE_KEY])
+    return in_order(stage(flows, "derivative-flows"), contract, order)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from eurotally.functions.money import wide
+from eurotally.functions.money import net, wide
 from eurotally.operators.grouping import summarize
 from eurotally.operators.matching import match_first_in_first_out, with_unmatched_units
 from eurotally.operators.ordered import OrderedRows
 from eurotally.schemas import LINE_KEY, MONEY
 
+_SPANS_A_YEAR_END = "year(opening.trade_ts) < year(closing.trade_ts)"
+
 
 def fifo_gains(holdings: OrderedRows) -> DataFrame:
     """One row per purchase and sale that share units. ``days_held`` is negative for a short sale."""
@@ -62,16 +64,40 @@ def currency_effect(holdings: OrderedRows) -> DataFrame:
 
 
 def carried_gains(holdings: OrderedRows) -> DataFrame:
-    """The units that one statement opened and another closed, with the EUR cash flow in each."""
+    """The units that were opened in one calendar year and closed in a later one, with the EUR cash flow of each side.
+
+    The amounts leave out the ``unvalued_quantity``, for which a side's cash flow is unknown.
+    """
+    is_valued = "opening.unit_eur + closing.unit_eur IS NOT NULL"
     return summarize(
-        _opened_and_closed(holdings).where("opening.statement_id != closing.statement_id"),
+        _opened_and_closed(holdings, "currency").where(_SPANS_A_YEAR_END),
         [*holdings.keys, "opening.statement_id AS opened_in", "closing.statement_id AS closed_in"],
+        "min(coalesce(opening.currency, closing.currency)) AS currency",
         f"{wide('sum(matched)')} AS quantity",
-        "sum(matched * opening.unit_eur) AS opening_eur",
-        "sum(matched * closing.unit_eur) AS closing_eur",
+        f"{wide(net('matched', f'NOT ({is_valued})'))} AS unvalued_quantity",
+        f"{net('matched * opening.unit_eur', is_valued)} AS opening_eur",
+        f"{net('matched * closing.unit_eur', is_valued)} AS closing_eur",
     ).selectExpr("*", "opening_eur + closing_eur AS gain_eur")
 
 
+def held_over_year_ends(holdings: OrderedRows) -> DataFrame:
+    """The ``units`` and ``cost_eur`` of the lots opened in one year and closed in a later one, or never.
+
+    Both are negative for short sales.
+    """
+    closed = _opened_and_closed(holdings, "quantity").where(_SPANS_A_YEAR_END)
+    lots = closed.selectExpr(
+        *holdings.keys,
+        "year(opening.trade_ts) AS opened_year",
+        "year(closing.trade_ts) AS closed_year",
+        "if(opening.quantity > 0, matched, -matched) AS units",
+        "0 - matched * opening.unit_eur AS cost_eur",
+    ).union(open_lots(holdings).selectExpr(*holdings.keys, "year(trade_ts)", "NULL", "open_quantity", "cost_eur"))
+    return summarize(
+        lots, [*holdings.keys, "opened_year", "closed_year"], "sum(units) AS units", "sum(cost_eur) AS cost_eur"
+    )
+
+
 def _pairs(holdings: OrderedRows, *details: str) -> DataFrame:
     flows = holdings.adding("flow_eur / abs(quantity) AS unit_eur")
     return match_first_in_first_out(flows, "quantity", [*holdings.order, "unit_eur", *details])

@@ -25,17 +25,19 @@ def stock_trades(legs: DataFrame) -> DataFrame:
         "currency",
         "trade_ts",
         "quantity",
+        "price",
         "rate",
         f"{cash_flow('price', 'quantity', 'coalesce(fee, 0)')} / rate AS flow_eur",
     )
 
 
-def with_account(rows: DataFrame, statements: DataFrame) -> DataFrame:
-    """The rows of statements whose account is known, with ``account_id``.
+def with_account(rows: DataFrame, statements: DataFrame, *columns: str) -> DataFrame:
+    """The rows of statements whose account is known, with ``account_id`` and further ``columns`` of the statement.
 
     Statements grow with the data, so there is no hint; adaptive execution splits a pooled one.
     """
-    return rows.join(statements.where("account_id IS NOT NULL").select("statement_id", "account_id"), "statement_id")
+    known = statements.where("account_id IS NOT NULL")
+    return rows.join(known.select("statement_id", "account_id", *columns), "statement_id")
 
 
 def holdings_in_time_order(legs: DataFrame, statements: DataFrame) -> OrderedRows:

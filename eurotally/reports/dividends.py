@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from eurotally.functions.money import net
+from eurotally.functions.securities import is_cfd_symbol
 from eurotally.ledgers.cash import IS_DIVIDEND, IS_WITHHOLDING, CashLedger
 from eurotally.operators.grouping import summarize
 from eurotally.operators.links import resolve_roots
@@ -91,20 +92,32 @@ def withholding_credit(cash: CashLedger, rules: TaxRules = DEFAULT_RULES) -> Dat
     )
 
 
-def withholding_reclaims(cash: CashLedger, rules: TaxRules = DEFAULT_RULES) -> DataFrame:
+def withholding_reclaims(cash: CashLedger, instruments: DataFrame, rules: TaxRules = DEFAULT_RULES) -> DataFrame:
     """Per statement and foreign country, the tax withheld beyond the creditable share, to be reclaimed there.
 
-    All payments of a symbol are netted first; an excess of less than one EUR is taken for rounding.
+    All payments of a symbol are netted first, and every excess counts, however small. The country
+    is the two letters that start the security id, failing that the issuer's country of the symbol
+    or of a CFD's stock, failing that 'unknown'.
     """
-    entries = cash.described()
+    issuers = broadcast_if_small(instruments.selectExpr("symbol AS stock", "issuer_country"))
+    stock = f"if({is_cfd_symbol('symbol')}, left(symbol, length(symbol) - 1), symbol) AS stock"
+    country = "coalesce(nullif(regexp_extract(security_id, '^[A-Z]{2}', 0), ''), issuer_country, 'unknown') AS country"
+    entries = (
+        cash.described()
+        .where("symbol IS NOT NULL")
+        .selectExpr("* EXCEPT (country)", stock)
+        .join(issuers, "stock", "left")
+        .selectExpr("*", country)
+    )
     symbols = summarize(
-        entries.where("symbol IS NOT NULL").where(entries.country != rules.domestic_country),
+        entries.where(entries.country != rules.domestic_country),
         ["statement_id", "country", "symbol"],
         f"{net('amount_eur', IS_DIVIDEND)} AS gross_eur",
         f"{net('-amount_eur', IS_WITHHOLDING)} AS withheld_eur",
     ).selectExpr("*", f"withheld_eur - greatest(gross_eur, 0) * {CREDITABLE_SHARE} AS reclaimable_eur")
+    # Rounded, since tax of exactly the creditable share leaves an excess in the last bits.
     return summarize(
-        symbols.where("round(reclaimable_eur, 6) >= 1"),
+        symbols.where("round(reclaimable_eur, 6) > 0"),
         ["statement_id", "country"],
         "count(*) AS symbols",
         *(f"sum({amount}) AS {amount}" for amount in ("gross_eur", "withheld_eur", "reclaimable_eur")),

@@ -29,6 +29,7 @@ INPUT_SCHEMAS = {
         "file_id bigint, statement_id bigint, file_name string, uploaded_at timestamp_ntz, file_text string"
     ),
     "trade_legs": f"{_LINE}, {LEG}, sent_at timestamp_ntz",
+    "carryover_legs": f"{_LINE}, {LEG}, sent_at timestamp_ntz",
     "cash_entries": (
         f"{_LINE}, section string, currency string, cash_date date, description string, "
         f"amount {MONEY}, sent_at timestamp_ntz"

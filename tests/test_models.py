@@ -117,6 +117,13 @@ def test_clusters_are_tight_and_repeatable(spark, sample_dir):
     assert tuples(cluster_styles(clustered.drop("cluster_id").repartition(7))) == tuples(clustered)
 
 
+@pytest.mark.parametrize("step", [0.005, 0.00001])
+def test_mixes_that_lie_close_together_are_still_told_apart(spark, step):
+    rows = [(0.5 + n * step, 0.5 - n * step, 0.0, 0.0) for n in range(4)] * 3
+    clustered = cluster_styles(frame(spark, ", ".join(f"{share} double" for share in SHARE_TOKENS), rows))
+    assert len(set(tuples(clustered))) == len(set(tuples(clustered, "cluster_id"))) == 4
+
+
 def test_equal_statements_form_one_cluster(spark):
     mix = frame(spark, ", ".join(f"{share} double" for share in SHARE_TOKENS), [(1.0, 0.0, 0.0, 0.0)] * 3)
     assert tuples(cluster_styles(mix), "cluster_id") == [(0,)] * 3
