@@ -11,10 +11,12 @@ from pyspark.sql import SparkSession
 
 from eurotally.jobs.export import export_reports
 from eurotally.jobs.tax_run import run_tax_year
+from eurotally.ledgers.reading import FORMATS, STRICT
 from eurotally.plans.registry import named_queries
 from eurotally.session import build_session
 from eurotally.sources.rate_files import read_rates
 from eurotally.sources.tables import Table
+from eurotally.vocabulary import DEFAULT_RULES, TaxRules
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -31,12 +33,17 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _tax_run(spark: SparkSession, options: argparse.Namespace) -> None:
     quotes = read_rates(spark, options.rates)
-    summary = run_tax_year(spark, options.input, quotes, options.output, options.include_cfd, options.run_id)
+    rules = TaxRules(options.include_cfd, tuple(options.domestic_symbols), options.domestic_country).with_multipliers(
+        futures=options.futures_multiplier, options=options.options_multiplier, cfd=options.cfd_multiplier
+    )
+    summary = run_tax_year(
+        spark, options.input, quotes, options.output, run_id=options.run_id, rules=rules, formats=options.formats
+    )
     summary.groupBy("status").count().orderBy("status").show()
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
-    export_reports(spark, options.input, read_rates(spark, options.rates), options.output)
+    export_reports(spark, options.input, read_rates(spark, options.rates), options.output, options.formats)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -62,9 +69,21 @@ def _parser() -> argparse.ArgumentParser:
     folders.add_argument("--input", required=True, help="folder of statement files")
     folders.add_argument("--rates", required=True, help="exchange rates, as Parquet or as a .csv file")
     folders.add_argument("--output", required=True, help="folder for the output tables")
+    folders.add_argument(
+        "--formats",
+        choices=FORMATS,
+        default=STRICT,
+        help="lenient also reads other dates and decimal commas; localized, other languages and separators too",
+    )
 
     tax_run = commands.add_parser("tax-run", parents=[folders], help="write all ledgers, reports and tax forms")
     tax_run.add_argument("--include-cfd", action="store_true", help="count CFD results on the form")
+    for name, _, multiplier in DEFAULT_RULES.derivatives:
+        tax_run.add_argument(f"--{name}-multiplier", type=float, default=multiplier, help="units per contract")
+    tax_run.add_argument(
+        "--domestic-symbols", nargs="*", default=DEFAULT_RULES.domestic_symbols, help="parts of domestic option symbols"
+    )
+    tax_run.add_argument("--domestic-country", default=DEFAULT_RULES.domestic_country, help="two-letter code")
     tax_run.add_argument("--run-id", help="name of the run; give it again to resume after a stop")
     tax_run.set_defaults(run=_tax_run)
 

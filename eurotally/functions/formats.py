@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from eurotally.functions.parsing import is_number
 from eurotally.functions.text import literal, matches
 
 # Thousands may also be set off by a space, a no-break space or an apostrophe.
@@ -55,6 +56,26 @@ def plain_timestamp(text: str, day_votes: str) -> str:
                     ELSE {text} END"""
 
 
+def lenient_number(text: str) -> str:
+    """Text that is no number, with its points and commas swapped."""
+    return f"if({is_number(text)}, {text}, translate({text}, '.,', ',.'))"
+
+
+def lenient_timestamp(text: str) -> str:
+    """D.M.YYYY, YYYY/M/D, YYYYMMDD and M/D/YYYY, or D/M/YYYY where the first cannot be a month, as YYYY-MM-DD."""
+    short, long, time = "([0-9]{1,2})", "([0-9]{4})", "(?:,? ([0-9]{2}:[0-9]{2}:[0-9]{2}))?"
+    # Each pattern with the groups of its year, month and day.
+    layouts = {
+        rf"{short}\.{short}\.{long}{time}": (3, 2, 1),
+        f"{long}/{short}/{short}{time}": (1, 2, 3),
+        f"{long}([0-9]{{2}})([0-9]{{2}}){time}": (1, 2, 3),
+        f"(1[0-2]|0?[0-9])/{short}/{long}{time}": (3, 1, 2),
+        f"{short}/{short}/{long}{time}": (3, 2, 1),
+    }
+    cases = (f"WHEN {matches(text, pattern)} THEN {_iso(text, pattern, *groups)}" for pattern, groups in layouts.items())
+    return f"CASE WHEN contains({text}, '-') THEN {text} {' '.join(cases)} ELSE {text} END"
+
+
 def _part(text: str, pattern: str, group: int) -> str:
     return f"regexp_extract({text}, {literal(pattern)}, {group})"
 

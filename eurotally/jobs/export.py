@@ -7,15 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from eurotally.ledgers.rates import DailyRates
+from eurotally.ledgers.reading import STRICT, parse_in_formats
 from eurotally.ledgers.sections import StatementText
-from eurotally.ledgers.statements import parse_statements
 from eurotally.operators.grouping import in_report_order, stack_rows
 from eurotally.reports.income import PAYOUT_KEYS, payouts_by_country
 from eurotally.reports.profit_loss import pl_by_asset, pl_by_currency_asset
 from eurotally.schemas import MONEY_SUM
 from eurotally.session import side_by_side
+from eurotally.sources.csv_folder import CsvFolder
 from eurotally.sources.statement_folder import StatementFolder
-from eurotally.sources.tables import Table
 from eurotally.vocabulary import PAYOUT_SECTIONS, TRADES
 
 _PL_MEASURES = f"realized_pl {MONEY_SUM}, pl_eur double, profit_eur double, loss_eur double"
@@ -29,24 +29,18 @@ _REPORTS = {
     "withholding": (PAYOUT_KEYS, _PAYOUT_MEASURES),
 }
 
-# By default Spark would trim text and escape quotes with a backslash.
-_CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 
-def export_reports(spark: SparkSession, input_dir: str, quotes: DataFrame, output_dir: str) -> None:
+def export_reports(
+    spark: SparkSession, input_dir: str, quotes: DataFrame, output_dir: str, formats: str = STRICT
+) -> None:
     """Write the P/L detail, P/L summary, dividends and withholding of each statement's latest file.
 
     Each report gets a folder in ``output_dir`` and replaces an earlier export. There are no total
-    rows, and rejected lines are left out while their statements stay in.
+    rows, and rejected lines are left out while their statements stay in. For ``formats``, see
+    ``parse_in_formats``.
     """
     text = StatementText(StatementFolder(spark, input_dir).latest_lines(), has_repeats=False)
-    parsed = parse_statements(text, DailyRates.from_quotes(quotes), [TRADES, *PAYOUT_SECTIONS]).staged()
+    parsed = parse_in_formats(text, DailyRates.from_quotes(quotes), formats, [TRADES, *PAYOUT_SECTIONS]).staged()
     detail = pl_by_currency_asset(parsed.trades)
     payouts = payouts_by_country(parsed.cash)
     reports = {
@@ -58,7 +52,7 @@ def export_reports(spark: SparkSession, input_dir: str, quotes: DataFrame, outpu
     side_by_side(
         spark,
         *(
-            partial(_table(spark, output_dir, name).replace_all, in_report_order(reports[name], *keys))
+            partial(_folder(spark, output_dir, name).replace, in_report_order(reports[name], *keys))
             for name, (keys, _) in _REPORTS.items()
         ),
     )
@@ -68,7 +62,7 @@ def read_exported_reports(spark: SparkSession, output_dir: str) -> DataFrame:
     """The four exported reports as one table. A key that a report doesn't have reads 'All'."""
 
     def read(name: str) -> DataFrame:
-        stored = _table(spark, output_dir, name).read()
+        stored = _folder(spark, output_dir, name).read()
         rows = stored.withColumnsRenamed({"realized_pl": "amount", "pl_eur": "amount_eur"})
         # CSV reads empty text as null, and no key is ever null.
         keys = (f"coalesce({key}, '') AS {key}" if key in rows.columns else f"'All' AS {key}" for key in PAYOUT_KEYS)
@@ -78,7 +72,7 @@ def read_exported_reports(spark: SparkSession, output_dir: str) -> DataFrame:
     return stack_rows(*map(read, _REPORTS))
 
 
-def _table(spark: SparkSession, output_dir: str, name: str) -> Table:
+def _folder(spark: SparkSession, output_dir: str, name: str) -> CsvFolder:
     keys, measures = _REPORTS[name]
     schema = ", ".join(["statement_id bigint", *(f"{key} string" for key in keys), measures])
-    return Table(spark, f"{output_dir}/{name}", schema=schema, file_format="csv", options=_CSV_OPTIONS)
+    return CsvFolder(spark, f"{output_dir}/{name}", schema)

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eurotally.jobs.loads import CASH_LEDGER, REJECTED_LINES, TRADE_LEDGER
 from eurotally.ledgers.rates import DailyRates
+from eurotally.ledgers.reading import STRICT, parse_in_formats
 from eurotally.ledgers.sections import StatementText
 from eurotally.ledgers.statements import ParsedStatements, parse_statements
 from eurotally.reports.bundle import StatementReports
 from eurotally.reports.round_trips import with_class_totals
 from eurotally.reports.tax_form import HAS_FORM, LINE_NAMES, ROW_COUNTS, assess, form_rows, left_off
 from eurotally.session import side_by_side
+from eurotally.sources.scratch import stage
 from eurotally.sources.statement_folder import StatementFolder, latest_uploads
 from eurotally.sources.tables import Table
 from eurotally.vocabulary import DEFAULT_RULES, TaxRules
@@ -27,38 +30,41 @@ def run_tax_year(
     output_dir: str,
     include_cfd: bool = False,
     run_id: str | None = None,
+    rules: TaxRules = DEFAULT_RULES,
+    formats: str = STRICT,
 ) -> DataFrame:
     """Turn each statement's latest file in ``input_dir`` into ledgers, reports and a tax form.
 
     Every output is a table in ``output_dir`` and replaces that of an earlier run. A run that was
-    stopped resumes if started with the same ``run_id`` and switch: the tables it had finished, the
+    stopped resumes if started with the same ``run_id`` and choices: the tables it had finished, the
     parsed statements among them, are not computed again. New input needs a new ``run_id``, or none.
 
+    ``rules`` shape the round trips and the form alike; ``include_cfd`` switches that one rule on.
+    For ``formats``, see ``parse_in_formats``.
+
     Returns one row per statement with its upload, status, row counts and five form lines.
     """
-    output = _Output(spark, output_dir, f"{run_id}-with-cfd" if run_id and include_cfd else run_id)
+    rules = replace(rules, include_cfd=include_cfd or rules.include_cfd)
+    output = _Output(spark, output_dir, run_id and f"{run_id}: {formats}, {rules}")
     folder = StatementFolder(spark, input_dir)
     uploads = output.write("latest_uploads", lambda: latest_uploads(folder.uploads()))
 
     def parse() -> DataFrame:
         text = StatementText(folder.lines(uploads), has_repeats=False)
-        return parse_statements(text, DailyRates.from_quotes(quotes)).relevant_entries()
+        return parse_in_formats(text, DailyRates.from_quotes(quotes), formats).relevant_entries()
 
     parsed = ParsedStatements(output.write("parsed_statements", parse), is_staged=True)
-    reports = StatementReports(parsed, TaxRules(include_cfd=include_cfd))
+    reports = StatementReports(parsed, rules)
     assessment, *_ = side_by_side(
         spark,
-        lambda: _write_forms(output, lambda: reports.assessment(uploads)),
+        lambda: _write_trips_and_forms(output, reports.staged(), uploads),
         *(
             partial(output.write, ledger.name, partial(ledger.rows, parsed), ledger.schema)
             for ledger in (TRADE_LEDGER, CASH_LEDGER, REJECTED_LINES)
         ),
         lambda: output.write("profit_and_loss", reports.profit_and_loss),
-        lambda: output.write("dividends", lambda: reports.payouts().where("report = 'dividends'").drop("report")),
-        lambda: output.write("withholding", lambda: reports.payouts().where("report = 'withholding'").drop("report")),
+        lambda: _write_payouts(output, stage(reports.payouts(), "payouts")),
         lambda: output.write("interest", reports.interest),
-        lambda: output.write("round_trips", lambda: with_class_totals(reports.round_trips())),
-        lambda: output.write("round_trip_totals", reports.round_trip_totals),
         lambda: output.write("fx_effect", reports.fx_effect),
     )
     return assessment.join(uploads, "statement_id").selectExpr(
@@ -80,6 +86,19 @@ def write_tax_forms(
     return output.written["tax_form"]
 
 
+def write_report(
+    parsed: ParsedStatements, report: Callable[[StatementReports], DataFrame], output_dir: str, name: str
+) -> DataFrame:
+    """Store one report as table ``name`` and the lines that it lacks as ``<name>_rejected_lines``; return the report."""
+    output, reports = _Output(parsed.entries.sparkSession, output_dir), StatementReports(parsed.staged())
+    rows, _ = side_by_side(
+        output.spark,
+        lambda: output.write(name, lambda: report(reports)),
+        lambda: output.write(f"{name}_{REJECTED_LINES.name}", reports.rejected, REJECTED_LINES.schema),
+    )
+    return rows
+
+
 class _Output:
     """The tables of one run. A table that this run has finished is read, not built again."""
 
@@ -97,6 +116,21 @@ class _Output:
         return self.written[name]
 
 
+def _write_payouts(output: _Output, payouts: DataFrame) -> None:
+    for report in ("dividends", "withholding"):
+        output.write(report, partial(payouts.where(payouts.report == report).drop, "report"))
+
+
+def _write_trips_and_forms(output: _Output, reports: StatementReports, statements: DataFrame) -> DataFrame:
+    assessment, *_ = side_by_side(
+        output.spark,
+        lambda: _write_forms(output, lambda: reports.assessment(statements)),
+        lambda: output.write("round_trips", lambda: with_class_totals(reports.round_trips())),
+        lambda: output.write("round_trip_totals", reports.round_trip_totals),
+    )
+    return assessment
+
+
 def _write_forms(output: _Output, assessed: Callable[[], DataFrame]) -> DataFrame:
     assessment = output.write("assessment", assessed)
     side_by_side(

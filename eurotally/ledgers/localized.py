@@ -6,6 +6,7 @@ format. From there on they are read, validated and rejected like any other state
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
@@ -20,7 +21,7 @@ from eurotally.ledgers.statements import NUMBER_FIELDS, ParsedStatements, ledger
 from eurotally.operators.grouping import SALT, group_value_per_salt, salted
 from eurotally.schemas import LINE_KEY
 from eurotally.sources.scratch import stage
-from eurotally.vocabulary import LEDGER_SECTIONS
+from eurotally.vocabulary import LEDGER_SECTIONS, TRADES
 
 SEPARATORS = (",", ";", "\t", "|")
 
@@ -55,9 +56,26 @@ GLOSSARY = {
     "Stocks": ("Aktien", "Actions", "Acciones"),
     "Equity and Index Options": ("Aktien- und Indexoptionen", "Options sur actions", "Opciones sobre acciones"),
     "Futures": ("Terminkontrakte", "Contrats à terme", "Futuros"),
+    "Options On Futures": (
+        "Optionen auf Futures",
+        "Optionen auf Terminkontrakte",
+        "Futures-Optionen",
+        "Options sur contrats à terme",
+        "Opciones sobre futuros",
+    ),
+    "Equity Options": ("Aktienoptionen", "Optionen", "Opciones"),
+    "CFDs": ("Differenzkontrakte", "Contrats sur la différence", "Contratos por diferencia"),
+    "Index CFDs": ("Index-CFDs", "CFD sur indices", "CFD sobre índices"),
     "Warrants": ("Optionsscheine", "Bons de souscription"),
+    "Forex": ("Devisen", "Devises", "Divisas", "Fórex"),
+    "Bonds": ("Anleihen", "Obligations", "Bonos"),
+    "Funds": ("Fonds", "Fondos"),
 }
 
+# An English category has one of these words before any remark.
+_KNOWN_CATEGORY = r"(?s)[^-]*\b(?:Stocks?|Options|Futures|CFDs?|Warrants|Forex|Bonds|Funds)\b.*"
+HAS_KNOWN_CATEGORY = matches("asset_category", _KNOWN_CATEGORY)
+
 
 def parse_localized(
     text: StatementText, rates: DailyRates, glossary: Mapping[str, Sequence[str]] = GLOSSARY
@@ -66,14 +84,33 @@ def parse_localized(
 
     '1.234,5' and '25/03/2020' can be read in one way only. '1.234' and '04/03/2020' follow the
     majority of such clear values in their statement. Without any, numbers count as English, and
-    the date is rejected rather than guessed. Rejected lines keep their original text.
+    the date is rejected rather than guessed. A category is translated up to its remark. In a
+    section with a foreign name, one that is then still unknown rejects its line, as its results
+    would silently miss the form. Rejected lines keep their original text.
     """
     english = replace(text, lines=_with_english(text, glossary), rewritten="english")
     layout = ledger_layout()
-    lines = english.sectioned(layout.sections, keep_malformed=True)
-    records = english.attach_headers(lines, layout.sections, layout.places(), "size(header) AS width")
+    records = english.with_headers(layout.sections, layout.places(), "size(header) AS width", keep_malformed=True)
     fields = layout.extract(_with_whole_codes(records.drop("english"), layout.columns.index("code")))
-    return parse_fields(_in_plain_formats(fields), rates)
+    named = fields.selectExpr("* EXCEPT (asset_category)", f"{_english_category(glossary)} AS asset_category")
+    is_foreign = "NOT " + matches("line_text", rf"(?s)\W*{TRADES}.*")
+    return parse_fields(_in_plain_formats(named), rates, has_unknown_category=f"{is_foreign} AND NOT {HAS_KNOWN_CATEGORY}")
+
+
+def _translation(name: str, glossary: Mapping[str, Sequence[str]]) -> str:
+    """``name`` in English if the glossary has it, else unchanged."""
+    english = {foreign: own for own, translations in glossary.items() for foreign in translations}
+    pairs = ", ".join(f"{literal(foreign)}, {literal(own)}" for foreign, own in english.items())
+    return f"if({is_one_of(name, english)}, map({pairs})[{name}], {name})"
+
+
+def _english_category(glossary: Mapping[str, Sequence[str]]) -> str:
+    """The category with a name before a remark translated. Names may hold hyphens, so the longest goes first."""
+    names = sorted((foreign for translations in glossary.values() for foreign in translations), key=len, reverse=True)
+    pattern = rf"\A(?:{'|'.join(map(re.escape, names))})(?= *-)"
+    name = f"regexp_extract(asset_category, {literal(pattern)}, 0)"
+    translated = f"concat({_translation('name', glossary)}, substr(asset_category, length(name) + 1))"
+    return f"if(contains(asset_category, '-'), transform(array({name}), name -> {translated})[0], asset_category)"
 
 
 def _with_english(text: StatementText, glossary: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -82,9 +119,7 @@ def _with_english(text: StatementText, glossary: Mapping[str, Sequence[str]]) ->
     A line's separator is the first that it contains, as no section name contains any. English
     records and malformed lines get null.
     """
-    english = {foreign: name for name, translations in glossary.items() for foreign in translations}
-    pairs = ", ".join(f"{literal(foreign)}, {literal(name)}" for foreign, name in english.items())
-    translated = f"transform(cells, name -> if({is_one_of('name', english)}, map({pairs})[name], name))"
+    translated = f"transform(cells, name -> {_translation('name', glossary)})"
     english_starts = (f"{section},{kind}" for section in LEDGER_SECTIONS for kind in ("Data", "SubTotal", "Total"))
     is_english = is_one_of("substring_index(text, ',', 2)", english_starts)
     first_separator = f"regexp_extract(text, {literal('[' + ''.join(SEPARATORS) + ']')}, 0)"

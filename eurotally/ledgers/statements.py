@@ -80,12 +80,20 @@ class ParsedStatements:
         """The lines that cannot be used, each with the first ``reason`` that applies.
 
         The reasons are 'malformed' quoting, a 'missing' currency, date or category, an unreadable
-        'number' or 'date', and no 'rate' for that currency and day.
+        'number' or 'date', and no 'rate' for that currency and day; in a translated statement also
+        an unknown 'category'.
         """
         return self.entries.where("verdict NOT IN ('booked', 'skipped')").selectExpr(
             *LINE_KEY, "section", "verdict AS reason", "line_text"
         )
 
+    @property
+    def recovered(self) -> DataFrame:
+        """The booked lines that strict reading would have rejected, with their original text."""
+        return self.entries.where("verdict = 'booked' AND line_text IS NOT NULL").selectExpr(
+            *LINE_KEY, "section", "line_text", "amount / rate AS amount_eur"
+        )
+
 
 def ledger_layout(sections: Sequence[str] = LEDGER_SECTIONS) -> FieldLayout:
     """The fields that the ledgers read from ``sections``."""
@@ -99,14 +107,20 @@ def parse_statements(
     return parse_fields(text.fields(ledger_layout(sections), keep_malformed=True), rates)
 
 
-def parse_fields(records: DataFrame, rates: DailyRates) -> ParsedStatements:
-    """Type and validate records whose fields have been read by a ``ledger_layout``."""
+def parse_fields(
+    records: DataFrame, rates: DailyRates, is_recovered: str = "false", has_unknown_category: str = "false"
+) -> ParsedStatements:
+    """Type and validate records whose fields have been read by a ``ledger_layout``.
+
+    The two conditions are on the records: one keeps a booked line's text, the other rejects the line.
+    """
     absent = [f"string(NULL) AS {column}" for column in ledger_layout().columns if column not in records.columns]
     flaw = f"""CASE WHEN section IS NULL THEN 'malformed'
                     WHEN NOT ({_IS_BOOKING}) THEN 'skipped'
                     WHEN currency IS NULL OR booked_at IS NULL THEN 'missing'
                     WHEN {_IS_TRADE} AND asset_category IS NULL THEN 'missing'
-                    WHEN NOT ({" AND ".join(map(is_number, NUMBER_FIELDS))}) THEN 'number' END"""
+                    WHEN NOT ({" AND ".join(map(is_number, NUMBER_FIELDS))}) THEN 'number'
+                    WHEN {has_unknown_category} THEN 'category' END"""
     typed = (
         records.selectExpr("*", *absent)
         .selectExpr("*", f"{flaw} AS flaw")
@@ -115,6 +129,7 @@ def parse_fields(records: DataFrame, rates: DailyRates) -> ParsedStatements:
             "section",
             "line_text",
             "flaw",
+            f"{is_recovered} AS is_recovered",
             *_TEXT_FIELDS,
             *(f"if(flaw IS NULL, {number_value(column)}, NULL) AS {column}" for column in NUMBER_FIELDS),
             f"{read_timestamp('booked_at')} AS booked_at",
@@ -127,6 +142,7 @@ def parse_fields(records: DataFrame, rates: DailyRates) -> ParsedStatements:
                 WHEN rate IS NULL THEN 'rate'
                 ELSE 'booked' END AS verdict""",
     )
+    is_plain = "verdict = 'skipped' OR (verdict = 'booked' AND NOT is_recovered)"
     return ParsedStatements(
-        rated.selectExpr("* EXCEPT (line_text)", "if(verdict IN ('booked', 'skipped'), NULL, line_text) AS line_text")
+        rated.selectExpr("* EXCEPT (line_text, is_recovered)", f"if({is_plain}, NULL, line_text) AS line_text")
     )

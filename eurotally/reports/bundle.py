@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,7 @@ from eurotally.reports.income import interest_report, payout_report
 from eurotally.reports.profit_loss import pl_report
 from eurotally.reports.round_trips import derivative_legs, numbered_round_trips, round_trip_totals, round_trips
 from eurotally.reports.tax_form import HAS_FORM, assess, form_rows
+from eurotally.sources.scratch import stage
 from eurotally.vocabulary import DEFAULT_RULES, LEDGER_SECTIONS, TaxRules
 
 
@@ -25,10 +26,14 @@ class StatementReports:
 
     Statements with ``rejected`` lines stay in every report but the tax form, so read the two
     together. Reports that need several passes stage the parsed lines first, once for all of them.
+
+    Attributes:
+        trips: The round trips, where ``staged`` has cut them ahead.
     """
 
     parsed: ParsedStatements
     rules: TaxRules = DEFAULT_RULES
+    trips: DataFrame | None = None
 
     @classmethod
     def from_lines(
@@ -41,6 +46,12 @@ class StatementReports:
         """Report on ``statement_id``, ``line_no`` and ``line_text`` rows; fewer ``sections`` parse faster."""
         return cls(parse_statements(StatementText(lines), DailyRates.from_quotes(quotes), sections), rules)
 
+    def staged(self) -> StatementReports:
+        """Parse the lines and cut the round trips now, once, for their report, their totals and the form."""
+        if self.trips is not None:
+            return self
+        return replace(self, parsed=self._staged, trips=stage(self._cut_trips(self._staged), "round-trips"))
+
     def rejected(self) -> DataFrame:
         """The lines that no report includes, with their reasons."""
         return self.parsed.rejected
@@ -59,11 +70,11 @@ class StatementReports:
 
     def round_trips(self) -> DataFrame:
         """The result of each futures, options and CFD round trip."""
-        return numbered_round_trips(derivative_legs(self._staged.trades.legs()))
+        return numbered_round_trips(self.staged().trips)
 
     def round_trip_totals(self) -> DataFrame:
         """Winning and losing round trips per class."""
-        return round_trip_totals(round_trips(derivative_legs(self.parsed.trades.legs())))
+        return round_trip_totals(self._cut_trips(self.parsed) if self.trips is None else self.trips)
 
     def fx_effect(self) -> DataFrame:
         """The currency effect on cost basis."""
@@ -71,12 +82,15 @@ class StatementReports:
 
     def assessment(self, statements: DataFrame | None = None) -> DataFrame:
         """One row per statement with its status, the terms of its form and its five lines."""
-        return assess(self._staged, self.rules, statements)
+        return assess(self._staged, self.rules, statements, self.trips)
 
     def tax_form(self) -> DataFrame:
         """Five rows of ``name`` and ``value`` per statement without a rejected line."""
         return form_rows(self.assessment().where(HAS_FORM))
 
+    def _cut_trips(self, parsed: ParsedStatements) -> DataFrame:
+        return round_trips(derivative_legs(parsed.trades.legs(), self.rules.derivatives))
+
     @cached_property
     def _staged(self) -> ParsedStatements:
         return self.parsed.staged()

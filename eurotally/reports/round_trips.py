@@ -90,14 +90,11 @@ def leg_ledger(derivatives: DataFrame) -> DataFrame:
     )
 
 
-def numbered_round_trips(derivatives: DataFrame) -> DataFrame:
-    """One row per round trip with its ``segment_id``, last symbol, legs and result. Reads the legs twice."""
-    return summarize(
-        leg_ledger(derivatives),
-        SEGMENT_KEY,
-        f"max({_PLACED_SYMBOL}).symbol AS symbol",
-        "count(*) AS legs",
-        f"{net('cash_flow_eur')} AS pnl_eur",
+def numbered_round_trips(trips: DataFrame) -> DataFrame:
+    """Stored ``round_trips`` with their ``segment_id``, from 0, last symbol, legs and result."""
+    in_order = in_line_order(trips.withColumnRenamed("last_line_no", "line_no"), CLASS_KEY)
+    return in_order.running(so_far=total("1")).rows.selectExpr(
+        *CLASS_KEY, "so_far - 1 AS segment_id", "symbol", "legs", "pnl_eur"
     )
 
 

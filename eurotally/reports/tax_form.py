@@ -51,14 +51,20 @@ _CLASS_FLAGS = [f"asset <=> {class_label(token)} AS is_{token.lower()}" for toke
 
 
 def form_terms(
-    trades: TradeLedger, cash: CashLedger, rules: TaxRules = DEFAULT_RULES, others: DataFrame | None = None
+    trades: TradeLedger,
+    cash: CashLedger,
+    rules: TaxRules = DEFAULT_RULES,
+    others: DataFrame | None = None,
+    trips: DataFrame | None = None,
 ) -> DataFrame:
     """One row per statement with the ``TERMS`` of its form and its ledgers' row counts.
 
     ``others`` may bring in statements without ledger rows; its further columns are summed too.
-    All parts meet in a single aggregate, so nothing is joined.
+    ``trips`` spares cutting the round trips again. All parts meet in a single aggregate, so nothing is joined.
     """
-    parts = [_asset_terms(trades), _option_terms(trades, rules), _cash_terms(cash, rules)]
+    if trips is None:
+        trips = round_trips(derivative_legs(trades.legs(), [rules.options]))
+    parts = [_asset_terms(trades), _option_terms(trips, rules), _cash_terms(cash, rules)]
     stacked = stack_rows(*parts) if others is None else stack_rows(*parts, others)
     amounts = [column for column in stacked.columns if column != "statement_id"]
     return summarize(stacked, ["statement_id"], *(f"{net(name)} AS {name}" for name in amounts)).selectExpr(
@@ -93,7 +99,12 @@ def form_rows(forms: DataFrame, *carried: str) -> DataFrame:
     return forms.selectExpr("statement_id", *carried, f"stack({len(LINE_NAMES)}, {lines}) AS (name, value)")
 
 
-def assess(parsed: ParsedStatements, rules: TaxRules = DEFAULT_RULES, statements: DataFrame | None = None) -> DataFrame:
+def assess(
+    parsed: ParsedStatements,
+    rules: TaxRules = DEFAULT_RULES,
+    statements: DataFrame | None = None,
+    trips: DataFrame | None = None,
+) -> DataFrame:
     """Per statement, its ``status``, row counts, terms and, if the status is 'ok', its five lines.
 
     One lost line makes every total wrong, so a statement with a rejected line is 'rejected' and
@@ -102,7 +113,7 @@ def assess(parsed: ParsedStatements, rules: TaxRules = DEFAULT_RULES, statements
     others = parsed.rejected.selectExpr("statement_id", "1L AS rejected_rows")
     if statements is not None:
         others = others.unionByName(statements.select("statement_id"), allowMissingColumns=True)
-    forms = with_form_lines(form_terms(parsed.trades, parsed.cash, rules, others), rules).selectExpr(
+    forms = with_form_lines(form_terms(parsed.trades, parsed.cash, rules, others, trips), rules).selectExpr(
         "*",
         """CASE WHEN rejected_rows > 0 THEN 'rejected'
                 WHEN trade_rows + cash_rows = 0 THEN 'empty'
@@ -150,9 +161,8 @@ def omissions(trades: TradeLedger, cash: CashLedger, rules: TaxRules = DEFAULT_R
 
 def worthless_option_losses(legs: DataFrame, rules: TaxRules = DEFAULT_RULES) -> DataFrame:
     """Per statement, the losses from bought options that expired worthless, as line 25 asks for."""
-    is_option = contains_any("asset_category", [rules.options.token])
     return summarize(
-        legs.where(f"{is_option} AND quantity < 0 AND realized_pl < 0 AND {has_flag('code', 'Ep')}"),
+        legs.where(_expired_worthless(rules)),
         ["statement_id"],
         "count(*) AS legs",
         f"{wide('-sum(quantity)')} AS contracts",
@@ -160,6 +170,44 @@ def worthless_option_losses(legs: DataFrame, rules: TaxRules = DEFAULT_RULES) ->
     )
 
 
+def derivative_income(legs: DataFrame, rules: TaxRules = DEFAULT_RULES) -> DataFrame:
+    """Per statement, derivative income in the parts that tax years after 2020 treat differently.
+
+    Writing an option and buying it back count by their cash flows, so a premium counts while its
+    option is still open; without a basis they are ``incomplete_legs``. All other legs count by their
+    realized results. No leg is in two sums, and no yearly cap is applied.
+    """
+    is_option = contains_any("asset_category", [rules.options.token])
+    opens, closes = has_flag("code", "O"), has_flag("code", "C")
+    derivatives = legs.where(contains_any("asset_category", (derivative.token for derivative in rules.derivatives)))
+    sorted_legs = derivatives.selectExpr(
+        "*",
+        "(realized_pl - basis) / rate AS cash_eur",
+        f"""CASE WHEN {is_option} AND quantity < 0 AND {opens} AND NOT {closes} THEN 'writing'
+                 WHEN {is_option} AND quantity > 0 AND {closes} AND NOT {opens} THEN 'buyback'
+                 WHEN {_expired_worthless(rules)} THEN 'worthless'
+                 ELSE 'other' END AS kind""",
+    )
+    parts = {
+        "premium_eur": ("cash_eur", "writing"),
+        "buyback_eur": ("cash_eur", "buyback"),
+        "gain_eur": ("profit_eur", "other"),
+        "worthless_eur": ("loss_eur", "worthless"),
+        "other_loss_eur": ("loss_eur", "other"),
+    }
+    return summarize(
+        sorted_legs,
+        ["statement_id"],
+        *(f"{net(amount, f'kind = {literal(kind)}')} AS {name}" for name, (amount, kind) in parts.items()),
+        "count_if(kind IN ('writing', 'buyback') AND basis IS NULL) AS incomplete_legs",
+    )
+
+
+def _expired_worthless(rules: TaxRules) -> str:
+    is_option = contains_any("asset_category", [rules.options.token])
+    return f"{is_option} AND quantity < 0 AND realized_pl < 0 AND {has_flag('code', 'Ep')}"
+
+
 def _asset_terms(trades: TradeLedger) -> DataFrame:
     """Of several assets of one class, only the label counts."""
     sums = trades.by_category("count(*) AS trade_rows", "sum(profit_eur) AS profit", "sum(loss_eur) AS loss")
@@ -176,9 +224,9 @@ def _asset_terms(trades: TradeLedger) -> DataFrame:
     )
 
 
-def _option_terms(trades: TradeLedger, rules: TaxRules) -> DataFrame:
+def _option_terms(trips: DataFrame, rules: TaxRules) -> DataFrame:
     """Options count by round trip, not by the broker's realized result."""
-    return round_trips(derivative_legs(trades.legs(), [rules.options])).selectExpr(
+    return trips.where(f"asset_class = {literal(rules.options.name)}").selectExpr(
         "statement_id",
         "1 AS option_trips",
         "greatest(pnl_eur, 0) AS option_profit",

@@ -1,0 +1,53 @@
+"""A folder of CSV files for other tools, which holds one current set of rows and nothing else."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from eurotally.sources.files import Folder, ScratchFolder
+
+_PART_NAME = re.compile(r"part-[0-9]{5,}\.csv")
+# By default Spark would trim text and escape quotes with a backslash.
+_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+class CsvFolder:
+    """Files ``part-00000.csv``, ``part-00001.csv`` and so on, each with the column names of ``schema``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._spark = spark
+        self._path = path.rstrip("/")
+        self._schema = StructType.fromDDL(schema)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the content of the part files.
+
+        They are first written aside, so a failed job leaves the earlier rows. Parts that only an
+        earlier, larger set needed are left with just their header. No other file is touched.
+        """
+        folder, draft = Folder(self._spark, self._path), ScratchFolder(self._spark, self._path, "_draft")
+        try:
+            columns = (rows[field.name].cast(field.dataType) for field in self._schema)
+            rows.select(*columns).write.save(f"{draft.path}/rows", "csv", **_OPTIONS)
+            written = sorted(name for name in Folder(self._spark, f"{draft.path}/rows").names() if name.endswith(".csv"))
+            parts = {f"part-{number:05d}.csv": name for number, name in enumerate(written)}
+            for part, name in parts.items():
+                folder.rename(f"{draft.path.rpartition('/')[2]}/rows/{name}", part)
+        finally:
+            draft.discard()
+        for name in folder.names():
+            if _PART_NAME.fullmatch(name) and name not in parts:
+                folder.write(name, f"{','.join(self._schema.names)}\n".encode())
+
+    def read(self) -> DataFrame:
+        """The rows, as any CSV reader finds them."""
+        return self._spark.read.load(self._path, "csv", self._schema, pathGlobFilter="part-*.csv", **_OPTIONS)

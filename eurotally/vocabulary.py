@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 BASE_CURRENCY = "EUR"
@@ -50,7 +50,7 @@ class DerivativeClass(NamedTuple):
 
     name: str
     token: str
-    multiplier: int
+    multiplier: float
 
 
 # Derivative classes, with the units of the underlying that one contract stands for.
@@ -62,19 +62,33 @@ DERIVATIVE_CLASSES = (FUTURES, OPTIONS, CFD)
 
 @dataclass(frozen=True)
 class TaxRules:
-    """The choices that shape the tax form.
+    """The choices that shape the tax form and the round trips behind it.
 
     Attributes:
         include_cfd: Add CFD profit, loss and dividends to lines 19 and 22.
         domestic_symbols: An option is domestic if its symbol contains one of these.
         domestic_country: Dividends from issuers of this country are domestic.
         options: How option legs are recognised and valued.
+        futures: The same for futures, whose round trips are reported but don't reach the form.
+        cfd: The same for CFDs.
     """
 
     include_cfd: bool = False
     domestic_symbols: tuple[str, ...] = ("FRE", "SAP")
     domestic_country: str = "DE"
     options: DerivativeClass = OPTIONS
+    futures: DerivativeClass = FUTURES
+    cfd: DerivativeClass = CFD
+
+    @property
+    def derivatives(self) -> tuple[DerivativeClass, ...]:
+        """All three classes."""
+        return self.futures, self.options, self.cfd
+
+    def with_multipliers(self, **multipliers: float) -> TaxRules:
+        """The same rules with other multipliers for any of ``futures``, ``options`` and ``cfd``."""
+        resized = {name: getattr(self, name)._replace(multiplier=value) for name, value in multipliers.items()}
+        return replace(self, **resized)
 
 
 DEFAULT_RULES = TaxRules()

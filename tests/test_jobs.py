@@ -25,6 +25,17 @@ from tests.support.worked_example import FORM, FORM_WITH_CFD, STATEMENT, as_line
 
 # Corrupted on purpose: the last line is cut inside its quotes.
 DAMAGED = STATEMENT + 'Notes,Data,"cut off'
+# Made up for the tests.
+GERMAN = """\
+Geschäfte;Kopfzeile;Anlageklasse;Währung;Symbol;Datum/Zeit;Menge;Kurs;Gebühr;Kostenbasis;Realisierter G/V;Code
+Geschäfte;Daten;Aktien - verliehen;EUR;AAA;25.03.2020, 10:00:00;-10;230,00;-1,50;-1.000,00;1.298,50;C
+Geschäfte;Daten;Aktien - verliehen;USD;BBB;07.01.2020, 11:00:00;-10;38;0;-500;-120,00;C
+Geschäfte;Daten;Aktien- und Indexoptionen - Eurex;EUR;SAP P100;02.01.2020, 12:00:00;-1;2,5;-2;-23;0;O
+Geschäfte;Daten;Aktien- und Indexoptionen - Eurex;EUR;SAP P100;07.01.2020, 12:00:00;1;0;0;23;23;"C;Ep"
+Dividenden;Kopfzeile;Währung;Datum;Beschreibung;Betrag
+Dividenden;Daten;USD;02.01.2020;BBB(US0000000002) Bardividende;50,00
+Dividenden;Daten;Gesamt;;;50,00
+"""
 
 
 def statement_folder(folder: Path, texts: dict[int, str]) -> str:
@@ -82,6 +93,21 @@ def test_the_command_line_does_not_resume_a_run_whose_switch_has_changed(spark,
     assert all(f"{name}|{value:.1f}" in printed for name, value in FORM_WITH_CFD.items())
 
 
+def test_a_german_statement_runs_with_the_caller_s_multiplier_and_an_unknown_category_is_refused(spark, tmp_path):
+    (tmp_path / "rates.csv").write_text("Date,USD\n2020-01-02,1.25\n2020-01-07,2\n")
+    source = statement_folder(tmp_path / "in", {1: GERMAN, 2: GERMAN.replace("Aktien - verliehen", "Anteile - verliehen")})
+    folders = [f"--input={source}", f"--rates={tmp_path}/rates.csv", f"--output={tmp_path}/out"]
+    main(["tax-run", *folders, "--formats=localized", "--options-multiplier=10"], spark)
+
+    def stored(name, *columns):
+        return tuples(Table(spark, f"{tmp_path}/out/{name}").read(), *columns)
+
+    form = {"Line 18": 23, "Line 19": 1278.5, "Line 20": 1298.5, "Line 22": 0, "Line 23": -60}
+    assert stored("tax_form") == [(1, *line) for line in form.items()]
+    assert stored("round_trip_totals", "asset_class", "pnl_eur") == [("options", 23)] * 2
+    assert stored("rejected_lines", "statement_id", "reason") == [(2, "category")] * 2
+
+
 def test_the_command_line_lists_and_stores_queries(spark, awkward_dir, tmp_path, capsys):
     main(["list"])
     assert "\nstatement_width: " in capsys.readouterr().out
@@ -105,6 +131,10 @@ def test_exported_text_survives_and_a_second_export_replaces_the_first(spark, tm
     legs = [leg.replace("Stocks", '"' + asset.replace('"', '""') + '"') for asset in [*assets, "-remark"]]
     output = str(tmp_path / "out")
     export_reports(spark, statement_folder(tmp_path / "first", {9: STATEMENT}), quotes(spark), output)
+    # As if the first export had needed two files, and someone had put a note beside them.
+    summary = Path(output, "pl_summary")
+    (summary / "part-00001.csv").write_bytes((summary / "part-00000.csv").read_bytes())
+    (summary / "_note.txt").write_text("keep me")
     texts = dict.fromkeys([1, 2], "\n".join([header, *legs]))
     export_reports(spark, statement_folder(tmp_path / "second", texts), quotes(spark), output)
 
@@ -114,7 +144,10 @@ def test_exported_text_survives_and_a_second_export_replaces_the_first(spark, tm
         for report in ("pl_detail", "pl_summary")
         for asset in sorted([*assets, ""])
     ]
-    for part in Path(output).glob("pl_summary/000002-*/*.csv"):
+    plainly = spark.read.csv(str(summary), header=True, lineSep="\n", recursiveFileLookup=True)
+    assert tuples(plainly.groupBy("statement_id").count()) == [("1", len(legs)), ("2", len(legs))]
+    assert (summary / "_note.txt").exists()
+    for part in summary.glob("*.csv"):
         with part.open(newline="", encoding="utf-8") as stream:
             names, *rows = csv.reader(stream)
         assert names == ["statement_id", "asset", "realized_pl", "pl_eur", "profit_eur", "loss_eur"]
@@ -188,9 +221,9 @@ def test_a_stopped_batch_still_wins_over_an_older_upload_applied_meanwhile(spark
 
     store = StatementStore(spark, str(tmp_path))
     with stopped_at("applied_uploads"):
-        store.apply(upload(2), tag="later")
-    store.apply(upload(1), tag="earlier")
-    store.apply(upload(2), tag="later")
+        store.apply(upload(2))
+    store.apply(upload(1))
+    store.apply(upload(2))
     assert tuples(store.lines(), "line_text") == [("day 2",)]
 
 
@@ -205,9 +238,19 @@ def test_corrections_survive_stops_replays_and_any_order(spark, awkward, tmp_pat
     assert tuples(ledger.quarantined(), "correction_id") == tuples(unknown, "correction_id")
 
 
+def test_a_delivery_with_the_id_range_and_size_of_an_earlier_one_is_applied(spark, tmp_path):
+    store, ledger, sent = StatementStore(spark, str(tmp_path)), CorrectedLedger(spark, str(tmp_path)), datetime(2021, 1, 1)
+    for ids in ([1, 2, 9], [1, 5, 9]):
+        files = [{"file_id": n, "statement_id": n, "uploaded_at": sent, "file_text": "line"} for n in ids]
+        changes = [{"correction_id": n, "statement_id": n, "line_no": 1, "change_type": "add", "issued_at": sent} for n in ids]
+        store.apply_in_batches(spark.createDataFrame(arrow_table("statement_files", files)), 1)
+        ledger.merge(spark.createDataFrame(arrow_table("trade_corrections", changes)), 1)
+    assert tuples(store.lines(), "file_id") == tuples(ledger.legs(), "correction_id") == [(1,), (2,), (5,), (9,)]
+
+
 def test_a_restatement_rewrites_the_corrected_statements_only(spark, awkward, tmp_path):
     forms = FeedForms(awkward.table("trade_legs"), awkward.table("cash_entries"), awkward.rates, str(tmp_path))
     stored = forms.store_all().table.read().count()
     forms.restate(forms.recompute(awkward.table("trade_corrections").where("statement_id = 1")))
-    assert tuples(spark.read.parquet(f"{forms.table.path}/000002-delta.statement_id"), "statement_id") == [(1,)]
+    assert tuples(spark.read.parquet(f"{forms.table.path}/000002-delta"), "statement_id") == [(1,)]
     assert forms.table.read().count() == stored > 1
