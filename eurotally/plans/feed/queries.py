@@ -82,7 +82,8 @@ def withholding_credit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def withholding_reclaims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The withholding tax beyond the creditable share, by the country from which it can be reclaimed."""
-    return dividends.withholding_reclaims(Inputs(spark, data_dir).cash())
+    inputs = Inputs(spark, data_dir)
+    return dividends.withholding_reclaims(inputs.cash(), inputs.table("instruments"))
 
 
 def stock_loss_carryforward(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,3 +114,8 @@ def dividends_by_current_symbol(spark: SparkSession, data_dir: str) -> DataFrame
     """Dividends per year under each security's final symbol, after all renames and mergers."""
     inputs = Inputs(spark, data_dir)
     return dividends.by_current_symbol(inputs.cash(), inputs.table("instruments"))
+
+
+def derivative_income_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Option premiums, their buy-backs and other derivative results, which years after 2020 tax apart."""
+    return tax_form.derivative_income(Inputs(spark, data_dir).trades("quantity", "basis", "code").legs())

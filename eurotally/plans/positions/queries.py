@@ -12,6 +12,7 @@ from eurotally.positions.derivatives import contracts_in_time_order, flat_to_fla
 from eurotally.positions.returns import position_returns
 from eurotally.positions.stocks import STOCK_COLUMNS
 from eurotally.positions.strategies import option_strategies, strategy_form_lines
+from eurotally.positions.valuation import value_at_year_ends
 from eurotally.reports.dividends import stock_dividends
 from eurotally.reports.round_trips import DERIVATIVE_COLUMNS
 
@@ -56,7 +57,8 @@ def position_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def carried_derivative_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of derivatives that were held over a year end, which round trips tear apart."""
     inputs = Inputs(spark, data_dir)
-    return lots.carried_gains(contracts_in_time_order(inputs.derivatives(), inputs.table("statements")))
+    feeds = [inputs.table("trade_legs"), inputs.table("carryover_legs")]
+    return lots.carried_gains(contracts_in_time_order(feeds, inputs.table("statements"), inputs.rates))
 
 
 def currency_balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +85,12 @@ def option_strategy_form_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return strategy_form_lines(option_strategy_taxation(spark, data_dir))
 
 
+def year_end_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's stock holdings at every year end, at the last traded price, with the unrealized result."""
+    inputs = Inputs(spark, data_dir)
+    return value_at_year_ends(_stock_holdings(spark, data_dir), inputs.table("statements"), inputs.rates)
+
+
 def _stock_holdings(spark: SparkSession, data_dir: str) -> OrderedRows:
     inputs = Inputs(spark, data_dir)
     return stocks.holdings_in_time_order(inputs.trades(*STOCK_COLUMNS).legs(), inputs.table("statements"))

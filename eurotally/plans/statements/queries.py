@@ -13,14 +13,22 @@ from eurotally.jobs.loads import (
     RecordStore,
     load_ledgers,
 )
-from eurotally.jobs.tax_run import write_tax_forms
+from eurotally.jobs.scenarios import run_scenarios
+from eurotally.jobs.tax_run import write_report, write_tax_forms
 from eurotally.plans.inputs import Inputs
+from eurotally.reports import profit_loss
 from eurotally.reports.accounts import account_roots, consolidate_forms
 from eurotally.reports.bundle import StatementReports
 from eurotally.reports.tax_form import HAS_FORM, TERMS, omissions
 from eurotally.session import side_by_side
 from eurotally.vocabulary import CASH_SECTIONS, DIVIDENDS, INTEREST, PAYOUT_SECTIONS, TRADES, TaxRules
 
+SCENARIOS = {
+    "standard": TaxRules(),
+    "resized": TaxRules().with_multipliers(futures=5, options=10, cfd=0.5),
+    "custom": TaxRules(include_cfd=True, domestic_symbols=("SAP", "ZUV")).with_multipliers(futures=20, options=50),
+}
+
 
 def section_records(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Every record with the field names of its section's header, stored by section."""
@@ -51,24 +59,28 @@ def rejected_lines(spark: SparkSession, data_dir: str, keep_in: str | None = Non
     return quarantine.read()
 
 
-def trade_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Realized profit and loss by currency and asset, and by asset alone, with totals."""
-    return StatementReports(Inputs(spark, data_dir).parsed([TRADES])).profit_and_loss()
+def trade_report(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
+    """Realized profit and loss by currency and asset, and by asset alone, with totals; stored beside its rejected lines."""
+    inputs = Inputs(spark, data_dir, keep_in)
+    return write_report(inputs.parsed([TRADES]), StatementReports.profit_and_loss, inputs.output_dir, "trade_report")
 
 
-def dividend_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dividends and withholding tax by currency, asset and issuer country, with totals."""
-    return StatementReports(Inputs(spark, data_dir).parsed(PAYOUT_SECTIONS)).payouts()
+def dividend_report(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
+    """Dividends and withholding tax by currency, asset and issuer country, with totals; stored beside its rejected lines."""
+    inputs = Inputs(spark, data_dir, keep_in)
+    return write_report(inputs.parsed(PAYOUT_SECTIONS), StatementReports.payouts, inputs.output_dir, "dividend_report")
 
 
-def interest_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Interest received and paid per currency, with totals."""
-    return StatementReports(Inputs(spark, data_dir).parsed([INTEREST])).interest()
+def interest_report(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
+    """Interest received and paid per currency, with totals; stored beside its rejected lines."""
+    inputs = Inputs(spark, data_dir, keep_in)
+    return write_report(inputs.parsed([INTEREST]), StatementReports.interest, inputs.output_dir, "interest_report")
 
 
-def round_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The EUR result of each futures, options and CFD round trip."""
-    return StatementReports(Inputs(spark, data_dir).parsed([TRADES])).round_trips()
+def round_trip_report(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
+    """The EUR result of each futures, options and CFD round trip; stored beside its rejected lines."""
+    inputs = Inputs(spark, data_dir, keep_in)
+    return write_report(inputs.parsed([TRADES]), StatementReports.round_trips, inputs.output_dir, "round_trip_report")
 
 
 def round_trip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +88,10 @@ def round_trip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return StatementReports(Inputs(spark, data_dir).parsed([TRADES])).round_trip_totals()
 
 
-def fx_effect_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The currency effect on cost basis per asset and currency, with totals."""
-    return StatementReports(Inputs(spark, data_dir).parsed([TRADES])).fx_effect()
+def fx_effect_report(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
+    """The currency effect on cost basis per asset and currency, with totals; stored beside its rejected lines."""
+    inputs = Inputs(spark, data_dir, keep_in)
+    return write_report(inputs.parsed([TRADES]), StatementReports.fx_effect, inputs.output_dir, "fx_effect_report")
 
 
 def tax_form_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,3 +131,14 @@ def consolidated_tax_form(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda: StatementReports(inputs.parsed()).tax_form(), lambda: account_roots(inputs.table("accounts"))
     )
     return consolidate_forms(forms, inputs.table("statements"), roots)
+
+
+def tax_rule_scenarios(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
+    """Each sound statement's round-trip totals and form under three sets of multipliers and rules."""
+    inputs = Inputs(spark, data_dir, keep_in)
+    return run_scenarios(inputs.parsed(), SCENARIOS, inputs.output_dir)
+
+
+def category_remarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The remarks after the hyphens of asset categories, such as custody notes, and the result under each."""
+    return profit_loss.category_remarks(Inputs(spark, data_dir).parsed([TRADES]).trades)

@@ -8,13 +8,15 @@ from eurotally.audits.uploads import check_uploads, upload_differences
 from eurotally.jobs.export import export_reports, read_exported_reports
 from eurotally.jobs.loads import CASH_LEDGER, REJECTED_LINES, TRADE_LEDGER, load_ledgers
 from eurotally.jobs.merges import StatementStore
+from eurotally.jobs.recovery import recover_statements
 from eurotally.jobs.tax_run import run_tax_year
-from eurotally.ledgers.localized import parse_localized
+from eurotally.ledgers.localized import HAS_KNOWN_CATEGORY, parse_localized
 from eurotally.ledgers.sections import StatementText, with_cells
 from eurotally.operators.grouping import stack_rows
 from eurotally.operators.lookup import KeySet
 from eurotally.plans.inputs import Inputs
 from eurotally.schemas import LINE_KEY
+from eurotally.session import side_by_side
 from eurotally.sources.scratch import checkpoint
 from eurotally.sources.statement_folder import StatementFolder, file_lines, latest_uploads
 from eurotally.sources.tables import Table
@@ -64,12 +66,12 @@ def localized_statement_import(spark: SparkSession, data_dir: str, keep_in: str
     """The bookings of all statement text and latest uploads, whatever their language, separator and formats.
 
     They are loaded into the usual two ledgers, which are returned one above the other. An upload
-    replaces any text lines of its statement.
+    replaces any text lines of its statement. ``known_category`` is false for a trade that is booked
+    under a category which the import doesn't recognise.
     """
     inputs = Inputs(spark, data_dir, keep_in)
     files = inputs.table("statement_files")
-    uploaded = file_lines(files.join(latest_uploads(files), "file_id", "left_semi"))
-    lines = stack_rows(uploaded, KeySet(files, ["statement_id"]).omit(inputs.table("statement_lines")))
+    lines = stack_rows(_uploaded_lines(files), KeySet(files, ["statement_id"]).omit(inputs.table("statement_lines")))
     statements = stack_rows(inputs.text.statements(), files.select("statement_id"))
     parsed = parse_localized(StatementText(lines), inputs.rates)
     trades, cash, _ = load_ledgers(parsed, statements, inputs.output_dir, TRADE_LEDGER, CASH_LEDGER, REJECTED_LINES)
@@ -85,5 +87,22 @@ def localized_statement_import(spark: SparkSession, data_dir: str, keep_in: str
             "quantity",
             "price",
             "fee",
+            f"{HAS_KNOWN_CATEGORY} AS known_category",
         ),
     )
+
+
+def rejected_statement_recovery(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
+    """The rejected lines of text and of latest uploads read again with more formats, and the forms this allows."""
+    inputs = Inputs(spark, data_dir, keep_in)
+    rates, output_dir = inputs.rates, inputs.output_dir
+    uploaded = StatementText(_uploaded_lines(inputs.table("statement_files")), has_repeats=False)
+
+    def recover(channel: str, text: StatementText) -> DataFrame:
+        return recover_statements(text, rates, f"{output_dir}/{channel}").selectExpr(f"'{channel}' AS channel", "*")
+
+    return stack_rows(*side_by_side(spark, lambda: recover("lines", inputs.text), lambda: recover("upload", uploaded)))
+
+
+def _uploaded_lines(files: DataFrame) -> DataFrame:
+    return file_lines(files.join(latest_uploads(files), "file_id", "left_semi"))

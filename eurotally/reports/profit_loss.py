@@ -75,6 +75,15 @@ def asset_class_labels(trades: TradeLedger) -> DataFrame:
     )
 
 
+def category_remarks(trades: TradeLedger) -> DataFrame:
+    """Per statement and category with a hyphen: the untrimmed ``remark`` that its asset lacks, if any, and its result."""
+    categories = trades.by_category("count(*) AS legs", "sum(pl_eur) AS pl_eur").where("contains(asset_category, '-')")
+    remark = "if(asset = asset_category, NULL, substr(asset_category, length(asset) + 2)) AS remark"
+    return summarize(
+        categories, ["statement_id", "asset_category", "asset", remark], "sum(legs) AS legs", "sum(pl_eur) AS pl_eur"
+    )
+
+
 def top_symbols(legs: DataFrame, places: int = 5) -> DataFrame:
     """The symbols that gained most and lost most in each statement, if by at least a cent."""
     totals = summarize(
