@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eurotally.llm.frames import disclose, enclose, salted_join
-from eurotally.llm.tokenizing import BatchTokenizer, share_vocabulary
+from eurotally.llm.tokenizing import BatchTokenizer, share_vocabulary, worker_tokenizer
 from eurotally.llm.words import bounds_of, list_array, slices
 from eurotally.operators.grouping import summarize
 from eurotally.sources.scratch import stage
@@ -110,11 +109,9 @@ def tokenize_preferences(formatted: DataFrame, vocabulary_path: str | None = Non
     vocabulary = share_vocabulary(formatted.sparkSession, vocabulary_path)
     names = ("prompt", *SIDES)
 
-    def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = None
-        for batch in batches:
-            tokenizer = tokenizer or BatchTokenizer(vocabulary.value)
-            yield pa.StructArray.from_arrays([_tokenized(segments, tokenizer) for segments in batch.flatten()], names)
+    def tokenize(pairs: pa.Array) -> pa.Array:
+        tokenizer = worker_tokenizer(vocabulary)
+        return pa.StructArray.from_arrays([_tokenized(segments, tokenizer) for segments in pairs.flatten()], names)
 
     kind = ", ".join(f"{name} struct<ids: array<int>, loss: array<boolean>>" for name in names)
     segments = [f"{name}_segments" for name in names]

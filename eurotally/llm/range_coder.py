@@ -1,12 +1,12 @@
 """An adaptive, context-mixing range coder for one block of token ids.
 
 Ids are ranked by how often the block has them, and the ranks fall into 256 classes: one for each of
-the 192 commonest ids, and ever wider ones for the rest, within which all ids are equally likely.
-The next class is predicted from counts of what followed no, one and two earlier classes, mixed by
-how much each count has seen. The counts start empty in every block and grow with what has been
-coded, so the decoder can keep the same ones.
+the 192 commonest ids, and ever wider ones for the rest. The next class is predicted from counts of
+what followed no, one and two earlier classes, mixed by how much each count has seen, and is range
+coded. The counts start empty in every block and grow with what has been coded, so the decoder can
+keep the same ones. The ids of a wide class are about equally likely, so plain bits tell them apart.
 
-A block is cut into lanes of consecutive ids. Each lane has a 64-bit range coder, all lanes share
+A block is cut into lanes of consecutive ids. Each lane has a 32-bit range coder, all lanes share
 the counts, and they advance in step, which lets NumPy code thousands of ids per operation.
 """
 
@@ -19,16 +19,50 @@ import numpy as np
 
 from eurotally.llm.words import bounds_of
 
-_LANE_IDS = 1024
+_LANE_IDS = 500
 # The steps before which the predictions are worked out anew: often at first, when the counts change most.
-_UPDATES = (0, 2, 6, 16, 40, 96, 208, 400, 672)
-_CLASSES = 256
+_UPDATES = (0, 1, 4, 14, 44, 120, 270)
+_CLASS_BITS = 8
+_CLASSES = 2**_CLASS_BITS
 _SINGLE_CLASSES = 192
-_PROBABILITY_BITS = 16
-_WORD_BITS = 32
-_WORD_MASK = 2**_WORD_BITS - 1
-_MAX_ALPHABET = 2**19
-_HEADER = "<QI"
+_PROBABILITY_BITS = 12
+_WORD_BITS = 16
+# The numbers of ids, of distinct ids and of coded words.
+_HEADER = "<QII"
+
+
+def encode(ids: np.ndarray) -> bytes:
+    """Compress the ids of a vocabulary: a header, the ids by rank, each lane's start, the words, and the plain bits."""
+    frequencies = np.zeros(int(ids.max(initial=0)) + 1, np.int64)
+    np.add.at(frequencies, ids, 1)
+    alphabet = np.argsort(-frequencies, kind="stable")[: np.count_nonzero(frequencies)]
+    layout = _Layout(len(ids), len(alphabet))
+    rank_of = np.zeros(len(frequencies), np.int64)
+    rank_of[alphabet] = np.arange(len(alphabet))
+    class_of = np.searchsorted(layout.class_starts, rank_of, "right") - 1
+
+    classes = class_of.astype(np.uint8)[ids]
+    rare = ids.compress(classes >= _SINGLE_CLASSES).astype(np.intp)
+    plain = _pack_bits((rank_of - layout.class_starts[class_of]).take(rare), layout.class_bits[class_of].take(rare))
+    lane_starts, words = _encode_classes(np.resize(classes, (layout.lanes, layout.steps)).T.copy(), layout)
+    parts = (alphabet.astype("<u4"), lane_starts.astype("<u4"), words.astype("<u2"), plain.astype("<u4"))
+    return struct.pack(_HEADER, len(ids), len(alphabet), len(words)) + b"".join(part.tobytes() for part in parts)
+
+
+def decode(data: bytes) -> np.ndarray:
+    """The ids that ``encode`` was given, as unsigned 32-bit integers."""
+    n_ids, n_distinct, n_words = struct.unpack_from(_HEADER, data)
+    layout = _Layout(n_ids, n_distinct)
+    cuts = np.cumsum([struct.calcsize(_HEADER), 4 * n_distinct, 4 * layout.lanes, 2 * n_words, len(data)])
+    alphabet, lane_starts, words, plain = (
+        np.frombuffer(data[first:end], kind) for (first, end), kind in zip(pairwise(cuts), ("<u4", "<u4", "<u2", "<u4"))
+    )
+    classes = _decode_classes(lane_starts, words, layout).T.ravel()[:n_ids]
+    ids = np.append(alphabet, np.uint32(0)).take(layout.class_starts, mode="clip")[classes]
+    rare = np.flatnonzero(classes >= _SINGLE_CLASSES)
+    wide = classes.take(rare).astype(np.intp)
+    ids[rare] = alphabet.take(layout.class_starts.take(wide) + _unpack_bits(plain, layout.class_bits.take(wide)))
+    return ids
 
 
 class _Layout:
@@ -39,47 +73,56 @@ class _Layout:
         self.steps = -(-n_ids // self.lanes)
         self.stretches = list(pairwise([step for step in _UPDATES if step < self.steps] + [self.steps]))
         for growth in range(1, _CLASSES):
-            starts = list(range(_SINGLE_CLASSES + 1))
-            while len(starts) <= _CLASSES:
-                starts.append(starts[-1] + max(starts[-1] * growth // _CLASSES, 1))
+            starts, bits = list(range(_SINGLE_CLASSES + 1)), [0] * _SINGLE_CLASSES
+            while len(bits) < _CLASSES:
+                bits.append((starts[-1] * growth // (2 * _CLASSES)).bit_length())
+                starts.append(starts[-1] + 2 ** bits[-1])
             if starts[-1] >= n_distinct:
                 break
-        self.class_starts = np.array(starts[:-1], np.uint64)
-        self.class_sizes = np.diff(starts).astype(np.uint64)
+        self.class_starts, self.class_bits = np.array(starts[:-1]), np.array(bits)
 
 
 class _Model:
-    """Counts of classes by context, and the cumulative frequencies mixed from them.
+    """Counts of classes by context, and the frequencies mixed from them.
 
-    A context is the last class and the one before. The rarer the last class, the fewer classes
-    before it are told apart, so that the table stays small beside the block.
+    A context is a lane's last class and the one before, and has a row of the tables. The rarer the
+    last class, the fewer classes before it are told apart, so that the tables stay small beside the block.
     """
 
-    def __init__(self, n_ids: int) -> None:
+    def __init__(self, layout: _Layout) -> None:
         classes = np.arange(_CLASSES)
-        told_apart = np.minimum(min(n_ids >> 13, _CLASSES) // (classes + 1), _CLASSES - 1)
+        told_apart = min(layout.lanes * layout.steps >> 15, _CLASSES - 1) // (classes + 1)
         self._rows_per_class = told_apart + 1
         self._first_rows = bounds_of(self._rows_per_class)
         rows = self._first_rows[:-1, None] + np.minimum(classes, told_apart[:, None])
-        self._row_starts = (rows * _CLASSES).ravel()
+        self._row_starts = rows.ravel() * _CLASSES
         self._counts = np.zeros((self._first_rows[-1], _CLASSES), np.int64)
+        self._history = np.zeros(layout.lanes, np.uint16)
+
+    def row_starts(self) -> np.ndarray:
+        """The first cell of each lane's row. A class's cell is that plus the class."""
+        return self._row_starts.take(self._history)
 
-    def row_starts(self, last: np.ndarray, before_last: np.ndarray) -> np.ndarray:
-        """Where the row of each context starts in the flat tables."""
-        return self._row_starts.take(last.astype(np.uint16) * _CLASSES + before_last)
+    def advance(self, classes: np.ndarray) -> None:
+        """Move each lane's context on by one class."""
+        self._history = classes.astype(np.uint16) << _CLASS_BITS | self._history >> _CLASS_BITS
 
     def learn(self, cells: np.ndarray) -> None:
-        """Count coded classes, each given as its row start plus the class."""
-        self._counts += np.bincount(cells.ravel(), minlength=self._counts.size).reshape(self._counts.shape)
+        """Count the cells that have been coded."""
+        np.add.at(self._counts.ravel(), cells, 1)
 
     def intervals(self) -> tuple[np.ndarray, np.ndarray]:
-        """Per cell, where its share of ``2 ** 16`` starts and how wide it is. None is empty."""
+        """Per cell, where its share of its row's ``2 ** 12`` starts and how wide it is. None is empty."""
         order1 = np.add.reduceat(self._counts, self._first_rows[:-1])
         mixed = _mix(order1.sum(axis=0, keepdims=True), np.float32(1 / _CLASSES))
         mixed = _mix(order1, mixed)
         mixed = _mix(self._counts, np.repeat(mixed, self._rows_per_class, axis=0))
-        widths = (mixed * np.float32(2**_PROBABILITY_BITS - 2 * _CLASSES)).astype(np.uint16) + np.uint16(1)
-        return (np.cumsum(widths, axis=1, dtype=np.uint16) - widths).ravel(), widths.ravel()
+        # Summed with eight more bits, so that rounding wastes nothing.
+        fine = (mixed * np.float32(2**_PROBABILITY_BITS - _CLASSES - 1 << 8)).astype(np.int32).view(np.uint32)
+        ends = (np.cumsum(fine, axis=1, dtype=np.uint32) >> 8) + np.arange(1, _CLASSES + 1, dtype=np.uint32)
+        ends[:, -1] = 2**_PROBABILITY_BITS
+        widths = np.diff(ends, prepend=np.uint32(0))
+        return (ends - widths).ravel(), widths.ravel()
 
 
 def _mix(counts: np.ndarray, lower_order: np.ndarray) -> np.ndarray:
@@ -92,120 +135,62 @@ def _mix(counts: np.ndarray, lower_order: np.ndarray) -> np.ndarray:
     return (counts.astype(np.float32) + doubt.astype(np.float32) * lower_order) / total.astype(np.float32)
 
 
-def encode(ids: np.ndarray) -> bytes:
-    """Compress the ids of a vocabulary: a header, the ids by rank, each lane's number of words, and the words."""
-    frequencies = np.bincount(ids)
-    alphabet = np.argsort(-frequencies, kind="stable")[: np.count_nonzero(frequencies)]
-    if len(alphabet) > _MAX_ALPHABET:
-        raise ValueError(f"A block holds at most {_MAX_ALPHABET} different ids.")
-    layout, model = _Layout(len(ids), len(alphabet)), _Model(len(ids))
-    rank_of = np.zeros(max(len(frequencies), 1), np.uint64)
-    rank_of[alphabet] = np.arange(len(alphabet))
-    class_of = (np.searchsorted(layout.class_starts, rank_of, "right") - 1).astype(np.uint8)
-    place_of, size_of = rank_of - layout.class_starts[class_of], layout.class_sizes[class_of]
-    grid = np.resize(ids, (layout.lanes, layout.steps)).T.copy()
+def _encode_classes(grid: np.ndarray, layout: _Layout) -> tuple[np.ndarray, np.ndarray]:
+    """Each lane's first 32 bits of code, and the further words of all lanes in the order in which they are needed.
 
-    coder = _Encoder(layout)
-    last = before_last = np.zeros(layout.lanes, np.uint8)
+    Going forwards, every class raises the low end of its lane's interval and narrows the range.
+    The rises are then added up backwards, from the least significant, which settles all carries.
+    """
+    model, ranges = _Model(layout), np.full(layout.lanes, 2**32 - 1, np.uint32)
+    steps = []
     for first, end in layout.stretches:
         starts, widths = model.intervals()
-        cells = np.empty((end - first, layout.lanes), np.intp)
-        for cell, column in zip(cells, grid[first:end]):
-            column = column.astype(np.intp)
-            current = class_of.take(column)
-            np.add(model.row_starts(last, before_last), current, out=cell)
-            coder.narrow(starts.take(cell), widths.take(cell), place_of.take(column), size_of.take(column))
-            last, before_last = current, last
-        if end < layout.steps:
+        for classes in grid[first:end]:
+            cells, units = model.row_starts() + classes, ranges >> _PROBABILITY_BITS
+            ranges = units * widths.take(cells)
+            is_narrow = ranges < 2**_WORD_BITS
+            ranges <<= is_narrow * np.uint32(_WORD_BITS)
+            steps.append((units * starts.take(cells), is_narrow))
             model.learn(cells)
-    return struct.pack(_HEADER, len(ids), len(alphabet)) + alphabet.astype("<u4").tobytes() + coder.finish()
+            model.advance(classes)
 
+    above, words = np.zeros(layout.lanes, np.uint32), [np.empty(0, np.uint16)]
+    for rises, is_narrow in reversed(steps):
+        words.append(above.compress(is_narrow).astype(np.uint16))
+        above = (above >> is_narrow * np.uint32(_WORD_BITS)) + rises
+    return above, np.concatenate(words[::-1])
 
-def decode(data: bytes) -> np.ndarray:
-    """The ids that ``encode`` was given, as unsigned 32-bit integers."""
-    n_ids, n_distinct = struct.unpack_from(_HEADER, data)
-    alphabet = np.frombuffer(data, "<u4", n_distinct, struct.calcsize(_HEADER))
-    layout, model = _Layout(n_ids, n_distinct), _Model(n_ids)
-    coder = _Decoder(layout, data[struct.calcsize(_HEADER) + alphabet.nbytes :])
 
-    grid = np.empty((layout.steps, layout.lanes), "<u4")
-    last = before_last = np.zeros(layout.lanes, np.intp)
+def _decode_classes(lane_starts: np.ndarray, words: np.ndarray, layout: _Layout) -> np.ndarray:
+    """Follow the encoder. ``above`` is how far each lane's code lies above the low end of its interval."""
+    model, ranges = _Model(layout), np.full(layout.lanes, 2**32 - 1, np.uint32)
+    grid, above = np.empty((layout.steps, layout.lanes), np.uint8), lane_starts.astype(np.uint32)
     for first, end in layout.stretches:
         starts, widths = model.intervals()
-        cells = np.empty((end - first, layout.lanes), np.intp)
-        for cell, column in zip(cells, grid[first:end]):
-            cell[:] = model.row_starts(last, before_last)
-            point = coder.point()
-            for stride in (128, 64, 32, 16, 8, 4, 2, 1):
-                cell += (starts[stride:].take(cell) <= point) * np.uint8(stride)
-            current = cell & (_CLASSES - 1)
-            place = coder.narrow(starts.take(cell), widths.take(cell), layout.class_sizes.take(current))
-            column[:] = alphabet.take((layout.class_starts.take(current) + place).view(np.int64))
-            last, before_last = current, last
-        if end < layout.steps:
+        class_at = np.repeat(np.arange(len(widths)).astype(np.uint8), widths)
+        for classes in grid[first:end]:
+            row_starts, units = model.row_starts(), ranges >> _PROBABILITY_BITS
+            classes[:] = class_at.take((row_starts << _PROBABILITY_BITS - _CLASS_BITS) + above // units)
+            cells = row_starts + classes
+            above -= units * starts.take(cells)
+            ranges = units * widths.take(cells)
+            is_narrow = ranges < 2**_WORD_BITS
+            ranges <<= is_narrow * np.uint32(_WORD_BITS)
+            (lanes,) = is_narrow.nonzero()
+            above[lanes], words = above.take(lanes) << _WORD_BITS | words[: len(lanes)], words[len(lanes) :]
             model.learn(cells)
-    return grid.T.ravel()[:n_ids]
+            model.advance(classes)
+    return grid
 
 
-class _Encoder:
-    """Per lane, the interval ``[low, low + range)``. Once it is narrower than a word, low's top word is put out."""
+def _pack_bits(values: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """The ``values``, each with its number of bits, end to end in 32-bit words."""
+    offsets = bounds_of(widths)
+    spanning = np.zeros(offsets[-1] // 32 + 2, np.int64)
+    np.add.at(spanning, offsets[:-1] >> 5, values << (offsets[:-1] & 31))
+    return spanning & 2**32 - 1 | np.roll(spanning >> 32, 1)
 
-    def __init__(self, layout: _Layout) -> None:
-        self._low = np.zeros(layout.lanes, np.uint64)
-        self._range = np.full(layout.lanes, 2**64 - 1, np.uint64)
-        self._words = np.zeros((layout.lanes, layout.steps + 2), "<u4")
-        self._origins = np.arange(layout.lanes) * self._words.shape[1]
-        self._next = self._origins.copy()
-
-    def narrow(self, start: np.ndarray, width: np.ndarray, place: np.ndarray, size: np.ndarray) -> None:
-        """Narrow to a class's interval, and within it to the ``place``-th of ``size`` equal parts."""
-        unit = self._range >> _PROBABILITY_BITS
-        self._range = unit * width // size
-        rise = unit * start + self._range * place
-        self._low += rise
-        words = self._words.ravel()
-        carried = self._next.compress(self._low < rise) - 1
-        while len(carried):
-            words[carried] += 1
-            carried = carried[words[carried] == 0] - 1
-        lanes = np.flatnonzero(self._range <= _WORD_MASK)
-        low, at = self._low[lanes], self._next[lanes]
-        words[at] = low >> _WORD_BITS
-        self._next[lanes] = at + 1
-        self._low[lanes] = low << _WORD_BITS
-        self._range[lanes] <<= _WORD_BITS
-
-    def finish(self) -> bytes:
-        words = self._words.ravel()
-        words[self._next], words[self._next + 1] = self._low >> _WORD_BITS, self._low & _WORD_MASK
-        lengths = self._next + 2 - self._origins
-        used = np.arange(self._words.shape[1]) < lengths[:, None]
-        return lengths.astype("<u2").tobytes() + self._words[used].tobytes()
-
-
-class _Decoder:
-    """Per lane, the encoder's range and how far above its low end the coded number lies."""
-
-    def __init__(self, layout: _Layout, data: bytes) -> None:
-        lengths = np.frombuffer(data, "<u2", layout.lanes)
-        self._words = np.frombuffer(data[lengths.nbytes :], "<u4")
-        origins = bounds_of(lengths)[:-1]
-        self._above = self._words[origins].astype(np.uint64) << _WORD_BITS | self._words[origins + 1]
-        self._range = np.full(layout.lanes, 2**64 - 1, np.uint64)
-        self._next = origins + 2
-
-    def point(self) -> np.ndarray:
-        """Where the coded number lies among the cumulative frequencies."""
-        return (self._above // (self._range >> _PROBABILITY_BITS)).astype(np.uint16)
-
-    def narrow(self, start: np.ndarray, width: np.ndarray, size: np.ndarray) -> np.ndarray:
-        """Follow the encoder into a class's interval, and return which of its ``size`` parts was taken."""
-        unit = self._range >> _PROBABILITY_BITS
-        self._range = unit * width // size
-        place, self._above = np.divmod(self._above - unit * start, self._range)
-        lanes = np.flatnonzero(self._range <= _WORD_MASK)
-        at = self._next[lanes]
-        self._above[lanes] = self._above[lanes] << _WORD_BITS | self._words[at]
-        self._next[lanes] = at + 1
-        self._range[lanes] <<= _WORD_BITS
-        return place
+
+def _unpack_bits(words: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    offsets, spanning = bounds_of(widths)[:-1], words[1:].astype(np.int64) << 32 | words[:-1]
+    return spanning.take(offsets >> 5) >> (offsets & 31) & (1 << widths) - 1

@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from eurotally.llm.words import Texts, Words, bounds_of, find_words, utf8
+from eurotally.llm.words import Texts, Words, bounds_of, decoded, find_words, utf8
 
 # The Unicode blocks of each script, first and last code point. Letters of any other block are "Other".
 SCRIPTS = {
@@ -57,8 +57,8 @@ class LetterWords(NamedTuple):
 
 def letter_words(texts: pa.Array) -> LetterWords:
     """The runs of one script's letters and combining marks that hold a letter. Null has none."""
-    decoded = [text.decode(errors="replace") if text else "" for text in texts.cast(pa.large_binary()).to_pylist()]
-    points = np.frombuffer("".join(decoded).encode("utf-32-le"), np.uint32).astype(np.intp)
+    strings = decoded(texts)
+    points = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32).astype(np.intp)
     present = np.flatnonzero(np.bincount(points, minlength=1))
     characters = [chr(point) for point in present.tolist()]
     lowered = [ord(character.lower()[0]) for character in characters]
@@ -68,7 +68,7 @@ def letter_words(texts: pa.Array) -> LetterWords:
     lower_of[present] = lowered
     is_letter[lowered] = [character.isalpha() for character in characters]
 
-    kinds, origins = script_of.take(points), bounds_of([len(text) for text in decoded])
+    kinds, origins = script_of.take(points), bounds_of([len(text) for text in strings])
     (starts, ends, bounds), spellings = find_words(Texts(lower_of.take(points), origins), kinds)
     encoded = spellings.dictionary_encode()
     codes, packed = encoded.indices.to_numpy(), utf8(encoded.dictionary)

@@ -23,7 +23,7 @@ def new_folder(spark: SparkSession, path: str) -> str:
     if folder.names():
         raise FileExistsError(f"{path} is not empty.")
     folder.create()
-    return folder.uri().rstrip("/")
+    return folder.arrow_uri()
 
 
 def shard_path(folder: str, number: int, suffix: str) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eurotally.llm.shards import new_folder, open_shard, publishing, shard_path
 from eurotally.llm.token_format import Block, DamagedBlock, pack_block, read_blocks
-from eurotally.llm.tokenizing import BatchTokenizer, share_vocabulary
+from eurotally.llm.tokenizing import share_vocabulary, worker_tokenizer
 from eurotally.llm.words import binary_array, bounds_of, slices
 from eurotally.session import shuffle_partitions
 from eurotally.sources.files import Folder
@@ -81,7 +81,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     index = token_file_index(spark, folder)
     return index.repartitionById(max(index.count(), 1), "number").mapInArrow(
-        partial(_read_files, folder=Folder(spark, folder).uri().rstrip("/")),
+        partial(_read_files, folder=Folder(spark, folder).arrow_uri()),
         "doc_id bigint, start bigint, n_tokens bigint, ids binary",
     )
 
@@ -107,11 +107,9 @@ def _write_range(
 
 
 def _tokenized(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, end_id: int) -> Iterator[Block]:
-    tokenizer = None
     for batch in batches:
-        tokenizer = tokenizer or BatchTokenizer(vocabulary.value)
         for part in slices(batch["text"]):
-            ids, bounds = tokenizer.encode(batch["text"][part])
+            ids, bounds = worker_tokenizer(vocabulary).encode(batch["text"][part])
             yield Block(batch["doc_id"][part], np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
 
 

@@ -52,7 +52,8 @@ def pack_block(block: Block) -> bytes:
     table["n_ids"] = np.diff(block.bounds)
     packed_table = zstandard.compress(table.tobytes())
     body = struct.pack(_BODY_HEADER, len(table), len(packed_table)) + packed_table + encode(block.ids)
-    return struct.pack(_BLOCK_HEADER, _MAGIC, len(body), zlib.crc32(body), zlib.crc32(block.ids.astype("<u4"))) + body
+    ids_crc = zlib.crc32(np.ascontiguousarray(block.ids, "<u4"))
+    return struct.pack(_BLOCK_HEADER, _MAGIC, len(body), zlib.crc32(body), ids_crc) + body
 
 
 def read_blocks(file: BinaryIO) -> Iterator[Block]:

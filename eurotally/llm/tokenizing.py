@@ -7,20 +7,25 @@ import json
 import os
 import re
 from itertools import chain, repeat
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from eurotally.llm.words import Texts, binary_array, bounds_of, ranges, utf8
+from eurotally.llm.words import Texts, binary_array, bounds_of, decoded, utf8
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_MAX_REMEMBERED_IDS = 2 * 2**20
-_PLAIN_WORD = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u027f\u0400-\u047f]+")
+# A worker starts afresh once the pieces that it remembers take about this much memory.
+_MAX_REMEMBERED_BYTES = 192 * 2**20
+_BYTES_PER_PIECE = 130
+_PIECES_AT_ONCE = 256
+_PLAIN_WORD = "^ ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u027f\u0400-\u047f]+$"
 # A byte-level model sees a visible Latin-1 byte as itself, and the other bytes as the characters from U+0100 on.
 _HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _ALPHABET = "".join(chr(0x100 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256))
@@ -29,7 +34,15 @@ _ALPHABET = "".join(chr(0x100 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYT
 def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send executors the vocabulary file at ``path``, by default the byte-level one in ``$TOKENIZER_DIR``."""
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
+    return spark.sparkContext.broadcast({"json": file.read_text(encoding="utf-8")})
+
+
+def worker_tokenizer(vocabulary: Broadcast) -> BatchTokenizer:
+    """The tokenizer of a shared vocabulary. It lives with the worker's copy, so later tasks gain from earlier ones."""
+    shared = vocabulary.value
+    if "tokenizer" not in shared:
+        shared["tokenizer"] = BatchTokenizer(shared["json"])
+    return shared["tokenizer"]
 
 
 class BatchTokenizer:
@@ -53,45 +66,67 @@ class BatchTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and the bounds between texts. Null is empty."""
         if not self._piecewise:
-            whole = self._tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)
-            ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in whole), np.uint32)
-            return ids, bounds_of([len(encoding) for encoding in whole])
+            return self._encode_texts(texts)
         data = utf8(texts)
         cuts = _word_ends(data)
         pieces = binary_array(data.units, cuts).dictionary_encode()
-        slots, codes = self._slots_of(pieces.dictionary), pieces.indices.to_numpy()
-        starts = self._bounds[slots]
-        lengths = (self._bounds[slots + 1] - starts).take(codes)
-        ids = self._ids.take(ranges(starts.take(codes), lengths))
-        return ids, bounds_of(lengths)[np.searchsorted(cuts, data.bounds)]
+        slots = self._slots_of(pieces.dictionary)
+        known = binary_array(self._ids, self._bounds[: len(self._slots) + 1])
+        packed = utf8(known.take(slots).take(pieces.indices))
+        return packed.units.view(np.uint32), packed.bounds[np.searchsorted(cuts, data.bounds)] // 4
 
     def _forget(self) -> None:
         self._slots: dict[bytes, int] = {}
-        self._ids, self._bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        # The ids of all slots are kept as bytes, so that Arrow can gather a piece's in one move.
+        self._ids, self._bounds, self._bytes = np.empty(0, np.uint8), np.zeros(1, np.int64), 0
 
     def _slots_of(self, distinct: pa.Array) -> np.ndarray:
         """Where the ids of each piece are kept, after encoding the pieces not met before."""
-        if len(self._ids) > _MAX_REMEMBERED_IDS:
+        if self._bytes > _MAX_REMEMBERED_BYTES:
             self._forget()
         pieces = distinct.to_numpy(zero_copy_only=False)
         slots = np.fromiter(map(self._slots.get, pieces, repeat(-1)), np.int64, len(pieces))
         new = np.flatnonzero(slots < 0)
-        slots[new] = len(self._slots) + np.arange(len(new))
-        self._slots.update(zip(pieces[new], slots[new].tolist()))
-        ids, ends = [], []
-        for piece in pieces[new]:
-            ids += self._encode_piece(piece)
-            ends.append(len(ids))
-        self._bounds = np.concatenate([self._bounds, len(self._ids) + np.array(ends, np.int64)])
-        self._ids = np.concatenate([self._ids, np.array(ids, np.uint32)])
+        fresh = distinct.take(new)
+        plain = pc.match_substring_regex(fresh.view(pa.large_string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for some, encoded in (
+            (new[plain], self._encode_words(pieces[new[plain]])),
+            (new[~plain], self._encode_texts(fresh.filter(~plain))),
+        ):
+            slots[some] = self._remember(pieces[some], *encoded)
+        self._bytes += fresh.nbytes
         return slots
 
-    def _encode_piece(self, piece: bytes) -> list[int]:
-        """A plain word needs no splitting, so it goes straight to the library's model, in the model's alphabet."""
-        text = piece.decode()
-        if _PLAIN_WORD.fullmatch(text):
-            return [token.id for token in self._model.tokenize(codecs.charmap_decode(piece, "strict", _ALPHABET)[0])]
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+    def _remember(self, pieces: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        first = len(self._slots)
+        self._slots.update(zip(pieces, range(first, first + len(pieces))))
+        self._ids = _put(self._ids, self._bounds[first], ids.view(np.uint8))
+        self._bounds = _put(self._bounds, first, self._bounds[first] + bounds * ids.itemsize)
+        self._bytes += _BYTES_PER_PIECE * len(pieces) + ids.nbytes
+        return first + np.arange(len(pieces))
+
+    def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(decoded(texts), add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+        return ids, bounds_of([len(encoding) for encoding in encodings])
+
+    def _encode_words(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Plain words need no splitting, so they go straight to the library's model, in the model's alphabet."""
+        ids, lengths = [], []
+        for first in range(0, len(words), _PIECES_AT_ONCE):
+            spelled, _ = codecs.charmap_decode(b",".join(words[first : first + _PIECES_AT_ONCE]), "strict", _ALPHABET)
+            tokens = list(map(self._model.tokenize, spelled.split(",")))
+            lengths += map(len, tokens)
+            ids += map(attrgetter("id"), chain.from_iterable(tokens))
+        return np.array(ids, np.uint32), bounds_of(lengths)
+
+
+def _put(array: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    """``array`` with ``values`` from ``start`` on, made twice as long as needed if they don't fit."""
+    end = start + len(values)
+    array = array if end <= len(array) else np.pad(array, (0, 2 * end - len(array)))
+    array[start:end] = values
+    return array
 
 
 def _splits_at_word_ends(tokenizer: Tokenizer) -> bool:

@@ -60,6 +60,11 @@ def utf8(texts: pa.Array) -> Texts:
     return Texts(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
+def decoded(texts: pa.Array) -> list[str]:
+    """``texts`` as Python strings; null is empty, and bytes that are no UTF-8 become replacement characters."""
+    return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).fill_null(b"").to_numpy(False)]
+
+
 def binary_array(units: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The memory of each run of ``units`` as one Arrow value."""
     buffers = [None, pa.py_buffer(bounds * units.itemsize), pa.py_buffer(np.ascontiguousarray(units))]

@@ -75,7 +75,7 @@ def test_a_long_conversation_goes_on_in_further_rows(spark):
 def test_token_masks_pick_out_the_same_text(spark):
     rows = pair(1, ["user:Hi there", "assistant:Grüß dich", "user:?"], ["user:Hi there", "assistant:\nGo away."])
     turns = frame(spark, rows + pair(2, ["user:a"], ["user:a"]), TURNS)
-    tokenizer = Tokenizer.from_str(share_vocabulary(spark).value)
+    tokenizer = Tokenizer.from_str(share_vocabulary(spark).value["json"])
     for row in tokenize_preferences(format_preferences(turns)).collect():
         assert tokenizer.decode(row.prompt_ids) == row.prompt
         for side in ("chosen", "rejected"):

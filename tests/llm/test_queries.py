@@ -85,7 +85,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir, tmp_path):
     assert set(mixed) < set(clean) and 1 < max(Counter(mixed).values()) <= 3
     assert sum(len(text.split()) for _, text in mixed) == pytest.approx(sum(len(t.split()) for _, t in clean), rel=0.03)
 
-    tokenizer, expected, start = Tokenizer.from_str(share_vocabulary(spark).value), [], 0
+    tokenizer, expected, start = Tokenizer.from_str(share_vocabulary(spark).value["json"]), [], 0
     for doc_id, text in sorted(mixed):
         ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4")
         expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
