@@ -38,7 +38,7 @@ def boilerplate_lines(pages: DataFrame, max_ratio: float = 0.3, min_pages: int =
     counts = summarize(lines, ["host", "line_hash"], "count(*) AS n_pages").where(F.col("n_pages") >= min_pages)
     counts = stage(counts, "line-counts")
     hosts = summarize(counts, ["host"], "max(n_pages) AS host_pages", "count(*) AS n_lines")
-    shares = lookup(counts.where("line_hash IS NOT NULL"), stage(hosts, "hosts"), ["host"], "n_lines", "line_hash")
+    shares = lookup(counts.where("line_hash IS NOT NULL"), stage(hosts, "hosts"), ["host"], "n_lines")
     return shares.where(F.col("n_pages") / F.col("host_pages") > max_ratio).drop("n_lines")
 
 
@@ -63,7 +63,7 @@ def drop_boilerplate(pages: DataFrame, max_ratio: float = 0.3, min_pages: int =
     )
     host = host_of(F.col("url"))
     rows = enclose(pages, host=host, site=host, lines=_lines(F.col("text")))
-    known = lookup(rows, stage(per_host, "boilerplate"), ["site"], "host_pages", "row.url, lines")
+    known = lookup(rows, stage(per_host, "boilerplate"), ["site"], "host_pages")
     kept = F.filter("lines", lambda line: ~F.array_contains("boilerplate", F.xxhash64(_trimmed(line))).eqNullSafe(True))
     cleaned = known.withColumn("kept", kept).withColumns(
         {

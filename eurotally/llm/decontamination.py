@@ -77,7 +77,7 @@ def find_contamination(
             "flatten(collect_list(found.spans)) AS spans",
             "max(n) AS n",
         )
-        rows = salted_join(rows, gathered, ["key"], "n", "to_json(row)", "left")
+        rows = salted_join(rows, gathered, ["key"], "n", "left")
         found_before = F.when(F.col("n").isNotNull() & F.col("row.text").isNotNull(), F.struct("item_ids", "spans"))
     found = rows.select("row", _scan(docs, matcher, F.col("row.text"), found_before).alias("found"))
     counted = found.selectExpr("row", "found.*", "aggregate(found.spans, 0L, (n, span) -> n + span.n_words) AS n_hit")

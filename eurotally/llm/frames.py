@@ -13,30 +13,29 @@ from eurotally.operators.ordered import max_group_rows
 _MAX_HOT_KEYS = 4096
 
 
-def salted_join(
-    rows: DataFrame, side: DataFrame, keys: Sequence[str], counted: str, spread_by: str, how: str = "inner"
-) -> DataFrame:
+def salted_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], counted: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``side``, whose column ``counted`` says about how many of them have each key.
 
     A key with more rows than ``spark.eurotally.maxGroupRows`` is dealt over as many tasks as it
-    needs, by the hash of ``spread_by``. Only the list of the 4,096 hottest keys is broadcast; any
-    other key has under a 4,096th of the rows.
+    needs, by the partition that each row comes from, so even identical rows spread. Only the list
+    of the 4,096 hottest keys is broadcast; any other key has under a 4,096th of the rows.
     """
     salts = f"CAST(greatest(ceil({counted} / {max_group_rows(rows.sparkSession)}), 1) AS int)"
     hot = side.selectExpr(*keys, f"{salts} AS _salts").where("_salts > 1").distinct()
     hottest = F.broadcast(hot.orderBy(F.desc("_salts"), *keys).limit(_MAX_HOT_KEYS))
-    dealt = rows.join(hottest, list(keys), "left").withColumn(
-        "_salt", F.expr(f"coalesce(pmod(hash({spread_by}), _salts), 0)")
-    )
+    dealt = rows.join(hottest, list(keys), "left").selectExpr("*", "spark_partition_id() % coalesce(_salts, 1) AS _salt")
     copies = side.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return dealt.join(copies, [*keys, "_salt"], how).drop("_salt", "_salts")
 
 
-def lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], counted: str, spread_by: str) -> DataFrame:
-    """A left join that leaves wide ``rows`` in place if the stored ``side`` measures small, and is salted if not."""
-    if fits_broadcast(side):
+def lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], counted: str, size: int | None = None) -> DataFrame:
+    """A left join that leaves wide ``rows`` in place if the stored ``side`` is small, and is salted if not.
+
+    The side is measured unless ``size`` bounds its bytes.
+    """
+    if fits_broadcast(side, size):
         return rows.join(F.broadcast(side), list(keys), "left")
-    return salted_join(rows, side, keys, counted, spread_by, "left")
+    return salted_join(rows, side, keys, counted, "left")
 
 
 def enclose(rows: DataFrame, **working: Column) -> DataFrame:

@@ -147,8 +147,8 @@ def _seats(sets: DataFrame) -> DataFrame:
     """``cell, set_id, cell_sets`` for each cell in which a set has company."""
     rarest = sets.selectExpr("set_id", "explode(slice(tokens.token, 1, prefix)) AS token")
     cells = summarize(rarest, ["token"], "min(set_id) AS cell", "count(*) AS holders").where("holders > 1")
-    seats = stage(salted_join(rarest, cells, ["token"], "holders", "set_id").select("cell", "set_id").distinct(), "seats")
-    return salted_join(seats, summarize(seats, ["cell"], "count(*) AS cell_sets"), ["cell"], "cell_sets", "set_id")
+    seats = stage(salted_join(rarest, cells, ["token"], "holders").select("cell", "set_id").distinct(), "seats")
+    return salted_join(seats, summarize(seats, ["cell"], "count(*) AS cell_sets"), ["cell"], "cell_sets")
 
 
 def _mark_outsiders(seats: DataFrame) -> DataFrame:
@@ -161,7 +161,7 @@ def _mark_outsiders(seats: DataFrame) -> DataFrame:
         "sum(n) AS cell_sets",
         "sum(n) - max(n) AS indexed_sets",
     )
-    undecided = salted_join(seats, stage(cells.where("indexed_sets > 0"), "cells"), ["cell"], "cell_sets", "set_id")
+    undecided = salted_join(seats, stage(cells.where("indexed_sets > 0"), "cells"), ["cell"], "cell_sets")
     return undecided.withColumn("indexed", F.expr("label != largest"))
 
 

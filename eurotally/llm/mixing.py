@@ -70,7 +70,7 @@ class SourceMix:
 
     def taken(self, plan: DataFrame) -> DataFrame:
         """Per row and budget: ``doc_id, source, budget, size, source_size, target, copies`` and the words ``taken``."""
-        rows = lookup(self._sizes, plan, ["key"], "n_docs", "draw").withColumn("copies", _copies())
+        rows = lookup(self._sizes, plan, ["key"], "n_docs").withColumn("copies", _copies())
         return rows.selectExpr(
             "doc_id", "source", "budget", "size", "source_size", "target", "copies", "copies * size AS taken"
         )
@@ -78,7 +78,7 @@ class SourceMix:
     def documents(self, plan: DataFrame, budget: float = 1.0) -> DataFrame:
         """The mix for one of the plan's budgets: each row, with all its columns, as often as it is taken."""
         rows = enclose(self._docs, key=F.expr(_SOURCE_KEY), draw=F.expr(self._draw))
-        planned = lookup(rows, plan.where(F.col("budget") == budget), ["key"], "n_docs", "draw")
+        planned = lookup(rows, plan.where(F.col("budget") == budget), ["key"], "n_docs")
         return disclose(planned.select("row", F.explode(F.array_repeat(F.lit(True), _copies().cast("int")))))
 
     def _with_thresholds(self, targets: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ class SourceMix:
         outer = f"shiftright({{}}, {shift + _BITS_PER_LEVEL}) AS outer_bucket"
         opened = unsettled.selectExpr("key", outer.format("threshold"), "budget", "missing", "n_inside")
         rows = self._sizes.where("size > 0").selectExpr("key", outer.format("draw"), "draw", "size")
-        inside = lookup(rows, opened, ["key", "outer_bucket"], "n_inside", "draw").where("budget IS NOT NULL")
+        inside = lookup(rows, opened, ["key", "outer_bucket"], "n_inside").where("budget IS NOT NULL")
         histogram = summarize(
             inside,
             ["key", "budget", "missing", f"shiftright(draw, {shift}) AS bucket"],

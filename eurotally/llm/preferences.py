@@ -77,7 +77,7 @@ def format_preferences(turns: DataFrame, template: ChatTemplate = ChatTemplate()
     # A message that both sides have is carried on only once.
     messages = summarize(rows, ["pair_id", "turn", "role", "text"], *(f"bool_or(side = '{s}') AS {s}" for s in SIDES))
     messages = stage(messages, "messages")
-    placed = salted_join(messages, stage(_pairs(messages, template), "pairs"), ["pair_id"], "n_messages", "turn")
+    placed = salted_join(messages, stage(_pairs(messages, template), "pairs"), ["pair_id"], "n_messages")
     parts = summarize(
         placed,
         ["pair_id", f"greatest(least(turn, last_numbered), 0) DIV {part_turns} AS part", "status", "fork"],

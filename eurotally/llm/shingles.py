@@ -67,9 +67,9 @@ def shingle_sets(docs: DataFrame, width: int) -> ShingleSets:
 
     rows = found.where("leads").select("doc_id", "digest", "n_shingles")
     copied = summarize(rows.where("n_shingles > 0"), ["digest"], "min(doc_id) AS first_id", "count(*) AS copies")
-    members = salted_join(rows, copied.where("copies > 1"), ["digest"], "copies", "doc_id", "left")
+    members = salted_join(rows, copied.where("copies > 1"), ["digest"], "copies", "left")
     sets = summarize(
-        salted_join(found.where("possible AND doc_id IS NOT NULL"), tokens, ["token"], "frequency", "doc_id"),
+        salted_join(found.where("possible AND doc_id IS NOT NULL"), tokens, ["token"], "frequency"),
         ["digest", "n_shingles"],
         "min(doc_id) AS set_id",
         "sort_array(collect_set(struct(frequency, token, weight))) AS tokens",

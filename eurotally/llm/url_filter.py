@@ -57,7 +57,7 @@ class UrlFilter:
         """
         url = F.coalesce(F.col("url").cast("string"), F.lit(""))
         rows = enclose(pages, url=url, host=host_of(url), path=path_of(url))
-        judged = lookup(rows, self._hits(rows.drop("row")), ["url"], "n_pages", "to_json(row)").withColumns(
+        judged = lookup(rows, self._hits(rows.drop("row")), ["url"], "n_pages").withColumns(
             {
                 "listed": F.expr("coalesce(listed, false)"),
                 "verdict": F.expr("coalesce(verdict, if(listed, 'block', 'allow'))"),
@@ -74,7 +74,7 @@ class UrlFilter:
         asked = summarize(probes, ["key"], "count(*) AS n_urls")
         true_keys = stage(self._entries.join(asked.hint("shuffle_hash"), "key"), "keys")
         hits = summarize(
-            salted_join(probes, true_keys, ["key"], "n_urls", "url"),
+            salted_join(probes, true_keys, ["key"], "n_urls"),
             ["url"],
             "max(struct(length(rule), host_length, verdict, rule)) AS best",
             "bool_or(rule IS NULL) AS listed",

@@ -96,7 +96,7 @@ def write_archives(
     originals = repeated.selectExpr("digest AS key", "original.page_id AS kept_id", "original.url AS kept_url", "copies")
     # Small payloads, the empty one above all, match nothing and must not meet in one task.
     key = f"if(payload_bytes >= {min_revisit_bytes}, digest, CAST(CAST(hash(page_id, url) AS string) AS binary))"
-    rows = lookup(sized.withColumn("key", F.expr(key)), stage(originals, "originals"), ["key"], "copies", "page_id")
+    rows = lookup(sized.withColumn("key", F.expr(key)), stage(originals, "originals"), ["key"], "copies")
     write = partial(
         _write_archives,
         folder=new_folder(pages.sparkSession, folder),
