@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from eurotally.llm.frames import disclose, enclose, lookup
 from eurotally.llm.urls import host_of
 from eurotally.operators.grouping import summarize
+from eurotally.operators.lookup import ROW_OVERHEAD_BYTES
 from eurotally.sources.scratch import stage
 
 # The HTML elements that start or end a line.
@@ -15,28 +17,36 @@ _BLOCK_ELEMENTS = (
     "address|article|aside|blockquote|body|br|dd|div|dl|dt|figcaption|figure|footer|form|h[1-6]|head|header|hr|html"
     "|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul"
 )
-_UNSEEN_OR_BLOCK = (
-    r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script>|\z)|style\b.*?(?:</style>|\z)"
-    rf"|/?(?:{_BLOCK_ELEMENTS})\b[^<>]*>)"
+# A comment, script, style or block tag, or a line feed outside a tag. The leading class skips plain text quickly.
+_LINE_BREAK = (
+    r"[\n<](?:(?<=\n)(?![^<>]{0,500}+>)|(?<=<)(?is:!--.*?(?:-->|\z)|script\b.*?(?:</script>|\z)|style\b.*?(?:</style>|\z)"
+    rf"|/?(?:{_BLOCK_ELEMENTS})\b[^<>]*>))"
 )
 _OTHER_TAG = r"<[!/a-zA-Z][^<>]*>"
 _BLANKS = " \t\r"
+# A host's boilerplate is kept in this many lists, by hash, so that a line is looked for in a short one.
+_BUCKETS = 256
 
 
 def markup_lines(html: Column) -> Column:
-    """HTML as text with a line per block element, without scripts, styles, comments, tags and blank lines."""
-    text = F.regexp_replace(F.regexp_replace(html, _UNSEEN_OR_BLOCK, "\n"), _OTHER_TAG, "")
-    return F.array_join(F.array_remove(F.transform(_lines(text), _trimmed), ""), "\n")
+    """The lines of HTML, one per block element, without scripts, styles, comments, tags and blank lines."""
+
+    def visible(piece: Column) -> Column:
+        return _trimmed(F.when(piece.contains("<"), F.regexp_replace(piece, _OTHER_TAG, "")).otherwise(piece))
+
+    return F.array_remove(F.transform(F.array_remove(F.split(html, _LINE_BREAK), ""), visible), "")
 
 
 def boilerplate_lines(pages: DataFrame, max_ratio: float = 0.3, min_pages: int = 2) -> DataFrame:
     """``host, line_hash, n_pages, host_pages`` for each line that ``drop_boilerplate`` drops."""
-    hashes = F.transform(F.array_remove(F.transform(_lines(F.col("text")), _trimmed), ""), lambda line: F.xxhash64(line))
+    hashes = F.array_remove(F.array_distinct(F.transform(_lines(pages), _hash)), F.xxhash64(F.lit("")))
     # Each page also has a null hash, so that one pass counts the pages with their lines.
-    marks = F.array_append(F.coalesce(F.array_distinct(hashes), F.array()), F.lit(None).cast("bigint"))
-    lines = pages.select(host_of(F.col("url")).alias("host"), F.explode(marks).alias("line_hash")).where("host != ''")
-    counts = summarize(lines, ["host", "line_hash"], "count(*) AS n_pages").where(F.col("n_pages") >= min_pages)
-    counts = stage(counts, "line-counts")
+    marks = F.array_append(F.coalesce(hashes, F.array()), F.lit(None).cast("bigint"))
+    lines = pages.select(host_of(F.col("url")).alias("host"), marks.alias("marks")).select(
+        "host", F.explode_outer("marks").alias("line_hash")
+    )
+    counts = summarize(lines.where("host != ''"), ["host", "line_hash"], "count(*) AS n_pages")
+    counts = stage(counts.where(F.col("n_pages") >= min_pages), "line-counts")
     hosts = summarize(counts, ["host"], "max(n_pages) AS host_pages", "count(*) AS n_lines")
     shares = lookup(counts.where("line_hash IS NOT NULL"), stage(hosts, "hosts"), ["host"], "n_lines")
     return shares.where(F.col("n_pages") / F.col("host_pages") > max_ratio).drop("n_lines")
@@ -45,26 +55,37 @@ def boilerplate_lines(pages: DataFrame, max_ratio: float = 0.3, min_pages: int =
 def drop_boilerplate(pages: DataFrame, max_ratio: float = 0.3, min_pages: int = 2) -> DataFrame:
     """Remove from ``text`` each line that more than ``max_ratio`` of the pages of its ``url``'s host have.
 
-    Adds ``host, n_lines, n_dropped``, replacing columns of those names. Lines end at line feeds and
-    are compared by a 64-bit hash, without blanks at their ends. Blank lines stay, and so does a line
-    on fewer than ``min_pages`` pages, so a host's only page is left whole. A line counts once per page.
+    ``text`` is a string, whose lines end at line feeds, or an array of lines, and comes back as a
+    string. Adds ``host, n_lines, n_dropped``, replacing columns of those names. Lines are compared
+    by a 64-bit hash, without blanks at their ends. Blank lines stay, and so does a line on fewer
+    than ``min_pages`` pages, so a host's only page is left whole. A line counts once per page.
 
     Every row is a page, also a repeated one and one with a null text, which stays null. Pages
-    without a host belong to no site and lose nothing.
+    without a host belong to no site and lose nothing. No rows give no rows.
 
-    Only hashes are shuffled. A host has at most ``1 / max_ratio`` times as many boilerplate lines as
-    its average page has lines, so they fit one row.
+    Counting shuffles only hashes. A host has at most ``1 / max_ratio`` times as many boilerplate
+    lines as its average page has lines, so they fit one row.
     """
-    per_host = summarize(
+    buckets = summarize(
         boilerplate_lines(pages, max_ratio, min_pages),
-        ["host AS site"],
-        "collect_list(line_hash) AS boilerplate",
-        "max(host_pages) AS host_pages",
+        ["host", "host_pages", f"pmod(line_hash, {_BUCKETS}) AS bucket"],
+        "collect_list(line_hash) AS hashes",
     )
-    host = host_of(F.col("url"))
-    rows = enclose(pages, host=host, site=host, lines=_lines(F.col("text")))
-    known = lookup(rows, stage(per_host, "boilerplate"), ["site"], "host_pages")
-    kept = F.filter("lines", lambda line: ~F.array_contains("boilerplate", F.xxhash64(_trimmed(line))).eqNullSafe(True))
+    per_host = summarize(
+        buckets,
+        ["host AS site", "host_pages"],
+        "map_from_entries(collect_list(struct(bucket, hashes))) AS boilerplate",
+        f"sum(8 * size(hashes) + octet_length(host) + {2 * ROW_OVERHEAD_BYTES}) AS n_bytes",
+    )
+    per_host = stage(per_host, "boilerplate")
+    # Pages without a host match nothing, and must not meet in one task. No host has a slash.
+    rows = enclose(pages, host=host_of(F.col("url")), lines=_lines(pages)).withColumn(
+        "site", F.expr("if(host = '', concat('/', spark_partition_id()), host)")
+    )
+    size = per_host.selectExpr("coalesce(sum(n_bytes), 0)").first()[0]
+    known = lookup(rows, per_host, ["site"], "host_pages", size).withColumn("hashes", F.transform("lines", _hash))
+    is_boilerplate = f"array_contains(try_element_at(boilerplate, pmod(hashes[place], {_BUCKETS})), hashes[place])"
+    kept = F.expr(f"filter(lines, (line, place) -> {is_boilerplate} IS NOT TRUE)")
     cleaned = known.withColumn("kept", kept).withColumns(
         {
             "text": F.array_join("kept", "\n"),
@@ -75,8 +96,13 @@ def drop_boilerplate(pages: DataFrame, max_ratio: float = 0.3, min_pages: int =
     return disclose(cleaned, "host", "text", "n_lines", "n_dropped")
 
 
-def _lines(text: Column) -> Column:
-    return F.split(text, "\n")
+def _lines(pages: DataFrame) -> Column:
+    is_split = isinstance(pages.select("text").schema[0].dataType, ArrayType)
+    return F.col("text") if is_split else F.split("text", "\n")
+
+
+def _hash(line: Column) -> Column:
+    return F.xxhash64(_trimmed(line))
 
 
 def _trimmed(line: Column) -> Column:

@@ -39,8 +39,7 @@ def test_no_rows_give_no_rows(spark):
 
 
 def test_markup_becomes_a_line_per_block(spark):
-    html = '<!DOCTYPE html><script>x="</p>"</script><P class=a>One <b>line</b>, 1 < 2<br>two</p>\n <!-- <p>no --><li>3'
-    assert tuple(spark.range(1).select(markup_lines(F.lit(html)), markup_lines(F.lit(None))).first()) == (
-        "One line, 1 < 2\ntwo\n3",
-        None,
-    )
+    html = '''<!DOCTYPE html><script>x="</p>"</script><P class=a>One <b
+        class=c>line</b>, 1 < 2<br>two\np</p> <!-- <p>no --><li>3'''
+    found = spark.range(1).select(markup_lines(F.lit(html)), markup_lines(F.lit(None))).first()
+    assert tuple(found) == (["One line, 1 < 2", "two", "p", "3"], None)
