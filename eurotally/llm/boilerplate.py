@@ -19,7 +19,8 @@ _BLOCK_ELEMENTS = (
 )
 # A comment, script, style or block tag, or a line feed outside a tag. The leading class skips plain text quickly.
 _LINE_BREAK = (
-    r"[\n<](?:(?<=\n)(?![^<>]{0,500}+>)|(?<=<)(?is:!--.*?(?:-->|\z)|script\b.*?(?:</script>|\z)|style\b.*?(?:</style>|\z)"
+    r"[\n<](?:(?<=\n)(?![^<>]{0,500}+>)|(?<=<)"
+    r"(?is:!--.*?(?:-->|\z)|script\b.*?(?:</script>|\z)|style\b.*?(?:</style>|\z)"
     rf"|/?(?:{_BLOCK_ELEMENTS})\b[^<>]*>))"
 )
 _OTHER_TAG = r"<[!/a-zA-Z][^<>]*>"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eurotally.operators.grouping import summarize
 from eurotally.operators.links import resolve_roots
@@ -30,7 +31,7 @@ def connect(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
 def relabel(rows: DataFrame, roots: DataFrame, column: str) -> DataFrame:
     """Replace each node in ``column`` by its root."""
     found = rows.join(roots.selectExpr(f"node AS {column}", "root AS _root"), column, "left")
-    return found.selectExpr(*(f"coalesce(_root, {name}) AS {name}" if name == column else name for name in rows.columns))
+    return found.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)
 
 
 def _simple(links: DataFrame) -> DataFrame:

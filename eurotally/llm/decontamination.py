@@ -68,8 +68,10 @@ def find_contamination(
         earlier.append(stage(hits, "hits"))
         matcher = following
 
-    rows, found_before = enclose(docs, key=F.md5(F.expr("coalesce(text, to_json(struct(*)))"))), None
+    rows, found_before = enclose(docs), None
     if earlier:
+        # Blank texts match nothing, and must not meet in one task.
+        rows = rows.withColumn("key", F.expr("coalesce(md5(nullif(row.text, '')), string(spark_partition_id()))"))
         gathered = summarize(
             stack_rows(*earlier),
             ["key"],
@@ -78,7 +80,7 @@ def find_contamination(
             "max(n) AS n",
         )
         rows = salted_join(rows, gathered, ["key"], "n", "left")
-        found_before = F.when(F.col("n").isNotNull() & F.col("row.text").isNotNull(), F.struct("item_ids", "spans"))
+        found_before = F.when(F.col("n").isNotNull(), F.struct("item_ids", "spans"))
     found = rows.select("row", _scan(docs, matcher, F.col("row.text"), found_before).alias("found"))
     counted = found.selectExpr("row", "found.*", "aggregate(found.spans, 0L, (n, span) -> n + span.n_words) AS n_hit")
     return disclose(counted, "n_words", "n_hit", "item_ids", "spans")
@@ -134,7 +136,8 @@ def _scan(docs: DataFrame, matcher: _Matcher, text: Column, found_before: Column
     shared = docs.sparkSession.sparkContext.broadcast(tuple(matcher))
 
     def scan(texts: pa.Array, before: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_findings(texts[part], before[part], _Matcher(*shared.value)) for part in slices(texts)])
+        own = _Matcher(*shared.value)
+        return pa.concat_arrays([_findings(texts[part], before[part], own) for part in slices(texts)])
 
     before = F.lit(None).cast("boolean") if found_before is None else found_before
     # The mark keeps the optimizer from scanning once for a filter and again for the columns.
@@ -163,8 +166,8 @@ def _findings(texts: pa.Array, before: pa.Array, matcher: _Matcher) -> pa.Array:
     spans, item_ids = [[]] * len(texts), [[]] * len(texts)
     for row, hit in runs.items():
         spans[row], item_ids[row] = _spans(_merged(hit), original, words, row), sorted(items[row])
-    columns = (np.diff(words.bounds), item_ids, spans)
-    return pa.StructArray.from_arrays([pa.array(*each) for each in zip(columns, (f.type for f in _FINDINGS))], type=_FINDINGS)
+    columns = zip((np.diff(words.bounds), item_ids, spans), _FINDINGS)
+    return pa.StructArray.from_arrays([pa.array(values, field.type) for values, field in columns], type=_FINDINGS)
 
 
 def _merged(runs: list[tuple[int, int]]) -> list[list[int]]:

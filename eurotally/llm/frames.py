@@ -23,7 +23,8 @@ def salted_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], counted:
     salts = f"CAST(greatest(ceil({counted} / {max_group_rows(rows.sparkSession)}), 1) AS int)"
     hot = side.selectExpr(*keys, f"{salts} AS _salts").where("_salts > 1").distinct()
     hottest = F.broadcast(hot.orderBy(F.desc("_salts"), *keys).limit(_MAX_HOT_KEYS))
-    dealt = rows.join(hottest, list(keys), "left").selectExpr("*", "spark_partition_id() % coalesce(_salts, 1) AS _salt")
+    salt = "spark_partition_id() % coalesce(_salts, 1) AS _salt"
+    dealt = rows.join(hottest, list(keys), "left").selectExpr("*", salt)
     copies = side.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return dealt.join(copies, [*keys, "_salt"], how).drop("_salt", "_salts")
 

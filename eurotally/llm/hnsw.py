@@ -30,7 +30,8 @@ class Graph:
         widths = np.where(np.arange(len(layer_sizes)) == 0, 2 * degree, degree)
         bounds = bounds_of(layer_sizes * widths)
         self.neighbours = np.full(bounds[-1], NO_NODE, np.int32) if neighbours is None else neighbours
-        self._layers = [layer.reshape(-1, width) for layer, width in zip(np.split(self.neighbours, bounds[1:-1]), widths)]
+        layers = np.split(self.neighbours, bounds[1:-1])
+        self._layers = [layer.reshape(-1, width) for layer, width in zip(layers, widths)]
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, beam: int) -> Graph:
@@ -101,7 +102,8 @@ class Graph:
         rows, targets = cells // nodes.shape[1], nodes.ravel()[cells]
         for first in range(0, len(cells), _PAIRS_AT_ONCE):
             part = slice(first, first + _PAIRS_AT_ONCE)
-            scores[cells[part]] = np.einsum("ij,ij->i", queries.take(rows[part], 0), self.vectors.take(targets[part], 0))
+            pairs = queries.take(rows[part], axis=0), self.vectors.take(targets[part], axis=0)
+            scores[cells[part]] = np.einsum("ij,ij->i", *pairs)
         return scores.reshape(nodes.shape)
 
     def _insert(self, batch: np.ndarray, top: int, beam: int) -> None:
@@ -124,13 +126,15 @@ class Graph:
         order = np.argsort(chosen[rows, columns], kind="stable")
         sources, targets = sources[rows[order]], chosen[rows, columns][order]
         new = ~(links[targets] == sources[:, None]).any(axis=1)
-        sources, (targets, firsts, counts) = sources[new], np.unique(targets[new], return_index=True, return_counts=True)
+        sources = sources[new]
+        targets, firsts, counts = np.unique(targets[new], return_index=True, return_counts=True)
         width = links.shape[1]
         by_count = np.argsort(counts, kind="stable")
         for first in range(0, len(targets), _BATCH):
             some = by_count[first : first + _BATCH]
             places = np.arange(counts[some].max())
-            added = np.where(places < counts[some, None], sources.take(firsts[some, None] + places, mode="clip"), NO_NODE)
+            added = sources.take(firsts[some, None] + places, mode="clip")
+            added[places >= counts[some, None]] = NO_NODE
             joined = -np.sort(-np.column_stack([links[targets[some]], added]), axis=1)
             full = joined[:, width] != NO_NODE
             scores = self._scores(self.vectors[targets[some][full]], joined[full])

@@ -25,6 +25,8 @@ from eurotally.session import side_by_side
 from eurotally.sources.scratch import stage
 
 _TILE = ["cell", "tile_row", "tile_column"]
+# In a tile, a set takes the room of one more for every so many tokens, up to an eighth of the tile.
+_TOKENS_PER_ROOM = 1000
 
 
 class JaccardJoin:
@@ -38,7 +40,8 @@ class JaccardJoin:
     texts. A row with a null id links nothing, though it is still recognised as a copy.
 
     Args:
-        tile_sets: About the most sets in one task's prefix tree. Results don't depend on it.
+        tile_sets: About the most sets in one task's prefix tree; fewer, if they are long.
+            Results don't depend on it.
 
     Attributes:
         members: ``doc_id, n_shingles, set_id`` per row; ``set_id`` is the smallest id with an equal set.
@@ -54,7 +57,7 @@ class JaccardJoin:
             lambda: stage(members, "members"),
             lambda: stage(_with_prefix(sets, percent).where("prefix > 0"), "sets"),
         )
-        self._seats = stage(_seats(self._sets), "seats")
+        self._seats = stage(_seats(self._sets, tile_sets), "seats")
 
     def components(self) -> DataFrame:
         """``doc_id, n_shingles, component_id`` per row: the smallest id that links lead to, its own included.
@@ -64,7 +67,7 @@ class JaccardJoin:
         several chunks, only the sets outside its largest group are compared with all the rest.
         """
         roots = connect(self._spanning_links(self._chunks()).unionByName(self._links_by_id()))
-        crowded = self._seats.where(f"cell_sets > {self._tile_sets}")
+        crowded = self._seats.where(f"cell_room > {self._tile_sets}")
         if not crowded.isEmpty():
             seats = _mark_outsiders(relabel(crowded.withColumn("label", F.col("set_id")), roots, "label"))
             roots = connect(self._spanning_links(self._grid(seats)), roots)
@@ -72,29 +75,30 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between different sets: ``set_id < other_id, n_shared, similarity``. See ``members``."""
-        seats = self._seats.selectExpr("*", "set_id AS label", "true AS indexed", "cell_sets AS indexed_sets")
+        seats = self._seats.selectExpr("*", "set_id AS label", "true AS indexed", "cell_room AS indexed_room")
         percent = self._percent
         schema = "set_id bigint, other_id bigint, n_shared bigint, similarity double"
         return self._each_tile(self._grid(seats), lambda tile: _pairs_in(tile, percent), schema).distinct()
 
     def _chunks(self) -> DataFrame:
         """Tiles that compare a chunk with itself. A crowded cell is cut in two ways, so that its chunks overlap."""
-        cuts = self._seats.selectExpr("*", f"explode(sequence(0, int(cell_sets > {self._tile_sets}))) AS tile_row")
-        chunk = f"pmod(hash(set_id, cell, tile_row), {self._n_chunks('cell_sets')}) AS tile_column"
-        return cuts.selectExpr("cell", "tile_row", chunk, "set_id", "set_id AS label", "true AS indexed", "true AS probes")
+        is_crowded = f"cell_room > {self._tile_sets}"
+        cuts = self._seats.selectExpr("*", f"explode(sequence(0, int({is_crowded}))) AS tile_row")
+        chunk = f"pmod(hash(set_id, cell, tile_row), {self._n_chunks('cell_room')}) AS tile_column"
+        roles = ("true AS indexed", "true AS probes")
+        return cuts.selectExpr("cell", "tile_row", chunk, "set_id", "set_id AS label", *roles)
 
     def _grid(self, seats: DataFrame) -> DataFrame:
         """Tiles in which each ``indexed`` seat meets each seat of its cell."""
-        rows, columns = self._n_chunks("indexed_sets"), self._n_chunks("cell_sets")
+        rows, columns = self._n_chunks("indexed_room"), self._n_chunks("cell_room")
+        seat, one, each = ("cell", "set_id", "label"), "pmod(hash(set_id), {})", "explode(sequence(0, {} - 1))"
         in_trees = seats.where("indexed").selectExpr(
-            "cell", "set_id", "label", "true AS indexed", "false AS probes",
-            f"pmod(hash(set_id), {rows}) AS tile_row", f"explode(sequence(0, {columns} - 1)) AS tile_column",
+            *seat, "true AS indexed", f"{one.format(rows)} AS tile_row", f"{each.format(columns)} AS tile_column"
         )
         probing = seats.selectExpr(
-            "cell", "set_id", "label", "false AS indexed", "true AS probes",
-            f"explode(sequence(0, {rows} - 1)) AS tile_row", f"pmod(hash(set_id), {columns}) AS tile_column",
+            *seat, "false AS indexed", f"{each.format(rows)} AS tile_row", f"{one.format(columns)} AS tile_column"
         )
-        return in_trees.unionByName(probing)
+        return in_trees.unionByName(probing).selectExpr("*", "NOT indexed AS probes")
 
     def _n_chunks(self, count: str) -> str:
         return f"int(ceil({count} / {self._tile_sets}))"
@@ -119,10 +123,10 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     """
     groups = JaccardJoin(docs, width, percent).components()
     ids = summarize(groups.where("doc_id IS NOT NULL"), ["doc_id"], "min(component_id) AS first_id", "count(*) AS n")
-    surplus = stage(ids.where("first_id < doc_id OR n > 1").selectExpr("doc_id", "first_id = doc_id AS leads"), "copies")
+    surplus = stage(ids.where("first_id < doc_id OR n > 1"), "copies")
     rows = enclose(docs, doc_id=F.col("doc_id"))
     kept = rows.join(broadcast_if_small(surplus.select("doc_id")), "doc_id", "left_anti")
-    repeated = surplus.where("leads").select("doc_id")
+    repeated = surplus.where("first_id = doc_id").select("doc_id")
     if not repeated.isEmpty():
         repeats = rows.join(broadcast_if_small(repeated), "doc_id", "left_semi")
         kept = kept.unionByName(summarize(repeats, ["doc_id"], "min_by(row, struct(row.text, to_json(row))) AS row"))
@@ -143,25 +147,26 @@ def _with_prefix(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _seats(sets: DataFrame) -> DataFrame:
-    """``cell, set_id, cell_sets`` for each cell in which a set has company."""
-    rarest = sets.selectExpr("set_id", "explode(slice(tokens.token, 1, prefix)) AS token")
+def _seats(sets: DataFrame, tile_sets: int) -> DataFrame:
+    """``cell, set_id, room`` for each cell in which a set has company, and the ``cell_room`` of all its sets."""
+    room = f"1 + least(size(tokens) DIV {_TOKENS_PER_ROOM}, {tile_sets // 8}) AS room"
+    rarest = sets.selectExpr("set_id", room, "explode(slice(tokens.token, 1, prefix)) AS token")
     cells = summarize(rarest, ["token"], "min(set_id) AS cell", "count(*) AS holders").where("holders > 1")
-    seats = stage(salted_join(rarest, cells, ["token"], "holders").select("cell", "set_id").distinct(), "seats")
-    return salted_join(seats, summarize(seats, ["cell"], "count(*) AS cell_sets"), ["cell"], "cell_sets")
+    seats = stage(salted_join(rarest, cells, ["token"], "holders").select("cell", "set_id", "room").distinct(), "seats")
+    return salted_join(seats, summarize(seats, ["cell"], "sum(room) AS cell_room"), ["cell"], "cell_room")
 
 
 def _mark_outsiders(seats: DataFrame) -> DataFrame:
     """Mark as ``indexed`` the seats outside their cell's largest group, and drop the cells that have none."""
-    seats = stage(seats.drop("cell_sets"), "seats")
+    seats = stage(seats.drop("cell_room"), "seats")
     cells = summarize(
-        summarize(seats, ["cell", "label"], "count(*) AS n"),
+        summarize(seats, ["cell", "label"], "sum(room) AS room"),
         ["cell"],
-        "max(struct(n, label)).label AS largest",
-        "sum(n) AS cell_sets",
-        "sum(n) - max(n) AS indexed_sets",
+        "max(struct(room, label)).label AS largest",
+        "sum(room) AS cell_room",
+        "sum(room) - max(room) AS indexed_room",
     )
-    undecided = salted_join(seats, stage(cells.where("indexed_sets > 0"), "cells"), ["cell"], "cell_sets")
+    undecided = salted_join(seats, stage(cells.where("indexed_room > 0"), "cells"), ["cell"], "cell_room")
     return undecided.withColumn("indexed", F.expr("label != largest"))
 
 

@@ -91,9 +91,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.35, switch_penalty: float = 8.0
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, switch_penalty: float = 8.0
 ) -> DataFrame:
-    """The rows, unchanged, whose text has a language with at least ``min_score``. An even mix of two stays."""
+    """The rows, unchanged, whose text has a language with at least ``min_score``: by default, a majority."""
     judged = enclose(docs, found=_prediction(docs, model, switch_penalty))
     return disclose(judged.where((F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= min_score)))
 
@@ -135,7 +135,8 @@ def _count_features(batches: Iterator[pa.RecordBatch], languages: list[str]) ->
             pairs = words.codes.astype(np.int64) * n_languages + labels[part][owners_of(words.places.bounds)]
             pairs, uses = np.unique(pairs, return_counts=True)
             word, language = np.divmod(pairs, n_languages)
-            np.add.at(counts, (_GRAM_BUCKETS + words.scripts[word]) * n_languages + language, uses * words.n_letters[word])
+            script_cells = (_GRAM_BUCKETS + words.scripts[word]) * n_languages + language
+            np.add.at(counts, script_cells, uses * words.n_letters[word])
             for buckets, bounds in _gram_buckets(words):
                 n_grams = np.diff(bounds)[word]
                 cells = buckets[ranges(bounds[word], n_grams)] * n_languages + np.repeat(language, n_grams)
@@ -160,9 +161,8 @@ def _model_from(languages: list[str], grams: np.ndarray, scripts: np.ndarray) ->
 
 def _word_scores(words: LetterWords, model: LanguageModel) -> np.ndarray:
     """Per distinct word and language, the log-odds against the word's best; all 0 in a script that none writes."""
-    scores = sum(
-        np.add.reduceat(model.gram_scores.take(buckets, axis=0), bounds[:-1]) for buckets, bounds in _gram_buckets(words)
-    )
+    grams = _gram_buckets(words)
+    scores = sum(np.add.reduceat(model.gram_scores.take(buckets, axis=0), bounds[:-1]) for buckets, bounds in grams)
     candidates = model.writes_script[words.scripts]
     best = np.where(candidates, scores, -np.inf).max(axis=1, keepdims=True)
     relative = np.where(candidates, np.maximum(scores - best, _WORST_WORD_SCORE), np.float32(_EXCLUDED))

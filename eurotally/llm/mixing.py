@@ -87,8 +87,8 @@ class SourceMix:
         While it is open, ``threshold`` is where its bucket starts, ``missing`` the words still
         wanted from that bucket, and ``n_inside`` the documents in it.
         """
-        plan = targets.selectExpr("*", "0L AS threshold", "target - passes * source_size AS missing", "n_docs AS n_inside")
-        plan = stage(plan, "plan")
+        missing = "target - passes * source_size AS missing"
+        plan = stage(targets.selectExpr("*", "0L AS threshold", missing, "n_docs AS n_inside"), "plan")
         for shift in range(_HASH_BITS - _BITS_PER_LEVEL, -1, -_BITS_PER_LEVEL):
             unsettled = plan.where("missing > 0")
             if unsettled.isEmpty():

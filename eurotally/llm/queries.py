@@ -85,7 +85,7 @@ def token_file_round_trip(spark: SparkSession, data_dir: str, keep_in: str | Non
 
 
 def store_as_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
-    """``doc_id, start, n_tokens, ids_crc32`` from token files of ``docs``, written to ``folder`` or to scratch space."""
+    """``doc_id, start, n_tokens, ids_crc32`` from token files of ``docs`` in ``folder`` or in scratch space."""
     spark = docs.sparkSession
     folder = folder or scratch_folder(spark, "tokens")
     write_token_files(docs, folder, END_OF_DOCUMENT)

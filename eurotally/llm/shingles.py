@@ -145,7 +145,9 @@ def _pack_tallies(batches: Iterator[pa.RecordBatch], width: int, n_buckets: int)
             filled = np.flatnonzero(sizes)
             columns = (distinct, np.bincount(codes), holders)
             packed = [binary_array(column[order], bounds_of(sizes[filled])).cast(pa.binary()) for column in columns]
-            yield pa.record_batch([pa.array(filled, pa.int32()), *packed], ["bucket", "shingle", "frequency", "holders"])
+            yield pa.record_batch(
+                [pa.array(filled, pa.int32()), *packed], ["bucket", "shingle", "frequency", "holders"]
+            )
 
 
 def _shared_in_bucket(parcels: pa.Table) -> pa.Table:

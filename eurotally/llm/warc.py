@@ -87,15 +87,15 @@ def write_archives(
         "make_valid_utf8(coalesce(url, 'about:blank')) AS url",
         "CAST(coalesce(html, '') AS binary) AS payload",
     ).selectExpr("*", "unhex(sha1(payload)) AS digest", "length(payload) AS payload_bytes")
-    repeated = summarize(
+    originals = summarize(
         sized.where(f"payload_bytes >= {min_revisit_bytes}"),
-        ["digest"],
-        "max(struct(page_id, url)) AS original",
+        ["digest AS key"],
+        "max(page_id) AS kept_id",
+        "max(struct(page_id, url)).url AS kept_url",
         "count(*) AS copies",
     ).where("copies > 1")
-    originals = repeated.selectExpr("digest AS key", "original.page_id AS kept_id", "original.url AS kept_url", "copies")
     # Small payloads, the empty one above all, match nothing and must not meet in one task.
-    key = f"if(payload_bytes >= {min_revisit_bytes}, digest, CAST(CAST(hash(page_id, url) AS string) AS binary))"
+    key = f"if(payload_bytes >= {min_revisit_bytes}, digest, binary(string(spark_partition_id())))"
     rows = lookup(sized.withColumn("key", F.expr(key)), stage(originals, "originals"), ["key"], "copies")
     write = partial(
         _write_archives,

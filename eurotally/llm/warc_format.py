@@ -167,8 +167,8 @@ def _parse(data: bytes) -> tuple[dict[str, str], bytes]:
         raise InvalidRecord("the record doesn't end in a blank line")
     if not re.fullmatch(r"[0-9]{1,19}", fields["content-length"]):
         raise InvalidRecord("Content-Length is no number")
-    if int(fields["content-length"]) != block_end - block_start:
-        raise InvalidRecord(f"Content-Length is {fields['content-length']}, but the block has {block_end - block_start}")
     block = data[block_start:block_end]
+    if int(fields["content-length"]) != len(block):
+        raise InvalidRecord(f"Content-Length is {fields['content-length']}, but the block has {len(block)} bytes")
     check_digest(fields.get("warc-block-digest"), block, "block")
     return fields, block

@@ -16,7 +16,9 @@ ITEMS = "item_id bigint, text string"
 @pytest.mark.parametrize("automaton_bytes", [2**20, 500])
 def test_hits_match_brute_force_with_one_automaton_or_several(strained_spark, automaton_bytes):
     chance = random.Random(1)
-    items = [(number, prose(chance, length, "bb")) for number, length in zip((9, 10, 100, 2, None), (30, 10, 14, 3, 11))]
+    items = [
+        (number, prose(chance, length, "bb")) for number, length in zip((9, 10, 100, 2, None), (30, 10, 14, 3, 11))
+    ]
     items += [items[0], (9, prose(chance, 12, "cc")), (3, items[2][1][:-4]), (4, None), (5, "?!"), (6, "a a a")]
     texts = [None, "", "...", "a a", "a a a a, b a-a_a", "aa a a", f"{prose(chance, 40_000)} {items[1][1]}"]
     for _ in range(60):

@@ -39,7 +39,8 @@ def brute_force(docs):
 @pytest.fixture(scope="module")
 def corpus():
     chance = random.Random(1)
-    texts = [None, "", " \t\n", "one", "ONE", "one two", "one\x0btwo ", "two one", "É", "é", "a\xa0b", "a b", "x " * 9, "x " * 5]
+    texts = [None, "", " \t\n", "one", "ONE", "one two", "one\x0btwo ", "two one"]
+    texts += ["É", "é", "a\xa0b", "a b", "x " * 9, "x " * 5]
     for length in (8, 20, 60, 200):
         base = prose(chance, length)
         texts += [base, base.upper(), *(edited(chance, base, chance.randint(1, 7)) for _ in range(25))]

@@ -37,7 +37,9 @@ def test_capped_sources_pass_their_excess_on_by_weight(strained_spark):
 def test_each_budget_takes_the_best_run_of_lowest_hashes_and_contains_the_smaller_ones(spark):
     chance = random.Random(1)
     docs = frame(spark, [(n, "w " * chance.randint(1, 60), "xxxyz"[n % 5]) for n in range(12_000)], DOCS)
-    weights = frame(spark, [("x", 0.5), ("y", 1.0), ("x", 0.5), ("z", None), ("absent", 9.0)], "source string, weight double")
+    weights = frame(
+        spark, [("x", 0.5), ("y", 1.0), ("x", 0.5), ("z", None), ("absent", 9.0)], "source string, weight double"
+    )
     mix, budgets = SourceMix(docs, seed=7), (0.1, 0.37, 1.0)
     found = mix.taken(mix.plan(weights, budgets)).selectExpr("*", "shiftrightunsigned(xxhash64(7L, doc_id), 4) AS draw")
     rows = found.orderBy("draw", "budget").collect()

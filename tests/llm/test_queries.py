@@ -96,7 +96,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir, tmp_path):
 @pytest.mark.parametrize("n_rows", [0, 7])
 def test_the_stages_take_odd_rows_and_none(spark, sample_dir, tmp_path, n_rows):
     rows = [(1, "the same text", "en", None, None)] * 2 + [(None, "other text", None, None, 1)]
-    rows += [(2, None, "en", "a", 0), (3, "", None, "a", 0), (4, "12", "de", "b", 2), (5, "The same text", "en", None, 9)]
+    rows += [
+        (2, None, "en", "a", 0), (3, "", None, "a", 0), (4, "12", "de", "b", 2), (5, "The same text", "en", None, 9)
+    ]
     docs = frame(spark, rows[:n_rows], DOCUMENTS).selectExpr("*", "1 AS row", "2 AS score", "3 AS size", "4 AS n_hit")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     pq.write_table(pq.read_table(f"{sample_dir}/benchmark.parquet"), tmp_path / "benchmark.parquet")

@@ -59,7 +59,8 @@ def test_ids_that_only_the_last_two_predict_cost_little():
 def test_blocks_stand_alone_and_any_damage_is_noticed():
     packed = pack_block(Block(pa.array([5, None]), np.array([9, 2, 2], np.uint32), np.array([0, 2, 3])))
     for block in read_blocks(io.BytesIO(packed * 2)):
-        assert (block.doc_ids.to_pylist(), block.ids.tolist(), block.bounds.tolist()) == ([5, None], [9, 2, 2], [0, 2, 3])
+        assert block.doc_ids.to_pylist() == [5, None]
+        assert (block.ids.tolist(), block.bounds.tolist()) == ([9, 2, 2], [0, 2, 3])
     flipped = [packed[:at] + bytes([packed[at] ^ 1]) + packed[at + 1 :] for at in range(len(packed))]
     for damaged in (*flipped, packed[:-1], packed[:3]):
         with pytest.raises(DamagedBlock):

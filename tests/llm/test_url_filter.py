@@ -60,5 +60,5 @@ def test_without_rules_and_list_all_is_allowed(spark):
 
 def test_the_bloom_filter_passes_all_its_keys_and_few_others(spark):
     marked = BlockedBloomFilter.of(spark.range(20_000), "id").mark(spark.range(120_000), "id")
-    present, absent = marked.selectExpr("count_if(possible AND id < 20000)", "count_if(possible AND id >= 20000)").first()
+    present, absent = marked.where("possible").selectExpr("count_if(id < 20000)", "count_if(id >= 20000)").first()
     assert present == 20_000 and absent < 300

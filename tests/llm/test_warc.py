@@ -33,7 +33,9 @@ def test_pages_come_back_and_repeated_payloads_are_stored_once(request, session,
     responses = [(n, prose(chance, 100)) for n in range(100, 300)]
     responses += [(9, shared), (9, shared), (1, small), (2, small), (3, None), (4, ""), (None, "a"), (5, huge)]
     revisits = [(-7, shared), (8, shared), (8, shared), (None, shared)]
-    rows = [(page_id, None if page_id == 3 else "http://a.test/ü x\r\n", html) for page_id, html in responses + revisits]
+    rows = [
+        (page_id, None if page_id == 3 else "http://a.test/ü x\r\n", html) for page_id, html in responses + revisits
+    ]
     pages = frame(spark, rows, PAGES).selectExpr("*", "1 AS digest", "2 AS payload").coalesce(2)
     folder = str(tmp_path / "new archives")
     written = write_archives(pages, folder, archive_bytes=40_000).collect()
@@ -43,7 +45,8 @@ def test_pages_come_back_and_repeated_payloads_are_stored_once(request, session,
         return page_id, kind, refers_to, len(payload), hashlib.sha1(payload).hexdigest(), None if refers_to else payload
 
     records = read_archives(spark, folder)
-    assert tuples(records, "page_id", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload") == in_order(
+    columns = ("page_id", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload")
+    assert tuples(records, *columns) == in_order(
         [expected(*page, "response", None) for page in responses] + [expected(*page, "revisit", 9) for page in revisits]
     )
     found = records.drop("payload").collect()
