@@ -72,7 +72,7 @@ def lenient_timestamp(text: str) -> str:
         f"(1[0-2]|0?[0-9])/{short}/{long}{time}": (3, 1, 2),
         f"{short}/{short}/{long}{time}": (3, 2, 1),
     }
-    cases = (f"WHEN {matches(text, pattern)} THEN {_iso(text, pattern, *groups)}" for pattern, groups in layouts.items())
+    cases = (f"WHEN {matches(text, form)} THEN {_iso(text, form, *groups)}" for form, groups in layouts.items())
     return f"CASE WHEN contains({text}, '-') THEN {text} {' '.join(cases)} ELSE {text} END"
 
 

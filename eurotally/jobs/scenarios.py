@@ -46,7 +46,8 @@ def _run(name: str, reports: StatementReports, output_dir: str) -> DataFrame:
         for derivative in reports.rules.derivatives
         for side in ("profit_eur", "loss_eur")
     }
-    totals = summarize(reports.round_trip_totals(), ["statement_id"], *(f"{sums[column]} AS {column}" for column in sums))
+    measures = (f"{total} AS {column}" for column, total in sums.items())
+    totals = summarize(reports.round_trip_totals(), ["statement_id"], *measures)
     return forms.join(totals, "statement_id", "left").selectExpr(
         f"{literal(name)} AS scenario",
         "statement_id",

@@ -89,7 +89,7 @@ def write_tax_forms(
 def write_report(
     parsed: ParsedStatements, report: Callable[[StatementReports], DataFrame], output_dir: str, name: str
 ) -> DataFrame:
-    """Store one report as table ``name`` and the lines that it lacks as ``<name>_rejected_lines``; return the report."""
+    """Store and return one report as table ``name``. The lines that it lacks go to ``<name>_rejected_lines``."""
     output, reports = _Output(parsed.entries.sparkSession, output_dir), StatementReports(parsed.staged())
     rows, _ = side_by_side(
         output.spark,

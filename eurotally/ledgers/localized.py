@@ -94,7 +94,8 @@ def parse_localized(
     fields = layout.extract(_with_whole_codes(records.drop("english"), layout.columns.index("code")))
     named = fields.selectExpr("* EXCEPT (asset_category)", f"{_english_category(glossary)} AS asset_category")
     is_foreign = "NOT " + matches("line_text", rf"(?s)\W*{TRADES}.*")
-    return parse_fields(_in_plain_formats(named), rates, has_unknown_category=f"{is_foreign} AND NOT {HAS_KNOWN_CATEGORY}")
+    is_unknown = f"{is_foreign} AND NOT {HAS_KNOWN_CATEGORY}"
+    return parse_fields(_in_plain_formats(named), rates, has_unknown_category=is_unknown)
 
 
 def _translation(name: str, glossary: Mapping[str, Sequence[str]]) -> str:

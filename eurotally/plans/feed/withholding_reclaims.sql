@@ -1,7 +1,9 @@
 -- Tax withheld beyond the creditable share, per country.
 WITH sourced AS (
     SELECT e.* REPLACE (
-        if(regexp_matches(e.security_id, '^[A-Z][A-Z]'), e.security_id[:2], coalesce(issuer_country, 'unknown')) AS country)
+        if(regexp_matches(e.security_id, '^[A-Z][A-Z]'), e.security_id[:2], coalesce(issuer_country, 'unknown'))
+        AS country
+    )
     FROM cash_entries_in_eur e
     LEFT JOIN instruments i ON i.symbol = regexp_replace(e.symbol, 'n$', '')
 ), symbols AS (

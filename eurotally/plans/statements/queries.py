@@ -60,25 +60,25 @@ def rejected_lines(spark: SparkSession, data_dir: str, keep_in: str | None = Non
 
 
 def trade_report(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """Realized profit and loss by currency and asset, and by asset alone, with totals; stored beside its rejected lines."""
+    """Realized profit and loss by currency and asset, and by asset alone, with totals; rejected lines go beside it."""
     inputs = Inputs(spark, data_dir, keep_in)
     return write_report(inputs.parsed([TRADES]), StatementReports.profit_and_loss, inputs.output_dir, "trade_report")
 
 
 def dividend_report(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """Dividends and withholding tax by currency, asset and issuer country, with totals; stored beside its rejected lines."""
+    """Dividends and withholding tax by currency, asset and issuer country, with totals; rejected lines go beside it."""
     inputs = Inputs(spark, data_dir, keep_in)
     return write_report(inputs.parsed(PAYOUT_SECTIONS), StatementReports.payouts, inputs.output_dir, "dividend_report")
 
 
 def interest_report(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """Interest received and paid per currency, with totals; stored beside its rejected lines."""
+    """Interest received and paid per currency, with totals; rejected lines go beside it."""
     inputs = Inputs(spark, data_dir, keep_in)
     return write_report(inputs.parsed([INTEREST]), StatementReports.interest, inputs.output_dir, "interest_report")
 
 
 def round_trip_report(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """The EUR result of each futures, options and CFD round trip; stored beside its rejected lines."""
+    """The EUR result of each futures, options and CFD round trip; rejected lines go beside it."""
     inputs = Inputs(spark, data_dir, keep_in)
     return write_report(inputs.parsed([TRADES]), StatementReports.round_trips, inputs.output_dir, "round_trip_report")
 
@@ -89,7 +89,7 @@ def round_trip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fx_effect_report(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
-    """The currency effect on cost basis per asset and currency, with totals; stored beside its rejected lines."""
+    """The currency effect on cost basis per asset and currency, with totals; rejected lines go beside it."""
     inputs = Inputs(spark, data_dir, keep_in)
     return write_report(inputs.parsed([TRADES]), StatementReports.fx_effect, inputs.output_dir, "fx_effect_report")
 

@@ -61,7 +61,8 @@ def contracts_in_time_order(feeds: Sequence[DataFrame], statements: DataFrame, r
 
     categories = summarize(moves, ["account_id", "symbol"], "max(asset_category) AS asset_category")
     filled = moves.where("asset_category IS NULL").drop("asset_category").join(categories, ["account_id", "symbol"])
-    year_start, year_end = (f"try_make_timestamp_ntz(tax_year, {day})" for day in ("1, 1, 0, 0, 0", "12, 31, 23, 59, 59"))
+    year_start = "try_make_timestamp_ntz(tax_year, 1, 1, 0, 0, 0)"
+    year_end = "try_make_timestamp_ntz(tax_year, 12, 31, 23, 59, 59)"
     complete = stack_rows(moves.where("asset_category IS NOT NULL"), filled).selectExpr(
         "* EXCEPT (fee, trade_ts)",
         "coalesce(fee, 0) AS fee",

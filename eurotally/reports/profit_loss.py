@@ -76,7 +76,7 @@ def asset_class_labels(trades: TradeLedger) -> DataFrame:
 
 
 def category_remarks(trades: TradeLedger) -> DataFrame:
-    """Per statement and category with a hyphen: the untrimmed ``remark`` that its asset lacks, if any, and its result."""
+    """Per statement and category with a hyphen: any ``remark`` cut off its asset, untrimmed, and its result."""
     categories = trades.by_category("count(*) AS legs", "sum(pl_eur) AS pl_eur").where("contains(asset_category, '-')")
     remark = "if(asset = asset_category, NULL, substr(asset_category, length(asset) + 2)) AS remark"
     return summarize(

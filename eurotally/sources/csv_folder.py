@@ -38,7 +38,8 @@ class CsvFolder:
         try:
             columns = (rows[field.name].cast(field.dataType) for field in self._schema)
             rows.select(*columns).write.save(f"{draft.path}/rows", "csv", **_OPTIONS)
-            written = sorted(name for name in Folder(self._spark, f"{draft.path}/rows").names() if name.endswith(".csv"))
+            names = Folder(self._spark, f"{draft.path}/rows").names()
+            written = sorted(name for name in names if name.endswith(".csv"))
             parts = {f"part-{number:05d}.csv": name for number, name in enumerate(written)}
             for part, name in parts.items():
                 folder.rename(f"{draft.path.rpartition('/')[2]}/rows/{name}", part)

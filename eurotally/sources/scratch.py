@@ -19,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="eurotally-")
+        folder = ScratchFolder(spark, tempfile.gettempdir(), "eurotally").path
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder

@@ -158,7 +158,8 @@ def _dated(listed: DataFrame, scanned: DataFrame, folder: Folder) -> DataFrame:
     files = listed.join(scanned.select("file_name", "modified"), "file_name", "left")
     empty = files.where("modified IS NULL").drop("modified").mapInArrow(look_up, files.schema)
     uploaded_at = "timestampadd(MILLISECOND, modified, timestamp_ntz'1970-01-01') AS uploaded_at"
-    return files.where("modified IS NOT NULL").union(empty).selectExpr("file_id", "statement_id", "file_name", uploaded_at)
+    dated = files.where("modified IS NOT NULL").union(empty)
+    return dated.selectExpr("file_id", "statement_id", "file_name", uploaded_at)
 
 
 def _ids(file_name: str = _SCANNED_NAME) -> list[str]:

@@ -188,7 +188,7 @@ def _columns(state: Manifest) -> StructType:
 
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    return rows.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema))
+    return rows.selectExpr(*(f"CAST({one.name} AS {one.dataType.simpleString()}) AS {one.name}" for one in schema))
 
 
 def _partitions_of(keys: DataFrame | None, state: Manifest) -> list[int]:

@@ -27,13 +27,17 @@ def run(spark, tmp_path):
     def run_query(name, *options, **tables):
         for table in tables.keys() & {"trade_legs", "carryover_legs", "cash_entries"}:
             tables[table] = [row | {"line_no": line_no} for line_no, row in enumerate(tables[table], 1)]
-        return QUERIES[name](spark, write_tables(tmp_path, **{"fx_rates": RATES, "statements": YEARS} | tables), *options)
+        return QUERIES[name](
+            spark, write_tables(tmp_path, **{"fx_rates": RATES, "statements": YEARS} | tables), *options
+        )
 
     return run_query
 
 
 def exact(row):
-    return {name: Decimal(str(value)) if name in _AMOUNTS and value is not None else value for name, value in row.items()}
+    return {
+        name: Decimal(str(value)) if name in _AMOUNTS and value is not None else value for name, value in row.items()
+    }
 
 
 def leg(day, symbol, quantity, price, category="Stocks", **others):
@@ -56,7 +60,9 @@ def lines(texts):
 
 
 def upload(file_id, statement_id, text):
-    return {"file_id": file_id, "statement_id": statement_id, "uploaded_at": datetime(2021, 1, file_id), "file_text": text}
+    return {
+        "file_id": file_id, "statement_id": statement_id, "uploaded_at": datetime(2021, 1, file_id), "file_text": text
+    }
 
 
 def test_only_units_held_over_a_year_end_are_carried(run):
@@ -71,7 +77,9 @@ def test_only_units_held_over_a_year_end_are_carried(run):
     carried = run(
         "carried_derivative_gains",
         trade_legs=[*flat, *same_year, leg("2019-12-02", "PUT", -3, 2, "Options", fee=None)],
-        carryover_legs=[leg("2020-01-10", "PUT", 2, 0.5, "Options", fee=-4), leg("2020-02-03", "PUT", 1, None, "Options")],
+        carryover_legs=[
+            leg("2020-01-10", "PUT", 2, 0.5, "Options", fee=-4), leg("2020-02-03", "PUT", 1, None, "Options")
+        ],
         statements=[*YEARS, {"statement_id": 7, "account_id": 1, "tax_year": 2020}],
     )
     assert tuples(carried) == [(1, "options", "PUT", 2019, 2020, "EUR", 3, 1, 400, -104, 296)]
@@ -86,7 +94,9 @@ def test_small_excesses_add_up_and_every_reclaim_has_a_real_country_or_none(run)
         cash_entries=[*entries, entry("2020-01-02", "Withholding Tax", "H(FR1)", -1.5)],
         instruments=[{"symbol": "D", "issuer_country": "CH"}, {"symbol": "F", "issuer_country": "DE"}],
     )
-    assert tuples(reclaims, "country", "symbols", "reclaimable_eur") == [("CH", 1, 0.6), ("US", 3, 1.8), ("unknown", 1, 0.6)]
+    assert tuples(reclaims, "country", "symbols", "reclaimable_eur") == [
+        ("CH", 1, 0.6), ("US", 3, 1.8), ("unknown", 1, 0.6)
+    ]
 
 
 def test_fractional_contract_sizes_are_reported_as_they_are(run):
@@ -104,12 +114,18 @@ def test_the_form_leaves_out_futures_profit_cfds_and_domestic_dividends(run):
 
 
 def test_tax_is_due_after_both_loss_pots_the_allowance_and_the_credit(run):
-    legs = [leg("2018-05-02", "A", -1, 1, realized_pl=-1000), leg("2018-05-02", "F", -1, 1, "Futures", realized_pl=-300)]
+    legs = [
+        leg("2018-05-02", "A", -1, 1, realized_pl=-1000), leg("2018-05-02", "F", -1, 1, "Futures", realized_pl=-300)
+    ]
     entries = [entry("2019-05-02", "Dividends", "A(US1)", 1000), entry("2019-05-02", "Withholding Tax", "A(US1)", -300)]
     entries += [entry("2019-06-03", "Interest", "", 101), entry("2019-06-03", "Interest", "", -50)]
-    found = run("flat_tax_estimate", trade_legs=[*legs, leg("2019-05-02", "A", -1, 1, realized_pl=3000)], cash_entries=entries)
+    found = run(
+        "flat_tax_estimate", trade_legs=[*legs, leg("2019-05-02", "A", -1, 1, realized_pl=3000)], cash_entries=entries
+    )
     # 3,000 - 1,000 + 1,101 - 300 - 801 leaves 2,000. Of the tax of 500, 15% of the dividend is already paid.
-    assert tuples(found) == [(1, 2018, -1000, -300, -1000, -300, 0, 0, 0, 0), (1, 2019, 3000, 1101, 0, 0, 2000, 150, 350, 19.25)]
+    assert tuples(found) == [
+        (1, 2018, -1000, -300, -1000, -300, 0, 0, 0, 0), (1, 2019, 3000, 1101, 0, 0, 2000, 150, 350, 19.25)
+    ]
 
 
 def test_tax_belongs_to_the_latest_payment_and_is_credited_up_to_its_limit(run):
@@ -149,7 +165,8 @@ def test_foreign_cash_goes_out_in_the_order_it_came_in(run):
 
 def test_filing_gaps(run):
     years = [2016, 2019, 2019, 2020, None]
-    found = run("account_filing_gaps", statements=[{"statement_id": n, "account_id": 1, "tax_year": y} for n, y in enumerate(years)])
+    statements = [{"statement_id": n, "account_id": 1, "tax_year": year} for n, year in enumerate(years)]
+    found = run("account_filing_gaps", statements=statements)
     assert tuples(found) == [(1, "missing", 2017, 2018, 0), (1, "repeated", 2019, 2019, 2)]
 
 
@@ -162,10 +179,16 @@ def test_forms_add_up_under_the_top_account(run):
     found = run(
         "consolidated_tax_form",
         statement_lines=lines(dict.fromkeys([1, 2, 3], STATEMENT)),
-        statements=[{"statement_id": n, "account_id": account, "tax_year": 2020} for n, account in ((1, 5), (2, 7), (3, 9))],
-        accounts=[{"account_id": own, "parent_account_id": parent} for own, parent in ((5, None), (6, 5), (7, 6), (9, 99))],
+        statements=[
+            {"statement_id": n, "account_id": account, "tax_year": 2020} for n, account in ((1, 5), (2, 7), (3, 9))
+        ],
+        accounts=[
+            {"account_id": own, "parent_account_id": parent} for own, parent in ((5, None), (6, 5), (7, 6), (9, 99))
+        ],
     )
-    assert tuples(found) == [(root, 2020, name, n * value, n, n) for root, n in ((5, 2), (9, 1)) for name, value in FORM.items()]
+    assert tuples(found) == [
+        (root, 2020, name, n * value, n, n) for root, n in ((5, 2), (9, 1)) for name, value in FORM.items()
+    ]
 
 
 def test_a_restatement_shows_each_line_before_and_after(run):
@@ -186,7 +209,9 @@ def test_a_restatement_shows_each_line_before_and_after(run):
 
 
 def test_printed_cash_totals(run):
-    found = run("cash_total_reconciliation", statement_lines=lines({1: STATEMENT.replace("Total,,,-7.5", "Total,,,-7.52")}))
+    found = run(
+        "cash_total_reconciliation", statement_lines=lines({1: STATEMENT.replace("Total,,,-7.5", "Total,,,-7.52")})
+    )
     assert tuples(found) == [
         (1, 31, "Dividends", 3, 86, 86, True),
         (1, 34, "Withholding Tax", 1, Decimal("-7.52"), Decimal("-7.5"), False),
@@ -205,14 +230,24 @@ def test_a_byte_order_mark_before_a_later_header_is_no_reason_to_refuse(run):
 
 @pytest.mark.parametrize(
     ("name", "line_no"),
-    [("trade_report", 4), ("round_trip_report", 4), ("fx_effect_report", 4), ("dividend_report", 28), ("interest_report", 38)],
+    [
+        ("trade_report", 4),
+        ("round_trip_report", 4),
+        ("fx_effect_report", 4),
+        ("dividend_report", 28),
+        ("interest_report", 38),
+    ],
 )
 def test_each_report_is_stored_beside_the_lines_that_it_lacks(run, spark, tmp_path, name, line_no):
     # Corrupted on purpose: one line of each section has a currency without rates.
-    damaged = [line.replace("EUR", "XXX") if n in (4, 28, 38) else line for n, line in enumerate(STATEMENT.splitlines(), 1)]
+    damaged = [
+        line.replace("EUR", "XXX") if n in (4, 28, 38) else line for n, line in enumerate(STATEMENT.splitlines(), 1)
+    ]
     report = run(name, f"{tmp_path}/kept", statement_lines=lines({1: "\n".join(damaged)}))
     assert tuples(Table(spark, f"{tmp_path}/kept/{name}").read()) == tuples(report) != []
-    assert tuples(Table(spark, f"{tmp_path}/kept/{name}_rejected_lines").read(), "line_no", "reason") == [(line_no, "rate")]
+    assert tuples(Table(spark, f"{tmp_path}/kept/{name}_rejected_lines").read(), "line_no", "reason") == [
+        (line_no, "rate")
+    ]
 
 
 def test_remarks_are_split_off_only_where_the_ledger_splits_them(run):
@@ -238,7 +273,10 @@ def test_no_derivative_leg_is_in_two_parts_of_the_income(run):
         ("CFDs", -1, None, -90, 10),
         ("Stocks", -1, "O", -90, 1000),
     ]
-    legs = [leg("2020-01-07", "X", n, 1, kind, code=code, basis=basis, realized_pl=pl, currency="USD") for kind, n, code, basis, pl in cases]
+    legs = [
+        leg("2020-01-07", "X", quantity, 1, category, code=code, basis=basis, realized_pl=result, currency="USD")
+        for category, quantity, code, basis, result in cases
+    ]
     assert tuples(run("derivative_income_split", trade_legs=legs)) == [(2020, 100, -25, 8, -20, -5, 1)]
 
 
@@ -295,6 +333,7 @@ def test_a_second_reading_makes_a_statement_whole_only_if_every_line_passes(run,
     def stored(name, *columns):
         return tuples(Table(spark, f"{tmp_path}/kept/{name}").read(), *columns)
 
-    assert stored("lines/recovered_lines", "line_text") == sorted((line,) for line in set(text.split("\n")) - set(STATEMENT.split("\n")))
+    changed = set(text.splitlines()) - set(STATEMENT.splitlines())
+    assert stored("lines/recovered_lines", "line_text") == [(line,) for line in sorted(changed)]
     assert (stored("lines/tax_form", "name", "value"), stored("upload/tax_form")) == (list(FORM.items()), [])
     assert (stored("lines/rejected_lines"), stored("upload/rejected_lines", "reason")) == ([], [("date",)])

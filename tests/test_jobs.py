@@ -95,7 +95,9 @@ def test_the_command_line_does_not_resume_a_run_whose_switch_has_changed(spark,
 
 def test_a_german_statement_runs_with_the_caller_s_multiplier_and_an_unknown_category_is_refused(spark, tmp_path):
     (tmp_path / "rates.csv").write_text("Date,USD\n2020-01-02,1.25\n2020-01-07,2\n")
-    source = statement_folder(tmp_path / "in", {1: GERMAN, 2: GERMAN.replace("Aktien - verliehen", "Anteile - verliehen")})
+    source = statement_folder(
+        tmp_path / "in", {1: GERMAN, 2: GERMAN.replace("Aktien - verliehen", "Anteile - verliehen")}
+    )
     folders = [f"--input={source}", f"--rates={tmp_path}/rates.csv", f"--output={tmp_path}/out"]
     main(["tax-run", *folders, "--formats=localized", "--options-multiplier=10"], spark)
 
@@ -239,10 +241,13 @@ def test_corrections_survive_stops_replays_and_any_order(spark, awkward, tmp_pat
 
 
 def test_a_delivery_with_the_id_range_and_size_of_an_earlier_one_is_applied(spark, tmp_path):
-    store, ledger, sent = StatementStore(spark, str(tmp_path)), CorrectedLedger(spark, str(tmp_path)), datetime(2021, 1, 1)
+    store, ledger = StatementStore(spark, str(tmp_path)), CorrectedLedger(spark, str(tmp_path))
+    sent = datetime(2021, 1, 1)
     for ids in ([1, 2, 9], [1, 5, 9]):
         files = [{"file_id": n, "statement_id": n, "uploaded_at": sent, "file_text": "line"} for n in ids]
-        changes = [{"correction_id": n, "statement_id": n, "line_no": 1, "change_type": "add", "issued_at": sent} for n in ids]
+        changes = [
+            {"correction_id": n, "statement_id": n, "line_no": 1, "change_type": "add", "issued_at": sent} for n in ids
+        ]
         store.apply_in_batches(spark.createDataFrame(arrow_table("statement_files", files)), 1)
         ledger.merge(spark.createDataFrame(arrow_table("trade_corrections", changes)), 1)
     assert tuples(store.lines(), "file_id") == tuples(ledger.legs(), "correction_id") == [(1,), (2,), (5,), (9,)]

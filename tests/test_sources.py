@@ -156,7 +156,9 @@ def test_a_compressed_file_has_the_lines_of_a_plain_one_at_any_size(spark, tmp_p
     text = STATEMENT.replace("\n", "\r\n").encode()
     (tmp_path / "statement-1-upload-1.csv.gz").write_bytes(gzip.compress(text))
     lines = StatementFolder(spark, str(tmp_path), whole_file_bytes).latest_lines()
-    assert tuples(lines, "statement_id", "line_no", "line_text") == [(1, *line) for line in enumerate(STATEMENT.splitlines(), 1)]
+    assert tuples(lines, "statement_id", "line_no", "line_text") == [
+        (1, *line) for line in enumerate(STATEMENT.splitlines(), 1)
+    ]
 
 
 def test_files_that_the_register_does_not_list_count_too(spark, tmp_path):
@@ -164,7 +166,9 @@ def test_files_that_the_register_does_not_list_count_too(spark, tmp_path):
     folder = write_statement_folder(spark.createDataFrame(arrow_table("statement_files", rows)), str(tmp_path))
     (tmp_path / "statement-2-upload-5.csv").touch()
     (tmp_path / "statement-3-upload-6.csv").write_text("new")
-    assert tuples(StatementFolder(spark, folder).latest_lines(), "statement_id", "line_text") == [(1, "old"), (3, "new")]
+    assert tuples(StatementFolder(spark, folder).latest_lines(), "statement_id", "line_text") == [
+        (1, "old"), (3, "new")
+    ]
 
 
 def test_conflicting_rates_are_refused(spark, tmp_path):
