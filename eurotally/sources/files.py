@@ -57,13 +57,15 @@ class Folder:
     def rename(self, name: str, new_name: str) -> None:
         """Rename a file. One that already has the new name gets this one's content in a single step."""
         source, target = self._child(name), self._child(new_name)
-        if not self._file_system.mkdirs(target.getParent()) or not self._file_system.rename(source, target):
+        if self.has(new_name):
             hadoop = self._spark._jvm.org.apache.hadoop.fs
             choice = getattr(hadoop, "Options$Rename")
             options = self._spark.sparkContext._gateway.new_array(choice, 1)
             options[0] = choice.OVERWRITE
             context = hadoop.FileContext.getFileContext(self._file_system.getUri(), self._file_system.getConf())
             context.rename(source, target, options)
+        elif not (self._file_system.mkdirs(target.getParent()) and self._file_system.rename(source, target)):
+            raise OSError(f"Cannot rename {name} to {new_name} in {self.uri()}.")
 
     def _child(self, name: str):
         return self._path.suffix(f"/{name}")
@@ -87,9 +89,9 @@ class ScratchFolder(Folder):
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``uri`` of every file that Spark has listed for ``scan``, with the empty ones, which the scan skips.
 
-    The list stays in the JVM. ``inputFiles`` would fetch it by one call per file.
+    The list goes from the JVM straight to the executors. ``inputFiles`` would fetch it by one call per file.
     """
     spark = scan.sparkSession
     uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     strings = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(strings.toDF(), spark).toDF("uri")
+    return DataFrame(strings.toDF(), spark).toDF("uri").repartition("uri")
