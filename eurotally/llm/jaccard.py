@@ -1,9 +1,10 @@
 """An exact Jaccard join of documents on word shingles, by prefix trees, and the groups that it links.
 
-Two similar sets share a token among the rarest of each. Every such token belongs to one *cell*,
-named after the smallest set that has it there, and each set takes a seat in the cells of its rarest
-tokens. Near copies have nearly the same holders for all their tokens, so they meet in few cells.
-A cell is cut into *tiles* of bounded size, and each tile is one prefix-tree join in one task.
+Two similar sets share a token among the rarest of each, its *prefix*, and for the smaller set even
+among the still fewer of its *core*. Every such token belongs to one *cell*, named after the first
+set that has it in its prefix, and each set takes a seat in the cells of its prefix. Near copies have
+nearly the same holders for all their tokens, so they meet in few cells. A cell is cut into *tiles*
+of bounded size, and each tile is one prefix-tree join in one task.
 """
 
 from __future__ import annotations
@@ -57,25 +58,26 @@ class JaccardJoin:
             lambda: stage(members, "members"),
             lambda: stage(_with_prefix(sets, percent).where("prefix > 0"), "sets"),
         )
-        self._seats = stage(_seats(self._sets, tile_sets), "seats")
+        self._seats = stage(_seats(self._sets, percent, tile_sets), "seats")
 
     def components(self) -> DataFrame:
         """``doc_id, n_shingles, component_id`` per row: the smallest id that links lead to, its own included.
 
         Pairs that are already connected are not compared, so a huge group of near copies costs
         about as much as its members. First each cell is linked within chunks. Then, where a cell has
-        several chunks, only the sets outside its largest group are compared with all the rest.
+        several chunks, the sets outside its largest group, or its core sets if those are fewer, are
+        compared with all the rest.
         """
         roots = connect(self._spanning_links(self._chunks()).unionByName(self._links_by_id()))
         crowded = self._seats.where(f"cell_room > {self._tile_sets}")
         if not crowded.isEmpty():
-            seats = _mark_outsiders(relabel(crowded.withColumn("label", F.col("set_id")), roots, "label"))
+            seats = _choose_indexed(relabel(crowded.withColumn("label", F.col("set_id")), roots, "label"))
             roots = connect(self._spanning_links(self._grid(seats)), roots)
         return relabel(self.members, roots, "set_id").withColumnRenamed("set_id", "component_id")
 
     def pairs(self) -> DataFrame:
         """Every link between different sets: ``set_id < other_id, n_shared, similarity``. See ``members``."""
-        seats = self._seats.selectExpr("*", "set_id AS label", "true AS indexed", "cell_room AS indexed_room")
+        seats = self._seats.selectExpr("*", "set_id AS label", "is_core AS indexed", "core_room AS indexed_room")
         percent = self._percent
         schema = "set_id bigint, other_id bigint, n_shared bigint, similarity double"
         return self._each_tile(self._grid(seats), lambda tile: _pairs_in(tile, percent), schema).distinct()
@@ -85,7 +87,7 @@ class JaccardJoin:
         is_crowded = f"cell_room > {self._tile_sets}"
         cuts = self._seats.selectExpr("*", f"explode(sequence(0, int({is_crowded}))) AS tile_row")
         chunk = f"pmod(hash(set_id, cell, tile_row), {self._n_chunks('cell_room')}) AS tile_column"
-        roles = ("true AS indexed", "true AS probes")
+        roles = ("is_core AS indexed", "true AS probes")
         return cuts.selectExpr("cell", "tile_row", chunk, "set_id", "set_id AS label", *roles)
 
     def _grid(self, seats: DataFrame) -> DataFrame:
@@ -134,40 +136,66 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
 
 
 def _with_prefix(sets: DataFrame, percent: int) -> DataFrame:
-    """Add ``prefix``, the number of leading tokens from which enough weight is left for a link."""
-    return sets.selectExpr(
+    """Add the ``shared`` weight of all tokens, and from how many leading tokens on enough is left for a link.
+
+    ``prefix`` counts those for a link with any set, and ``core`` for one with a set at least as large.
+    """
+    measured = sets.selectExpr(
         "*",
         f"""aggregate(
             reverse(tokens),
-            named_struct('weight', 0L, 'prefix', 0),
+            named_struct('shared', 0L, 'prefix', 0, 'core', 0),
             (rest, one) -> named_struct(
-                'weight', rest.weight + one.weight,
-                'prefix', rest.prefix + int(100 * (rest.weight + one.weight) >= {percent} * n_shingles))
-        ).prefix AS prefix""",
+                'shared', rest.shared + one.weight,
+                'prefix', rest.prefix + int(100 * (rest.shared + one.weight) >= {percent} * n_shingles),
+                'core', rest.core + int({100 + percent} * (rest.shared + one.weight) >= {2 * percent} * n_shingles))
+        ) AS measures""",
     )
+    return measured.selectExpr(*sets.columns, "inline(array(measures))")
+
 
+def _seats(sets: DataFrame, percent: int, tile_sets: int) -> DataFrame:
+    """``cell, set_id, room, is_core`` wherever a set could find a link, and each cell's ``cell_room, core_room``.
+
+    A set stays away from a token if all that it shares would not do even for the smallest holder.
+    So texts that have only a long notice in common never meet.
+    """
+    rarest = sets.selectExpr(
+        "set_id",
+        "n_shingles",
+        "shared",
+        "core",
+        f"1 + least(size(tokens) DIV {_TOKENS_PER_ROOM}, {tile_sets // 8}) AS room",
+        "posexplode(slice(tokens.token, 1, prefix)) AS (place, token)",
+    )
+    tokens = summarize(rarest, ["token"], "min(set_id) AS cell", "min(n_shingles) AS smallest", "count(*) AS holders")
+    hopeful = salted_join(rarest, tokens.where("holders > 1"), ["token"], "holders").where(
+        f"{100 + percent} * shared >= {percent} * (n_shingles + smallest)"
+    )
+    seats = stage(summarize(hopeful, ["cell", "set_id", "room"], "bool_or(place < core) AS is_core"), "seats")
+    cells = summarize(seats, ["cell"], "sum(room) AS cell_room", "sum(if(is_core, room, 0)) AS core_room")
+    return salted_join(seats, cells.where("core_room > 0"), ["cell"], "cell_room")
 
-def _seats(sets: DataFrame, tile_sets: int) -> DataFrame:
-    """``cell, set_id, room`` for each cell in which a set has company, and the ``cell_room`` of all its sets."""
-    room = f"1 + least(size(tokens) DIV {_TOKENS_PER_ROOM}, {tile_sets // 8}) AS room"
-    rarest = sets.selectExpr("set_id", room, "explode(slice(tokens.token, 1, prefix)) AS token")
-    cells = summarize(rarest, ["token"], "min(set_id) AS cell", "count(*) AS holders").where("holders > 1")
-    seats = stage(salted_join(rarest, cells, ["token"], "holders").select("cell", "set_id", "room").distinct(), "seats")
-    return salted_join(seats, summarize(seats, ["cell"], "sum(room) AS cell_room"), ["cell"], "cell_room")
 
+def _choose_indexed(seats: DataFrame) -> DataFrame:
+    """Mark the seats to be ``indexed``, and drop the cells that are one group already.
 
-def _mark_outsiders(seats: DataFrame) -> DataFrame:
-    """Mark as ``indexed`` the seats outside their cell's largest group, and drop the cells that have none."""
-    seats = stage(seats.drop("cell_room"), "seats")
+    Every missing link has an end outside its cell's largest group, and also an end that is a core
+    seat. Either kind will do, so each cell takes the rarer.
+    """
+    seats = stage(seats, "seats")
     cells = summarize(
         summarize(seats, ["cell", "label"], "sum(room) AS room"),
         ["cell"],
         "max(struct(room, label)).label AS largest",
-        "sum(room) AS cell_room",
-        "sum(room) - max(room) AS indexed_room",
+        "sum(room) AS all_room",
+        "sum(room) - max(room) AS outside_room",
+    )
+    return salted_join(seats, stage(cells.where("outside_room > 0"), "cells"), ["cell"], "all_room").selectExpr(
+        "*",
+        "if(core_room < outside_room, is_core, label != largest) AS indexed",
+        "least(core_room, outside_room) AS indexed_room",
     )
-    undecided = salted_join(seats, stage(cells.where("indexed_room > 0"), "cells"), ["cell"], "cell_room")
-    return undecided.withColumn("indexed", F.expr("label != largest"))
 
 
 def _open_tile(tile: pa.Table) -> tuple[WeightedSets, np.ndarray, np.ndarray]:
@@ -200,5 +228,6 @@ def _pairs_in(tile: pa.Table, percent: int) -> pa.Table:
     one, other, shared = np.concatenate([np.empty((3, 0), np.int64), *found], axis=1)
     ids = tile["set_id"].to_numpy()
     similarity = shared / (sets.sizes[one] + sets.sizes[other] - shared)
-    pairs = pa.table({"set_id": ids[one], "other_id": ids[other], "n_shared": shared, "similarity": similarity})
-    return pairs.filter(pa.array(ids[one] < ids[other]))
+    lower, higher = np.sort([ids[one], ids[other]], axis=0)
+    pairs = pa.table({"set_id": lower, "other_id": higher, "n_shared": shared, "similarity": similarity})
+    return pairs.filter(pa.array(lower < higher))

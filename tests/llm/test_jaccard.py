@@ -66,6 +66,14 @@ def test_tiny_tiles_and_salted_joins_lose_no_link(strained_spark, corpus):
     assert (tuples(join.components()), tuples(join.pairs())) == brute_force(corpus)
 
 
+def test_texts_that_share_only_a_notice_link_through_the_bare_notice_or_not_at_all(spark):
+    chance = random.Random(4)
+    bare, never_bare = prose(chance, 64), prose(chance, 64)
+    texts = [f"{notice} {prose(chance, 15, 'bb')}" for notice in (bare, never_bare) for _ in range(40)]
+    found = JaccardJoin(frame(spark, enumerate([*texts, bare]), DOCS), tile_sets=5).components()
+    assert [component_id for *_, component_id in tuples(found)] == [0] * 40 + list(range(40, 80)) + [0]
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(random.Random(2), 80)
     rows = [(5, text, "a", 1), (3, text + " end", "b", 2), (3, text + " end", "b", 2), (None, text, "c", 3)]
