@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from eurotally.llm.frames import disclose, enclose, salted_join
+from eurotally.llm.frames import disclose, enclose, salted_join, use_small_batches
 from eurotally.llm.words import Texts, Words, ascii_lower, bounds_of, find_words, slices, utf8
 from eurotally.operators.grouping import stack_rows, summarize
 from eurotally.sources.scratch import stage
@@ -60,6 +60,7 @@ def find_contamination(
         automaton_bytes: The item text that goes into one automaton, which takes up to 200 times
             that in each worker. A larger benchmark is scanned in parts, with the same result.
     """
+    use_small_batches(docs.sparkSession)
     matchers = _matchers(items, item_columns, window, automaton_bytes)
     matcher, earlier = next(matchers), []
     for following in matchers:

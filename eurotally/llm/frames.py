@@ -1,16 +1,27 @@
-"""DataFrame steps that several operators share: joins on hot keys, and carrying a caller's columns along."""
+"""DataFrame steps that several operators share: small batches, joins on hot keys, carrying a caller's columns."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eurotally.llm.words import SLICE_BYTES
 from eurotally.operators.lookup import fits_broadcast
 from eurotally.operators.ordered import max_group_rows
 
 _MAX_HOT_KEYS = 4096
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python one slice of text at a time, unless it has chosen a batch size of its own.
+
+    A batch is held several times over outside the heap, and Spark's default is 32 times as large.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
 
 
 def salted_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], counted: str, how: str = "inner") -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eurotally.llm.frames import disclose, enclose
+from eurotally.llm.frames import disclose, enclose, use_small_batches
 from eurotally.llm.scripts import SCRIPTS, LetterWords, letter_words
 from eurotally.llm.viterbi import best_labels
 from eurotally.llm.words import SLICE_BYTES, bounds_of, list_array, owners_of, ranges, slices
@@ -55,6 +55,7 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = 4000) -> L
     A language with more than ``texts_per_language`` different texts is represented by about that
     many, whole, chosen by their hashes. The model takes 1 MiB per language, of which there may be 256.
     """
+    use_small_batches(labelled.sparkSession)
     rows = labelled.selectExpr("CAST(lang AS string) AS lang", "CAST(text AS string) AS text").dropna()
     sizes = summarize(rows, ["lang"], "approx_count_distinct(text, 0.02) AS n").take(_MAX_LANGUAGES + 1)
     if len(sizes) > _MAX_LANGUAGES:
@@ -99,8 +100,9 @@ def keep_identified(
 
 
 def _prediction(docs: DataFrame, model: LanguageModel, switch_penalty: float) -> Column:
+    use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
-    slice_bytes = SLICE_BYTES * 16 // max(len(model.languages), 8)
+    slice_bytes = SLICE_BYTES * 8 // max(len(model.languages), 16)
 
     def predict(texts: pa.Array) -> pa.Array:
         known = LanguageModel(*shared.value)

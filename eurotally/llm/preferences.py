@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eurotally.llm.frames import disclose, enclose, salted_join
+from eurotally.llm.frames import disclose, enclose, salted_join, use_small_batches
 from eurotally.llm.tokenizing import BatchTokenizer, share_vocabulary, worker_tokenizer
 from eurotally.llm.words import bounds_of, list_array, slices
 from eurotally.operators.grouping import summarize
@@ -106,6 +106,7 @@ def tokenize_preferences(formatted: DataFrame, vocabulary_path: str | None = Non
     ``_loss`` says of each id whether it is trained on. Segments are tokenized apart, so no token
     straddles the edge of a mask, and both sides continue the same prompt ids.
     """
+    use_small_batches(formatted.sparkSession)
     vocabulary = share_vocabulary(formatted.sparkSession, vocabulary_path)
     names = ("prompt", *SIDES)
 

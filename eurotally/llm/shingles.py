@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eurotally.llm.bloom import BlockedBloomFilter
-from eurotally.llm.frames import salted_join
+from eurotally.llm.frames import salted_join, use_small_batches
 from eurotally.llm.words import (
     ascii_lower,
     binary_array,
@@ -38,7 +38,7 @@ from eurotally.session import shuffle_partitions
 from eurotally.sources.scratch import stage
 
 # The shingles of this much text are counted together in one task's memory.
-_TEXT_BYTES_PER_BUCKET = 12 * 2**20
+_TEXT_BYTES_PER_BUCKET = 10 * 2**20
 
 
 class ShingleSets(NamedTuple):
@@ -56,6 +56,7 @@ class ShingleSets(NamedTuple):
 
 def shingle_sets(docs: DataFrame, width: int) -> ShingleSets:
     """The sets of ``width`` consecutive words in the ``text`` of ``docs``."""
+    use_small_batches(docs.sparkSession)
     tokens = stage(_shared_tokens(docs, width), "tokens")
     hashed = docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text").mapInArrow(
         partial(_list_shingles, width=width), "doc_id bigint, digest binary, n_shingles bigint, shingles array<bigint>"

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
+from eurotally.llm.frames import use_small_batches
 from eurotally.llm.shards import new_folder, open_shard, publishing, shard_path
 from eurotally.llm.token_format import Block, DamagedBlock, pack_block, read_blocks
 from eurotally.llm.tokenizing import share_vocabulary, worker_tokenizer
@@ -28,7 +29,7 @@ def write_token_files(
     folder: str,
     end_id: int,
     vocabulary_path: str | None = None,
-    block_ids: int = 2**21,
+    block_ids: int = 2**20,
     blocks_per_file: int = 128,
 ) -> None:
     """Tokenize each whole ``text``, append ``end_id``, and store the ids in ascending order of ``doc_id``.
@@ -44,6 +45,7 @@ def write_token_files(
         block_ids: About how many ids are coded before the model starts afresh.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     write = partial(
         _write_range,
         folder=new_folder(spark, folder),

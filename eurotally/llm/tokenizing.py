@@ -6,7 +6,7 @@ import codecs
 import json
 import os
 import re
-from itertools import chain, repeat
+from itertools import chain
 from operator import attrgetter
 from pathlib import Path
 
@@ -17,13 +17,13 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from eurotally.llm.words import Texts, binary_array, bounds_of, decoded, utf8
+from eurotally.llm.words import Texts, binary_array, bounds_of, decoded, ranges, utf8
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# A worker starts afresh once the pieces that it remembers take about this much memory.
-_MAX_REMEMBERED_BYTES = 192 * 2**20
-_BYTES_PER_PIECE = 130
+# A worker starts afresh once the pieces that it remembers take this much memory.
+_MAX_REMEMBERED_BYTES = 64 * 2**20
+_TABLE_BITS = 23
 _PIECES_AT_ONCE = 256
 _PLAIN_WORD = "^ ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u027f\u0400-\u047f]+$"
 # A byte-level model sees a visible Latin-1 byte as itself, and the other bytes as the characters from U+0100 on.
@@ -71,48 +71,38 @@ class BatchTokenizer:
         cuts = _word_ends(data)
         pieces = binary_array(data.units, cuts).dictionary_encode()
         slots = self._slots_of(pieces.dictionary)
-        known = binary_array(self._ids, self._bounds[: len(self._slots) + 1])
-        packed = utf8(known.take(slots).take(pieces.indices))
+        packed = utf8(self._ids.values().take(slots).take(pieces.indices))
         return packed.units.view(np.uint32), packed.bounds[np.searchsorted(cuts, data.bounds)] // 4
 
     def _forget(self) -> None:
-        self._slots: dict[bytes, int] = {}
-        # The ids of all slots are kept as bytes, so that Arrow can gather a piece's in one move.
-        self._ids, self._bounds, self._bytes = np.empty(0, np.uint8), np.zeros(1, np.int64), 0
+        """Slot ``i`` is a piece and its ids. The table has the slot of the last piece with each hash."""
+        self._table = np.zeros(2**_TABLE_BITS, np.int32)
+        self._pieces, self._ids = _Shelf(), _Shelf()
 
     def _slots_of(self, distinct: pa.Array) -> np.ndarray:
-        """Where the ids of each piece are kept, after encoding the pieces not met before."""
-        if self._bytes > _MAX_REMEMBERED_BYTES:
+        """The slot of each piece, after encoding those that the table doesn't lead to."""
+        if self._pieces.n_bytes() + self._ids.n_bytes() > _MAX_REMEMBERED_BYTES:
             self._forget()
-        pieces = distinct.to_numpy(zero_copy_only=False)
-        slots = np.fromiter(map(self._slots.get, pieces, repeat(-1)), np.int64, len(pieces))
-        new = np.flatnonzero(slots < 0)
+        places = _table_places(utf8(distinct))
+        slots = self._table.take(places)
+        new = np.flatnonzero(pc.not_equal(self._pieces.values().take(slots), distinct))
         fresh = distinct.take(new)
         plain = pc.match_substring_regex(fresh.view(pa.large_string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        for some, encoded in (
-            (new[plain], self._encode_words(pieces[new[plain]])),
-            (new[~plain], self._encode_texts(fresh.filter(~plain))),
-        ):
-            slots[some] = self._remember(pieces[some], *encoded)
-        self._bytes += fresh.nbytes
+        for chosen, encode in ((plain, self._encode_words), (~plain, self._encode_texts)):
+            pieces = fresh.filter(chosen)
+            self._ids.extend(*encode(pieces))
+            slots[new[chosen]] = self._pieces.extend(*utf8(pieces))
+        self._table[places[new]] = slots[new]
         return slots
 
-    def _remember(self, pieces: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        first = len(self._slots)
-        self._slots.update(zip(pieces, range(first, first + len(pieces))))
-        self._ids = _put(self._ids, self._bounds[first], ids.view(np.uint8))
-        self._bounds = _put(self._bounds, first, self._bounds[first] + bounds * ids.itemsize)
-        self._bytes += _BYTES_PER_PIECE * len(pieces) + ids.nbytes
-        return first + np.arange(len(pieces))
-
     def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(decoded(texts), add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
         return ids, bounds_of([len(encoding) for encoding in encodings])
 
-    def _encode_words(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_words(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Plain words need no splitting, so they go straight to the library's model, in the model's alphabet."""
-        ids, lengths = [], []
+        words, ids, lengths = pieces.to_numpy(zero_copy_only=False), [], []
         for first in range(0, len(words), _PIECES_AT_ONCE):
             spelled, _ = codecs.charmap_decode(b",".join(words[first : first + _PIECES_AT_ONCE]), "strict", _ALPHABET)
             tokens = list(map(self._model.tokenize, spelled.split(",")))
@@ -121,14 +111,45 @@ class BatchTokenizer:
         return np.array(ids, np.uint32), bounds_of(lengths)
 
 
+class _Shelf:
+    """A growing list of byte strings without a Python object for each. It starts with the empty one."""
+
+    def __init__(self) -> None:
+        self._bytes, self._bounds, self._count = np.empty(0, np.uint8), np.zeros(2, np.int64), 1
+
+    def extend(self, units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Append the bytes of each run of ``units``, and return their numbers."""
+        first, used = self._count, self._bounds[self._count]
+        self._bytes = _put(self._bytes, used, units.view(np.uint8))
+        self._bounds = _put(self._bounds, first, used + bounds * units.itemsize)
+        self._count += len(bounds) - 1
+        return np.arange(first, self._count)
+
+    def values(self) -> pa.Array:
+        return binary_array(self._bytes, self._bounds[: self._count + 1])
+
+    def n_bytes(self) -> int:
+        return self._bounds[self._count] + self._bounds.itemsize * self._count
+
+
 def _put(array: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
     """``array`` with ``values`` from ``start`` on, made twice as long as needed if they don't fit."""
     end = start + len(values)
-    array = array if end <= len(array) else np.pad(array, (0, 2 * end - len(array)))
+    if end > len(array):
+        array, earlier = np.empty(2 * end, array.dtype), array[:start]
+        array[:start] = earlier
     array[start:end] = values
     return array
 
 
+def _table_places(pieces: Texts) -> np.ndarray:
+    """A hash of each of the non-empty ``pieces``: its bytes times a fixed random number per position."""
+    lengths = np.diff(pieces.bounds)
+    factors = np.random.default_rng(0).integers(2**32, size=64, dtype=np.uint32)
+    terms = factors.take(ranges(np.zeros_like(lengths), lengths) & len(factors) - 1) * pieces.units
+    return np.add.reduceat(terms, pieces.bounds[:-1], dtype=np.uint32) >> 32 - _TABLE_BITS
+
+
 def _splits_at_word_ends(tokenizer: Tokenizer) -> bool:
     """Whether text reaches the standard byte-level split unchanged, and added tokens are marks that no cut can hit."""
     if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from eurotally.llm.frames import lookup
+from eurotally.llm.frames import lookup, use_small_batches
 from eurotally.llm.shards import list_shards, new_folder, open_shard, publishing, shard_path
 from eurotally.llm.warc_format import (
     InvalidRecord,
@@ -82,6 +82,7 @@ def write_archives(
         captured_at: The date of every record; by default, now.
         archive_bytes: The size at which a task starts its next archive.
     """
+    use_small_batches(pages.sparkSession)
     sized = pages.selectExpr(
         "CAST(page_id AS bigint) AS page_id",
         "make_valid_utf8(coalesce(url, 'about:blank')) AS url",
