@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 
+from eurotally.operators.lookup import total_bytes
+from eurotally.operators.skew import spread_join
 from eurotally.sources.scratch import checkpoint, stage
 
 # A checkpoint keeps the planner's size estimate, which every self-join squares; a table resets it.
@@ -18,15 +22,17 @@ def resolve_roots(links: DataFrame) -> DataFrame:
     grows with the logarithm of the longest path.
     """
     # `smallest` is the least node from `node` up to, but without, `target`.
-    paths = links.selectExpr("node", "target", "node AS smallest", "if(node = target, node, NULL) AS root")
-    passes = 0
-    while not paths.where("root IS NULL").isEmpty():
-        passes += 1
-        paths = checkpoint(_double(paths)) if passes % _PASSES_PER_TABLE else stage(_double(paths), "paths")
+    paths = checkpoint(links.selectExpr("node", "target", "node AS smallest", "if(node = target, node, NULL) AS root"))
+    for passes in count(1):
+        n_open, size = paths.selectExpr("count_if(root IS NULL)", total_bytes(paths)).first()
+        if not n_open:
+            break
+        doubled = _double(paths, size)
+        paths = checkpoint(doubled) if passes % _PASSES_PER_TABLE else stage(doubled, "paths")
     return paths.select("node", "root")
 
 
-def _double(paths: DataFrame) -> DataFrame:
+def _double(paths: DataFrame, size: int) -> DataFrame:
     """Append to each unresolved path the one that starts at its target.
 
     Where both halves have the same smallest node, that node was passed twice, so they hold a
@@ -35,7 +41,7 @@ def _double(paths: DataFrame) -> DataFrame:
     """
     step = paths.selectExpr("*", "if(root IS NULL, target, node) AS via")
     onward = paths.selectExpr("node AS via", "struct(target, smallest, root) AS onward")
-    return step.join(onward, "via", "left").selectExpr(
+    return spread_join(step, onward, ["via"], "left", size=size, stored=True).selectExpr(
         "node",
         "coalesce(onward.target, target) AS target",
         "least(smallest, onward.smallest) AS smallest",

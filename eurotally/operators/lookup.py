@@ -15,7 +15,7 @@ _MAX_BROADCAST_BYTES = 64 * 2**20
 
 def measured_bytes(table: DataFrame) -> int:
     """The memory that the rows of a table of scalars and arrays of numbers take."""
-    return table.selectExpr(_total_bytes(table)).first()[0]
+    return table.selectExpr(total_bytes(table)).first()[0]
 
 
 def fits_broadcast(table: DataFrame, size: float | None = None) -> bool:
@@ -38,7 +38,7 @@ class KeySet:
 
     def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
         keys = rows.selectExpr(*key).distinct()
-        size, low, high = keys.selectExpr(_total_bytes(keys), f"min({key[0]})", f"max({key[0]})").first()
+        size, low, high = keys.selectExpr(total_bytes(keys), f"min({key[0]})", f"max({key[0]})").first()
         self._key = list(key)
         self._keys = broadcast_if_small(keys, size)
         self._in_range = F.col(key[0]).between(low, high)
@@ -52,7 +52,8 @@ class KeySet:
         return rows.join(self._keys, self._key, "left_anti").selectExpr(*rows.columns)
 
 
-def _total_bytes(table: DataFrame) -> str:
+def total_bytes(table: DataFrame) -> str:
+    """The aggregate behind ``measured_bytes``, for a caller that measures other things in the same pass."""
     widths = (_width(name, kind) for name, kind in table.dtypes)
     return f"coalesce(sum({ROW_OVERHEAD_BYTES}L + {' + '.join(widths)}), 0)"
 

@@ -8,6 +8,7 @@ from eurotally.functions.money import cash_flow, net, wide
 from eurotally.ledgers.trades import IS_STOCK
 from eurotally.operators.grouping import stack_rows, summarize
 from eurotally.operators.ordered import OrderedRows, in_order, lowest, total
+from eurotally.operators.skew import spread_join
 from eurotally.schemas import LINE_KEY
 from eurotally.sources.scratch import stage
 
@@ -32,12 +33,9 @@ def stock_trades(legs: DataFrame) -> DataFrame:
 
 
 def with_account(rows: DataFrame, statements: DataFrame, *columns: str) -> DataFrame:
-    """The rows of statements whose account is known, with ``account_id`` and further ``columns`` of the statement.
-
-    Statements grow with the data, so there is no hint; adaptive execution splits a pooled one.
-    """
+    """The rows of statements whose account is known, with ``account_id`` and further ``columns`` of the statement."""
     known = statements.where("account_id IS NOT NULL")
-    return rows.join(known.select("statement_id", "account_id", *columns), "statement_id")
+    return spread_join(rows, known.select("statement_id", "account_id", *columns), ["statement_id"])
 
 
 def holdings_in_time_order(legs: DataFrame, statements: DataFrame) -> OrderedRows:

@@ -18,6 +18,7 @@ from eurotally.ledgers.trades import IS_STOCK
 from eurotally.operators.grouping import stack_rows, summarize
 from eurotally.operators.lookup import broadcast_if_small
 from eurotally.operators.ordered import OrderedRows, highest, in_order, lowest, total
+from eurotally.operators.skew import spread_join
 from eurotally.schemas import LINE_KEY, MONEY
 from eurotally.sources.scratch import stage
 from eurotally.vocabulary import DEFAULT_RULES, TaxRules
@@ -141,9 +142,9 @@ def _book_legs(legs: DataFrame, statements: DataFrame, rules: TaxRules) -> DataF
     is_option = contains_any("asset_category", [rules.options.token])
     is_coded = f"({has_flag('code', 'A')} OR {has_flag('code', 'Ex')})"
     by_right = f"decode({_TERMS['right']}, 'P', 1, 'C', -1, 0)"
+    moves = legs.where(f"({is_option} OR {IS_STOCK}) AND symbol IS NOT NULL AND quantity != 0")
     return (
-        legs.where(f"({is_option} OR {IS_STOCK}) AND symbol IS NOT NULL AND quantity != 0")
-        .join(statements.select("statement_id", "account_id"), "statement_id", "left")
+        spread_join(moves, statements.select("statement_id", "account_id"), ["statement_id"], "left")
         .selectExpr("*", f"{rules.options.multiplier} AS multiplier")
         .selectExpr(
             _HOLDER,

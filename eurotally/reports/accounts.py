@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 
 from eurotally.operators.grouping import summarize
 from eurotally.operators.links import resolve_roots
+from eurotally.operators.skew import spread_join
 
 
 def account_roots(accounts: DataFrame) -> DataFrame:
     """The ``root_account_id`` of each account with a listed parent. Any other account is its own root."""
-    links = accounts.selectExpr("account_id AS node", "parent_account_id AS target").join(
-        accounts.selectExpr("account_id AS target"), "target", "left_semi"
-    )
+    children = accounts.selectExpr("account_id AS node", "parent_account_id AS target").where("target IS NOT NULL")
+    links = spread_join(children, accounts.selectExpr("account_id AS target"), ["target"], "left_semi", stored=True)
     return resolve_roots(links).selectExpr("node AS account_id", "root AS root_account_id")
 
 

@@ -12,6 +12,7 @@ from eurotally.ledgers.cash import IS_DIVIDEND, IS_WITHHOLDING, CashLedger
 from eurotally.ledgers.rates import DailyRates
 from eurotally.ledgers.trades import TradeLedger
 from eurotally.operators.grouping import summarize
+from eurotally.operators.skew import thin_repeats
 from eurotally.schemas import LINE_KEY
 from eurotally.sources.tables import Table
 from eurotally.streaming.live import LiveResult
@@ -85,7 +86,7 @@ def live_withholding_matches(feed: DataFrame, output_dir: str, reach_days: int =
 
 
 def _once(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.selectExpr(*LINE_KEY, *columns).dropDuplicates(list(LINE_KEY))
+    return thin_repeats(rows.selectExpr(*LINE_KEY, *columns)).dropDuplicates(list(LINE_KEY))
 
 
 def _stored_by_key(totals: DataFrame, key: Sequence[str], output_dir: str, name: str) -> LiveResult:
