@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from eurotally.operators.grouping import summarize
 from eurotally.operators.links import resolve_roots
+from eurotally.operators.lookup import measured_bytes
+from eurotally.operators.skew import spread_join
 from eurotally.sources.scratch import stage
 
 
@@ -24,14 +26,18 @@ def connect(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
         hooks = summarize(links, ["node"], "min(target) AS target")
         roots = stage(resolve_roots(hooks), "roots")
         known = roots if known is None else stage(relabel(known, roots, "root").unionByName(roots), "roots")
-        links = _simple(relabel(relabel(links, roots, "node"), roots, "target").toDF("a", "b"))
+        links = _simple(relabel(links, roots, "node", "target").toDF("a", "b"))
     return links.toDF("node", "root") if known is None else known
 
 
-def relabel(rows: DataFrame, roots: DataFrame, column: str) -> DataFrame:
-    """Replace each node in ``column`` by its root."""
-    found = rows.join(roots.selectExpr(f"node AS {column}", "root AS _root"), column, "left")
-    return found.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)
+def relabel(rows: DataFrame, roots: DataFrame, *columns: str) -> DataFrame:
+    """Replace each node in ``columns`` of the stored ``rows`` by its root. One node may be in most of the rows."""
+    size, found = measured_bytes(roots), rows
+    for column in columns:
+        side = roots.selectExpr(f"node AS {column}", "root AS _root")
+        joined = spread_join(found, side, [column], "left", size=size, stored=found is rows)
+        found = joined.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)
+    return found
 
 
 def _simple(links: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from eurotally.llm.words import SLICE_BYTES
 from eurotally.operators.lookup import fits_broadcast
 from eurotally.operators.ordered import max_group_rows
+from eurotally.operators.skew import MAX_HOT_KEYS
 
-_MAX_HOT_KEYS = 4096
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -33,7 +33,7 @@ def salted_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], counted:
     """
     salts = f"CAST(greatest(ceil({counted} / {max_group_rows(rows.sparkSession)}), 1) AS int)"
     hot = side.selectExpr(*keys, f"{salts} AS _salts").where("_salts > 1").distinct()
-    hottest = F.broadcast(hot.orderBy(F.desc("_salts"), *keys).limit(_MAX_HOT_KEYS))
+    hottest = F.broadcast(hot.orderBy(F.desc("_salts"), *keys).limit(MAX_HOT_KEYS))
     salt = "spark_partition_id() % coalesce(_salts, 1) AS _salt"
     dealt = rows.join(hottest, list(keys), "left").selectExpr("*", salt)
     copies = side.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")

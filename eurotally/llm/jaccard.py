@@ -21,7 +21,7 @@ from eurotally.llm.frames import disclose, enclose, salted_join
 from eurotally.llm.set_trie import SetTrie, WeightedSets
 from eurotally.llm.shingles import shingle_sets
 from eurotally.operators.grouping import summarize
-from eurotally.operators.lookup import broadcast_if_small
+from eurotally.operators.skew import spread_join
 from eurotally.session import side_by_side
 from eurotally.sources.scratch import stage
 
@@ -115,7 +115,7 @@ class JaccardJoin:
     def _links_by_id(self) -> DataFrame:
         """Links between the different texts of one id."""
         ids = summarize(self.members, ["doc_id"], "min(set_id) AS a", "max(set_id) AS last").where("a < last")
-        return self.members.join(ids, "doc_id").selectExpr("a", "set_id AS b")
+        return spread_join(self.members, stage(ids, "ids"), ["doc_id"], stored=True).selectExpr("a", "set_id AS b")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -127,10 +127,10 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     ids = summarize(groups.where("doc_id IS NOT NULL"), ["doc_id"], "min(component_id) AS first_id", "count(*) AS n")
     surplus = stage(ids.where("first_id < doc_id OR n > 1"), "copies")
     rows = enclose(docs, doc_id=F.col("doc_id"))
-    kept = rows.join(broadcast_if_small(surplus.select("doc_id")), "doc_id", "left_anti")
+    kept = spread_join(rows, surplus.select("doc_id"), ["doc_id"], "left_anti", stored=True)
     repeated = surplus.where("first_id = doc_id").select("doc_id")
     if not repeated.isEmpty():
-        repeats = rows.join(broadcast_if_small(repeated), "doc_id", "left_semi")
+        repeats = spread_join(rows, repeated, ["doc_id"], "left_semi", stored=True)
         kept = kept.unionByName(summarize(repeats, ["doc_id"], "min_by(row, struct(row.text, to_json(row))) AS row"))
     return disclose(kept)
 

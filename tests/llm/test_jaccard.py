@@ -74,11 +74,12 @@ def test_texts_that_share_only_a_notice_link_through_the_bare_notice_or_not_at_a
     assert [component_id for *_, component_id in tuples(found)] == [0] * 40 + list(range(40, 80)) + [0]
 
 
-def test_one_row_of_each_group_stays_with_its_columns(spark):
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_one_row_of_each_group_stays_with_its_columns(request, session):
     text = prose(random.Random(2), 80)
     rows = [(5, text, "a", 1), (3, text + " end", "b", 2), (3, text + " end", "b", 2), (None, text, "c", 3)]
     rows += [(7, None, None, None), (8, None, "d", 4), (9, "other", "e", 5)]
-    docs = frame(spark, rows, f"{DOCS}, row string, `set.id` int")
+    docs = frame(request.getfixturevalue(session), rows + rows[:2] * 5, f"{DOCS}, row string, `set.id` int")
     assert tuples(drop_near_duplicates(docs)) == in_order(rows[2:])
 
 
