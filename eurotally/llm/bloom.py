@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,23 +19,27 @@ _MAX_BLOCKS = 2**19
 class BlockedBloomFilter:
     """A key picks one block of eight 64-bit words and sets a bit in each, so a probe reads one cache line.
 
-    The filter never exceeds 32 MiB, which makes it safe to broadcast. With more keys than that
-    holds it lets more absent ones through, but it never stops a present one.
+    The filter never exceeds 32 MiB, which makes it safe to broadcast. Where eight bits a key would
+    fill it up, a key sets one in only every ``stride``-th word. It then lets more absent keys
+    through, but it never stops a present one.
     """
 
     blocks: DataFrame
     n_blocks: int
+    stride: int
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, bits_per_key: float = 16) -> BlockedBloomFilter:
         """The filter of column ``key``. At 16 bits a key, about one absent key in a thousand passes."""
-        n_blocks = min(int(rows.count() * bits_per_key) // _BLOCK_BITS + 1, _MAX_BLOCKS)
-        words = (f"bit_or({_bit(word)}) AS _word{word}" for word in range(_WORDS))
-        return cls(summarize(_hashed(rows, key, n_blocks), ["_block"], *words), n_blocks)
+        n_keys = rows.count()
+        n_blocks = min(int(n_keys * bits_per_key) // _BLOCK_BITS + 1, _MAX_BLOCKS)
+        stride = _best_stride(n_keys / (n_blocks * _BLOCK_BITS))
+        words = (f"bit_or({_bit(word, stride)}) AS _word{word}" for word in range(_WORDS))
+        return cls(summarize(_hashed(rows, key, n_blocks), ["_block"], *words), n_blocks, stride)
 
     def mark(self, rows: DataFrame, key: str) -> DataFrame:
         """Add ``possible``, which is false only if ``key``, of the type that built the filter, is not in it."""
-        all_set = " AND ".join(f"(_word{word} & {_bit(word)}) != 0" for word in range(_WORDS))
+        all_set = " AND ".join(f"(~_word{word} & {_bit(word, self.stride)}) = 0" for word in range(_WORDS))
         probed = _hashed(rows, key, self.n_blocks).join(F.broadcast(self.blocks), "_block", "left")
         return probed.selectExpr(*rows.columns, f"coalesce({all_set}, false) AS possible")
 
@@ -44,5 +49,12 @@ def _hashed(rows: DataFrame, key: str, n_blocks: int) -> DataFrame:
     return hashed.selectExpr("*", f"pmod(xxhash64(_hash), {n_blocks}) AS _block")
 
 
-def _bit(word: int) -> str:
-    return f"shiftleft(1L, CAST(shiftright(_hash, {6 * word}) & 63 AS int))"
+def _best_stride(keys_per_bit: float) -> int:
+    """The stride that lets the fewest absent keys through."""
+    return _WORDS // min((8, 4, 2, 1), key=lambda n_bits: (1 - math.exp(-n_bits * keys_per_bit)) ** n_bits)
+
+
+def _bit(word: int, stride: int) -> str:
+    """The key's bit in this word, or 0 if the key skips the word."""
+    is_used = f"bigint((shiftright(_hash, {6 * _WORDS}) & {stride - 1}) = {word % stride})" if stride > 1 else "1L"
+    return f"shiftleft({is_used}, CAST(shiftright(_hash, {6 * word}) & 63 AS int))"

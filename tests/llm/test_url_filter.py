@@ -62,3 +62,11 @@ def test_the_bloom_filter_passes_all_its_keys_and_few_others(spark):
     marked = BlockedBloomFilter.of(spark.range(20_000), "id").mark(spark.range(120_000), "id")
     present, absent = marked.where("possible").selectExpr("count_if(id < 20000)", "count_if(id >= 20000)").first()
     assert present == 20_000 and absent < 300
+
+
+@pytest.mark.parametrize(("bits_per_key", "most_passing"), [(6, 0.07), (3, 0.27), (1, 0.67)])
+def test_a_crowded_filter_keeps_all_its_keys_and_still_stops_absent_ones(spark, bits_per_key, most_passing):
+    bloom = BlockedBloomFilter.of(spark.range(20_000), "id", bits_per_key)
+    passing = bloom.mark(spark.range(60_000), "id").where("possible")
+    present, absent = passing.selectExpr("count_if(id < 20000)", "count_if(id >= 20000)").first()
+    assert present == 20_000 and absent < most_passing * 40_000
