@@ -23,10 +23,12 @@ from eurotally.functions.cells import (
 from eurotally.functions.text import is_one_of, literal
 from eurotally.operators.grouping import SALT, salted, summarize
 from eurotally.schemas import LINE_KEY
-from eurotally.session import shuffle_partitions
 
 SECTION_KEY = ("statement_id", "section")
 
+_BLOCK_KEY = [*SECTION_KEY, "block"]
+_LINES_PER_BLOCK = 1024
+
 # The cells of `text` at `places`. This generator yields one row; it is there because filters stop
 # at it. Pushed below a projection, they would split the line anew for every mention of a field.
 _FIELD_VALUES = f"""explode(transform(
@@ -81,29 +83,14 @@ class StatementText:
 
         A malformed line belongs to no section. If kept, its ``section`` is null.
 
-        The text is read and shuffled once, by section and salt. One sort there both brings repeats
-        together and shows each salt's first line; only those lines travel on to settle the header.
+        The text is read and shuffled once, in blocks of neighbouring lines. Repeats fold before that
+        shuffle, so no line is a hot key, and a header is joined to each block rather than each line.
         """
-        part = [*SECTION_KEY, SALT]
-        lines = salted(self._in_sections(sections, keep_malformed))
-        # The join implies non-null keys for the headers alone. With them on both sides, the two share the shuffle.
-        keyed = lines.selectExpr("* EXCEPT (text, section)", "coalesce(section, '') AS section")
-        spread = keyed.where(f"statement_id IS NOT NULL AND {SALT} IS NOT NULL").repartition(
-            shuffle_partitions(lines.sparkSession), *part
-        )
-        before = f"lag(line_no) OVER (PARTITION BY {', '.join(part)} ORDER BY line_no) AS line_before"
-        ordered = spread.selectExpr("*", before)
-
-        line = f"if(section = '', NULL, struct(line_no, {self.reading} AS text))"
-        first = f"min({line}) OVER (PARTITION BY {', '.join(SECTION_KEY)})"
-        headers = _as_headers(ordered.where("line_before IS NULL").selectExpr(*part, f"{first} AS first_line"))
-        records = (
-            ordered.where("NOT line_no <=> line_before")
-            .join(headers.selectExpr(*part, "header_line_no", *columns), part, "left")
-            .where("NOT line_no <=> header_line_no")
-        )
-        return records.selectExpr(
-            f"* EXCEPT (section, line_before, {SALT})", "nullif(section, '') AS section", f"{self.reading} AS text"
+        blocks = self._blocks(sections, keep_malformed)
+        headers = self._headers_of(blocks).selectExpr(*_BLOCK_KEY, "header_line_no", *columns)
+        lines = blocks.join(headers, _BLOCK_KEY, "left").selectExpr("* EXCEPT (block, lines)", "inline(lines)")
+        return lines.where("NOT line_no <=> header_line_no").selectExpr(
+            "* EXCEPT (section)", "nullif(section, '') AS section", f"{self.reading} AS text"
         )
 
     def records(self) -> DataFrame:
@@ -120,10 +107,37 @@ class StatementText:
         """The records of the layout's sections, with one text column per field."""
         return layout.extract(self.with_headers(layout.sections, layout.places(), keep_malformed=keep_malformed))
 
+    @property
+    def _text_columns(self) -> list[str]:
+        return ["line_text", self.rewritten] if self.rewritten else ["line_text"]
+
+    def _blocks(self, sections: Sequence[str] | None, keep_malformed: bool) -> DataFrame:
+        """The distinct ``lines`` of each section and ``block`` of line numbers. Malformed lines are in section ''."""
+        # The join implies a non-null id for the headers alone. With it on both sides, the two share the shuffle.
+        lines = self._in_sections(sections, keep_malformed).where("statement_id IS NOT NULL AND line_no IS NOT NULL")
+        return summarize(
+            lines,
+            ["statement_id", "coalesce(section, '') AS section", f"line_no DIV {_LINES_PER_BLOCK} AS block"],
+            f"collect_set(struct(line_no, {', '.join(self._text_columns)})) AS lines",
+        )
+
+    def _headers_of(self, blocks: DataFrame) -> DataFrame:
+        """The header of each block's section. A huge section is first reduced to one line per salt."""
+        first_lines = salted(blocks.selectExpr(*_BLOCK_KEY, "inline(array(array_min(lines)))"))
+        per_salt = summarize(
+            first_lines,
+            [*SECTION_KEY, SALT],
+            f"min(if(section = '', NULL, struct(line_no, {self.reading} AS text))) AS first_line",
+            "collect_list(block) AS blocks",
+        )
+        first = f"min(first_line) OVER (PARTITION BY {', '.join(SECTION_KEY)}) AS first_line"
+        headers = _as_headers(per_salt.selectExpr(*SECTION_KEY, "blocks", first))
+        return headers.selectExpr("* EXCEPT (blocks)", "explode(blocks) AS block")
+
     def _in_sections(
         self, sections: Sequence[str] | None, keep_malformed: bool = False, distinct: bool = False
     ) -> DataFrame:
-        lines = self.lines.selectExpr(*LINE_KEY, "line_text", *([self.rewritten] if self.rewritten else []))
+        lines = self.lines.selectExpr(*LINE_KEY, *self._text_columns)
         read = (lines.distinct() if distinct else lines).selectExpr("*", f"{self.reading} AS text")
         name, malformed = first_cell("text"), is_malformed("text")
         wanted = f"{name} != ''" if sections is None else is_one_of(name, sections)

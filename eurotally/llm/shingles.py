@@ -17,6 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -142,12 +143,13 @@ def _pack_tallies(batches: Iterator[pa.RecordBatch], width: int, n_buckets: int)
             buckets = ((distinct >> 16) % n_buckets).astype(np.min_scalar_type(n_buckets))
             # A stable order keeps each text's shingles together, so that their equal holders compress.
             order = np.argsort(buckets, kind="stable")
-            sizes = np.bincount(buckets)
-            filled = np.flatnonzero(sizes)
+            # Only the filled buckets are touched, since their total number grows with the corpus.
+            filled = pc.run_end_encode(pa.array(buckets[order]))
+            edges = np.append(0, filled.run_ends)
             columns = (distinct, np.bincount(codes), holders)
-            packed = [binary_array(column[order], bounds_of(sizes[filled])).cast(pa.binary()) for column in columns]
+            packed = [binary_array(column[order], edges).cast(pa.binary()) for column in columns]
             yield pa.record_batch(
-                [pa.array(filled, pa.int32()), *packed], ["bucket", "shingle", "frequency", "holders"]
+                [filled.values.cast(pa.int32()), *packed], ["bucket", "shingle", "frequency", "holders"]
             )
 
 

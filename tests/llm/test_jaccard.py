@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +16,7 @@ from hypothesis import strategies as st
 from eurotally.llm.components import connect
 from eurotally.llm.jaccard import JaccardJoin, drop_near_duplicates
 from eurotally.llm.set_trie import SetTrie, WeightedSets
+from eurotally.llm.shingles import _pack_tallies
 from tests.llm.support import DOCS, edited, frame, in_order, prose, tuples
 
 
@@ -87,6 +90,21 @@ def test_no_rows_give_no_rows(spark):
     assert tuples(JaccardJoin(frame(spark, [], DOCS)).components()) == []
 
 
+@pytest.mark.parametrize("texts", [[None, ""], ["a b c d e f g", "b c d e f", "h", None]])
+def test_packing_a_few_texts_takes_little_memory_however_many_buckets_the_corpus_has(texts):
+    batch = pa.record_batch({"holder": np.arange(len(texts)), "text": pa.array(texts, pa.string())})
+    tracemalloc.start()
+    try:
+        parcels = [row for packed in _pack_tallies(iter([batch]), 5, 10**7) for row in packed.to_pylist()]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    frequencies = [n for parcel in parcels for n in np.frombuffer(parcel["frequency"], np.int64)]
+    sets = [shingles(text) for text in texts]
+    assert sorted(frequencies) == sorted(sum(one in own for own in sets) for one in frozenset().union(*sets))
+    assert peak < 4 * 2**20
+
+
 def test_a_long_shuffled_path_and_a_star_are_each_one_component(spark):
     path = random.Random(3).sample(range(40), 40)
     links = [*zip(path, path[1:]), *((199, leaf) for leaf in range(100, 120)), (300, 300)]

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from eurotally.ledgers.sections import StatementText
 from eurotally.operators.lookup import MAX_BROADCAST_BYTES_SETTING
 from eurotally.operators.ordered import MAX_GROUP_ROWS_SETTING
 from eurotally.operators.skew import spread_join, thin_repeats
@@ -25,6 +26,12 @@ def unaided_spark(spark):
     return session
 
 
+def shuffled_bytes(plan):
+    """What the exchanges of an executed plan have carried, before compression."""
+    own = plan.metrics().apply("dataSize").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_bytes(plan.children().apply(place)) for place in range(plan.children().size()))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("session_name", ["spark", "strained_spark"])
 def test_a_spread_join_gives_the_rows_of_a_plain_one(request, session_name, how):
@@ -53,3 +60,21 @@ def test_copies_are_thinned_before_any_shuffle_and_every_different_row_stays(spa
     assert set(thinned) == {(line_no, Decimal("1.5"), date(2020, 1, 2)) for line_no in (None, 0, 1, 2)}
     assert len(thinned) == 3 + 6
     assert thin_repeats(rows.where("line_no > 3")).isEmpty()
+
+
+def test_the_copies_of_a_statement_line_fold_before_they_are_shuffled(unaided_spark):
+    lines = unaided_spark.range(0, 60_000, numPartitions=4).selectExpr(
+        "7L AS statement_id", "least(id, 1) AS line_no", "if(id = 0, 'Interest,Amount', 'Interest,5') AS line_text"
+    )
+    records = StatementText(lines).records()
+    assert [tuple(row) for row in records.collect()] == [(7, 1, "Interest", ["Amount"], ["5"])]
+    assert 0 < shuffled_bytes(records._jdf.queryExecution().executedPlan()) < 10_000
+
+
+def test_a_long_section_is_spread_over_tasks_and_all_of_it_gets_the_first_header(unaided_spark):
+    lines = unaided_spark.range(-100, 60_000, numPartitions=4).selectExpr(
+        "7L AS statement_id", "id AS line_no", "concat('Interest,', id) AS line_text"
+    )
+    bound = StatementText(lines).records().where("field_names[0] = '-100' AND field_values[0] = string(line_no)")
+    loads = [row["count"] for row in bound.select(F.spark_partition_id().alias("n")).groupBy("n").count().collect()]
+    assert sum(loads) == 60_099 and max(loads) < 10_000
