@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eurotally.jobs.loads import CASH_LEDGER, REJECTED_LINES, TRADE_LEDGER
+from eurotally.jobs.loads import CASH_LEDGER, REJECTED_LINES, TRADE_LEDGER, LedgerTable
 from eurotally.ledgers.rates import DailyRates
 from eurotally.ledgers.reading import STRICT, parse_in_formats
 from eurotally.ledgers.sections import StatementText
@@ -58,10 +58,7 @@ def run_tax_year(
     assessment, *_ = side_by_side(
         spark,
         lambda: _write_trips_and_forms(output, reports.staged(), uploads),
-        *(
-            partial(output.write, ledger.name, partial(ledger.rows, parsed), ledger.schema)
-            for ledger in (TRADE_LEDGER, CASH_LEDGER, REJECTED_LINES)
-        ),
+        *(partial(output.write_ledger, ledger, parsed) for ledger in (TRADE_LEDGER, CASH_LEDGER, REJECTED_LINES)),
         lambda: output.write("profit_and_loss", reports.profit_and_loss),
         lambda: _write_payouts(output, stage(reports.payouts(), "payouts")),
         lambda: output.write("interest", reports.interest),
@@ -81,7 +78,7 @@ def write_tax_forms(
     side_by_side(
         output.spark,
         lambda: _write_forms(output, lambda: assess(parsed, rules, text.statements())),
-        lambda: output.write(REJECTED_LINES.name, lambda: parsed.rejected, REJECTED_LINES.schema),
+        lambda: output.write_ledger(REJECTED_LINES, parsed),
     )
     return output.written["tax_form"]
 
@@ -108,13 +105,18 @@ class _Output:
         self._folder = folder
         self._run_id = run_id
 
-    def write(self, name: str, rows: Callable[[], DataFrame], schema: str | None = None) -> DataFrame:
+    def write(
+        self, name: str, rows: Callable[[], DataFrame], schema: str | None = None, in_key_order: bool = False
+    ) -> DataFrame:
         table = Table(self.spark, f"{self._folder}/{name}", schema=schema)
         if not table.is_at(self._run_id):
-            table.replace_all(rows(), self._run_id)
+            table.replace_all(rows(), self._run_id, in_key_order=in_key_order)
         self.written[name] = table.read()
         return self.written[name]
 
+    def write_ledger(self, ledger: LedgerTable, parsed: ParsedStatements) -> DataFrame:
+        return self.write(ledger.name, partial(ledger.rows, parsed), ledger.schema, in_key_order=True)
+
 
 def _write_payouts(output: _Output, payouts: DataFrame) -> None:
     for report in ("dividends", "withholding"):

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eurotally.operators.clustering import covering_ranges
+
 MAX_BROADCAST_BYTES_SETTING = "spark.eurotally.maxBroadcastBytes"
 ROW_OVERHEAD_BYTES = 48
 
 _MAX_BROADCAST_BYTES = 64 * 2**20
+# With fewer unused ids between them, keys leave no gap that is worth a further pass to find.
+_MIN_UNUSED_IDS = 10_000
 
 
 def measured_bytes(table: DataFrame) -> int:
@@ -38,19 +43,26 @@ class KeySet:
 
     def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
         keys = rows.selectExpr(*key).distinct()
-        size, low, high = keys.selectExpr(total_bytes(keys), f"min({key[0]})", f"max({key[0]})").first()
+        measures = total_bytes(keys), f"min({key[0]})", f"max({key[0]})", f"approx_count_distinct({key[0]})"
+        size, self._low, self._high, self._n_ids = keys.selectExpr(*measures).first()
         self._key = list(key)
+        self._distinct = keys
         self._keys = broadcast_if_small(keys, size)
-        self._in_range = F.col(key[0]).between(low, high)
 
     def pick(self, rows: DataFrame) -> DataFrame:
-        """The ``rows`` with one of the keys. Few keys need no shuffle, and their range lets the scan skip files."""
+        """The ``rows`` with one of the keys. Few keys need no shuffle, and their ranges let the scan skip the rest."""
         return rows.where(self._in_range).join(self._keys, self._key, "left_semi").selectExpr(*rows.columns)
 
     def omit(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` with none of the keys."""
         return rows.join(self._keys, self._key, "left_anti").selectExpr(*rows.columns)
 
+    @cached_property
+    def _in_range(self) -> Column:
+        if isinstance(self._low, int) and self._high - self._low - self._n_ids >= _MIN_UNUSED_IDS:
+            return covering_ranges(self._distinct, self._key[0], self._low, self._high)
+        return F.col(self._key[0]).between(self._low, self._high)
+
 
 def total_bytes(table: DataFrame) -> str:
     """The aggregate behind ``measured_bytes``, for a caller that measures other things in the same pass."""

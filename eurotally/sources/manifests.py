@@ -12,7 +12,7 @@ _REMEMBERED_TAGS = 64
 
 
 class Delta(NamedTuple):
-    """The folder with one write's changes to one partition, and its bytes."""
+    """The folder with one write's changes, and its bytes."""
 
     folder: str
     size: int
@@ -26,16 +26,14 @@ class Manifest:
         schema: The table's columns, as Spark's JSON.
         base: The folder of the last full write, if there was one.
         key: The columns by which the deltas replace rows.
-        partition: The expression that gives a row's partition.
-        deltas: Each partition's changes since the base, the oldest first.
+        deltas: The changes since the base, the oldest first.
         tags: The tags of the latest writes, the oldest first.
     """
 
     schema: str
     base: str | None = None
     key: list[str] = field(default_factory=list)
-    partition: str = "0"
-    deltas: dict[int, list[Delta]] = field(default_factory=dict)
+    deltas: list[Delta] = field(default_factory=list)
     tags: list[str | None] = field(default_factory=list)
 
 
@@ -57,7 +55,7 @@ class ManifestLog:
                 stride //= 2
         if number > self._number:
             stored = json.loads(self._table.read(_name(number)))
-            deltas = {int(part): [Delta(*delta) for delta in own] for part, own in stored.pop("deltas").items()}
+            deltas = [Delta(*delta) for delta in stored.pop("deltas")]
             self._number, self._latest = number, Manifest(**stored, deltas=deltas)
         return self._latest
 

@@ -1,9 +1,9 @@
 """Output tables that a failed or repeated job cannot damage, and whose merges cost what they touch.
 
 A table is a folder with one subfolder of Parquet files per write: ``000001-full`` holds all rows,
-``000002-delta`` the rows of the keys that changed. Deltas are partitioned by ranges of the first
-key column. A merge reads only the partitions of its keys, and folds a partition's deltas together
-once it has too many. A write counts when its manifest is stored, so readers see all of it or none.
+``000002-delta`` the rows of the keys that changed. The files of a keyed write are sorted ranges of the
+key, so their number follows the size of the data, and Parquet's own statistics let a read of a few
+keys skip the rest. A write counts when its manifest is stored, so readers see all of it or none.
 Nothing is overwritten or removed. A table has one writer at a time.
 """
 
@@ -16,17 +16,14 @@ from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, IntegralType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
+from eurotally.operators.clustering import clustered
 from eurotally.operators.latest import latest_per_key, outranking
 from eurotally.operators.lookup import KeySet
 from eurotally.sources.files import Folder
 from eurotally.sources.manifests import Delta, Manifest, ManifestLog
 
-IDS_PER_PARTITION_SETTING = "spark.eurotally.idsPerPartition"
-
-_IDS_PER_PARTITION = 2**20
-_MAX_PARTITIONS = 4096
 _MAX_DELTAS = 8
 _DELTA_FIELDS = [StructField("_version", IntegerType()), StructField("_removed", BooleanType())]
 
@@ -36,8 +33,7 @@ class Table:
 
     Args:
         key: The unit of replacement. A key may have one row or many, such as a whole statement.
-            If its first column is an integer, ``spark.eurotally.idsPerPartition`` consecutive
-            values share a partition, and the partitions repeat after 4,096. Otherwise there is one.
+            Those lie in order of ``line_no``, if the table has it, and may span several files.
         schema: DDL that every write is cast to. Without it, the table has the schema written.
         partition_by: Columns whose values get folders of their own in a full write.
     """
@@ -63,13 +59,18 @@ class Table:
         """Whether any write has completed."""
         return self._log.latest() is not None
 
+    @property
+    def tag(self) -> str | None:
+        """The tag of the newest write."""
+        return self._log.latest().tags[-1] if self.exists() else None
+
     def has(self, tag: str | None) -> bool:
         """Whether one of the last 64 writes had this tag."""
         return tag is not None and self.exists() and tag in self._log.latest().tags
 
     def is_at(self, tag: str | None) -> bool:
         """Whether the newest write had this tag."""
-        return self.has(tag) and self._log.latest().tags[-1] == tag
+        return tag is not None and self.tag == tag
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or none before the first write. Later writes don't change the returned frame.
@@ -80,26 +81,26 @@ class Table:
             raise FileNotFoundError(f"No table has been written to {self.path}.")
         state = self._log.latest() or Manifest(self._schema.json())
         schema = self._schema or _columns(state)
-        partitions = [state.deltas[number] for number in _partitions_of(keys, state)]
-        if state.base is None and not partitions:
+        if state.base is None and not state.deltas:
             nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
         wanted = None if keys is None else KeySet(keys, [column for column in self.key if column in keys.columns])
-        if not partitions:
+        if not state.deltas:
             return self._load([state.base], schema, wanted)
-        rows = changes = self._load_deltas(chain(*partitions), schema, wanted)
+        rows = changes = self._load_deltas(state.deltas, schema, wanted)
         if state.base:
             base = self._load([state.base], schema, wanted)
             rows = base.selectExpr("*", "0 AS _version", "false AS _removed").unionByName(changes)
-        if state.base or any(len(deltas) > 1 for deltas in partitions):
+        if state.base or len(state.deltas) > 1:
             rows = _without_outdated(rows, changes, state.key)
         return rows.where("NOT _removed").drop("_version", "_removed")
 
-    def replace_all(self, rows: DataFrame, tag: str | None = None) -> Table:
-        """Make ``rows`` the whole table."""
+    def replace_all(self, rows: DataFrame, tag: str | None = None, *, in_key_order: bool = False) -> Table:
+        """Make ``rows`` the whole table. ``in_key_order`` pays a shuffle for a table that will be read by key."""
         rows = _conform(rows, self._schema) if self._schema else rows
-        self._log.commit(Manifest(rows.schema.json(), self._write(rows, "full", self._partition_by)), tag)
+        folder = self._write(self._in_key_order(rows) if in_key_order else rows, "full", self._partition_by)
+        self._log.commit(Manifest(rows.schema.json(), folder), tag)
         return self
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None, tag: str | None = None) -> Table:
@@ -114,9 +115,8 @@ class Table:
         changes = _conform(rows, _columns(state)).selectExpr("*", "false AS _removed")
         if keys is not None and self.exists():
             changes = changes.unionByName(keys.selectExpr(*self.key, "true AS _removed"), allowMissingColumns=True)
-        added = self._write_deltas(changes.selectExpr("*", f"{self._log.next_number()} AS _version"), "delta", state)
-        deltas = state.deltas | {number: [*state.deltas.get(number, []), delta] for number, delta in added.items()}
-        self._log.commit(self._folded(replace(state, deltas=deltas)), tag)
+        added = self._write_delta(changes.selectExpr("*", f"{self._log.next_number()} AS _version"), "delta")
+        self._log.commit(self._folded(replace(state, deltas=[*state.deltas, added])), tag)
         return self
 
     def newer(self, rows: DataFrame, rank: Sequence[str]) -> DataFrame:
@@ -130,44 +130,40 @@ class Table:
 
     def compact(self) -> Table:
         """Write all current rows as one full folder, which any Parquet reader can use."""
-        return self.replace_all(self.read())
+        return self.replace_all(self.read(), self.tag, in_key_order=True)
 
     def superseded(self) -> list[str]:
         """The folders of finished or failed writes that no new reader needs, for a retention job to expire."""
         state, unfinished = self._log.latest(), f"{self._log.next_number():06d}"
-        needed = {state.base, *(delta.folder.split("/")[0] for delta in chain(*state.deltas.values()))} if state else ()
+        needed = {state.base, *(delta.folder for delta in state.deltas)} if state else ()
         names = (name for name in sorted(self._folder.names()) if name[0].isdigit() and not name.startswith(unfinished))
         return [f"{self.path}/{name}" for name in names if name not in needed]
 
     def _keyed_state(self, rows: DataFrame) -> Manifest:
         """The table, ready for deltas by this object's key."""
         state = self._log.latest() or Manifest((self._schema or rows.schema).json())
-        if state.deltas and state.key == self.key:
-            return state
-        if state.deltas:
+        if state.deltas and state.key != self.key:
             state = self.compact()._log.latest()
-        width = int(self.spark.conf.get(IDS_PER_PARTITION_SETTING, str(_IDS_PER_PARTITION)))
-        by_range = f"coalesce(pmod({self.key[0]} DIV {width}, {_MAX_PARTITIONS}), 0)"
-        has_ranges = isinstance(_columns(state)[self.key[0]].dataType, IntegralType)
-        return replace(state, key=self.key, partition=by_range if has_ranges else "0")
+        return replace(state, key=self.key)
 
     def _folded(self, state: Manifest) -> Manifest:
-        """Fold the newest deltas of each partition that has too many into one."""
-        crowded = {number: _worth_folding(own) for number, own in state.deltas.items() if len(own) > _MAX_DELTAS}
-        if not crowded:
+        """Fold the newest deltas into one if there are too many."""
+        if len(state.deltas) <= _MAX_DELTAS:
             return state
-        changes = self._load_deltas(chain(*crowded.values()), _columns(state))
-        written = self._write_deltas(_without_outdated(changes, changes, state.key).hint("rebalance"), "fold", state)
-        shorter = {number: [*state.deltas[number][: -len(old)], written[number]] for number, old in crowded.items()}
-        return replace(state, deltas=state.deltas | shorter)
-
-    def _write_deltas(self, changes: DataFrame, kind: str, state: Manifest) -> dict[int, Delta]:
-        name = self._write(changes.selectExpr("*", f"{state.partition} AS _partition"), kind, ["_partition"])
-        folder = Folder(self.spark, f"{self.path}/{name}")
-        parts = (part for part in folder.names() if part.startswith("_partition="))
-        return {int(part.partition("=")[2]): Delta(f"{name}/{part}", folder.size(part)) for part in parts}
-
-    def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str]) -> str:
+        newest = _worth_folding(state.deltas)
+        changes = self._load_deltas(newest, _columns(state))
+        folded = self._write_delta(_without_outdated(changes, changes, state.key), "fold")
+        return replace(state, deltas=[*state.deltas[: -len(newest)], folded])
+
+    def _write_delta(self, changes: DataFrame, kind: str) -> Delta:
+        name = self._write(self._in_key_order(changes), kind)
+        return Delta(name, self._folder.size(name))
+
+    def _in_key_order(self, rows: DataFrame) -> DataFrame:
+        order = dict.fromkeys([*self._partition_by, *self.key, "line_no"])
+        return clustered(rows, [column for column in order if column in rows.columns] or rows.columns[:1])
+
+    def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> str:
         """Write into a folder that no earlier attempt has used, and return its name."""
         first = f"{self._log.next_number():06d}-{kind}"
         names = chain([first], (f"{first}-attempt{attempt}" for attempt in count(2)))
@@ -191,14 +187,6 @@ def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*(f"CAST({one.name} AS {one.dataType.simpleString()}) AS {one.name}" for one in schema))
 
 
-def _partitions_of(keys: DataFrame | None, state: Manifest) -> list[int]:
-    """The partitions with deltas in which ``keys`` may lie."""
-    if keys is None or len(state.deltas) < 2 or state.key[0] not in keys.columns:
-        return list(state.deltas)
-    touched = keys.selectExpr(f"collect_set({state.partition})").first()[0]
-    return [number for number in touched if number in state.deltas]
-
-
 def _worth_folding(deltas: Sequence[Delta]) -> Sequence[Delta]:
     """The two newest deltas, and older ones while each is at most twice as large as those taken so far.
 

@@ -14,6 +14,7 @@ from eurotally.ledgers.trades import TradeLedger
 from eurotally.operators.grouping import summarize
 from eurotally.operators.skew import thin_repeats
 from eurotally.schemas import LINE_KEY
+from eurotally.sources.scratch import briefly_staged
 from eurotally.sources.tables import Table
 from eurotally.streaming.live import LiveResult
 
@@ -91,5 +92,11 @@ def _once(rows: DataFrame, *columns: str) -> DataFrame:
 
 def _stored_by_key(totals: DataFrame, key: Sequence[str], output_dir: str, name: str) -> LiveResult:
     table = Table(totals.sparkSession, f"{output_dir}/{name}", key, totals.schema.simpleString())
-    # A replayed batch writes the same totals again. Skipping it would leave Spark's state uncommitted.
-    return LiveResult(totals, lambda changed, _: table.replace(changed), table.read, output_dir)
+
+    def store(changed: DataFrame, _tag: str) -> None:
+        # A replayed batch writes the same totals again. Skipping it would leave Spark's state uncommitted.
+        # Staging updates that state once, though the table reads the rows twice.
+        with briefly_staged(changed) as staged:
+            table.replace(staged)
+
+    return LiveResult(totals, store, table.read, output_dir)

@@ -10,7 +10,6 @@ import pytest
 from eurotally import build_session
 from eurotally.operators.lookup import MAX_BROADCAST_BYTES_SETTING
 from eurotally.operators.ordered import MAX_GROUP_ROWS_SETTING
-from eurotally.sources.tables import IDS_PER_PARTITION_SETTING
 from tests.support.awkward import AwkwardData
 
 
@@ -31,7 +30,6 @@ def strained_spark(spark):
     """A session that treats small tables as it would huge ones: nothing is broadcast, all is sliced."""
     session = spark.newSession()
     session.conf.set(MAX_GROUP_ROWS_SETTING, "3")
-    session.conf.set(IDS_PER_PARTITION_SETTING, "16")
     session.conf.set(MAX_BROADCAST_BYTES_SETTING, "-1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import os
+import random
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -78,8 +79,8 @@ def test_a_tag_is_no_part_of_a_path(spark, table):
     assert sorted(os.listdir(table.path)) == ["000001-full", "000002-full", "_manifests"]
 
 
-def test_a_small_batch_reads_and_rewrites_only_its_own_partitions(strained_spark, tmp_path):
-    rows = {key: f"{key} " * 500 for key in range(64)}
+def test_small_batches_are_folded_together_and_never_rewrite_a_large_one(strained_spark, tmp_path):
+    rows = {key: random.Random(key).randbytes(1000).hex() for key in range(64)}
     table = Table(strained_spark, str(tmp_path), schema=ROWS)
     table.replace(frame(strained_spark, ROWS, rows.items()).repartition(8))
     for batch in range(20):
@@ -88,11 +89,12 @@ def test_a_small_batch_reads_and_rewrites_only_its_own_partitions(strained_spark
         rows = {key: value for key, value in rows.items() if key != gone} | changed
 
     assert tuples(Table(strained_spark, table.path).read()) == sorted(rows.items())
-    assert {path.parent.name for path in tmp_path.glob("*/_partition=[123]")} == {"000001-delta"}
-    for key, partition, most_folders in ((40, 2, 1), (6, 0, 8)):
+    assert [path.parent.name for path in tmp_path.glob("*/*.parquet") if path.stat().st_size > 10_000] == [
+        "000001-delta"
+    ]
+    for key in (40, 6):
         found = table.read(frame(strained_spark, ROWS, [(key, None)]))
-        folders = {Path(file).parent for file in found.inputFiles()}
-        assert {folder.name for folder in folders} == {f"_partition={partition}"} and len(folders) <= most_folders
+        assert len(found.inputFiles()) <= 8
         assert tuples(found) == [(key, rows[key])]
 
 
