@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from eurotally.session import STATE_STORE_SETTINGS
+from eurotally.sources.files import Folder
 
 
 @dataclass(frozen=True)
@@ -17,7 +19,7 @@ class LiveResult:
 
     Attributes:
         changes: The streaming rows; of an aggregate, the groups that changed.
-        store: Stores one batch of changes, given a tag that is the same when the batch is replayed.
+        store: Stores one batch of changes, given a tag that only a replay of that batch shares.
         read: Reads the result as of the last finished batch.
     """
 
@@ -26,20 +28,28 @@ class LiveResult:
     read: Callable[[], DataFrame]
     output_dir: str
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
+    def start(self, interval: str | None = None, checkpoint: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as '5 minutes', or else until all present input is stored.
 
-        State is kept on disk, unless the session has chosen a state store of its own.
+        State is kept on disk, unless the session has chosen a state store of its own. Progress is kept
+        in ``checkpoint``, by default beside the result. If that is lost, a fresh one reads all input
+        again, which must still be there, and arrives at the same result.
         """
-        settings = self.changes.sparkSession.conf
+        spark, checkpoint = self.changes.sparkSession, checkpoint or f"{self.output_dir}/_checkpoint"
+
+        def store_batch(batch: DataFrame, number: int) -> None:
+            # Batches count from 0 in every checkpoint, so the number alone doesn't name one.
+            stream_id = json.loads(Folder(spark, checkpoint).read("metadata"))["id"]
+            self.store(batch, f"{stream_id}/{number}")
+
         for name, value in STATE_STORE_SETTINGS.items():
-            if settings.get(name, None) is None:
-                settings.set(name, value)
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.changes.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.output_dir}/_checkpoint")
-            .foreachBatch(lambda batch, number: self.store(batch, f"batch_{number}"))
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(store_batch)
             .trigger(**trigger)
             .start()
         )

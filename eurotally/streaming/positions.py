@@ -29,6 +29,10 @@ def live_positions(feed: DataFrame, corrections: DataFrame, output_dir: str) ->
     positions = Table(spark, f"{output_dir}/positions", _POSITION_KEY, _POSITION_SCHEMA)
 
     def store(arrived: DataFrame, tag: str) -> None:
+        if positions.tag not in (legs.tag, tag):
+            # A batch that will never be replayed was stopped between its two writes.
+            summed = _moves(legs.read().limit(0), legs.read())
+            positions.replace_all(summed.toDF(*_POSITION_KEY, "open_quantity", "legs"), legs.tag)
         with (
             briefly_staged(legs.newer(arrived, VERSION_RANK)) as newer,
             briefly_staged(_moves(legs.read(newer), newer)) as moves,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +13,6 @@ from eurotally import DailyRates
 from eurotally.jobs.loads import REJECTED_LINES
 from eurotally.plans.inputs import Inputs
 from eurotally.sources.catalog import stream_table
-from eurotally.sources.tables import IDS_PER_PARTITION_SETTING
 from eurotally.streaming.positions import live_positions
 from eurotally.streaming.round_trips import live_round_trips
 from eurotally.streaming.statements import live_cash_ledger, live_tax_forms
@@ -45,18 +45,18 @@ def deliver(source_dir: str, inbox: Path, tables: list[str], part: int, file_nam
         pq.write_table(rows.take(list(range(part, rows.num_rows, PARTS))), folder / f"{file_name}.parquet")
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_late_and_repeated_rows_and_stops_inside_a_batch(spark, awkward_dir, tmp_path, name):
-    spark = spark.newSession()
-    spark.conf.set(IDS_PER_PARTITION_SETTING, "16")
-    live, tables, takes_rates, written_last = STREAMS[name]
-    inbox = tmp_path / "inbox"
-    rates = [Inputs(spark, awkward_dir).rates] if takes_rates else []
+def caught_up(spark, name: str, source_dir: str, folder: Path):
+    """The result of the stream ``name`` once it has stored all of ``folder``'s inbox."""
+    live, tables, takes_rates, _ = STREAMS[name]
+    rates = [Inputs(spark, source_dir).rates] if takes_rates else []
+    streams = [stream_table(spark, str(folder / "inbox"), table, files_per_batch=1) for table in tables]
+    return live(*streams, *rates, str(folder / "output")).catch_up()
 
-    def catch_up():
-        streams = [stream_table(spark, str(inbox), table, files_per_batch=1) for table in tables]
-        return live(*streams, *rates, str(tmp_path / "output")).catch_up()
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_late_and_repeated_rows_and_stops_inside_a_batch(spark, awkward_dir, tmp_path, name):
+    _, tables, _, written_last = STREAMS[name]
+    inbox, catch_up = tmp_path / "inbox", partial(caught_up, spark, name, awkward_dir, tmp_path)
     deliver(awkward_dir, inbox, tables, 0, "first")
     assert not catch_up().isEmpty()
     deliver(awkward_dir, inbox, tables, 1, "second")
@@ -69,6 +69,20 @@ def test_late_and_repeated_rows_and_stops_inside_a_batch(spark, awkward_dir, tmp
     assert_same_rows(catch_up().toArrow(), expected_rows(name, awkward_dir))
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_fresh_checkpoint_over_a_half_stored_batch_loses_and_doubles_no_row(spark, awkward_dir, tmp_path, name):
+    live, tables, takes_rates, written_last = STREAMS[name]
+    deliver(awkward_dir, tmp_path / "inbox", tables, 0, "first")
+    with stopped_at(written_last):
+        caught_up(spark, name, awkward_dir, tmp_path)
+
+    inputs = Inputs(spark, awkward_dir)
+    rates = [inputs.rates] if takes_rates else []
+    anew = live(*map(inputs.stream, tables), *rates, str(tmp_path / "output"))
+    anew.start(checkpoint=str(tmp_path / "fresh")).awaitTermination()
+    assert_same_rows(anew.read().toArrow(), expected_rows(name, awkward_dir))
+
+
 def test_a_running_stream_replaces_and_withdraws_a_form_and_cleans_up_after_each_batch(spark, tmp_path):
     inbox, output = tmp_path / "statement_files.parquet", str(tmp_path / "output")
     inbox.mkdir()
