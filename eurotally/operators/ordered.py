@@ -163,6 +163,11 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
     return LargeGroups(rows, keys).in_order(rows, keys, order)
 
 
+def in_range_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
+    """Order groups that are expected to be few and large. All are sliced, so none is measured."""
+    return OrderedRows([_in_ranges(rows, keys, order)], keys, order)
+
+
 def in_line_order(rows: DataFrame, keys: Sequence[str]) -> OrderedRows:
     """Order groups by ``line_no``, which is unique in each and so yields bounded slices without measuring."""
     sliced = rows.selectExpr(
