@@ -14,7 +14,7 @@ from eurotally.functions.text import literal, matches
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # The text between a cell's quotes. Possessive quantifiers keep matching linear and off the stack.
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
+QUOTED_TEXT = '(?:[^"]++|"")*+'
 
 
 def without_byte_order_mark(text: str) -> str:
@@ -25,14 +25,14 @@ def without_byte_order_mark(text: str) -> str:
 def is_malformed(line: str, separator: str = ",") -> str:
     """Whether ``line`` uses a double quote other than to wrap a whole cell."""
     gap = re.escape(separator)
-    sound = matches(line, f'[^"]*+(?:(?<![^{gap}])"{_QUOTED_TEXT}"(?![^{gap}])[^"]*+)*+')
+    sound = matches(line, f'[^"]*+(?:(?<![^{gap}])"{QUOTED_TEXT}"(?![^{gap}])[^"]*+)*+')
     return f"""(contains({line}, '"') AND NOT {sound})"""
 
 
 def raw_cells(line: str, separator: str = ",") -> str:
     """The cells of a well-formed line, unwrapped but with inner quotes still doubled."""
     gap = re.escape(separator)
-    cell = literal(f'"?+((?<="){_QUOTED_TEXT}|[^{gap}]*+)"?+{gap}')
+    cell = literal(f'"?+((?<="){QUOTED_TEXT}|[^{gap}]*+)"?+{gap}')
     return f"""if(contains({line}, '"'),
                   regexp_extract_all(concat({line}, {literal(separator)}), {cell}, 1),
                   split({line}, {literal(gap)}))"""
@@ -50,7 +50,7 @@ def split_cells(line: str, separator: str = ",") -> str:
 
 def first_cell(line: str) -> str:
     """The value of the first cell of a well-formed line, without splitting the rest; empty text if it has none."""
-    quoted = f"""regexp_extract({line}, {literal(f'"({_QUOTED_TEXT})')}, 1)"""
+    quoted = f"""regexp_extract({line}, {literal(f'"({QUOTED_TEXT})')}, 1)"""
     return f"""if(startswith({line}, '"'), replace({quoted}, '""', '"'), substring_index({line}, ',', 1))"""
 
 

@@ -16,12 +16,14 @@ import pyarrow.fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
 from eurotally.functions.cells import BYTE_ORDER_MARK, without_byte_order_mark
+from eurotally.functions.records import split_ended_lines
 from eurotally.functions.text import literal, matches
 from eurotally.operators.grouping import summarize
 from eurotally.operators.latest import latest_per_key
 from eurotally.operators.lookup import broadcast_if_small
 from eurotally.session import shuffle_partitions
 from eurotally.sources.files import Folder, listed_files
+from eurotally.sources.records import file_records, join_lines
 from eurotally.sources.scratch import checkpoint, stage
 
 WHOLE_FILE_BYTES = 16 * 2**20
@@ -47,7 +49,8 @@ class StatementFolder:
     def __init__(self, spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> None:
         self._spark = spark
         self._path = path
-        self._whole_file_bytes = whole_file_bytes
+        # A compressed file may be large at any size.
+        self._is_large = f"(_metadata.file_size > {whole_file_bytes} OR {_IS_COMPRESSED})"
         self._files = spark.read.format("binaryFile").load(path)
 
     def uploads(self) -> DataFrame:
@@ -70,28 +73,43 @@ class StatementFolder:
 
     def lines(self, uploads: DataFrame | None = None) -> DataFrame:
         """The non-empty lines of all files, or of the given ``uploads``, with their ids and ``line_no``."""
-        # A compressed file may be large at any size.
-        is_large = f"(_metadata.file_size > {self._whole_file_bytes} OR {_IS_COMPRESSED})"
-        texts = self._files.where(f"NOT {is_large}").selectExpr(*_ids(), "CAST(content AS string) AS file_text")
-        if uploads is not None:
-            # The scan packs files by size, the longest together; the join's shuffle evens that out.
-            spread = texts.repartition(shuffle_partitions(self._spark), *UPLOAD_KEY)
-            texts = spread.join(uploads, UPLOAD_KEY, "left_semi")
-        if self._files.where(is_large).isEmpty():
-            return file_lines(texts)
+        lines, pieces = file_lines(self._small_files(uploads)), self._large_files(uploads, "value")
+        return lines if pieces is None else lines.unionByName(_without_endings(_number_across_splits(pieces)))
+
+    def records(self, uploads: DataFrame | None = None) -> DataFrame:
+        """Like ``lines``, but a quoted cell may hold line breaks; see ``eurotally.sources.records``.
+
+        The records are the same wherever a file is divided. It is divided only after an LF, so a file
+        whose lines all end in a lone CR is read by one task.
+        """
+        records = file_records(self._small_files(uploads))
+        pieces = self._large_files(uploads, f"explode({split_ended_lines('concat(value, chr(10))')})")
+        return records if pieces is None else records.unionByName(join_lines(_number_across_splits(pieces), UPLOAD_KEY))
+
+    def _small_files(self, uploads: DataFrame | None) -> DataFrame:
+        texts = self._files.where(f"NOT {self._is_large}").selectExpr(*_ids(), "CAST(content AS string) AS file_text")
+        if uploads is None:
+            return texts
+        # The scan packs files by size, the longest together; the join's shuffle evens that out.
+        return texts.repartition(shuffle_partitions(self._spark), *UPLOAD_KEY).join(uploads, UPLOAD_KEY, "left_semi")
+
+    def _large_files(self, uploads: DataFrame | None, value: str) -> DataFrame | None:
+        """What ``value`` makes of the text between any two LFs, with its ``split`` and its ``place`` there."""
+        if self._files.where(self._is_large).isEmpty():
+            return None
         pieces = (
             self._spark.read.text(self._path, lineSep="\n")
-            .where(is_large)
+            .where(self._is_large)
             .selectExpr(
                 *_ids(),
                 "value",
                 f"if({_IS_COMPRESSED}, NULL, _metadata.file_size) AS file_size",
                 "_metadata.file_block_start AS split",
-                "monotonically_increasing_id() AS place",
             )
+            .selectExpr("* EXCEPT (value)", f"{value} AS value")
+            .selectExpr("*", "monotonically_increasing_id() AS place")
         )
-        wanted = pieces if uploads is None else pieces.join(uploads, UPLOAD_KEY, "left_semi")
-        return file_lines(texts).unionByName(_number_across_splits(stage(wanted, "large-files")))
+        return stage(pieces if uploads is None else pieces.join(uploads, UPLOAD_KEY, "left_semi"), "large-files")
 
 
 def latest_uploads(uploads: DataFrame) -> DataFrame:
@@ -171,11 +189,7 @@ def _ids(file_name: str = _SCANNED_NAME) -> list[str]:
 
 
 def _number_across_splits(pieces: DataFrame) -> DataFrame:
-    """Number the lines of files that were read split by split, and drop each CR that an LF followed.
-
-    The reader hides the byte-order mark and whether the last line has an LF, but the file's size
-    tells: counting an LF for every line overshoots by one byte if it has none. Without a size, it has one.
-    """
+    """Add each line's ``line_no``, and its file's ``last_line_no`` and ``bytes_counted``."""
     split_key = [*UPLOAD_KEY, "split"]
     in_file = f"PARTITION BY {', '.join(UPLOAD_KEY)}"
     splits = summarize(
@@ -186,9 +200,15 @@ def _number_across_splits(pieces: DataFrame) -> DataFrame:
         f"sum(lines) OVER ({in_file}) AS last_line_no",
         f"sum(bytes) OVER ({in_file}) AS bytes_counted",
     )
-    numbered = pieces.join(broadcast_if_small(checkpoint(splits)), split_key).selectExpr(
-        "*", "place + shift AS line_no"
-    )
+    return pieces.join(broadcast_if_small(checkpoint(splits)), split_key).selectExpr("*", "place + shift AS line_no")
+
+
+def _without_endings(numbered: DataFrame) -> DataFrame:
+    """The non-empty lines, less each CR that an LF followed.
+
+    The reader hides the byte-order mark and whether the last line has an LF, but the file's size
+    tells: counting an LF for every line overshoots by one byte if it has none. Without a size, it has one.
+    """
     is_cut_off = f"line_no = last_line_no AND file_size - (bytes_counted - 1) IN (0, {len(BYTE_ORDER_MARK.encode())})"
     has_ending = f"endswith(value, '\\r') AND ({is_cut_off}) IS NOT TRUE"
     text = f"if({has_ending}, left(value, length(value) - 1), value) AS line_text"
