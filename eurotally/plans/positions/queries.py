@@ -9,6 +9,7 @@ from eurotally.operators.ordered import OrderedRows
 from eurotally.plans.inputs import Inputs
 from eurotally.positions import currencies, lots, stocks
 from eurotally.positions.derivatives import contracts_in_time_order, flat_to_flat_trips
+from eurotally.positions.funds import fund_income
 from eurotally.positions.returns import position_returns
 from eurotally.positions.stocks import STOCK_COLUMNS
 from eurotally.positions.strategies import option_strategies, strategy_form_lines
@@ -91,6 +92,13 @@ def year_end_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_at_year_ends(_stock_holdings(spark, data_dir), inputs.table("statements"), inputs.rates)
 
 
+def fund_income_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fund holding's yearly distributions, advance lump sum and sale gains, for the separate fund form."""
+    inputs = Inputs(spark, data_dir)
+    legs = inputs.trades(*STOCK_COLUMNS).legs()
+    return fund_income(legs, inputs.cash(), inputs.table("statements"), inputs.table("instruments"), inputs.rates)
+
+
 def _stock_holdings(spark: SparkSession, data_dir: str) -> OrderedRows:
     inputs = Inputs(spark, data_dir)
     return stocks.holdings_in_time_order(inputs.trades(*STOCK_COLUMNS).legs(), inputs.table("statements"))

@@ -98,6 +98,27 @@ def held_over_year_ends(holdings: OrderedRows) -> DataFrame:
     )
 
 
+def purchases_by_month(holdings: OrderedRows) -> DataFrame:
+    """The ``units`` bought in each month, by the ``closed_year`` of their later leg, with their ``gain_eur``.
+
+    Units that are still open have neither. Those that cover a short sale close in the year they are bought.
+    """
+    closed = _pairs(holdings).selectExpr(
+        *holdings.keys,
+        "inflow.trade_ts",
+        "year(greatest(inflow.trade_ts, outflow.trade_ts)) AS closed_year",
+        "matched AS units",
+        "matched * (outflow.unit_eur + inflow.unit_eur) AS gain_eur",
+    )
+    still_open = open_lots(holdings).where("open_quantity > 0")
+    return summarize(
+        closed.union(still_open.selectExpr(*holdings.keys, "trade_ts", "NULL", "open_quantity", "NULL")),
+        [*holdings.keys, "year(trade_ts) AS bought_year", "month(trade_ts) AS bought_month", "closed_year"],
+        "sum(units) AS units",
+        "sum(gain_eur) AS gain_eur",
+    )
+
+
 def _pairs(holdings: OrderedRows, *details: str) -> DataFrame:
     flows = holdings.adding("flow_eur / abs(quantity) AS unit_eur")
     return match_first_in_first_out(flows, "quantity", [*holdings.order, "unit_eur", *details])

@@ -14,8 +14,7 @@ from eurotally.sources.scratch import stage
 
 # The columns of a leg that stock positions need, beyond those that every ledger has.
 STOCK_COLUMNS = ("symbol", "quantity", "price", "fee")
-
-_HOLDING_KEY = ("account_id", "symbol", "currency")
+HOLDING_KEY = ("account_id", "symbol", "currency")
 
 
 def stock_trades(legs: DataFrame) -> DataFrame:
@@ -41,7 +40,7 @@ def with_account(rows: DataFrame, statements: DataFrame, *columns: str) -> DataF
 def holdings_in_time_order(legs: DataFrame, statements: DataFrame) -> OrderedRows:
     """``stock_trades`` per account, symbol and currency, in the order in which they happened."""
     trades = stage(with_account(stock_trades(legs), statements), "stock-trades")
-    return in_order(trades, _HOLDING_KEY, ["trade_ts", *LINE_KEY])
+    return in_order(trades, HOLDING_KEY, ["trade_ts", *LINE_KEY])
 
 
 def average_cost(holdings: OrderedRows) -> DataFrame:
@@ -68,7 +67,7 @@ def average_cost(holdings: OrderedRows) -> DataFrame:
     realized = f"if({is_purchase}, -flow_eur * expm1(log_survival), flow_eur * double(covered) / double(-quantity))"
     return summarize(
         rolled.rows,
-        _HOLDING_KEY,
+        HOLDING_KEY,
         f"{wide('sum(greatest(quantity, 0) - covered)')} AS held",
         f"{wide('sum(greatest(-quantity, 0) - covered)')} AS uncovered",
         f"{net('-flow_eur * exp(log_survival)', is_purchase)} AS cost_eur",

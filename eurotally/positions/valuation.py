@@ -16,6 +16,8 @@ from eurotally.positions.lots import held_over_year_ends
 from eurotally.sources.scratch import stage
 from eurotally.vocabulary import BASE_CURRENCY
 
+_YEAR_END_RATE = f"if(currency = '{BASE_CURRENCY}', 1, rate)"
+
 
 def value_at_year_ends(holdings: OrderedRows, statements: DataFrame, rates: DailyRates) -> DataFrame:
     """Per account, tax year and holding that isn't flat: its units, cost, value and unrealized result.
@@ -32,11 +34,8 @@ def value_at_year_ends(holdings: OrderedRows, statements: DataFrame, rates: Dail
         f"{wide('sum(units)')} AS held",
         "sum(cost_eur) AS cost_eur",
     )
-    prices = _last_of_each_year(holdings.rows, ["symbol", "currency"], holdings.order, "price")
-    year_end_rates = _last_of_each_year(fill_calendar(rates.quotes), ["currency"], ["rate_date"], "rate")
-    priced = _as_of_tax_year(held, broadcast_if_small(stage(prices, "prices")), ["symbol", "currency"])
-    value = f"double(held) * double(price) / if(currency = '{BASE_CURRENCY}', 1, rate)"
-    return _as_of_tax_year(priced, broadcast_if_small(year_end_rates, rates.size), ["currency"]).selectExpr(
+    value = f"double(held) * double(price) / {_YEAR_END_RATE}"
+    return _with_price_and_rate(held, holdings, rates).selectExpr(
         "account_id",
         "tax_year",
         "symbol",
@@ -50,6 +49,22 @@ def value_at_year_ends(holdings: OrderedRows, statements: DataFrame, rates: Dail
     )
 
 
+def unit_values(holdings: OrderedRows, rates: DailyRates, years: Sequence[int]) -> DataFrame:
+    """Per traded symbol and currency, ``unit_eur`` at the end of each ``tax_year`` given; null before any trade."""
+    traded = holdings.rows.select("symbol", "currency").distinct()
+    yearly = traded.selectExpr("*", f"explode(array({', '.join(map(str, years))})) AS tax_year")
+    return _with_price_and_rate(yearly, holdings, rates).selectExpr(
+        *yearly.columns, f"double(price) / {_YEAR_END_RATE} AS unit_eur"
+    )
+
+
+def _with_price_and_rate(rows: DataFrame, holdings: OrderedRows, rates: DailyRates) -> DataFrame:
+    prices = _last_of_each_year(holdings.rows, ["symbol", "currency"], holdings.order, "price")
+    year_end_rates = _last_of_each_year(fill_calendar(rates.quotes), ["currency"], ["rate_date"], "rate")
+    priced = _as_of_tax_year(rows, broadcast_if_small(stage(prices, "prices")), ["symbol", "currency"])
+    return _as_of_tax_year(priced, broadcast_if_small(year_end_rates, rates.size), ["currency"])
+
+
 def _last_of_each_year(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """Each year's last ``value`` by ``order``, which starts with a time, and the years for which it stands."""
     time = order[0]

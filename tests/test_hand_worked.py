@@ -337,3 +337,36 @@ def test_a_second_reading_makes_a_statement_whole_only_if_every_line_passes(run,
     assert stored("lines/recovered_lines", "line_text") == [(line,) for line in sorted(changed)]
     assert (stored("lines/tax_form", "name", "value"), stored("upload/tax_form")) == (list(FORM.items()), [])
     assert (stored("lines/rejected_lines"), stored("upload/rejected_lines", "reason")) == ([], [("date",)])
+
+
+def test_funds_accrue_an_advance_that_comes_off_their_gain(run):
+    listed = [{"symbol": "FUND", "kind": "fund"}, {"symbol": "REIT", "kind": "reit"}, {"symbol": "S", "kind": "share"}]
+    legs = [
+        # Another account's trades set the year-end prices: 100, 110 and 110.2.
+        leg("2017-12-01", "FUND", -1, 100, statement_id=7),
+        leg("2018-12-03", "FUND", -1, 110, statement_id=7),
+        leg("2019-12-02", "FUND", 2, 110.2, statement_id=7),
+        leg("2018-07-02", "FUND", 100, 104),
+        leg("2019-03-01", "FUND", -40, 109, fee=-4),
+        leg("2020-03-02", "FUND", -10, 90),
+        leg("2020-02-03", "REIT", 5, 20),
+        leg("2020-02-03", "S", 5, 20),
+    ]
+    entries = [
+        entry("2018-09-03", "Dividends", "FUND(IE01) Cash Dividend", 20),
+        entry("2018-09-03", "Withholding Tax", "FUND(IE01) Tax", -3),
+        entry("2020-01-07", "Dividends", "REIT (US01) Cash Dividend", 8, "USD"),
+        entry("2020-01-07", "Dividends", "S(US02) Cash Dividend", 8),
+    ]
+    statements = [*YEARS, {"statement_id": 7, "account_id": 2}]
+    found = run("fund_income_form", trade_legs=legs, cash_entries=entries, instruments=listed, statements=statements)
+    # Per unit: half a year of 0.609 less 0.2 paid out; then the rise of 0.2; then nothing, as the price fell.
+    accrued = 0.2045 + 0.2
+    assert tuples(found) == [
+        (1, "FUND", "EUR", 2018, 20, 20.45, 0),
+        (1, "FUND", "EUR", 2019, 0, 12, round(196 - 40 * 0.2045, 6)),
+        (1, "FUND", "EUR", 2020, 0, 0, round(-140 - 10 * accrued, 6)),
+        (1, "REIT", "EUR", 2020, 0, 0, 0),
+        (1, "REIT", "USD", 2020, 4, 0, 0),
+        (2, "FUND", "EUR", 2019, 0, 0, -10.4),
+    ]
