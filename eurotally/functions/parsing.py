@@ -1,8 +1,8 @@
-"""Strict readers for the numbers and dates of a statement. Unreadable text gives null."""
+"""Readers for the numbers and dates of a statement. Unreadable text gives null."""
 
 from __future__ import annotations
 
-from eurotally.functions.text import matches
+from eurotally.functions.text import literal, matches
 from eurotally.schemas import MONEY
 
 # One to thirteen digits, plain or grouped in threes, with optional sign and fraction.
@@ -10,6 +10,16 @@ _NUMBER = r"[+-]?(?:[0-9]{1,13}|[0-9]{1,3}(?:,[0-9]{3}){1,3}|[0-9](?:,[0-9]{3}){
 # YYYY-MM-DD, optionally followed by HH:MM:SS after a space or a comma and a space.
 _TIMESTAMP = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:,? (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
 
+# The English months.
+_MONTHS = "JANUARY FEBRUARY MARCH APRIL MAY JUNE JULY AUGUST SEPTEMBER OCTOBER NOVEMBER DECEMBER".split()
+# YYYY-MM-DD, 'Month D, YYYY' or D-Month-YYYY, optionally followed by HH:MM, with or without seconds and their fraction.
+_FREE_FORM_TIMESTAMP = (
+    r"(?:((?!0000)[0-9]{4})-([0-9]{2})-([0-9]{2})"
+    r"|[A-Za-z]{3,9} ([0-9]{1,2}), ((?!0000)[0-9]{4})"
+    r"|([0-9]{1,2})-[A-Za-z]{3,9}-((?!0000)[0-9]{4}))"
+    r"(?:(?:,? |T)((?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]{1,6})?)?))?"
+)
+
 
 def is_number(text: str) -> str:
     """Whether ``text`` is a number as statements print them."""
@@ -29,3 +39,15 @@ def read_number(text: str) -> str:
 def read_timestamp(text: str) -> str:
     """``text`` as a timestamp without zone; a bare date means midnight."""
     return f"CASE WHEN {matches(text, _TIMESTAMP)} THEN try_cast(replace({text}, ',') AS timestamp_ntz) END"
+
+
+def read_free_form_timestamp(text: str) -> str:
+    """``read_timestamp`` that also takes month names, a 'T' before the time, and fractional or no seconds.
+
+    A month is English, in full or by its first three letters, in any case. No accepted text has two readings.
+    """
+    name = f"upper(regexp_extract({text}, '[A-Za-z]{{3,}}', 0))"
+    names = ",".join([*(month[:3] for month in _MONTHS), *_MONTHS])
+    month = f"if({text} LIKE '____-__-%', '$2', string((find_in_set({name}, '{names}') - 1) % 12 + 1))"
+    plain = f"regexp_replace({text}, {literal(_FREE_FORM_TIMESTAMP)}, concat('$1$5$7-', {month}, '-$3$4$6 $8'))"
+    return f"CASE WHEN {matches(text, _FREE_FORM_TIMESTAMP)} THEN try_cast({plain} AS timestamp_ntz) END"

@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from eurotally.ledgers.rates import DailyRates
-from eurotally.ledgers.reading import STRICT, parse_in_formats
-from eurotally.ledgers.sections import StatementText
+from eurotally.ledgers.reading import STRICT, Reading
 from eurotally.operators.grouping import in_report_order, stack_rows
 from eurotally.reports.income import PAYOUT_KEYS, payouts_by_country
 from eurotally.reports.profit_loss import pl_by_asset, pl_by_currency_asset
 from eurotally.schemas import MONEY_SUM
-from eurotally.session import side_by_side
-from eurotally.sources.csv_folder import CsvFolder
+from eurotally.sources.csv_set import CsvSet
 from eurotally.sources.statement_folder import StatementFolder
 from eurotally.vocabulary import PAYOUT_SECTIONS, TRADES
 
@@ -31,16 +27,23 @@ _REPORTS = {
 
 
 def export_reports(
-    spark: SparkSession, input_dir: str, quotes: DataFrame, output_dir: str, formats: str = STRICT
+    spark: SparkSession,
+    input_dir: str,
+    quotes: DataFrame,
+    output_dir: str,
+    formats: str = STRICT,
+    multiline: bool = False,
+    free_form_dates: bool = False,
 ) -> None:
     """Write the P/L detail, P/L summary, dividends and withholding of each statement's latest file.
 
-    Each report gets a folder in ``output_dir`` and replaces an earlier export. There are no total
-    rows, and rejected lines are left out while their statements stay in. For ``formats``, see
-    ``parse_in_formats``.
+    Each report gets a folder in ``output_dir``, and together they replace an earlier export; see
+    ``CsvSet``. There are no total rows, and rejected lines are left out while their statements stay in.
+    For ``formats``, ``multiline`` and ``free_form_dates``, see ``Reading``.
     """
-    text = StatementText(StatementFolder(spark, input_dir).latest_lines(), has_repeats=False)
-    parsed = parse_in_formats(text, DailyRates.from_quotes(quotes), formats, [TRADES, *PAYOUT_SECTIONS]).staged()
+    reading = Reading(formats, multiline, free_form_dates)
+    text = reading.text(StatementFolder(spark, input_dir))
+    parsed = reading.parse(text, DailyRates.from_quotes(quotes), [TRADES, *PAYOUT_SECTIONS]).staged()
     detail = pl_by_currency_asset(parsed.trades)
     payouts = payouts_by_country(parsed.cash)
     reports = {
@@ -49,30 +52,30 @@ def export_reports(
         "dividends": payouts.where("report = 'dividends'"),
         "withholding": payouts.where("report = 'withholding'"),
     }
-    side_by_side(
-        spark,
-        *(
-            partial(_folder(spark, output_dir, name).replace, in_report_order(reports[name], *keys))
-            for name, (keys, _) in _REPORTS.items()
-        ),
+    _report_set(spark, output_dir).replace(
+        {name: in_report_order(reports[name], *keys) for name, (keys, _) in _REPORTS.items()}
     )
 
 
 def read_exported_reports(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The four exported reports as one table. A key that a report doesn't have reads 'All'."""
+    """The four exported reports as one table. A key that a report doesn't have reads 'All'.
+
+    An export that was stopped halfway, or whose parts were changed since, raises ``IncompleteSet``.
+    """
 
-    def read(name: str) -> DataFrame:
-        stored = _folder(spark, output_dir, name).read()
+    def in_common_columns(name: str, stored: DataFrame) -> DataFrame:
         rows = stored.withColumnsRenamed({"realized_pl": "amount", "pl_eur": "amount_eur"})
         # CSV reads empty text as null, and no key is ever null.
         keys = (f"coalesce({key}, '') AS {key}" if key in rows.columns else f"'All' AS {key}" for key in PAYOUT_KEYS)
         measures = (column for column in rows.columns if column not in ("statement_id", *PAYOUT_KEYS))
         return rows.selectExpr("statement_id", f"'{name}' AS report", *keys, *measures)
 
-    return stack_rows(*map(read, _REPORTS))
+    return stack_rows(*(in_common_columns(*report) for report in _report_set(spark, output_dir).read().items()))
 
 
-def _folder(spark: SparkSession, output_dir: str, name: str) -> CsvFolder:
-    keys, measures = _REPORTS[name]
-    schema = ", ".join(["statement_id bigint", *(f"{key} string" for key in keys), measures])
-    return CsvFolder(spark, f"{output_dir}/{name}", schema)
+def _report_set(spark: SparkSession, output_dir: str) -> CsvSet:
+    schemas = {
+        name: ", ".join(["statement_id bigint", *(f"{key} string" for key in keys), measures])
+        for name, (keys, measures) in _REPORTS.items()
+    }
+    return CsvSet(spark, output_dir, schemas)

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eurotally.jobs.loads import CASH_LEDGER, REJECTED_LINES, TRADE_LEDGER, LedgerTable
 from eurotally.ledgers.rates import DailyRates
-from eurotally.ledgers.reading import STRICT, parse_in_formats
+from eurotally.ledgers.reading import STRICT, Reading
 from eurotally.ledgers.sections import StatementText
 from eurotally.ledgers.statements import ParsedStatements, parse_statements
 from eurotally.reports.bundle import StatementReports
 from eurotally.reports.round_trips import with_class_totals
 from eurotally.reports.tax_form import HAS_FORM, LINE_NAMES, ROW_COUNTS, assess, form_rows, left_off
+from eurotally.schemas import LINE_KEY
 from eurotally.session import side_by_side
 from eurotally.sources.scratch import stage
 from eurotally.sources.statement_folder import StatementFolder, latest_uploads
@@ -32,6 +33,8 @@ def run_tax_year(
     run_id: str | None = None,
     rules: TaxRules = DEFAULT_RULES,
     formats: str = STRICT,
+    multiline: bool = False,
+    free_form_dates: bool = False,
 ) -> DataFrame:
     """Turn each statement's latest file in ``input_dir`` into ledgers, reports and a tax form.
 
@@ -40,18 +43,18 @@ def run_tax_year(
     parsed statements among them, are not computed again. New input needs a new ``run_id``, or none.
 
     ``rules`` shape the round trips and the form alike; ``include_cfd`` switches that one rule on.
-    For ``formats``, see ``parse_in_formats``.
+    For ``formats``, ``multiline`` and ``free_form_dates``, see ``Reading``.
 
     Returns one row per statement with its upload, status, row counts and five form lines.
     """
     rules = replace(rules, include_cfd=include_cfd or rules.include_cfd)
-    output = _Output(spark, output_dir, run_id and f"{run_id}: {formats}, {rules}")
+    reading = Reading(formats, multiline, free_form_dates)
+    output = _Output(spark, output_dir, run_id and f"{run_id}: {reading}, {rules}")
     folder = StatementFolder(spark, input_dir)
     uploads = output.write("latest_uploads", lambda: latest_uploads(folder.uploads()))
 
     def parse() -> DataFrame:
-        text = StatementText(folder.lines(uploads), has_repeats=False)
-        return parse_in_formats(text, DailyRates.from_quotes(quotes), formats).relevant_entries()
+        return reading.parse(reading.text(folder, uploads), DailyRates.from_quotes(quotes)).relevant_entries()
 
     parsed = ParsedStatements(output.write("parsed_statements", parse), is_staged=True)
     reports = StatementReports(parsed, rules)
@@ -73,14 +76,22 @@ def write_tax_forms(
     text: StatementText, quotes: DataFrame, output_dir: str, rules: TaxRules = DEFAULT_RULES
 ) -> DataFrame:
     """Store the tax forms of statement text, its rejected lines and the statements left off; return the forms."""
-    output = _Output(quotes.sparkSession, output_dir)
     parsed = parse_statements(text, DailyRates.from_quotes(quotes)).staged()
-    side_by_side(
-        output.spark,
-        lambda: _write_forms(output, lambda: assess(parsed, rules, text.statements())),
-        lambda: output.write_ledger(REJECTED_LINES, parsed),
+    return _write_forms_and_rejects(parsed, text.statements(), output_dir, rules)
+
+
+def import_free_form_dates(
+    text: StatementText, rates: DailyRates, output_dir: str, rules: TaxRules = DEFAULT_RULES
+) -> DataFrame:
+    """``write_tax_forms`` for statements whose dates have month names, fractional seconds or no seconds.
+
+    Returns each booking's ``date_text`` as printed, the ``booked_ts`` read from it, and its ``amount_eur``.
+    """
+    parsed = Reading(free_form_dates=True).parse(text, rates, carried=["booked_at AS date_text"]).staged()
+    _write_forms_and_rejects(parsed, text.statements(), output_dir, rules)
+    return parsed.entries.where("verdict = 'booked'").selectExpr(
+        *LINE_KEY, "section", "date_text", "booked_at AS booked_ts", "amount / rate AS amount_eur"
     )
-    return output.written["tax_form"]
 
 
 def write_report(
@@ -118,6 +129,18 @@ class _Output:
         return self.write(ledger.name, partial(ledger.rows, parsed), ledger.schema, in_key_order=True)
 
 
+def _write_forms_and_rejects(
+    parsed: ParsedStatements, statements: DataFrame, output_dir: str, rules: TaxRules
+) -> DataFrame:
+    output = _Output(statements.sparkSession, output_dir)
+    side_by_side(
+        output.spark,
+        lambda: _write_forms(output, lambda: assess(parsed, rules, statements)),
+        lambda: output.write_ledger(REJECTED_LINES, parsed),
+    )
+    return output.written["tax_form"]
+
+
 def _write_payouts(output: _Output, payouts: DataFrame) -> None:
     for report in ("dividends", "withholding"):
         output.write(report, partial(payouts.where(payouts.report == report).drop, "report"))

@@ -78,7 +78,7 @@ HAS_KNOWN_CATEGORY = matches("asset_category", _KNOWN_CATEGORY)
 
 
 def parse_localized(
-    text: StatementText, rates: DailyRates, glossary: Mapping[str, Sequence[str]] = GLOSSARY
+    text: StatementText, rates: DailyRates, glossary: Mapping[str, Sequence[str]] = GLOSSARY, **options
 ) -> ParsedStatements:
     """Read statements of any supported dialect, which may differ from one statement to the next.
 
@@ -95,7 +95,7 @@ def parse_localized(
     named = fields.selectExpr("* EXCEPT (asset_category)", f"{_english_category(glossary)} AS asset_category")
     is_foreign = "NOT " + matches("line_text", rf"(?s)\W*{TRADES}.*")
     is_unknown = f"{is_foreign} AND NOT {HAS_KNOWN_CATEGORY}"
-    return parse_fields(_in_plain_formats(named), rates, has_unknown_category=is_unknown)
+    return parse_fields(_in_plain_formats(named), rates, has_unknown_category=is_unknown, **options)
 
 
 def _translation(name: str, glossary: Mapping[str, Sequence[str]]) -> str:

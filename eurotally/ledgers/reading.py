@@ -3,31 +3,73 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
+from eurotally.functions.cells import is_malformed, join_cells, without_byte_order_mark
 from eurotally.functions.formats import lenient_number, lenient_timestamp
+from eurotally.functions.parsing import read_free_form_timestamp, read_timestamp
+from eurotally.functions.records import ends_in_quotes, has_line_break, record_cells, with_whole_times
 from eurotally.functions.text import computed_once
 from eurotally.ledgers.localized import parse_localized
 from eurotally.ledgers.rates import DailyRates
 from eurotally.ledgers.sections import StatementText
 from eurotally.ledgers.statements import NUMBER_FIELDS, ParsedStatements, ledger_layout, parse_fields, parse_statements
+from eurotally.sources.statement_folder import StatementFolder, latest_uploads
 from eurotally.vocabulary import LEDGER_SECTIONS
 
 STRICT, LENIENT, LOCALIZED = FORMATS = ("strict", "lenient", "localized")
 
 
-def parse_in_formats(
-    text: StatementText, rates: DailyRates, formats: str, sections: Sequence[str] = LEDGER_SECTIONS
-) -> ParsedStatements:
-    """Read at least ``sections`` by ``parse_statements``, ``parse_leniently`` or ``parse_localized``."""
-    if formats not in FORMATS:
-        raise ValueError(f"formats is one of {', '.join(FORMATS)}, not {formats!r}.")
-    if formats == LOCALIZED:
-        return parse_localized(text, rates)
-    return (parse_leniently if formats == LENIENT else parse_statements)(text, rates, sections)
+@dataclass(frozen=True)
+class Reading:
+    """The choices for reading statements, which combine freely.
+
+    Attributes:
+        formats: Whether ``parse_statements``, ``parse_leniently`` or ``parse_localized`` reads the cells.
+        multiline: Let a quoted cell of a comma-separated file hold line breaks, and take a stray quote as
+            text. A record counts as its first line. One whose quote is never closed is rejected, and takes
+            the rest of its file with it.
+        free_form_dates: Also read the dates of ``read_free_form_timestamp``.
+    """
+
+    formats: str = STRICT
+    multiline: bool = False
+    free_form_dates: bool = False
+
+    def __post_init__(self) -> None:
+        if self.formats not in FORMATS:
+            raise ValueError(f"formats is one of {', '.join(FORMATS)}, not {self.formats!r}.")
+
+    def text(self, folder: StatementFolder, uploads: DataFrame | None = None) -> StatementText:
+        """The text of the ``uploads`` in ``folder``; by default, of each statement's latest."""
+        uploads = latest_uploads(folder.uploads()) if uploads is None else uploads
+        if not self.multiline:
+            return StatementText(folder.lines(uploads), has_repeats=False)
+        text = without_byte_order_mark("line_text")
+        records = folder.records(uploads).selectExpr(
+            "*", f"if({has_line_break('line_text')}, {with_whole_times(text)}, {text}) AS text"
+        )
+        # Between other separators, a quote that looks stray may well wrap a cell.
+        is_stray = f"{self.formats != LOCALIZED} AND {is_malformed('text')} AND NOT {ends_in_quotes('text')}"
+        plain = f"""CASE WHEN NOT unclosed AND {is_stray} THEN {join_cells(record_cells("text"))}
+                         WHEN text != line_text THEN text END"""
+        rewritten = records.selectExpr("* EXCEPT (text)", f"{computed_once(plain)} AS plain_text")
+        return StatementText(rewritten, has_repeats=False, rewritten="plain_text")
+
+    def parse(
+        self, text: StatementText, rates: DailyRates, sections: Sequence[str] = LEDGER_SECTIONS, **options
+    ) -> ParsedStatements:
+        """Read at least ``sections``, with the ``options`` of ``parse_fields``."""
+        options["read_time"] = read_free_form_timestamp if self.free_form_dates else read_timestamp
+        if self.formats == LOCALIZED:
+            return parse_localized(text, rates, **options)
+        return (parse_leniently if self.formats == LENIENT else parse_statements)(text, rates, sections, **options)
 
 
 def parse_leniently(
-    text: StatementText, rates: DailyRates, sections: Sequence[str] = LEDGER_SECTIONS
+    text: StatementText, rates: DailyRates, sections: Sequence[str] = LEDGER_SECTIONS, **options
 ) -> ParsedStatements:
     """Read English statements, trying other date formats and the decimal comma on cells that are unreadable.
 
@@ -43,4 +85,4 @@ def parse_leniently(
         f"NOT plain <=> array({names}) AS is_rewritten",
         *(f"plain[{place}] AS {name}" for place, name in enumerate(retried)),
     )
-    return parse_fields(plain, rates, is_recovered="is_rewritten")
+    return parse_fields(plain, rates, is_recovered="is_rewritten", **options)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -101,18 +101,28 @@ def ledger_layout(sections: Sequence[str] = LEDGER_SECTIONS) -> FieldLayout:
 
 
 def parse_statements(
-    text: StatementText, rates: DailyRates, sections: Sequence[str] = LEDGER_SECTIONS
+    text: StatementText, rates: DailyRates, sections: Sequence[str] = LEDGER_SECTIONS, **options
 ) -> ParsedStatements:
-    """Read ``sections`` of the statements. The result is lazy; use ``staged`` for several reports."""
-    return parse_fields(text.fields(ledger_layout(sections), keep_malformed=True), rates)
+    """Read ``sections``, with the ``options`` of ``parse_fields``. The result is lazy; see ``staged``."""
+    return parse_fields(text.fields(ledger_layout(sections), keep_malformed=True), rates, **options)
 
 
 def parse_fields(
-    records: DataFrame, rates: DailyRates, is_recovered: str = "false", has_unknown_category: str = "false"
+    records: DataFrame,
+    rates: DailyRates,
+    is_recovered: str = "false",
+    has_unknown_category: str = "false",
+    *,
+    read_time: Callable[[str], str] = read_timestamp,
+    carried: Sequence[str] = (),
 ) -> ParsedStatements:
     """Type and validate records whose fields have been read by a ``ledger_layout``.
 
     The two conditions are on the records: one keeps a booked line's text, the other rejects the line.
+
+    Args:
+        read_time: The reader of dates and times.
+        carried: Further columns for the entries, computed from the records' text as in ``selectExpr``.
     """
     absent = [f"string(NULL) AS {column}" for column in ledger_layout().columns if column not in records.columns]
     flaw = f"""CASE WHEN section IS NULL THEN 'malformed'
@@ -132,7 +142,8 @@ def parse_fields(
             f"{is_recovered} AS is_recovered",
             *_TEXT_FIELDS,
             *(f"if(flaw IS NULL, {number_value(column)}, NULL) AS {column}" for column in NUMBER_FIELDS),
-            f"{read_timestamp('booked_at')} AS booked_at",
+            f"{read_time('booked_at')} AS booked_at",
+            *carried,
         )
     )
     rated = rates.attach(typed, "booked_at").selectExpr(

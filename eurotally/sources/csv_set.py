@@ -1,14 +1,23 @@
-"""A folder of CSV files for other tools, which holds one current set of rows and nothing else."""
+"""Several CSV tables for other tools, which are replaced together and count only as a whole."""
 
 from __future__ import annotations
 
+import json
 import re
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from eurotally.functions.text import literal
+from eurotally.operators.grouping import stack_rows, summarize
+from eurotally.session import side_by_side
 from eurotally.sources.files import Folder, ScratchFolder
 
+STATUS_FILE = "_STATUS.json"
+
+_PARTS = "part-*.csv"
 _PART_NAME = re.compile(r"part-[0-9]{5,}\.csv")
 # By default Spark would trim text and escape quotes with a backslash.
 _OPTIONS = {
@@ -20,35 +29,90 @@ _OPTIONS = {
 }
 
 
-class CsvFolder:
-    """Files ``part-00000.csv``, ``part-00001.csv`` and so on, each with the column names of ``schema``."""
+class IncompleteSet(OSError):
+    """A folder does not hold exactly what one finished write put there."""
+
+
+class CsvSet:
+    """One folder per table of ``schemas``, with files ``part-00000.csv`` and so on that start with column names.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    ``_STATUS.json`` beside the folders says whether the set is ``complete``, and if so gives the number
+    and a checksum of each table's lines. Other tools should read it before and after the parts.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schemas: Mapping[str, str]) -> None:
         self._spark = spark
         self._path = path.rstrip("/")
-        self._schema = StructType.fromDDL(schema)
+        self._folder = Folder(spark, self._path)
+        self._schemas = {name: StructType.fromDDL(schema) for name, schema in schemas.items()}
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the content of the part files.
+    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+        """Make ``tables`` the content of the part files, one file per partition.
 
-        They are first written aside, so a failed job leaves the earlier rows. Parts that only an
-        earlier, larger set needed are left with just their header. No other file is touched.
+        All are first written aside, so a job that fails there leaves the earlier set complete. The set
+        is marked incomplete while the parts are swapped in. Parts that only an earlier, larger set needed
+        are left with just their column names. No other file is touched.
         """
-        folder, draft = Folder(self._spark, self._path), ScratchFolder(self._spark, self._path, "_draft")
+        draft = ScratchFolder(self._spark, self._path, "_draft")
         try:
-            columns = (rows[field.name].cast(field.dataType) for field in self._schema)
-            rows.select(*columns).write.save(f"{draft.path}/rows", "csv", **_OPTIONS)
-            names = Folder(self._spark, f"{draft.path}/rows").names()
-            written = sorted(name for name in names if name.endswith(".csv"))
-            parts = {f"part-{number:05d}.csv": name for number, name in enumerate(written)}
-            for part, name in parts.items():
-                folder.rename(f"{draft.path.rpartition('/')[2]}/rows/{name}", part)
+            side_by_side(self._spark, *(partial(self._write, tables[name], name, draft) for name in self._schemas))
+            fingerprints = self._fingerprints(draft.path)
+            self._mark(complete=False)
+            for name in self._schemas:
+                self._swap_in(name, draft)
+            self._mark(complete=True, tables=fingerprints)
         finally:
             draft.discard()
-        for name in folder.names():
-            if _PART_NAME.fullmatch(name) and name not in parts:
-                folder.write(name, f"{','.join(self._schema.names)}\n".encode())
 
-    def read(self) -> DataFrame:
-        """The rows, as any CSV reader finds them."""
-        return self._spark.read.load(self._path, "csv", self._schema, pathGlobFilter="part-*.csv", **_OPTIONS)
+    def read(self) -> dict[str, DataFrame]:
+        """Each table's rows, once executors have held every line against the status file.
+
+        Raises:
+            IncompleteSet: No write has finished, the last was stopped, or a part has since been lost,
+                changed, added or put back from another set.
+        """
+        status = json.loads(self._folder.read(STATUS_FILE)) if self._folder.has(STATUS_FILE) else {}
+        if not status.get("complete") or not all(map(self._folder.has, self._schemas)):
+            raise IncompleteSet(f"{self._path} holds no complete set; write it again.")
+        found = self._fingerprints(self._path)
+        if differing := [name for name in self._schemas if found[name] != status["tables"].get(name)]:
+            raise IncompleteSet(f"The parts of {', '.join(differing)} in {self._path} are not those of one write.")
+        options = {**_OPTIONS, "multiLine": "true", "pathGlobFilter": _PARTS}
+        return {
+            name: self._spark.read.load(f"{self._path}/{name}", "csv", schema, **options)
+            for name, schema in self._schemas.items()
+        }
+
+    def _write(self, rows: DataFrame, name: str, draft: ScratchFolder) -> None:
+        columns = (rows[field.name].cast(field.dataType) for field in self._schemas[name])
+        rows.select(*columns).write.save(f"{draft.path}/{name}", "csv", **_OPTIONS)
+
+    def _swap_in(self, name: str, draft: ScratchFolder) -> None:
+        written = (file for file in Folder(self._spark, f"{draft.path}/{name}").names() if file.endswith(".csv"))
+        in_order = sorted(written, key=lambda file: (len(file), file))
+        parts = {f"part-{number:05d}.csv": file for number, file in enumerate(in_order)}
+        for part, file in parts.items():
+            self._folder.rename(f"{draft.path.rpartition('/')[2]}/{name}/{file}", f"{name}/{part}")
+        for part in Folder(self._spark, f"{self._path}/{name}").names():
+            if _PART_NAME.fullmatch(part) and part not in parts:
+                self._folder.write(f"{name}/{part}", f"{self._header(name)}\n".encode())
+
+    def _fingerprints(self, path: str) -> dict[str, dict[str, int]]:
+        """Per table, how many lines its parts have besides the column names, and the sum of their hashes."""
+        # A part that fails the file system's own checksum then shows as missing lines.
+        lines = (
+            self._spark.read.option("ignoreCorruptFiles", True)
+            .text(f"{path}/{name}", lineSep="\n", pathGlobFilter=_PARTS)
+            .where(f"value != {literal(self._header(name))}")
+            .selectExpr(f"{literal(name)} AS name", "CAST(xxhash64(value) AS decimal(28,0)) AS hash")
+            for name in self._schemas
+        )
+        sums = summarize(stack_rows(*lines), ["name"], "count(*)", "sum(hash)").collect()
+        found = {name: {"lines": count, "checksum": int(total) % 2**64} for name, count, total in sums}
+        return {name: found.get(name, {"lines": 0, "checksum": 0}) for name in self._schemas}
+
+    def _header(self, name: str) -> str:
+        return ",".join(self._schemas[name].names)
+
+    def _mark(self, **status: object) -> None:
+        self._folder.write(STATUS_FILE, json.dumps(status, indent=2).encode())
