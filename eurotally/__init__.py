@@ -1,9 +1,11 @@
 """Brokerage activity statements to EUR ledgers, reports and German tax-form lines, on Spark."""
 
+from eurotally.jobs.evidence import write_evidence
 from eurotally.jobs.export import export_reports
 from eurotally.jobs.tax_run import run_tax_year
 from eurotally.ledgers.cash import CashLedger
 from eurotally.ledgers.rates import DailyRates
+from eurotally.ledgers.reading import Reading
 from eurotally.ledgers.trades import TradeLedger
 from eurotally.reports.bundle import StatementReports
 from eurotally.session import build_session
@@ -15,6 +17,7 @@ from eurotally.vocabulary import TaxRules
 __all__ = [
     "CashLedger",
     "DailyRates",
+    "Reading",
     "StatementFolder",
     "StatementReports",
     "Table",
@@ -24,4 +27,5 @@ __all__ = [
     "export_reports",
     "read_rates",
     "run_tax_year",
+    "write_evidence",
 ]

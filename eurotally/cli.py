@@ -9,12 +9,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from eurotally.jobs.evidence import write_evidence
 from eurotally.jobs.export import export_reports
 from eurotally.jobs.tax_run import run_tax_year
-from eurotally.ledgers.reading import FORMATS, STRICT
+from eurotally.ledgers.rates import DailyRates
+from eurotally.ledgers.reading import FORMATS, STRICT, Reading
 from eurotally.plans.registry import named_queries
 from eurotally.session import build_session
 from eurotally.sources.rate_files import read_rates
+from eurotally.sources.statement_folder import StatementFolder
 from eurotally.sources.tables import Table
 from eurotally.vocabulary import DEFAULT_RULES, TaxRules
 
@@ -33,17 +36,29 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _tax_run(spark: SparkSession, options: argparse.Namespace) -> None:
     quotes = read_rates(spark, options.rates)
-    rules = TaxRules(options.include_cfd, tuple(options.domestic_symbols), options.domestic_country).with_multipliers(
-        futures=options.futures_multiplier, options=options.options_multiplier, cfd=options.cfd_multiplier
-    )
     summary = run_tax_year(
-        spark, options.input, quotes, options.output, run_id=options.run_id, rules=rules, formats=options.formats
+        spark, options.input, quotes, options.output, run_id=options.run_id, rules=_rules(options), **_reading(options)
     )
     summary.groupBy("status").count().orderBy("status").show()
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
-    export_reports(spark, options.input, read_rates(spark, options.rates), options.output, options.formats)
+    export_reports(spark, options.input, read_rates(spark, options.rates), options.output, **_reading(options))
+
+
+def _evidence(spark: SparkSession, options: argparse.Namespace) -> None:
+    reading, rates = Reading(**_reading(options)), DailyRates.from_quotes(read_rates(spark, options.rates))
+    write_evidence(reading.text(StatementFolder(spark, options.input)), rates, options.output, _rules(options), reading)
+
+
+def _rules(options: argparse.Namespace) -> TaxRules:
+    return TaxRules(options.include_cfd, tuple(options.domestic_symbols), options.domestic_country).with_multipliers(
+        futures=options.futures_multiplier, options=options.options_multiplier, cfd=options.cfd_multiplier
+    )
+
+
+def _reading(options: argparse.Namespace) -> dict[str, object]:
+    return {"formats": options.formats, "multiline": options.multiline, "free_form_dates": options.free_form_dates}
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -75,20 +90,29 @@ def _parser() -> argparse.ArgumentParser:
         default=STRICT,
         help="lenient also reads other dates and decimal commas; localized, other languages and separators too",
     )
+    folders.add_argument("--multiline", action="store_true", help="let quoted cells hold line breaks")
+    folders.add_argument(
+        "--free-form-dates", action="store_true", help="also read month names, and fractional or no seconds"
+    )
 
-    tax_run = commands.add_parser("tax-run", parents=[folders], help="write all ledgers, reports and tax forms")
-    tax_run.add_argument("--include-cfd", action="store_true", help="count CFD results on the form")
+    rules = argparse.ArgumentParser(add_help=False)
+    rules.add_argument("--include-cfd", action="store_true", help="count CFD results on the form")
     for name, _, multiplier in DEFAULT_RULES.derivatives:
-        tax_run.add_argument(f"--{name}-multiplier", type=float, default=multiplier, help="units per contract")
-    tax_run.add_argument(
+        rules.add_argument(f"--{name}-multiplier", type=float, default=multiplier, help="units per contract")
+    rules.add_argument(
         "--domestic-symbols", nargs="*", default=DEFAULT_RULES.domestic_symbols, help="parts of domestic option symbols"
     )
-    tax_run.add_argument("--domestic-country", default=DEFAULT_RULES.domestic_country, help="two-letter code")
+    rules.add_argument("--domestic-country", default=DEFAULT_RULES.domestic_country, help="two-letter code")
+
+    tax_run = commands.add_parser("tax-run", parents=[folders, rules], help="write all ledgers, reports and tax forms")
     tax_run.add_argument("--run-id", help="name of the run; give it again to resume after a stop")
     tax_run.set_defaults(run=_tax_run)
 
     commands.add_parser("export", parents=[folders], help="write four reports as CSV").set_defaults(run=_export)
 
+    evidence = commands.add_parser("evidence", parents=[folders, rules], help="write the lines behind each form as CSV")
+    evidence.set_defaults(run=_evidence)
+
     commands.add_parser("list", help="list the named queries")
 
     query = commands.add_parser("query", help="run a named query")

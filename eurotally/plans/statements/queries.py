@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eurotally.jobs.evidence import read_evidence, write_evidence
 from eurotally.jobs.loads import (
     CASH_LEDGER,
     REJECTED_CASH_LINES,
@@ -124,6 +125,13 @@ def tax_form_with_cfd(spark: SparkSession, data_dir: str, keep_in: str | None =
     return write_tax_forms(inputs.text, inputs.table("fx_rates"), inputs.output_dir, TaxRules(include_cfd=True))
 
 
+def tax_form_evidence(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
+    """Every statement line behind each form value, checked against the form, written as one set and read back."""
+    inputs = Inputs(spark, data_dir, keep_in)
+    write_evidence(inputs.text, inputs.rates, f"{inputs.output_dir}/evidence")
+    return read_evidence(spark, f"{inputs.output_dir}/evidence")["schedules"]
+
+
 def consolidated_tax_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forms of all accounts under one top account, added up per tax year."""
     inputs = Inputs(spark, data_dir)
