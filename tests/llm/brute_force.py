@@ -1,9 +1,12 @@
-"""Plain loops that state what the searches must find."""
+"""Plain loops that state what the operators must find."""
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import defaultdict
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 
@@ -40,3 +43,44 @@ def nearest(rows, query_ids, k):
 
 def _words(text):
     return tuple(re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower()))
+
+
+def sha256(*parts):
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def leaf_of(row):
+    return sha256(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in row))
+
+
+def folded_root(row, proof):
+    return reduce(lambda node, siblings: sha256(siblings[0], node, siblings[1]), proof, leaf_of(row))
+
+
+def merkle_proofs(rows, arity):
+    """The root of rows that start with id and source, and each distinct leaf's subroot and first proof."""
+    sources = defaultdict(list)
+    for source, _, leaf in in_order((row[1], row[0], leaf_of(row)) for row in rows):
+        sources[source].append(leaf)
+    trees = [_whole_tree(leaves, arity) for leaves in sources.values()]
+    top, proofs = _whole_tree([tree[-1][0] for tree in trees], arity), {}
+    for number, tree in enumerate(trees):
+        for place, leaf in enumerate(tree[0]):
+            proofs.setdefault(leaf, (tree[-1][0], _siblings(tree, place, arity) + _siblings(top, number, arity)))
+    return top[-1][0], proofs
+
+
+def _whole_tree(nodes, arity):
+    levels = [nodes]
+    while len(levels[-1]) > 1:
+        levels.append([sha256(*run) for run in batched(levels[-1], arity)])
+    return levels
+
+
+def _siblings(levels, place, arity):
+    steps = []
+    for nodes in levels[:-1]:
+        first = place - place % arity
+        steps.append(("".join(nodes[first:place]), "".join(nodes[place + 1 : first + arity])))
+        place //= arity
+    return steps
