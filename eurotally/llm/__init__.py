@@ -12,6 +12,9 @@ Nothing else in the library depends on this package. Each operator has a module
 ``warc``             Zstandard web archives
 ``mixing``           sources repeated or thinned to target weights
 ``token_files``      compressed files of token ids
+``quality``          a classifier of good and bad texts
+``infilling``        texts with their middle moved to the end
+``merkle``           a manifest that proves which rows a dataset has
 """
 
 import sys

@@ -1,7 +1,7 @@
 """The operators applied, with production settings, to a folder of tables.
 
-The tables are ``documents`` (doc_id, text, lang, source), ``benchmark`` (item_id, text), ``pages``
-(page_id, url, html) and ``embeddings`` (vec_id, embedding).
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from eurotally.llm.boilerplate import drop_boilerplate, markup_lines
 from eurotally.llm.decontamination import find_contamination
+from eurotally.llm.frames import use_small_batches
+from eurotally.llm.infilling import fill_in_middle, restored
 from eurotally.llm.jaccard import JaccardJoin
 from eurotally.llm.language import fit_language_model, identify_languages
+from eurotally.llm.merkle import MerkleManifest
 from eurotally.llm.mixing import SourceMix
 from eurotally.llm.neighbours import VectorIndex
+from eurotally.llm.quality import fit_quality_model, score_quality, with_sampled_labels
 from eurotally.llm.token_files import read_token_files, write_token_files
 from eurotally.llm.warc import read_archives, write_archives
 from eurotally.sources.catalog import read_table
@@ -24,6 +28,7 @@ from eurotally.sources.scratch import scratch_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
 END_OF_DOCUMENT = 2
+LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +38,7 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language and spans, from a model that saw none of the quarter marked ``held_out``."""
-    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _held_out())
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _held_out(2, folds=4))
     model = fit_language_model(docs.where("NOT held_out AND doc_id IS NOT NULL"))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "spans")
 
@@ -84,6 +89,37 @@ def token_file_round_trip(spark: SparkSession, data_dir: str, keep_in: str | Non
     return store_as_tokens(read_table(spark, data_dir, "documents"), keep_in)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, from a model that saw no label of the fifth marked ``held_out``."""
+    held_out = _held_out(0, folds=5)
+    docs = _texts(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(~held_out).selectExpr("doc_id", "quality AS label")
+    model = fit_quality_model(with_sampled_labels(docs, labels))
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def infilling_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for infilling, with the hashes of the result and of the text rebuilt from it."""
+    return fill_in_middle(_texts(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        F.col("n_tokens").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def manifest_audit(docs: DataFrame, copy: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write the manifest of ``docs``, and check each row of a ``copy`` against it. Proofs are given by their hashes."""
+    manifest = MerkleManifest.write(docs, folder or scratch_folder(docs.sparkSession, "manifest"), LEAF_COLUMNS)
+    siblings = "array_join(transform(proof, step -> concat(step.before, step.after)), '')"
+    return manifest.verify(copy).selectExpr(
+        "doc_id", "leaf", "subroot", "root", f"sha2({siblings}, 256) AS proof_sha256", "folded_root", "verified"
+    )
+
+
 def store_as_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """``doc_id, start, n_tokens, ids_crc32`` from token files of ``docs`` in ``folder`` or in scratch space."""
     spark = docs.sparkSession
@@ -97,5 +133,11 @@ def definition(name: str) -> str:
     return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def _held_out() -> Column:
-    return F.expr("crc32(string(doc_id)) % 4 <=> 2")
+def _texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table whose texts will pass through Python."""
+    use_small_batches(spark)
+    return read_table(spark, data_dir, name)
+
+
+def _held_out(fold: int, folds: int) -> Column:
+    return F.expr(f"crc32(string(doc_id)) % {folds} <=> {fold}")
