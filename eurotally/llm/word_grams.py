@@ -1,8 +1,8 @@
 """Texts as sparse vectors of hashed word n-grams.
 
-A word lies between ASCII white space. It counts in two ways: by its spelling, with A-Z in lower case, and by
-its shape, such as ``Aa,`` for "Hello," and ``A!`` for "BUY!!", marked if the text has had the word before.
-Shapes carry over to words and languages that no labelled text has.
+A word lies between ASCII white space. It counts in three ways: by its spelling, with A-Z in lower case; by its
+shape, such as ``Aa,`` for "Hello," and ``A!`` for "BUY!!"; and by whether the text has had it before. The last
+two carry over to words and languages that no labelled text has.
 """
 
 from __future__ import annotations
@@ -56,14 +56,14 @@ def word_grams(texts: pa.Array, max_words: int, bits: int) -> SparseRows:
 
 
 def _word_sequences(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The text of each word, and the words as hashes of their spellings and of their shapes."""
+    """The text of each word, and the words as hashes of their spellings, of their shapes and of being repeats."""
     data = utf8(texts)
     words, spellings = find_words(data, (data.units != 0x20) & ((data.units < 0x09) | (data.units > 0x0D)))
     encoded, owners = spellings.dictionary_encode(), owners_of(words.bounds)
     codes, vocabulary = encoded.indices.to_numpy(), utf8(encoded.dictionary)
     spelled, shaped = _hashes(ascii_lower(vocabulary), 1).take(codes), _hashes(_shapes(vocabulary), 2).take(codes)
     is_repeat = pd.Index(spelled + owners.view(np.uint64) * _MIXER).duplicated()
-    return owners, [spelled, shaped + is_repeat]
+    return owners, [spelled, shaped, is_repeat + np.uint64(1)]
 
 
 def _shapes(words: Texts) -> Texts:

@@ -66,8 +66,8 @@ def test_a_text_s_vector_counts_its_own_grams_whatever_its_neighbours():
     texts = ["a b a", None, "", " \t\n", "É\0", "a b a", "x"]
     assert vectors(texts, 3) == [vectors([text], 3)[0] for text in texts]
     assert vectors(texts)[1:4] == [{BIAS: 1}] * 3
-    # Twice the word 'a' and a new small word; once 'b', a repeated small word, and each of four pairs.
-    assert sorted(value**2 for value in vectors(texts)[0].values()) == pytest.approx([0.1] * 6 + [0.2] * 2 + [1])
+    # Three small words; twice 'a', a new word and two small ones; once 'b', a repeat and each of four other pairs.
+    assert sorted(15 * value**2 for value in vectors(texts)[0].values()) == pytest.approx([1] * 6 + [2] * 3 + [3, 15])
 
 
 @pytest.mark.parametrize("language", ["aa", "bb"])
