@@ -6,38 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from eurotally.llm.frames import disclose, enclose, lookup
+from eurotally.llm.frames import disclose, enclose
+from eurotally.llm.markup import trimmed
 from eurotally.llm.urls import host_of
 from eurotally.operators.grouping import summarize
 from eurotally.operators.lookup import ROW_OVERHEAD_BYTES
+from eurotally.operators.skew import spread_join
 from eurotally.sources.scratch import stage
 
-# The HTML elements that start or end a line.
-_BLOCK_ELEMENTS = (
-    "address|article|aside|blockquote|body|br|dd|div|dl|dt|figcaption|figure|footer|form|h[1-6]|head|header|hr|html"
-    "|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul"
-)
-# A comment, script, style or block tag, or a line feed outside a tag. The leading class skips plain text quickly.
-_LINE_BREAK = (
-    r"[\n<](?:(?<=\n)(?![^<>]{0,500}+>)|(?<=<)"
-    r"(?is:!--.*?(?:-->|\z)|script\b.*?(?:</script>|\z)|style\b.*?(?:</style>|\z)"
-    rf"|/?(?:{_BLOCK_ELEMENTS})\b[^<>]*>))"
-)
-_OTHER_TAG = r"<[!/a-zA-Z][^<>]*>"
-_BLANKS = " \t\r"
 # A host's boilerplate is kept in this many lists, by hash, so that a line is looked for in a short one.
 _BUCKETS = 256
 
 
-def markup_lines(html: Column) -> Column:
-    """The lines of HTML, one per block element, without scripts, styles, comments, tags and blank lines."""
-
-    def visible(piece: Column) -> Column:
-        return _trimmed(F.when(piece.contains("<"), F.regexp_replace(piece, _OTHER_TAG, "")).otherwise(piece))
-
-    return F.array_remove(F.transform(F.array_remove(F.split(html, _LINE_BREAK), ""), visible), "")
-
-
 def boilerplate_lines(pages: DataFrame, max_ratio: float = 0.3, min_pages: int = 2) -> DataFrame:
     """``host, line_hash, n_pages, host_pages`` for each line that ``drop_boilerplate`` drops."""
     hashes = F.array_remove(F.array_distinct(F.transform(_lines(pages), _hash)), F.xxhash64(F.lit("")))
@@ -48,9 +28,9 @@ def boilerplate_lines(pages: DataFrame, max_ratio: float = 0.3, min_pages: int =
     )
     counts = summarize(lines.where("host != ''"), ["host", "line_hash"], "count(*) AS n_pages")
     counts = stage(counts.where(F.col("n_pages") >= min_pages), "line-counts")
-    hosts = summarize(counts, ["host"], "max(n_pages) AS host_pages", "count(*) AS n_lines")
-    shares = lookup(counts.where("line_hash IS NOT NULL"), stage(hosts, "hosts"), ["host"], "n_lines")
-    return shares.where(F.col("n_pages") / F.col("host_pages") > max_ratio).drop("n_lines")
+    hosts = stage(summarize(counts, ["host"], "max(n_pages) AS host_pages"), "hosts")
+    shares = spread_join(counts.where("line_hash IS NOT NULL"), hosts, ["host"], stored=True)
+    return shares.where(F.col("n_pages") / F.col("host_pages") > max_ratio)
 
 
 def drop_boilerplate(pages: DataFrame, max_ratio: float = 0.3, min_pages: int = 2) -> DataFrame:
@@ -62,29 +42,28 @@ def drop_boilerplate(pages: DataFrame, max_ratio: float = 0.3, min_pages: int =
     than ``min_pages`` pages, so a host's only page is left whole. A line counts once per page.
 
     Every row is a page, also a repeated one and one with a null text, which stays null. Pages
-    without a host belong to no site and lose nothing. No rows give no rows.
+    without a host belong to no site and lose nothing. Pages and lines of any length are read whole.
+    No rows give no rows.
 
     Counting shuffles only hashes. A host has at most ``1 / max_ratio`` times as many boilerplate
     lines as its average page has lines, so they fit one row.
     """
     buckets = summarize(
         boilerplate_lines(pages, max_ratio, min_pages),
-        ["host", "host_pages", f"pmod(line_hash, {_BUCKETS}) AS bucket"],
+        ["host", f"pmod(line_hash, {_BUCKETS}) AS bucket"],
         "collect_list(line_hash) AS hashes",
     )
     per_host = summarize(
         buckets,
-        ["host AS site", "host_pages"],
+        ["host"],
         "map_from_entries(collect_list(struct(bucket, hashes))) AS boilerplate",
         f"sum(8 * size(hashes) + octet_length(host) + {2 * ROW_OVERHEAD_BYTES}) AS n_bytes",
     )
     per_host = stage(per_host, "boilerplate")
-    # Pages without a host match nothing, and must not meet in one task. No host has a slash.
-    rows = enclose(pages, host=host_of(F.col("url")), lines=_lines(pages)).withColumn(
-        "site", F.expr("if(host = '', concat('/', spark_partition_id()), host)")
-    )
+    rows = enclose(pages, host=host_of(F.col("url")), lines=_lines(pages))
     size = per_host.selectExpr("coalesce(sum(n_bytes), 0)").first()[0]
-    known = lookup(rows, per_host, ["site"], "host_pages", size).withColumn("hashes", F.transform("lines", _hash))
+    joined = spread_join(rows, per_host, ["host"], "left", size=size, stored=True)
+    known = joined.withColumn("hashes", F.transform("lines", _hash))
     is_boilerplate = f"array_contains(try_element_at(boilerplate, pmod(hashes[place], {_BUCKETS})), hashes[place])"
     kept = F.expr(f"filter(lines, (line, place) -> {is_boilerplate} IS NOT TRUE)")
     cleaned = known.withColumn("kept", kept).withColumns(
@@ -103,8 +82,4 @@ def _lines(pages: DataFrame) -> Column:
 
 
 def _hash(line: Column) -> Column:
-    return F.xxhash64(_trimmed(line))
-
-
-def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(_BLANKS))
+    return F.xxhash64(trimmed(line))

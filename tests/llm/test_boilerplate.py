@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from eurotally.llm.boilerplate import drop_boilerplate, markup_lines
+from eurotally.llm.boilerplate import drop_boilerplate
+from eurotally.llm.markup import markup_lines
 from tests.llm.support import frame, tuples
 
 PAGES = "page_id bigint, url string, text string"
@@ -43,3 +44,19 @@ def test_markup_becomes_a_line_per_block(spark):
         class=c>line</b>, 1 < 2<br>two\np</p> <!-- <p>no --><li>3'''
     found = spark.range(1).select(markup_lines(F.lit(html)), markup_lines(F.lit(None))).first()
     assert tuple(found) == (["One line, 1 < 2", "two", "p", "3"], None)
+
+
+def test_no_text_is_lost_and_no_markup_is_left_at_any_length(spark):
+    cases = {
+        "story 1\nHome > Shop": ["story 1", "Home > Shop"],
+        f'a <a\nhref="{"x" * 600_000}">link</a>': ["a link"],
+        f"<p {'a=b ' * 50_000}>many": ["many"],
+        "<script>x</script >after<STYLE media=all>y</Style\n>too": ["after", "too"],
+        "<style-guide>rules</style-guide> <p-card>stay</p-card><scripted>!": ["rules stay!"],
+        "<p title='a > b'>one <i data-x=\"1>2\">line</i><br/>it's <!-->two": ["one line", "it's", "two"],
+        "kept<script>never closed <p>x": ["kept"],
+        "R&amp;D &lt;p&gt; &amp;lt; &#233;&#x1F600;&euro;&apos;": ["R&D <p> &lt; é😀€'"],
+        "AT&T; a & b &amp &#0; &#xD800; &#9999999;&": ["AT&T; a & b &amp &#0; &#xD800; &#9999999;&"],
+    }
+    pages = frame(spark, enumerate(cases), "page_id bigint, html string")
+    assert tuples(pages.select("page_id", markup_lines(F.col("html")))) == list(enumerate(cases.values()))
