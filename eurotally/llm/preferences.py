@@ -6,17 +6,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eurotally.llm.frames import disclose, enclose, salted_join, use_small_batches
-from eurotally.llm.tokenizing import BatchTokenizer, share_vocabulary, worker_tokenizer
+from eurotally.llm.frames import disclose, enclose
+from eurotally.llm.tokenizing import share_vocabulary, worker_tokenizer
 from eurotally.llm.words import bounds_of, list_array, slices
 from eurotally.operators.grouping import summarize
-from eurotally.sources.scratch import stage
 
 SIDES = ("chosen", "rejected")
 
+_TEXTS = ("prompt", *SIDES)
 _LAST_TURN = 2**63 - 1
 
 
@@ -34,69 +35,69 @@ class ChatTemplate:
     trained_role: str = "assistant"
 
     def segments(self, turns: Column, trainable: bool) -> Column:
-        """An array of turns as an array of ``(text, trained)``, three per turn."""
+        """An array of turns as an array of ``(text, trained, is_mark)``, six per turn."""
 
-        def segment(text: Column, trained: Column) -> Column:
-            return F.struct(text.alias("text"), trained.alias("trained"))
+        def segment(text: Column | str, trained: Column | bool = False) -> Column:
+            values = {"text": text, "trained": trained, "is_mark": isinstance(text, str)}
+            return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))
 
         def of_turn(turn: Column) -> Column:
-            return F.array(
-                segment(F.concat(F.lit(self.before_role), turn.role, F.lit(self.after_role)), F.lit(False)),
-                segment(F.concat(turn.text, F.lit(self.end_of_turn)), (turn.role == self.trained_role) & trainable),
-                segment(F.lit(self.between_turns), F.lit(False)),
-            )
+            trained = (turn.role == self.trained_role) & trainable
+            heading = map(segment, (self.before_role, turn.role, self.after_role))
+            body = segment(turn.text, trained), segment(self.end_of_turn, trained)
+            return F.array(*heading, *body, segment(self.between_turns))
 
         return F.flatten(F.transform(turns, of_turn))
 
 
-def format_preferences(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 4096) -> DataFrame:
+def format_preferences(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Render each pair's longest common run of opening turns once, and what each side says after it.
 
     ``turns`` has ``pair_id, side, turn, role, text``, where ``side`` is ``chosen`` or ``rejected``.
-    The two sides part at the first turn number under which their roles or texts differ.
+    Turn numbers only order a side. The two part at the first position where their roles or texts differ.
 
-    The result has ``pair_id, part``, the ``prompt`` and ``n_prompt_turns``, and per side its text,
-    its ``_segments`` and its ``_mask``: the ``(start, end)`` in characters of what the loss covers.
+    The result has one row per pair: ``pair_id``, the ``prompt`` and ``n_prompt_turns``, and per side its
+    text, its ``_segments`` and its ``_mask``: the ``(start, end)`` in characters of what the loss covers.
     Masks come from the turns, so template marks inside a text cannot move them. ``status`` is
     ``ok``, ``identical`` if the sides never part, or ``untrainable`` if one then has no trained turn.
 
-    A pair is one row, ``part`` 0, unless its turn numbers pass ``part_turns``; then it goes on in
-    further rows, to be read in order of ``part``. So no conversation is too long for a task.
-
     Rows with a null pair id or another side are ignored, as are other columns. A null role or text
-    is empty, and a null turn comes last. A repeated row counts once. Different messages under one
-    turn number all stay, ordered by role and text.
+    is empty, and a null turn comes last. Different messages under one turn number all stay, ordered by
+    role and text. Repeated rows fold into one before the only shuffle, so a task gathers no more of a
+    pair than its row of the result holds, however long its texts are. No rows give no rows.
     """
-    rows = turns.where(F.col("pair_id").isNotNull() & F.col("side").isin(*SIDES)).selectExpr(
+    turn = f"""named_struct('turn', coalesce(bigint(turn), {_LAST_TURN}),
+                            'role', coalesce(string(role), ''), 'text', coalesce(string(text), ''))"""
+    pairs = summarize(
+        turns.where(F.col("pair_id").isNotNull() & F.col("side").isin(*SIDES)),
+        ["pair_id"],
+        *(f"sort_array(collect_set({turn}) FILTER (WHERE side = '{side}')) AS {side}" for side in SIDES),
+    )
+    agreeing = "zip_with(chosen, rejected, (one, other) -> one.role <=> other.role AND one.text <=> other.text)"
+    parted = pairs.selectExpr("*", f"int(array_position(array_append({agreeing}, false), false)) AS fork").selectExpr(
         "pair_id",
-        "side",
-        f"coalesce(bigint(turn), {_LAST_TURN}) AS turn",
-        "coalesce(string(role), '') AS role",
-        "coalesce(string(text), '') AS text",
+        "slice(chosen, 1, fork - 1) AS prompt",
+        *(f"slice({side}, fork, size({side})) AS {side}" for side in SIDES),
     )
-    # A message that both sides have is carried on only once.
-    messages = summarize(rows, ["pair_id", "turn", "role", "text"], *(f"bool_or(side = '{s}') AS {s}" for s in SIDES))
-    messages = stage(messages, "messages")
-    placed = salted_join(messages, stage(_pairs(messages, template), "pairs"), ["pair_id"], "n_messages")
-    parts = summarize(
-        placed,
-        ["pair_id", f"greatest(least(turn, last_numbered), 0) DIV {part_turns} AS part", "status", "fork"],
-        "sort_array(collect_list(struct(turn, role, text, chosen, rejected))) AS turns",
+    has_answers = [F.array_contains(f"{side}.role", template.trained_role) for side in SIDES]
+    status = (
+        F.when(F.size("chosen") + F.size("rejected") == 0, "identical")
+        .when(has_answers[0] & has_answers[1], "ok")
+        .otherwise("untrainable")
     )
-
-    opening = F.filter("turns", lambda one: F.col("fork").isNull() | (one.turn < F.col("fork")))
-    columns = {"n_prompt_turns": F.size(opening), "prompt_segments": template.segments(opening, trainable=False)}
-    for side in SIDES:
-        own = F.expr(f"filter(turns, one -> one.turn >= fork AND one.{side})")
-        columns[f"{side}_segments"] = template.segments(own, trainable=True)
-    return parts.withColumns(columns).selectExpr(
+    segmented = parted.select(
+        "pair_id",
+        status.alias("status"),
+        F.size("prompt").alias("n_prompt_turns"),
+        *(template.segments(F.col(name), trainable=name in SIDES).alias(f"{name}_segments") for name in _TEXTS),
+    )
+    return segmented.select(
         "pair_id",
-        "part",
         "status",
         "n_prompt_turns",
-        *(f"array_join({name}_segments.text, '') AS {name}" for name in ("prompt", *SIDES)),
-        *(f"{_trained_spans(f'{side}_segments')} AS {side}_mask" for side in SIDES),
-        *(f"{name}_segments" for name in ("prompt", *SIDES)),
+        *(F.array_join(f"{name}_segments.text", "").alias(name) for name in _TEXTS),
+        *(_trained_spans(f"{side}_segments").alias(f"{side}_mask") for side in SIDES),
+        *(f"{name}_segments" for name in _TEXTS),
     )
 
 
@@ -104,58 +105,47 @@ def tokenize_preferences(formatted: DataFrame, vocabulary_path: str | None = Non
     """Replace the segments of ``format_preferences`` by ``prompt_ids`` and, per side, ``_ids`` and ``_loss``.
 
     ``_loss`` says of each id whether it is trained on. Segments are tokenized apart, so no token
-    straddles the edge of a mask, and both sides continue the same prompt ids.
+    straddles the edge of a mask, and both sides continue the same prompt ids. Only the template's marks
+    can become control tokens; in a role or a message, the same characters are spelled out as text.
     """
-    use_small_batches(formatted.sparkSession)
     vocabulary = share_vocabulary(formatted.sparkSession, vocabulary_path)
-    names = ("prompt", *SIDES)
 
     def tokenize(pairs: pa.Array) -> pa.Array:
-        tokenizer = worker_tokenizer(vocabulary)
-        return pa.StructArray.from_arrays([_tokenized(segments, tokenizer) for segments in pairs.flatten()], names)
+        return pa.StructArray.from_arrays([_tokenized(segments, vocabulary) for segments in pairs.flatten()], _TEXTS)
 
-    kind = ", ".join(f"{name} struct<ids: array<int>, loss: array<boolean>>" for name in names)
-    segments = [f"{name}_segments" for name in names]
+    kind = ", ".join(f"{name} struct<ids: array<int>, loss: array<boolean>>" for name in _TEXTS)
+    segments = [f"{name}_segments" for name in _TEXTS]
     rows = enclose(formatted, tokens=F.arrow_udf(tokenize, kind)(F.struct(*segments)))
-    added = {f"{name}_ids": f"tokens.{name}.ids" for name in names} | {f"{s}_loss": f"tokens.{s}.loss" for s in SIDES}
+    added = {f"{name}_ids": f"tokens.{name}.ids" for name in _TEXTS} | {f"{s}_loss": f"tokens.{s}.loss" for s in SIDES}
     return disclose(rows.withColumns({name: F.col(path) for name, path in added.items()}), *added).drop(*segments)
 
 
-def _pairs(messages: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Per pair: the ``fork``, its first turn number that the sides don't share, and its ``status``."""
-    marked = messages.withColumn("trained", F.col("role") == template.trained_role)
-    pairs = summarize(
-        marked,
-        ["pair_id"],
-        "min(turn) FILTER (WHERE NOT (chosen AND rejected)) AS fork",
-        *(f"max(turn) FILTER (WHERE trained AND {side}) AS last_{side}" for side in SIDES),
-        f"coalesce(max(turn) FILTER (WHERE turn < {_LAST_TURN}), 0) AS last_numbered",
-        "count(*) AS n_messages",
-    )
-    status = """CASE WHEN fork IS NULL THEN 'identical'
-                     WHEN last_chosen >= fork AND last_rejected >= fork THEN 'ok'
-                     ELSE 'untrainable' END AS status"""
-    return pairs.selectExpr("pair_id", "fork", status, "last_numbered", "n_messages")
-
-
-def _trained_spans(segments: str) -> str:
-    return f"""aggregate(
-        {segments},
-        named_struct('at', 0, 'spans', CAST(array() AS array<struct<start: int, end: int>>)),
-        (done, one) -> named_struct(
-            'at', done.at + length(one.text),
-            'spans', if(
-                one.trained,
-                array_append(done.spans, named_struct('start', done.at, 'end', done.at + length(one.text))),
-                done.spans))
-    ).spans"""
-
-
-def _tokenized(segments: pa.Array, tokenizer: BatchTokenizer) -> pa.Array:
-    texts, trained = segments.flatten().flatten()
-    encoded = [tokenizer.encode(texts[part]) for part in slices(texts)]
-    lengths = np.concatenate([np.diff(bounds) for _, bounds in encoded])
+def _trained_spans(segments: str) -> Column:
+    """Each span runs from a trained text to the end of the mark after it. Python sees only the lengths."""
+
+    def spans(measured: pa.Array) -> pa.Array:
+        lengths, opens = (field.to_numpy(zero_copy_only=False) for field in measured.flatten().flatten())
+        offsets, firsts = bounds_of(lengths), np.flatnonzero(opens)
+        row_bounds = bounds_of(measured.value_lengths().to_numpy())
+        span_bounds = np.searchsorted(firsts, row_bounds)
+        places = offsets[np.stack([firsts, firsts + 2])] - np.repeat(offsets[row_bounds[:-1]], np.diff(span_bounds))
+        return list_array(pa.StructArray.from_arrays(list(places.astype(np.int32)), ["start", "end"]), span_bounds)
+
+    measures = F.expr(f"transform({segments}, one -> struct(length(one.text), one.trained AND NOT one.is_mark))")
+    return F.arrow_udf(spans, "array<struct<start: int, end: int>>")(measures)
+
+
+def _tokenized(segments: pa.Array, vocabulary: Broadcast) -> pa.Array:
+    texts, *flags = segments.flatten().flatten()
+    trained, is_mark = (flag.to_numpy(zero_copy_only=False) for flag in flags)
+    lengths, by_kind = np.zeros(len(texts), np.int64), {}
+    for kind in (False, True):
+        tokenizer, own = worker_tokenizer(vocabulary, plain=not kind), texts.filter(is_mark == kind)
+        encoded = [tokenizer.encode(own[part]) for part in slices(own)]
+        lengths[is_mark == kind] = np.concatenate([np.diff(bounds) for _, bounds in encoded])
+        by_kind[kind] = np.concatenate([ids for ids, _ in encoded])
+    ids, in_mark = np.empty(lengths.sum(), np.int32), np.repeat(is_mark, lengths)
+    ids[~in_mark], ids[in_mark] = by_kind[False], by_kind[True]
     row_bounds = bounds_of(lengths)[bounds_of(segments.value_lengths().to_numpy())]
-    ids = np.concatenate([ids for ids, _ in encoded]).astype(np.int32)
-    loss = np.repeat(trained.to_numpy(zero_copy_only=False), lengths)
+    loss = np.repeat(trained, lengths)
     return pa.StructArray.from_arrays([list_array(ids, row_bounds), list_array(loss, row_bounds)], ["ids", "loss"])

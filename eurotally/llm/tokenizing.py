@@ -37,12 +37,12 @@ def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     return spark.sparkContext.broadcast({"json": file.read_text(encoding="utf-8")})
 
 
-def worker_tokenizer(vocabulary: Broadcast) -> BatchTokenizer:
+def worker_tokenizer(vocabulary: Broadcast, plain: bool = False) -> BatchTokenizer:
     """The tokenizer of a shared vocabulary. It lives with the worker's copy, so later tasks gain from earlier ones."""
-    shared = vocabulary.value
-    if "tokenizer" not in shared:
-        shared["tokenizer"] = BatchTokenizer(shared["json"])
-    return shared["tokenizer"]
+    shared, name = vocabulary.value, "plain tokenizer" if plain else "tokenizer"
+    if name not in shared:
+        shared[name] = BatchTokenizer(shared["json"], plain)
+    return shared[name]
 
 
 class BatchTokenizer:
@@ -51,14 +51,18 @@ class BatchTokenizer:
     A plain byte-level tokenizer never merges across the end of a word. Its texts are therefore cut
     there, and the library sees each distinct piece once, which is several times faster. Any other
     tokenizer gets whole texts.
+
+    Args:
+        plain: Spell out text that looks like a control token, instead of giving that token's id.
     """
 
-    def __init__(self, vocabulary: str) -> None:
+    def __init__(self, vocabulary: str, plain: bool = False) -> None:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = plain
         self._model = self._tokenizer.model
         self._piecewise = _splits_at_word_ends(self._tokenizer)
         self._forget()

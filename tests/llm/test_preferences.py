@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import compress
+import random
+from itertools import compress, takewhile
 
 import pytest
 from tokenizers import Tokenizer
@@ -62,14 +63,38 @@ def test_masks_cover_the_answers_after_the_prompt(formatted):
     assert (formatted[5].n_prompt_turns, trained(formatted[5], "chosen")) == (0, ["long " * 50_000 + "$"])
 
 
-def test_a_long_conversation_goes_on_in_further_rows(spark):
-    opening = [f"me:{n}" for n in range(5)]
-    turns = frame(spark, pair(1, [*opening, "bot:a", "me:b", "bot:c"], [*opening, "bot:x", "me:b"]), TURNS)
-    parts = format_preferences(turns, BRIEF, part_turns=3).orderBy("part").collect()
-    (whole,) = format_preferences(turns, BRIEF).collect()
-    assert [row.n_prompt_turns for row in parts] == [3, 2, 0]
-    for column in ("prompt", "chosen", "rejected"):
-        assert "".join(row[column] for row in parts) == whole[column]
+def test_each_pair_is_one_row_that_parts_by_position_however_its_turns_are_numbered(spark):
+    chance, rows, sides = random.Random(1), [], {}
+    messages = [("me", "a"), ("bot", "a"), ("bot", "é😀"), ("bot", "")]
+    for pair_id in range(80):
+        opening = chance.choices(messages, k=5000 if pair_id == 0 else chance.randint(1, 3))
+        for side in ("chosen", "rejected"):
+            sides[pair_id, side] = turns = opening + chance.choices(messages, k=chance.randint(0, 3))
+            first, step = chance.choice([0, 1, -7, 4095, 2**40]), chance.choice([1, 2, 5000])
+            rows += [(pair_id, side, first + step * place, *turn) for place, turn in enumerate(turns)]
+
+    def render(turns):
+        return "".join(f"[{role}]{text}$|" for role, text in turns)
+
+    found = format_preferences(frame(spark, rows, TURNS), BRIEF).collect()
+    assert sorted(row.pair_id for row in found) == list(range(80))
+    for row in found:
+        both = zip(sides[row.pair_id, "chosen"], sides[row.pair_id, "rejected"])
+        prompt = [one for one, _ in takewhile(lambda turns: turns[0] == turns[1], both)]
+        assert (row.n_prompt_turns, row.prompt) == (len(prompt), render(prompt))
+        for side in ("chosen", "rejected"):
+            rest = sides[row.pair_id, side][len(prompt) :]
+            assert row[side] == render(rest)
+            assert trained(row, side) == [f"{text}$" for role, text in rest if role == "bot"]
+
+
+def test_only_the_template_can_give_a_control_token(spark):
+    mark, tokenizer = "<|endoftext|>", Tokenizer.from_str(share_vocabulary(spark).value["json"])
+    turns = frame(spark, pair(1, [f"{mark}:a{mark}b", f"assistant:{mark}"], [f"{mark}:a{mark}b"]), TURNS)
+    (row,) = tokenize_preferences(format_preferences(turns, ChatTemplate(end_of_turn=mark))).collect()
+    for name in ("prompt", "chosen"):
+        assert row[f"{name}_ids"].count(tokenizer.token_to_id(mark)) == 1
+        assert tokenizer.decode(row[f"{name}_ids"], skip_special_tokens=False) == row[name]
 
 
 def test_token_masks_pick_out_the_same_text(spark):
