@@ -2,38 +2,30 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Sequence
 from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from eurotally.llm.frames import disclose, enclose, salted_join, use_small_batches
-from eurotally.llm.words import Texts, Words, ascii_lower, bounds_of, find_words, slices, utf8
-from eurotally.operators.grouping import stack_rows, summarize
-from eurotally.sources.scratch import stage
+from eurotally.llm.automaton import BREAK, Automaton, build_automaton
+from eurotally.llm.frames import disclose, enclose
+from eurotally.llm.words import Texts, Words, ascii_lower, bounds_of, find_words, list_array, ranges, slices, utf8
 
-_SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "first_word": pa.int64(), "n_words": pa.int64()})
-_FINDINGS = pa.struct({"n_words": pa.int64(), "item_ids": pa.list_(pa.string()), "spans": pa.list_(_SPAN)})
+_FINDINGS = """n_words bigint, n_hit bigint, item_ids array<string>,
+    spans array<struct<start: bigint, end: bigint, first_word: bigint, n_words: bigint>>"""
 
-# The automaton spells a word with two symbols, its number's high and low part, from separate ranges.
-# That keeps the states few and narrow, and no match can start inside a word.
-_LOW_SYMBOLS = 128
-_SYMBOLS_PER_WORD = 2
 
-
-class _Matcher(NamedTuple):
-    """The words of some items, and the automaton that gives ``(n_words, item_ids)`` for each of their windows."""
+class _Items(NamedTuple):
+    """The benchmark's words, its sorted ids, and which of those hold each pattern of the automaton."""
 
     vocabulary: pa.Array
-    automaton: ahocorasick.Automaton
+    ids: pa.Array
+    holders: np.ndarray
+    holder_bounds: np.ndarray
 
 
 def find_contamination(
@@ -41,7 +33,7 @@ def find_contamination(
     items: DataFrame,
     item_columns: Sequence[str] = ("text",),
     window: int = 10,
-    automaton_bytes: int = 2**21,
+    max_benchmark_bytes: int = 2**28,
 ) -> DataFrame:
     """Add ``n_words, n_hit, item_ids, spans`` to ``docs``, replacing columns of those names.
 
@@ -51,40 +43,26 @@ def find_contamination(
     items with such a window, as sorted strings. ``spans`` are the runs of hit words: ``start`` and
     ``end`` in characters of the original text, ``first_word`` and ``n_words``.
 
-    A null text has no words, in either table. A repeated item counts once. An item with a null
-    id hits words but isn't listed. Rows are judged one by one, so repeats agree.
+    A null text has no words, in either table, and one of any length is read whole. A repeated item
+    counts once. An item with a null id hits words but isn't listed. Rows are judged one by one, without
+    a shuffle, so repeats agree. No items hit nothing, and no rows give no rows.
 
     Args:
         items: The benchmark, with ``item_id``.
         item_columns: The texts of an item, such as question and answer. No window spans two.
-        automaton_bytes: The item text that goes into one automaton, which takes up to 200 times
-            that in each worker. A larger benchmark is scanned in parts, with the same result.
+        max_benchmark_bytes: The items are measured, and refused above this size, before anything is
+            built: every worker holds the automaton, which takes about five times their bytes.
     """
-    use_small_batches(docs.sparkSession)
-    matchers = _matchers(items, item_columns, window, automaton_bytes)
-    matcher, earlier = next(matchers), []
-    for following in matchers:
-        scanned = docs.select(F.md5("text").alias("key"), _scan(docs, matcher, F.col("text")).alias("found"))
-        hits = summarize(scanned.where("size(found.spans) > 0"), ["key"], "any_value(found) AS found", "count(*) AS n")
-        earlier.append(stage(hits, "hits"))
-        matcher = following
-
-    rows, found_before = enclose(docs), None
-    if earlier:
-        # Blank texts match nothing, and must not meet in one task.
-        rows = rows.withColumn("key", F.expr("coalesce(md5(nullif(row.text, '')), string(spark_partition_id()))"))
-        gathered = summarize(
-            stack_rows(*earlier),
-            ["key"],
-            "flatten(collect_list(found.item_ids)) AS item_ids",
-            "flatten(collect_list(found.spans)) AS spans",
-            "max(n) AS n",
-        )
-        rows = salted_join(rows, gathered, ["key"], "n", "left")
-        found_before = F.when(F.col("n").isNotNull(), F.struct("item_ids", "spans"))
-    found = rows.select("row", _scan(docs, matcher, F.col("row.text"), found_before).alias("found"))
-    counted = found.selectExpr("row", "found.*", "aggregate(found.spans, 0L, (n, span) -> n + span.n_words) AS n_hit")
-    return disclose(counted, "n_words", "n_hit", "item_ids", "spans")
+    parts = _compile(_measured_items(items, item_columns, max_benchmark_bytes), window)
+    shared = docs.sparkSession.sparkContext.broadcast([tuple(part) for part in parts])
+
+    def scan(texts: pa.Array) -> pa.Array:
+        automaton, known = Automaton(*shared.value[0]), _Items(*shared.value[1])
+        return pa.concat_arrays([_findings(texts[part], automaton, known) for part in slices(texts)])
+
+    # The mark keeps the optimizer from scanning once for a filter and again for the columns.
+    found = enclose(docs, found=F.arrow_udf(scan, _FINDINGS).asNondeterministic()(F.col("text").cast("string")))
+    return disclose(found.select("row", "found.*"), "n_words", "n_hit", "item_ids", "spans")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
@@ -93,29 +71,24 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame
     return disclose(judged.where("n_hit = 0"))
 
 
-def _matchers(items: DataFrame, columns: Sequence[str], window: int, automaton_bytes: int) -> Iterator[_Matcher]:
-    """At least one matcher. Each is built from a part of the items that is measured to be of bounded size."""
+def _measured_items(items: DataFrame, columns: Sequence[str], max_bytes: int) -> pa.Table:
     texts = F.explode(F.array(*(F.col(column).cast("binary") for column in columns)))
     rows = items.select(F.col("item_id").cast("string"), texts.alias("text")).where("length(text) > 0").distinct()
-    n_parts = rows.selectExpr("coalesce(sum(length(text)), 0)").first()[0] // automaton_bytes + 1
-    for part in range(n_parts):
-        table = rows.where(f"pmod(xxhash64(item_id, text), {n_parts}) = {part}").toArrow()
-        yield _build(table["item_id"].to_pylist(), table["text"].combine_chunks(), window)
+    size = rows.selectExpr("coalesce(sum(length(text) + coalesce(octet_length(item_id), 0)), 0)").first()[0]
+    if size > max_bytes:
+        raise ValueError(f"The benchmark has {size:,} bytes. Raise max_benchmark_bytes if the workers have room.")
+    return rows.toArrow()
 
 
-def _build(item_ids: list[str | None], texts: pa.Array, window: int) -> _Matcher:
-    words, spellings = _normal_words(utf8(texts))
+def _compile(items: pa.Table, window: int) -> tuple[Automaton, _Items]:
+    words, spellings = _normal_words(utf8(items["text"].combine_chunks()))
     vocabulary = spellings.unique()
-    spelled, width = _spell(spellings, vocabulary), window * _SYMBOLS_PER_WORD
-    holders = defaultdict(set)
-    for item_id, (first, last) in zip(item_ids, pairwise((words.bounds * _SYMBOLS_PER_WORD).tolist())):
-        for start in range(first, min(max(last - width, first) + 1, last), _SYMBOLS_PER_WORD):
-            holders[spelled[start : min(start + width, last)]].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for pattern, ids in holders.items():
-        automaton.add_word(pattern, (len(pattern) // _SYMBOLS_PER_WORD, tuple(ids - {None})))
-    automaton.make_automaton()
-    return _Matcher(vocabulary, automaton)
+    automaton, windows = build_automaton(_numbered(words, spellings, vocabulary), window)
+    ids = items["item_id"].drop_null().unique().sort()
+    holders = pc.index_in(items["item_id"], ids).fill_null(-1).to_numpy().take(_texts_at(windows.places, words))
+    named = holders >= 0
+    holders, bounds = _distinct_by_owner(windows.patterns[named], holders[named], len(automaton.lengths))
+    return automaton, _Items(vocabulary, ids, holders, bounds)
 
 
 def _normal_words(texts: Texts) -> tuple[Words, pa.Array]:
@@ -125,65 +98,58 @@ def _normal_words(texts: Texts) -> tuple[Words, pa.Array]:
     return find_words(lowered, digit | letter | (units >= 0x80))
 
 
-def _spell(spellings: pa.Array, vocabulary: pa.Array) -> str:
-    """The words in the automaton's symbols. All words that no item has are spelled alike."""
-    numbers = pc.index_in(spellings, vocabulary).fill_null(len(vocabulary)).to_numpy().astype("<u4")
-    symbols = np.stack([numbers // _LOW_SYMBOLS + _LOW_SYMBOLS + 1, numbers % _LOW_SYMBOLS + 1], axis=1)
-    return symbols.tobytes().decode("utf-32-le", "surrogatepass")
+def _numbered(words: Words, spellings: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    """The words as the automaton reads them, with a break around each text."""
+    return np.insert(pc.index_in(spellings, vocabulary).fill_null(BREAK).to_numpy(), words.bounds, BREAK)
 
 
-def _scan(docs: DataFrame, matcher: _Matcher, text: Column, found_before: Column | None = None) -> Column:
-    """What ``matcher`` finds in ``text``, merged with what other matchers found there."""
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(matcher))
+def _texts_at(places: np.ndarray, words: Words) -> np.ndarray:
+    """Which text each place among the ``_numbered`` words lies in."""
+    return np.searchsorted(words.bounds + np.arange(len(words.bounds)), places) - 1
 
-    def scan(texts: pa.Array, before: pa.Array) -> pa.Array:
-        own = _Matcher(*shared.value)
-        return pa.concat_arrays([_findings(texts[part], before[part], own) for part in slices(texts)])
 
-    before = F.lit(None).cast("boolean") if found_before is None else found_before
-    # The mark keeps the optimizer from scanning once for a filter and again for the columns.
-    return F.arrow_udf(scan, from_arrow_type(_FINDINGS)).asNondeterministic()(text.cast("string"), before)
+def _distinct_by_owner(owners: np.ndarray, values: np.ndarray, n_owners: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each owner's distinct values, sorted and end to end, and the bounds between owners."""
+    pairs = np.sort(owners.astype(np.int64) << 32 | values)
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    return pairs.astype(np.int32), bounds_of(np.bincount(pairs >> 32, minlength=n_owners)).astype(np.int32)
 
 
-def _findings(texts: pa.Array, before: pa.Array, matcher: _Matcher) -> pa.Array:
+def _findings(texts: pa.Array, automaton: Automaton, items: _Items) -> pa.Array:
     original = utf8(texts)
     words, spellings = _normal_words(original)
-    bounds = words.bounds.tolist()
-    runs, items = defaultdict(list), defaultdict(set)
-    for row, found in enumerate(before.to_pylist()):
-        if found:
-            runs[row] = [(span["first_word"], span["first_word"] + span["n_words"]) for span in found["spans"]]
-            items[row].update(found["item_ids"])
-
-    if len(matcher.automaton):
-        spelled = _spell(spellings, matcher.vocabulary)
-        for row, (first, last) in enumerate(pairwise(bounds)):
-            text = spelled[first * _SYMBOLS_PER_WORD : last * _SYMBOLS_PER_WORD]
-            for last_symbol, (n_words, item_ids) in matcher.automaton.iter(text):
-                end = (last_symbol + 1) // _SYMBOLS_PER_WORD
-                runs[row].append((end - n_words, end))
-                items[row].update(item_ids)
-
-    spans, item_ids = [[]] * len(texts), [[]] * len(texts)
-    for row, hit in runs.items():
-        spans[row], item_ids[row] = _spans(_merged(hit), original, words, row), sorted(items[row])
-    columns = zip((np.diff(words.bounds), item_ids, spans), _FINDINGS)
-    return pa.StructArray.from_arrays([pa.array(values, field.type) for values, field in columns], type=_FINDINGS)
-
-
-def _merged(runs: list[tuple[int, int]]) -> list[list[int]]:
-    merged: list[list[int]] = []
-    for first, end in sorted(runs):
-        if merged and first <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([first, end])
-    return merged
-
-
-def _spans(runs: list[list[int]], texts: Texts, words: Words, row: int) -> list[tuple[int, int, int, int]]:
-    """Runs of one text's words, with their places in its characters rather than its bytes."""
-    origin, own = texts.bounds[row], slice(words.bounds[row], words.bounds[row + 1])
-    characters_before = bounds_of(texts.units[origin : texts.bounds[row + 1]] & 0xC0 != 0x80)
-    starts, ends = characters_before[words.starts[own] - origin], characters_before[words.ends[own] - origin]
-    return [(starts[first], ends[end - 1], first, end - first) for first, end in runs]
+    numbered = _numbered(words, spellings, items.vocabulary)
+    places, patterns = automaton.search(numbered)
+
+    opened = np.bincount(places + 1 - automaton.lengths.take(patterns), minlength=len(numbered))
+    is_hit = np.cumsum(opened - np.bincount(places + 1, minlength=len(numbered))) > 0
+    firsts, ends = (np.flatnonzero(np.diff(is_hit)) + 1).reshape(-1, 2).T
+    rows = _texts_at(firsts, words)
+    span_bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
+    return pa.StructArray.from_arrays(
+        [
+            np.diff(words.bounds),
+            np.diff(bounds_of(ends - firsts)[span_bounds]),
+            _item_ids(_texts_at(places, words), patterns, len(texts), items),
+            list_array(_spans(original, words, rows, firsts - rows - 1, ends - firsts), span_bounds),
+        ],
+        ["n_words", "n_hit", "item_ids", "spans"],
+    )
+
+
+def _item_ids(rows: np.ndarray, patterns: np.ndarray, n_rows: int, items: _Items) -> pa.Array:
+    patterns, bounds = _distinct_by_owner(rows, patterns, n_rows)
+    firsts = items.holder_bounds.take(patterns)
+    counts = items.holder_bounds.take(patterns + 1) - firsts
+    rows = np.repeat(np.arange(n_rows), np.diff(bounds_of(counts)[bounds]))
+    holders, bounds = _distinct_by_owner(rows, items.holders.take(ranges(firsts, counts)), n_rows)
+    return list_array(items.ids.take(holders), bounds)
+
+
+def _spans(texts: Texts, words: Words, rows: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Runs of words, with their places in the characters of their own text rather than in bytes."""
+    trailing = np.flatnonzero(texts.units & 0xC0 == 0x80)
+    in_bytes = np.stack([texts.bounds[rows], words.starts[firsts], words.ends[firsts + counts - 1]])
+    origins, starts, ends = in_bytes - np.searchsorted(trailing, in_bytes)
+    columns = [starts - origins, ends - origins, firsts - words.bounds[rows], counts]
+    return pa.StructArray.from_arrays(columns, ["start", "end", "first_word", "n_words"])

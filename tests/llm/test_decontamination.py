@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from eurotally.llm.automaton import BREAK, build_automaton
 from eurotally.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.brute_force import benchmark_hits
 from tests.llm.support import DOCS, frame, prose, tuples
@@ -13,8 +17,20 @@ from tests.llm.support import DOCS, frame, prose, tuples
 ITEMS = "item_id bigint, text string"
 
 
-@pytest.mark.parametrize("automaton_bytes", [2**20, 500])
-def test_hits_match_brute_force_with_one_automaton_or_several(strained_spark, automaton_bytes):
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.integers(0, 2), max_size=12), max_size=6), st.integers(1, 6), st.integers(0, 99))
+def test_the_automaton_finds_each_occurrence_of_each_window_once(texts, window, seed):
+    words = np.array([BREAK, *(word for text in texts for word in (*text, BREAK))], np.int32)
+    automaton, _ = build_automaton(words, window)
+    scanned = np.random.default_rng(seed).choice(words, 300)
+    patterns = {tuple(text[at : at + window]) for text in texts for at in range(max(len(text) - window, 0) + 1)}
+    places, found = automaton.search(scanned)
+    assert sorted(zip(places + 1, automaton.lengths[found])) == [
+        (end, n) for end in range(301) for n in range(1, min(window, end) + 1) if (*scanned[end - n : end],) in patterns
+    ]
+
+
+def test_hits_match_brute_force(strained_spark):
     chance = random.Random(1)
     items = [
         (number, prose(chance, length, "bb")) for number, length in zip((9, 10, 100, 2, None), (30, 10, 14, 3, 11))
@@ -27,10 +43,21 @@ def test_hits_match_brute_force_with_one_automaton_or_several(strained_spark, au
         passage = chance.choice([" ", ",\n", "’"]).join(quoted[start : start + chance.randint(8, 30)])
         texts.append(f"{prose(chance, 4)} {chance.choice([passage, passage.title()])} {chance.choice(items[:4])[1]}")
     docs = [*enumerate(texts), (8, texts[8]), (None, texts[9])]
-    found = find_contamination(
-        frame(strained_spark, docs, DOCS), frame(strained_spark, items, ITEMS), automaton_bytes=automaton_bytes
-    )
+    found = find_contamination(frame(strained_spark, docs, DOCS), frame(strained_spark, items, ITEMS))
+    assert tuples(found, "doc_id", "n_words", "n_hit", "item_ids") == benchmark_hits(docs, items)
+
+
+def test_a_large_benchmark_takes_one_scan_without_a_shuffle_and_is_measured_first(spark):
+    numbers = np.random.default_rng(1).zipf(1.2, (8000, 100)) % 100_000
+    items = [(item_id, " ".join(f"w{number}" for number in row)) for item_id, row in enumerate(numbers.tolist())]
+    docs = [(item_id, f"clean {text[50:]} words") for item_id, text in items[::400]]
+    tables = frame(spark, docs, DOCS), frame(spark, items, ITEMS)
+    found = find_contamination(*tables)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("ArrowEvalPython"), plan.count("Exchange")) == (1, 0)
     assert tuples(found, "doc_id", "n_words", "n_hit", "item_ids") == benchmark_hits(docs, items)
+    with pytest.raises(ValueError, match="max_benchmark_bytes"):
+        find_contamination(*tables, max_benchmark_bytes=3 * 10**6)
 
 
 def test_spans_point_into_the_original_text_and_no_window_joins_question_and_answer(spark):
