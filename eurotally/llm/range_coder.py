@@ -6,6 +6,10 @@ what followed no, one and two earlier classes, mixed by how much each count has
 coded. The counts start empty in every block and grow with what has been coded, so the decoder can
 keep the same ones. The ids of a wide class are about equally likely, so plain bits tell them apart.
 
+Counts of order 2 pay only for common contexts. So a hashed table also remembers, for any two ids, which
+id followed them last. That guess is mixed in with the weight that such guesses have earned, and where it
+is right, no plain bits are needed. The model is the same for blocks of every size.
+
 A block is cut into lanes of consecutive ids. Each lane has a 32-bit range coder, all lanes share
 the counts, and they advance in step, which lets NumPy code thousands of ids per operation.
 """
@@ -25,6 +29,11 @@ _UPDATES = (0, 1, 4, 14, 44, 120, 270)
 _CLASS_BITS = 8
 _CLASSES = 2**_CLASS_BITS
 _SINGLE_CLASSES = 192
+# Before the commonest class, this many classes have counts of their own.
+_TOLD_APART = 128
+_CONTEXT_BITS = 20
+_STREAK_BITS = 3
+_WEIGHT_BITS = 8
 _PROBABILITY_BITS = 12
 _WORD_BITS = 16
 # The numbers of ids, of distinct ids and of coded words.
@@ -37,14 +46,12 @@ def encode(ids: np.ndarray) -> bytes:
     np.add.at(frequencies, ids, 1)
     alphabet = np.argsort(-frequencies, kind="stable")[: np.count_nonzero(frequencies)]
     layout = _Layout(len(ids), len(alphabet))
-    rank_of = np.zeros(len(frequencies), np.int64)
+    rank_of = np.zeros(len(frequencies), np.uint32)
     rank_of[alphabet] = np.arange(len(alphabet))
-    class_of = np.searchsorted(layout.class_starts, rank_of, "right") - 1
-
-    classes = class_of.astype(np.uint8)[ids]
-    rare = ids.compress(classes >= _SINGLE_CLASSES).astype(np.intp)
-    plain = _pack_bits((rank_of - layout.class_starts[class_of]).take(rare), layout.class_bits[class_of].take(rare))
-    lane_starts, words = _encode_classes(np.resize(classes, (layout.lanes, layout.steps)).T.copy(), layout)
+    grid = np.resize(rank_of.take(ids), (layout.lanes, layout.steps)).T.copy()
+    lane_starts, words, rare = _encode_ranks(grid, layout)
+    wide = layout.class_of.take(rare)
+    plain = _pack_bits(rare - layout.class_starts.take(wide), layout.class_bits.take(wide))
     parts = (alphabet.astype("<u4"), lane_starts.astype("<u4"), words.astype("<u2"), plain.astype("<u4"))
     return struct.pack(_HEADER, len(ids), len(alphabet), len(words)) + b"".join(part.tobytes() for part in parts)
 
@@ -57,12 +64,7 @@ def decode(data: bytes) -> np.ndarray:
     alphabet, lane_starts, words, plain = (
         np.frombuffer(data[first:end], kind) for (first, end), kind in zip(pairwise(cuts), ("<u4", "<u4", "<u2", "<u4"))
     )
-    classes = _decode_classes(lane_starts, words, layout).T.ravel()[:n_ids]
-    ids = np.append(alphabet, np.uint32(0)).take(layout.class_starts, mode="clip")[classes]
-    rare = np.flatnonzero(classes >= _SINGLE_CLASSES)
-    wide = classes.take(rare).astype(np.intp)
-    ids[rare] = alphabet.take(layout.class_starts.take(wide) + _unpack_bits(plain, layout.class_bits.take(wide)))
-    return ids
+    return alphabet.take(_decode_ranks(lane_starts, words, _BitReader(plain), layout).T.ravel()[:n_ids])
 
 
 class _Layout:
@@ -80,18 +82,19 @@ class _Layout:
             if starts[-1] >= n_distinct:
                 break
         self.class_starts, self.class_bits = np.array(starts[:-1]), np.array(bits)
+        self.class_of = (np.searchsorted(self.class_starts, np.arange(n_distinct), "right") - 1).astype(np.uint8)
 
 
-class _Model:
+class _Counts:
     """Counts of classes by context, and the frequencies mixed from them.
 
     A context is a lane's last class and the one before, and has a row of the tables. The rarer the
-    last class, the fewer classes before it are told apart, so that the tables stay small beside the block.
+    last class, the fewer classes before it are told apart, so that the tables stay small.
     """
 
     def __init__(self, layout: _Layout) -> None:
         classes = np.arange(_CLASSES)
-        told_apart = min(layout.lanes * layout.steps >> 15, _CLASSES - 1) // (classes + 1)
+        told_apart = _TOLD_APART // (classes + 1)
         self._rows_per_class = told_apart + 1
         self._first_rows = bounds_of(self._rows_per_class)
         rows = self._first_rows[:-1, None] + np.minimum(classes, told_apart[:, None])
@@ -135,51 +138,117 @@ def _mix(counts: np.ndarray, lower_order: np.ndarray) -> np.ndarray:
     return (counts.astype(np.float32) + doubt.astype(np.float32) * lower_order) / total.astype(np.float32)
 
 
-def _encode_classes(grid: np.ndarray, layout: _Layout) -> tuple[np.ndarray, np.ndarray]:
-    """Each lane's first 32 bits of code, and the further words of all lanes in the order in which they are needed.
+class _Guesses:
+    """Per hash of two ranks, the rank that followed them last and its streak: how often in a row it has."""
+
+    def __init__(self, layout: _Layout) -> None:
+        self._table = np.zeros(2**_CONTEXT_BITS, np.uint32)
+        self._outcomes = np.zeros((2**_STREAK_BITS, 2), np.int64)
+        self._slots, self._streaks = np.zeros((2, layout.lanes), np.intp)
+        self.ranks, self._last = np.zeros((2, layout.lanes), np.uint32)
+        self.reweigh()
+
+    def reweigh(self) -> None:
+        """Leave the counts the share of a range by which guesses with each streak have missed, at least a 16th."""
+        missed = (self._outcomes[:, 0] + 1 << _WEIGHT_BITS) // (self._outcomes.sum(axis=1) + 1)
+        self._left = np.clip(missed, 2**_WEIGHT_BITS // 16, 2**_WEIGHT_BITS - 1).astype(np.uint32)
+
+    def divide(self, ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The unit of the counts' frequencies in each range, and the rest of it, which goes to the guess."""
+        units = (ranges >> _PROBABILITY_BITS) * self._left.take(self._streaks) >> _WEIGHT_BITS
+        return units, ranges - (units << _PROBABILITY_BITS)
+
+    def advance(self, ranks: np.ndarray, is_right: np.ndarray) -> None:
+        """Learn each lane's rank, and guess its next. Of several lanes in one slot, the last stays."""
+        self._outcomes += np.bincount(2 * self._streaks + is_right, minlength=self._outcomes.size).reshape(-1, 2)
+        streaks = np.minimum(self._streaks * is_right + 1, 2**_STREAK_BITS - 1)
+        self._table.put(self._slots, ranks << _STREAK_BITS | streaks.astype(np.uint32))
+        hashes = (self._last * np.uint32(0x85EBCA6B) + ranks + 1) * np.uint32(0x9E3779B1)
+        self._last, self._slots = ranks, (hashes >> 32 - _CONTEXT_BITS).astype(np.intp)
+        entries = self._table.take(self._slots)
+        self.ranks, self._streaks = entries >> _STREAK_BITS, (entries & 2**_STREAK_BITS - 1).astype(np.intp)
+
+
+class _Lanes:
+    """What encoder and decoder both keep: the model, and the range of each lane.
+
+    In a range, the classes lie in order, and the guess's part lies just before the class of the guess.
+    """
 
-    Going forwards, every class raises the low end of its lane's interval and narrows the range.
+    def __init__(self, layout: _Layout) -> None:
+        self._layout, self._counts, self.guesses = layout, _Counts(layout), _Guesses(layout)
+        self._ranges = np.full(layout.lanes, 2**32 - 1, np.uint32)
+
+    def update(self) -> None:
+        """Work the predictions out anew from all that has been coded."""
+        self._starts, self.widths = self._counts.intervals()
+        self.guesses.reweigh()
+        self._predict()
+
+    def locate(self, above: np.ndarray, class_at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The class that lies this far above the low end of each range, and whether the guess is right."""
+        guess_start = self._units * self._starts.take(self._rows + self._guessed)
+        passed = np.minimum(above - np.minimum(above, guess_start), self._bonus)
+        classes = class_at.take((self._rows << _PROBABILITY_BITS - _CLASS_BITS) + (above - passed) // self._units)
+        return classes, (classes == self._guessed) & ((classes < _SINGLE_CLASSES) | (passed < self._bonus))
+
+    def narrow(self, ranks: np.ndarray, classes: np.ndarray, is_right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Narrow each range to a rank. Returns how far its low end rises, and whether it then takes a further word."""
+        cells = self._rows + classes
+        rises = self._units * self._starts.take(cells) + self._bonus * ((classes >= self._guessed) & ~is_right)
+        has_class = (classes < _SINGLE_CLASSES) | ~is_right
+        self._ranges = self._units * self.widths.take(cells) * has_class + self._bonus * is_right
+        is_narrow = self._ranges < 2**_WORD_BITS
+        self._ranges <<= is_narrow * np.uint32(_WORD_BITS)
+        self._counts.learn(cells)
+        self._counts.advance(classes)
+        self.guesses.advance(ranks, is_right)
+        self._predict()
+        return rises, is_narrow
+
+    def _predict(self) -> None:
+        self._rows, self._guessed = self._counts.row_starts(), self._layout.class_of.take(self.guesses.ranks)
+        self._units, self._bonus = self.guesses.divide(self._ranges)
+
+
+def _encode_ranks(grid: np.ndarray, layout: _Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each lane's first 32 bits of code, the further words, and the ranks that need plain bits, in order of need.
+
+    Going forwards, every rank raises the low end of its lane's interval and narrows the range.
     The rises are then added up backwards, from the least significant, which settles all carries.
     """
-    model, ranges = _Model(layout), np.full(layout.lanes, 2**32 - 1, np.uint32)
-    steps = []
+    lanes, steps, rare = _Lanes(layout), [], [np.empty(0, np.uint32)]
     for first, end in layout.stretches:
-        starts, widths = model.intervals()
-        for classes in grid[first:end]:
-            cells, units = model.row_starts() + classes, ranges >> _PROBABILITY_BITS
-            ranges = units * widths.take(cells)
-            is_narrow = ranges < 2**_WORD_BITS
-            ranges <<= is_narrow * np.uint32(_WORD_BITS)
-            steps.append((units * starts.take(cells), is_narrow))
-            model.learn(cells)
-            model.advance(classes)
+        lanes.update()
+        for ranks in grid[first:end]:
+            classes, is_right = layout.class_of.take(ranks), ranks == lanes.guesses.ranks
+            rare.append(ranks.compress((classes >= _SINGLE_CLASSES) & ~is_right))
+            steps.append(lanes.narrow(ranks, classes, is_right))
 
     above, words = np.zeros(layout.lanes, np.uint32), [np.empty(0, np.uint16)]
     for rises, is_narrow in reversed(steps):
         words.append(above.compress(is_narrow).astype(np.uint16))
         above = (above >> is_narrow * np.uint32(_WORD_BITS)) + rises
-    return above, np.concatenate(words[::-1])
+    return above, np.concatenate(words[::-1]), np.concatenate(rare)
 
 
-def _decode_classes(lane_starts: np.ndarray, words: np.ndarray, layout: _Layout) -> np.ndarray:
+def _decode_ranks(lane_starts: np.ndarray, words: np.ndarray, plain: _BitReader, layout: _Layout) -> np.ndarray:
     """Follow the encoder. ``above`` is how far each lane's code lies above the low end of its interval."""
-    model, ranges = _Model(layout), np.full(layout.lanes, 2**32 - 1, np.uint32)
-    grid, above = np.empty((layout.steps, layout.lanes), np.uint8), lane_starts.astype(np.uint32)
+    lanes, above = _Lanes(layout), lane_starts.astype(np.uint32)
+    grid = np.empty((layout.steps, layout.lanes), np.uint32)
     for first, end in layout.stretches:
-        starts, widths = model.intervals()
-        class_at = np.repeat(np.arange(len(widths)).astype(np.uint8), widths)
-        for classes in grid[first:end]:
-            row_starts, units = model.row_starts(), ranges >> _PROBABILITY_BITS
-            classes[:] = class_at.take((row_starts << _PROBABILITY_BITS - _CLASS_BITS) + above // units)
-            cells = row_starts + classes
-            above -= units * starts.take(cells)
-            ranges = units * widths.take(cells)
-            is_narrow = ranges < 2**_WORD_BITS
-            ranges <<= is_narrow * np.uint32(_WORD_BITS)
-            (lanes,) = is_narrow.nonzero()
-            above[lanes], words = above.take(lanes) << _WORD_BITS | words[: len(lanes)], words[len(lanes) :]
-            model.learn(cells)
-            model.advance(classes)
+        lanes.update()
+        class_at = np.repeat(np.arange(len(lanes.widths)).astype(np.uint8), lanes.widths)
+        for ranks in grid[first:end]:
+            classes, is_right = lanes.locate(above, class_at)
+            ranks[:] = np.where(is_right, lanes.guesses.ranks, classes)
+            (rare,) = ((classes >= _SINGLE_CLASSES) & ~is_right).nonzero()
+            wide = classes.take(rare).astype(np.intp)
+            ranks[rare] = layout.class_starts.take(wide) + plain.read(layout.class_bits.take(wide))
+            rises, is_narrow = lanes.narrow(ranks, classes, is_right)
+            above -= rises
+            (short,) = is_narrow.nonzero()
+            above[short], words = above.take(short) << _WORD_BITS | words[: len(short)], words[len(short) :]
     return grid
 
 
@@ -191,6 +260,13 @@ def _pack_bits(values: np.ndarray, widths: np.ndarray) -> np.ndarray:
     return spanning & 2**32 - 1 | np.roll(spanning >> 32, 1)
 
 
-def _unpack_bits(words: np.ndarray, widths: np.ndarray) -> np.ndarray:
-    offsets, spanning = bounds_of(widths)[:-1], words[1:].astype(np.int64) << 32 | words[:-1]
-    return spanning.take(offsets >> 5) >> (offsets & 31) & (1 << widths) - 1
+class _BitReader:
+    """Reads back what ``_pack_bits`` has packed, some values at a time."""
+
+    def __init__(self, words: np.ndarray) -> None:
+        self._spanning, self._position = words[1:].astype(np.int64) << 32 | words[:-1], 0
+
+    def read(self, widths: np.ndarray) -> np.ndarray:
+        offsets = widths.cumsum() - widths + self._position
+        self._position += widths.sum()
+        return self._spanning.take(offsets >> 5) >> (offsets & 31) & (1 << widths) - 1

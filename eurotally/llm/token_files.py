@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from eurotally.llm.frames import use_small_batches
 from eurotally.llm.shards import new_folder, open_shard, publishing, shard_path
 from eurotally.llm.token_format import Block, DamagedBlock, pack_block, read_blocks
 from eurotally.llm.tokenizing import share_vocabulary, worker_tokenizer
@@ -45,7 +44,6 @@ def write_token_files(
         block_ids: About how many ids are coded before the model starts afresh.
     """
     spark = docs.sparkSession
-    use_small_batches(spark)
     write = partial(
         _write_range,
         folder=new_folder(spark, folder),

@@ -2,7 +2,7 @@
 
 All numbers are little-endian. A block is
 
-    "TOK1" | length of the body, u64 | CRC-32 of the body, u32 | CRC-32 of its ids as u32, u32 | body
+    "TOK2" | length of the body, u64 | CRC-32 of the body, u32 | CRC-32 of its ids as u32, u32 | body
 
 and its body is
 
@@ -26,7 +26,7 @@ import zstandard
 from eurotally.llm.range_coder import decode, encode
 from eurotally.llm.words import bounds_of
 
-_MAGIC = b"TOK1"
+_MAGIC = b"TOK2"
 _BLOCK_HEADER = "<4sQII"
 _BODY_HEADER = "<II"
 _TABLE_ENTRY = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_ids", "<u4")])

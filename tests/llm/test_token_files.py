@@ -49,13 +49,22 @@ def test_the_coder_returns_what_it_was_given(n_ids, n_distinct):
     assert np.array_equal(decode(encode(ids)), ids)
 
 
-def test_ids_that_only_the_last_two_predict_cost_little():
+@pytest.mark.parametrize("n_ids", [32_000, 400_000])
+def test_ids_that_only_the_last_two_predict_cost_little(n_ids):
     chance, ids = random.Random(1), [0, 1]
-    for _ in range(400_000):
+    for _ in range(n_ids):
         ids.append(chance.randrange(4) if chance.random() < 0.02 else (ids[-1] + ids[-2]) % 4)
     assert 8 * len(encode(np.array(ids, np.uint32))) < 0.35 * len(ids)
 
 
+def test_even_rare_ids_are_predicted_by_the_two_before_them():
+    # One of 1,000 ids costs ten bits, and so does what follows it after a 0, unless order 2 sees past that 0.
+    firsts = np.random.default_rng(1).integers(1, 1001, 20_000, np.uint32)
+    ids = np.column_stack([firsts, np.zeros_like(firsts), firsts + 1000]).ravel()
+    assert np.array_equal(decode(encode(ids)), ids)
+    assert 8 * (len(encode(ids)) - 4 * len(set(ids))) < 15 * len(firsts)
+
+
 def test_blocks_stand_alone_and_any_damage_is_noticed():
     packed = pack_block(Block(pa.array([5, None]), np.array([9, 2, 2], np.uint32), np.array([0, 2, 3])))
     for block in read_blocks(io.BytesIO(packed * 2)):
