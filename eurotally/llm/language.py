@@ -3,74 +3,38 @@
 A word's script narrows the languages that it can be in. Naive Bayes over its character n-grams
 scores those that remain. The Viterbi algorithm then labels all words of a text at once, paying a
 penalty for each change of language, so that a quoted paragraph is found but a loanword is not.
+
+That only compares the learned languages with each other. So the winner is also tested against a
+background that stands for all other languages, by how many of the text's n-grams are usual for it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-from typing import NamedTuple
-
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eurotally.llm.frames import disclose, enclose, use_small_batches
-from eurotally.llm.scripts import SCRIPTS, LetterWords, letter_words
+from eurotally.llm.frames import disclose, enclose
+from eurotally.llm.language_model import GRAM_LENGTHS, SCORE_STEP, LanguageModel, gram_buckets
+from eurotally.llm.scripts import LetterWords, letter_words
 from eurotally.llm.viterbi import best_labels
 from eurotally.llm.words import SLICE_BYTES, bounds_of, list_array, owners_of, ranges, slices
-from eurotally.operators.grouping import summarize
 
 UNDETERMINED = "und"
 
-_GRAM_LENGTHS = 4
-_GRAM_BITS = 18
-_GRAM_BUCKETS = 2**_GRAM_BITS
-_MAX_LANGUAGES = 256
-_TRAINING_TASKS = 12
-# Every n-gram gets this much of its average probability in a language that never showed it.
-_SMOOTHING = 0.02
-# A language is a candidate for a script if it uses it at least this much, relative to the one that uses it most.
-_MIN_SCRIPT_USE = 0.1
 # No word of a fitting script counts against a language by more than this, in natural logarithms.
 _WORST_WORD_SCORE = -6.0
 _EXCLUDED = -1e4
+# Of a language's usual share, a text in it, with its names and codes, keeps this much; any other text, this much.
+_OWN_FIT, _BACKGROUND_FIT = 0.75, 0.25
+# The log-odds, before reading it, that a text is in none of the learned languages.
+_BACKGROUND_PRIOR = -5.0
 
 _PREDICTION = "lang_pred string, score double, spans array<struct<start: bigint, end: bigint, lang: string>>"
 
-
-class LanguageModel(NamedTuple):
-    """The learned ``languages``, each n-gram bucket's log-odds for them, and which of them write each script."""
-
-    languages: list[str]
-    gram_scores: np.ndarray
-    writes_script: np.ndarray
-
-
-def fit_language_model(labelled: DataFrame, texts_per_language: int = 4000) -> LanguageModel:
-    """Learn from ``text`` and ``lang``, skipping rows where either is null. Repeated texts count once.
-
-    A language with more than ``texts_per_language`` different texts is represented by about that
-    many, whole, chosen by their hashes. The model takes 1 MiB per language, of which there may be 256.
-    """
-    use_small_batches(labelled.sparkSession)
-    rows = labelled.selectExpr("CAST(lang AS string) AS lang", "CAST(text AS string) AS text").dropna()
-    sizes = summarize(rows, ["lang"], "approx_count_distinct(text, 0.02) AS n").take(_MAX_LANGUAGES + 1)
-    if len(sizes) > _MAX_LANGUAGES:
-        raise ValueError(f"A model has at most {_MAX_LANGUAGES} languages.")
-    languages = sorted(lang for lang, _ in sizes)
-    counts = np.zeros((_GRAM_BUCKETS + len(SCRIPTS) + 1, len(languages)), np.float32)
-    if languages:
-        shares = F.create_map(*(F.lit(value) for lang, n in sizes for value in (lang, texts_per_language / n)))
-        sample = rows.where(F.expr("pmod(hash(text), 1 << 30) / (1 << 30)") < shares[F.col("lang")]).distinct()
-        counted = sample.repartition(_TRAINING_TASKS).mapInArrow(
-            partial(_count_features, languages=languages), "cell bigint, n bigint"
-        )
-        totals = summarize(counted, ["cell"], "sum(n) AS n").toArrow()
-        counts.ravel()[totals["cell"].to_numpy()] = totals["n"].to_numpy()
-    return _model_from(languages, counts[:_GRAM_BUCKETS], counts[_GRAM_BUCKETS:])
+Grams = tuple[np.ndarray, np.ndarray]
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float = 8.0) -> DataFrame:
@@ -80,9 +44,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     stretch. ``lang_pred`` is the language whose spans hold the most letters, the first in
     alphabetical order on a tie. ``score``, from 0 to 1, is its share of the letters times the
     probability that those words are in it; letters of a script that it doesn't write count against it.
+    A text in a language that wasn't learned gets the nearest that was, and a score near 0.
 
     A text that is null or has no letter gets ``und``, 0 and no spans, as does every text if the
-    model learned no language. Rows are judged one by one, so repeats agree.
+    model learned no language. Rows are judged one by one, so repeats agree. No rows give no rows.
+
+    A text of any length is labelled whole. Per language, that takes a byte for each of its words and
+    a few for each distinct one. Its words are labelled one after another, some 100,000 a second.
 
     Args:
         switch_penalty: The log-odds that a stretch must gain to pay for one change of language.
@@ -100,7 +68,6 @@ def keep_identified(
 
 
 def _prediction(docs: DataFrame, model: LanguageModel, switch_penalty: float) -> Column:
-    use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
     slice_bytes = SLICE_BYTES * 8 // max(len(model.languages), 16)
 
@@ -111,64 +78,35 @@ def _prediction(docs: DataFrame, model: LanguageModel, switch_penalty: float) ->
     return F.arrow_udf(predict, _PREDICTION)(F.col("text").cast("string"))
 
 
-def _gram_buckets(words: LetterWords) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each n-gram length, the buckets of each distinct word's n-grams, its ends marked, and their bounds."""
-    letters, bounds = words.vocabulary
-    lengths = np.diff(bounds)
-    origins = bounds_of(lengths + _GRAM_LENGTHS)
-    padded = np.zeros(origins[-1] + _GRAM_LENGTHS, np.uint64)
-    padded[ranges(origins[:-1] + 1, lengths)] = letters
-    rolled = np.ones(origins[-1], np.uint64)
-    for length in range(1, _GRAM_LENGTHS + 1):
-        rolled = (rolled ^ rolled >> 29 ^ padded[length - 1 :][: len(rolled)]) * np.uint64(0x9E3779B97F4A7C15)
-        counts = lengths if length == 1 else np.maximum(lengths + 3 - length, 1)
-        hashes = rolled.take(ranges(origins[:-1] + (length == 1), counts))
-        yield (hashes >> 64 - _GRAM_BITS).view(np.int64), bounds_of(counts)
-
-
-def _count_features(batches: Iterator[pa.RecordBatch], languages: list[str]) -> Iterator[pa.RecordBatch]:
-    """How often each language has each n-gram bucket and each script, as the filled cells of that table."""
-    n_languages = len(languages)
-    counts = np.zeros((_GRAM_BUCKETS + len(SCRIPTS) + 1) * n_languages, np.int64)
-    for batch in batches:
-        labels = pc.index_in(batch["lang"], pa.array(languages)).to_numpy()
-        for part in slices(batch["text"]):
-            words = letter_words(batch["text"][part])
-            pairs = words.codes.astype(np.int64) * n_languages + labels[part][owners_of(words.places.bounds)]
-            pairs, uses = np.unique(pairs, return_counts=True)
-            word, language = np.divmod(pairs, n_languages)
-            script_cells = (_GRAM_BUCKETS + words.scripts[word]) * n_languages + language
-            np.add.at(counts, script_cells, uses * words.n_letters[word])
-            for buckets, bounds in _gram_buckets(words):
-                n_grams = np.diff(bounds)[word]
-                cells = buckets[ranges(bounds[word], n_grams)] * n_languages + np.repeat(language, n_grams)
-                np.add.at(counts, cells, np.repeat(uses, n_grams))
-    filled = np.flatnonzero(counts)
-    yield pa.record_batch([filled, counts[filled]], ["cell", "n"])
-
-
-def _model_from(languages: list[str], grams: np.ndarray, scripts: np.ndarray) -> LanguageModel:
-    """Leave out the languages whose texts had no letter, and turn the others' counts into scores."""
-    seen = scripts.sum(axis=0) > 0
-    grams, scripts = grams[:, seen] / grams[:, seen].sum(axis=0), scripts[:, seen] / scripts[:, seen].sum(axis=0)
-    average = grams.sum(axis=1, keepdims=True) / max(seen.sum(), 1)
-    odds = np.divide(grams, average, out=np.ones_like(grams), where=average > 0)
-    return LanguageModel(
-        [language for language, is_seen in zip(languages, seen) if is_seen],
-        # The n-grams of different lengths overlap, so together they count as one piece of evidence.
-        np.ascontiguousarray(np.log((1 - _SMOOTHING) * odds + _SMOOTHING) / _GRAM_LENGTHS, np.float32),
-        scripts > _MIN_SCRIPT_USE * scripts.max(axis=1, keepdims=True, initial=0),
-    )
-
+def _word_scores(words: LetterWords, grams: list[Grams], model: LanguageModel) -> np.ndarray:
+    """Per language and distinct word, the log-odds against the word's best; all 0 in a script that none writes.
 
-def _word_scores(words: LetterWords, model: LanguageModel) -> np.ndarray:
-    """Per distinct word and language, the log-odds against the word's best; all 0 in a script that none writes."""
-    grams = _gram_buckets(words)
-    scores = sum(np.add.reduceat(model.gram_scores.take(buckets, axis=0), bounds[:-1]) for buckets, bounds in grams)
-    candidates = model.writes_script[words.scripts]
-    best = np.where(candidates, scores, -np.inf).max(axis=1, keepdims=True)
-    relative = np.where(candidates, np.maximum(scores - best, _WORST_WORD_SCORE), np.float32(_EXCLUDED))
-    return relative * candidates.any(axis=1, keepdims=True)
+    The languages are scored one at a time, and only those that write one of the words' scripts.
+    """
+    candidates = model.writes_script.take(words.scripts, axis=1)
+    scores = np.zeros(candidates.shape, np.float32)
+    for language in np.flatnonzero(candidates.any(axis=1)):
+        for buckets, bounds in grams:
+            steps = np.add.reduceat(model.gram_scores[language].take(buckets), bounds[:-1], dtype=np.float32)
+            scores[language] += steps * candidates[language] * np.float32(SCORE_STEP)
+    scores -= scores.max(axis=0)
+    # The n-grams of different lengths overlap, so together they count as one piece of evidence.
+    scores /= GRAM_LENGTHS
+    np.maximum(scores, _WORST_WORD_SCORE, out=scores)
+    scores[candidates < candidates.any(axis=0)] = _EXCLUDED
+    return scores
+
+
+def _background_scores(words: LetterWords, longest: Grams, labels: np.ndarray, model: LanguageModel) -> np.ndarray:
+    """Per word, the log-odds that it is in no learned language rather than in that of its label."""
+    pair_of_word, pairs = pd.factorize(labels * len(words.scripts) + words.codes)
+    (languages, codes), (buckets, bounds) = np.divmod(pairs, max(len(words.scripts), 1)), longest
+    n_grams = np.diff(bounds)[codes]
+    own = buckets[ranges(bounds[codes], n_grams)]
+    is_usual = model.usual_grams[np.repeat(languages, n_grams), own >> 3] >> (own & 7) & 1
+    n_usual, shares = np.diff(bounds_of(is_usual)[bounds_of(n_grams)]), model.usual_shares[languages]
+    per_unusual = np.log((1 - _BACKGROUND_FIT * shares) / (1 - _OWN_FIT * shares))
+    return (n_usual * np.log(_BACKGROUND_FIT / _OWN_FIT) + (n_grams - n_usual) * per_unusual).take(pair_of_word)
 
 
 def _predict(texts: pa.Array, model: LanguageModel, switch_penalty: float) -> pa.Array:
@@ -181,23 +119,29 @@ def _predict(texts: pa.Array, model: LanguageModel, switch_penalty: float) -> pa
 
     words, n_languages = letter_words(texts), len(model.languages)
     starts, ends, bounds = words.places
-    scores = _word_scores(words, model).take(words.codes, axis=0)
-    labels = best_labels(scores, bounds, switch_penalty)
+    grams = list(gram_buckets(words, model.gram_scores.shape[1]))
+    scores = _word_scores(words, grams, model)
+    labels = best_labels(scores.T, bounds, switch_penalty, words.codes)
 
     edges = np.union1d(np.flatnonzero(np.diff(labels)) + 1, bounds)
     firsts, span_labels = edges[:-1], labels[edges[:-1]]
     span_bounds = np.searchsorted(edges, bounds)
     span_texts = owners_of(span_bounds)
     letters = words.n_letters[words.codes]
-    fitting = letters * model.writes_script[words.scripts[words.codes], labels]
+    fitting = letters * model.writes_script[labels, words.scripts[words.codes]]
     held = np.zeros((n_texts, n_languages))
     np.add.at(held, (span_texts, span_labels), np.add.reduceat(fitting, firsts))
     winners, all_letters = held.argmax(axis=1), np.diff(bounds_of(letters)[bounds])
 
-    evidence, winning = np.zeros((n_texts, n_languages)), span_labels == winners[span_texts]
-    np.add.at(evidence, span_texts[winning], np.add.reduceat(scores, firsts)[winning])
-    odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
-    certainty = odds[np.arange(n_texts), winners] / odds.sum(axis=1)
+    is_winning = span_labels == winners[span_texts]
+
+    def over_winning_spans(per_word: np.ndarray) -> np.ndarray:
+        return np.bincount(span_texts[is_winning], np.add.reduceat(per_word, firsts)[is_winning], n_texts)
+
+    evidence = np.array([over_winning_spans(own.take(words.codes)) for own in scores], np.float64)
+    evidence -= evidence[winners, np.arange(n_texts)]
+    background = over_winning_spans(_background_scores(words, grams[-1], labels, model) * (fitting > 0))
+    certainty = np.exp(-np.logaddexp.reduce([*evidence, background + _BACKGROUND_PRIOR]))
 
     names = pa.array([*model.languages, UNDETERMINED])
     spans = pa.StructArray.from_arrays(

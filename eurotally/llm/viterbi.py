@@ -2,38 +2,47 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 
 from eurotally.llm.words import bounds_of, owners_of
 
+# Scores are laid out for about this many labels of rows at a time.
+_CELLS_AT_ONCE = 2**21
 
-def best_labels(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
-    """Per row of ``scores``, the column that maximises its sequence's total less ``penalty`` per change.
 
-    Sequence ``i`` is rows ``bounds[i]`` up to ``bounds[i + 1]``. The rows are rearranged by step,
-    the longest sequence first, so that one step of all sequences is one slice.
+def best_labels(scores: np.ndarray, bounds: np.ndarray, penalty: float, rows: np.ndarray | None = None) -> np.ndarray:
+    """Per element, the column of ``scores`` that maximises its sequence's total less ``penalty`` per change.
+
+    Sequence ``i`` is elements ``bounds[i]`` up to ``bounds[i + 1]``. Each has its own row of scores, unless
+    ``rows`` lets them share. The elements are rearranged by step, the longest sequence first, so that
+    one step of all sequences is one slice. Of past steps, one byte per element and label is kept.
     """
+    n_elements, n_labels = bounds[-1], scores.shape[1]
     lengths, owners = np.diff(bounds), owners_of(bounds)
-    steps = np.arange(len(scores)) - bounds[owners]
+    steps = np.arange(n_elements) - bounds[owners]
     step_bounds = bounds_of(np.bincount(steps))
     places = step_bounds[steps] + np.argsort(np.argsort(-lengths, kind="stable"))[owners]
     by_step = [slice(first, last) for first, last in pairwise(step_bounds.tolist())]
+    row_at, labels = np.empty((2, n_elements), np.intp)
+    row_at[places] = np.arange(n_elements) if rows is None else rows
 
     # Forwards: how far the best path to each label lies behind the best path to any.
-    behind = np.empty(scores.shape[::-1], scores.dtype)
-    behind[:, places] = scores.T
-    previous = np.zeros((scores.shape[1], len(lengths)), scores.dtype)
-    for step in by_step:
-        current = behind[:, step]
-        current += np.maximum(previous[:, : current.shape[1]], -penalty)
-        current -= np.maximum.reduce(current)
-        previous = current
+    by_label, stays = np.ascontiguousarray(scores.T), np.empty((n_labels, n_elements), bool)
+    previous = np.zeros((n_labels, len(lengths)), scores.dtype)
+    for _, (*some,) in groupby(by_step, lambda step: step.start * n_labels // _CELLS_AT_ONCE):
+        block = slice(some[0].start, some[-1].stop)
+        behind = by_label.take(row_at[block], axis=1)
+        for step in some:
+            current = behind[:, step.start - block.start : step.stop - block.start]
+            current += np.maximum(previous[:, : current.shape[1]], -penalty)
+            current -= np.maximum.reduce(current)
+            previous = current
+        labels[block], stays[:, block] = behind.argmax(axis=0), behind >= -penalty
 
     # Backwards: keep the next step's label unless coming from the leader was cheaper.
-    labels, columns = behind.argmax(axis=0), np.arange(len(scores))
-    stays = behind >= -penalty
+    columns = np.arange(n_elements)
     for later, step in pairwise(reversed(by_step)):
         following = labels[later]
         continuing = slice(step.start, step.start + len(following))

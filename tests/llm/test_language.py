@@ -3,23 +3,27 @@
 from __future__ import annotations
 
 import random
+import string
 from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
-from eurotally.llm.language import fit_language_model, identify_languages, keep_identified
+from eurotally.llm.language import identify_languages, keep_identified
+from eurotally.llm.language_model import fit_language_model
 from eurotally.llm.viterbi import best_labels
 from eurotally.llm.words import bounds_of
 from tests.llm.support import DOCS, SYLLABLES, frame, prose, tuples
 
+LABELLED = "lang string, text string"
+
 
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(1)
     rows = [(language, prose(chance, 50, language)) for language in SYLLABLES for _ in range(30)]
     odd = [(None, "kalo"), ("aa", None), ("digits", "1 2 3")]
-    return fit_language_model(frame(spark, rows + odd, "lang string, text string"), texts_per_language=20)
+    return fit_language_model(frame(spark, rows + odd, LABELLED), texts_per_language=20)
 
 
 def predictions(spark, model, texts):
@@ -68,14 +72,35 @@ def test_the_filter_keeps_rows_whole_and_drops_unknown_scripts(spark, model):
     assert tuples(judged.where("doc_id = 2"), "lang_pred", "score") == [("aa", 0.0)]
 
 
+def test_another_language_in_a_known_script_and_random_letters_score_near_zero(spark, model):
+    chance = random.Random(5)
+    texts = [" ".join("".join(chance.choices(string.ascii_lowercase, k=6)) for _ in range(8)) for _ in range(50)]
+    texts += ["Kaikki ihmiset syntyvät vapaina ja tasavertaisina", "Watu wote wamezaliwa huru, hadhi na haki zao ni sawa"]
+    found = predictions(spark, model, texts)
+    assert max(row.score for row in found) < 0.01
+    assert {row.lang_pred for row in found} <= {"aa", "bb"}
+
+
+@pytest.mark.parametrize("n_languages", [300, 600])
+def test_hundreds_of_languages_are_learned_in_a_bounded_model(spark, n_languages):
+    chance = random.Random(6)
+    vocabularies = [["".join(chance.choices(string.ascii_lowercase, k=6)) for _ in range(8)] for _ in range(n_languages)]
+    rows = [(f"l{number}", " ".join(words * 3)) for number, words in enumerate(vocabularies)]
+    many = fit_language_model(frame(spark, rows, LABELLED))
+    assert many.gram_scores.nbytes + many.usual_grams.nbytes <= 144 * 2**20
+    unseen = frame(spark, [(lang, " ".join(chance.sample(text.split(), 4))) for lang, text in rows], LABELLED)
+    assert identify_languages(unseen.coalesce(1), many).where("lang_pred = lang AND score > 0.9").count() == n_languages
+
+
 def test_a_model_of_no_rows_determines_nothing(spark, model):
-    empty = fit_language_model(frame(spark, [], "lang string, text string"))
+    empty = fit_language_model(frame(spark, [], LABELLED))
     assert [row.lang_pred for row in predictions(spark, empty, ["kalo"])] == ["und"]
     assert predictions(spark, model, []) == []
 
 
 @pytest.mark.parametrize("seed", range(10))
-def test_viterbi_reaches_the_best_total_of_all_labellings(seed):
+def test_viterbi_reaches_the_best_total_of_all_labellings(seed, monkeypatch):
+    monkeypatch.setattr("eurotally.llm.viterbi._CELLS_AT_ONCE", 4**seed)
     chance = np.random.default_rng(seed)
     bounds = bounds_of(chance.integers(0, 7, 8))
     scores = chance.integers(-5, 1, (bounds[-1], 3)).astype(np.float32)
