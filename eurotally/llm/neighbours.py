@@ -1,10 +1,15 @@
-"""Approximate nearest neighbours by inner product: one small-world graph per shard, and a merge of their answers."""
+"""Approximate nearest neighbours by inner product: one small-world graph per shard, and a merge of their answers.
+
+Similar vectors share a cell, and a query visits only the shards of its nearest cells. How many those are,
+and how widely each graph is searched, is settled by measuring recall against brute force.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,17 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from eurotally.llm.cells import as_matrix, fit_centroids, nearest_cells
 from eurotally.llm.hnsw import NO_NODE, Graph
 from eurotally.llm.words import bounds_of, ranges
 from eurotally.operators.grouping import summarize
-from eurotally.operators.lookup import broadcast_if_small
+from eurotally.operators.skew import spread_join
 from eurotally.sources.scratch import stage
 
 _SHARDS = pa.schema(
     {
         "dimensions": pa.int32(),
+        "cell": pa.int32(),
         "shard": pa.int32(),
-        "n_shards": pa.int32(),
+        "n_rows": pa.int64(),
         "degree": pa.int32(),
         "layer_sizes": pa.list_(pa.int64()),
         "neighbours": pa.list_(pa.int32()),
@@ -31,15 +38,24 @@ _SHARDS = pa.schema(
         "ids_per_node": pa.list_(pa.int64()),
     }
 )
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "cell": pa.int32()})
 _QUERIES_AT_ONCE = 256
+_CELL_KEY = ["dimensions", "cell"]
 
 Finder = Callable[[Graph, np.ndarray, int], np.ndarray]
 
 
+class Reach(NamedTuple):
+    """The ``cells`` that a query visits and the ``beam`` kept in each graph, with the ``recall`` measured for them."""
+
+    cells: int
+    beam: int
+    recall: float
+
+
 @dataclass(frozen=True)
 class VectorIndex:
-    """A table with one row per shard, which can be stored and read back like any other.
+    """The centroids of the cells, and a table with one row per shard that can be stored like any other.
 
     A row holds the shard's graph as flat arrays, its distinct vectors as little-endian doubles, and
     the ids that have each vector.
@@ -51,63 +67,99 @@ class VectorIndex:
     """
 
     shards: DataFrame
+    centroids: np.ndarray
 
     @classmethod
     def build(cls, vectors: DataFrame, shard_rows: int = 10_000, degree: int = 16, beam: int = 80) -> VectorIndex:
-        """Index every usable row. Shards go by the hash of the id, so no cluster or repeated vector crowds one.
+        """Index every usable row in the cell of its nearest centroid; see ``fit_centroids``.
+
+        A crowded cell is split into shards by the hash of the id, so no cluster or repeated vector crowds a task.
 
         Args:
-            shard_rows: About the most vectors in a graph. Every query visits every shard, so take
-                as many as a task's memory allows.
+            shard_rows: About the most vectors in a graph.
             degree: The links that a new node gets in each layer.
             beam: The candidates that they are chosen from.
         """
-        rows = stage(_usable(vectors), "vectors")
-        sizes = stage(summarize(rows, ["dimensions"], f"int(ceil(count(*) / {shard_rows})) AS n_shards"), "sizes")
-        dealt = rows.join(broadcast_if_small(sizes), "dimensions").selectExpr(
-            "*", "int(pmod(xxhash64(vec_id), n_shards)) AS shard"
+        usable = stage(_usable(vectors), "vectors")
+        centroids = fit_centroids(usable, shard_rows)
+        rows = stage(usable.withColumn("cell", nearest_cells(vectors.sparkSession, centroids, 1)[0]), "placed")
+        sizes = summarize(rows, _CELL_KEY, f"int(ceil(count(*) / {shard_rows})) AS n_shards")
+        first_shard = "sum(n_shards) OVER (PARTITION BY dimensions ORDER BY cell) - n_shards AS first_shard"
+        sizes = stage(sizes.selectExpr("*", first_shard), "sizes")
+        dealt = spread_join(rows, sizes, _CELL_KEY, stored=True).selectExpr(
+            "*", "int(first_shard + pmod(xxhash64(vec_id), n_shards)) AS shard"
         )
-        tasks = sizes.selectExpr("coalesce(max(n_shards), 1)").first()[0]
+        tasks = sizes.selectExpr("coalesce(max(first_shard + n_shards), 1)").first()[0]
         groups = dealt.repartitionById(tasks, "shard").groupBy("dimensions", "shard")
         built = groups.applyInArrow(lambda shard: _build_shard(shard, degree, beam), from_arrow_schema(_SHARDS))
-        return cls(stage(built, "index"))
+        return cls(stage(built, "index"), centroids)
 
-    def search(self, queries: DataFrame, k: int, beam: int = 96, block_rows: int = 20_000) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int, beam: int = 96, block_rows: int = 20_000, min_recall: float = 0.95
+    ) -> DataFrame:
         """``query_id, rank, vec_id, score`` for the ``k`` largest inner products found; all, if there are fewer.
 
         Ranks count from 1, ties go to the smaller id, and scores are exact, in double precision.
 
         Args:
-            beam: The candidates kept while walking each graph. More gives better recall.
+            beam: The least number of candidates kept while walking each graph.
             block_rows: About the most queries that one task takes to one shard.
+            min_recall: The recall that ``calibrate`` must measure before the search is run.
         """
-        return self._merged(queries, k, block_rows, partial(_walk, beam=beam))
+        asked = stage(_usable(queries), "queries")
+        reach = self.calibrate(asked, k, beam, min_recall)
+        return self._merged(asked, k, block_rows, partial(_walk, beam=reach.beam), reach.cells).drop("cell")
 
     def exact_search(self, queries: DataFrame, k: int, block_rows: int = 20_000) -> DataFrame:
         """The same as ``search`` by brute force, against which ``recall`` measures it."""
-        return self._merged(queries, k, block_rows, _compare_all)
-
-    def _merged(self, queries: DataFrame, k: int, block_rows: int, find: Finder) -> DataFrame:
-        """Take each block of queries to each shard, and rank what the shards find."""
         asked = stage(_usable(queries), "queries")
-        sizes = stage(self.shards.select("dimensions", "n_shards").distinct(), "sizes")
-        n_blocks = asked.count() // block_rows + 1
-        tasks = n_blocks * sizes.selectExpr("coalesce(max(n_shards), 1)").first()[0]
-        visits = asked.join(broadcast_if_small(sizes), "dimensions").selectExpr(
-            "*", "explode(sequence(0, n_shards - 1)) AS shard", f"int(pmod(xxhash64(vec_id), {n_blocks})) AS block"
+        return self._merged(asked, k, block_rows, _compare_all, len(self.centroids)).drop("cell")
+
+    def calibrate(self, queries: DataFrame, k: int, beam: int, min_recall: float, n_sampled: int = 256) -> Reach:
+        """How far a search must reach to find ``min_recall`` of the true neighbours of a sample of the queries.
+
+        The cells may lose half of what may be lost. The beam then doubles until the graphs lose no more than
+        the rest. Vectors without clusters have their neighbours everywhere, and so need most of the cells.
+        """
+        sample = stage(_usable(queries).orderBy(F.xxhash64("vec_id")).limit(n_sampled), "sample")
+        exact = stage(self._merged(sample, k, n_sampled + 1, _compare_all, len(self.centroids)), "exact")
+        by_nearness = nearest_cells(queries.sparkSession, self.centroids, len(self.centroids))
+        placed = exact.join(sample.select(F.col("vec_id").alias("query_id"), by_nearness.alias("cells")), "query_id")
+        needed = f"ceil(percentile(array_position(cells, cell), {(1 + min_recall) / 2}))"
+        n_cells, largest = placed.selectExpr(needed).first()[0] or 1, self.shards.agg(F.max("n_rows")).first()[0]
+        while True:
+            measured = recall(self._merged(sample, k, n_sampled + 1, partial(_walk, beam=beam), n_cells), exact)
+            if measured >= min_recall or beam >= largest:
+                return Reach(n_cells, beam, measured)
+            beam *= 2
+
+    @cached_property
+    def _cell_rows(self) -> np.ndarray:
+        routed = self.shards.where(F.col("dimensions") == self.centroids.shape[1])
+        sizes = dict(summarize(routed, ["cell"], "sum(n_rows)").collect())
+        return np.array([sizes.get(cell, 0) for cell in range(len(self.centroids))])
+
+    def _merged(self, asked: DataFrame, k: int, block_rows: int, find: Finder, n_cells: int) -> DataFrame:
+        """Take the queries, in blocks, to the shards of their nearest cells, and rank what the shards find."""
+        cells = nearest_cells(asked.sparkSession, self.centroids, n_cells, self._cell_rows, min_rows=k + 1)
+        routed = asked.withColumn("cells", cells).selectExpr("* EXCEPT (cells)", "explode(cells) AS cell")
+        demand = summarize(routed, _CELL_KEY, f"int(ceil(count(*) / {block_rows})) AS n_blocks")
+        first_task = "int(sum(n_blocks) OVER (PARTITION BY dimensions ORDER BY shard)) - n_blocks AS first_task"
+        visited = self.shards.select(*_CELL_KEY, "shard").join(demand, _CELL_KEY)
+        plan = stage(visited.selectExpr("*", first_task), "visits")
+        tasks = plan.selectExpr("coalesce(max(first_task + n_blocks), 1)").first()[0]
+        visits = spread_join(routed, plan, _CELL_KEY, stored=True).selectExpr(
+            "dimensions", "vec_id", "embedding", "first_task + int(pmod(xxhash64(vec_id), n_blocks)) AS task"
         )
-        copies = self.shards.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS block")
-        shards, blocks = (
-            side.withColumn("task", F.expr(f"shard * {n_blocks} + block"))
-            .repartitionById(tasks, "task")
-            .groupBy("task", "dimensions")
-            for side in (copies, visits)
+        copies = self.shards.join(plan, [*_CELL_KEY, "shard"]).selectExpr(
+            "*", "explode(sequence(first_task, first_task + n_blocks - 1)) AS task"
         )
+        shards, blocks = (side.repartitionById(tasks, "task").groupBy("task", "dimensions") for side in (copies, visits))
         found = shards.cogroup(blocks).applyInArrow(
             lambda shard, block: _search_shard(shard, block, k, find), from_arrow_schema(_FOUND)
         )
         rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-        return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+        return found.selectExpr("query_id", rank, "vec_id", "score", "cell").where(f"rank <= {k}")
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -127,7 +179,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["embedding"].combine_chunks().flatten().cast(pa.float64()).to_numpy().reshape(len(rows), -1)
+    return as_matrix(rows["embedding"].combine_chunks())
 
 
 def _build_shard(rows: pa.Table, degree: int, beam: int) -> pa.Table:
@@ -137,7 +189,8 @@ def _build_shard(rows: pa.Table, degree: int, beam: int) -> pa.Table:
     graph = Graph.build(distinct[shuffled], degree, beam)
     nodes, ids = np.argsort(shuffled)[which], rows["vec_id"].to_numpy()
     shard = {
-        **rows.select(["dimensions", "shard", "n_shards"]).slice(0, 1).to_pylist()[0],
+        **rows.select([*_CELL_KEY, "shard"]).slice(0, 1).to_pylist()[0],
+        "n_rows": len(rows),
         "degree": degree,
         "layer_sizes": graph.layer_sizes,
         "neighbours": graph.neighbours,
@@ -180,11 +233,12 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, find: Finder) -> pa.
         counts = np.minimum(ids_per_node[nodes], k + 1)
         query_ids = np.repeat(asked["vec_id"].to_numpy()[rows], counts)
         answers.append(_top(k, query_ids, vec_ids[ranges(first_ids[nodes], counts)], np.repeat(scores, counts)))
-    return pa.concat_tables(answers)
+    found = pa.concat_tables(answers)
+    return found.append_column("cell", pa.repeat(shard["cell"][0], len(found)))
 
 
 def _top(k: int, query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray) -> pa.Table:
     order = np.lexsort((vec_ids, -scores, query_ids))
     order = order[query_ids[order] != vec_ids[order]]
     order = order[np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order]) < k]
-    return pa.table([query_ids[order], vec_ids[order], scores[order]], schema=_FOUND)
+    return pa.table([query_ids[order], vec_ids[order], scores[order]], ["query_id", "vec_id", "score"])

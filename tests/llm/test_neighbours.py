@@ -40,6 +40,21 @@ def test_shards_and_query_blocks_merge_to_the_exact_answer(strained_spark):
     assert recall(index.search(queries, 5, beam=32, block_rows=20), exact) >= 0.95
 
 
+def test_queries_visit_few_of_the_cells_where_vectors_form_clusters(spark):
+    chance = np.random.default_rng(3)
+    points = chance.normal(size=(3200, 32)) + 3 * chance.normal(size=(40, 32))[chance.integers(40, size=3200)]
+    vectors = frame(spark, enumerate(points.tolist()), VECTORS)
+    index = VectorIndex.build(vectors, shard_rows=100)
+    reach = index.calibrate(vectors, 10, beam=32, min_recall=0.95)
+    assert len(index.centroids) == 32 and reach.cells <= 4 and reach.recall >= 0.95
+
+
+def test_the_beam_widens_until_the_measured_recall_is_met(spark):
+    vectors = frame(spark, enumerate(np.random.default_rng(4).normal(size=(1500, 128)).tolist()), VECTORS)
+    reach = VectorIndex.build(vectors, degree=8, beam=20).calibrate(vectors, 20, beam=40, min_recall=0.9)
+    assert 40 < reach.beam < 1500 and reach.recall >= 0.9
+
+
 def test_ties_go_to_smaller_ids_and_unusable_rows_take_no_part(spark):
     usable = [(vec_id, [1.0, 0.5]) for vec_id in range(30)] + [(40, [-1.0, 0.0]), (41, [9.0, 1.0])]
     usable += [(50, [1.0, 2.0, 3.0]), (51, [0.0, 0.0, -1.0]), (52, [2.0])]
