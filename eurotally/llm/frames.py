@@ -1,16 +1,11 @@
-"""DataFrame steps that several operators share: small batches, joins on hot keys, carrying a caller's columns."""
+"""DataFrame steps that several operators share: small batches, and carrying a caller's columns."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eurotally.llm.words import SLICE_BYTES
-from eurotally.operators.lookup import fits_broadcast
-from eurotally.operators.ordered import max_group_rows
-from eurotally.operators.skew import MAX_HOT_KEYS
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -18,38 +13,13 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 def use_small_batches(spark: SparkSession) -> None:
     """Have the session hand Python one slice of text at a time, unless it has chosen a batch size of its own.
 
-    A batch is held several times over outside the heap, and Spark's default is 32 times as large.
+    A batch is held several times over outside the heap, and Spark's default is 32 times as large. The
+    setting lasts as long as the session, so this is for an application to call; no operator does.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
 
 
-def salted_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], counted: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to ``side``, whose column ``counted`` says about how many of them have each key.
-
-    A key with more rows than ``spark.eurotally.maxGroupRows`` is dealt over as many tasks as it
-    needs, by the partition that each row comes from, so even identical rows spread. Only the list
-    of the 4,096 hottest keys is broadcast; any other key has under a 4,096th of the rows.
-    """
-    salts = f"CAST(greatest(ceil({counted} / {max_group_rows(rows.sparkSession)}), 1) AS int)"
-    hot = side.selectExpr(*keys, f"{salts} AS _salts").where("_salts > 1").distinct()
-    hottest = F.broadcast(hot.orderBy(F.desc("_salts"), *keys).limit(MAX_HOT_KEYS))
-    salt = "spark_partition_id() % coalesce(_salts, 1) AS _salt"
-    dealt = rows.join(hottest, list(keys), "left").selectExpr("*", salt)
-    copies = side.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt", "_salts")
-
-
-def lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], counted: str, size: int | None = None) -> DataFrame:
-    """A left join that leaves wide ``rows`` in place if the stored ``side`` is small, and is salted if not.
-
-    The side is measured unless ``size`` bounds its bytes.
-    """
-    if fits_broadcast(side, size):
-        return rows.join(F.broadcast(side), list(keys), "left")
-    return salted_join(rows, side, keys, counted, "left")
-
-
 def enclose(rows: DataFrame, **working: Column) -> DataFrame:
     """Put all columns of ``rows`` into one, ``row``, where no name can clash with the ``working`` columns."""
     return rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in working.items()))

@@ -9,6 +9,7 @@ of bounded size, and each tile is one prefix-tree join in one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eurotally.llm.components import connect, relabel
-from eurotally.llm.frames import disclose, enclose, salted_join
+from eurotally.llm.frames import disclose, enclose
 from eurotally.llm.set_trie import SetTrie, WeightedSets
 from eurotally.llm.shingles import shingle_sets
 from eurotally.operators.grouping import summarize
@@ -169,12 +170,12 @@ def _seats(sets: DataFrame, percent: int, tile_sets: int) -> DataFrame:
         "posexplode(slice(tokens.token, 1, prefix)) AS (place, token)",
     )
     tokens = summarize(rarest, ["token"], "min(set_id) AS cell", "min(n_shingles) AS smallest", "count(*) AS holders")
-    hopeful = salted_join(rarest, tokens.where("holders > 1"), ["token"], "holders").where(
+    hopeful = spread_join(rarest, tokens.where("holders > 1"), ["token"], size=math.inf, stored=True).where(
         f"{100 + percent} * shared >= {percent} * (n_shingles + smallest)"
     )
     seats = stage(summarize(hopeful, ["cell", "set_id", "room"], "bool_or(place < core) AS is_core"), "seats")
     cells = summarize(seats, ["cell"], "sum(room) AS cell_room", "sum(if(is_core, room, 0)) AS core_room")
-    return salted_join(seats, cells.where("core_room > 0"), ["cell"], "cell_room")
+    return spread_join(seats, cells.where("core_room > 0"), ["cell"], size=math.inf, stored=True)
 
 
 def _choose_indexed(seats: DataFrame) -> DataFrame:
@@ -188,10 +189,9 @@ def _choose_indexed(seats: DataFrame) -> DataFrame:
         summarize(seats, ["cell", "label"], "sum(room) AS room"),
         ["cell"],
         "max(struct(room, label)).label AS largest",
-        "sum(room) AS all_room",
         "sum(room) - max(room) AS outside_room",
     )
-    return salted_join(seats, stage(cells.where("outside_room > 0"), "cells"), ["cell"], "all_room").selectExpr(
+    return spread_join(seats, cells.where("outside_room > 0"), ["cell"], size=math.inf, stored=True).selectExpr(
         "*",
         "if(core_room < outside_room, is_core, label != largest) AS indexed",
         "least(core_room, outside_room) AS indexed_room",

@@ -13,9 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eurotally.llm.frames import disclose, enclose, lookup
+from eurotally.llm.frames import disclose, enclose
 from eurotally.operators.grouping import stack_rows, summarize
 from eurotally.operators.ordered import in_order, total
+from eurotally.operators.skew import spread_join
 from eurotally.sources.scratch import stage
 
 _HASH_BITS = 60
@@ -31,7 +32,8 @@ class SourceMix:
     A document's size is its number of words between ASCII white space; a null text has none. Null
     is a source of its own. A document is taken whole or not at all, by the hash of its ``doc_id``
     and ``seed``, or of its text if the id is null. So reruns agree, and rows of a source that
-    share an id all count and are taken together. No rows give no rows.
+    share an id all count and are taken together. No rows give no rows. A text of any length is
+    counted whole, and one that is long beside its source's target makes the mix that much coarser.
     """
 
     def __init__(self, docs: DataFrame, seed: int = 0) -> None:
@@ -70,7 +72,7 @@ class SourceMix:
 
     def taken(self, plan: DataFrame) -> DataFrame:
         """Per row and budget: ``doc_id, source, budget, size, source_size, target, copies`` and the words ``taken``."""
-        rows = lookup(self._sizes, plan, ["key"], "n_docs").withColumn("copies", _copies())
+        rows = spread_join(self._sizes, plan, ["key"], "left", stored=True).withColumn("copies", _copies())
         return rows.selectExpr(
             "doc_id", "source", "budget", "size", "source_size", "target", "copies", "copies * size AS taken"
         )
@@ -78,7 +80,7 @@ class SourceMix:
     def documents(self, plan: DataFrame, budget: float = 1.0) -> DataFrame:
         """The mix for one of the plan's budgets: each row, with all its columns, as often as it is taken."""
         rows = enclose(self._docs, key=F.expr(_SOURCE_KEY), draw=F.expr(self._draw))
-        planned = lookup(rows, plan.where(F.col("budget") == budget), ["key"], "n_docs")
+        planned = spread_join(rows, plan.where(F.col("budget") == budget), ["key"], "left", stored=True)
         return disclose(planned.select("row", F.explode(F.array_repeat(F.lit(True), _copies().cast("int")))))
 
     def _with_thresholds(self, targets: DataFrame) -> DataFrame:
@@ -110,7 +112,7 @@ class SourceMix:
         outer = f"shiftright({{}}, {shift + _BITS_PER_LEVEL}) AS outer_bucket"
         opened = unsettled.selectExpr("key", outer.format("threshold"), "budget", "missing", "n_inside")
         rows = self._sizes.where("size > 0").selectExpr("key", outer.format("draw"), "draw", "size")
-        inside = lookup(rows, opened, ["key", "outer_bucket"], "n_inside").where("budget IS NOT NULL")
+        inside = spread_join(rows, opened, ["key", "outer_bucket"], stored=True)
         histogram = summarize(
             inside,
             ["key", "budget", "missing", f"shiftright(draw, {shift}) AS bucket"],

@@ -9,9 +9,10 @@ The texts are shingled twice, to count the shingles and to look them up, and are
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,11 +20,10 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from eurotally.llm.bloom import BlockedBloomFilter
-from eurotally.llm.frames import salted_join, use_small_batches
 from eurotally.llm.words import (
     ascii_lower,
     binary_array,
@@ -35,11 +35,16 @@ from eurotally.llm.words import (
     utf8,
 )
 from eurotally.operators.grouping import summarize
+from eurotally.operators.skew import spread_join
 from eurotally.session import shuffle_partitions
 from eurotally.sources.scratch import stage
 
 # The shingles of this much text are counted together in one task's memory.
-_TEXT_BYTES_PER_BUCKET = 10 * 2**20
+_TEXT_BYTES_PER_GROUP = 10 * 2**20
+# Tallies are cut into at most this many parcels at a time, so that a parcel always holds dozens.
+_MAX_FAN_OUT = 4096
+_TALLY = ("shingle", "frequency", "holders")
+_PARCEL = "bucket int, shingle binary, frequency binary, holders binary"
 
 
 class ShingleSets(NamedTuple):
@@ -57,7 +62,6 @@ class ShingleSets(NamedTuple):
 
 def shingle_sets(docs: DataFrame, width: int) -> ShingleSets:
     """The sets of ``width`` consecutive words in the ``text`` of ``docs``."""
-    use_small_batches(docs.sparkSession)
     tokens = stage(_shared_tokens(docs, width), "tokens")
     hashed = docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text").mapInArrow(
         partial(_list_shingles, width=width), "doc_id bigint, digest binary, n_shingles bigint, shingles array<bigint>"
@@ -69,9 +73,9 @@ def shingle_sets(docs: DataFrame, width: int) -> ShingleSets:
 
     rows = found.where("leads").select("doc_id", "digest", "n_shingles")
     copied = summarize(rows.where("n_shingles > 0"), ["digest"], "min(doc_id) AS first_id", "count(*) AS copies")
-    members = salted_join(rows, copied.where("copies > 1"), ["digest"], "copies", "left")
+    members = spread_join(rows, copied.where("copies > 1"), ["digest"], "left", size=math.inf, stored=True)
     sets = summarize(
-        salted_join(found.where("possible AND doc_id IS NOT NULL"), tokens, ["token"], "frequency"),
+        spread_join(found.where("possible AND doc_id IS NOT NULL"), tokens, ["token"], size=math.inf, stored=True),
         ["digest", "n_shingles"],
         "min(doc_id) AS set_id",
         "sort_array(collect_set(struct(frequency, token, weight))) AS tokens",
@@ -114,49 +118,75 @@ def _shared_tokens(docs: DataFrame, width: int) -> DataFrame:
     """``token, frequency, weight`` for each group of shingles with the same two or more holders.
 
     The sum of the holders' hashes tells the groups apart. Like the frequency it adds up from
-    partial sums, so a shingle that every document has is no hot key. The token is the group's
-    smallest shingle.
+    partial sums. The token is the group's smallest shingle.
+
+    A corpus with more buckets than one cut may make takes several levels. On each, a group sums one
+    bucket's parcels from one pool of input partitions and cuts them finer, for a larger pool. So no
+    group gets more than some thousand parcels, even of a shingle that every document has.
     """
     tasks = shuffle_partitions(docs.sparkSession)
     text_bytes = docs.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
-    n_buckets = tasks * (text_bytes // (tasks * _TEXT_BYTES_PER_BUCKET) + 1)
-    parcels = docs.selectExpr("xxhash64(text) AS holder", "text").mapInArrow(
-        partial(_pack_tallies, width=width, n_buckets=n_buckets),
-        "bucket int, shingle binary, frequency binary, holders binary",
-    )
-    shared = (
-        parcels.repartitionById(tasks, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_shared_in_bucket, "shingle bigint, frequency bigint, holders bigint")
+    buckets = _buckets_by_level(tasks * (text_bytes // (tasks * _TEXT_BYTES_PER_GROUP) + 1))
+    parcels = (
+        docs.selectExpr("xxhash64(text) AS holder", "text")
+        .mapInArrow(partial(_pack_tallies, width=width, n_buckets=buckets[0]), _PARCEL)
+        .selectExpr("*", "spark_partition_id() AS pool")
     )
+    for coarse, fine in pairwise(buckets):
+        parcels = _cut_finer(_in_groups(parcels, buckets[-1] // coarse), fine)
+    shared = _in_groups(parcels, 1).applyInArrow(_shared_in_bucket, "shingle bigint, frequency bigint, holders bigint")
     return summarize(shared, ["holders", "frequency"], "min(shingle) AS token", "count(*) AS weight").drop("holders")
 
 
+def _buckets_by_level(n_groups: int) -> list[int]:
+    """Numbers of buckets that grow by one bounded factor until there are ``n_groups``."""
+    n_levels = next(n for n in count(1) if _MAX_FAN_OUT**n >= n_groups)
+    fan_out = math.ceil(n_groups ** (1 / n_levels))
+    return [fan_out**level for level in range(1, n_levels + 1)]
+
+
+def _in_groups(parcels: DataFrame, n_pools: int) -> GroupedData:
+    pooled = parcels.withColumn("pool", F.col("pool") % n_pools).selectExpr("*", f"bucket * {n_pools} + pool AS slot")
+    return pooled.repartitionById(shuffle_partitions(parcels.sparkSession), "slot").groupBy("slot")
+
+
+def _cut_finer(groups: GroupedData, n_buckets: int) -> DataFrame:
+    def repack(parcels: pa.Table) -> pa.Table:
+        finer = pa.table(_packed(*(_unpacked(parcels, name) for name in _TALLY), n_buckets))
+        return finer.append_column("pool", pa.repeat(parcels["pool"][0], len(finer)))
+
+    return groups.applyInArrow(repack, f"{_PARCEL}, pool int")
+
+
 def _pack_tallies(batches: Iterator[pa.RecordBatch], width: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """Partial tallies, packed into one row per bucket: a row per shingle would double the shuffle."""
     for batch in batches:
         for part in slices(batch["text"]):
             shingles, bounds = hash_shingles(batch["text"][part], width)
-            codes, distinct = pd.factorize(shingles)
-            holders = np.zeros(len(distinct), np.int64)
-            np.add.at(holders, codes, np.repeat(batch["holder"][part].to_numpy(), np.diff(bounds)))
-            buckets = ((distinct >> 16) % n_buckets).astype(np.min_scalar_type(n_buckets))
-            # A stable order keeps each text's shingles together, so that their equal holders compress.
-            order = np.argsort(buckets, kind="stable")
-            # Only the filled buckets are touched, since their total number grows with the corpus.
-            filled = pc.run_end_encode(pa.array(buckets[order]))
-            edges = np.append(0, filled.run_ends)
-            columns = (distinct, np.bincount(codes), holders)
-            packed = [binary_array(column[order], edges).cast(pa.binary()) for column in columns]
-            yield pa.record_batch(
-                [filled.values.cast(pa.int32()), *packed], ["bucket", "shingle", "frequency", "holders"]
-            )
+            yield _packed(shingles, 1, np.repeat(batch["holder"][part].to_numpy(), np.diff(bounds)), n_buckets)
 
 
-def _shared_in_bucket(parcels: pa.Table) -> pa.Table:
-    def unpacked(name: str) -> np.ndarray:
-        return np.concatenate([utf8(chunk).units for chunk in parcels[name].chunks]).view(np.int64)
+def _packed(shingles: np.ndarray, frequency: np.ndarray | int, holders: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """Tallies summed by shingle, and packed into one row per bucket: a row per shingle would double the shuffle."""
+    codes, distinct = pd.factorize(shingles)
+    sums = np.zeros((2, len(distinct)), np.int64)
+    np.add.at(sums[0], codes, frequency)
+    np.add.at(sums[1], codes, holders)
+    buckets = ((distinct >> 16) % n_buckets).astype(np.min_scalar_type(n_buckets))
+    # A stable order keeps each text's shingles together, so that their equal holders compress.
+    order = np.argsort(buckets, kind="stable")
+    # Only the filled buckets are touched, since their total number grows with the corpus.
+    filled = pc.run_end_encode(pa.array(buckets[order]))
+    edges = np.append(0, filled.run_ends)
+    packed = [binary_array(column[order], edges).cast(pa.binary()) for column in (distinct, *sums)]
+    return pa.record_batch([filled.values.cast(pa.int32()), *packed], ["bucket", *_TALLY])
 
+
+def _unpacked(parcels: pa.Table, name: str) -> np.ndarray:
+    return np.concatenate([utf8(chunk).units for chunk in parcels[name].chunks]).view(np.int64)
+
+
+def _shared_in_bucket(parcels: pa.Table) -> pa.Table:
+    unpacked = partial(_unpacked, parcels)
     shingles = unpacked("shingle")
     order = np.argsort(shingles)
     shingles = shingles[order]

@@ -7,18 +7,18 @@ Only the possible hits are shuffled, to an exact hash join that removes the fals
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eurotally.llm.bloom import BlockedBloomFilter
-from eurotally.llm.frames import disclose, enclose, lookup, salted_join
+from eurotally.llm.frames import disclose, enclose
 from eurotally.llm.urls import canonical_url, host_of, path_of
 from eurotally.operators.grouping import summarize
+from eurotally.operators.skew import spread_join
 from eurotally.sources.scratch import stage
 
-_MAX_RULE_LABELS = 127
-_MAX_RULE_PATH = 2048
-
 
 class UrlFilter:
     """Rules for hosts and paths, and a list of single URLs to block.
@@ -37,8 +37,8 @@ class UrlFilter:
             F.coalesce("path", F.lit("")).alias("path"),
             F.expr("if(verdict = 'allow', 'allow', 'block') AS verdict"),
         ).where("host != ''")
-        self._label_counts = _distinct_values(rules, "size(split(host, '[.]'))", _MAX_RULE_LABELS)
-        self._path_lengths = _distinct_values(rules, "length(path)", _MAX_RULE_PATH)
+        self._label_counts = _distinct_values(rules, "size(split(host, '[.]'))")
+        self._path_lengths = _distinct_values(rules, "length(path)")
         # Neither a host nor a canonical URL holds a '#', so the two kinds of key never meet.
         by_rule = rules.selectExpr(
             "concat(host, '#', path) AS key", "concat(host, path) AS rule", "length(host) AS host_length", "verdict"
@@ -53,11 +53,11 @@ class UrlFilter:
         The longest ``rule`` that fits gives the verdict; on a tie, the one with the longer host, and
         then the one that blocks. Without a rule, a ``listed`` URL is blocked and any other allowed.
         A URL that is null or lacks ``://`` has an empty host and path and is allowed. Every row is
-        kept, and repeats agree.
+        kept, and repeats agree. A URL of any length is read whole, and no rows give no rows.
         """
         url = F.coalesce(F.col("url").cast("string"), F.lit(""))
         rows = enclose(pages, url=url, host=host_of(url), path=path_of(url))
-        judged = lookup(rows, self._hits(rows.drop("row")), ["url"], "n_pages").withColumns(
+        judged = spread_join(rows, self._hits(rows.drop("row")), ["url"], "left", stored=True).withColumns(
             {
                 "listed": F.expr("coalesce(listed, false)"),
                 "verdict": F.expr("coalesce(verdict, if(listed, 'block', 'allow'))"),
@@ -66,21 +66,20 @@ class UrlFilter:
         return disclose(judged, "host", "path", "rule", "listed", "verdict")
 
     def _hits(self, urls: DataFrame) -> DataFrame:
-        """``url, rule, verdict, listed, n_pages`` for each distinct URL that an entry fits."""
+        """``url, rule, verdict, listed`` for each distinct URL that an entry fits."""
         keys = urls.where("host != ''").select("url", F.explode(self._keys()).alias("key"))
         possible = self._bloom.mark(keys, "key").where("possible")
-        probes = stage(summarize(possible, ["url", "key"], "count(*) AS n_pages"), "probes")
+        probes = stage(possible.select("url", "key").distinct(), "probes")
         # The join meets each key once, however many URLs have it. Only the true hits go back to their URLs.
-        asked = summarize(probes, ["key"], "count(*) AS n_urls")
+        asked = probes.select("key").distinct()
         true_keys = stage(self._entries.join(asked.hint("shuffle_hash"), "key"), "keys")
         hits = summarize(
-            salted_join(probes, true_keys, ["key"], "n_urls"),
+            spread_join(probes, true_keys, ["key"], size=math.inf, stored=True),
             ["url"],
             "max(struct(length(rule), host_length, verdict, rule)) AS best",
             "bool_or(rule IS NULL) AS listed",
-            "max(n_pages) AS n_pages",
         )
-        return stage(hits.select("url", "best.rule", "best.verdict", "listed", "n_pages"), "hits")
+        return stage(hits.select("url", "best.rule", "best.verdict", "listed"), "hits")
 
     def _keys(self) -> Column:
         """The canonical URL, and each end of the host with each start of the path that is as long as some rule's."""
@@ -90,9 +89,7 @@ class UrlFilter:
         return F.array_append(F.flatten(F.expr(by_rule)), canonical_url(F.col("url")))
 
 
-def _distinct_values(rules: DataFrame, measure: str, limit: int) -> str:
-    """The values of a measure of the rules, as an SQL array. They are few, since none may exceed ``limit``."""
-    values = rules.selectExpr(f"sort_array(collect_set(least({measure}, {limit + 1})))").first()[0]
-    if values and values[-1] > limit:
-        raise ValueError(f"A rule has at most {_MAX_RULE_LABELS} host labels and {_MAX_RULE_PATH} path characters.")
+def _distinct_values(rules: DataFrame, measure: str) -> str:
+    """The values of a measure of the rules, as an SQL array. They are no more than the longest rule has characters."""
+    values = rules.selectExpr(f"sort_array(collect_set({measure}))").first()[0]
     return f"CAST(array({', '.join(map(str, values))}) AS array<int>)"

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from eurotally.llm.frames import lookup, use_small_batches
 from eurotally.llm.shards import list_shards, new_folder, open_shard, publishing, shard_path
 from eurotally.llm.warc_format import (
     InvalidRecord,
@@ -31,6 +30,7 @@ from eurotally.llm.warc_format import (
 )
 from eurotally.llm.words import SLICE_BYTES, slices
 from eurotally.operators.grouping import summarize
+from eurotally.operators.skew import spread_join
 from eurotally.sources.scratch import stage
 
 _SUFFIX = ".warc.zst"
@@ -78,11 +78,12 @@ def write_archives(
     responses. A null URL is written as ``about:blank``; blanks and control characters in a URL
     are percent-encoded. Other columns are ignored, and no rows give no files.
 
+    A page of any length is one record, which a task holds whole.
+
     Args:
         captured_at: The date of every record; by default, now.
         archive_bytes: The size at which a task starts its next archive.
     """
-    use_small_batches(pages.sparkSession)
     sized = pages.selectExpr(
         "CAST(page_id AS bigint) AS page_id",
         "make_valid_utf8(coalesce(url, 'about:blank')) AS url",
@@ -90,14 +91,12 @@ def write_archives(
     ).selectExpr("*", "unhex(sha1(payload)) AS digest", "length(payload) AS payload_bytes")
     originals = summarize(
         sized.where(f"payload_bytes >= {min_revisit_bytes}"),
-        ["digest AS key"],
+        ["digest"],
         "max(page_id) AS kept_id",
         "max(struct(page_id, url)).url AS kept_url",
         "count(*) AS copies",
     ).where("copies > 1")
-    # Small payloads, the empty one above all, match nothing and must not meet in one task.
-    key = f"if(payload_bytes >= {min_revisit_bytes}, digest, binary(string(spark_partition_id())))"
-    rows = lookup(sized.withColumn("key", F.expr(key)), stage(originals, "originals"), ["key"], "copies")
+    rows = spread_join(sized, stage(originals, "originals"), ["digest"], "left", stored=True)
     write = partial(
         _write_archives,
         folder=new_folder(pages.sparkSession, folder),
@@ -105,7 +104,7 @@ def write_archives(
         archive_bytes=archive_bytes,
         level=level,
     )
-    return stage(rows.drop("key", "copies").mapInArrow(write, "path string, n_records bigint"), "archives")
+    return stage(rows.drop("copies").mapInArrow(write, "path string, n_records bigint"), "archives")
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 import tracemalloc
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from eurotally.llm.components import connect
 from eurotally.llm.jaccard import JaccardJoin, drop_near_duplicates
 from eurotally.llm.set_trie import SetTrie, WeightedSets
-from eurotally.llm.shingles import _pack_tallies
+from eurotally.llm.shingles import _buckets_by_level, _pack_tallies
 from tests.llm.support import DOCS, edited, frame, in_order, prose, tuples
 
 
@@ -64,7 +64,8 @@ def test_groups_match_brute_force(spark, corpus):
     assert tuples(JaccardJoin(frame(spark, corpus, DOCS)).components()) == brute_force(corpus)[0]
 
 
-def test_tiny_tiles_and_salted_joins_lose_no_link(strained_spark, corpus):
+def test_tiny_tiles_salted_joins_and_three_levels_of_parcels_lose_no_link(strained_spark, corpus, monkeypatch):
+    monkeypatch.setattr("eurotally.llm.shingles._MAX_FAN_OUT", 2)
     join = JaccardJoin(frame(strained_spark, corpus, DOCS).repartition(3), tile_sets=6)
     assert (tuples(join.components()), tuples(join.pairs())) == brute_force(corpus)
 
@@ -90,6 +91,13 @@ def test_no_rows_give_no_rows(spark):
     assert tuples(JaccardJoin(frame(spark, [], DOCS)).components()) == []
 
 
+@pytest.mark.parametrize("n_groups", [1, 4096, 4097, 10**5, 10**7, 10**9])
+def test_no_level_cuts_a_group_into_more_than_4096_parcels(n_groups):
+    buckets = _buckets_by_level(n_groups)
+    assert n_groups <= buckets[-1] < 1.1 * n_groups
+    assert all(fine % coarse == 0 and fine // coarse <= 4096 for coarse, fine in pairwise([1, *buckets]))
+
+
 @pytest.mark.parametrize("texts", [[None, ""], ["a b c d e f g", "b c d e f", "h", None]])
 def test_packing_a_few_texts_takes_little_memory_however_many_buckets_the_corpus_has(texts):
     batch = pa.record_batch({"holder": np.arange(len(texts)), "text": pa.array(texts, pa.string())})
