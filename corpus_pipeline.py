@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)``: the session, all that the stage before it kept, and the
 folder of input tables. All but the last return the columns of ``documents``.
 
+Every stage reads whole texts, however long, and gives no rows for no rows. Further columns, whatever
+their names, pass through unchanged until the last stage ignores them.
+
     spark-submit --conf spark.checkpoint.dir=... corpus_pipeline.py TABLES OUTPUT
 """
 
@@ -10,42 +13,77 @@ from __future__ import annotations
 
 import argparse
 from functools import partial
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eurotally.llm.decontamination import drop_contaminated
+from eurotally.llm.frames import use_small_batches
 from eurotally.llm.jaccard import drop_near_duplicates
-from eurotally.llm.language import fit_language_model, keep_identified
+from eurotally.llm.language import keep_identified
+from eurotally.llm.language_model import LanguageModel, fit_language_model
 from eurotally.llm.mixing import SourceMix
+from eurotally.llm.model_files import load_model
 from eurotally.llm.queries import SOURCE_WEIGHTS, store_as_tokens
 from eurotally.session import build_session
 from eurotally.sources.catalog import read_table
+from eurotally.sources.files import Folder
 from eurotally.sources.scratch import scratch_folder
 
+_TOKENS = "tokens"
+
+
+def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, model_path: str | None = None) -> DataFrame:
+    """Drop the documents that are mostly in none of the known languages, and those that are null or have no letter.
+
+    The languages are those of the model stored at ``model_path``, else those that ``lang`` labels; a
+    document without a label is judged like any other. Repeated rows stay or go together.
 
-def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters, and those in none of the languages that the corpus is labelled with."""
-    return keep_identified(docs, fit_language_model(docs))
+    Raises:
+        ValueError: There are texts with letters, but neither a model nor a labelled one to learn from.
+    """
+    use_small_batches(spark)
+    model = load_model(spark, LanguageModel, model_path) if model_path else fit_language_model(docs)
+    if not model.languages and not docs.where(r"text RLIKE r'\p{L}'").isEmpty():
+        raise ValueError("No text has a language label, so all would be dropped. Label some, or give a stored model.")
+    return keep_identified(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    Of rows that share that id, one with the smallest text stays. Null and blank texts are copies of
+    nothing, and rows with a null id all stay.
+    """
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the ``benchmark`` table."""
+    """Drop the documents that hold a passage of the ``benchmark`` table.
+
+    Null and empty texts stay, as do all if the benchmark is empty. Repeated rows stay or go together.
+    """
+    use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source to its weight. A document that is taken several times has as many rows."""
+    """Thin out or repeat each source to its weight. A document that is taken several times has as many rows.
+
+    Null is a source of its own, and a null or blank text weighs nothing. Repeated rows all count and
+    are taken together.
+    """
     mix = SourceMix(docs)
     return mix.documents(mix.plan(mix.cyclic_weights(SOURCE_WEIGHTS)))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Write the token files, and return each document's place, length and checksum as read back from them."""
+    """Write the token files, and return each document's place, length and checksum as read back from them.
+
+    A null or empty text is just the end id, and null ids come first. Repeated rows are all written.
+    """
+    use_small_batches(spark)
     return store_as_tokens(docs, folder)
 
 
@@ -58,24 +96,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, keep_in: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, keep_in: str | None = None, language_model: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet, and return the last.
 
     The results and the folder ``tokens`` go to ``keep_in``, else to scratch space that ends with the application.
+    A run with the same ``keep_in`` skips the finished stages, so new input needs a new folder. What a stopped
+    stage left is neither read nor removed: the next attempt writes beside it, as in ``tokens-attempt2``.
     """
     folder = keep_in or scratch_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    stored, docs = Folder(spark, folder), read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        if apply is write_tokens:
-            apply = partial(write_tokens, folder=f"{folder}/tokens")
-        apply(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        attempt = _attempt(stored, name, _TOKENS) if apply is write_tokens else _attempt(stored, name)
+        if apply is filter_languages:
+            apply = partial(filter_languages, model_path=language_model)
+        elif apply is write_tokens:
+            apply = partial(write_tokens, folder=f"{folder}/{_TOKENS}{attempt}")
+        if not stored.has(f"{name}{attempt}"):
+            apply(spark, docs, sf_dir).write.parquet(f"{folder}/{name}{attempt}")
+        docs = spark.read.parquet(f"{folder}/{name}{attempt}")
     return docs
 
 
+def _attempt(stored: Folder, name: str, *other_outputs: str) -> str:
+    """The ending of a stage's folders: that of its finished attempt, or else the first that none has used."""
+    return next(
+        ending
+        for ending in chain([""], (f"-attempt{number}" for number in count(2)))
+        if stored.has(f"{name}{ending}/_SUCCESS") or not any(stored.has(one + ending) for one in (name, *other_outputs))
+    )
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate, mix and tokenize a corpus.")
     parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="new folder for each stage's result and the token files")
+    parser.add_argument("output", help="folder for each stage's result and the token files; give it again to resume")
+    parser.add_argument("--language-model", help="file of a stored model, for a corpus without language labels")
     options = parser.parse_args()
-    run(build_session(), options.tables, options.output)
+    run(build_session(), options.tables, options.output, options.language_model)

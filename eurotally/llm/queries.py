@@ -11,41 +11,52 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eurotally.llm.boilerplate import drop_boilerplate, markup_lines
+from eurotally.llm.boilerplate import drop_boilerplate
 from eurotally.llm.decontamination import find_contamination
 from eurotally.llm.frames import use_small_batches
 from eurotally.llm.infilling import fill_in_middle, restored
 from eurotally.llm.jaccard import JaccardJoin
-from eurotally.llm.language import fit_language_model, identify_languages
+from eurotally.llm.language import identify_languages
+from eurotally.llm.language_model import fit_language_model
+from eurotally.llm.markup import markup_lines
 from eurotally.llm.merkle import MerkleManifest
 from eurotally.llm.mixing import SourceMix
 from eurotally.llm.neighbours import VectorIndex
+from eurotally.llm.preferences import format_preferences, tokenize_preferences
 from eurotally.llm.quality import fit_quality_model, score_quality, with_sampled_labels
 from eurotally.llm.token_files import read_token_files, write_token_files
+from eurotally.llm.url_filter import UrlFilter
 from eurotally.llm.warc import read_archives, write_archives
 from eurotally.sources.catalog import read_table
 from eurotally.sources.scratch import scratch_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
 END_OF_DOCUMENT = 2
+# Host, start of the path, and verdict.
+URL_RULES = (
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+)
 LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of five-word shingles and its group of near duplicates, at a similarity of 0.75."""
-    return JaccardJoin(read_table(spark, data_dir, "documents")).components()
+    return JaccardJoin(_texts(spark, data_dir, "documents")).components()
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language and spans, from a model that saw none of the quarter marked ``held_out``."""
-    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _held_out(2, folds=4))
+    docs = _texts(spark, data_dir, "documents").withColumn("held_out", _held_out(2, folds=4))
     model = fit_language_model(docs.where("NOT held_out AND doc_id IS NOT NULL"))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "spans")
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in ten-word passages of benchmark items, of which items, and where."""
-    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    found = find_contamination(_texts(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return found.selectExpr(
         "doc_id",
         "n_words",
@@ -72,7 +83,7 @@ def site_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def warc_round_trip(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Archive all pages, repeated payloads as revisits, and list the records as they are read back."""
     folder = keep_in or scratch_folder(spark, "archives")
-    write_archives(read_table(spark, data_dir, "pages"), folder)
+    write_archives(_texts(spark, data_dir, "pages"), folder)
     records = read_archives(spark, folder)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "error")
 
@@ -86,7 +97,7 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_round_trip(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Write all documents as token files, and give each one's place, length and checksum as read back."""
-    return store_as_tokens(read_table(spark, data_dir, "documents"), keep_in)
+    return store_as_tokens(_texts(spark, data_dir, "documents"), keep_in)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +122,18 @@ def infilling_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def preference_examples(turns: DataFrame) -> DataFrame:
+    """Each pair of conversations as one prompt and two masked completions, in text and in token ids."""
+    return tokenize_preferences(format_preferences(turns))
+
+
+def url_verdicts(pages: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each page's verdict under ``URL_RULES`` and, where no rule fits, a table of ``listed`` URLs to block."""
+    rules = pages.sparkSession.sql(f"VALUES {', '.join(map(repr, URL_RULES))} AS rules(host, path, verdict)")
+    judged = UrlFilter(rules, listed).judge(pages.select("page_id", "url"))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "listed")
+
+
 def manifest_audit(docs: DataFrame, copy: DataFrame, folder: str | None = None) -> DataFrame:
     """Write the manifest of ``docs``, and check each row of a ``copy`` against it. Proofs are given by their hashes."""
     manifest = MerkleManifest.write(docs, folder or scratch_folder(docs.sparkSession, "manifest"), LEAF_COLUMNS)

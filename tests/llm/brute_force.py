@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import reduce
+from html.parser import HTMLParser
 from itertools import batched
+from urllib.parse import urlsplit
 
 import numpy as np
 
@@ -84,3 +86,37 @@ def _siblings(levels, place, arity):
         steps.append(("".join(nodes[first:place]), "".join(nodes[place + 1 : first + arity])))
         place //= arity
     return steps
+
+
+def without_boilerplate(pages):
+    """``page_id, host, n_lines, n_dropped, text`` per page, with the standard library reading the markup."""
+    read = [(page_id, urlsplit(url).netloc.lower(), _VisibleText.lines(html)) for page_id, url, html in pages]
+    host_pages = Counter(host for _, host, _ in read)
+    holders = Counter((host, line) for _, host, lines in read for line in set(lines))
+    rows = []
+    for page_id, host, lines in read:
+        kept = [line for line in lines if holders[host, line] < 2 or holders[host, line] / host_pages[host] <= 0.3]
+        rows.append((page_id, host, len(lines), len(lines) - len(kept), "\n".join(kept)))
+    return in_order(rows)
+
+
+class _VisibleText(HTMLParser):
+    _INLINE = frozenset({"a", "b", "code", "em", "i", "img", "span", "strong"})
+    text, is_hidden = "", False
+
+    @classmethod
+    def lines(cls, html):
+        parser = cls()
+        parser.feed(html)
+        parser.close()
+        return [line for line in (line.strip(" \t\r") for line in parser.text.split("\n")) if line]
+
+    def handle_starttag(self, tag, attrs):
+        self.handle_endtag(tag)
+        self.is_hidden = tag in ("script", "style")
+
+    def handle_endtag(self, tag):
+        self.text, self.is_hidden = self.text + "\n" * (tag not in self._INLINE), False
+
+    def handle_data(self, data):
+        self.text += "" if self.is_hidden else data

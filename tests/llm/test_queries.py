@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import random
+import string
 import zlib
 from collections import Counter
 
@@ -14,9 +16,11 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from eurotally.llm import queries
+from eurotally.llm.language_model import fit_language_model
+from eurotally.llm.model_files import save_model
 from eurotally.llm.tokenizing import share_vocabulary
-from tests.llm.brute_force import benchmark_hits, nearest
-from tests.llm.support import frame, in_order, tuples
+from tests.llm.brute_force import benchmark_hits, nearest, without_boilerplate
+from tests.llm.support import frame, in_order, prose, tuples
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -32,7 +36,10 @@ def run_sql(name, **tables):
     return in_order(connection.sql(queries.definition(name)).fetchall())
 
 
-@pytest.mark.parametrize(("name", "table"), [("ngram_jaccard_join", "documents"), ("warc_round_trip", "pages")])
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("ngram_jaccard_join", "documents"), ("warc_round_trip", "pages"), ("infilling_round_trip", "documents")],
+)
 def test_query_agrees_with_its_sql(spark, sample_dir, name, table):
     found = tuples(getattr(queries, name)(spark, sample_dir))
     assert found == run_sql(name, **{table: f"{sample_dir}/{table}.parquet"})
@@ -46,6 +53,57 @@ def test_held_out_documents_get_their_labels(spark, sample_dir):
     assert all(0 <= row.score <= 1 for row in found)
 
 
+def test_held_out_documents_get_their_quality(spark, sample_dir):
+    labels = dict(table_rows(f"{sample_dir}/labels.parquet", "doc_id", "quality"))
+    ids = [doc_id for (doc_id,) in table_rows(f"{sample_dir}/documents.parquet", "doc_id")]
+    found = queries.quality_scores(spark, sample_dir).collect()
+    assert sorted((row.doc_id, row.held_out) for row in found) == [(n, zlib.crc32(b"%d" % n) % 5 == 0) for n in sorted(ids)]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in found if row.held_out and row.doc_id in labels]) > 0.95
+    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in found)
+
+
+def test_pages_lose_the_lines_that_a_plain_count_finds(spark, sample_dir):
+    pages = table_rows(f"{sample_dir}/pages.parquet", "page_id", "url", "html")
+    assert tuples(queries.site_line_dedup(spark, sample_dir)) == without_boilerplate(pages)
+
+
+def test_urls_get_the_verdicts_of_their_sql_and_of_trying_every_rule(spark, sample_dir, tmp_path):
+    pages, listed = f"{sample_dir}/pages.parquet", f"{tmp_path}/listed.parquet"
+    pq.write_table(pq.read_table(pages, columns=["url"])[:40], listed)
+    found = tuples(queries.url_verdicts(spark.read.parquet(pages), spark.read.parquet(listed)))
+    assert found == run_sql("url_verdicts", pages=pages, listed=listed)
+    for _, host, path, rule, verdict, is_listed in found:
+        fitting = [(h + p, v) for h, p, v in queries.URL_RULES if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        by_list = None, "block" if is_listed else "allow"
+        assert (rule, verdict) == max(fitting, key=lambda one: len(one[0]), default=by_list)
+    assert sum(row[-1] for row in found) >= 40
+
+
+def test_archived_pages_revisit_the_last_of_their_large_copies(spark, sample_dir):
+    payloads = {n: (html or "").encode() for n, html in sorted(table_rows(f"{sample_dir}/pages.parquet", "page_id", "html"))}
+    last = {payload: page_id for page_id, payload in payloads.items() if len(payload) >= 1000}
+    assert tuples(queries.warc_round_trip(spark, sample_dir).drop("error")) == [
+        (n, len(payload), hashlib.sha1(payload).hexdigest())
+        + (("response", None) if last.get(payload, n) == n else ("revisit", last[payload]))
+        for n, payload in payloads.items()
+    ]
+
+
+def test_each_source_comes_within_half_a_document_of_its_share(spark, sample_dir):
+    sizes, longest, taken = Counter(), Counter(), Counter()
+    for source, text in table_rows(f"{sample_dir}/documents.parquet", "source", "text"):
+        sizes[source] += len(text.encode().split())
+        longest[source] = max(longest[source], len(text.encode().split()))
+    free, targets = {source: place % 3 + 1 for place, source in enumerate(sorted(sizes))}, {}
+    for source in sorted(free, key=lambda one: sizes[one] / free[one]):
+        targets[source] = min((sizes.total() - sum(targets.values())) * free[source] / sum(free.values()), 3 * sizes[source])
+        del free[source]
+    for row in queries.source_mixing(spark, sample_dir).collect():
+        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        taken[row.source] += row.taken
+    assert all(abs(taken[source] - target) <= longest[source] / 2 for source, target in targets.items())
+
+
 def test_benchmark_hits_match_brute_force(spark, sample_dir):
     items = table_rows(f"{sample_dir}/benchmark.parquet", "item_id", "text")
     docs = table_rows(f"{sample_dir}/documents.parquet", "doc_id", "text")
@@ -70,8 +128,36 @@ def test_sql_only_operators_run_no_python(spark, sample_dir, query):
     assert not any(node in plan for node in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
 
 
-def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir, tmp_path):
+def test_the_language_stage_drops_unlabelled_languages_and_needs_labels_or_a_model(spark, sample_dir, tmp_path):
+    chance, docs = random.Random(1), spark.read.parquet(f"{sample_dir}/documents.parquet")
+    # Made up for the test: random letters, and a sentence each of Polish, Swahili and Finnish.
+    texts = [" ".join("".join(chance.choices(string.ascii_lowercase, k=5)) for _ in range(20)) for _ in range(100)]
+    texts += [
+        "Wczoraj wieczorem poszliśmy nad rzekę, żeby popatrzeć na zachód słońca.",
+        "Jana jioni tulikwenda mtoni kuangalia jua likizama pamoja na watoto.",
+        "Eilen illalla menimme joelle katsomaan auringonlaskua lasten kanssa.",
+    ]
+    foreign = frame(spark, [(-1, text, None, "web", len(text)) for text in texts], DOCUMENTS)
+    kept = tuples(corpus_pipeline.filter_languages(spark, docs.union(foreign), sample_dir), "doc_id")
+    assert (-1,) not in kept and len(kept) > 0.995 * docs.count()
+
+    unlabelled, model_path = docs.union(foreign).selectExpr("doc_id", "text", "NULL AS lang"), f"{tmp_path}/model.npz"
+    with pytest.raises(ValueError, match="language label"):
+        corpus_pipeline.filter_languages(spark, unlabelled, sample_dir)
+    save_model(spark, fit_language_model(docs), model_path)
+    assert tuples(corpus_pipeline.filter_languages(spark, unlabelled, sample_dir, model_path), "doc_id") == kept
+
+
+def test_each_stage_acts_on_what_the_last_one_kept_and_a_stopped_run_resumes(spark, sample_dir, tmp_path, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
+        patch.setattr(queries, "read_token_files", stop)
+        corpus_pipeline.run(spark, sample_dir, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "drop_near_duplicates", stop)
     result = corpus_pipeline.run(spark, sample_dir, str(tmp_path))
+    assert list(tmp_path.glob("tokens-attempt2/*.tok"))
     paths = [f"{sample_dir}/documents.parquet", *(tmp_path / name for name, _ in corpus_pipeline.STAGES[:-1])]
     assert len({tuple(pq.read_table(path).column_names) for path in paths}) == 1
     given, identified, distinct, clean, mixed = (table_rows(path, "doc_id", "text") for path in paths)
@@ -104,3 +190,11 @@ def test_the_stages_take_odd_rows_and_none(spark, sample_dir, tmp_path, n_rows):
     pq.write_table(pq.read_table(f"{sample_dir}/benchmark.parquet"), tmp_path / "benchmark.parquet")
     found = tuples(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "start", "n_tokens")
     assert found == ([(None, 0, 3), (1, 3, 4)] if n_rows else [])
+
+
+def test_the_last_words_of_a_very_long_text_reach_the_filters(spark, sample_dir):
+    (_, passage), *_ = table_rows(f"{sample_dir}/benchmark.parquet", "item_id", "text")
+    long = prose(random.Random(1), 100_000)
+    docs = frame(spark, [(1, long, "aa", "a", None), (2, f"{long} {passage}", "aa", "a", None)], DOCUMENTS)
+    identified = corpus_pipeline.filter_languages(spark, docs, sample_dir)
+    assert tuples(corpus_pipeline.decontaminate(spark, identified, sample_dir), "doc_id", "text") == [(1, long)]
