@@ -21,16 +21,18 @@ from pyspark.sql import functions as F
 from eurotally.llm.frames import disclose, enclose
 from eurotally.llm.ftrl import Ftrl, logistic
 from eurotally.llm.word_grams import word_grams
-from eurotally.llm.words import SLICE_BYTES, slices
-from eurotally.operators.grouping import summarize
+from eurotally.llm.words import SLICE_BYTES, slices, utf8
 from eurotally.operators.skew import spread_join
-from eurotally.sources.scratch import stage
+from eurotally.sources.scratch import checkpoint, stage
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 50_000
 
 # At 16 bytes a feature, the state that is broadcast is then 64 MiB at most.
 _MAX_BITS = 22
+# Changes to the state are summed in this many blocks.
+_BLOCKS = 64
+_CHANGES = "block bigint, change binary"
 # A text has several n-grams per word, so their arrays are larger than those of other operators.
 _SLICE_BYTES = SLICE_BYTES // 4
 
@@ -77,16 +79,17 @@ def fit_quality_model(
     rows = labelled.selectExpr("coalesce(string(text), '') AS text", "try_cast(label AS double) AS label")
     rows = rows.where("label IN (0, 1)")
     n_distinct = rows.selectExpr("count(DISTINCT xxhash64(text, label))").first()[0]
-    examples = stage(rows.where(_chance("text") * n_distinct < max_examples).distinct(), "examples")
-    n_shards = math.ceil(examples.count() / shard_examples)
+    n_shards = math.ceil(min(n_distinct, max_examples) / shard_examples) or 1
+    shards = checkpoint(_dealt(rows.where(_chance("text") * n_distinct < max_examples).distinct(), n_shards))
 
     state = np.zeros((2, 2**bits))
-    for epoch in range(epochs if n_shards else 0):
+    for _ in range(epochs):
         shared = labelled.sparkSession.sparkContext.broadcast(state)
         learn = partial(_learn_shard, start=shared, learner=learner, max_words=max_words, bits=bits)
-        changes = _dealt(examples, n_shards, epoch).mapInArrow(learn, "feature int, pull double, squares double")
-        summed = summarize(changes, ["feature"], "sum(pull) AS pull", "sum(squares) AS squares").toArrow()
-        state[:, summed["feature"].to_numpy()] += np.array([summed["pull"], summed["squares"]]) / n_shards
+        summed = shards.mapInArrow(learn, _CHANGES).groupBy("block").applyInArrow(_sum_changes, _CHANGES).collect()
+        blocks = np.array_split(state.ravel(), _BLOCKS)
+        for block, change in summed:
+            blocks[block] += np.frombuffer(change, np.float32) / n_shards
         shared.destroy()
     return QualityModel(learner.weights(*state).astype(np.float32), max_words)
 
@@ -112,9 +115,9 @@ def _chance(column: str) -> Column:
     return F.expr(f"shiftrightunsigned(xxhash64({column}), 11) / {2**53}")
 
 
-def _dealt(examples: DataFrame, n_shards: int, epoch: int) -> DataFrame:
-    """Shards and an order that differ from epoch to epoch, but are the same when a task is run again."""
-    drawn = examples.selectExpr("*", f"xxhash64({epoch}, text, label) AS draw")
+def _dealt(examples: DataFrame, n_shards: int) -> DataFrame:
+    """One partition per shard, in an order that looks random but is the same when a task is run again."""
+    drawn = examples.selectExpr("*", "xxhash64(label, text) AS draw")
     return drawn.repartitionById(n_shards, F.expr(f"int(pmod(draw, {n_shards}))")).sortWithinPartitions("draw")
 
 
@@ -125,9 +128,14 @@ def _learn_shard(
     for batch in batches:
         for part in slices(batch["text"], _SLICE_BYTES):
             learner.learn(*state, word_grams(batch["text"][part], max_words, bits), batch["label"][part].to_numpy())
-    state -= start.value
-    changed = np.flatnonzero(state.any(axis=0)).astype(np.int32)
-    yield pa.record_batch([changed, *state.take(changed, axis=1)], ["feature", "pull", "squares"])
+    blocks = np.array_split((state - start.value).astype(np.float32).ravel(), _BLOCKS)
+    yield pa.record_batch({"block": range(_BLOCKS), "change": [block.tobytes() for block in blocks]})
+
+
+def _sum_changes(changes: pa.Table) -> pa.Table:
+    by_shard = np.split(utf8(changes["change"].combine_chunks()).units.view(np.float32), len(changes))
+    summed = np.sum(by_shard, axis=0, dtype=np.float64).astype(np.float32)
+    return pa.table({"block": changes["block"][:1], "change": [summed.tobytes()]})
 
 
 def _score(docs: DataFrame, model: QualityModel) -> Column:
