@@ -3,7 +3,7 @@
 The windows of a text overlap, so a trie of them would have up to ten states per word. Here no state is
 stored. A state is a run of words, named by its ``depth`` and the place, ``end``, where it first ends in the
 texts. Its usual edge is then simply the next word there, and its usual failure link is the same place at one
-less depth. Only the exceptions are kept, which takes about thirty bytes per word.
+less depth. Only the exceptions are kept, which takes about 35 bytes per word.
 """
 
 from __future__ import annotations
@@ -93,59 +93,80 @@ class Automaton(NamedTuple):
 
 
 def build_automaton(words: np.ndarray, window: int) -> tuple[Automaton, Matches]:
-    """The automaton of each text's windows, a shorter text being one, and where in ``words`` those windows lie.
-
-    It is built breadth first. In each pass, ``states`` has the state of the run of ``depth`` words up to each place.
-    """
-    everywhere, n_symbols = np.arange(len(words), dtype=np.int32), int(words.max()) + 2
-    words_so_far = everywhere - np.maximum.accumulate(np.where(words == BREAK, everywhere, 0))
-    is_last = np.roll(words, -1) == BREAK
-    states, failures, shallowest = np.zeros((3, len(words)), np.int32)
-    outputs, first_uses = np.full(len(words), _NO_PATTERN, np.int32), np.full(n_symbols, _ROOT, np.int32)
-    branches, branch_ends = [[np.iinfo(np.int64).max]], [[_ROOT]]
-    shorter, windows = [], []
-
+    """The automaton of each text's windows, a shorter text being one, and where in ``words`` those windows lie."""
+    builder = _Builder(words, window)
     for depth in range(1, window + 1):
-        places = everywhere[words_so_far >= depth]
-        parents = states.take(places - 1)
-        keys = _edge_keys(parents, depth - 1, words.take(places), window, n_symbols)
-        numbers, _ = pd.factorize(keys)
-        is_first = np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
-        firsts = places[is_first]
+        builder.add_states(depth)
+        builder.add_patterns(depth)
+    return builder.finish()
+
+
+class _Builder:
+    """Builds breadth first. After each depth, ``_states`` has the state of that many words up to each place."""
+
+    def __init__(self, words: np.ndarray, window: int) -> None:
+        self._words, self._window, narrow = words, window, np.min_scalar_type(window)
+        self._places = np.arange(len(words), dtype=np.int32)
+        since_break = self._places - np.maximum.accumulate(np.where(words == BREAK, self._places, 0))
+        self._deepest = np.minimum(since_break, window).astype(narrow)
+        self._states, self._failures = np.zeros_like(self._places), np.zeros_like(self._places)
+        self._shallowest, self._outputs = np.zeros(len(words), narrow), np.full_like(self._places, _NO_PATTERN)
+        # The extra last entry is where a break leads.
+        self._first_uses = np.full(int(words.max()) + 2, _ROOT, np.int32)
+        self._branches, self._branch_ends = [[np.iinfo(np.int64).max]], [np.array([_ROOT], np.int32)]
+        self._shorter: list[np.ndarray] = []
+        self._windows: list[np.ndarray] = []
+
+    def add_states(self, depth: int) -> None:
+        """Make a state of each run of ``depth`` words where it first occurs, with its edge and its failure link."""
+        places = self._places = self._places[self._deepest[self._places] >= depth]
+        numbers = pd.factorize(self._keys_into(places, depth))[0].astype(np.int32)
+        firsts = places[np.diff(np.maximum.accumulate(numbers), prepend=np.int32(-1)) > 0]
         if depth == 1:
-            first_uses[words.take(firsts)] = firsts
+            self._first_uses[self._words[firsts]] = firsts
         else:
-            leaves_text = is_first & (parents != places - 1)
-            branches.append(keys[leaves_text])
-            branch_ends.append(places[leaves_text])
-        fresh = firsts[shallowest.take(firsts) == 0]
-        shallowest[fresh], failures[fresh] = depth, states.take(fresh)
-        states[places] = firsts.take(numbers)
-
-        ending = places if depth == window else places[is_last.take(places) & (words_so_far.take(places) == depth)]
-        patterns, distinct = pd.factorize(states.take(ending))
-        pattern_of = np.full(len(words), _NO_PATTERN, np.int32)
-        pattern_of[distinct] = sum(map(len, shorter)) + np.arange(len(distinct))
-        windows.append(np.stack([ending, pattern_of.take(distinct).take(patterns)]))
-        shorter.append(outputs.take(distinct))
-        outputs[places] = np.maximum(outputs.take(places), pattern_of.take(states.take(places)))
-
-    branches, branch_ends = np.concatenate(branches), np.concatenate(branch_ends).astype(np.int32)
-    order, narrow = np.argsort(branches), np.min_scalar_type(window)
-    automaton = Automaton(
-        window,
-        words,
-        first_uses,
-        branches.take(order),
-        branch_ends.take(order),
-        shallowest.astype(narrow),
-        failures,
-        outputs,
-        np.concatenate(shorter),
-        np.repeat(np.arange(1, window + 1, dtype=narrow), list(map(len, shorter))),
-    )
-    return automaton, Matches(*np.concatenate(windows, axis=1))
-
-
-def _edge_keys(ends: np.ndarray, depths: np.ndarray | int, words: np.ndarray, window: int, n_symbols: int) -> np.ndarray:
-    return (ends.astype(np.int64, copy=False) * (window + 1) + depths) * n_symbols + words
+            self._branch_ends.append(firsts[self._states[firsts - 1] != firsts - 1])
+            self._branches.append(self._keys_into(self._branch_ends[-1], depth))
+        fresh = firsts[self._shallowest[firsts] == 0]
+        self._shallowest[fresh], self._failures[fresh] = depth, self._states[fresh]
+        self._states[places] = firsts[numbers]
+
+    def add_patterns(self, depth: int) -> None:
+        """Number the distinct windows of ``depth`` words, and make each the output wherever it ends."""
+        places = ending = self._places
+        if depth < self._window:
+            ending = places[(self._words[places + 1] == BREAK) & (self._deepest[places] == depth)]
+        pattern_of = np.full(len(self._words), _NO_PATTERN, np.int32)
+        pattern_of[self._states[ending]] = 0
+        is_pattern, n_earlier = pattern_of != _NO_PATTERN, sum(map(len, self._shorter))
+        self._shorter.append(self._outputs[is_pattern])
+        pattern_of[is_pattern] = np.arange(n_earlier, n_earlier + len(self._shorter[-1]), dtype=np.int32)
+        self._windows.append(np.stack([ending, pattern_of[self._states[ending]]]))
+        self._outputs[places] = np.maximum(self._outputs[places], pattern_of[self._states[places]])
+
+    def finish(self) -> tuple[Automaton, Matches]:
+        """The automaton and its windows."""
+        branches = np.concatenate(self._branches)
+        self._branches.clear()
+        branch_ends = np.concatenate(self._branch_ends)[np.argsort(branches)]
+        branches.sort()
+        automaton = Automaton(
+            self._window,
+            self._words,
+            self._first_uses,
+            branches,
+            branch_ends,
+            self._shallowest,
+            self._failures,
+            self._outputs,
+            np.concatenate(self._shorter),
+            np.repeat(np.arange(1, self._window + 1).astype(self._deepest.dtype), list(map(len, self._shorter))),
+        )
+        return automaton, Matches(*np.concatenate(self._windows, axis=1))
+
+    def _keys_into(self, places: np.ndarray, depth: int) -> np.ndarray:
+        return _edge_keys(self._states[places - 1], depth - 1, self._words[places], self._window, len(self._first_uses))
+
+
+def _edge_keys(ends: np.ndarray, depths: np.ndarray | int, words: np.ndarray, window: int, n_words: int) -> np.ndarray:
+    return (ends.astype(np.int64, copy=False) * (window + 1) + depths) * n_words + words

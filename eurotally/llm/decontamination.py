@@ -51,7 +51,7 @@ def find_contamination(
         items: The benchmark, with ``item_id``.
         item_columns: The texts of an item, such as question and answer. No window spans two.
         max_benchmark_bytes: The items are measured, and refused above this size, before anything is
-            built: every worker holds the automaton, which takes about five times their bytes.
+            built: every worker holds the automaton, which takes about 35 bytes for each of their words.
     """
     parts = _compile(_measured_items(items, item_columns, max_benchmark_bytes), window)
     shared = docs.sparkSession.sparkContext.broadcast([tuple(part) for part in parts])
@@ -81,14 +81,16 @@ def _measured_items(items: DataFrame, columns: Sequence[str], max_bytes: int) ->
 
 
 def _compile(items: pa.Table, window: int) -> tuple[Automaton, _Items]:
-    words, spellings = _normal_words(utf8(items["text"].combine_chunks()))
-    vocabulary = spellings.unique()
-    automaton, windows = build_automaton(_numbered(words, spellings, vocabulary), window)
+    texts = items["text"].combine_chunks()
+    parts = [_normal_words_coded(texts[part]) for part in slices(texts)]
+    word_bounds = bounds_of(np.concatenate([counts for counts, _ in parts]))
+    coded = pa.chunked_array([words for _, words in parts]).unify_dictionaries().combine_chunks()
+    automaton, windows = build_automaton(np.insert(coded.indices.to_numpy(), word_bounds, BREAK), window)
     ids = items["item_id"].drop_null().unique().sort()
-    holders = pc.index_in(items["item_id"], ids).fill_null(-1).to_numpy().take(_texts_at(windows.places, words))
+    holders = pc.index_in(items["item_id"], ids).fill_null(-1).to_numpy().take(_texts_at(windows.places, word_bounds))
     named = holders >= 0
     holders, bounds = _distinct_by_owner(windows.patterns[named], holders[named], len(automaton.lengths))
-    return automaton, _Items(vocabulary, ids, holders, bounds)
+    return automaton, _Items(coded.dictionary, ids, holders, bounds)
 
 
 def _normal_words(texts: Texts) -> tuple[Words, pa.Array]:
@@ -98,14 +100,14 @@ def _normal_words(texts: Texts) -> tuple[Words, pa.Array]:
     return find_words(lowered, digit | letter | (units >= 0x80))
 
 
-def _numbered(words: Words, spellings: pa.Array, vocabulary: pa.Array) -> np.ndarray:
-    """The words as the automaton reads them, with a break around each text."""
-    return np.insert(pc.index_in(spellings, vocabulary).fill_null(BREAK).to_numpy(), words.bounds, BREAK)
+def _normal_words_coded(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+    words, spellings = _normal_words(utf8(texts))
+    return np.diff(words.bounds), spellings.dictionary_encode()
 
 
-def _texts_at(places: np.ndarray, words: Words) -> np.ndarray:
-    """Which text each place among the ``_numbered`` words lies in."""
-    return np.searchsorted(words.bounds + np.arange(len(words.bounds)), places) - 1
+def _texts_at(places: np.ndarray, word_bounds: np.ndarray) -> np.ndarray:
+    """Which text each place lies in, among words that have a break around each text."""
+    return np.searchsorted(word_bounds + np.arange(len(word_bounds)), places) - 1
 
 
 def _distinct_by_owner(owners: np.ndarray, values: np.ndarray, n_owners: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,19 +120,19 @@ def _distinct_by_owner(owners: np.ndarray, values: np.ndarray, n_owners: int) ->
 def _findings(texts: pa.Array, automaton: Automaton, items: _Items) -> pa.Array:
     original = utf8(texts)
     words, spellings = _normal_words(original)
-    numbered = _numbered(words, spellings, items.vocabulary)
+    numbered = np.insert(pc.index_in(spellings, items.vocabulary).fill_null(BREAK).to_numpy(), words.bounds, BREAK)
     places, patterns = automaton.search(numbered)
 
     opened = np.bincount(places + 1 - automaton.lengths.take(patterns), minlength=len(numbered))
     is_hit = np.cumsum(opened - np.bincount(places + 1, minlength=len(numbered))) > 0
     firsts, ends = (np.flatnonzero(np.diff(is_hit)) + 1).reshape(-1, 2).T
-    rows = _texts_at(firsts, words)
+    rows = _texts_at(firsts, words.bounds)
     span_bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
     return pa.StructArray.from_arrays(
         [
             np.diff(words.bounds),
             np.diff(bounds_of(ends - firsts)[span_bounds]),
-            _item_ids(_texts_at(places, words), patterns, len(texts), items),
+            _item_ids(_texts_at(places, words.bounds), patterns, len(texts), items),
             list_array(_spans(original, words, rows, firsts - rows - 1, ends - firsts), span_bounds),
         ],
         ["n_words", "n_hit", "item_ids", "spans"],
