@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -56,7 +56,7 @@ def run_tax_year(
     def parse() -> DataFrame:
         return reading.parse(reading.text(folder, uploads), DailyRates.from_quotes(quotes)).relevant_entries()
 
-    parsed = ParsedStatements(output.write("parsed_statements", parse), is_staged=True)
+    parsed = ParsedStatements(output.write("parsed_statements", parse, partition_by=["section"]), is_staged=True)
     reports = StatementReports(parsed, rules)
     assessment, *_ = side_by_side(
         spark,
@@ -117,9 +117,15 @@ class _Output:
         self._run_id = run_id
 
     def write(
-        self, name: str, rows: Callable[[], DataFrame], schema: str | None = None, in_key_order: bool = False
+        self,
+        name: str,
+        rows: Callable[[], DataFrame],
+        schema: str | None = None,
+        *,
+        in_key_order: bool = False,
+        partition_by: Sequence[str] = (),
     ) -> DataFrame:
-        table = Table(self.spark, f"{self._folder}/{name}", schema=schema)
+        table = Table(self.spark, f"{self._folder}/{name}", schema=schema, partition_by=partition_by)
         if not table.is_at(self._run_id):
             table.replace_all(rows(), self._run_id, in_key_order=in_key_order)
         self.written[name] = table.read()
