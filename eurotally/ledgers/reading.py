@@ -30,7 +30,8 @@ class Reading:
         formats: Whether ``parse_statements``, ``parse_leniently`` or ``parse_localized`` reads the cells.
         multiline: Let a quoted cell of a comma-separated file hold line breaks, and take a stray quote as
             text. A record counts as its first line. One whose quote is never closed is rejected, and takes
-            the rest of its file with it.
+            the rest of its file with it. A line that was cut inside its quotes looks like a wrapped one,
+            and swallows all up to the next quote, so use this only for files that are known to wrap.
         free_form_dates: Also read the dates of ``read_free_form_timestamp``.
     """
 

@@ -71,7 +71,7 @@ def test_a_cell_may_span_many_splits_and_blocks_of_lines_and_be_compressed(spark
 
 def test_wrapped_statements_get_their_form_only_with_the_switch(spark, tmp_path_factory):
     wrapped = STATEMENT.replace(", ", ",\r\n").replace("Credit interest", '"Credit\nInterest,Data,EUR,2020-01-03,,9"')
-    texts = [STATEMENT, wrapped, STATEMENT.replace("Credit interest", '5" of interest'), f'Notes,"cut\n{wrapped[-99:]}']
+    texts = [STATEMENT, wrapped, STATEMENT.replace("Credit interest", '5" of interest'), 'Notes,"cut\nNotes,more\n']
     source, output = lay_out(tmp_path_factory.mktemp("in"), texts), str(tmp_path_factory.mktemp("out"))
     summary = run_tax_year(spark, source, quotes(spark), output, multiline=True)
     assert tuples(summary, "statement_id", "status", "cash_rows", "line_18", "line_19")[:3] == [
