@@ -99,8 +99,9 @@ class _Counts:
         self._first_rows = bounds_of(self._rows_per_class)
         rows = self._first_rows[:-1, None] + np.minimum(classes, told_apart[:, None])
         self._row_starts = rows.ravel() * _CLASSES
-        self._counts = np.zeros((self._first_rows[-1], _CLASSES), np.int64)
+        self._counts = np.zeros((self._first_rows[-1], _CLASSES), np.int32)
         self._history = np.zeros(layout.lanes, np.uint16)
+        self._coded = [np.empty(0, np.intp)]
 
     def row_starts(self) -> np.ndarray:
         """The first cell of each lane's row. A class's cell is that plus the class."""
@@ -112,11 +113,13 @@ class _Counts:
 
     def learn(self, cells: np.ndarray) -> None:
         """Count the cells that have been coded."""
-        np.add.at(self._counts.ravel(), cells, 1)
+        self._coded.append(cells)
 
     def intervals(self) -> tuple[np.ndarray, np.ndarray]:
         """Per cell, where its share of its row's ``2 ** 12`` starts and how wide it is. None is empty."""
-        order1 = np.add.reduceat(self._counts, self._first_rows[:-1])
+        np.add.at(self._counts.ravel(), np.concatenate(self._coded), np.int32(1))
+        del self._coded[1:]
+        order1 = np.diff(self._counts.cumsum(axis=0, dtype=np.int32)[self._first_rows[1:] - 1], axis=0, prepend=0)
         mixed = _mix(order1.sum(axis=0, keepdims=True), np.float32(1 / _CLASSES))
         mixed = _mix(order1, mixed)
         mixed = _mix(self._counts, np.repeat(mixed, self._rows_per_class, axis=0))
@@ -143,13 +146,14 @@ class _Guesses:
 
     def __init__(self, layout: _Layout) -> None:
         self._table = np.zeros(2**_CONTEXT_BITS, np.uint32)
-        self._outcomes = np.zeros((2**_STREAK_BITS, 2), np.int64)
-        self._slots, self._streaks = np.zeros((2, layout.lanes), np.intp)
+        self._outcomes, self._recent = np.zeros((2**_STREAK_BITS, 2), np.int64), [np.empty(0, np.uint8)]
+        self._slots, self._streaks = np.zeros(layout.lanes, np.intp), np.zeros(layout.lanes, np.uint8)
         self.ranks, self._last = np.zeros((2, layout.lanes), np.uint32)
-        self.reweigh()
 
     def reweigh(self) -> None:
         """Leave the counts the share of a range by which guesses with each streak have missed, at least a 16th."""
+        self._outcomes += np.bincount(np.concatenate(self._recent), minlength=self._outcomes.size).reshape(-1, 2)
+        del self._recent[1:]
         missed = (self._outcomes[:, 0] + 1 << _WEIGHT_BITS) // (self._outcomes.sum(axis=1) + 1)
         self._left = np.clip(missed, 2**_WEIGHT_BITS // 16, 2**_WEIGHT_BITS - 1).astype(np.uint32)
 
@@ -160,13 +164,14 @@ class _Guesses:
 
     def advance(self, ranks: np.ndarray, is_right: np.ndarray) -> None:
         """Learn each lane's rank, and guess its next. Of several lanes in one slot, the last stays."""
-        self._outcomes += np.bincount(2 * self._streaks + is_right, minlength=self._outcomes.size).reshape(-1, 2)
-        streaks = np.minimum(self._streaks * is_right + 1, 2**_STREAK_BITS - 1)
-        self._table.put(self._slots, ranks << _STREAK_BITS | streaks.astype(np.uint32))
+        right = is_right.view(np.uint8)
+        self._recent.append(self._streaks + self._streaks + right)
+        kept = self._streaks * right
+        self._table.put(self._slots, ranks << _STREAK_BITS | kept + (kept < 2**_STREAK_BITS - 1).view(np.uint8))
         hashes = (self._last * np.uint32(0x85EBCA6B) + ranks + 1) * np.uint32(0x9E3779B1)
         self._last, self._slots = ranks, (hashes >> 32 - _CONTEXT_BITS).astype(np.intp)
         entries = self._table.take(self._slots)
-        self.ranks, self._streaks = entries >> _STREAK_BITS, (entries & 2**_STREAK_BITS - 1).astype(np.intp)
+        self.ranks, self._streaks = entries >> _STREAK_BITS, entries.astype(np.uint8) & 2**_STREAK_BITS - 1
 
 
 class _Lanes:
