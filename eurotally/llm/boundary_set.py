@@ -89,7 +89,8 @@ class BoundarySet:
 
 def _smallest_container(values: np.ndarray) -> ArrayContainer | BitmapContainer | RunContainer:
     n_runs = 1 + np.count_nonzero(values[1:] - values[:-1] != 1)
-    return min(ArrayContainer, BitmapContainer, RunContainer, key=lambda kind: kind.n_bytes(len(values), n_runs))(values)
+    smallest = min(ArrayContainer, BitmapContainer, RunContainer, key=lambda kind: kind.n_bytes(len(values), n_runs))
+    return smallest(values)
 
 
 def _locate(sizes: np.ndarray, rank: int) -> tuple[int, int]:

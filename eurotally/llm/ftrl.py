@@ -13,7 +13,7 @@ import numpy as np
 
 
 class SparseRows(NamedTuple):
-    """Row ``i`` has the ``values`` from ``bounds[i]`` up to ``bounds[i + 1]``, at least one, of distinct ``features``."""
+    """Row ``i`` has one or more distinct ``features`` with their ``values``, from ``bounds[i]`` to the next bound."""
 
     features: np.ndarray
     values: np.ndarray

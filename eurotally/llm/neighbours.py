@@ -154,7 +154,7 @@ class VectorIndex:
         copies = self.shards.join(plan, [*_CELL_KEY, "shard"]).selectExpr(
             "*", "explode(sequence(first_task, first_task + n_blocks - 1)) AS task"
         )
-        shards, blocks = (side.repartitionById(tasks, "task").groupBy("task", "dimensions") for side in (copies, visits))
+        shards, blocks = (one.repartitionById(tasks, "task").groupBy("task", "dimensions") for one in (copies, visits))
         found = shards.cogroup(blocks).applyInArrow(
             lambda shard, block: _search_shard(shard, block, k, find), from_arrow_schema(_FOUND)
         )

@@ -26,6 +26,10 @@ def model(spark):
     return fit_language_model(frame(spark, rows + odd, LABELLED), texts_per_language=20)
 
 
+def random_words(chance):
+    return ["".join(chance.choices(string.ascii_lowercase, k=6)) for _ in range(8)]
+
+
 def predictions(spark, model, texts):
     return identify_languages(frame(spark, enumerate(texts), DOCS), model).orderBy("doc_id").collect()
 
@@ -74,8 +78,9 @@ def test_the_filter_keeps_rows_whole_and_drops_unknown_scripts(spark, model):
 
 def test_another_language_in_a_known_script_and_random_letters_score_near_zero(spark, model):
     chance = random.Random(5)
-    texts = [" ".join("".join(chance.choices(string.ascii_lowercase, k=6)) for _ in range(8)) for _ in range(50)]
-    texts += ["Kaikki ihmiset syntyvät vapaina ja tasavertaisina", "Watu wote wamezaliwa huru, hadhi na haki zao ni sawa"]
+    texts = [" ".join(random_words(chance)) for _ in range(50)]
+    texts += ["Kaikki ihmiset syntyvät vapaina ja tasavertaisina"]
+    texts += ["Watu wote wamezaliwa huru, hadhi na haki zao ni sawa"]
     found = predictions(spark, model, texts)
     assert max(row.score for row in found) < 0.01
     assert {row.lang_pred for row in found} <= {"aa", "bb"}
@@ -84,7 +89,7 @@ def test_another_language_in_a_known_script_and_random_letters_score_near_zero(s
 @pytest.mark.parametrize("n_languages", [300, 600])
 def test_hundreds_of_languages_are_learned_in_a_bounded_model(spark, n_languages):
     chance = random.Random(6)
-    vocabularies = [["".join(chance.choices(string.ascii_lowercase, k=6)) for _ in range(8)] for _ in range(n_languages)]
+    vocabularies = [random_words(chance) for _ in range(n_languages)]
     rows = [(f"l{number}", " ".join(words * 3)) for number, words in enumerate(vocabularies)]
     many = fit_language_model(frame(spark, rows, LABELLED))
     assert many.gram_scores.nbytes + many.usual_grams.nbytes <= 144 * 2**20

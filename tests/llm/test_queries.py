@@ -55,10 +55,11 @@ def test_held_out_documents_get_their_labels(spark, sample_dir):
 
 def test_held_out_documents_get_their_quality(spark, sample_dir):
     labels = dict(table_rows(f"{sample_dir}/labels.parquet", "doc_id", "quality"))
-    ids = [doc_id for (doc_id,) in table_rows(f"{sample_dir}/documents.parquet", "doc_id")]
+    ids = sorted(doc_id for (doc_id,) in table_rows(f"{sample_dir}/documents.parquet", "doc_id"))
     found = queries.quality_scores(spark, sample_dir).collect()
-    assert sorted((row.doc_id, row.held_out) for row in found) == [(n, zlib.crc32(b"%d" % n) % 5 == 0) for n in sorted(ids)]
-    assert np.mean([row.predicted == labels[row.doc_id] for row in found if row.held_out and row.doc_id in labels]) > 0.95
+    assert sorted((row.doc_id, row.held_out) for row in found) == [(n, zlib.crc32(b"%d" % n) % 5 == 0) for n in ids]
+    unseen = [row for row in found if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in unseen]) > 0.95
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in found)
 
 
@@ -80,7 +81,8 @@ def test_urls_get_the_verdicts_of_their_sql_and_of_trying_every_rule(spark, samp
 
 
 def test_archived_pages_revisit_the_last_of_their_large_copies(spark, sample_dir):
-    payloads = {n: (html or "").encode() for n, html in sorted(table_rows(f"{sample_dir}/pages.parquet", "page_id", "html"))}
+    pages = sorted(table_rows(f"{sample_dir}/pages.parquet", "page_id", "html"))
+    payloads = {page_id: (html or "").encode() for page_id, html in pages}
     last = {payload: page_id for page_id, payload in payloads.items() if len(payload) >= 1000}
     assert tuples(queries.warc_round_trip(spark, sample_dir).drop("error")) == [
         (n, len(payload), hashlib.sha1(payload).hexdigest())
@@ -96,7 +98,8 @@ def test_each_source_comes_within_half_a_document_of_its_share(spark, sample_dir
         longest[source] = max(longest[source], len(text.encode().split()))
     free, targets = {source: place % 3 + 1 for place, source in enumerate(sorted(sizes))}, {}
     for source in sorted(free, key=lambda one: sizes[one] / free[one]):
-        targets[source] = min((sizes.total() - sum(targets.values())) * free[source] / sum(free.values()), 3 * sizes[source])
+        share = (sizes.total() - sum(targets.values())) * free[source] / sum(free.values())
+        targets[source] = min(share, 3 * sizes[source])
         del free[source]
     for row in queries.source_mixing(spark, sample_dir).collect():
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
