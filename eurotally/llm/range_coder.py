@@ -48,7 +48,7 @@ def encode(ids: np.ndarray) -> bytes:
     layout = _Layout(len(ids), len(alphabet))
     rank_of = np.zeros(len(frequencies), np.uint32)
     rank_of[alphabet] = np.arange(len(alphabet))
-    grid = np.resize(rank_of.take(ids), (layout.lanes, layout.steps)).T.copy()
+    grid = np.resize(rank_of[ids], (layout.lanes, layout.steps)).T.copy()
     lane_starts, words, rare = _encode_ranks(grid, layout)
     wide = layout.class_of.take(rare)
     plain = _pack_bits(rare - layout.class_starts.take(wide), layout.class_bits.take(wide))
@@ -64,7 +64,7 @@ def decode(data: bytes) -> np.ndarray:
     alphabet, lane_starts, words, plain = (
         np.frombuffer(data[first:end], kind) for (first, end), kind in zip(pairwise(cuts), ("<u4", "<u4", "<u2", "<u4"))
     )
-    return alphabet.take(_decode_ranks(lane_starts, words, _BitReader(plain), layout).T.ravel()[:n_ids])
+    return alphabet[_decode_ranks(lane_starts, words, _BitReader(plain), layout).T.ravel()[:n_ids]]
 
 
 class _Layout:
@@ -101,7 +101,6 @@ class _Counts:
         self._row_starts = rows.ravel() * _CLASSES
         self._counts = np.zeros((self._first_rows[-1], _CLASSES), np.int32)
         self._history = np.zeros(layout.lanes, np.uint16)
-        self._coded = [np.empty(0, np.intp)]
 
     def row_starts(self) -> np.ndarray:
         """The first cell of each lane's row. A class's cell is that plus the class."""
@@ -113,13 +112,11 @@ class _Counts:
 
     def learn(self, cells: np.ndarray) -> None:
         """Count the cells that have been coded."""
-        self._coded.append(cells)
+        np.add.at(self._counts.ravel(), cells, np.int32(1))
 
     def intervals(self) -> tuple[np.ndarray, np.ndarray]:
         """Per cell, where its share of its row's ``2 ** 12`` starts and how wide it is. None is empty."""
-        np.add.at(self._counts.ravel(), np.concatenate(self._coded), np.int32(1))
-        del self._coded[1:]
-        order1 = np.diff(self._counts.cumsum(axis=0, dtype=np.int32)[self._first_rows[1:] - 1], axis=0, prepend=0)
+        order1 = np.add.reduceat(self._counts, self._first_rows[:-1], dtype=np.int32)
         mixed = _mix(order1.sum(axis=0, keepdims=True), np.float32(1 / _CLASSES))
         mixed = _mix(order1, mixed)
         mixed = _mix(self._counts, np.repeat(mixed, self._rows_per_class, axis=0))
@@ -128,7 +125,7 @@ class _Counts:
         ends = (np.cumsum(fine, axis=1, dtype=np.uint32) >> 8) + np.arange(1, _CLASSES + 1, dtype=np.uint32)
         ends[:, -1] = 2**_PROBABILITY_BITS
         widths = np.diff(ends, prepend=np.uint32(0))
-        return (ends - widths).ravel(), widths.ravel()
+        return (ends - widths).astype(np.uint16).ravel(), widths.astype(np.uint16).ravel()
 
 
 def _mix(counts: np.ndarray, lower_order: np.ndarray) -> np.ndarray:

@@ -14,7 +14,6 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from eurotally.llm.shards import list_shards, new_folder, open_shard, publishing, shard_path
