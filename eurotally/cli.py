@@ -11,13 +11,16 @@ from pyspark.sql import SparkSession
 
 from eurotally.jobs.evidence import write_evidence
 from eurotally.jobs.export import export_reports
+from eurotally.jobs.refresh import refresh_ledgers
 from eurotally.jobs.tax_run import run_tax_year
 from eurotally.ledgers.rates import DailyRates
 from eurotally.ledgers.reading import FORMATS, STRICT, Reading
+from eurotally.operators.grouping import summarize
 from eurotally.plans.registry import named_queries
 from eurotally.session import build_session
 from eurotally.sources.rate_files import read_rates
-from eurotally.sources.statement_folder import StatementFolder
+from eurotally.sources.scratch import stage
+from eurotally.sources.statement_folder import StatementFolder, latest_uploads
 from eurotally.sources.tables import Table
 from eurotally.vocabulary import DEFAULT_RULES, TaxRules
 
@@ -51,6 +54,18 @@ def _evidence(spark: SparkSession, options: argparse.Namespace) -> None:
     write_evidence(reading.text(StatementFolder(spark, options.input)), rates, options.output, _rules(options), reading)
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    reading, rates = Reading(**_reading(options)), DailyRates.from_quotes(read_rates(spark, options.rates))
+    folder = StatementFolder(spark, options.input)
+    uploads = stage(latest_uploads(folder.uploads()), "uploads")
+    parsed = reading.parse(reading.text(folder, uploads), rates)
+    changes = refresh_ledgers(parsed, uploads, options.output, dry_run=options.dry_run)
+    if options.changes:
+        Table(spark, options.changes).replace_all(changes)
+    sums = (f"sum({name}) AS {name}" for name in ("added", "removed", "changed", "change_eur"))
+    summarize(changes, ["ledger"], "count(*) AS statements", *sums).orderBy("ledger").show()
+
+
 def _rules(options: argparse.Namespace) -> TaxRules:
     return TaxRules(options.include_cfd, tuple(options.domestic_symbols), options.domestic_country).with_multipliers(
         futures=options.futures_multiplier, options=options.options_multiplier, cfd=options.cfd_multiplier
@@ -113,6 +128,11 @@ def _parser() -> argparse.ArgumentParser:
     evidence = commands.add_parser("evidence", parents=[folders, rules], help="write the lines behind each form as CSV")
     evidence.set_defaults(run=_evidence)
 
+    refresh = commands.add_parser("refresh", parents=[folders], help="rewrite the statements whose ledgers differ")
+    refresh.add_argument("--dry-run", action="store_true", help="only report what would change")
+    refresh.add_argument("--changes", help="table to store each statement's changes in")
+    refresh.set_defaults(run=_refresh)
+
     commands.add_parser("list", help="list the named queries")
 
     query = commands.add_parser("query", help="run a named query")

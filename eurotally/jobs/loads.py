@@ -23,11 +23,12 @@ _OTHER_SECTIONS = "other"
 
 @dataclass(frozen=True)
 class LedgerTable:
-    """A stored ledger: its folder name, its fixed schema and its rows for parsed statements."""
+    """A stored ledger: its folder name, its fixed schema, its rows for parsed statements and their EUR amount."""
 
     name: str
     schema: str
     rows: Callable[[ParsedStatements], DataFrame]
+    eur: str = "0D"
 
     def open(self, spark: SparkSession, output_dir: str) -> Table:
         """The table in ``output_dir``."""
@@ -43,12 +44,14 @@ TRADE_LEDGER = LedgerTable(
     "trade_ledger",
     f"statement_id bigint, line_no bigint, trade_no bigint, {LEG}, asset string, rate double, pl_eur double",
     _numbered_trades,
+    "pl_eur",
 )
 CASH_LEDGER = LedgerTable(
     "cash_ledger",
     "statement_id bigint, line_no bigint, section string, currency string, cash_date date, "
     f"amount {MONEY}, amount_eur double, symbol string, country string, asset string",
     lambda parsed: parsed.cash.described(),
+    "amount_eur",
 )
 REJECTED_LINES = LedgerTable(
     "rejected_lines",

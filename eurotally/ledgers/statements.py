@@ -23,9 +23,11 @@ _IS_TRADE = f"section = '{TRADES}'"
 
 # Totals are marked in a trade's row kind but in a cash line's currency. A repeated header shows
 # the name of the amount field in place of an amount.
-_IS_BOOKING = f"""amount IS NOT NULL
-    AND amount != if({_IS_TRADE}, {literal(TRADE_FIELDS["amount"])}, {literal(PAYOUT_FIELDS["amount"])})
-    AND NOT coalesce(contains(if({_IS_TRADE}, row_kind, currency), 'Total'), false)"""
+_AMOUNT_NAME = f"if({_IS_TRADE}, {literal(TRADE_FIELDS['amount'])}, {literal(PAYOUT_FIELDS['amount'])})"
+_IS_TOTAL = f"coalesce(contains(if({_IS_TRADE}, row_kind, currency), 'Total'), false)"
+_IS_BOOKING = f"amount IS NOT NULL AND amount != {_AMOUNT_NAME} AND NOT {_IS_TOTAL}"
+# What a record is that books nothing.
+SKIP_REASON = f"if(amount = {_AMOUNT_NAME}, 'repeated_header', if({_IS_TOTAL}, 'total', 'no_amount'))"
 
 
 @dataclass(frozen=True)

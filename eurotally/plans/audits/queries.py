@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eurotally.audits import bookings, derivatives, printed_totals, structure
+from eurotally.audits import bookings, completeness, derivatives, printed_totals, structure
 from eurotally.plans.inputs import Inputs
 from eurotally.reports.accounts import filing_gaps
 from eurotally.reports.round_trips import DERIVATIVE_COLUMNS, derivative_legs
@@ -25,6 +25,12 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure.header_drift(Inputs(spark, data_dir).text)
 
 
+def line_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each statement's lines: booked, rejected, or passed over and why."""
+    inputs = Inputs(spark, data_dir)
+    return completeness.account_for_lines(inputs.text, inputs.rates)
+
+
 def cash_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The printed currency totals of the cash sections against the lines above them."""
     return printed_totals.reconcile_cash_totals(Inputs(spark, data_dir).text)

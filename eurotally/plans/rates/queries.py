@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eurotally.audits import conversion
-from eurotally.jobs.loads import load_bulletins
+from eurotally.jobs.loads import CASH_LEDGER, REJECTED_LINES, TRADE_LEDGER, load_bulletins, load_ledgers
 from eurotally.jobs.merges import RateStore
+from eurotally.jobs.refresh import refresh_ledgers
 from eurotally.ledgers.rates import DailyRates, fill_calendar, revised_rates, usable_quotes
+from eurotally.ledgers.statements import parse_statements
 from eurotally.plans.inputs import Inputs
 from eurotally.sources.scratch import checkpoint
 
@@ -52,3 +54,12 @@ def rate_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     revised = checkpoint(revised_rates(inputs.table("fx_rates"), inputs.table("fx_bulletins")))
     return conversion.revision_impact(inputs.table("trade_legs"), inputs.rates, DailyRates.from_quotes(revised))
+
+
+def ledger_refresh(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
+    """What changes in the stored ledgers of statement text when they are brought up to the bulletins' rates."""
+    inputs = Inputs(spark, data_dir, keep_in)
+    statements = inputs.text.statements()
+    load_ledgers(inputs.parsed(), statements, inputs.output_dir, TRADE_LEDGER, CASH_LEDGER, REJECTED_LINES)
+    revised = DailyRates.from_quotes(checkpoint(revised_rates(inputs.table("fx_rates"), inputs.table("fx_bulletins"))))
+    return refresh_ledgers(parse_statements(inputs.text, revised), statements, inputs.output_dir)
