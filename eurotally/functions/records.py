@@ -50,6 +50,17 @@ def ends_in_quotes(text: str, starts_in_quotes: bool = False) -> str:
     return f"""if(contains({text}, '"'), NOT {matches(read, closed)}, {starts_in_quotes})"""
 
 
+def split_if_cut(record: str) -> str:
+    """An array of just ``record``, or of its lines if it is held together only by a line that was cut inside quotes.
+
+    The quote that seems to close the cut cell really opens one of a later line, so text follows it. After a
+    cell that was truly wrapped comes a comma or the record's end.
+    """
+    sound = rf'(?:"{QUOTED_TEXT}"(?![^,])|(?:"(?:[^"\r\n]++|"")*+"|(?!")){_REST})'
+    is_cut = f"{has_line_break(record)} AND NOT {matches(record, f'{sound}(?:,{sound})*+')}"
+    return f"if({is_cut}, split({record}, {literal(_BREAK)}), array({record}))"
+
+
 def record_cells(record: str) -> str:
     """The values of the cells of a record whose quotes are closed; null for an empty one."""
     cell = literal(f'(?:"({QUOTED_TEXT})")?+({_REST}),')

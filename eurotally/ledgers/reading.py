@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from eurotally.functions.cells import is_malformed, join_cells, without_byte_order_mark
 from eurotally.functions.formats import lenient_number, lenient_timestamp
 from eurotally.functions.parsing import read_free_form_timestamp, read_timestamp
-from eurotally.functions.records import ends_in_quotes, has_line_break, record_cells, with_whole_times
+from eurotally.functions.records import ends_in_quotes, has_line_break, record_cells, split_if_cut, with_whole_times
 from eurotally.functions.text import computed_once
 from eurotally.ledgers.localized import parse_localized
 from eurotally.ledgers.rates import DailyRates
@@ -30,8 +30,8 @@ class Reading:
         formats: Whether ``parse_statements``, ``parse_leniently`` or ``parse_localized`` reads the cells.
         multiline: Let a quoted cell of a comma-separated file hold line breaks, and take a stray quote as
             text. A record counts as its first line. One whose quote is never closed is rejected, and takes
-            the rest of its file with it. A line that was cut inside its quotes looks like a wrapped one,
-            and swallows all up to the next quote, so use this only for files that are known to wrap.
+            the rest of its file with it. A line that was cut inside its quotes is rejected too, and the
+            lines from there to the next quoted cell are read one by one.
         free_form_dates: Also read the dates of ``read_free_form_timestamp``.
     """
 
@@ -49,7 +49,7 @@ class Reading:
         if not self.multiline:
             return StatementText(folder.lines(uploads), has_repeats=False)
         text = without_byte_order_mark("line_text")
-        records = folder.records(uploads).selectExpr(
+        records = _with_cut_lines_apart(folder.records(uploads)).selectExpr(
             "*", f"if({has_line_break('line_text')}, {with_whole_times(text)}, {text}) AS text"
         )
         # Between other separators, a quote that looks stray may well wrap a cell.
@@ -87,3 +87,9 @@ def parse_leniently(
         *(f"plain[{place}] AS {name}" for place, name in enumerate(retried)),
     )
     return parse_fields(plain, rates, is_recovered="is_rewritten", **options)
+
+
+def _with_cut_lines_apart(records: DataFrame) -> DataFrame:
+    parts = f"posexplode({split_if_cut('line_text')}) AS (place, part)"
+    parted = records.selectExpr("* EXCEPT (last_line_no, line_text)", parts).where("part != ''")
+    return parted.selectExpr("* EXCEPT (line_no, place, part)", "line_no + place AS line_no", "part AS line_text")

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from eurotally import StatementFolder, Table, export_reports, run_tax_year
+from eurotally import DailyRates, Reading, StatementFolder, Table, export_reports, run_tax_year
 from eurotally.functions.cells import BYTE_ORDER_MARK
 from eurotally.jobs.export import read_exported_reports
 from eurotally.sources.records import with_record_cells
@@ -86,3 +86,15 @@ def test_wrapped_statements_get_their_form_only_with_the_switch(spark, tmp_path_
 
     assert exported_stock_results() == [(0, 238), (2, 238)]
     assert exported_stock_results(multiline=True) == [(0, 238), (1, 238), (2, 238)]
+
+
+@pytest.mark.parametrize("whole_file_bytes", [10**6, 0])
+def test_a_line_cut_inside_its_quotes_is_rejected_and_swallows_no_booking(spark, tmp_path, whole_file_bytes):
+    lines = STATEMENT.replace("Credit interest", '"Credit\ninterest"').replace("Ordinary", '5"').split("\n")
+    texts = [ending.join([*lines[:5], 'Notes,"cut', *lines[5:]]) for ending in ("\n", "\r\n")]
+    folder = StatementFolder(splitting(spark, 500), lay_out(tmp_path, texts), whole_file_bytes)
+    reading = Reading(multiline=True)
+    parsed = reading.parse(reading.text(folder), DailyRates.from_quotes(quotes(spark))).staged()
+    assert tuples(parsed.rejected) == [(number, 6, None, "malformed", 'Notes,"cut') for number in range(2)]
+    assert tuples(parsed.trades.legs().where("line_no < 10"), "line_no") == sorted([(4,), (5,), (8,), (9,)] * 2)
+    assert (parsed.trades.legs().count(), parsed.cash.entries().count()) == (2 * 19, 2 * 8)
