@@ -14,8 +14,9 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eurotally.llm.merkle_forest import PROOF, SUBTREE_KEY, Forest, Shape, folded
+from eurotally.llm.merkle_forest import PROOF, SUBTREE_KEY, Forest, Shape, disagreements, folded
 from eurotally.operators.grouping import stack_rows, summarize
+from eurotally.operators.lookup import KeySet
 from eurotally.operators.ordered import in_range_order, total
 from eurotally.operators.skew import spread_join
 from eurotally.sources.files import Folder
@@ -53,8 +54,8 @@ class MerkleManifest:
         first, and then by hash. Every row is a leaf, also a repeated one. Sources ascend by their bytes, null
         first. Only hashes are shuffled, and ``manifest.json`` is written last.
         """
-        hashed = docs.select(F.expr(_TREE), "doc_id", leaf_hash(columns).alias("node"))
-        rows = Forest.write(_numbered(stage(hashed, "leaves"), "doc_id", "node"), f"{folder}/rows", shape)
+        leaves = stage(_leaves(docs, columns), "leaves")
+        rows = Forest.write(_numbered(leaves, "doc_id", "node"), f"{folder}/rows", shape)
         subroots = rows.roots().selectExpr("'' AS tree", "tree AS source_tree", "node")
         sources = Forest.write(_numbered(subroots, "source_tree"), f"{folder}/sources", shape)
         top = sources.roots().first()
@@ -88,6 +89,49 @@ class MerkleManifest:
         checked = rows.select("doc_id", "leaf", "subroot", root.alias("root"), "proof", reached.alias("folded_root"))
         return checked.selectExpr("*", "(folded_root = root) IS TRUE AS verified")
 
+    def compare(self, docs: DataFrame) -> DataFrame:
+        """How ``docs``, which should be the whole dataset, differ from it. Unlike ``verify``, this finds lost rows.
+
+        Returns each ``source`` and ``doc_id`` that differs, with its ``n_lost`` and ``n_gained`` rows and the
+        ``change``: 'removed', 'added' or, with both, 'changed'. Repeats are counted, null is a source and an id
+        like any other, and a row that moved is removed from one source and added to another. There are no
+        rows exactly if ``docs`` would get the same manifest. Only hashes are shuffled.
+        """
+        return _differences(self._rows.nodes(0), _leaves(docs, self.columns))
+
+    def changes_since(self, earlier: MerkleManifest) -> DataFrame:
+        """What ``earlier.compare`` would say of this manifest's dataset, without reading either dataset.
+
+        A source whose subroot has stayed the same is settled by that one hash, and its leaves are not shuffled.
+
+        Raises:
+            ValueError: The two manifests cover different columns.
+        """
+        if earlier.columns != self.columns:
+            raise ValueError(f"Leaves of {earlier.columns} cannot be compared with leaves of {self.columns}.")
+        subroots = summarize(earlier._rows.roots().union(self._rows.roots()), ["tree", "node"], "count(*) AS versions")
+        altered = KeySet(stage(subroots.where("versions = 1"), "altered"), ["tree"])
+        return _differences(altered.pick(earlier._rows.nodes(0)), altered.pick(self._rows.nodes(0)))
+
+    def damaged_nodes(self) -> DataFrame:
+        """Check the manifest itself: ``part, level, tree, position`` of each stored node that its descendants deny.
+
+        A node that is altered, lost or there twice shows in its own place or in the stored level above. The
+        subroots are held against their trees, and the root against the one in ``manifest.json``.
+        """
+        spark, top = self._rows.spark, self._sources.top_level
+        copied = self._sources.nodes(0).selectExpr("source_tree AS tree", "0L AS position", "node")
+        published = spark.range(int(self.root is not None)).select(
+            F.lit("").alias("tree"), F.col("id").alias("position"), F.lit(self.root).cast("string").alias("node")
+        )
+        parts = {
+            "rows": self._rows.damaged_nodes(),
+            "subroots": disagreements(copied, self._rows.nodes(self._rows.top_level), 0),
+            "sources": self._sources.damaged_nodes(),
+            "root": disagreements(published, self._sources.nodes(top), top),
+        }
+        return stack_rows(*(nodes.selectExpr(f"'{part}' AS part", "*") for part, nodes in parts.items()))
+
     def _locate(self, docs: DataFrame) -> DataFrame:
         """Each row's ``claimed`` hash, and its leaf's ``tree``, ``subtree`` and ``offset`` there."""
         leaves = self._rows.nodes(0)
@@ -123,6 +167,23 @@ def leaf_hash(columns: Sequence[str]) -> Column:
     return F.sha2(F.concat(*(F.coalesce(value, F.lit("-")) for value in framed)), 256)
 
 
+def _leaves(docs: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return docs.select(F.expr(_TREE), "doc_id", leaf_hash(columns).alias("node"))
+
+
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Leaves cancel in a sum rather than a join, so a much repeated one folds before the shuffle."""
+    leaf = ["tree", "doc_id", "node"]
+    signed = before.selectExpr(*leaf, "-1 AS sign").union(after.selectExpr(*leaf, "1"))
+    uneven = summarize(signed, leaf, "sum(sign) AS surplus").where("surplus != 0")
+    return summarize(
+        uneven,
+        ["if(tree = '', NULL, substr(tree, 2)) AS source", "doc_id"],
+        "sum(greatest(-surplus, 0)) AS n_lost",
+        "sum(greatest(surplus, 0)) AS n_gained",
+    ).selectExpr("*", "CASE WHEN n_gained = 0 THEN 'removed' WHEN n_lost = 0 THEN 'added' ELSE 'changed' END AS change")
+
+
 def _numbered(leaves: DataFrame, *order: str) -> DataFrame:
     """Add each leaf's ``position`` in its tree. The last key lets even equal leaves span several ranges."""
     ordered = in_range_order(leaves.selectExpr("*", "spark_partition_id() AS copy"), ["tree"], [*order, "copy"])

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eurotally.operators.grouping import summarize
+from eurotally.operators.grouping import stack_rows, summarize
 
 # One step per level, from the bottom up: the digests of the siblings to either side, joined.
 PROOF = "array<struct<before: string, after: string>>"
@@ -77,9 +77,8 @@ class Forest:
         leaves.write.parquet(f"{folder}/level-0")
         last_position = cls(spark, folder, shape, level).nodes(0).selectExpr("max(position)").first()[0]
         while last_position:
-            subtrees = cls(spark, folder, shape, level)._subtrees(level)
+            tops = cls(spark, folder, shape, level)._tops(level)
             level, last_position = level + shape.stride, last_position // shape.span
-            tops = subtrees.selectExpr("tree", "subtree AS position", "element_at(levels, -1)[0] AS node")
             tops.write.parquet(f"{folder}/level-{level}")
         return cls(spark, folder, shape, level)
 
@@ -113,6 +112,17 @@ class Forest:
             "tree", f"subtree * {self.shape.span} + offset AS position", "proof", "tree_root"
         )
 
+    def damaged_nodes(self) -> DataFrame:
+        """``level, tree, position`` wherever a stored level is not what the one below it folds to."""
+        stride, no_nodes = self.shape.stride, self.nodes(0).limit(0)
+        levels = range(stride, self.top_level + 1, stride)
+        found = (disagreements(self.nodes(level), self._tops(level - stride), level) for level in levels)
+        return stack_rows(disagreements(no_nodes, no_nodes, 0), *found)
+
+    def _tops(self, level: int) -> DataFrame:
+        """The next level to store, folded from ``level``."""
+        return self._subtrees(level).selectExpr("tree", "subtree AS position", "element_at(levels, -1)[0] AS node")
+
     def _subtrees(self, level: int, wanted: DataFrame | None = None) -> DataFrame:
         nodes = self.nodes(level).selectExpr("tree", f"position DIV {self.shape.span} AS subtree", "position", "node")
         chosen = nodes if wanted is None else nodes.join(wanted, SUBTREE_KEY, "left_semi")
@@ -120,6 +130,14 @@ class Forest:
         return gathered.selectExpr(*SUBTREE_KEY, f"{self.shape.levels('nodes')} AS levels")
 
 
+def disagreements(stored: DataFrame, recomputed: DataFrame, level: int) -> DataFrame:
+    """``level, tree, position`` of each place where two tables do not both have the same ``node`` once."""
+    node = ["tree", "position", "node"]
+    signed = stored.selectExpr(*node, "1 AS sign").union(recomputed.selectExpr(*node, "-1"))
+    uneven = summarize(signed, node, "sum(sign) AS surplus").where("surplus != 0")
+    return uneven.selectExpr(f"{level} AS level", "tree", "position").distinct()
+
+
 def folded(node: str, proof: str) -> str:
     """The root that ``proof`` leads to from ``node``. It needs nothing of the tree but these two."""
     return f"aggregate({proof}, {node}, (below, step) -> sha2(concat(step.before, below, step.after), 256))"

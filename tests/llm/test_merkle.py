@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -51,6 +53,49 @@ def test_roots_and_proofs_are_those_of_the_whole_trees(request, tmp_path, sessio
     assert pq.read_table(tmp_path / "rows" / stored[1]).num_rows < len(rows) / 5
 
 
+def test_lost_added_and_changed_rows_show_against_a_copy_and_between_two_manifests(spark, tmp_path):
+    same = [(1, "same", "a"), (2, "a", "é" * 100_000), (None, "a", None), (3, "a", "twice")]
+    before = [*same, (3, "a", "twice"), (4, "a", None), (5, "gone", "b"), (6, None, "moved"), (None, "", "c")]
+    after = frame(spark, [*same, (4, "a", ""), (6, "", "moved"), *[(7, "new", "d")] * 3], ROWS)
+    earlier = MerkleManifest.write(frame(spark, before, ROWS), f"{tmp_path}/earlier", COLUMNS)
+    later = MerkleManifest.write(after, f"{tmp_path}/later", COLUMNS)
+    expected = [
+        (None, 6, 1, 0, "removed"),
+        ("", None, 1, 0, "removed"),
+        ("", 6, 0, 1, "added"),
+        ("a", 3, 1, 0, "removed"),
+        ("a", 4, 1, 1, "changed"),
+        ("gone", 5, 1, 0, "removed"),
+        ("new", 7, 0, 3, "added"),
+    ]
+    assert tuples(earlier.compare(after.selectExpr("*", "1 AS node", "2 AS sign", "3 AS tree"))) == expected
+    assert tuples(later.changes_since(earlier)) == expected
+    assert tuples(later.compare(after)) == tuples(later.changes_since(later)) == []
+    later.columns = ["text"]
+    with pytest.raises(ValueError, match="cannot be compared"):
+        later.changes_since(earlier)
+
+
+def test_damage_to_the_manifest_itself_is_located(spark, tmp_path):
+    docs = frame(spark, [(number, "a" if number < 9 else "b", "text") for number in range(10)], ROWS)
+    sound = MerkleManifest.write(docs, f"{tmp_path}/sound", COLUMNS, Shape(2, 2))
+    assert tuples(sound.damaged_nodes()) == []
+
+    # Corrupted on purpose: one leaf is overwritten, another lost, and the root replaced.
+    copy = shutil.copytree(tmp_path / "sound", tmp_path / "damaged", ignore=shutil.ignore_patterns("*.crc"))
+    for file in copy.glob("rows/level-0/*.parquet"):
+        stored = pq.read_table(file)
+        leaves = [leaf for leaf in stored.to_pylist() if leaf["doc_id"] != 8]
+        altered = [leaf | {"node": "0" * 64} if leaf["doc_id"] == 5 else leaf for leaf in leaves]
+        pq.write_table(pa.Table.from_pylist(altered, stored.schema), file)
+    (copy / "manifest.json").write_text((copy / "manifest.json").read_text().replace(sound.root, "0" * 64))
+    assert tuples(MerkleManifest(spark, str(copy)).damaged_nodes()) == [
+        ("root", 2, "", 0),
+        ("rows", 2, "+a", 1),
+        ("rows", 2, "+a", 2),
+    ]
+
+
 def test_a_lone_row_is_its_own_root(spark, tmp_path):
     docs, leaf = frame(spark, [(1, None, "a")], ROWS), leaf_of((1, None, "a"))
     manifest = MerkleManifest.write(docs, str(tmp_path), COLUMNS)
@@ -62,5 +107,6 @@ def test_no_rows_have_no_root_and_vouch_for_nothing(spark, tmp_path):
         MerkleManifest(spark, str(tmp_path))
     manifest = MerkleManifest.write(frame(spark, [], ROWS), str(tmp_path), COLUMNS)
     assert manifest.root is None
+    assert tuples(manifest.damaged_nodes()) == tuples(manifest.compare(frame(spark, [], ROWS))) == []
     assert tuples(manifest.verify(frame(spark, [], ROWS))) == []
     assert tuples(manifest.verify(frame(spark, [(1, "a", "b")], ROWS))) == [(1, *[None] * 5, False)]
