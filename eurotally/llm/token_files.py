@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eurotally.llm.shards import new_folder, open_shard, publishing, shard_path
 from eurotally.llm.token_format import Block, DamagedBlock, pack_block, read_blocks
@@ -21,6 +22,8 @@ from eurotally.sources.files import Folder
 _SUFFIX = ".tok"
 _INDEX_FOLDER = "index"
 _WRITTEN = "name string, n_docs bigint, n_ids bigint, n_bytes bigint"
+# The last key only tells equal rows apart, so that a much repeated one can span several ranges.
+_ORDER = ("doc_id", "text_hash", "copy")
 
 
 def write_token_files(
@@ -52,15 +55,13 @@ def write_token_files(
         block_ids=block_ids,
         blocks_per_file=blocks_per_file,
     )
-    # The last key only tells equal rows apart, so that a much repeated one can span several ranges.
-    order = ["doc_id", "text_hash", "copy"]
     rows = docs.selectExpr(
         "CAST(doc_id AS bigint) AS doc_id",
         "CAST(text AS string) AS text",
         "xxhash64(text) AS text_hash",
         "spark_partition_id() AS copy",
     )
-    ordered = rows.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
+    ordered = _in_ranges(rows, shuffle_partitions(spark)).sortWithinPartitions(*_ORDER)
     files = ordered.select("doc_id", "text").mapInArrow(write, _WRITTEN)
     index = files.selectExpr(
         "*", "row_number() OVER (ORDER BY name) - 1 AS number", "sum(n_ids) OVER (ORDER BY name) - n_ids AS start"
@@ -86,6 +87,23 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _in_ranges(rows: DataFrame, n_ranges: int) -> DataFrame:
+    """``rows`` in ascending partitions of about equal size.
+
+    Spark's range sampler would read and hash every text one more time. Quantiles of the ids do as well,
+    unless one id fills a whole range and has to be cut by the other keys.
+    """
+    shares = ", ".join(f"{number / n_ranges}D" for number in range(n_ranges + 1))
+    quantiles = f"percentile_approx(coalesce(doc_id, {-(2**63)}L), array({shares}), {20 * n_ranges})"
+    edges = rows.selectExpr(quantiles).first()[0] or []
+    if n_ranges == 1 or len(set(edges)) <= n_ranges:
+        return rows.repartitionByRange(n_ranges, *_ORDER)
+    cuts = ", ".join(f"{edge}L" for edge in edges[1:-1])
+    strides = ", ".join(str(2**bit) for bit in reversed(range(n_ranges.bit_length())))
+    bisect = f"(below, stride) -> if(get(array({cuts}), below + stride - 1) < doc_id, below + stride, below)"
+    return rows.repartitionById(n_ranges, F.expr(f"aggregate(array({strides}), 0, {bisect})"))
+
+
 def _write_range(
     batches: Iterator[pa.RecordBatch],
     folder: str,

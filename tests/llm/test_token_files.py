@@ -97,6 +97,16 @@ def test_documents_come_back_in_order_across_blocks_files_and_tasks(spark, tmp_p
         read_token_files(spark, folder).collect()
 
 
+@pytest.mark.parametrize("doc_id", ["xxhash64(id)", "if(id = 7, NULL, id * id * id)", "if(id % 3 = 0, NULL, id)"])
+def test_files_are_even_and_in_order_however_the_ids_bunch(spark, tmp_path, doc_id):
+    docs = spark.range(0, 2400, numPartitions=8).selectExpr(f"{doc_id} AS doc_id", "'a' AS text")
+    write_token_files(docs, str(tmp_path), end_id=2)
+    sizes = [n_docs for (n_docs,) in tuples(token_file_index(spark, str(tmp_path)), "n_docs")]
+    assert sum(sizes) == 2400 and max(sizes) <= 450
+    stored = tuples(read_token_files(spark, str(tmp_path)), "doc_id", "start")
+    assert stored == [(*row, 2 * place) for place, row in enumerate(tuples(docs, "doc_id"))]
+
+
 def test_no_rows_give_no_files(spark, tmp_path):
     write_token_files(frame(spark, [], DOCS), str(tmp_path), end_id=2)
     assert tuples(read_token_files(spark, str(tmp_path))) == []
