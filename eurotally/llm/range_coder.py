@@ -42,13 +42,13 @@ _HEADER = "<QII"
 
 def encode(ids: np.ndarray) -> bytes:
     """Compress the ids of a vocabulary: a header, the ids by rank, each lane's start, the words, and the plain bits."""
-    frequencies = np.zeros(int(ids.max(initial=0)) + 1, np.int64)
-    np.add.at(frequencies, ids, 1)
+    ids = ids.astype(np.intp)
+    frequencies = np.bincount(ids, minlength=1)
     alphabet = np.argsort(-frequencies, kind="stable")[: np.count_nonzero(frequencies)]
     layout = _Layout(len(ids), len(alphabet))
     rank_of = np.zeros(len(frequencies), np.uint32)
     rank_of[alphabet] = np.arange(len(alphabet))
-    grid = np.resize(rank_of[ids], (layout.lanes, layout.steps)).T.copy()
+    grid = np.resize(rank_of.take(ids), (layout.lanes, layout.steps)).T.copy()
     lane_starts, words, rare = _encode_ranks(grid, layout)
     wide = layout.class_of.take(rare)
     plain = _pack_bits(rare - layout.class_starts.take(wide), layout.class_bits.take(wide))
@@ -64,7 +64,7 @@ def decode(data: bytes) -> np.ndarray:
     alphabet, lane_starts, words, plain = (
         np.frombuffer(data[first:end], kind) for (first, end), kind in zip(pairwise(cuts), ("<u4", "<u4", "<u2", "<u4"))
     )
-    return alphabet[_decode_ranks(lane_starts, words, _BitReader(plain), layout).T.ravel()[:n_ids]]
+    return alphabet.take(_decode_ranks(lane_starts, words, _BitReader(plain), layout).T).ravel()[:n_ids]
 
 
 class _Layout:
@@ -114,18 +114,23 @@ class _Counts:
         """Count the cells that have been coded."""
         np.add.at(self._counts.ravel(), cells, np.int32(1))
 
-    def intervals(self) -> tuple[np.ndarray, np.ndarray]:
-        """Per cell, where its share of its row's ``2 ** 12`` starts and how wide it is. None is empty."""
-        order1 = np.add.reduceat(self._counts, self._first_rows[:-1], dtype=np.int32)
-        mixed = _mix(order1.sum(axis=0, keepdims=True), np.float32(1 / _CLASSES))
+    def intervals(self) -> np.ndarray:
+        """Per cell, where its share of its row's ``2 ** 12`` starts, and in the low word its width, never zero."""
+        order1 = self._counts.take(self._first_rows[:-1], axis=0)
+        for last, (first, end) in enumerate(pairwise(self._first_rows[: _TOLD_APART + 1].tolist())):
+            np.add.reduce(self._counts[first:end], dtype=np.int32, out=order1[last])
+        mixed = _mix(order1.sum(axis=0, keepdims=True), np.full(_CLASSES, 1 / _CLASSES, np.float32))
         mixed = _mix(order1, mixed)
         mixed = _mix(self._counts, np.repeat(mixed, self._rows_per_class, axis=0))
         # Summed with eight more bits, so that rounding wastes nothing.
         fine = (mixed * np.float32(2**_PROBABILITY_BITS - _CLASSES - 1 << 8)).astype(np.int32).view(np.uint32)
-        ends = (np.cumsum(fine, axis=1, dtype=np.uint32) >> 8) + np.arange(1, _CLASSES + 1, dtype=np.uint32)
+        ends = np.cumsum(fine, axis=1, dtype=np.uint32)
+        ends >>= 8
+        ends += np.arange(1, _CLASSES + 1, dtype=np.uint32)
+        ends[:, -1] = 0
+        starts = np.roll(ends, 1)
         ends[:, -1] = 2**_PROBABILITY_BITS
-        widths = np.diff(ends, prepend=np.uint32(0))
-        return (ends - widths).astype(np.uint16).ravel(), widths.astype(np.uint16).ravel()
+        return (starts << _WORD_BITS | ends - starts).ravel()
 
 
 def _mix(counts: np.ndarray, lower_order: np.ndarray) -> np.ndarray:
@@ -133,9 +138,11 @@ def _mix(counts: np.ndarray, lower_order: np.ndarray) -> np.ndarray:
 
     All sums are of integers, so every machine arrives at the same bits.
     """
-    doubt = 3 * np.count_nonzero(counts, axis=1, keepdims=True) + 1
-    total = counts.sum(axis=1, keepdims=True) + doubt
-    return (counts.astype(np.float32) + doubt.astype(np.float32) * lower_order) / total.astype(np.float32)
+    doubt = 3 * np.bitwise_count((counts != 0).view(np.uint64)).sum(axis=1, keepdims=True, dtype=np.int64) + 1
+    total = counts.sum(axis=1, keepdims=True, dtype=counts.dtype) + doubt
+    mixed = doubt.astype(np.float32) * lower_order
+    np.add(mixed, counts, out=mixed, dtype=np.float32)
+    return np.divide(mixed, total.astype(np.float32), out=mixed)
 
 
 class _Guesses:
@@ -183,13 +190,13 @@ class _Lanes:
 
     def update(self) -> None:
         """Work the predictions out anew from all that has been coded."""
-        self._starts, self.widths = self._counts.intervals()
+        self.intervals = self._counts.intervals()
         self.guesses.reweigh()
         self._predict()
 
     def locate(self, above: np.ndarray, class_at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The class that lies this far above the low end of each range, and whether the guess is right."""
-        guess_start = self._units * self._starts.take(self._rows + self._guessed)
+        guess_start = self._units * (self.intervals.take(self._rows + self._guessed) >> _WORD_BITS)
         passed = np.minimum(above - np.minimum(above, guess_start), self._bonus)
         classes = class_at.take((self._rows << _PROBABILITY_BITS - _CLASS_BITS) + (above - passed) // self._units)
         return classes, (classes == self._guessed) & ((classes < _SINGLE_CLASSES) | (passed < self._bonus))
@@ -197,9 +204,10 @@ class _Lanes:
     def narrow(self, ranks: np.ndarray, classes: np.ndarray, is_right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Narrow each range to a rank. Returns how far its low end rises, and whether it then takes a further word."""
         cells = self._rows + classes
-        rises = self._units * self._starts.take(cells) + self._bonus * ((classes >= self._guessed) & ~is_right)
+        intervals = self.intervals.take(cells)
+        rises = self._units * (intervals >> _WORD_BITS) + self._bonus * ((classes >= self._guessed) & ~is_right)
         has_class = (classes < _SINGLE_CLASSES) | ~is_right
-        self._ranges = self._units * self.widths.take(cells) * has_class + self._bonus * is_right
+        self._ranges = self._units * (intervals & 2**_WORD_BITS - 1) * has_class + self._bonus * is_right
         is_narrow = self._ranges < 2**_WORD_BITS
         self._ranges <<= is_narrow * np.uint32(_WORD_BITS)
         self._counts.learn(cells)
@@ -240,7 +248,8 @@ def _decode_ranks(lane_starts: np.ndarray, words: np.ndarray, plain: _BitReader,
     grid = np.empty((layout.steps, layout.lanes), np.uint32)
     for first, end in layout.stretches:
         lanes.update()
-        class_at = np.repeat(np.arange(len(lanes.widths)).astype(np.uint8), lanes.widths)
+        cell_classes = np.tile(np.arange(_CLASSES, dtype=np.uint8), len(lanes.intervals) // _CLASSES)
+        class_at = cell_classes.repeat(lanes.intervals & 2**_WORD_BITS - 1)
         for ranks in grid[first:end]:
             classes, is_right = lanes.locate(above, class_at)
             ranks[:] = np.where(is_right, lanes.guesses.ranks, classes)
