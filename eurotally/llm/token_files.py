@@ -104,6 +104,15 @@ def _in_ranges(rows: DataFrame, n_ranges: int) -> DataFrame:
     return rows.repartitionById(n_ranges, F.expr(f"aggregate(array({strides}), 0, {bisect})"))
 
 
+def _reuse_freed_memory() -> None:
+    """Let each block's working arrays take the pages of the block before, instead of new ones from the kernel.
+
+    glibc keeps free memory up to twice the largest array under 32 MiB that it has seen freed. This
+    array is never touched, so it costs nothing, whatever the allocator.
+    """
+    np.empty(31 * 2**20, np.uint8)
+
+
 def _write_range(
     batches: Iterator[pa.RecordBatch],
     folder: str,
@@ -112,6 +121,7 @@ def _write_range(
     block_ids: int,
     blocks_per_file: int,
 ) -> Iterator[pa.RecordBatch]:
+    _reuse_freed_memory()
     blocks = _gather(_tokenized(batches, vocabulary, end_id), block_ids)
     for number, first_block in zip(count(), blocks):
         path = shard_path(folder, number, _SUFFIX)
@@ -147,6 +157,7 @@ def _gather(pieces: Iterator[Block], block_ids: int) -> Iterator[Block]:
 
 
 def _read_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    _reuse_freed_memory()
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
         try:
             yield from _read_file(f"{folder}/{entry['name']}", entry["start"], entry["start"] + entry["n_ids"])
