@@ -1,7 +1,8 @@
 -- The lines of each statement and ledger section, by what became of them.
 WITH placed AS (
     SELECT statement_id, line_no, cells[1] AS name,
-           if(name IN ('Trades', 'Dividends', 'Withholding Tax', '871(m) Withholding', 'Interest'), name, NULL) AS section
+           if(name IN ('Trades', 'Dividends', 'Withholding Tax', '871(m) Withholding', 'Interest'),
+              name, NULL) AS section
     FROM line_cells
 )
 SELECT statement_id, p.section,
