@@ -168,10 +168,14 @@ class FieldLayout:
             {section: {column: names[column] for column in columns} for section, names in self.fields.items()}
         )
 
+    def field_names(self) -> str:
+        """An expression for the name of each column's field in ``section``; null where it has none."""
+        cases = (f"WHEN {literal(section)} THEN {self._names(section)}" for section in self.fields)
+        return f"CASE section {' '.join(cases)} END"
+
     def places(self) -> str:
         """An expression that finds each column's field in ``header``, so that records need no search."""
-        cases = (f"WHEN {literal(section)} THEN {self._names(section)}" for section in self.fields)
-        return f"transform(CASE section {' '.join(cases)} END, name -> int(array_position(header, name)) - 1) AS places"
+        return f"transform({self.field_names()}, name -> int(array_position(header, name)) - 1) AS places"
 
     def extract(self, records: DataFrame) -> DataFrame:
         """Replace the ``text`` of records, and the ``places`` of their header, by the columns."""

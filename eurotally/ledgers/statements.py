@@ -26,6 +26,7 @@ _IS_TRADE = f"section = '{TRADES}'"
 _AMOUNT_NAME = f"if({_IS_TRADE}, {literal(TRADE_FIELDS['amount'])}, {literal(PAYOUT_FIELDS['amount'])})"
 _IS_TOTAL = f"coalesce(contains(if({_IS_TRADE}, row_kind, currency), 'Total'), false)"
 _IS_BOOKING = f"amount IS NOT NULL AND amount != {_AMOUNT_NAME} AND NOT {_IS_TOTAL}"
+IS_REJECTED = "verdict NOT IN ('booked', 'skipped')"
 # What a record is that books nothing.
 SKIP_REASON = f"if(amount = {_AMOUNT_NAME}, 'repeated_header', if({_IS_TOTAL}, 'total', 'no_amount'))"
 
@@ -85,9 +86,7 @@ class ParsedStatements:
         'number' or 'date', and no 'rate' for that currency and day; in a translated statement also
         an unknown 'category'.
         """
-        return self.entries.where("verdict NOT IN ('booked', 'skipped')").selectExpr(
-            *LINE_KEY, "section", "verdict AS reason", "line_text"
-        )
+        return self.entries.where(IS_REJECTED).selectExpr(*LINE_KEY, "section", "verdict AS reason", "line_text")
 
     @property
     def recovered(self) -> DataFrame:

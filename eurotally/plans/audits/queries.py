@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eurotally.audits import bookings, completeness, derivatives, printed_totals, structure
+from eurotally.audits import bookings, completeness, derivatives, printed_totals, rejections, structure
 from eurotally.plans.inputs import Inputs
 from eurotally.reports.accounts import filing_gaps
 from eurotally.reports.round_trips import DERIVATIVE_COLUMNS, derivative_legs
@@ -31,6 +31,17 @@ def line_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.account_for_lines(inputs.text, inputs.rates)
 
 
+def rejected_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every faulty cell of the rejected lines, with its field, its text and the cause."""
+    inputs = Inputs(spark, data_dir)
+    return rejections.faulty_cells(inputs.text, inputs.rates)
+
+
+def rejection_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many statements each kind of fault keeps off the tax form, and how many it does so alone."""
+    return rejections.causes_by_impact(rejected_cells(spark, data_dir))
+
+
 def cash_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The printed currency totals of the cash sections against the lines above them."""
     return printed_totals.reconcile_cash_totals(Inputs(spark, data_dir).text)
