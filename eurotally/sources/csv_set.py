@@ -27,6 +27,7 @@ _OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_READ_OPTIONS = {**_OPTIONS, "multiLine": "true", "pathGlobFilter": _PARTS}
 
 
 class IncompleteSet(OSError):
@@ -37,7 +38,7 @@ class CsvSet:
     """One folder per table of ``schemas``, with files ``part-00000.csv`` and so on that start with column names.
 
     ``_STATUS.json`` beside the folders says whether the set is ``complete``, and if so gives the number
-    and a checksum of each table's lines. Other tools should read it before and after the parts.
+    and a checksum of each table's lines and of its rows. Other tools should read it before and after the parts.
     """
 
     def __init__(self, spark: SparkSession, path: str, schemas: Mapping[str, str]) -> None:
@@ -77,9 +78,8 @@ class CsvSet:
         found = self._fingerprints(self._path)
         if differing := [name for name in self._schemas if found[name] != status["tables"].get(name)]:
             raise IncompleteSet(f"The parts of {', '.join(differing)} in {self._path} are not those of one write.")
-        options = {**_OPTIONS, "multiLine": "true", "pathGlobFilter": _PARTS}
         return {
-            name: self._spark.read.load(f"{self._path}/{name}", "csv", schema, **options)
+            name: self._spark.read.load(f"{self._path}/{name}", "csv", schema, **_READ_OPTIONS)
             for name, schema in self._schemas.items()
         }
 
@@ -98,18 +98,29 @@ class CsvSet:
                 self._folder.write(f"{name}/{part}", f"{self._header(name)}\n".encode())
 
     def _fingerprints(self, path: str) -> dict[str, dict[str, int]]:
-        """Per table, how many lines its parts have besides the column names, and the sum of their hashes."""
+        """Per table, how many lines its parts have besides the column names, how many rows, and their summed hashes.
+
+        The lines show any change of text. Only the rows show the same lines in an order that reads
+        otherwise, as when a part no longer starts with its column names and so loses its first row.
+        """
+        hashes = stack_rows(*(self._hashes(path, name) for name in self._schemas))
+        sums = summarize(hashes, ["name", "unit"], "count(*)", "sum(CAST(hash AS decimal(28,0)))").collect()
+        found = {name: {"lines": 0, "rows": 0, "checksum": 0} for name in self._schemas}
+        for name, unit, count, total in sums:
+            found[name] |= {unit: count, "checksum": (found[name]["checksum"] + int(total)) % 2**64}
+        return found
+
+    def _hashes(self, path: str, name: str) -> DataFrame:
         # A part that fails the file system's own checksum then shows as missing lines.
-        lines = (
-            self._spark.read.option("ignoreCorruptFiles", True)
-            .text(f"{path}/{name}", lineSep="\n", pathGlobFilter=_PARTS)
-            .where(f"value != {literal(self._header(name))}")
-            .selectExpr(f"{literal(name)} AS name", "CAST(xxhash64(value) AS decimal(28,0)) AS hash")
-            for name in self._schemas
+        load = partial(self._spark.read.option("ignoreCorruptFiles", True).load, f"{path}/{name}")
+        lines = load("text", lineSep="\n", pathGlobFilter=_PARTS).where(f"value != {literal(self._header(name))}")
+        columns = self._schemas[name].names
+        rows = load("csv", ", ".join(f"{column} string" for column in columns), **_READ_OPTIONS)
+        cells = ", ".join(f"coalesce({column}, '')" for column in columns)
+        return stack_rows(
+            lines.selectExpr(f"{literal(name)} AS name", "'lines' AS unit", "xxhash64(value) AS hash"),
+            rows.selectExpr(f"{literal(name)} AS name", "'rows' AS unit", f"xxhash64({cells}) AS hash"),
         )
-        sums = summarize(stack_rows(*lines), ["name"], "count(*)", "sum(hash)").collect()
-        found = {name: {"lines": count, "checksum": int(total) % 2**64} for name, count, total in sums}
-        return {name: found.get(name, {"lines": 0, "checksum": 0}) for name in self._schemas}
 
     def _header(self, name: str) -> str:
         return ",".join(self._schemas[name].names)

@@ -81,6 +81,27 @@ def test_a_part_that_was_put_back_cut_short_or_added_is_refused(spark, written,
         written.read()
 
 
+@pytest.mark.parametrize(
+    "content",
+    [
+        pytest.param('0,"a\nb"\n1,"c\nd"\n', id="names lost"),
+        pytest.param('0,"a\nb"\n1,"c\nd"\nid,text\n', id="names sorted to the end"),
+        pytest.param('id,text\n0,"a\nb"\nid,text\n1,"c\nd"\n', id="parts joined"),
+        pytest.param('id,text\n0,"a\nd"\n1,"c\nb"\n', id="lines of cells exchanged"),
+        pytest.param('text,id\n0,"a\nb"\n1,"c\nd"\n', id="names exchanged"),
+        pytest.param('id,text\n0,"a\nb",9\n1,"c\nd"\n', id="cell added"),
+        pytest.param('id,text\n0,"a\nb"\n1,"c\nd"\n2\n', id="short row added"),
+    ],
+)
+def test_a_part_that_another_tool_rearranged_is_refused(spark, tmp_path, content):
+    one = CsvSet(spark, str(tmp_path), {"a": SCHEMA})
+    one.replace({"a": frame(spark, SCHEMA, [(0, "a\nb"), (1, "c\nd")]).coalesce(1)})
+    # Corrupted on purpose, through the file system, whose own checksum therefore agrees.
+    Folder(spark, str(tmp_path)).write("a/part-00000.csv", content.encode())
+    with pytest.raises(IncompleteSet, match="parts of a"):
+        one.read()
+
+
 def test_any_text_survives_and_an_empty_table_is_complete(spark, tmp_path):
     texts = ["a\nb", "a\r\nb", "\r", "a\r", "\nid,text\n", '"', '\\"', " a ", "\0", "#", BYTE_ORDER_MARK, "é😀" * 99_999]
     rows = frame(spark, SCHEMA, enumerate(texts))
@@ -89,7 +110,7 @@ def test_any_text_survives_and_an_empty_table_is_complete(spark, tmp_path):
         both.read()
     both.replace({"a": rows, "b": rows.limit(0)})
     assert texts_in(both) == {"a": sorted(texts), "b": []}
-    assert json.loads((tmp_path / STATUS_FILE).read_text())["tables"]["b"] == {"lines": 0, "checksum": 0}
+    assert json.loads((tmp_path / STATUS_FILE).read_text())["tables"]["b"] == {"lines": 0, "rows": 0, "checksum": 0}
 
 
 def test_an_export_that_was_stopped_between_two_reports_is_not_read_back(spark, tmp_path_factory, monkeypatch):
